@@ -114,10 +114,11 @@ def _result_rows(profile: Row, ad_stats: DataFrame) -> DataFrame:
         F.struct(*named(metric=F.lit(metric.label), metric_value=F.expr(f"double({column})")))
         for metric, column in zip(spec.metrics, spec.metric_columns, strict=True)
     ]
+    labels = F.slice(F.array(*spec.row_columns).cast("array<string>"), 1, "depth")
     return pivot_cells(ad_stats.where(F.col("ad_kind") == profile.ad_kind), spec).select(
         *named(ad_kind=F.lit(profile.ad_kind), profile_name=F.lit(profile.profile_name)),
         "depth",
-        F.concat_ws(PATH_SEPARATOR, *spec.row_columns).alias("row_path"),
+        F.array_join(labels, PATH_SEPARATOR).alias("row_path"),
         F.concat_ws(PATH_SEPARATOR, *spec.col_columns).alias("col_path"),
         F.inline(F.array(*values)),
     )

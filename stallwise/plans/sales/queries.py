@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.functions.numbers import round_half_away
 from stallwise.operators.days import Day, Days, parse_day
 from stallwise.operators.lookback import sum_column
 from stallwise.plans.periods import BACKTEST_DAYS, HISTORY_DAYS, REPORT_DAYS, TARGET_DAY
@@ -91,7 +92,8 @@ def daily_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily summary as shared-sheet records, and return them."""
-    report = daily_product_summary(spark, data_dir).drop("line_count", "price_avg")
+    summary = daily_product_summary(spark, data_dir).drop("line_count", "price_avg")
+    report = summary.withColumn("price_sum", round_half_away("price_sum"))
     record = sheet_record(report.schema.fields).alias("record_json")
     records = checkpoint(report.select("order_day", "product_id", record))
     export_lines(records, "record_json", new_folder(spark, "summary-records"))
