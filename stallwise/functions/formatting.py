@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -35,7 +36,21 @@ class NumberFormat:
 COUNT_FORMAT = NumberFormat(decimals=0, thousands=False)
 
 
+def shortest_number(number: Column) -> Column:
+    """A variant that prints without exponent or trailing zeros: ``1098``, ``12.5``.
+
+    It is null unless the number is finite.
+    """
+    size = F.abs(number)
+    # The first two cases spare almost all numbers the much slower pattern.
+    return (
+        F.when((F.rint(number) == number) & (size < 1e15), number.cast("bigint").cast("variant"))
+        .when((size >= 1e-3) & (size < 1e7), number.cast("variant"))
+        .when(size < math.inf, F.parse_json(shortest_text(number)))
+    )
+
+
 def shortest_text(number: Column) -> Column:
-    """A number without exponent or trailing zeros (``1098``, ``12.5``); null unless finite."""
+    """A number as text without exponent or trailing zeros; null unless it is finite."""
     without_negative_zero = finite_or(number, None) + 0.0
     return F.call_function("format_number", without_negative_zero, F.lit(_ALL_DIGITS))

@@ -6,6 +6,8 @@ the difference between an absent key (SQL null) and one that holds ``null``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from stallwise.functions import ColumnOrName
 from stallwise.functions.numbers import strict_number
 from stallwise.functions.text import empty_to_null
 
-# The first character of a JSON value tells its type; any other one starts a number.
-_TYPE_BY_FIRST_CHARACTER = """map(
-    '"', 'string', '[', 'array', '{', 'object', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
+# How Spark's name for a variant's type starts, and JSON's name for it. The rest are numbers.
+_JSON_TYPES = """map(
+    'STRI', 'string', 'ARRA', 'array', 'OBJE', 'object', 'BOOL', 'boolean', 'VOID', 'null')"""
 
 
 def json_at(value: ColumnOrName, path: str = "", as_type: str = "variant") -> Column:
@@ -42,12 +44,18 @@ def json_text(value: ColumnOrName, *keys: str) -> Column:
     return F.coalesce(*map(empty_to_null, preferred), last)
 
 
-def json_number(value: ColumnOrName, key: str) -> Column:
-    """A JSON number, or text read as a strict number; else null."""
-    is_number = json_type(json_at(value, key)) == "number"
-    return F.coalesce(
-        strict_number(json_text(value, key)), F.when(is_number, json_at(value, key, "double"))
-    )
+def json_numbers(value: ColumnOrName, keys: Iterable[str]) -> Column:
+    """An array with, for each key, its JSON number or its text as a strict number; else null.
+
+    One function over all keys keeps the generated code small enough for the JVM to compile.
+    """
+
+    def number(item: Column) -> Column:
+        has_exponent = F.schema_of_variant(item) == "DOUBLE"
+        written_out = strict_number(json_at(item, as_type="string"))
+        return F.coalesce(written_out, F.when(has_exponent, json_at(item, as_type="double")))
+
+    return F.transform(F.array(*[json_at(value, key) for key in keys]), number)
 
 
 def has_key(value: ColumnOrName, key: str) -> Column:
@@ -57,8 +65,7 @@ def has_key(value: ColumnOrName, key: str) -> Column:
 
 def json_type(value: ColumnOrName) -> Column:
     """One of string, number, boolean, array, object and null; SQL null for an absent value."""
-    first = F.substring(F.to_json(value), 1, 1)
-    known = F.try_element_at(F.expr(_TYPE_BY_FIRST_CHARACTER), first)
+    known = F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 4))
     return F.when(F.isnotnull(value), F.coalesce(known, F.lit("number")))
 
 

@@ -8,11 +8,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.keys import clean_id
-from stallwise.models.linear import Weights, least_squares, load_weights, save_weights, weighted_sum
+from stallwise.models.linear import (
+    Weights,
+    least_absolute_error,
+    least_squares,
+    load_weights,
+    save_weights,
+    weighted_sum,
+)
 from stallwise.operators.columns import with_parsed
 from stallwise.operators.days import Day, Days, parse_day
 from stallwise.operators.lookback import Lookback, sum_column
 from stallwise.plans.sales.speed import BY_PRODUCT, WINDOWS, measure_sales
+from stallwise.workspace import checkpoint
 
 WEEK = 7
 
@@ -22,8 +30,8 @@ TRAINING_WEEKS = 6
 BASELINE_DAYS = 90
 
 # With little history the forecast stays close to the mean of the last two and four weeks.
-PRIOR = {"14": 0.5, "28": 0.5}
-PRIOR_STRENGTH = 500.0
+PRIOR = {"sum_14": 0.5, "sum_28": 0.5}
+PRIOR_STRENGTH = 20.0
 
 
 def learn_window_weights(
@@ -35,7 +43,8 @@ def learn_window_weights(
     """
     lines = order_lines.where("product_id IS NOT NULL")
     examples = measure_sales(lines, BY_PRODUCT, days, Lookback(windows, days_ahead=WEEK))
-    weights, count = least_squares(examples, _weekly_rates(windows), "sum_ahead")
+    weekly = {str(window): f"{sum_column(window)} * {WEEK} / {window}" for window in windows}
+    weights, count = least_squares(examples, weekly, "sum_ahead")
     save_weights(order_lines.sparkSession, weights, path)
     return count
 
@@ -48,32 +57,34 @@ def saved_window_weights(spark: SparkSession, path: str) -> dict[int, float]:
 def train_forecast(order_lines: DataFrame, last_day: Day) -> Weights:
     """Fit the weekly forecast on the weeks up to ``last_day``; later lines are not read.
 
-    The scatter of sales grows with their level, so an example counts in inverse proportion to
-    it. Otherwise the one best seller would decide the weights.
+    The inputs are past units and past numbers of lines, which one bulk order cannot distort. The
+    fit minimises the absolute error, so such an order in the outcome does not decide it either.
     """
     targets = [parse_day(last_day) - timedelta(WEEK * n) for n in range(1, TRAINING_WEEKS + 1)]
-    examples = _weeks(order_lines, targets, FORECAST_WINDOWS)
-    importance = "1 / (3 + abs(sum_28) / 4)"
-    features = _weekly_rates(FORECAST_WINDOWS)
-    return least_squares(examples, features, "sum_ahead", importance, PRIOR_STRENGTH, PRIOR)[0]
+    examples = checkpoint(_weeks(order_lines, targets, FORECAST_WINDOWS))
+    return least_absolute_error(examples, _forecast_inputs(), "sum_ahead", PRIOR_STRENGTH, PRIOR)
 
 
 def forecast_week(order_lines: DataFrame, last_day: Day, weights: Weights) -> DataFrame:
-    """The units forecast for the week after ``last_day``, beside the 90-day mean and the outcome."""
+    """The units forecast for the week after ``last_day``, beside the long mean and the outcome."""
     sums = _weeks(order_lines, last_day, [*FORECAST_WINDOWS, BASELINE_DAYS])
     return sums.selectExpr(
         "product_key",
         "sum_ahead AS actual_units",
         f"{sum_column(BASELINE_DAYS)} * {WEEK} / {BASELINE_DAYS} AS baseline_units",
-        f"greatest(0D, {weighted_sum(_weekly_rates(FORECAST_WINDOWS), weights)}) AS forecast_units",
+        f"greatest(0D, {weighted_sum(_forecast_inputs(), weights)}) AS forecast_units",
     )
 
 
-def _weekly_rates(windows: Sequence[int]) -> dict[str, str]:
-    return {str(window): f"{sum_column(window)} * {WEEK} / {window}" for window in windows}
+def _forecast_inputs() -> dict[str, str]:
+    return {
+        f"{measure}_{window}": f"{measure}_{window} * {WEEK} / {window}"
+        for measure in ("sum", "count")
+        for window in FORECAST_WINDOWS
+    }
 
 
 def _weeks(order_lines: DataFrame, targets: Days, windows: Sequence[int]) -> DataFrame:
     keyed = with_parsed(order_lines, product_key=clean_id("product_id"))
-    lines = keyed.where("product_key IS NOT NULL")
-    return measure_sales(lines, ["product_key"], targets, Lookback(windows, days_ahead=WEEK))
+    lookback = Lookback(windows, days_ahead=WEEK, count_rows=True)
+    return measure_sales(keyed.where("product_key IS NOT NULL"), ["product_key"], targets, lookback)

@@ -50,6 +50,22 @@ def least_squares(
     return weights, found[0][1] if found else 0
 
 
+def least_absolute_error(
+    examples: DataFrame,
+    features: Mapping[str, str],
+    label: str,
+    ridge: float,
+    prior: Mapping[str, float],
+    passes: int = 4,
+) -> Weights:
+    """Approach the least absolute error by weighting each example with the inverse of its miss."""
+    weights = {name: prior.get(name, 0.0) for name in features}
+    for _ in range(passes):
+        importance = f"1 / greatest(1, abs({label} - {weighted_sum(features, weights)}))"
+        weights, _ = least_squares(examples, features, label, importance, ridge, prior)
+    return weights
+
+
 def weighted_sum(features: Mapping[str, str], weights: Mapping[str, float]) -> str:
     """The model's output as a SQL expression."""
     return "({})".format(" + ".join(f"{weights[name]!r}D * ({term})" for name, term in features.items()))

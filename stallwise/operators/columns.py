@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> DataFrame:
     """Return the frame, or refuse it and name all the columns that it lacks."""
     present = set(frame.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,14 +13,15 @@ from pyspark.sql import types as T
 from stallwise.errors import InputError, MissingColumns
 from stallwise.functions.dates import any_day, epoch_day
 from stallwise.functions.keys import clean_id, clean_text
-from stallwise.operators.columns import quoted, with_parsed
+from stallwise.operators.columns import quoted, sql_text, with_parsed
 from stallwise.operators.ordering import number_rows
 from stallwise.operators.small import local_frame, rows_if_few
 
 Normaliser = Callable[[Column], Column]
 
 SALT = "_salt"
-HOT_SHARE = 0.002
+MOST_HOT_KEYS = 1_000
+SKETCHED_KEYS = 6_000
 MOST_BROADCAST_ROWS = 10_000
 
 # Words in a column name that mark it as a day or as a product id.
@@ -29,37 +31,44 @@ ID_WORDS = ("sku", "id")
 
 @dataclass(frozen=True)
 class Salting:
-    """Which values of a join key are hot, and over how many tasks each is spread."""
+    """The hot values of a join key (as text, or null), each with its number of salts."""
 
-    hot_keys: tuple[str, ...]
-    ways: int
+    ways: Mapping[str | None, int]
 
     @classmethod
-    def measure(cls, frame: DataFrame, key: str, share: float = HOT_SHARE) -> Salting:
-        """Find every key that holds more than ``share`` of the rows.
+    def measure(cls, frame: DataFrame, key: str) -> Salting:
+        """Give each key enough salts that none holds over a quarter of a task's fair share.
 
-        This is one pass over one column. It returns at most ``1 / share`` keys, and some of
-        them may not be hot; salting those is harmless.
+        This is one pass over one column, into a frequent-items sketch of fixed size. It only
+        decides where rows go; an estimate that is off cannot change a result.
         """
-        keys = frame.select(F.col(key).cast("string").alias("key")).dropna()
-        found = keys.freqItems(["key"], share).first()[0]
-        ways = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(sorted(found)), min(ways, round(1 / share)))
+        spark = frame.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        keys = frame.selectExpr(f"string({quoted(key)}) AS key")
+        total, frequent = (
+            keys.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+            .selectExpr("count(*)", f"approx_top_k(key, {MOST_HOT_KEYS}, {SKETCHED_KEYS})")
+            .first()
+        )
+        ways = {value: math.ceil(4 * tasks * count / total) for value, count in frequent}
+        return cls({value: salts for value, salts in ways.items() if salts > 1})
 
     def scatter(self, frame: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-        """Give each row of a hot or null key one of the salts, by a hash of ``spread_by``."""
-        salt = F.pmod(F.xxhash64(*spread_by), F.lit(self.ways)).cast("int")
-        return frame.withColumn(SALT, F.when(~self._is_hot(key), 0).otherwise(salt))
+        """Give each row one of its key's salts, by a hash of the ``spread_by`` columns."""
+        return frame.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self._ways(key)).cast("int"))
 
     def replicate(self, frame: DataFrame, key: str) -> DataFrame:
-        """Repeat each row of a hot key once per salt."""
-        last = F.when(self._is_hot(key), self.ways - 1).otherwise(0)
-        return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        """Repeat each row once per salt of its key."""
+        return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways(key) - 1)))
 
-    def _is_hot(self, key: str) -> Column:
-        # One expression text instead of a JVM call per key; hex literals need no escaping.
-        values = ", ".join(f"string(X'{text.encode().hex()}')" for text in self.hot_keys or [""])
-        return F.expr(f"string({quoted(key)}) IN ({values})")
+    def _ways(self, key: str) -> Column:
+        text = f"string({quoted(key)})"
+        hot = {sql_text(value): salts for value, salts in self.ways.items() if value is not None}
+        cases = [f"WHEN {text} IS NULL THEN {self.ways.get(None, 1)}"]
+        if hot:
+            entries = ", ".join(f"{value}, {salts}" for value, salts in hot.items())
+            cases.append(f"WHEN {text} IN ({', '.join(hot)}) THEN map({entries})[{text}]")
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def lookup(
@@ -79,6 +88,8 @@ def lookup(
     if how not in ("left", "inner"):
         raise InputError(f"a lookup is a left or an inner join, not {how!r}")
     salting = salting or Salting.measure(facts, key)
+    if not salting.ways:
+        return facts.join(dimension, key, how)
     scattered = salting.scatter(facts, key, spread_by)
     return scattered.join(salting.replicate(dimension, key), [key, SALT], how).drop(SALT)
 

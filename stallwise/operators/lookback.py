@@ -20,8 +20,10 @@ def sum_column(window: int) -> str:
 
 
 def daily_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up ``value`` per key and ``day``. After this no key has more rows than days."""
-    return rows.groupBy(*map(quoted, keys), "day").agg(F.expr("sum(value) AS value"))
+    """Add up ``value`` and ``rows`` per key and ``day``, so that no key has more rows than days."""
+    count = "sum(rows)" if "rows" in rows.columns else "count(*)"
+    totals = F.expr("sum(value) AS value"), F.expr(f"{count} AS rows")
+    return rows.groupBy(*map(quoted, keys), "day").agg(*totals)
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,13 @@ class Lookback:
 
     ``windows`` give ``sum_<w>``. ``peak_days`` adds ``peak``, the best day among so many.
     ``days_ahead`` adds ``sum_ahead``, the sum of the days after the target, for backtests.
+    ``count_rows`` adds ``count_<w>``, the number of input rows in each window.
     """
 
     windows: Sequence[int]
     peak_days: int = 0
     days_ahead: int = 0
+    count_rows: bool = False
 
     def __post_init__(self) -> None:
         if not self.windows or min(self.windows) < 1 or len(set(self.windows)) < len(self.windows):
@@ -58,7 +62,8 @@ class Lookback:
         """
         days = parse_days(targets)
         columns = [quoted(key) for key in keys]
-        daily = daily_totals(rows, keys) if len(days) > 1 or self.peak_days else rows
+        by_day = len(days) > 1 or self.peak_days or self.count_rows
+        daily = daily_totals(rows, keys) if by_day else rows
         if len(days) > 1 and keys:
             daily = daily.repartition(*columns)
         aged = (
@@ -79,8 +84,10 @@ class Lookback:
         return reached.where(is_one_of("target_day", days))
 
     def _aggregates(self) -> list[Column]:
+        added = {"sum": "value", "count": "rows"} if self.count_rows else {"sum": "value"}
         terms = [
-            f"sum(IF(age BETWEEN 0 AND {window - 1}, value, 0)) AS {sum_column(window)}"
+            f"sum(IF(age BETWEEN 0 AND {window - 1}, {column}, 0)) AS {measure}_{window}"
+            for measure, column in added.items()
             for window in self.windows
         ]
         if self.peak_days:

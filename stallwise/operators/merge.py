@@ -83,15 +83,17 @@ class FieldMerge:
         replay = steps.unionByName(starts, allowMissingColumns=True).selectExpr(
             "*", *self._state_before([*self.keys, "stretch"], "step", "before_")
         )
+        # Inside an array a null stamp compares as the lowest, instead of making the result null.
         changes = [
-            f"(_{group} > before_{group} AND NOT _{group}.{name} <=> before_{group}.{name})"
+            f"(array(_{group}.stamp) > array(before_{group}.stamp)"
+            f" AND NOT _{group}.{name} <=> before_{group}.{name})"
             for group, names in self.groups.items()
             for name in names
         ]
         return replay.where("step IS NOT NULL").selectExpr(
             *self.keys,
             f"before{lead} IS NULL AS created",
-            f"coalesce({' OR '.join(changes) or 'false'}, false) AS modified",
+            f"before{lead} IS NOT NULL AND ({' OR '.join(changes) or 'false'}) AS modified",
         )
 
     def _narrowed(self, watched: Collection[str]) -> FieldMerge:
@@ -100,7 +102,7 @@ class FieldMerge:
         return FieldMerge(self.keys, {g: names for g, names in kept.items() if names or g == lead})
 
     def _cells(self, rows: DataFrame) -> DataFrame:
-        """One struct per group that sorts by its stamp, an unset one lowest."""
+        """The keys, and one struct of stamp and values per group."""
         cells = [
             "struct({}) AS _{}".format(", ".join([f"{SET_BY}.{group} AS stamp", *names]), group)
             for group, names in self.groups.items()
@@ -108,14 +110,18 @@ class FieldMerge:
         return rows.selectExpr(*self.keys, *cells)
 
     def _latest(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return cells.groupBy(*keys).agg(*[F.expr(f"max(_{g}) AS _{g}") for g in self.groups])
+        return cells.groupBy(*keys).agg(*[F.expr(f"{_newest(g)} AS _{g}") for g in self.groups])
 
     def _state_before(self, partition: Sequence[str], order: str, prefix: str) -> list[str]:
         window = (
             f"PARTITION BY {', '.join(partition)} ORDER BY {order} NULLS FIRST"
             " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         )
-        return [f"max(_{group}) OVER ({window}) AS {prefix}{group}" for group in self.groups]
+        return [f"{_newest(group)} OVER ({window}) AS {prefix}{group}" for group in self.groups]
+
+
+def _newest(group: str) -> str:
+    return f"max_by(_{group}, _{group}.stamp)"
 
 
 def effect_totals() -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of, dotted_to_iso, iso_day
-from stallwise.functions.json_values import json_at, json_list, json_number, json_object, json_text
+from stallwise.functions.json_values import json_at, json_list, json_numbers, json_object, json_text
 from stallwise.functions.keys import run_on_hash
 from stallwise.functions.text import empty_to_null
 from stallwise.operators.columns import named
@@ -113,10 +113,12 @@ def report_patches(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
     values = {
         "sku": json_text("entry", "sku"),
         "title_item": json_text("entry", "title", "search_query"),
-        **{name: json_number("entry", key) for name, key in REPORT_NUMBERS.items()},
+        **{name: F.get("numbers", place) for place, name in enumerate(REPORT_NUMBERS)},
     }
     values["dedup_md5"] = run_on_hash([values.get(key, key) for key in KEYS])
-    return LAYOUT.patches(report_rows(described, ["campaign_id", *DETAILS]), ENTRY_ORDER, values)
+    rows = report_rows(described, ["campaign_id", *DETAILS])
+    read = rows.withColumn("numbers", json_numbers("entry", REPORT_NUMBERS.values()))
+    return LAYOUT.patches(read, ENTRY_ORDER, values)
 
 
 def campaign_report_table(spark: SparkSession, path: str) -> SnapshotTable:

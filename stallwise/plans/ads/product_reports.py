@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of
-from stallwise.functions.json_values import has_key, json_list, json_number, json_text
+from stallwise.functions.json_values import has_key, json_at, json_list, json_numbers, json_text
 from stallwise.functions.keys import run_on_hash
 from stallwise.functions.numbers import strict_number
 from stallwise.operators.columns import require_columns, with_parsed
@@ -95,19 +95,18 @@ def report_rows(responses: DataFrame) -> DataFrame:
 
 def report_patches(reports: DataFrame, layout: FieldMerge = LAYOUT) -> DataFrame:
     """Report rows as patches for a table with all or some of the standard columns."""
-    optional = {name: key for name, key in OPTIONAL_KEYS.items() if name in layout.groups}
+    numbers = [name for name in NUMBERS if name in layout.groups]
+    rows = report_rows(reports).withColumn("numbers", json_numbers("entry", map(NUMBERS.get, numbers)))
     values = {name: json_text("entry", *keys) for name, keys in TEXTS.items()}
-    values |= {
-        name: json_number("entry", key) if name in NUMBERS else json_text("entry", key)
-        for name, key in optional.items()
-    }
+    values |= {name: F.get("numbers", place) for place, name in enumerate(numbers)}
     values |= {
         "stat_day": F.col("date_from"),
         "dedup_md5": run_on_hash(["date_from", values["sku"]]),
-        "original": F.to_json("entry"),
+        "promotion_status": json_text("entry", OPTIONAL_KEYS["promotion_status"]),
+        "original": json_at("entry", as_type="map<string,string>"),
     }
-    present = {name: has_key("entry", key) for name, key in optional.items()}
-    return layout.patches(report_rows(reports), ENTRY_ORDER, values, present)
+    present = {name: has_key("entry", key) for name, key in OPTIONAL_KEYS.items()}
+    return layout.patches(rows, ENTRY_ORDER, values, present)
 
 
 def product_report_table(spark: SparkSession, path: str) -> SnapshotTable:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stallwise.errors import MissingColumns
 from stallwise.functions.keys import UNIT_SEPARATOR, row_hash
 from stallwise.functions.text import trimmed
+from stallwise.operators.columns import sql_text
 
 SEPARATOR = ";"
 
@@ -52,7 +53,7 @@ class ExportLayout:
         The best alias that equals a header wins, and among equal headers the leftmost. Failing
         that, and unless ``exact``, a loose layout takes the best alias that a header contains.
         """
-        aliases = ", ".join(f"string(X'{a.lower().encode().hex()}')" for a in self.aliases[column])
+        aliases = ", ".join(sql_text(alias.lower()) for alias in self.aliases[column])
         searches = [f"array_position({headers}, alias)"]
         if self.loose_headers and not exact:
             searches.append(f"array_position(transform({headers}, h -> contains(h, alias)), true)")

@@ -65,7 +65,7 @@ def import_orders(
     spark: SparkSession, source: str, target: str, days: DaySelection = ALL_DAYS
 ) -> Imported:
     """Import the order exports under the ``source`` folder into the table at ``target``."""
-    return import_files(read_folder(spark, source), target, ORDERS, days)
+    return import_files(read_folder(spark, source, cut_on=SEPARATOR), target, ORDERS, days)
 
 
 def import_accruals(
@@ -76,7 +76,7 @@ def import_accruals(
     sheet: str | int | None = None,
 ) -> Imported:
     """Import the accrual reports and workbooks under ``source`` into the table at ``target``."""
-    return import_files(read_folder(spark, source, sheet), target, ACCRUALS, days)
+    return import_files(read_folder(spark, source, sheet, cut_on=SEPARATOR), target, ACCRUALS, days)
 
 
 def import_files(
@@ -89,7 +89,7 @@ def import_files(
     """
     table = export_table(files.sparkSession, target, layout)
     rows = checkpoint(export_rows(files, layout, days))
-    rejected = rows.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
+    rejected = rows.where("problem IS NOT NULL").select(*FILE_KEY, "problem").distinct()
     offered = rows.where("row_no IS NOT NULL").withColumn("loaded_at", F.localtimestamp())
     counts = table.insert_if_absent(
         offered,

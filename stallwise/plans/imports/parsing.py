@@ -23,9 +23,9 @@ ROW_HASH = "row_md5"
 def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL_DAYS) -> DataFrame:
     """The file, its ``problem``, ``row_no``, the layout's cells and ``row_md5``, per data row.
 
-    Empty cells and missing columns are null. A row outside ``days`` is reduced to its place,
-    so that it can still be counted. A file that is rejected or has no data gives a single row
-    with a null ``row_no``.
+    ``row_no`` rises through a file, with gaps between its pieces. Empty cells and missing columns
+    are null. A row outside ``days`` is reduced to its number, so that it can still be counted. A
+    file that is rejected or has no data gives rows with a null ``row_no``.
     """
     places = {f"{column}_at": layout.position(column, "headers") for column in layout.aliases}
     lacking = [F.expr(f"IF({name}_at IS NULL, '{name}', NULL)") for name in layout.hash_columns]
@@ -35,11 +35,11 @@ def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL
     )
     body = F.when(F.isnull("problem"), F.array_remove(delimited.body_records(), ""))
     lines = checked.select(
-        *FILE_KEY, "problem", *places, F.posexplode_outer(body).alias("row_no", "record")
+        *FILE_KEY, "problem", "piece", *places, F.posexplode_outer(body).alias("place", "record")
     )
     values = [f"nullif(get(cells, {name}_at - 1), '') AS {name}" for name in layout.aliases]
-    rows = with_parsed(lines, cells=_cells(F.col("record"))).selectExpr(
-        *FILE_KEY, "problem", "row_no + 1 AS row_no", *values
+    rows = lines.withColumn("cells", delimited.cells("record", F.lit(SEPARATOR))).selectExpr(
+        *FILE_KEY, "problem", "shiftleft(bigint(piece), 32) + place AS row_no", *values
     )
     kept = F.isnotnull("row_no") & days.keeps("day")
     content = F.when(kept, F.struct(*layout.aliases, layout.row_hash().alias(ROW_HASH)))
@@ -70,24 +70,26 @@ def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
 
 
 def _opened(files: DataFrame, layout: ExportLayout) -> DataFrame:
-    """Per file: why it cannot be read, or its ``records``, ``header`` and comparable ``headers``."""
-    text, problem = delimited.utf8_text("file_bytes"), F.lit(None)
+    """Per file: why it is unreadable, or its ``records``, ``header`` and comparable ``headers``."""
+    if "piece" not in files.columns:
+        files = files.selectExpr("*", "0 AS piece", "string(NULL) AS problem")
+    text, problems, separator = delimited.utf8_text("file_bytes"), ["problem"], F.lit(SEPARATOR)
     if layout.workbooks:
         is_workbook = has_ending("xlsx")
         book_bytes = F.when(is_workbook, F.col("file_bytes"))
         files = files.withColumn("book", workbook_text(book_bytes, F.col("sheet"), SEPARATOR))
-        text, problem = F.when(is_workbook, F.col("book.text")).otherwise(text), F.col("book.problem")
+        text = F.when(is_workbook, F.col("book.text")).otherwise(text)
+        problems.append("book.problem")
     flaw = (
-        F.when(F.expr("length(file_bytes) = 0 OR text = ''"), "empty file")
-        .when(F.isnull("text"), "not UTF-8 text")
-        .when(~delimited.is_well_quoted("text", F.lit(SEPARATOR)), "broken quotes")
+        F.when(F.expr("length(file_bytes) = 0 OR array_size(records) = 0"), "empty file")
+        .when(F.isnull("records"), delimited.NOT_TEXT)
+        .when(~delimited.all_well_quoted("records", separator), delimited.BROKEN_QUOTES)
+    )
+    header = F.when(F.isnull("problem"), delimited.cells(delimited.header_record(), separator))
+    return (
+        files.fillna({"piece": 0})
+        .withColumn("records", delimited.records(text, separator))
+        .withColumn("problem", F.coalesce(*problems, flaw))
+        .withColumn("header", header)
+        .withColumn("headers", layout.comparable(F.col("header")))
     )
-    judged = with_parsed(with_parsed(files, text=text), problem=F.coalesce(problem, flaw))
-    readable = F.expr("IF(problem IS NULL, text, NULL)")
-    split = with_parsed(judged, records=delimited.records(readable, F.lit(SEPARATOR), F.lit(True)))
-    headed = with_parsed(split, header=_cells(delimited.header_record()))
-    return with_parsed(headed, headers=layout.comparable(F.col("header")))
-
-
-def _cells(record: Column) -> Column:
-    return delimited.cells(record, F.lit(SEPARATOR), F.lit(True))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,15 @@ from stallwise.operators.dedup import last_per_key, stacked
 from stallwise.operators.ordering import number_rows
 from stallwise.operators.pivot import pivot_cells
 from stallwise.operators.pivot_spec import PivotSpec
-from stallwise.operators.small import local_frame, settings_rows
+from stallwise.operators.small import local_frame
 from stallwise.sinks.commits import next_commit
 from stallwise.sinks.tables import SnapshotTable
 
 PROFILE_KEY = ("ad_kind", "profile_name")
 PATH_SEPARATOR = "\x01"
-MOST_PROFILES = 2_000
+
+# So many pivots share one Spark job; more would only make its plan slow to optimise.
+PROFILES_PER_JOB = 25
 
 RESULT_SCHEMA = """
     ad_kind string, profile_name string, depth int, row_path string, col_path string,
@@ -89,19 +93,23 @@ class ProfileRun:
 
 
 def run_profiles(profiles: DataFrame, ad_stats: DataFrame, target: str) -> ProfileRun:
-    """Pivot the documents of each profile's kind by its spec, and write all results in one job."""
-    spark = ad_stats.sparkSession
-    results, problems = [local_frame(spark, [], RESULT_SCHEMA)], []
-    for profile in settings_rows(profiles, MOST_PROFILES, "profiles in one batch"):
-        try:
-            results.append(_result_rows(profile, ad_stats))
-        except InputError as error:
-            log.warning("profile %r of %r: %s", profile.profile_name, profile.ad_kind, error)
-            problems.append((profile.ad_kind, profile.profile_name, str(error)))
-    folder = next_commit(spark, target)
-    filed = stacked(results).withColumn("profile", _folder_name(*PROFILE_KEY))
-    filed.write.partitionBy("profile").parquet(folder)
-    stored = spark.read.schema(filed.schema).parquet(folder)
+    """Pivot the documents of each profile's kind by its spec, and write the results by profile."""
+    spark, problems = ad_stats.sparkSession, []
+
+    def runnable() -> Iterator[DataFrame]:
+        yield local_frame(spark, [], RESULT_SCHEMA)
+        for profile in profiles.toLocalIterator():
+            try:
+                yield _result_rows(profile, ad_stats)
+            except InputError as error:
+                log.warning("profile %r of %r: %s", profile.profile_name, profile.ad_kind, error)
+                problems.append((profile.ad_kind, profile.profile_name, str(error)))
+
+    folder, results, jobs = next_commit(spark, target), runnable(), count(1)
+    while batch := list(islice(results, PROFILES_PER_JOB)):
+        filed = stacked(batch).withColumn("profile", _folder_name(*PROFILE_KEY))
+        filed.write.partitionBy("profile").parquet(f"{folder}/job={next(jobs)}")
+    stored = spark.read.schema(f"{RESULT_SCHEMA}, profile string").parquet(folder).drop("job")
     return ProfileRun(stored, local_frame(spark, problems, PROBLEM_SCHEMA))
 
 

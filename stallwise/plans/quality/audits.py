@@ -86,11 +86,11 @@ def discover_fields(rows_by_kind: Mapping[str, DataFrame]) -> DataFrame:
         )
         for kind, rows in rows_by_kind.items()
     ]
-    types = stacked(values).groupBy("kind", "field_name", json_type("value").alias("type"), "response_id")
-    seen = types.agg(F.expr("count(*) AS rows"), F.expr("min(row_no) AS row_no"))
+    types = stacked(values).groupBy("kind", "field_name", json_type("value").alias("type"))
+    seen = types.agg(*named(rows=F.count("*"), first_seen=F.min(F.struct(*ENTRY_ORDER))))
     return seen.groupBy("kind", "field_name").agg(
-        F.min_by("type", F.struct(*ENTRY_ORDER)).alias("first_type"),
+        F.expr("min_by(type, first_seen) AS first_type"),
         F.expr("sum(rows) AS present_rows"),
         F.expr("sum(IF(type = 'null', rows, 0)) AS null_rows"),
-        F.expr("count(DISTINCT type) AS type_count"),
+        F.expr("count(*) AS type_count"),
     )

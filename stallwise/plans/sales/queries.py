@@ -13,7 +13,7 @@ from stallwise.operators.lookback import sum_column
 from stallwise.plans.periods import BACKTEST_DAYS, HISTORY_DAYS, REPORT_DAYS, TARGET_DAY
 from stallwise.plans.sales import speed
 from stallwise.plans.sales.daily import daily_summary
-from stallwise.sinks.exports import export_lines, sheet_record
+from stallwise.sinks.exports import RECORD, export_lines, with_sheet_record
 from stallwise.sinks.reports import HASH_COLUMN, insert_snapshot
 from stallwise.sinks.tables import BY_MONTH
 from stallwise.sources.tables import read_table
@@ -94,9 +94,8 @@ def report_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily summary as shared-sheet records, and return them."""
     summary = daily_product_summary(spark, data_dir).drop("line_count", "price_avg")
     report = summary.withColumn("price_sum", round_half_away("price_sum"))
-    record = sheet_record(report.schema.fields).alias("record_json")
-    records = checkpoint(report.select("order_day", "product_id", record))
-    export_lines(records, "record_json", new_folder(spark, "summary-records"))
+    records = checkpoint(with_sheet_record(report).select("order_day", "product_id", RECORD))
+    export_lines(records, RECORD, new_folder(spark, "summary-records"))
     return records
 
 

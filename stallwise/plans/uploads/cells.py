@@ -132,9 +132,9 @@ def open_workbooks(files: DataFrame) -> DataFrame:
 
 def sheet_cells(workbooks: DataFrame) -> DataFrame:
     """The filled cells of :func:`open_workbooks` as they are, by their place on the sheet."""
-    separator, quoting = F.lit(","), F.lit(True)
-    rows = unnest(workbooks, delimited.records("text", separator, quoting), "row_no", "record")
-    cells = unnest(rows, delimited.cells("record", separator, quoting), "col_no", "cell_text")
+    separator = F.lit(",")
+    rows = unnest(workbooks, delimited.records("text", separator), "row_no", "record")
+    cells = unnest(rows, delimited.cells("record", separator), "col_no", "cell_text")
     return cells.where("cell_text <> ''").select(*FILE_KEY, "row_no", "col_no", "cell_text")
 
 

@@ -67,10 +67,12 @@ def with_records(texts: DataFrame) -> DataFrame:
 
     In a file with a broken quote, all quotes are ordinary characters.
     """
-    separator, quoting = F.col("separator"), F.col("quoting")
+    separator = F.col("separator")
     marked = texts.withColumn("separator", separator_of("separator_name"))
-    judged = with_parsed(marked, quoting=delimited.is_well_quoted("text", separator))
-    return with_parsed(judged, records=delimited.records("text", separator, quoting))
+    quoted = with_parsed(marked, records=delimited.records("text", separator))
+    judged = quoted.withColumn("quoting", delimited.all_well_quoted("records", separator))
+    records = F.when(F.col("quoting"), F.col("records")).otherwise(delimited.lines("text"))
+    return with_parsed(judged, records=records)
 
 
 def record_cells(record: Column) -> Column:

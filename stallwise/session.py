@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every Column method costs milliseconds per call.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark lists many small folders or files with one task each unless told otherwise.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # One daily close generates several hundred classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallwise.functions.dates import day_of, midnight_ms
-from stallwise.functions.formatting import shortest_text
+from stallwise.functions.formatting import shortest_number
 from stallwise.operators.columns import quoted
 from stallwise.sinks.commits import next_commit
 
 SHEET_ZONE = "+08:00"
+RECORD = "record_json"
 
 # Standard CSV quoting, with cells written as they are.
 CSV_OPTIONS = {
@@ -49,29 +50,34 @@ def export_lines(frame: DataFrame, line: Column | str, target: str) -> str:
     return folder
 
 
-def sheet_record(
-    fields: Sequence[T.StructField], zone: str = SHEET_ZONE, text_days: Sequence[str] = ()
-) -> Column:
-    """A row as the ``{"fields": {...}}`` record that a shared sheet takes.
+def with_sheet_record(
+    frame: DataFrame, zone: str = SHEET_ZONE, text_days: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``record_json``: the row as the ``{"fields": {...}}`` record that a shared sheet takes.
 
     Dates, and the text columns named in ``text_days``, become the epoch milliseconds of their
     local midnight. Whole numbers lose their fraction, and nulls are written out.
     """
+    fields = frame.schema.fields
+    fractions = [field.name for field in fields if isinstance(field.dataType, T.FractionalType)]
 
     def value(field: T.StructField) -> Column:
-        column = F.col(quoted(field.name))
+        column = quoted(field.name)
         if field.name in text_days:
             return midnight_ms(day_of(column), zone)
         if isinstance(field.dataType, T.DateType):
             return midnight_ms(column, zone)
-        if isinstance(field.dataType, T.FractionalType):
-            return F.parse_json(shortest_text(column))
-        return column
+        if field.name in fractions:
+            return F.get("_numbers", fractions.index(field.name))
+        return F.col(column)
 
+    doubles = F.array(*map(quoted, fractions)).cast("array<double>")
+    numbers = F.transform(doubles, shortest_number)
     values = F.struct(*[value(field).alias(field.name) for field in fields])
-    return F.to_json(F.struct(values.alias("fields")), {"ignoreNullFields": "false"})
+    record = F.to_json(F.struct(values.alias("fields")), {"ignoreNullFields": "false"})
+    return frame.withColumn("_numbers", numbers).withColumn(RECORD, record).drop("_numbers")
 
 
 def export_sheet_records(frame: DataFrame, target: str, zone: str = SHEET_ZONE) -> str:
     """Write every row as a shared-sheet record, one per line."""
-    return export_lines(frame, sheet_record(frame.schema.fields, zone), target)
+    return export_lines(with_sheet_record(frame, zone), RECORD, target)

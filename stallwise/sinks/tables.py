@@ -78,12 +78,13 @@ class PeriodTable:
         """
         folders = self._current(self._period_folders())
         chosen = [path for period, path in folders if periods is None or period in periods]
-        if like is not None:
-            return self.spark.read.schema(like.schema).parquet(*chosen)
-        if not folders:
-            raise InputError(f"no table has been written at {self.path}")
-        newest = self.spark.read.parquet(folders[-1][1])
-        return self.spark.read.schema(newest.schema).parquet(*chosen)
+        if like is None:
+            if not folders:
+                raise InputError(f"no table has been written at {self.path}")
+            like = self.spark.read.parquet(folders[-1][1])
+        rows = self.spark.read.schema(like.schema).parquet(*chosen)
+        # A frame that is visibly empty lets the optimiser drop the joins and unions with it.
+        return rows if chosen else rows.where("false")
 
     def notes(self, name: str, schema: str) -> DataFrame:
         """The rows that finished writes have filed under ``name``."""
@@ -129,7 +130,7 @@ class AppendTable(PeriodTable):
         self,
         rows: DataFrame,
         hash_column: str,
-        order: Sequence[ColumnOrName],
+        order: Sequence[ColumnOrName] | None,
         periods: Collection[str] | None = None,
         columns: Sequence[str] | None = None,
         serial: str | None = None,
@@ -137,7 +138,8 @@ class AppendTable(PeriodTable):
     ) -> InsertCounts:
         """Add the first row, by ``order``, of each hash that the table lacks.
 
-        Rows with a null hash are counted as read and otherwise ignored. If the hash covers the
+        Rows with a null hash are counted as read and otherwise ignored. An ``order`` of ``None``
+        promises that no hash repeats among the rows, which saves a shuffle. If the hash covers the
         row's day, pass the ``periods`` of the rows: stored hashes are then looked up only there.
         ``columns`` are those to store (default: all). ``serial`` names a leading column of new
         ids, higher than all before. The counts are taken in the writing stage, so they cost no
@@ -145,7 +147,10 @@ class AppendTable(PeriodTable):
         """
         digest = quoted(hash_column)
         stored = self.read(periods, like=rows.select(digest)).distinct()
-        offered = first_per_key(rows, [hash_column], order, _copies=F.count("*"))
+        if order is None:
+            offered = rows.withColumn("_copies", F.lit(1))
+        else:
+            offered = first_per_key(rows, [hash_column], order, _copies=F.count("*"))
         judged = offered.join(stored.withColumn("_stored", F.lit(True)), hash_column, "left")
         is_new = f"{digest} IS NOT NULL AND _stored IS NULL"
         counts = Observation()

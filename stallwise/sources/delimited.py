@@ -13,17 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallwise.functions import ColumnOrName
-from stallwise.functions.text import replaced
+from stallwise.functions.text import or_empty, replaced
+
+NOT_TEXT = "not UTF-8 text"
+BROKEN_QUOTES = "broken quotes"
 
 # In these patterns, SEP stands for the file's separator.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_INSIDE_CELL = r"[^SEP\r\n]"
-_WELL_QUOTED = (
-    rf'\A(?:[^"]++|(?<!{_INSIDE_CELL}){_QUOTED}(?!{_INSIDE_CELL})|(?<={_INSIDE_CELL})")*+\z'
-)
+_IN_CELL = r"[^SEP\r\n]"
+_LEGAL_QUOTES = rf'(?<!{_IN_CELL}){_QUOTED}(?!{_IN_CELL})|(?<={_IN_CELL})"'
+_RECORD = rf'(?:[^"\r\n]++|{_LEGAL_QUOTES})*+'
 _LINE_END = r"(?:\r\n|\n|\r|\z)"
-_QUOTED_RECORD = rf'(?!\z)((?:[^"\r\n]++|(?<!{_INSIDE_CELL}){_QUOTED}|")*+){_LINE_END}'
-_PLAIN_RECORD = rf"(?!\z)([^\r\n]*+){_LINE_END}"
 _CELL = rf"({_QUOTED}|[^SEP]*+)[SEP]"
 
 
@@ -34,21 +34,36 @@ def utf8_text(file_bytes: ColumnOrName) -> Column:
     return F.try_validate_utf8(F.coalesce(body, file_bytes).cast("string"))
 
 
+def records(text: ColumnOrName, separator: Column) -> Column:
+    """The text of each row, blank ones included. A final line end starts no row.
+
+    From a row with a broken quote on, all that is left comes as one last record.
+    """
+    pattern = rf"(?s)(?!\z)({_RECORD}(?={_LINE_END})|.+){_LINE_END}"
+    return F.regexp_extract_all(text, _with_separator(pattern, separator), 1)
+
+
+def lines(text: ColumnOrName) -> Column:
+    """The records of a text in which quotes are ordinary characters."""
+    return F.regexp_extract_all(text, F.lit(rf"(?!\z)([^\r\n]*+){_LINE_END}"), 1)
+
+
+def first_record(text: ColumnOrName, separator: Column) -> Column:
+    """The first record with its line end; null if a quote in it is broken or stays open."""
+    return F.regexp_substr(text, _with_separator(rf"\A{_RECORD}{_LINE_END}", separator))
+
+
 def is_well_quoted(text: ColumnOrName, separator: Column) -> Column:
     """Whether every opening quote closes, with nothing after it in its cell."""
-    return F.rlike(text, _with_separator(_WELL_QUOTED, separator))
+    return F.rlike(text, _with_separator(rf'\A(?:[^"]++|{_LEGAL_QUOTES})*+\z', separator))
 
 
-def records(text: ColumnOrName, separator: Column, quoting: Column) -> Column:
-    """The text of each row, blank ones included. A final line end starts no row.
-
-    Where ``quoting`` is false, quotes are ordinary characters.
-    """
-    pattern = F.when(quoting, _with_separator(_QUOTED_RECORD, separator)).otherwise(_PLAIN_RECORD)
-    return F.regexp_extract_all(text, pattern, 1)
+def all_well_quoted(all_records: ColumnOrName, separator: Column) -> Column:
+    """Whether :func:`records` met no broken quote, which only the last record can hold."""
+    return is_well_quoted(or_empty(F.try_element_at(all_records, F.lit(-1))), separator)
 
 
-def cells(record: ColumnOrName, separator: Column, quoting: Column) -> Column:
+def cells(record: ColumnOrName, separator: Column, quoting: Column | bool = True) -> Column:
     """The cells of one row, unquoted. Rows without a quote are simply split."""
 
     def unquoted(cell: Column) -> Column:
@@ -57,18 +72,18 @@ def cells(record: ColumnOrName, separator: Column, quoting: Column) -> Column:
 
     found = F.regexp_extract_all(F.concat(record, separator), _with_separator(_CELL, separator), 1)
     plain = F.split(record, _with_separator("SEP", separator))
-    has_quotes = quoting & F.contains(record, F.lit('"'))
+    has_quotes = F.contains(record, F.lit('"')) & quoting
     return F.when(has_quotes, F.transform(found, unquoted)).otherwise(plain)
 
 
-def header_record(all_records: str = "records") -> Column:
-    """The record at a file's ``start_row``; null if the file is shorter."""
-    return F.expr(f"get({all_records}, greatest(start_row, 1) - 1)")
+def header_record() -> Column:
+    """Of a file's ``records``, the one at its ``start_row``; null if the file is shorter."""
+    return F.expr("get(records, greatest(start_row, 1) - 1)")
 
 
-def body_records(all_records: str = "records") -> Column:
-    """The records after a file's ``start_row``."""
-    return F.expr(f"slice({all_records}, greatest(start_row, 1) + 1, array_size({all_records}))")
+def body_records() -> Column:
+    """Of a file's ``records``, those after its ``start_row``."""
+    return F.expr("slice(records, greatest(start_row, 1) + 1, array_size(records))")
 
 
 def _with_separator(pattern: str, separator: Column) -> Column:

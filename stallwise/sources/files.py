@@ -16,21 +16,56 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.text import extracted, matches, replaced
 from stallwise.operators.small import local_frame
+from stallwise.sources.pieces import LINES_PER_PIECE, cut_into_pieces
 
 FILE_KEY = ("file_id", "file_name")
 REJECTED = "rejected"
 REJECTED_SCHEMA = "file_id bigint, file_name string, problem string"
 
+# About what one task parses: smaller files are packed up to it, larger ones can be cut.
+BYTES_PER_TASK = 32 * 2**20
+
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"format": "binaryFile", "schema": _SCAN_SCHEMA, "recursiveFileLookup": True}
+_ORIGIN = ("_metadata.file_path AS uri", "_metadata.file_modification_time AS modified")
 
 
 def read_folder(
-    spark: SparkSession, folder: str, sheet: str | int | None = None, start_row: int = 1
+    spark: SparkSession,
+    folder: str,
+    sheet: str | int | None = None,
+    start_row: int = 1,
+    cut_on: str | None = None,
+    bytes_per_task: int = BYTES_PER_TASK,
+    lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
-    """All files under a folder. ``sheet`` and ``start_row`` apply where a path names none."""
+    """All files under a folder. ``sheet`` and ``start_row`` apply where a path names none.
+
+    If the text files are known to be UTF-8 with the separator ``cut_on``, the large ones come in
+    several rows, told apart by ``piece``; see :mod:`stallwise.sources.pieces`. Otherwise a file
+    is one row, which limits it to 2 GB.
+    """
     scan = spark.read.load(folder, **_SCAN_OPTIONS)
-    return _as_files(_contents(scan).unionByName(_empty_files(scan), True), sheet, start_row)
+    is_large = (
+        f"{cut_on is not None} AND _metadata.file_size > {bytes_per_task}"
+        " AND NOT _metadata.file_name ILIKE '%.xlsx'"
+    )
+    cores = spark.sparkContext.defaultParallelism
+    sizes = scan.selectExpr("length", f"{is_large} AS is_large").coalesce(cores)
+    scanned, large, whole_bytes = sizes.selectExpr(
+        "count(*)", "count_if(is_large)", "coalesce(sum(IF(is_large, 0, length)), 0)"
+    ).first()
+
+    files = _contents(scan.where(f"NOT ({is_large})"))
+    if scanned < len(listed := scan.inputFiles()):
+        files = files.unionByName(_empty_files(scan, listed), allowMissingColumns=True)
+    files = _described(files.coalesce(max(cores, whole_bytes // bytes_per_task)), sheet, start_row)
+    if not large:
+        return files
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    lines = text.selectExpr(*_ORIGIN, "_metadata.file_block_start AS offset", "value AS line")
+    pieces = cut_into_pieces(lines, ["uri", "modified"], _start_row(start_row), cut_on, lines_per_piece)
+    return files.unionByName(_described(pieces, sheet, start_row), allowMissingColumns=True)
 
 
 def watch_folder(
@@ -42,7 +77,7 @@ def watch_folder(
 ) -> DataFrame:
     """The files that arrive under a folder, as a stream. Spark skips files of no bytes."""
     scan = spark.readStream.load(folder, **_SCAN_OPTIONS, **options)
-    return _as_files(_contents(scan), sheet, start_row)
+    return _described(_contents(scan), sheet, start_row)
 
 
 def files_of_kind(export_files: DataFrame, *kinds: str) -> DataFrame:
@@ -56,28 +91,33 @@ def has_ending(*endings: str) -> Column:
 
 
 def _contents(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("_metadata.file_path AS uri", "modificationTime", "content")
+    return scan.selectExpr(*_ORIGIN, "content AS file_bytes")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """Files that Spark lists but does not scan, because they have no bytes."""
+def _empty_files(scan: DataFrame, listed: list[str]) -> DataFrame:
+    """The files that Spark has listed but does not scan, because they have no bytes."""
     path = F.regexp_replace("uri", "^[^/]*/+", "").alias("path")
-    listed = local_frame(scan.sparkSession, zip(scan.inputFiles(), strict=True), "uri string")
-    skipped = listed.select("uri", path).join(_contents(scan).select(path), "path", "left_anti")
-    return skipped.selectExpr("uri", "X'' AS content")
+    names = local_frame(scan.sparkSession, [(uri,) for uri in listed], "uri string")
+    skipped = names.select("uri", path).join(_contents(scan).select(path), "path", "left_anti")
+    return skipped.selectExpr("uri", "X'' AS file_bytes")
+
 
+def _described(files: DataFrame, sheet: str | int | None, start_row: int) -> DataFrame:
+    """Replace ``uri`` and ``modified`` by what they say about each file."""
 
-def _as_files(scan: DataFrame, sheet: str | int | None, start_row: int) -> DataFrame:
     def decoded(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(replaced(text, "+", "%2B")), text)
 
     number = extracted("uri", r"/([0-9]{1,18})_[^/]*\z").cast("bigint")
     own_sheet = decoded(decoded(extracted("uri", r"/sheet=([^/]*)/")))
-    own_start = extracted("uri", r"/start_row=([0-9]{1,9})/").cast("int")
-    return scan.select(
-        F.coalesce(number, F.unix_millis("modificationTime")).alias("file_id"),
-        decoded(extracted("uri", r"/(?:[0-9]{1,18}_)?([^/]*)\z")).alias("file_name"),
-        F.coalesce(own_sheet, F.lit(sheet).cast("string")).alias("sheet"),
-        F.coalesce(own_start, F.lit(start_row)).alias("start_row"),
-        F.col("content").alias("file_bytes"),
-    )
+    details = {
+        "file_id": F.coalesce(number, F.unix_millis("modified")),
+        "file_name": decoded(extracted("uri", r"/(?:[0-9]{1,18}_)?([^/]*)\z")),
+        "sheet": F.coalesce(own_sheet, F.lit(sheet).cast("string")),
+        "start_row": _start_row(start_row),
+    }
+    return files.withColumns(details).drop("uri", "modified")
+
+
+def _start_row(default: int) -> Column:
+    return F.coalesce(extracted("uri", r"/start_row=([0-9]{1,9})/").cast("int"), F.lit(default))

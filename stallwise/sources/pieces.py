@@ -1,0 +1,139 @@
+"""Cutting large delimited files into pieces that tasks can parse on their own.
+
+A file with quoted line breaks cannot simply be cut at a line end, which is why Spark's CSV
+reader gives it to a single task. Here the file is read in parallel as chunks of lines. Each chunk
+is tried both ways, as starting outside and inside a quoted cell, and a running scan over these
+small summaries tells which is true. A chunk that starts inside hands the rest of that record to
+the piece before it. Ge et al. describe the problem in "Speculative Distributed CSV Data Parsing
+for Big Data Analytics" (SIGMOD 2019).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from stallwise.operators.columns import with_parsed
+from stallwise.sources import delimited
+from stallwise.workspace import checkpoint
+
+LINES_PER_PIECE = 20_000
+
+# The rows up to the header may hold so many quoted line breaks.
+HEADER_LINE_BREAKS = 100
+
+
+def cut_into_pieces(
+    lines: DataFrame, file: Sequence[str], start_row: Column, separator: str, lines_per_piece: int
+) -> DataFrame:
+    """Small files of whole records, each with its file's header, numbered by ``piece``.
+
+    ``lines`` comes straight from a text scan and has the columns that name the ``file``, the
+    ``offset`` of the scanned block and the ``line``. A file with any flaw gives a single row
+    that names the ``problem``, so that it is still rejected whole.
+    """
+    mark, in_order = F.lit(separator), Window.partitionBy(*file).orderBy("chunk")
+    numbered = lines.withColumn("place", F.monotonically_increasing_id())
+    text = F.try_validate_utf8(_joined(F.concat("line", F.lit("\n")), "place"))
+    chunks = checkpoint(
+        numbered.groupBy(*file, F.expr(f"struct(offset, place div {lines_per_piece}) AS chunk"))
+        .agg(text.alias("text"), F.expr("count(*) AS lines"))
+        .withColumn("start_row", start_row)
+    )
+    places = _with_pieces(_with_states(_summaries(chunks, mark), in_order), in_order, mark)
+    placed = chunks.select(*file, "chunk", "text").join(places, [*file, "chunk"])
+    cut = (
+        F.when(F.isnull("own_piece"), F.length("text"))
+        .when(F.expr("starts_inside = 1"), F.length(delimited.first_record(_reopened(), mark)) - 1)
+        .otherwise(0)
+    )
+    fragments = with_parsed(placed.where("problem IS NULL OR chunk_no = 1"), cut=cut).selectExpr(
+        *file,
+        "problem",
+        "chunk_no",
+        """stack(2, earlier_piece, left(text, cut),
+                    own_piece, IF(chunk_no = 1, '', header) || substr(text, cut + 1))
+           AS (piece, fragment)""",
+    )
+    return (
+        fragments.where("piece IS NOT NULL")
+        .groupBy(*file, "problem", "piece")
+        .agg(_joined(F.col("fragment"), "chunk_no").cast("binary").alias("file_bytes"))
+    )
+
+
+def _summaries(chunks: DataFrame, mark: Column) -> DataFrame:
+    """Each chunk without its text: how it ends for either start, and its opening lines."""
+
+    def ending(text: Column) -> Column:
+        """0 if the text ends outside quotes, 1 if inside, null if its quotes are broken."""
+        closed = F.concat(text, F.lit('"'))
+        is_outside, is_inside = (delimited.is_well_quoted(one, mark) for one in (text, closed))
+        return F.when(is_outside, 0).when(is_inside, 1)
+
+    opening = rf"substring_index(text, '\n', start_row + {HEADER_LINE_BREAKS})"
+    return with_parsed(
+        chunks,
+        from_outside=ending(F.col("text")),
+        from_inside=ending(_reopened()),
+        ends_a_record=F.isnotnull(delimited.first_record(_reopened(), mark)),
+        is_text=F.isnotnull("text"),
+        opening=F.expr(f"IF(chunk.offset = 0, {opening}, NULL)"),
+    ).drop("text")
+
+
+def _with_states(summaries: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``starts_inside`` and ``ends_inside`` (0 or 1; null where the quotes are broken).
+
+    A chunk keeps the state, flips it, or settles it whichever way it can be read. So a chunk
+    starts in the state that was last settled, flipped once for every flip since.
+    """
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(F.expr("from_outside = 1 AND from_inside = 0")).over(before)
+    settles = F.expr("IF(from_outside <> from_inside, NULL, coalesce(from_outside, from_inside))")
+    settled = F.last(settles - F.col("flips"), ignorenulls=True).over(before)
+    return (
+        summaries.withColumn("flips", flips)
+        .withColumn("settled", settled)
+        .selectExpr("*", "pmod(coalesce(settled, 0) + flips, 2) AS starts_inside")
+        .selectExpr("*", "IF(starts_inside = 0, from_outside, from_inside) AS ends_inside")
+    )
+
+
+def _with_pieces(states: DataFrame, in_order: WindowSpec, mark: Column) -> DataFrame:
+    """Add the pieces that each chunk feeds, and its file's ``header`` and ``problem``.
+
+    All chunks that may hold part of the header go to the first piece.
+    """
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_top = f"coalesce(lines_before, 0) < start_row + {HEADER_LINE_BREAKS}"
+    opens = f"chunk_no = 1 OR (NOT ({is_top}) AND (starts_inside = 0 OR ends_a_record))"
+    counts = {"chunk_no": F.row_number().over(in_order), "lines_before": F.sum("lines").over(before)}
+    numbered = states.withColumns(counts).selectExpr("*", f"IF({opens}, chunk_no, NULL) AS own_piece")
+
+    top = F.array_join(F.collect_list(F.expr(f"IF({is_top}, opening, NULL)")).over(whole_file), "")
+    header_rows = F.slice(delimited.records(top, mark), 1, "start_row")
+    is_broken = F.bool_or(F.isnull("ends_inside")).over(whole_file)
+    stays_open = F.last("ends_inside").over(whole_file) == 1
+    problem = F.when(~F.bool_and("is_text").over(whole_file), delimited.NOT_TEXT)
+    return numbered.withColumns(
+        {
+            "earlier_piece": F.last("own_piece", ignorenulls=True).over(before),
+            "header": F.concat(F.array_join(header_rows, "\n"), F.lit("\n")),
+            "problem": problem.when(is_broken | stays_open, delimited.BROKEN_QUOTES),
+        }
+    )
+
+
+def _reopened() -> Column:
+    """A chunk's text as it reads if the chunk starts inside a quoted cell."""
+    return F.concat(F.lit('"'), "text")
+
+
+def _joined(text: Column, order: str) -> Column:
+    """Aggregate: the texts one after the other."""
+    parts = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
+    return F.array_join(parts.getField("text"), "")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.errors import InputError
+from stallwise.sinks.tables import AppendTable
 
 SCHEMAS = {
     "order_lines": """
@@ -51,8 +52,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read ``<folder>/<name>`` if imports have built that table, else ``<name>.parquet``."""
+    imported = AppendTable(spark, f"{folder}/{name}")
+    return imported.read() if imported.exists() else spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 class SellerData:

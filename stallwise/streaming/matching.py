@@ -41,22 +41,17 @@ def match_accruals(
     """
     salting = _lasting_salting(spark, lines_source, run)
     live = run.watch_table(spark, lines_source, "order_lines").where(is_live())
-    lines = (
-        salting.scatter(live.where(is_filled("shipment_no")), "shipment_no", ["line_id"])
-        .selectExpr("line_id", "shipment_no", SALT, "loaded_at", f"{_LOAD_INSTANT} AS instant")
-        .withWatermark("instant", out_of_order)
-    )
+    scattered = salting.scatter(live.where(is_filled("shipment_no")), "shipment_no", ["line_id"])
     booked = booked_fees(run.watch_table(spark, accruals_source, "accruals"))
-    fees = (
-        salting.replicate(booked, "shipment_no")
-        .selectExpr("accrual_id", "accrued", "shipment_no", SALT, "loaded_at")
-        .withColumn("instant", F.expr(_LOAD_INSTANT))
-        .withWatermark("instant", out_of_order)
-    )
+    lines = _timed(scattered, ["line_id"], out_of_order)
+    fees = _timed(salting.replicate(booked, "shipment_no"), ["accrual_id", "accrued"], out_of_order)
+    # Spark adds intervals in the session's zone, where a day can have 23 hours. So the range
+    # that expires state has a day to spare, and the last condition draws the exact line.
     belongs = f"""
         line.shipment_no = fee.shipment_no AND line.{SALT} = fee.{SALT}
-        AND fee.instant >= line.instant - INTERVAL {within_hours} HOURS
-        AND fee.instant <= line.instant + INTERVAL {within_hours} HOURS"""
+        AND fee.instant >= line.instant - INTERVAL {within_hours + 24} HOURS
+        AND fee.instant <= line.instant + INTERVAL {within_hours + 24} HOURS
+        AND abs(fee.loaded_at - line.loaded_at) <= INTERVAL {within_hours} HOURS"""
     pairs = (
         lines.alias("line")
         .join(fees.alias("fee"), F.expr(belongs))
@@ -76,14 +71,18 @@ def matched_pairs(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(PAIRS_SCHEMA).parquet(target)
 
 
+def _timed(rows: DataFrame, columns: list[str], out_of_order: str) -> DataFrame:
+    """Only what the join has to remember, with a watermark on the load time."""
+    kept = rows.selectExpr(*columns, "shipment_no", SALT, "loaded_at", f"{_LOAD_INSTANT} AS instant")
+    return kept.withWatermark("instant", out_of_order)
+
+
 def _lasting_salting(spark: SparkSession, lines_source: str, run: StreamRun) -> Salting:
     """The hot shipments as of the first start. Salts are part of the state, so they are saved."""
     saved = SnapshotTable(spark, f"{require_target(run.progress)}/salting")
     if saved.exists():
-        hot_keys, ways = saved.read().first()
-        return Salting(tuple(hot_keys), ways)
+        return Salting(dict(saved.read().collect()))
     arrived = spark.read.schema(SCHEMAS["order_lines"]).parquet(lines_source)
     salting = Salting.measure(arrived, "shipment_no")
-    row = (list(salting.hot_keys), salting.ways)
-    saved.replace_periods(local_frame(spark, [row], "hot_keys array<string>, ways int"))
+    saved.replace_periods(local_frame(spark, salting.ways.items(), "shipment_no string, ways int"))
     return salting

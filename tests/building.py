@@ -8,7 +8,9 @@ import json
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 from typing import Any
+from urllib.parse import quote
 from xml.sax.saxutils import escape
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +57,16 @@ def applied(
     return [value for _, value in sorted(frame.select("place", function(F.col("cell"))).collect())]
 
 
+def write_files(folder: Path, files: Iterable[Mapping[str, Any]]) -> str:
+    """Put rows of ``export_files`` into a folder, with their settings in their paths."""
+    for file in files:
+        tab = f"sheet={quote(file['sheet'])}" if file["sheet"] else ""
+        parent = folder / tab / f"start_row={file['start_row']}"
+        parent.mkdir(parents=True, exist_ok=True)
+        (parent / f"{file['file_id']}_{file['file_name']}").write_bytes(file["file_bytes"])
+    return str(folder)
+
+
 def delimited_file(rows: Iterable[Sequence], separator: str = ";", encoding: str = "utf-8") -> bytes:
     text = io.StringIO()
     csv.writer(text, delimiter=separator).writerows(rows)
