@@ -104,7 +104,9 @@ def import_uploads(data: SellerData, args: argparse.Namespace) -> None:
 def load_campaign_reports(data: SellerData, args: argparse.Namespace) -> None:
     """Upsert fetched campaign reports."""
     choice = (_selection(args), args.campaigns, args.states)
-    _report_failures(campaigns.load_campaign_reports(data["api_responses"], args.target, *choice).table)
+    _report_failures(
+        campaigns.load_campaign_reports(data["api_responses"], args.target, *choice).table
+    )
 
 
 @job("--data", "--target", "--days")
@@ -172,7 +174,9 @@ def daily_close(data: SellerData, args: argparse.Namespace) -> None:
     days = _days(args) or ()
     tables = close.run_daily_close(data, days, args.target, purchases, charges, args.stop_after)
     for name, published in tables.items():
-        print(f"{name}: {published.counts.inserted} inserted, {published.counts.duplicates} skipped")
+        print(
+            f"{name}: {published.counts.inserted} inserted, {published.counts.duplicates} skipped"
+        )
 
 
 @job("name", "--data", "--output")

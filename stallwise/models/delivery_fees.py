@@ -42,7 +42,9 @@ def _curve(prefix: str, column: str, knots: tuple[int, ...], times: str = "1") -
     return {prefix: times, **bends}
 
 
-_BASE = _curve("base", "litres", LITRE_KNOTS) | _curve("change", "litres", LITRE_KNOTS, "int(is_new)")
+_BASE = _curve("base", "litres", LITRE_KNOTS) | _curve(
+    "change", "litres", LITRE_KNOTS, "int(is_new)"
+)
 _FACTOR = _curve("factor", "day_hours", HOUR_KNOTS)
 _SHARE = _curve("share", "day_hours", HOUR_KNOTS, "amount / 1000")
 
@@ -92,4 +94,6 @@ def train_fee_model(shipments: DataFrame) -> Weights:
 def with_predicted_fee(shipments: DataFrame, weights: Weights) -> DataFrame:
     """Add ``predicted_fee``, which is always positive."""
     base, factor, share = (weighted_sum(curve, weights) for curve in (_BASE, _FACTOR, _SHARE))
-    return shipments.withColumn("predicted_fee", F.expr(f"greatest({LEAST_FEE}D, {base} * {factor} + {share})"))
+    return shipments.withColumn(
+        "predicted_fee", F.expr(f"greatest({LEAST_FEE}D, {base} * {factor} + {share})")
+    )

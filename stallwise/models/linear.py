@@ -46,7 +46,9 @@ def least_squares(
     gram, moments = sums[:, :size], sums[:, size]
     start = np.array([(prior or {}).get(name, 0.0) for name in names])
     step = np.linalg.lstsq(gram + ridge * np.eye(size), moments - gram @ start, rcond=1e-13)[0]
-    weights = {name: float(f"{value:.{DIGITS}g}") for name, value in zip(names, start + step, strict=True)}
+    weights = {
+        name: float(f"{value:.{DIGITS}g}") for name, value in zip(names, start + step, strict=True)
+    }
     return weights, found[0][1] if found else 0
 
 
@@ -68,7 +70,9 @@ def least_absolute_error(
 
 def weighted_sum(features: Mapping[str, str], weights: Mapping[str, float]) -> str:
     """The model's output as a SQL expression."""
-    return "({})".format(" + ".join(f"{weights[name]!r}D * ({term})" for name, term in features.items()))
+    return "({})".format(
+        " + ".join(f"{weights[name]!r}D * ({term})" for name, term in features.items())
+    )
 
 
 def save_weights(spark: SparkSession, weights: Mapping[str, float], path: str) -> None:

@@ -38,5 +38,7 @@ def logistics_fee_model(
     shipments = checkpoint(delivery_fees.single_line_shipments(SellerData(spark, data_dir)))
     is_earlier, path = F.col("order_day") < parse_day(predict_from), new_folder(spark, "fee-model")
     save_weights(spark, delivery_fees.train_fee_model(shipments.where(is_earlier)), path)
-    later = delivery_fees.with_predicted_fee(shipments.where(~is_earlier), load_weights(spark, path))
+    later = delivery_fees.with_predicted_fee(
+        shipments.where(~is_earlier), load_weights(spark, path)
+    )
     return later.select("shipment_no", "actual_fee", "predicted_fee")

@@ -72,7 +72,9 @@ def cast_leniently(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def zero_filled(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Make sure that the numeric columns exist, with 0 in place of null and NaN."""
-    absent = {name: F.lit(0).cast(kind) for name, kind in types.items() if name not in frame.columns}
+    absent = {
+        name: F.lit(0).cast(kind) for name, kind in types.items() if name not in frame.columns
+    }
     return frame.withColumns(absent).fillna(0, [quoted(name) for name in types])
 
 

@@ -35,7 +35,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points down has that one link and no other."""
     degrees = _both_ways(links).groupBy("node")
-    return degrees.agg(F.expr("bool_or(other < node) AND count(*) > 1 AS open")).where("open").isEmpty()
+    is_open = F.expr("bool_or(other < node) AND count(*) > 1 AS is_open")
+    return degrees.agg(is_open).where("is_open").isEmpty()
 
 
 def _with_smallest(links: DataFrame, salting: Salting) -> DataFrame:

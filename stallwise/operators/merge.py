@@ -50,7 +50,9 @@ class FieldMerge:
         """
         stamp = F.expr("struct(bigint({}) AS source, int({}) AS position)".format(*order))
         conditions = present or {}
-        stamps = {g: F.when(conditions[g], stamp) if g in conditions else stamp for g in self.groups}
+        stamps = {
+            g: F.when(conditions[g], stamp) if g in conditions else stamp for g in self.groups
+        }
         cells = [values[n].alias(n) if n in values else n for n in (*self.keys, *self.fields)]
         return rows.select(*cells, F.struct(*named(**stamps)).alias(SET_BY))
 
@@ -74,7 +76,9 @@ class FieldMerge:
             return self._narrowed(watched).effects(stored, patches)
         lead = f"_{next(iter(self.groups))}"
         steps = self._cells(patches).selectExpr(
-            "*", f"{lead}.stamp.source div {SOURCES_PER_STRETCH} AS stretch", f"{lead}.stamp AS step"
+            "*",
+            f"{lead}.stamp.source div {SOURCES_PER_STRETCH} AS stretch",
+            f"{lead}.stamp AS step",
         )
         known = steps.unionByName(self._cells(stored), allowMissingColumns=True)
         starts = self._latest(known, [*self.keys, "stretch"]).selectExpr(

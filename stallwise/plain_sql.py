@@ -31,7 +31,9 @@ def expand(text: str) -> str:
 
 def _filled_in(use: re.Match[str]) -> str:
     arguments = [argument.strip() for argument in (use[2] or "").split(" | ")]
-    return "({})".format(re.sub(r"\$(\d)", lambda n: arguments[int(n[1]) - 1], _definitions()[use[1]]))
+    return "({})".format(
+        re.sub(r"\$(\d)", lambda n: arguments[int(n[1]) - 1], _definitions()[use[1]])
+    )
 
 
 @cache

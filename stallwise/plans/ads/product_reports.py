@@ -96,7 +96,9 @@ def report_rows(responses: DataFrame) -> DataFrame:
 def report_patches(reports: DataFrame, layout: FieldMerge = LAYOUT) -> DataFrame:
     """Report rows as patches for a table with all or some of the standard columns."""
     numbers = [name for name in NUMBERS if name in layout.groups]
-    rows = report_rows(reports).withColumn("numbers", json_numbers("entry", map(NUMBERS.get, numbers)))
+    rows = report_rows(reports).withColumn(
+        "numbers", json_numbers("entry", map(NUMBERS.get, numbers))
+    )
     values = {name: json_text("entry", *keys) for name, keys in TEXTS.items()}
     values |= {name: F.get("numbers", place) for place, name in enumerate(numbers)}
     values |= {
@@ -213,7 +215,9 @@ def merge_into_history(responses: DataFrame, target: str) -> DataFrame:
     table.replace_periods(HISTORY.merge(stored, patches))
 
     numbers = f"array({', '.join(HISTORY_NUMBERS)})"
-    earlier = before.selectExpr(*HISTORY.keys, f"{numbers} AS was", f"{SET_BY}.report AS was_set_by")
+    earlier = before.selectExpr(
+        *HISTORY.keys, f"{numbers} AS was", f"{SET_BY}.report AS was_set_by"
+    )
     outcome = f"""
         CASE WHEN was IS NULL THEN 'inserted'
              WHEN was <> {numbers} THEN 'updated'

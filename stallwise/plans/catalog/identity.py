@@ -40,7 +40,9 @@ def identity_groups(order_lines: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "product_key"), "product_key", "left")
         .withColumn("group_key", F.coalesce("root", "product_key"))
     )
-    totals = named(group_products=F.count("*"), group_codes=F.sum("codes"), group_units=F.sum("units"))
+    totals = named(
+        group_products=F.count("*"), group_codes=F.sum("codes"), group_units=F.sum("units")
+    )
     groups = members.groupBy("group_key").agg(*totals)
     return lookup(members, groups, "group_key", ["product_key"], "inner").select(
         "product_key", "group_key", "group_products", "group_codes", "group_units"

@@ -5,6 +5,8 @@ SELECT product_id, record_no, count(*) OVER (PARTITION BY product_id) AS listing
        <<plain_or_zero: fixed_fee>> AS fixed_fee,
        CASE WHEN volume > 0 THEN volume ELSE 1 END::DOUBLE AS litres,
        coalesce(light_small, false) AS light_small
-FROM (SELECT *, round(depth_mm::BIGINT * width_mm * height_mm * 0.000001, 2) AS volume FROM products)
+FROM (
+    SELECT *, round(depth_mm::BIGINT * width_mm * height_mm * 0.000001, 2) AS volume FROM products
+)
 WHERE <<filled: product_id>>
 QUALIFY record_no = min(record_no) OVER (PARTITION BY product_id)

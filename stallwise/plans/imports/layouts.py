@@ -45,7 +45,9 @@ class ExportLayout:
 
     def comparable(self, header: Column) -> Column:
         """A file's headers in the form in which they are compared with aliases."""
-        return F.transform(header, lambda name: F.lower(trimmed(name) if self.loose_headers else name))
+        return F.transform(
+            header, lambda name: F.lower(trimmed(name) if self.loose_headers else name)
+        )
 
     def position(self, column: str, headers: str, exact: bool = False) -> Column:
         """Where a column is among the comparable ``headers``, from 1; null if it is missing.
@@ -107,7 +109,14 @@ ACCRUALS = ExportLayout(
         "logistics": ("Логистика",),
         "avg_hours": ("Среднее время доставки, часы",),
     },
-    hash_columns=("accrual_date", "accrual_type", "shipment_or_service", "sku", "item_name", "total"),
+    hash_columns=(
+        "accrual_date",
+        "accrual_type",
+        "shipment_or_service",
+        "sku",
+        "item_name",
+        "total",
+    ),
     hash_separator="|",
     day_column="accrual_date",
     id_column="accrual_id",

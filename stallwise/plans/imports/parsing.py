@@ -55,7 +55,7 @@ def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
         return F.struct(*named(key_column=F.lit(column), exact=exact, col_no=col_no))
 
     findings = F.inline(F.array(*map(finding, layout.hash_columns)))
-    match_kind = "CASE WHEN exact > 0 THEN 'exact' WHEN col_no > 0 THEN 'contains' ELSE 'missing' END"
+    match_kind = "IF(exact > 0, 'exact', IF(col_no > 0, 'contains', 'missing'))"
     return (
         _opened(files, layout)
         .select(*FILE_KEY, "header", findings)

@@ -33,7 +33,9 @@ def find_documents(
     ``projection`` defaults to all columns, and a ``limit`` of ``None`` gives all matches.
     """
     rows = require_columns(data[source], [*order_by, *projection], source)
-    found = page(rows.where(document_filter(filters, rows.schema)), list(map(quoted, order_by)), skip, limit)
+    found = page(
+        rows.where(document_filter(filters, rows.schema)), list(map(quoted, order_by)), skip, limit
+    )
     return flatten_values(found.select(*map(quoted, projection or rows.columns)))
 
 
@@ -42,7 +44,9 @@ def peek(data: SellerData, source: str, limit: int = PEEK_ROWS) -> DataFrame:
     return flatten_values(data[source].limit(limit))
 
 
-def run_pivot(data: SellerData, source: str, spec: PivotSpec | Mapping[str, Any] | str) -> DataFrame:
+def run_pivot(
+    data: SellerData, source: str, spec: PivotSpec | Mapping[str, Any] | str
+) -> DataFrame:
     """Pivot all rows of a source by a spec or by its saved JSON form."""
     return pivot(data[source], spec if isinstance(spec, PivotSpec) else PivotSpec.from_json(spec))
 

@@ -94,7 +94,8 @@ def ad_calculated_fields(
 ) -> DataFrame:
     """The formulas, in order, evaluated on every advertising document."""
     parsed = [Formula(name, text) for name, text in formulas.items()]
-    return with_formulas(read_table(spark, data_dir, "ad_stats"), parsed).select("doc_id", *formulas)
+    calculated = with_formulas(read_table(spark, data_dir, "ad_stats"), parsed)
+    return calculated.select("doc_id", *formulas)
 
 
 def ad_document_query(

@@ -58,7 +58,9 @@ def product_id_losses(data: SellerData) -> DataFrame:
         "warehouse_stock": F.expr("string(sku)"),
         "stage_stock": barcode_product_id("fnsku"),
     }
-    rows = [data[name].select(*named(source_table=F.lit(name), id=cell)) for name, cell in ids.items()]
+    rows = [
+        data[name].select(*named(source_table=F.lit(name), id=cell)) for name, cell in ids.items()
+    ]
     counted = stacked(rows).groupBy("source_table", "id").count().withColumn("key", clean_id("id"))
     known = product_details(data["products"]).selectExpr("product_id AS id", "true AS is_exact")
     known_keys = known.select(*named(key=clean_id("id"), is_known=F.lit(True))).distinct()

@@ -40,7 +40,9 @@ class SpeedRules:
 STANDARD_SPEED = SpeedRules()
 
 
-def demand(order_lines: DataFrame, keys: Sequence[str], days: Days, lookback: Lookback) -> DataFrame:
+def demand(
+    order_lines: DataFrame, keys: Sequence[str], days: Days, lookback: Lookback
+) -> DataFrame:
     """The keys, ``day`` and units (``value``) of the lines that the lookback needs."""
     first, last = lookback.needed_days(days)
     lines = dated_lines(order_lines, [*keys, "qty"])
@@ -120,7 +122,7 @@ def with_dynamic_estimate(sums: DataFrame, rules: SpeedRules = STANDARD_SPEED) -
     if rules.top_windows < 1:
         raise InputError("top_windows must be at least 1")
     entries = ", ".join(
-        f"struct(double({sum_column(window)}) / {window} AS mean, {-place} AS tie, {window} AS days)"
+        f"struct({sum_column(window)} / {window}D AS mean, {-place} AS tie, {window} AS days)"
         for place, window in enumerate(rules.windows)
     )
     best = [f"_ranked[{n}]" for n in range(min(rules.top_windows, len(rules.windows)))]

@@ -37,7 +37,9 @@ def upload_tables(files: DataFrame, retry_separators: bool = False) -> DataFrame
     split = formats.with_records(texts.withColumn("text", F.coalesce("text", "book.text")))
 
     header = delimited.header_record()
-    header_cells = formats.record_cells(F.when(is_workbook, empty_to_null(header)).otherwise(header))
+    header_cells = formats.record_cells(
+        F.when(is_workbook, empty_to_null(header)).otherwise(header)
+    )
     headed = with_parsed(split, column_names=F.transform(header_cells, _column_name))
     rows = F.transform(delimited.body_records(), _clean_row)
     tables = with_parsed(headed, rows=F.filter(rows, lambda row: F.exists(row, F.isnotnull)))

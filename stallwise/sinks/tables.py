@@ -164,7 +164,9 @@ class AppendTable(PeriodTable):
             F.expr(f"sum(IF({is_new}, 1, 0)) AS inserted"),
         )
         ids = [self._new_ids(serial)] if serial else []
-        self._write(observed.where(is_new).select(*ids, *map(quoted, columns or rows.columns)), notes)
+        self._write(
+            observed.where(is_new).select(*ids, *map(quoted, columns or rows.columns)), notes
+        )
         return InsertCounts(**{name: value or 0 for name, value in counts.get.items()})
 
     def _new_ids(self, serial: str) -> Column:

@@ -59,7 +59,9 @@ def workbook_text(file_bytes: Column, sheet: Column, separator: str) -> Column:
     def convert(batch: pa.Array, sheets: pa.Array) -> pa.Array:
         books = zip(batch.to_pylist(), sheets.to_pylist(), strict=True)
         kind = pa.struct(dict.fromkeys(["text", "problem"], pa.string()))
-        return pa.array([_convert(data, tab, separator) if data else None for data, tab in books], kind)
+        return pa.array(
+            [_convert(data, tab, separator) if data else None for data, tab in books], kind
+        )
 
     return F.arrow_udf(convert, "text string, problem string")(file_bytes, sheet)
 
@@ -71,7 +73,11 @@ def _decode(data: bytes) -> dict[str, str] | None:
         except UnicodeDecodeError:
             continue
         head = data[:HEAD_BYTES].decode(encoding, "ignore").removeprefix("\N{BYTE ORDER MARK}")
-        return {"encoding": encoding, "text": text.removeprefix("\N{BYTE ORDER MARK}"), "head": head}
+        return {
+            "encoding": encoding,
+            "text": text.removeprefix("\N{BYTE ORDER MARK}"),
+            "head": head,
+        }
     return None
 
 

@@ -64,7 +64,9 @@ def read_folder(
         return files
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
     lines = text.selectExpr(*_ORIGIN, "_metadata.file_block_start AS offset", "value AS line")
-    pieces = cut_into_pieces(lines, ["uri", "modified"], _start_row(start_row), cut_on, lines_per_piece)
+    pieces = cut_into_pieces(
+        lines, ["uri", "modified"], _start_row(start_row), cut_on, lines_per_piece
+    )
     return files.unionByName(_described(pieces, sheet, start_row), allowMissingColumns=True)
 
 

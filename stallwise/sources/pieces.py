@@ -111,8 +111,13 @@ def _with_pieces(states: DataFrame, in_order: WindowSpec, mark: Column) -> DataF
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_top = f"coalesce(lines_before, 0) < start_row + {HEADER_LINE_BREAKS}"
     opens = f"chunk_no = 1 OR (NOT ({is_top}) AND (starts_inside = 0 OR ends_a_record))"
-    counts = {"chunk_no": F.row_number().over(in_order), "lines_before": F.sum("lines").over(before)}
-    numbered = states.withColumns(counts).selectExpr("*", f"IF({opens}, chunk_no, NULL) AS own_piece")
+    counts = {
+        "chunk_no": F.row_number().over(in_order),
+        "lines_before": F.sum("lines").over(before),
+    }
+    numbered = states.withColumns(counts).selectExpr(
+        "*", f"IF({opens}, chunk_no, NULL) AS own_piece"
+    )
 
     top = F.array_join(F.collect_list(F.expr(f"IF({is_top}, opening, NULL)")).over(whole_file), "")
     header_rows = F.slice(delimited.records(top, mark), 1, "start_row")

@@ -16,7 +16,8 @@ from stallwise.sinks.tables import SnapshotTable
 from stallwise.sources.tables import SCHEMAS
 from stallwise.streaming.runs import StreamRun
 
-PAIRS_SCHEMA = "line_id bigint, accrual_id bigint, shipment_no string, accrued double, wait_days int"
+PAIRS_SCHEMA = """
+    line_id bigint, accrual_id bigint, shipment_no string, accrued double, wait_days int"""
 
 # Load times have no zone. Read as UTC, they are equally far apart in any session.
 _LOAD_INSTANT = """
@@ -73,7 +74,9 @@ def matched_pairs(spark: SparkSession, target: str) -> DataFrame:
 
 def _timed(rows: DataFrame, columns: list[str], out_of_order: str) -> DataFrame:
     """Only what the join has to remember, with a watermark on the load time."""
-    kept = rows.selectExpr(*columns, "shipment_no", SALT, "loaded_at", f"{_LOAD_INSTANT} AS instant")
+    kept = rows.selectExpr(
+        *columns, "shipment_no", SALT, "loaded_at", f"{_LOAD_INSTANT} AS instant"
+    )
     return kept.withWatermark("instant", out_of_order)
 
 

@@ -31,7 +31,8 @@ class StreamRun:
 
     def watch_table(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
         """The Parquet files that arrive in a folder, with the declared schema of ``table``."""
-        return spark.readStream.schema(SCHEMAS[table]).options(**self.source_options).parquet(folder)
+        reader = spark.readStream.schema(SCHEMAS[table])
+        return reader.options(**self.source_options).parquet(folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer with this run's progress folder and trigger."""

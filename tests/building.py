@@ -38,7 +38,9 @@ def seller_table(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any
     as_id = str if name == "stage_stock" else int
     filled = [completed(row, schema.names[0], as_id(n)) for n, row in enumerate(rows, 1)]
     assert all(set(row) <= {*schema.names, *DEFAULTS} for row in filled)
-    return local_frame(spark, [[row.get(column) for column in schema.names] for row in filled], schema)
+    return local_frame(
+        spark, [[row.get(column) for column in schema.names] for row in filled], schema
+    )
 
 
 def completed(row: Mapping[str, Any], id_column: str, row_id: Any) -> dict[str, Any]:
@@ -67,14 +69,16 @@ def write_files(folder: Path, files: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
-def delimited_file(rows: Iterable[Sequence], separator: str = ";", encoding: str = "utf-8") -> bytes:
+def delimited_file(
+    rows: Iterable[Sequence], separator: str = ";", encoding: str = "utf-8"
+) -> bytes:
     text = io.StringIO()
     csv.writer(text, delimiter=separator).writerows(rows)
     return text.getvalue().encode(encoding)
 
 
 def workbook(**tabs: Sequence[Sequence]) -> bytes:
-    """A workbook whose parts lie in reverse order. Odd rows share strings, even ones inline them."""
+    """A workbook with its parts in reverse order, shared strings in odd rows, else inline ones."""
     shared: list[str] = []
 
     def cell(value: Any, row_no: int, col_no: int) -> str:
@@ -84,7 +88,9 @@ def workbook(**tabs: Sequence[Sequence]) -> bytes:
             return "" if value is None else f"{start}><v>{value}</v></c>"
         if row_no % 2 == 0:
             return f'{start} t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        shared.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+        shared.append(
+            f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>"
+        )
         return f'{start} t="s"><v>{len(shared) - 1}</v></c>'
 
     parts, entries, links = {}, "", ""
@@ -98,7 +104,8 @@ def workbook(**tabs: Sequence[Sequence]) -> bytes:
         parts[part] = f"<worksheet {_SHEET_XML}><sheetData>{''.join(lines)}</sheetData></worksheet>"
         entries += f'<sheet name="{name}" sheetId="{place + 1}" r:id="link{place}"/>'
         links += f'<Relationship Id="link{place}" Target="{part}"/>'
-    parts["workbook.xml"] = f"<workbook {_SHEET_XML} {_LINK_XML}><sheets>{entries}</sheets></workbook>"
+    tab_list = f"<sheets>{entries}</sheets>"
+    parts["workbook.xml"] = f"<workbook {_SHEET_XML} {_LINK_XML}>{tab_list}</workbook>"
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["sharedStrings.xml"] = f"<sst {_SHEET_XML}>{''.join(shared)}</sst>"
     data = io.BytesIO()

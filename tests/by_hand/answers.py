@@ -12,7 +12,15 @@ from typing import Any
 from tests.by_hand.cells import md5, plain, stored_rows, strict
 
 PRODUCT_NUMBERS = ("Views", "Clicks", "Orders", "OrdersMoney", "MoneySpent", "MoneySpentFromCPC")
-CAMPAIGN_NUMBERS = ("views", "clicks", "orders", "ordersMoney", "moneySpent", "models", "modelsMoney")
+CAMPAIGN_NUMBERS = (
+    "views",
+    "clicks",
+    "orders",
+    "ordersMoney",
+    "moneySpent",
+    "models",
+    "modelsMoney",
+)
 
 
 def answers(data_dir: str, kind: str) -> Iterator[tuple[dict, Any]]:
@@ -130,7 +138,9 @@ def appearances(data_dir: str) -> Iterator[tuple[tuple[str, str], dict[str, tupl
         for item in (at(body, "items") or []) if schema else []:
             names = {field["field_id"]: field["field_name"] for field in schema}
             values = {names.get(key, key): value for key, value in (item["fields"] or {}).items()}
-            fields = {f["field_name"]: (f["type"], texts_of(values.get(f["field_name"]))) for f in schema}
+            fields = {
+                f["field_name"]: (f["type"], texts_of(values.get(f["field_name"]))) for f in schema
+            }
             yield (response["subject"], item["record_id"]), fields
 
 

@@ -124,7 +124,9 @@ def import_exports(data_dir: str, layout: ExportLayout, table: str) -> tuple[lis
 
 def text_files(data_dir: str) -> list[dict]:
     uploads = stored_rows(data_dir, "export_files", kind="upload")
-    return [file for file in uploads if file["file_bytes"] and ending(file) in ("csv", "tsv", "txt")]
+    return [
+        file for file in uploads if file["file_bytes"] and ending(file) in ("csv", "tsv", "txt")
+    ]
 
 
 def detect(file: dict) -> tuple[str, str, float, str]:

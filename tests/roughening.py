@@ -15,8 +15,27 @@ from tests.building import completed, delimited_file, workbook
 
 NUMBERS = ["", " ", "-", "0", "-3", "2.5", "3,5", "\xa07\t", "1 200", "1,200", "1.005", "12.", ".5"]
 NUMBERS += ["1.234,5", "1,234.5", "1,234,567", "12,5 руб.", "2e2", "+4", "--1", "٣", "NaN"]
-DAYS = ["", "2025-02-30", "01.09.2025", "2025.8.30 10:00", "x2025/8/26y", "12025-08-290", "1756512000"]
-IDS = ["", "\xa0", "7000000001.0", " 7000000001", "7.000000001e9", "007", "A-1", 'a"b', "\U0001f600", "Ａ"]
+DAYS = [
+    "",
+    "2025-02-30",
+    "01.09.2025",
+    "2025.8.30 10:00",
+    "x2025/8/26y",
+    "12025-08-290",
+    "1756512000",
+]
+IDS = [
+    "",
+    "\xa0",
+    "7000000001.0",
+    " 7000000001",
+    "7.000000001e9",
+    "007",
+    "A-1",
+    'a"b',
+    "\U0001f600",
+    "Ａ",
+]
 
 AWKWARD = {
     "order_lines": {
@@ -40,7 +59,12 @@ AWKWARD = {
         "logistics": NUMBERS,
         "avg_hours": NUMBERS,
     },
-    "products": {"product_id": IDS, "cost_rub": NUMBERS, "cost_rmb": NUMBERS, "depth_mm": [0, -5, 9000]},
+    "products": {
+        "product_id": IDS,
+        "cost_rub": NUMBERS,
+        "cost_rmb": NUMBERS,
+        "depth_mm": [0, -5, 9000],
+    },
     "stage_stock": {"qty": NUMBERS, "fnsku": ["OZNOZN7000000001", '"7000000001"OZN']},
     "ad_stats": {
         "stat_date": DAYS,
@@ -56,9 +80,21 @@ NEVER_NULL |= {"file_bytes", "file_name", "start_row", "cluster_name", "request"
 
 ORDER_HEADER = ["ORDER", "Tracking ID", "processing time", "sku", "订单号", "数量", "数量"]
 ORDER_ROW = ["ignored", "s-1", "2025-09-02 10:00", 'co;"de"\r\n', "o-1", "", "9"]
-ACCRUAL_HEADER = [" дата начисления ", "Тип (вид)", "Номер отправления", "SKU", "Наименование", "Итого"]
+ACCRUAL_HEADER = [
+    " дата начисления ",
+    "Тип (вид)",
+    "Номер отправления",
+    "SKU",
+    "Наименование",
+    "Итого",
+]
 ACCRUAL_ROW = ["2025-09-03", "Приём платежа", "s-1", 7000000001, " a; b ", -1.5]
-UPLOAD = [["category", "units", "amount", "", "units"], ["é", " 3", "1,5", "NA", "x", "cut"], [], ["b"]]
+UPLOAD = [
+    ["category", "units", "amount", "", "units"],
+    ["é", " 3", "1,5", "NA", "x", "cut"],
+    [],
+    ["b"],
+]
 
 FILES = [
     ("orders", "aliases.csv", delimited_file([ORDER_HEADER, ORDER_ROW, ORDER_ROW[:3], ORDER_ROW])),
@@ -75,33 +111,59 @@ FILES = [
     ("upload", "long.txt", ("类;别\n" + "园" * 3000 + ";1;2\n").encode()),
     ("upload", "blank.csv", b"\n \n"),
     ("upload", "notes.pdf", b"a,b\n1,2\n"),
-    ("upload", "wide.xlsx", workbook(First=[[None, "b", *[None] * 26, "far"], ["1", "null"], [None]])),
+    (
+        "upload",
+        "wide.xlsx",
+        workbook(First=[[None, "b", *[None] * 26, "far"], ["1", "null"], [None]]),
+    ),
 ]
 
 DAY = date(2025, 9, 10)
-FIELDS = [("f1", "item", 1), ("f2", "qty", 2), ("f3", "channel", 3), ("f4", "tags", 4), ("f5", "due", 5)]
+FIELDS = [
+    ("f1", "item", 1),
+    ("f2", "qty", 2),
+    ("f3", "channel", 3),
+    ("f4", "tags", 4),
+    ("f5", "due", 5),
+]
 FIELDS += [("f6", "checked", 7), ("f7", "maker", None)]
 RECORDS = {
-    "r1": {"f1": [None, {"type": "x"}, 'q"\\\n'], "qty": "0.00000012", "maker": "7 days", "tags": [1, 2]},
+    "r1": {
+        "f1": [None, {"type": "x"}, 'q"\\\n'],
+        "qty": "0.00000012",
+        "maker": "7 days",
+        "tags": [1, 2],
+    },
     "r2": {"item": {"value": [], "name": "n"}, "qty": -0.0, "checked": "Y ", "maker": '{"a": 1}'},
     "r3": {"due": "1756483200000", "channel": ["普快"], "tags": ["a", {"text": "b"}], "qty": 10**21},
     "r4": {"item": [[1]], "checked": 0, "maker": {"text": ""}, "other": 1, "tags": {"label": True}},
 }
 ANSWERS = [
-    {"kind": "campaign_list", "body": [{"id": "", "campaignId": 9, "state": "PAUSED"}, {"id": None}, 5]},
+    {
+        "kind": "campaign_list",
+        "body": [{"id": "", "campaignId": 9, "state": "PAUSED"}, {"id": None}, 5],
+    },
     {
         "kind": "campaign_report",
         "subject": "9",
         "date_from": DAY,
         "date_to": date(2025, 9, 9),
-        "body": {"9": {"report": {"rows": [{}, {"date": "1.2.3", "views": 1e21}, {"date": "a.b"}]}}},
+        "body": {
+            "9": {"report": {"rows": [{}, {"date": "1.2.3", "views": 1e21}, {"date": "a.b"}]}}
+        },
+    },
+    {
+        "kind": "product_report",
+        "date_from": DAY,
+        "body": {"rows": [], "report": {"rows": [{"sku": 1}]}},
     },
-    {"kind": "product_report", "date_from": DAY, "body": {"rows": [], "report": {"rows": [{"sku": 1}]}}},
     {"kind": "product_report", "date_from": DAY, "body": ""},
     {
         "kind": "product_report",
         "date_from": DAY,
-        "body": {"rows": [{"SKU": "", "sku": 5, "Views": "1e3"}, {"Orders": 1}, {"Orders": [1]}, {}]},
+        "body": {
+            "rows": [{"SKU": "", "sku": 5, "Views": "1e3"}, {"Orders": 1}, {"Orders": [1]}, {}]
+        },
     },
     {
         "kind": "field_schema",
@@ -172,6 +234,7 @@ def _roughened(name: str, rows: list[dict], chance: random.Random) -> list[dict]
     if name == "delivery_hours":
         first_of_september = range(1_756_656_000_000, 1_756_742_400_000)
         rows = [row for row in rows if (row["day_ms"] or 0) not in first_of_september]
-    repeats = chance.sample(rows, len(rows) // 20) if name not in ("stage_stock", "warehouse_stock") else []
+    has_numbered_rows = name not in ("stage_stock", "warehouse_stock")
+    repeats = chance.sample(rows, len(rows) // 20) if has_numbered_rows else []
     extras = [{column: row[column] for column in columns} for row in repeats] + ADDED.get(name, [])
     return rows + [completed(row, id_column, 10**6 + 700 * n) for n, row in enumerate(extras)]

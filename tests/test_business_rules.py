@@ -39,7 +39,13 @@ def line(product, day=NEW_DAY, **cells):
 
 
 def product(product_id, depth_mm=113, **cells):
-    return {"product_id": product_id, "depth_mm": depth_mm, "width_mm": 100, "height_mm": 100, **cells}
+    return {
+        "product_id": product_id,
+        "depth_mm": depth_mm,
+        "width_mm": 100,
+        "height_mm": 100,
+        **cells,
+    }
 
 
 def fee(shipment, amount):
@@ -85,14 +91,18 @@ def test_speed_can_be_pooled_or_kept_per_seller_code(table):
 
 def test_cover_is_cut_before_it_is_added(spark):
     schema = "daily_sales int, shelf_qty int, inbound_qty int, fast_qty int, local_qty double"
-    cover = levels.with_cover_days(local_frame(spark, [(3, 11, 2, 8, 15.5), (0, 1, 1, 1, 1)], schema))
+    cover = levels.with_cover_days(
+        local_frame(spark, [(3, 11, 2, 8, 15.5), (0, 1, 1, 1, 1)], schema)
+    )
     assert cover.columns[5:] == ["shelf_days", "inbound_days", "fast_days", "local_days"]
     assert [row[5:] for row in rows_of(cover)] == [(3, 3, 5, 10), (0, 0, 0, 0)]
 
 
 def test_purchase_needs(spark):
     rows = [(4, 10, 2), (4, 100, 2), (1, 0, 0)]
-    cover = local_frame(spark, rows, "max_daily_sales bigint, cover_days bigint, daily_sales bigint")
+    cover = local_frame(
+        spark, rows, "max_daily_sales bigint, cover_days bigint, daily_sales bigint"
+    )
     assert [row[3:] for row in rows_of(purchases.with_purchase_needs(cover))] == [
         (0, 60, 60, 40, 160, 90),
         (120, 60, -120, 40, 0, 100),
@@ -153,11 +163,16 @@ def test_flat_fee_beats_booked_fee_beats_tariff(shop):
 
 
 def test_days_without_hours_are_refused_by_name(shop):
-    entries = [{"day_ms": 1_756_656_000_000 - n, "avg_hours": text} for n, text in enumerate(["31", "40"])]
+    entries = [
+        {"day_ms": 1_756_656_000_000 - n, "avg_hours": text} for n, text in enumerate(["31", "40"])
+    ]
     data = shop(delivery_hours=entries, accruals=[fee("s", "1")])
     daily = hours.hand_kept_hours(data["delivery_hours"])
     assert list(hours.hours_by_day(daily, [NEW_DAY, OLD_DAY]).values()) == [31, 40]
-    for source, named in ((costs.HAND_KEPT, "for: 2025-09-05"), (costs.FROM_ACCRUALS, "08-31, 2025-09-05")):
+    for source, named in (
+        (costs.HAND_KEPT, "for: 2025-09-05"),
+        (costs.FROM_ACCRUALS, "08-31, 2025-09-05"),
+    ):
         with pytest.raises(MissingDays, match=named):
             costs.daily_costs(data, [OLD_DAY, NEW_DAY, "2025-09-05"], TARIFF, source)
     with pytest.raises(InputError, match="not a day"):
@@ -188,7 +203,9 @@ def test_a_report_row_worked_out_on_paper(one_product):
     per_unit = (100.005, 15.0, 45.01, 0.01, 1.5, 43.5)
     quantities = (70, 6, 1, 63, 3, 3, 18)
     totals = (7000.35, 2800.0, 1050.0, 0.7, 105.0, 3045.0, 5844.65)
-    assert_same_rows(report, [(*labels, *per_unit, *quantities, *totals, 90.0, 8.57, 1.43, 0.4501, 0.435)])
+    assert_same_rows(
+        report, [(*labels, *per_unit, *quantities, *totals, 90.0, 8.57, 1.43, 0.4501, 0.435)]
+    )
 
 
 def test_a_report_names_or_refuses_days_without_hours(one_product, caplog):
@@ -211,5 +228,7 @@ def test_a_restarted_close_reports_the_cover_that_the_plan_published(one_product
     assert counts == [(0, 1), (0, 1), (1, 0)]
     assert second[close.REPORT].rows.first().stock_qty == 18
     assert all(len(lines_in(done.records_folder)) == 1 for done in second.values())
-    expected = [(name, NEW_DAY, 1, total) for name, total in zip(second, (60, 1392, 70), strict=True)]
+    expected = [
+        (name, NEW_DAY, 1, total) for name, total in zip(second, (60, 1392, 70), strict=True)
+    ]
     assert_same_rows(close.control_totals(second), expected)

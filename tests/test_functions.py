@@ -6,6 +6,7 @@ import math
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,12 @@ from stallwise.functions import dates, formatting, json_values, keys, numbers, t
 from tests.building import applied
 from tests.by_hand import cells
 
-READERS = [numbers.loose_number, numbers.unsigned_number, numbers.strict_number, numbers.leading_number]
+READERS = [
+    numbers.loose_number,
+    numbers.unsigned_number,
+    numbers.strict_number,
+    numbers.leading_number,
+]
 READINGS = {
     None: [0, 0, None, 0],
     "": [0, 0, None, 0],
@@ -33,7 +39,8 @@ READINGS = {
 
 
 def check(spark, function, examples, kind="string"):
-    assert dict(zip(examples, applied(spark, function, list(examples), kind), strict=True)) == examples
+    found = applied(spark, function, list(examples), kind)
+    assert dict(zip(examples, found, strict=True)) == examples
 
 
 def random_texts(pieces, longest):
@@ -62,11 +69,21 @@ def test_quantity_and_price_read_commas_differently(spark):
 
 def test_rounding_agrees_with_decimal_arithmetic(spark):
     chance = random.Random(2)
-    pairs = [(Decimal(chance.randint(-(10**8), 10**8)) / 1000, chance.randint(1, 999)) for _ in range(5000)]
-    expected = [float((price * qty).quantize(Decimal(".01"), ROUND_HALF_UP)) for price, qty in pairs]
+    pairs = [
+        (Decimal(chance.randint(-(10**8), 10**8)) / 1000, chance.randint(1, 999))
+        for _ in range(5000)
+    ]
+    expected = [
+        float((price * qty).quantize(Decimal(".01"), ROUND_HALF_UP)) for price, qty in pairs
+    ]
     products = [float(price) * qty for price, qty in pairs]
     assert applied(spark, numbers.round_half_away, products, "double") == expected
-    check(spark, numbers.round_half_away, {1000.005 - 1000: 0.01, 0.004999999: 0, None: None}, "double")
+    check(
+        spark,
+        numbers.round_half_away,
+        {1000.005 - 1000: 0.01, 0.004999999: 0, None: None},
+        "double",
+    )
 
 
 def test_money_sums_are_exact_and_lose_nothing(spark):
@@ -76,8 +93,8 @@ def test_money_sums_are_exact_and_lose_nothing(spark):
 
 
 def test_guarded_divisions(spark):
-    check(spark, lambda daily: numbers.days_of_cover(F.lit(-10), daily), {3: -3, 0: 0, None: 0}, "int")
-    check(spark, lambda qty: numbers.ratio_or_zero(F.lit(9), qty), {2: 4.5, 0: 0, -1: 0, None: 0}, "int")
+    check(spark, partial(numbers.days_of_cover, F.lit(-10)), {3: -3, 0: 0, None: 0}, "int")
+    check(spark, partial(numbers.ratio_or_zero, F.lit(9)), {2: 4.5, 0: 0, -1: 0, None: 0}, "int")
     odd = [math.nan, -math.inf, None, 2.0]
     assert applied(spark, lambda n: numbers.finite_or(n, -1.0), odd, "double") == [-1, -1, -1, 2]
 
@@ -90,7 +107,9 @@ def test_days_in_random_text(spark):
 
 def test_any_day_reads_epochs_and_day_first_dates(spark):
     first = date(2025, 8, 1)
-    examples = dict.fromkeys(["2025.8.1 10:00", " 01.08.2025", "1754006400", "1754092799999.0"], first)
+    examples = dict.fromkeys(
+        ["2025.8.1 10:00", " 01.08.2025", "1754006400", "1754092799999.0"], first
+    )
     nothing = dict.fromkeys(["20250801", "31.02.2025", "1.8.2025", "9" * 12, "9" * 30, "", None])
     check(spark, dates.any_day, examples | nothing)
 
@@ -98,11 +117,14 @@ def test_any_day_reads_epochs_and_day_first_dates(spark):
 def test_days_and_instants_follow_the_named_zone(spark):
     day = date(2025, 3, 9)
     midnight = 1_741_449_600_000
-    check(spark, lambda one: dates.midnight_ms(one, "Asia/Taipei"), {day: midnight, None: None}, "date")
+    start_of_day = partial(dates.midnight_ms, zone="Asia/Taipei")
+    check(spark, start_of_day, {day: midnight, None: None}, "date")
     instants = {midnight: day, midnight - 1: date(2025, 3, 8), 2**62: None, None: None}
     check(spark, lambda ms: dates.local_day(ms, "Asia/Taipei"), instants, "bigint")
     check(spark, dates.slash_day, {day: "2025/3/9", None: None}, "date")
-    check(spark, dates.dotted_to_iso, {"20.08.2025": "2025-08-20", "1.2": "1.2", "1.2.-3": "1.2.-3"})
+    check(
+        spark, dates.dotted_to_iso, {"20.08.2025": "2025-08-20", "1.2": "1.2", "1.2.-3": "1.2.-3"}
+    )
 
 
 def test_ids_survive_spreadsheets(spark):
@@ -124,7 +146,8 @@ def test_hash_recipes(spark):
     rows = [["ё", None, "c"]]
 
     def digest(recipe):
-        return applied(spark, lambda row: recipe([row[n] for n in range(3)]), rows, "array<string>")[0]
+        (found,) = applied(spark, lambda r: recipe([r[0], r[1], r[2]]), rows, "array<string>")
+        return found
 
     assert digest(keys.row_hash) == cells.md5(["ё||c"], "")
     assert digest(keys.run_on_hash) == cells.md5(["ёNonec"], "")
@@ -132,10 +155,18 @@ def test_hash_recipes(spark):
 
 def test_number_formats(spark):
     roubles = formatting.NumberFormat(suffix="₽").text
-    check(spark, roubles, {12345.595: "12,345.60₽", -0.001: "0.00₽", math.inf: "", None: ""}, "double")
+    check(
+        spark, roubles, {12345.595: "12,345.60₽", -0.001: "0.00₽", math.inf: "", None: ""}, "double"
+    )
     bare = formatting.NumberFormat(decimals=0, thousands=False, prefix="¥").text
     check(spark, bare, {1234.5: "¥1235"}, "double")
-    shortest = {1098.0: "1098", 12.5: "12.5", -0.0: "0", 1e-7: "0.0000001", 12345678.9: "12345678.9"}
+    shortest = {
+        1098.0: "1098",
+        12.5: "12.5",
+        -0.0: "0",
+        1e-7: "0.0000001",
+        12345678.9: "12345678.9",
+    }
     shortest |= {1e21: "1" + "0" * 21, math.inf: None, None: None}
     check(spark, formatting.shortest_text, shortest, "double")
     check(spark, lambda number: F.to_json(formatting.shortest_number(number)), shortest, "double")

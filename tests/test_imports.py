@@ -36,7 +36,10 @@ def inbox(tmp_path):
 
 @pytest.mark.parametrize(
     ("layout", "stored", "run"),
-    [(ORDERS, "order_lines", loading.import_orders), (ACCRUALS, "accruals", loading.import_accruals)],
+    [
+        (ORDERS, "order_lines", loading.import_orders),
+        (ACCRUALS, "accruals", loading.import_accruals),
+    ],
     ids=["orders", "accruals"],
 )
 def test_import_equals_loading_file_by_file(spark, rough_dir, inbox, tmp_path, layout, stored, run):
@@ -48,7 +51,9 @@ def test_import_equals_loading_file_by_file(spark, rough_dir, inbox, tmp_path, l
     inserted, statistics = files.import_exports(rough_dir, layout, stored)
     added = loading.imported_rows(imported.table)
     assert_same_rows(added.select(ROW_HASH, "file_id", *layout.aliases), inserted)
-    assert_same_rows(imported.rejected.select("file_id"), [row[:1] for row in statistics if not row[1]])
+    assert_same_rows(
+        imported.rejected.select("file_id"), [row[:1] for row in statistics if not row[1]]
+    )
     assert imported.counts.rows_read == sum(row[2] for row in statistics)
     assert imported.counts.inserted == len(inserted)
 
@@ -82,16 +87,21 @@ def test_rejected_files_are_listed_with_their_reason(spark, inbox, tmp_path):
 
 def test_the_sheet_argument_picks_the_tab(spark, inbox, tmp_path):
     header = [ACCRUALS.aliases[name][0] for name in ACCRUALS.hash_columns]
-    (inbox / "r.xlsx").write_bytes(workbook(Cover=[["title"]], Data=[header, ["2025-09-02", *"abcd", 1.5]]))
+    (inbox / "r.xlsx").write_bytes(
+        workbook(Cover=[["title"]], Data=[header, ["2025-09-02", *"abcd", 1.5]])
+    )
     imported = loading.import_accruals(spark, str(inbox), f"{tmp_path}/table", sheet="Data")
-    assert rows_of(imported.table.read().select("sku", "total", "logistics")) == [("c", "1.5", None)]
+    stored = imported.table.read().select("sku", "total", "logistics")
+    assert rows_of(stored) == [("c", "1.5", None)]
 
 
 def test_a_hash_without_the_day_is_checked_in_all_months(table, tmp_path):
     layout = replace(ORDERS, hash_columns=["order_no"])
     for day, inserted in (("2025-07-01", 1), ("2025-09-02", 0)):
         file = {"file_name": "a.csv", "file_bytes": delimited_file([HEADER, line(1, day=day)])}
-        imported = loading.import_files(table("export_files", file), tmp_path, layout, DaySelection(day))
+        imported = loading.import_files(
+            table("export_files", file), tmp_path, layout, DaySelection(day)
+        )
         assert imported.counts.inserted == inserted
 
 
@@ -116,7 +126,10 @@ def small_blocks(spark):
 @pytest.mark.parametrize("lines_per_piece", [1, 7])
 def test_large_files_are_cut_between_records_only(spark, inbox, lines_per_piece):
     chance = random.Random(6)
-    names = ["".join(chance.choices(['"', '"', ";", "\n", "\n", "\r\n", "ё"], k=n % 9)) for n in range(300)]
+    names = [
+        "".join(chance.choices(['"', '"', ";", "\n", "\n", "\r\n", "ё"], k=n % 9))
+        for n in range(300)
+    ]
     body = delimited_file([line(n, name) for n, name in enumerate(names)])
     top = b"\xef\xbb\xbftitle row\n" + delimited_file([HEADER])
     stray = b'o300;5" disk;2025-09-02;code;a"b"c"\n'

@@ -77,7 +77,9 @@ def test_a_backfill_stops_at_a_failure_and_resumes_without_counting_twice(table,
     expected = [(day, 1 + bad, bad, 2, 1, 1, 1) for day, bad in zip(DAYS, (0, 1, 0), strict=False)]
     expected.append((DAYS[3], 0, 0, 0, 0, 0, 0))
 
-    stopped = product_reports.backfill_product_reports(responses, tmp_path, DAYS, stop_on_failure=True)
+    stopped = product_reports.backfill_product_reports(
+        responses, tmp_path, DAYS, stop_on_failure=True
+    )
     assert stopped.stopped_on == DAYS[1] and failures(stopped.table) == {4: "not valid JSON"}
     assert_same_rows(stopped.day_totals, expected[:1])
 
@@ -91,8 +93,12 @@ def test_a_backfill_stops_at_a_failure_and_resumes_without_counting_twice(table,
 
 def test_merging_into_the_history_again_changes_no_number(table, tmp_path):
     document = {"ad_kind": "order", "sku": "1", "order_count": "2", "money_spent": "9"}
-    history = table("ad_stats", {"stat_date": "2025/9/1", **document}, {"stat_date": "2025-07-01", **document})
-    responses = table("api_responses", answer("product_report", {"rows": [{"SKU": 1, "Orders": 3}]}))
+    history = table(
+        "ad_stats", {"stat_date": "2025/9/1", **document}, {"stat_date": "2025-07-01", **document}
+    )
+    responses = table(
+        "api_responses", answer("product_report", {"rows": [{"SKU": 1, "Orders": 3}]})
+    )
     product_reports.store_history(history, tmp_path)
     numbers = [(DAYS[0], "1", 3.0, None, 9.0), (date(2025, 7, 1), "1", 2.0, None, 9.0)]
     for outcomes in ({"updated", "untouched"}, {"untouched"}):
@@ -102,10 +108,19 @@ def test_merging_into_the_history_again_changes_no_number(table, tmp_path):
 
 
 def test_ad_totals_are_exported_sorted_and_never_without_a_header(table, tmp_path):
-    documents = [("2025-09-02", "1", "kept"), ("2025/9/1", "2", None), ("2025/9/1", "1", "out"), ("2025/9/9", "1", None)]
-    rows = [{"ad_kind": "template", "stat_date": d, "sku": s, "campaign_state": c} for d, s, c in documents]
+    documents = [
+        ("2025-09-02", "1", "kept"),
+        ("2025/9/1", "2", None),
+        ("2025/9/1", "1", "out"),
+        ("2025/9/9", "1", None),
+    ]
+    rows = [
+        {"ad_kind": "template", "stat_date": d, "sku": s, "campaign_state": c}
+        for d, s, c in documents
+    ]
     exclusion = Exclusion("campaign_state", ["out"])
-    folders = totals.export_daily_totals(table("ad_stats", *rows), tmp_path, DAYS, exclusion).folders
+    ad_stats = table("ad_stats", *rows)
+    folders = totals.export_daily_totals(ad_stats, tmp_path, DAYS, exclusion).folders
     for name in ("template", "merged"):
         starts = [line[:12] for line in lines_in(folders[name]) if not line.startswith("ad_day")]
         assert starts == ["2025-09-01,2", "2025-09-02,1"]
@@ -123,15 +138,26 @@ def test_unreadable_stock_pages_are_listed(table, tmp_path):
 FIELDS = {"name": records.TEXT, "qty": records.NUMBER, "tags": records.MULTIPLE_CHOICE}
 FIELDS |= {"due": records.DATE, "ok": records.CHECKBOX}
 SCHEMA = {"items": [{"field_id": f"id_{n}", "field_name": n, "type": t} for n, t in FIELDS.items()]}
-RECORD = {"id_name": [{"text": 'ё"'}, "b"], "qty": " 2.50", "tags": ["x", "y"], "due": 17, "ok": "Yes"}
+RECORD = {
+    "id_name": [{"text": 'ё"'}, "b"],
+    "qty": " 2.50",
+    "tags": ["x", "y"],
+    "due": 17,
+    "ok": "Yes",
+}
 
 
 def sheet_answers(*items):
-    return [answer("field_schema", SCHEMA, subject="s"), answer("record_page", {"items": items}, subject="s")]
+    return [
+        answer("field_schema", SCHEMA, subject="s"),
+        answer("record_page", {"items": items}, subject="s"),
+    ]
 
 
 def test_sheet_load_lists_unreadable_pages_and_sheets_without_schema(table, tmp_path):
-    orphan, broken = (answer("record_page", body, subject=s) for body, s in (({}, "t"), (CUT_OFF, "s")))
+    orphan, broken = (
+        answer("record_page", body, subject=s) for body, s in (({}, "t"), (CUT_OFF, "s"))
+    )
     responses = table("api_responses", *sheet_answers({"record_id": "r"}), orphan, broken)
     stored = records.load_sheets(responses, tmp_path)
     assert stored.read().count() == len(FIELDS)
@@ -149,7 +175,9 @@ def test_a_sheet_as_a_typed_table(table):
 
 def test_restored_records_flatten_to_the_same_values(table, tmp_path):
     def values(item):
-        return records.typed_values(table("api_responses", *sheet_answers(item)), choices_as_json=True)
+        return records.typed_values(
+            table("api_responses", *sheet_answers(item)), choices_as_json=True
+        )
 
     typed = values({"record_id": "r", "fields": RECORD})
     (line,) = lines_in(records.export_restored(records.restored_values(typed), tmp_path))

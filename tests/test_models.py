@@ -60,10 +60,13 @@ def test_window_weights_reach_the_least_error(spark, rough_dir):
 
 
 def test_saved_weights_feed_the_weighted_estimate(spark, small_dir, tmp_path):
-    demand.learn_window_weights(read_table(spark, small_dir, "order_lines"), BACKTEST_DAYS, tmp_path)
+    demand.learn_window_weights(
+        read_table(spark, small_dir, "order_lines"), BACKTEST_DAYS, tmp_path
+    )
     weights = demand.saved_window_weights(spark, tmp_path)
     assert sorted(weights) == [7, 14, 28, 60, 90]
-    assert not weighted_daily_sales(spark, small_dir, weights=weights).where("daily_sales > 0").isEmpty()
+    estimates = weighted_daily_sales(spark, small_dir, weights=weights)
+    assert not estimates.where("daily_sales > 0").isEmpty()
 
 
 def test_the_forecast_beats_the_long_mean_on_the_held_out_week(spark, data_dir):
@@ -77,10 +80,14 @@ def test_the_forecast_beats_the_long_mean_on_the_held_out_week(spark, data_dir):
 def test_later_lines_do_not_change_a_forecast(spark, small_dir):
     def forecast(lines):
         weights = demand.train_forecast(lines, "2025-09-07")
-        return sorted(rows_of(demand.forecast_week(lines, "2025-09-07", weights).drop("actual_units")))
+        return sorted(
+            rows_of(demand.forecast_week(lines, "2025-09-07", weights).drop("actual_units"))
+        )
 
     lines = read_table(spark, small_dir, "order_lines")
-    assert forecast(lines) == forecast(lines.where(day_of("processed_at") <= "2025-09-07").repartition(5))
+    assert forecast(lines) == forecast(
+        lines.where(day_of("processed_at") <= "2025-09-07").repartition(5)
+    )
 
 
 def test_predicted_fees_halve_the_error_of_the_mean(spark, data_dir):

@@ -51,12 +51,16 @@ def test_casting_filling_and_adding_up_columns(spark):
     filled = columns.zero_filled(typed, {"a.b": "int", "c": "double", "d": "bigint"})
     assert_same_rows(filled, [(3, 0.0, 0), (0, 2.0, 0)])
     assert_same_rows(filled.select(columns.row_sum(filled.columns)), [(3.0,), (2.0,)])
-    totals = columns.running_totals({name: F.lit(n) for name, n in zip("wxyz", (3, 0, 2, 5), strict=True)})
+    totals = columns.running_totals(
+        {name: F.lit(n) for name, n in zip("wxyz", (3, 0, 2, 5), strict=True)}
+    )
     assert tuple(frame.select(*totals.values()).first()) == (3, 3, 5, 10)
 
 
 def test_flattening_and_hiding_columns(spark):
-    frame = spark.range(1).selectExpr("array(1, NULL, 2) AS List", "map('k', 1) AS map", "double('inf') AS last")
+    frame = spark.range(1).selectExpr(
+        "array(1, NULL, 2) AS List", "map('k', 1) AS map", "double('inf') AS last"
+    )
     assert rows_of(columns.flatten_values(frame)) == [("1, 2", '{"k":1}', None)]
     assert columns.visible_columns(frame, hidden=["last"], search="l").columns == ["List"]
 
@@ -140,13 +144,19 @@ def test_an_axis_of_any_length_repeats_every_row(spark, most):
 
 
 def test_join_on_keys_in_different_spellings(spark):
-    left = local_frame(spark, [("2025/8/1", "123.0", "a"), (None, None, "b")], "date string, sku string, note string")
+    left = local_frame(
+        spark,
+        [("2025/8/1", "123.0", "a"), (None, None, "b")],
+        "date string, sku string, note string",
+    )
     rows = [(None, 1_754_006_400_000, 123, "A"), (None, None, None, "B")]
     right = local_frame(spark, rows, "day_text string, day_ms bigint, item_id int, note string")
     left_keys = {"day": "date", "product": "sku"}
     right_keys = {"day": ["absent", "day_text", "day_ms"], "product": "item_id"}
     joined = joins.join_on_clean_keys(left, right, left_keys, right_keys)
-    assert_same_rows(joined.select("day", "product", "note_right"), [(AUGUST[0], "123", "A"), (None,) * 3])
+    assert_same_rows(
+        joined.select("day", "product", "note_right"), [(AUGUST[0], "123", "A"), (None,) * 3]
+    )
     by_note = joins.join_on_clean_keys(left, right, {"k": "note"}, {"k": "note"}, {"note": F.upper})
     assert_same_rows(by_note.select("note", "note_right"), [("a", "A"), ("b", "B")])
 
@@ -159,17 +169,27 @@ def test_side_by_side_join_keeps_both_keys(spark):
 @pytest.mark.parametrize("targets", [AUGUST[9:10], AUGUST[4:20:5], AUGUST], ids=len)
 def test_lookback_against_plain_loops(spark, targets):
     chance = random.Random(3)
-    rows = [(chance.choice(["a", "b", None]), chance.choice(AUGUST), chance.randint(-3, 9)) for _ in range(40)]
+    rows = [
+        (chance.choice(["a", "b", None]), chance.choice(AUGUST), chance.randint(-3, 9))
+        for _ in range(40)
+    ]
     expected = []
     for key in ("a", "b", None):
         for target in targets:
-            by_age = [[v for k, d, v in rows if k == key and (target - d).days == age] for age in range(-2, 6)]
+            by_age = [
+                [v for k, d, v in rows if k == key and (target - d).days == age]
+                for age in range(-2, 6)
+            ]
             ahead, past = by_age[:2], by_age[2:]
             if any(past[:4]):
                 sums = [sum(map(sum, part)) for part in (past[:1], past[:4], ahead)]
-                expected.append((key, target, *sums[:2], max(sum(day) for day in past if day), sums[2]))
+                expected.append(
+                    (key, target, *sums[:2], max(sum(day) for day in past if day), sums[2])
+                )
     frame = local_frame(spark, rows, "key string, day date, value bigint")
-    assert_same_rows(Lookback([1, 4], peak_days=6, days_ahead=2).measure(frame, ["key"], targets), expected)
+    assert_same_rows(
+        Lookback([1, 4], peak_days=6, days_ahead=2).measure(frame, ["key"], targets), expected
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

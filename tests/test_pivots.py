@@ -54,7 +54,8 @@ def sales(spark):
     ],
 )
 def test_document_filters(sales, spec, ids):
-    assert sorted(row.id for row in sales.where(document_filter(spec, sales.schema)).collect()) == ids
+    found = sales.where(document_filter(spec, sales.schema))
+    assert sorted(row.id for row in found.collect()) == ids
 
 
 def test_exclusions(sales):
@@ -85,7 +86,17 @@ def test_formulas(sales, text, value):
 
 
 @pytest.mark.parametrize(
-    "text", ["", "id +", "id > 1", "reflect('a', 'b')", "DIV(id)", "id.real", "[id]", "None", "DIV(a=1, b=2)"]
+    "text", [
+        "",
+        "id +",
+        "id > 1",
+        "reflect('a', 'b')",
+        "DIV(id)",
+        "id.real",
+        "[id]",
+        "None",
+        "DIV(a=1, b=2)",
+    ]
 )
 def test_anything_but_arithmetic_is_refused(text):
     with pytest.raises(InputError, match="invalid formula"):
@@ -97,7 +108,9 @@ def test_subtotals_and_empty_cells(sales):
     assert cells.columns == ["depth", "shop", "item", "way", "sum.paid sum"]
     lines = {(2, "a", "x"): (0, 1), (2, "a", "y"): (2.5, 0), (2, "Б", ""): (0, 30)}
     lines |= {(1, "a", ""): (2.5, 1), (1, "Б", ""): (0, 30), (0, "", ""): (2.5, 31)}
-    expected = [(*key, way, float(values[way == "q"])) for key, values in lines.items() for way in "pq"]
+    expected = [
+        (*key, way, float(values[way == "q"])) for key, values in lines.items() for way in "pq"
+    ]
     assert_same_rows(cells, expected)
 
 
@@ -123,7 +136,13 @@ def test_requests_are_checked(spark, sales):
         browse.run_pivot(data, "sales", PivotSpec(rows=["region"], formulas=[Formula("f", "typo")]))
     with pytest.raises(MissingColumns, match="region"):
         browse.find_documents(data, "sales", {"region": 1}, ["id"])
-    for wrong in ("{", "[]", {}, {"layout": {"rows": "shop"}}, {"layout": {"vals": [{"field": "id", "agg": "x"}]}}):
+    for wrong in (
+        "{",
+        "[]",
+        {},
+        {"layout": {"rows": "shop"}},
+        {"layout": {"vals": [{"field": "id", "agg": "x"}]}},
+    ):
         with pytest.raises(InputError):
             PivotSpec.from_json(wrong)
     assert browse.peek(data, "sales", 3).count() == 3
@@ -175,7 +194,8 @@ def test_replayed_requests_do_not_change_the_store(spark, table, tmp_path):
     store = profiles.ProfileStore(spark, tmp_path)
     for delivered in (requests.limit(2), requests, requests.where("event_no = 1")):
         store.apply(delivered)
-    assert rows_of(store.newest_first().select("profile_name", "list_position")) == [("kept", 1), ("Kept", 2)]
+    listed = store.newest_first().select("profile_name", "list_position")
+    assert rows_of(listed) == [("kept", 1), ("Kept", 2)]
     assert store.get("order", "kept").rows == ("sku",)
     with pytest.raises(InputError, match="no profile"):
         store.get("order", "gone")
@@ -186,7 +206,13 @@ def test_a_batch_lists_what_cannot_run_and_files_the_rest_by_profile(table, tmp_
     fields = {"a/b": "view_count", "A/B": "click_count", "broken": "nothing", "third": "sku"}
     saves = [request(name, {"vals": [{"field": field}]}) for name, field in fields.items()]
     documents = table("ad_stats", {"ad_kind": "order", "view_count": "5", "click_count": "2"})
-    run = profiles.run_profiles(profiles.saved_profiles(table("pivot_profiles", *saves)), documents, tmp_path)
-    assert rows_of(run.result_of("order", "A/B")) == [("order", "A/B", 0, "", "", "click_count sum", 2.0)]
+    run = profiles.run_profiles(
+        profiles.saved_profiles(table("pivot_profiles", *saves)), documents, tmp_path
+    )
+    assert rows_of(run.result_of("order", "A/B")) == [
+        ("order", "A/B", 0, "", "", "click_count sum", 2.0)
+    ]
     assert run.results().count() == 3
-    assert rows_of(run.problems) == [("order", "broken", "the pivot's source lacks the columns: nothing")]
+    assert rows_of(run.problems) == [
+        ("order", "broken", "the pivot's source lacks the columns: nothing")
+    ]

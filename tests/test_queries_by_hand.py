@@ -120,7 +120,9 @@ def test_product_report_backfill(spark, rough_dir):
 def test_ad_stats_merge(spark, rough_dir):
     keys = {"Orders": "order_count", "OrdersMoney": "orders_money", "MoneySpent": "money_spent"}
     stored = {
-        (cells.day(doc["stat_date"]), doc["sku"]): {k: cells.strict(doc[c]) for k, c in keys.items()}
+        (cells.day(doc["stat_date"]), doc["sku"]): {
+            k: cells.strict(doc[c]) for k, c in keys.items()
+        }
         for doc in stored_rows(rough_dir, "ad_stats", ad_kind="order")
     }
     merged = {}
@@ -172,7 +174,9 @@ def test_product_volumes_load(spark, rough_dir):
     for _, body in answers.answers(rough_dir, "attribute_page"):
         for entry in at(body, "result") or []:
             depth, width, height = (entry.get(name) or 0 for name in ("depth", "width", "height"))
-            litres = Decimal(depth * width * height).scaleb(-6).quantize(Decimal(".01"), ROUND_HALF_UP)
+            litres = Decimal(depth * width * height).scaleb(-6).quantize(
+                Decimal(".01"), ROUND_HALF_UP
+            )
             latest[entry.get("sku")] = (entry.get("offer_id"), depth, width, height, float(litres))
     expected = [(sku, *values) for sku, values in latest.items() if sku is not None]
     assert_same_rows(product_volumes_load(spark, rough_dir), expected)

@@ -66,7 +66,9 @@ def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
     table.replace_periods(dated(spark, (AUGUST, "c", 3)))
     assert_same_rows(table.read(), [(JULY, "a", 1), (AUGUST, "c", 3)])
     assert_same_rows(before, [(JULY, "a", 1), (AUGUST, "b", 2)])
-    assert [path[-39:] for path in table.superseded()] == ["commit=0000000001/stored_period=2025-08"]
+    assert [path[-39:] for path in table.superseded()] == [
+        "commit=0000000001/stored_period=2025-08"
+    ]
 
 
 def test_only_the_touched_periods_are_read(spark, tmp_path):
@@ -97,7 +99,9 @@ def test_a_published_row_never_changes(spark, tmp_path):
     assert (again.counts.inserted, again.counts.duplicates) == (1, 1)
     records = [json.loads(line)["fields"] for line in lines_in(again.records_folder)]
     assert sorted((record["key"], record["value"]) for record in records) == [("a", 1), ("b", 2)]
-    assert finished_commits(spark, f"{tmp_path}/records")[-1].endswith(Path(again.records_folder).name)
+    assert finished_commits(spark, f"{tmp_path}/records")[-1].endswith(
+        Path(again.records_folder).name
+    )
 
 
 def test_sheet_records(spark):
@@ -112,7 +116,10 @@ def test_sheet_records(spark):
 
 def test_csv_and_json_exports(spark, tmp_path):
     rows = dated(spark, (JULY, ' a,"b" ', None)).coalesce(1)
-    assert lines_in(exports.export_csv(rows, tmp_path)) == ["day,key,value", '2025-07-01," a,""b"" ",']
+    assert lines_in(exports.export_csv(rows, tmp_path)) == [
+        "day,key,value",
+        '2025-07-01," a,""b"" ",',
+    ]
     assert lines_in(exports.export_csv(rows.limit(0), tmp_path)) == ["day,key,value"]
     (line,) = lines_in(exports.export_json(rows, tmp_path))
     assert json.loads(line) == {"day": "2025-07-01", "key": ' a,"b" ', "value": None}

@@ -52,13 +52,17 @@ def test_daily_sales_count_late_lines_and_no_batch_twice(spark, small_dir, place
         sales.track_daily_sales(spark, *places).awaitTermination()
     stop_before_the_last_commit(tmp_path)
     sales.track_daily_sales(spark, *places).awaitTermination()
-    assert_same_rows(sales.daily_sales_table(spark, places[1]).read(), rows_of(daily_arrivals(lines)))
+    assert_same_rows(
+        sales.daily_sales_table(spark, places[1]).read(), rows_of(daily_arrivals(lines))
+    )
 
 
 def test_a_running_file_stream_outlives_rejected_files(spark, places, tmp_path):
     header = [ACCRUALS.aliases[name][0] for name in ACCRUALS.hash_columns]
     first, second = (["2025-09-02", "type", name, "sku", "item", "1"] for name in ("s1", "s2"))
-    inbox, target, run = tmp_path / "inbox", places[1], StreamRun(places[2].progress, "0 seconds", 2)
+    inbox, target, run = tmp_path / "inbox", places[1], StreamRun(
+        places[2].progress, "0 seconds", 2
+    )
     inbox.mkdir()
     (inbox / "1_a.csv").write_bytes(delimited_file([header, first]))
     # The damaged workbook is made up.
@@ -74,11 +78,15 @@ def test_a_running_file_stream_outlives_rejected_files(spark, places, tmp_path):
 
 
 def test_an_older_report_in_a_later_batch_only_fills_gaps(spark, table, places):
-    bodies = {3: {"rows": [{"SKU": "1", "Views": 3}]}, 1: {"rows": [{"SKU": "1", "Views": 1, "Clicks": 1}]}}
+    bodies = {
+        3: {"rows": [{"SKU": "1", "Views": 3}]},
+        1: {"rows": [{"SKU": "1", "Views": 1, "Clicks": 1}]},
+    }
     for response_id, body in bodies.items():
         fetched = {"kind": "product_report", "date_from": date(2025, 9, 1)}
         rows = [{"response_id": response_id, "body": body}, {"response_id": response_id + 1}]
-        table("api_responses", *[row | fetched for row in rows]).write.parquet(places[0], mode="append")
+        responses = table("api_responses", *[row | fetched for row in rows])
+        responses.write.parquet(places[0], mode="append")
         ingest.upsert_product_reports(spark, *places).awaitTermination()
     stored = product_report_table(spark, places[1])
     assert rows_of(stored.read().select("view_count", "click_count")) == [(3.0, 1.0)]
@@ -89,7 +97,12 @@ def test_pairs_are_matched_across_batches_up_to_the_hour(spark, table, places, t
     start, limit = datetime(2025, 3, 1, 6), timedelta(hours=336)
 
     def line(line_id, shipment, after, status=None):
-        return {"line_id": line_id, "shipment_no": shipment, "loaded_at": start + after, "status": status}
+        return {
+            "line_id": line_id,
+            "shipment_no": shipment,
+            "loaded_at": start + after,
+            "status": status,
+        }
 
     def fee(accrual_id, shipment, after):
         booked = {"accrual_type": DELIVERY, "logistics": "-5,5", "shipment_or_service": shipment}
@@ -98,15 +111,22 @@ def test_pairs_are_matched_across_batches_up_to_the_hour(spark, table, places, t
     at_once, too_late = timedelta(), limit + timedelta(seconds=1)
     hot_lines = [line(n, "hot", at_once) for n in range(100, 140)]
     deliveries = [
-        ([*hot_lines, line(1, "", at_once), line(2, "hot", at_once, CANCELLED)], [fee(1, "", at_once), fee(2, "early", at_once)]),
+        (
+            [*hot_lines, line(1, "", at_once), line(2, "hot", at_once, CANCELLED)],
+            [fee(1, "", at_once), fee(2, "early", at_once)],
+        ),
         ([line(3, "other", limit)], [fee(3, "unknown", limit)]),
-        ([line(4, "early", limit), line(5, "early", too_late)], [fee(4, "hot", limit), fee(5, "hot", too_late)]),
+        (
+            [line(4, "early", limit), line(5, "early", too_late)],
+            [fee(4, "hot", limit), fee(5, "hot", too_late)],
+        ),
     ]
     inbox, target, run = places
     for lines, fees in deliveries:
         table("order_lines", *lines).write.parquet(f"{inbox}/lines", mode="append")
         table("accruals", *fees).write.parquet(f"{inbox}/fees", mode="append")
-        matching.match_accruals(spark, f"{inbox}/lines", f"{inbox}/fees", target, run).awaitTermination()
+        stream = matching.match_accruals(spark, f"{inbox}/lines", f"{inbox}/fees", target, run)
+        stream.awaitTermination()
         stop_before_the_last_commit(tmp_path)
     expected = [(4, 2, "early", 5.5, -14), *[(n, 4, "hot", 5.5, 14) for n in range(100, 140)]]
     assert_same_rows(matching.matched_pairs(spark, target), expected)

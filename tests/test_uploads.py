@@ -28,7 +28,9 @@ def test_random_text_splits_as_in_pythons_csv_reader(spark):
     texts = ["".join(chance.choices('aя""|;\t\n\r ', k=chance.randint(0, 12))) for _ in range(3000)]
     cases = [(text, chance.choice(list(formats.SEPARATORS))) for text in texts]
     split = formats.with_records(local_frame(spark, cases, "text string, separator_name string"))
-    found = split.select("text", "separator", F.transform("records", formats.record_cells), "quoting")
+    found = split.select(
+        "text", "separator", F.transform("records", formats.record_cells), "quoting"
+    )
     for text, separator, rows, quoting in found.collect():
         assert (rows, not quoting) == files.split(text, separator), repr(text)
 
@@ -39,7 +41,8 @@ def test_uploads_from_a_folder(spark, rough_dir, tmp_path):
     expected = files.upload_cells(rough_dir)
     assert_same_rows(table.read().drop("file_name"), expected)
     without_cells = {file["file_id"] for file in uploads} - {row[0] for row in expected}
-    assert {row.file_id for row in table.notes(REJECTED, REJECTED_SCHEMA).collect()} == without_cells
+    rejected = table.notes(REJECTED, REJECTED_SCHEMA).collect()
+    assert {row.file_id for row in rejected} == without_cells
 
 
 def test_workbooks_from_a_folder(spark, rough_dir, tmp_path):
@@ -61,7 +64,8 @@ def test_every_file_without_cells_has_a_reason(table):
         "damaged workbook: File is not a zip file": upload("f.xlsx", book[:200]),
         None: upload("g.xlsx", book),
     }
-    found = cells.upload_tables(table("export_files", *given.values())).select("problem", "file_name")
+    tables = cells.upload_tables(table("export_files", *given.values()))
+    found = tables.select("problem", "file_name")
     assert dict(found.collect()) == {problem: file["file_name"] for problem, file in given.items()}
 
 
@@ -81,7 +85,9 @@ def test_an_upload_as_a_typed_table(price_list):
     careful = cells.upload_frame(price_list, 1)
     assert careful.columns == ["kind", "qty", "note", "Kind_4"]
     assert_same_rows(careful, [("园艺", 2.0, "5", "x"), ("园艺", 3.5, "late", "y")])
-    assert_same_rows(cells.upload_frame(price_list, 1, lossy=True).select("note"), [(5.0,), (None,)])
+    assert_same_rows(
+        cells.upload_frame(price_list, 1, lossy=True).select("note"), [(5.0,), (None,)]
+    )
 
 
 def test_a_registered_upload_pivots_like_a_stored_table(spark, price_list):
