@@ -56,11 +56,11 @@ def with_default_metric(spec: PivotSpec, source: DataFrame) -> PivotSpec:
     return spec if spec.metrics else replace(spec, metrics=[Metric(source.columns[0], "count")])
 
 
-def pivot_cells(source: DataFrame, spec: PivotSpec, dense: bool = True) -> DataFrame:
+def pivot_cells(source: DataFrame, spec: PivotSpec) -> DataFrame:
     """``depth`` and the spec's row, col and metric columns.
 
-    Null and rolled-up labels are empty. A ``dense`` pivot has a cell for every pivot row and
-    every column key, with zeros where no source row fell. A source without rows gives none.
+    Null and rolled-up labels are empty. There is a cell for every pivot row and every column
+    key, with zeros where no source row fell.
     """
     rows = selected_rows(source, spec)
     partials = _partial_columns(spec)
@@ -79,21 +79,26 @@ def pivot_cells(source: DataFrame, spec: PivotSpec, dense: bool = True) -> DataF
         .where("row_count > 0")
     )
     shown = [f"IF(depth > {n}, {label}, '') AS {label}" for n, label in enumerate(spec.row_columns)]
-    cells = (
-        leaves.withColumn("depth", F.explode(F.lit(spec.depths)))
-        .groupBy("depth", *map(F.expr, shown), *spec.col_columns)
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            *[_PARTIALS[agg](column).alias(column) for (_, agg), column in partials.items()],
-        )
+    levels = leaves.withColumn("depth", F.explode(F.lit(spec.depths)))
+    if spec.total_if_empty and not spec.cols:
+        levels = with_empty_total(levels)
+    cells = levels.groupBy("depth", *map(F.expr, shown), *spec.col_columns).agg(
+        F.expr("sum(row_count) AS row_count"),
+        *[_PARTIALS[agg](column).alias(column) for (_, agg), column in partials.items()],
     )
-    if dense and spec.cols:
+    if spec.cols:
         cells = _with_empty_cells(checkpoint(cells), spec)
     values = [_metric_value(metric, spec, partials) for metric in spec.metrics]
     metrics = dict(zip(spec.metric_columns, values, strict=True))
     return cells.select("depth", *labels, *named(**metrics))
 
 
+def with_empty_total(levels: DataFrame) -> DataFrame:
+    """Add a row of nulls at ``depth`` 0, so that grouping gives a total even without input."""
+    total = levels.sparkSession.sql("SELECT 0 AS depth")
+    return levels.unionByName(total, allowMissingColumns=True)
+
+
 def with_field_names(cells: DataFrame, spec: PivotSpec) -> DataFrame:
     """Rename the columns of a pivot's cells after its fields and metrics."""
     places = [*spec.row_columns, *spec.col_columns, *spec.metric_columns]
@@ -103,7 +108,7 @@ def with_field_names(cells: DataFrame, spec: PivotSpec) -> DataFrame:
 
 
 def pivot(source: DataFrame, spec: PivotSpec) -> DataFrame:
-    """Run a spec: its dense pivot under field names, or its raw view."""
+    """Run a spec: its pivot under field names, or its raw view."""
     if spec.raw:
         return raw_view(source, spec)
     spec = with_default_metric(spec, source)

@@ -49,6 +49,7 @@ class PivotSpec:
     ``filters`` is a document filter on the source. The ``formulas`` are added next, with
     ``fallback`` for results that are not finite. ``contains`` (text, in any case) and ``ranges``
     (inclusive, ``None`` for an open end) then filter on any field, calculated ones included.
+    If they leave no rows the pivot has none either, or with ``total_if_empty`` a total of zeros.
     A ``raw`` spec shows the rows themselves, without the ``hidden`` fields.
     """
 
@@ -56,6 +57,7 @@ class PivotSpec:
     cols: Sequence[str] = ()
     metrics: Sequence[Metric] = ()
     subtotals: bool = False
+    total_if_empty: bool = False
     filters: Mapping[str, Any] | str = field(default_factory=dict)
     formulas: Sequence[Formula] = ()
     fallback: float | None = 0.0

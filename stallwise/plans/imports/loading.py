@@ -7,7 +7,7 @@ so an import can be repeated, or started again after a stop, at any time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,27 +109,6 @@ def imported_rows(table: AppendTable) -> DataFrame:
     return table.read().where("file_id IS NOT NULL")
 
 
-def reload_totals(imported: Imported, layout: ExportLayout) -> DataFrame:
-    """Per ``day``: the rows that an import read and that the table holds from files.
-
-    ``name_chars`` adds up the item names' lengths, where quotes and line breaks would get lost.
-    """
-    day = day_of(layout.day_column).alias("day")
-    read = imported.rows_read.where("row_no IS NOT NULL").select(
-        day, "item_name", F.lit(True).alias("is_read")
-    )
-    stored = imported_rows(imported.table).select(day, F.lit(None), F.lit(False))
-    return (
-        read.union(stored)
-        .groupBy("day")
-        .agg(
-            F.expr("count_if(is_read) AS rows_read"),
-            F.expr("count_if(NOT is_read) AS inserted"),
-            F.expr("coalesce(sum(length(item_name)), 0) AS name_chars"),
-        )
-    )
-
-
 def periods_to_check(
     table: AppendTable, rows: DataFrame, layout: ExportLayout, days: DaySelection = ALL_DAYS
 ) -> Collection[str] | None:
@@ -140,34 +119,6 @@ def periods_to_check(
     return table.periods_in(rows) if selected is None else table.periods_of(selected)
 
 
-def file_statistics(
-    files: DataFrame, stored_hashes: DataFrame, layout: ExportLayout, days: DaySelection = ALL_DAYS
-) -> DataFrame:
-    """The import counts of each file, as if the files were loaded one by one. Writes nothing.
-
-    A new hash is credited to the first file that has it, so no loop over the files is needed.
-    """
-    copies = checkpoint(
-        export_rows(files, layout, days)
-        .groupBy(*FILE_KEY, F.expr("problem IS NULL AS accepted"), ROW_HASH)
-        .agg(F.expr("count(row_no) AS copies"))
-    )
-    read = copies.groupBy(*FILE_KEY, "accepted").agg(
-        F.expr("sum(copies) AS rows_read"),
-        F.expr(f"sum(IF({ROW_HASH} IS NULL, 0, copies)) AS rows_after_filter"),
-        F.expr(f"count({ROW_HASH}) AS unique_md5"),
-    )
-    brought = (
-        first_per_key(copies.where(F.isnotnull(ROW_HASH)), [ROW_HASH], FILE_KEY)
-        .join(stored_hashes.select(ROW_HASH).distinct(), ROW_HASH, "left_anti")
-        .groupBy(*FILE_KEY)
-        .agg(F.expr("sum(copies) AS to_insert"), F.expr("count(*) AS inserted"))
-    )
-    counted = read.join(brought, list(FILE_KEY), "left").fillna(0, ["to_insert", "inserted"])
-    existing = "unique_md5 - inserted AS existing_in_db"
-    return counted.selectExpr(*read.columns, existing, "to_insert", "inserted")
-
-
 def write_export(rows: DataFrame, target: str, layout: ExportLayout) -> str:
     """Write stored rows back as export files under their best headers; returns the folder."""
     headed = [F.col(column).alias(aliases[0]) for column, aliases in layout.aliases.items()]
@@ -190,12 +141,3 @@ def compact_orders(order_lines: DataFrame, target: str) -> DataFrame:
     if not table.exists():
         table.append(kept)
     return table.read(like=kept)
-
-
-def selection_counts(
-    rows: DataFrame, day_column: str, requests: Mapping[str, DaySelection]
-) -> DataFrame:
-    """How many rows of each ``day`` every named selection would keep. The rows are read once."""
-    daily = rows.groupBy(day_of(day_column).alias("day")).agg(F.expr("count(*) AS row_count"))
-    names = [F.when(selection.keeps("day"), name) for name, selection in requests.items()]
-    return daily.select(F.explode(F.array_compact(F.array(*names))).alias("request_name"), "*")

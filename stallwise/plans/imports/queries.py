@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stallwise.functions.text import is_filled
 from stallwise.operators.days import DaySelection
 from stallwise.operators.dedup import stacked
-from stallwise.plans.imports import loading, parsing
+from stallwise.plans.imports import loading, parsing, statistics
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
 from stallwise.plans.periods import IMPORT_DAYS
 from stallwise.sources.files import files_of_kind
@@ -28,9 +26,6 @@ DAY_REQUESTS = {
     "everything": DaySelection(),
 }
 
-# Sketches of 2^14 registers: 16 KB each, with a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each export file serves each key column, and which are missing."""
@@ -49,7 +44,7 @@ def orders_import_stats(
     data = SellerData(spark, data_dir)
     stored = data["order_lines"].select(ORDERS.row_hash().alias(parsing.ROW_HASH))
     files = files_of_kind(data["export_files"], ORDERS.kind)
-    return loading.file_statistics(files, stored, ORDERS, days).drop("file_name")
+    return statistics.file_statistics(files, stored, ORDERS, days).drop("file_name")
 
 
 def import_date_selection(
@@ -57,7 +52,7 @@ def import_date_selection(
 ) -> DataFrame:
     """The accruals per day that each way of choosing days selects."""
     accruals = read_table(spark, data_dir, "accruals")
-    counts = loading.selection_counts(accruals, ACCRUALS.day_column, requests)
+    counts = statistics.selection_counts(accruals, ACCRUALS.day_column, requests)
     return counts.withColumnRenamed("day", "accrual_day")
 
 
@@ -69,26 +64,5 @@ def order_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_import_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct lines and shipments per load day, and overall under a null day.
-
-    Only sketches are shuffled, and the overall row is the union of the daily ones.
-    """
-    shipment = F.when(is_filled("shipment_no"), F.col("shipment_no"))
-    daily = (
-        read_table(spark, data_dir, "order_lines")
-        .groupBy(F.expr("date(loaded_at) AS day"))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.hll_sketch_agg(ORDERS.row_hash(), SKETCH_BITS).alias("lines"),
-            F.hll_sketch_agg(shipment, SKETCH_BITS).alias("shipments"),
-        )
-    )
-    return (
-        daily.selectExpr("*", "explode(array(day, NULL)) AS load_day")
-        .groupBy("load_day")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(lines)) AS distinct_lines"),
-            F.expr("hll_sketch_estimate(hll_union_agg(shipments)) AS distinct_shipments"),
-        )
-    )
+    """Estimated distinct lines and shipments per load day, and overall under a null day."""
+    return statistics.distinct_estimates(read_table(spark, data_dir, "order_lines"))

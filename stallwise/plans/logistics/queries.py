@@ -53,6 +53,13 @@ def logistics_cost(spark: SparkSession, data_dir: str, days: Days | None = None)
     return costs.daily_costs(SellerData(spark, data_dir), days).drop("day_hours")
 
 
+def logistics_cost_allocated(
+    spark: SparkSession, data_dir: str, days: Days | None = None
+) -> DataFrame:
+    """Logistics cost per day and product, with each booked fee split over its shipment's lines."""
+    return costs.daily_costs(SellerData(spark, data_dir), days, split_booked=True).drop("day_hours")
+
+
 def logistics_cost_auto_hours(
     spark: SparkSession, data_dir: str, days: Days | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stallwise.operators.columns import flatten_values, numeric_value, quoted, require_columns
 from stallwise.operators.filters import document_filter
@@ -44,6 +45,17 @@ def peek(data: SellerData, source: str, limit: int = PEEK_ROWS) -> DataFrame:
     return flatten_values(data[source].limit(limit))
 
 
+def field_types(data: SellerData, source: str) -> dict[str, str]:
+    """The fields that a source offers to a layout, each as number, boolean or string."""
+
+    def type_name(kind: T.DataType) -> str:
+        if isinstance(kind, T.NumericType):
+            return "number"
+        return "boolean" if isinstance(kind, T.BooleanType) else "string"
+
+    return {field.name: type_name(field.dataType) for field in data[source].schema}
+
+
 def run_pivot(
     data: SellerData, source: str, spec: PivotSpec | Mapping[str, Any] | str
 ) -> DataFrame:

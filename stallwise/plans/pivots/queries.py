@@ -70,6 +70,7 @@ CAMPAIGNS_BY_STATE = PivotSpec(
 SPEND_BY_CATEGORY = PivotSpec(
     rows=["category", "sku"],
     metrics=[Metric("money_spent", number_format=NumberFormat(suffix="₽")), Metric("sku", "count")],
+    total_if_empty=True,
     filters={"ad_kind": "order"},
 )
 
@@ -80,12 +81,26 @@ AMOUNTS_BY_REGION = PivotSpec(
         *[Metric("shipped_amount", agg, f"amount_{agg}") for agg in ("sum", "avg", "min", "max")],
     ],
     subtotals=True,
+    total_if_empty=True,
 )
 
 AMOUNTS_BY_PRODUCT = PivotSpec(
     rows=["product_id", "delivery_cluster"],
     metrics=[Metric("shipped_amount", "sum", "amount")],
     subtotals=True,
+    total_if_empty=True,
+)
+
+# Documents of boost campaigns that cost at least a quarter of what they earned.
+COSTLY_BOOSTS = PivotSpec(
+    raw=True,
+    formulas=[
+        Formula("revenue", "orders_money + models_money"),
+        Formula("cost_share", "100 * money_spent / revenue"),
+    ],
+    contains={"campaign_title": "boost"},
+    ranges={"cost_share": (25, None)},
+    hidden=["category", "cpc_order_count", "cpc_orders_money", "cpc_money_spent", "extra"],
 )
 
 
@@ -108,6 +123,11 @@ def ad_document_query(
     return found.withColumnRenamed("placement", "placement_text")
 
 
+def ad_raw_view(spark: SparkSession, data_dir: str, spec: PivotSpec = COSTLY_BOOSTS) -> DataFrame:
+    """The documents behind a pivot: calculated, filtered on the results, and flattened."""
+    return browse.run_pivot(SellerData(spark, data_dir), "ad_stats", spec)
+
+
 def pivot_filter_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of every advertising measure, per kind of advertising."""
     return browse.value_ranges(read_table(spark, data_dir, "ad_stats"), MEASURES, ["ad_kind"])

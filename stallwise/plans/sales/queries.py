@@ -55,6 +55,17 @@ def dynamic_daily_sales(spark: SparkSession, data_dir: str, day: Day = TARGET_DA
     return estimated.select("product_id", "top_windows", "daily_sales")
 
 
+def cluster_daily_sales(spark: SparkSession, data_dir: str, day: Day = TARGET_DAY) -> DataFrame:
+    """Both estimates of daily sales for each delivery region as a whole."""
+    sums = speed.window_sales(read_table(spark, data_dir, "order_lines"), day, ["delivery_cluster"])
+    return speed.with_dynamic_estimate(sums).select(
+        "delivery_cluster",
+        "top_windows",
+        "daily_sales",
+        speed.weighted_estimate(sums, speed.WEIGHTS).alias("weighted_sales"),
+    )
+
+
 def rolling_sales_windows(
     spark: SparkSession, data_dir: str, days: Days = HISTORY_DAYS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,17 @@ from stallwise.workspace import checkpoint, new_folder
 
 DUE_DAYS = ("2025-08-30", "2025-08-31", "2025-09-02")
 QUICK_CHANNELS = (CHANNELS["fast"], CHANNELS["express"])
+USUAL_FIELDS = {
+    "item": records.TEXT,
+    "qty": records.NUMBER,
+    "channel": records.SINGLE_CHOICE,
+    "tags": records.MULTIPLE_CHOICE,
+    "due": records.DATE,
+    "checked": records.CHECKBOX,
+    "maker": records.TEXT,
+    "unit_cost": records.NUMBER,
+    "note": records.TEXT,
+}
 
 
 def sheet_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +37,13 @@ def sheet_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("field_type")
 
 
+def sheet_records_wide(
+    spark: SparkSession, data_dir: str, fields: Mapping[str, int] = USUAL_FIELDS
+) -> DataFrame:
+    """The records of all sheets as one table, with a typed column for each usual field."""
+    return records.typed_columns(read_table(spark, data_dir, "api_responses"), fields, ";")
+
+
 def sheet_records_by_date(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column method costs milliseconds per call.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark lists many small folders or files with one task each unless told otherwise.

@@ -38,7 +38,6 @@ def match_accruals(
 
     Each folder must fill in load order, give or take ``out_of_order``. Watermarks then release
     a row once no partner can come any more, so the state holds about ``within_hours`` of rows.
-    Spark's file sink writes each pair exactly once.
     """
     salting = _lasting_salting(spark, lines_source, run)
     live = run.watch_table(spark, lines_source, "order_lines").where(is_live())
@@ -64,7 +63,7 @@ def match_accruals(
             "datediff(date(fee.loaded_at), date(line.loaded_at)) AS wait_days",
         )
     )
-    return run.writer(pairs).start(require_target(target), format="parquet")
+    return run.to_parquet(pairs, target)
 
 
 def matched_pairs(spark: SparkSession, target: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,15 @@ class StreamRun:
     """Where a job saves its ``progress``, and its pace.
 
     With an ``interval`` such as ``"5 minutes"`` the job keeps watching. Without one it works
-    off what has arrived and ends, which suits a scheduler.
+    off what has arrived and ends, which suits a scheduler. Every one of the ``state_partitions``
+    writes files in every batch; their number defaults to the session's shuffle partitions and is
+    fixed by the first start.
     """
 
     progress: str
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     @property
     def source_options(self) -> dict[str, int]:
@@ -34,14 +38,37 @@ class StreamRun:
         reader = spark.readStream.schema(SCHEMAS[table])
         return reader.options(**self.source_options).parquet(folder)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer with this run's progress folder and trigger."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        saved = f"{require_target(self.progress)}/stream"
-        return stream.writeStream.option("checkpointLocation", saved).trigger(**trigger)
-
     def each_batch(
         self, stream: DataFrame, load: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Start the stream, handing every batch to an idempotent ``load``."""
-        return self.writer(stream).outputMode(mode).foreachBatch(lambda rows, _: load(rows)).start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: load(rows))
+        return self._start(stream.sparkSession, writer)
+
+    def to_parquet(self, stream: DataFrame, target: str) -> StreamingQuery:
+        """Start the stream into Spark's file sink, which writes each row exactly once."""
+        writer = stream.writeStream.format("parquet").option("path", require_target(target))
+        return self._start(stream.sparkSession, writer)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        saved = f"{require_target(self.progress)}/stream"
+        # No job here emits rows merely because time passes, so batches without data are idle work.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _while_starting(spark, settings):
+            return writer.option("checkpointLocation", saved).trigger(**trigger).start()
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so these apply to it alone."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

@@ -146,6 +146,7 @@ def test_requests_are_checked(spark, sales):
         with pytest.raises(InputError):
             PivotSpec.from_json(wrong)
     assert browse.peek(data, "sales", 3).count() == 3
+    assert list(browse.field_types(data, "sales").values()) == ["number", *["string"] * 5]
 
 
 def test_wide_csv_has_stacked_headers_and_language_order(sales, tmp_path):

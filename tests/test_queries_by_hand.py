@@ -187,6 +187,19 @@ def test_sheet_records_load(spark, rough_dir):
     assert_same_rows(sheets.sheet_records_load(spark, rough_dir), expected)
 
 
+def test_sheet_records_wide(spark, rough_dir):
+    readers = {2: cells.plain, 7: lambda one: one.strip().lower() in ("1", "true", "yes", "y", "t")}
+    found = {}
+    for key, fields in answers.appearances(rough_dir):
+        joined = {name: ";".join(texts) for name, (_, texts) in fields.items() if texts}
+        typed = [
+            readers.get(kind, str)(joined[name]) if name in joined else None
+            for name, kind in sheets.USUAL_FIELDS.items()
+        ]
+        found.setdefault(key, (*key, *typed))
+    assert_same_rows(sheets.sheet_records_wide(spark, rough_dir), found.values())
+
+
 def test_sheet_records_restore(spark, rough_dir):
     restored = [(*row[:3], answers.restored(*row[3:])) for row in answers.typed_values(rough_dir)]
     expected = [row for row in restored if row[3] is not None]
