@@ -51,12 +51,12 @@ def strict_number(cell: ColumnOrName) -> Column:
 
 def loose_number(cell: ColumnOrName) -> Column:
     """The one number left when all but digits, marks and minus is dropped, else 0."""
-    return _number_without(cell, noise=r"[^0-9,.\-]", shape=rf"^(-?{DIGITS})\z")
+    return _number_without(cell, noise=r"[^0-9,.\-]", shape=rf"(-?)({DIGITS})\z")
 
 
 def leading_number(cell: ColumnOrName) -> Column:
     """The number that the cell starts with, sign and exponent allowed, else 0."""
-    return _number_without(cell, noise=SPACE, shape=rf"^([+-]?{DIGITS}(?:[eE][+-]?[0-9]+)?)")
+    return _number_without(cell, noise=SPACE, shape=rf"([+-]?)({DIGITS}(?:[eE][+-]?[0-9]+)?)")
 
 
 def unsigned_number(cell: ColumnOrName) -> Column:
@@ -81,10 +81,14 @@ def comma_decimal(cell: ColumnOrName) -> Column:
 
 
 def _number_without(cell: ColumnOrName, noise: str, shape: str) -> Column:
-    """Drop noise and thousands marks, then read ``shape``. Tidy cells skip both steps."""
+    """Drop noise and thousands marks, then read the sign and digits that ``shape`` starts with.
+
+    A 0 goes before the digits, so a cell without any reads as 0. Tidy cells skip all this.
+    """
     cleaned = replaced(F.regexp_replace(cell, f"(?s){noise}|{_THOUSANDS_MARK}", ""), ",", ".")
-    tidy = F.when(F.rlike(cell, F.lit(_TIDY)), replaced(cell, ",", "."))
-    return or_zero(F.coalesce(tidy, extracted(cleaned, shape)).cast("double"))
+    untidy = F.regexp_replace(cleaned, rf"(?s)\A(?:{shape})?.*", r"$1\0$2")
+    text = F.when(F.rlike(cell, F.lit(_TIDY)), replaced(cell, ",", ".")).otherwise(untidy)
+    return or_zero(text.cast("double"))
 
 
 def cut(number: Column) -> Column:

@@ -16,7 +16,7 @@ from stallwise.models.linear import (
     save_weights,
     weighted_sum,
 )
-from stallwise.operators.columns import with_parsed
+from stallwise.operators.columns import with_computed
 from stallwise.operators.days import Day, Days, parse_day
 from stallwise.operators.lookback import Lookback, sum_column
 from stallwise.plans.sales.speed import BY_PRODUCT, WINDOWS, measure_sales
@@ -85,6 +85,6 @@ def _forecast_inputs() -> dict[str, str]:
 
 
 def _weeks(order_lines: DataFrame, targets: Days, windows: Sequence[int]) -> DataFrame:
-    keyed = with_parsed(order_lines, product_key=clean_id("product_id"))
+    keyed = with_computed(order_lines, product_key=clean_id("product_id"))
     lookback = Lookback(windows, days_ahead=WEEK, count_rows=True)
     return measure_sales(keyed.where("product_key IS NOT NULL"), ["product_key"], targets, lookback)

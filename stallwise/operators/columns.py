@@ -15,6 +15,9 @@ from stallwise.errors import MissingColumns
 from stallwise.functions import ColumnOrName
 from stallwise.functions.numbers import finite_or, leading_number, or_zero
 
+# Each step becomes one Java method, and the JVM does not compile methods beyond 8000 bytes.
+_COLUMNS_PER_STEP = 4
+
 
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and spaces in it mean nothing to Spark."""
@@ -40,7 +43,7 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def with_parsed(frame: DataFrame, /, **columns: Column) -> DataFrame:
+def with_computed(frame: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace costly columns, each evaluated once per row.
 
     Spark moves a filter below a projection by copying the projection's expressions into it,
@@ -48,10 +51,14 @@ def with_parsed(frame: DataFrame, /, **columns: Column) -> DataFrame:
     below a generator, and a generator of exactly one row costs next to nothing. Filters on
     other columns still reach the scan.
     """
-    if not columns:
+    stand_ins = {name: f"_computed_{n}" for n, name in enumerate(frame.columns) if name in columns}
+    added = [column.alias(stand_ins.get(name, name)) for name, column in columns.items()]
+    for start in range(0, len(added), _COLUMNS_PER_STEP):
+        step = F.struct(*added[start : start + _COLUMNS_PER_STEP])
+        frame = frame.select("*", F.inline(F.array(step)))
+    if not stand_ins:
         return frame
-    kept = [quoted(name) for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.inline(F.array(F.struct(*named(**columns)))))
+    return frame.drop(*stand_ins).withColumnsRenamed({new: old for old, new in stand_ins.items()})
 
 
 def unnest(frame: DataFrame, items: ColumnOrName, position: str, item: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
 from stallwise.functions.numbers import finite_or, or_zero
-from stallwise.operators.columns import numeric_value, quoted, require_columns, with_parsed
+from stallwise.operators.columns import numeric_value, quoted, require_columns, with_computed
 
 
 def _divide(dividend: Column, divisor: Column) -> Column:
@@ -120,7 +120,7 @@ def with_formulas(
     inputs = {name: f"_number_{n}" for n, name in enumerate(source_fields(formulas))}
     require_columns(frame, inputs, "the source of the formulas")
     numbers = {alias: numeric_value(frame.schema[name]) for name, alias in inputs.items()}
-    result = with_parsed(frame, **numbers)
+    result = with_computed(frame, **numbers)
     values = {name: F.col(alias) for name, alias in inputs.items()}
     for formula in formulas:
         result = result.withColumn(formula.name, formula.column(values, fallback))

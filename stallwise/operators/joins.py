@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from stallwise.errors import InputError, MissingColumns
 from stallwise.functions.dates import any_day, epoch_day
 from stallwise.functions.keys import clean_id, clean_text
-from stallwise.operators.columns import quoted, sql_text, with_parsed
+from stallwise.operators.columns import quoted, sql_text, with_computed
 from stallwise.operators.ordering import number_rows
 from stallwise.operators.small import local_frame, rows_if_few
 
@@ -156,7 +156,7 @@ def with_clean_keys(
             clean = override(cell) if override else _clean_by_name(cell, field.dataType, names)
             value = F.when(F.isnotnull(cell), clean).otherwise(value)
         cleaned[key] = value
-    return with_parsed(frame, **cleaned)
+    return with_computed(frame, **cleaned)
 
 
 def join_on_clean_keys(

@@ -22,7 +22,7 @@ def sum_column(window: int) -> str:
 def daily_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up ``value`` and ``rows`` per key and ``day``, so that no key has more rows than days."""
     count = "sum(rows)" if "rows" in rows.columns else "count(*)"
-    totals = F.expr("sum(value) AS value"), F.expr(f"{count} AS rows")
+    totals = F.expr(f"{_total('value')} AS value"), F.expr(f"{count} AS rows")
     return rows.groupBy(*map(quoted, keys), "day").agg(*totals)
 
 
@@ -86,12 +86,17 @@ class Lookback:
     def _aggregates(self) -> list[Column]:
         added = {"sum": "value", "count": "rows"} if self.count_rows else {"sum": "value"}
         terms = [
-            f"sum(IF(age BETWEEN 0 AND {window - 1}, {column}, 0)) AS {measure}_{window}"
+            _total(f"IF(age BETWEEN 0 AND {window - 1}, {column}, 0)") + f" AS {measure}_{window}"
             for measure, column in added.items()
             for window in self.windows
         ]
         if self.peak_days:
             terms.append(f"max(IF(age BETWEEN 0 AND {self.peak_days - 1}, value, NULL)) AS peak")
         if self.days_ahead:
-            terms.append("sum(IF(age < 0, value, 0)) AS sum_ahead")
+            terms.append(_total("IF(age < 0, value, 0)") + " AS sum_ahead")
         return [F.expr(term) for term in terms]
+
+
+def _total(value: str) -> str:
+    """A sum to nine decimals: ten times 0.1 must not end just below 1 and then be cut to 0."""
+    return f"rint(sum({value}) * 1e9) / 1e9"

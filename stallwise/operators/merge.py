@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.columns import named
+from stallwise.operators.columns import named, with_computed
 
 SET_BY = "set_by"
 
@@ -54,7 +54,7 @@ class FieldMerge:
             g: F.when(conditions[g], stamp) if g in conditions else stamp for g in self.groups
         }
         cells = [values[n].alias(n) if n in values else n for n in (*self.keys, *self.fields)]
-        return rows.select(*cells, F.struct(*named(**stamps)).alias(SET_BY))
+        return with_computed(rows, **{SET_BY: F.struct(*named(**stamps))}).select(*cells, SET_BY)
 
     def merge(self, stored: DataFrame, patches: DataFrame) -> DataFrame:
         """One row per key, with the latest value of every group."""

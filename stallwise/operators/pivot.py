@@ -20,7 +20,7 @@ from stallwise.operators.columns import (
     require_columns,
     text_value,
     visible_columns,
-    with_parsed,
+    with_computed,
 )
 from stallwise.operators.filters import document_filter
 from stallwise.operators.formulas import with_formulas
@@ -41,7 +41,7 @@ def selected_rows(source: DataFrame, spec: PivotSpec) -> DataFrame:
         rows = rows.where(F.lower(or_empty(text_value(rows.schema[name]))).contains(text.lower()))
     for name, (low, high) in spec.ranges.items():
         bounds = (float("-inf") if low is None else low, float("inf") if high is None else high)
-        measured = with_parsed(rows, _ranged=numeric_value(rows.schema[name]))
+        measured = with_computed(rows, _ranged=numeric_value(rows.schema[name]))
         rows = measured.where(F.col("_ranged").between(*bounds)).drop("_ranged")
     return rows
 
@@ -70,7 +70,7 @@ def pivot_cells(source: DataFrame, spec: PivotSpec) -> DataFrame:
     numbers = {column: numeric_value(rows.schema[name]) for name, column in inputs.items()}
 
     leaves = (
-        with_parsed(rows, **labels, **numbers)
+        with_computed(rows, **labels, **numbers)
         .groupBy(*labels)
         .agg(
             F.expr("count(*) AS row_count"),

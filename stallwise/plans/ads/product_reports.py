@@ -18,7 +18,7 @@ from stallwise.functions.dates import day_of
 from stallwise.functions.json_values import has_key, json_at, json_list, json_numbers, json_text
 from stallwise.functions.keys import run_on_hash
 from stallwise.functions.numbers import strict_number
-from stallwise.operators.columns import require_columns, with_parsed
+from stallwise.operators.columns import require_columns, with_computed
 from stallwise.operators.days import Days, is_one_of, parse_days
 from stallwise.operators.dedup import last_per_key
 from stallwise.operators.merge import SET_BY, FieldMerge, effect_totals
@@ -96,16 +96,16 @@ def report_rows(responses: DataFrame) -> DataFrame:
 def report_patches(reports: DataFrame, layout: FieldMerge = LAYOUT) -> DataFrame:
     """Report rows as patches for a table with all or some of the standard columns."""
     numbers = [name for name in NUMBERS if name in layout.groups]
-    rows = report_rows(reports).withColumn(
+    texts = {name: json_text("entry", *keys) for name, keys in TEXTS.items()}
+    rows = with_computed(report_rows(reports), **texts).withColumn(
         "numbers", json_numbers("entry", map(NUMBERS.get, numbers))
     )
-    values = {name: json_text("entry", *keys) for name, keys in TEXTS.items()}
-    values |= {name: F.get("numbers", place) for place, name in enumerate(numbers)}
-    values |= {
+    values = {
         "stat_day": F.col("date_from"),
-        "dedup_md5": run_on_hash(["date_from", values["sku"]]),
+        "dedup_md5": run_on_hash(["date_from", "sku"]),
         "promotion_status": json_text("entry", OPTIONAL_KEYS["promotion_status"]),
         "original": json_at("entry", as_type="map<string,string>"),
+        **{name: F.get("numbers", place) for place, name in enumerate(numbers)},
     }
     present = {name: has_key("entry", key) for name, key in OPTIONAL_KEYS.items()}
     return layout.patches(rows, ENTRY_ORDER, values, present)
@@ -192,7 +192,7 @@ def store_history(ad_stats: DataFrame, target: str) -> SnapshotTable:
     """Start the history table from the newest pay-per-order document of each day and sku."""
     needed = ["doc_id", "ad_kind", "stat_date", "sku", *HISTORY_NUMBERS]
     documents = require_columns(ad_stats, needed, "ad_stats").select(*needed)
-    dated = with_parsed(documents.where("ad_kind = 'order'"), stat_day=day_of("stat_date"))
+    dated = with_computed(documents.where("ad_kind = 'order'"), stat_day=day_of("stat_date"))
     newest = last_per_key(dated.dropna(subset=list(HISTORY.keys)), HISTORY.keys, ["doc_id"])
     numbers = {name: strict_number(name) for name in HISTORY_NUMBERS}
     before_any_report = (f"{-(2**63)}L", "0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import day_of, iso_month
 from stallwise.functions.numbers import leading_number, money_sum, round_half_away
 from stallwise.functions.text import or_empty, trimmed
-from stallwise.operators.columns import require_columns, with_parsed
+from stallwise.operators.columns import require_columns, with_computed
 from stallwise.plans.logistics.accruals import DELIVERY
 
 # The accrual types that get a column of their own, as the marketplace names them.
@@ -24,7 +24,7 @@ CHARGE_TYPES = {
 def monthly_statement(accruals: DataFrame) -> DataFrame:
     """Per month and sku: the signed sum of each charge type, of all other types, and of all."""
     require_columns(accruals, ["accrual_date", "accrual_type", "sku", "total"], "accruals")
-    charges = with_parsed(
+    charges = with_computed(
         accruals,
         accrual_month=iso_month(day_of("accrual_date")),
         sku=or_empty("sku"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of
 from stallwise.functions.text import empty_to_null
-from stallwise.operators.columns import named, with_parsed
+from stallwise.operators.columns import named, with_computed
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.plans.imports.layouts import SEPARATOR, ExportLayout
 from stallwise.sources import delimited
@@ -30,7 +30,7 @@ def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL
     places = {f"{column}_at": layout.position(column, "headers") for column in layout.aliases}
     lacking = [F.expr(f"IF({name}_at IS NULL, '{name}', NULL)") for name in layout.hash_columns]
     complaint = F.concat(F.lit("missing columns: "), empty_to_null(F.concat_ws(", ", *lacking)))
-    checked = with_parsed(_opened(files, layout), **places).withColumn(
+    checked = with_computed(_opened(files, layout), **places).withColumn(
         "problem", F.coalesce("problem", complaint)
     )
     body = F.when(F.isnull("problem"), F.array_remove(delimited.body_records(), ""))
@@ -44,7 +44,7 @@ def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL
     kept = F.isnotnull("row_no") & days.keeps("day")
     content = F.when(kept, F.struct(*layout.aliases, layout.row_hash().alias(ROW_HASH)))
     dated = rows.withColumn("day", day_of(layout.day_column))
-    return with_parsed(dated, content=content).select(*FILE_KEY, "problem", "row_no", "content.*")
+    return with_computed(dated, content=content).select(*FILE_KEY, "problem", "row_no", "content.*")
 
 
 def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:

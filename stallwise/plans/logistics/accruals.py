@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import day_of
 from stallwise.functions.numbers import money_sum, unsigned_number
 from stallwise.functions.text import equals_trimmed, is_filled
-from stallwise.operators.columns import named, require_columns, with_parsed
+from stallwise.operators.columns import named, require_columns, with_computed
 from stallwise.operators.days import is_one_of
 from stallwise.operators.joins import Salting, lookup
 from stallwise.plans.sales.lines import is_live
@@ -30,7 +30,7 @@ def booked_fees(accruals: DataFrame) -> DataFrame:
     """The delivery accruals that name a ``shipment_no``, with their fee as ``accrued``."""
     booked = deliveries(accruals, ["shipment_or_service", "logistics", "accepted_on"])
     shipments = booked.withColumnRenamed("shipment_or_service", "shipment_no")
-    return with_parsed(
+    return with_computed(
         shipments.where(is_filled("shipment_no")), accrued=unsigned_number("logistics")
     )
 
@@ -39,7 +39,7 @@ def accrued_by_shipment(accruals: DataFrame, days: Iterable[date] | None = None)
     """Booked fees per shipment; with ``days``, only those accepted on one of them."""
     booked = booked_fees(accruals)
     if days is not None:
-        dated = with_parsed(booked, accepted_day=day_of("accepted_on"))
+        dated = with_computed(booked, accepted_day=day_of("accepted_on"))
         booked = dated.where(is_one_of("accepted_day", days))
     totals = named(
         accrual_count=F.count("*"),
@@ -80,7 +80,7 @@ def allocate_fees(order_lines: DataFrame, accruals: DataFrame) -> DataFrame:
 def reconcile_shipments(order_lines: DataFrame, accruals: DataFrame) -> DataFrame:
     """Every shipment that was ordered or charged for, and whether the two sides agree."""
     require_columns(order_lines, ["shipment_no", "status", "shipped_amount"], "order_lines")
-    lines = with_parsed(
+    lines = with_computed(
         order_lines.where(is_filled("shipment_no")),
         live=is_live(),
         amount=unsigned_number("shipped_amount"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallwise.errors import MissingDays
 from stallwise.functions.dates import day_of, local_day
 from stallwise.functions.numbers import money_sum, plain_number, unsigned_number
-from stallwise.operators.columns import require_columns, with_parsed
+from stallwise.operators.columns import require_columns, with_computed
 from stallwise.operators.days import Days, listed, parse_day
 from stallwise.operators.small import settings_rows
 from stallwise.plans.logistics.accruals import deliveries
@@ -78,7 +78,7 @@ def hours_by_day(daily_hours: DataFrame, days: Days | None = None) -> dict[date,
 
 
 def _delivery_times(accruals: DataFrame) -> DataFrame:
-    timed = with_parsed(
+    timed = with_computed(
         deliveries(accruals, ["accepted_on", "avg_hours"]),
         hours_day=day_of("accepted_on"),
         hours=unsigned_number("avg_hours"),

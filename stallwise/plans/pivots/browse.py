@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallwise.operators.columns import flatten_values, numeric_value, quoted, require_columns
+from stallwise.operators.columns import (
+    flatten_values,
+    numeric_value,
+    quoted,
+    require_columns,
+    with_computed,
+)
 from stallwise.operators.filters import document_filter
 from stallwise.operators.ordering import page
 from stallwise.operators.pivot import pivot
@@ -67,9 +73,9 @@ def value_ranges(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ())
     """The range of each field's leading numbers, and how many are not 0, to offer as bounds."""
     keys = list(map(quoted, by))
     require_columns(rows, [*by, *fields], "the source")
-    numbers = rows.select(*keys, *[numeric_value(rows.schema[name]).alias(name) for name in fields])
+    numbers = with_computed(rows, **{name: numeric_value(rows.schema[name]) for name in fields})
     return (
-        numbers.unpivot(keys, None, "measure_name", "value")
+        numbers.unpivot(keys, list(map(quoted, fields)), "measure_name", "value")
         .groupBy(*keys, "measure_name")
         .agg(
             F.expr("min(value) AS min_value"),

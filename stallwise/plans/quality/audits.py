@@ -11,7 +11,7 @@ from stallwise.functions import numbers
 from stallwise.functions.dates import any_day, midnight_ms, slash_day
 from stallwise.functions.json_values import json_object, json_type
 from stallwise.functions.keys import barcode_product_id, clean_id
-from stallwise.operators.columns import named, with_parsed
+from stallwise.operators.columns import named, with_computed
 from stallwise.operators.dedup import stacked
 from stallwise.plans.catalog.products import product_details
 from stallwise.sinks.exports import SHEET_ZONE
@@ -43,7 +43,7 @@ def with_number_readings(cells: DataFrame) -> DataFrame:
 def with_day_readings(cells: DataFrame, zone: str = SHEET_ZONE) -> DataFrame:
     """Add the day in ``cell_text``, its key text, and its midnight in epoch milliseconds."""
     forms = {"key_text": slash_day("parsed_day"), "midnight_ms": midnight_ms("parsed_day", zone)}
-    return with_parsed(cells, parsed_day=any_day("cell_text")).withColumns(forms)
+    return with_computed(cells, parsed_day=any_day("cell_text")).withColumns(forms)
 
 
 def product_id_losses(data: SellerData) -> DataFrame:

@@ -12,7 +12,7 @@ from stallwise.functions.numbers import (
     or_zero,
     whole_number,
 )
-from stallwise.operators.columns import named, with_parsed
+from stallwise.operators.columns import named, with_computed
 from stallwise.operators.days import Days, parse_days
 from stallwise.plans.sales.lines import dated_lines, is_live, units
 
@@ -25,7 +25,7 @@ def daily_summary(order_lines: DataFrame, days: Days | None = None) -> DataFrame
         qty_sum=or_zero(F.sum(grouped_integer("qty"))),
         price_sum=money_sum("price"),
     )
-    priced = with_parsed(lines, price=comma_decimal("price"))
+    priced = with_computed(lines, price=comma_decimal("price"))
     summary = priced.groupBy("order_day", "product_id").agg(*totals)
     return summary.selectExpr("*", "price_sum / line_count AS price_avg")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import day_of
 from stallwise.functions.numbers import or_zero, plain_number
 from stallwise.functions.text import equals_trimmed
-from stallwise.operators.columns import require_columns, with_parsed
+from stallwise.operators.columns import require_columns, with_computed
 from stallwise.operators.days import is_one_of
 
 # The status that the marketplace exports for a cancelled line.
@@ -33,5 +33,5 @@ def dated_lines(
 ) -> DataFrame:
     """The lines that have an ``order_day``, or one of ``days``. ``needed`` columns are checked."""
     require_columns(order_lines, ["processed_at", *needed], "order_lines")
-    lines = with_parsed(order_lines, order_day=day_of("processed_at"))
+    lines = with_computed(order_lines, order_day=day_of("processed_at"))
     return lines.where(F.isnotnull("order_day") if days is None else is_one_of("order_day", days))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.json_values import json_at, json_list
 from stallwise.functions.numbers import or_zero
-from stallwise.operators.columns import with_parsed
+from stallwise.operators.columns import with_computed
 from stallwise.operators.dedup import last_per_key
 from stallwise.plans.catalog.products import SIZES, box_litres
 from stallwise.plans.stock.levels import marketplace_totals
@@ -60,5 +60,5 @@ def product_sizes(responses: DataFrame) -> DataFrame:
 
 def _typed_entries(responses: DataFrame, kind: str, path: str, row_type: str) -> DataFrame:
     rows = entries(of_kind(responses, kind), json_list("doc", path))
-    typed = with_parsed(rows, entry=json_at("entry", as_type=row_type))
+    typed = with_computed(rows, entry=json_at("entry", as_type=row_type))
     return typed.select("entry.*", *ENTRY_ORDER).where("sku IS NOT NULL")

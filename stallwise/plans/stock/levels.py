@@ -22,7 +22,7 @@ from stallwise.operators.columns import (
     require_columns,
     row_sum,
     running_totals,
-    with_parsed,
+    with_computed,
 )
 from stallwise.operators.days import Days, for_each_day
 from stallwise.plans.catalog.products import product_details
@@ -61,7 +61,7 @@ def supply_stock(stage_stock: DataFrame) -> DataFrame:
     Goods that have left the country are counted in whole units per record.
     """
     require_columns(stage_stock, ["stage", "fnsku", "channel", "qty"], "stage_stock")
-    records = with_parsed(
+    records = with_computed(
         stage_stock, product_id=barcode_product_id("fnsku"), qty=plain_number("qty")
     )
     shipped = {"overseas": "stage = 'overseas'"} | {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwise.errors import InputError
 from stallwise.functions.numbers import money_sum, plain_number
 from stallwise.functions.text import empty_to_null, trimmed
-from stallwise.operators.columns import unnest, with_parsed
+from stallwise.operators.columns import unnest, with_computed
 from stallwise.operators.pivot_layout import MOST_COLUMNS
 from stallwise.operators.small import settings_rows
 from stallwise.plans.uploads import formats
@@ -40,9 +40,9 @@ def upload_tables(files: DataFrame, retry_separators: bool = False) -> DataFrame
     header_cells = formats.record_cells(
         F.when(is_workbook, empty_to_null(header)).otherwise(header)
     )
-    headed = with_parsed(split, column_names=F.transform(header_cells, _column_name))
+    headed = with_computed(split, column_names=F.transform(header_cells, _column_name))
     rows = F.transform(delimited.body_records(), _clean_row)
-    tables = with_parsed(headed, rows=F.filter(rows, lambda row: F.exists(row, F.isnotnull)))
+    tables = with_computed(headed, rows=F.filter(rows, lambda row: F.exists(row, F.isnotnull)))
     problem = """
         CASE WHEN length(file_bytes) = 0 THEN 'empty file'
              WHEN text IS NULL THEN coalesce(book.problem, 'unsupported file type')
@@ -61,7 +61,7 @@ def cells_of(tables: DataFrame) -> DataFrame:
 def named_columns(tables: DataFrame, names: list[str]) -> DataFrame:
     """The rows of all uploads that have the named columns; of equal names, the leftmost."""
     places = F.transform(F.lit(names), lambda name: F.array_position("column_names", name))
-    fitting = with_parsed(tables, places=places).where("NOT array_contains(places, 0)")
+    fitting = with_computed(tables, places=places).where("NOT array_contains(places, 0)")
     cells = [F.expr(f"row[int(places[{n}]) - 1]").alias(name) for n, name in enumerate(names)]
     return unnest(fitting, "rows", "row_no", "row").select(*FILE_KEY, "row_no", *cells)
 
@@ -86,7 +86,7 @@ def ingest_uploads(
 
 def column_types(cells: DataFrame) -> DataFrame:
     """Per upload and column: number if any cell is one, and what converting it would lose."""
-    numbers = with_parsed(cells, number=plain_number("cell_text"))
+    numbers = with_computed(cells, number=plain_number("cell_text"))
     columns = numbers.groupBy(*FILE_KEY, "col_no", "column_name").agg(
         F.expr("count(cell_text) AS filled_cells"),
         F.expr("count(number) AS numbers"),
@@ -128,7 +128,7 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     """Per workbook among the files: its ``problem``, or its chosen tab as ``text``."""
     books = files.where(has_ending("xlsx"))
     problem = "IF(length(file_bytes) = 0, 'empty file', book.problem) AS problem"
-    opened = with_parsed(books, book=_workbook(F.lit(True)))
+    opened = with_computed(books, book=_workbook(F.lit(True)))
     return opened.selectExpr(*FILE_KEY, problem, "book.text")
 
 

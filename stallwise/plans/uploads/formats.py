@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import trimmed
-from stallwise.operators.columns import unnest, with_parsed
+from stallwise.operators.columns import unnest, with_computed
 from stallwise.sources import delimited
 from stallwise.sources.decoding import decoded_text
 from stallwise.sources.files import FILE_KEY, has_ending
@@ -41,11 +41,11 @@ def with_format(files: DataFrame) -> DataFrame:
     ending has the last word on tabs. Files of other types get no text.
     """
     text_bytes = F.when(has_ending(*TEXT_ENDINGS), F.col("file_bytes"))
-    decoded = with_parsed(files, decoded=decoded_text(text_bytes))
+    decoded = with_computed(files, decoded=decoded_text(text_bytes))
     first_lines = F.transform(F.slice(F.split("decoded.head", "\n"), 1, SCORED_LINES), trimmed)
-    lined = with_parsed(decoded, lines=F.array_remove(first_lines, ""))
+    lined = with_computed(decoded, lines=F.array_remove(first_lines, ""))
     scores = F.transform(F.lit(list(SEPARATORS.values())), _score)
-    scored = with_parsed(lined, scores=scores).withColumn("best_score", F.array_max("scores"))
+    scored = with_computed(lined, scores=scores).withColumn("best_score", F.array_max("scores"))
     place = F.expr(f"IF(best_score < {LEAST_SCORE}, 1, int(array_position(scores, best_score)))")
     winner = F.try_element_at(F.lit(list(SEPARATORS)), place)
     separator = (
@@ -69,10 +69,10 @@ def with_records(texts: DataFrame) -> DataFrame:
     """
     separator = F.col("separator")
     marked = texts.withColumn("separator", separator_of("separator_name"))
-    quoted = with_parsed(marked, records=delimited.records("text", separator))
+    quoted = with_computed(marked, records=delimited.records("text", separator))
     judged = quoted.withColumn("quoting", delimited.all_well_quoted("records", separator))
     records = F.when(F.col("quoting"), F.col("records")).otherwise(delimited.lines("text"))
-    return with_parsed(judged, records=records)
+    return with_computed(judged, records=records)
 
 
 def record_cells(record: Column) -> Column:
@@ -90,7 +90,7 @@ def working_separators(files: DataFrame) -> DataFrame:
     attempts = with_records(
         unnest(detected.drop("separator_name"), "candidates", "attempt", "separator_name")
     )
-    measured = with_parsed(
+    measured = with_computed(
         attempts,
         width=F.array_size(record_cells(delimited.header_record())),
         widths=F.transform(delimited.body_records(), lambda row: F.array_size(record_cells(row))),
@@ -104,7 +104,7 @@ def working_separators(files: DataFrame) -> DataFrame:
                   bigint(size(array_remove(widths, width))) AS ragged_rows,
                   NOT quoting AS quotes_ignored),
            NULL)"""
-    outcomes = with_parsed(measured, outcome=F.expr(outcome))
+    outcomes = with_computed(measured, outcome=F.expr(outcome))
     first = outcomes.groupBy(*FILE_KEY).agg(F.min("outcome").alias("outcome"))
     return first.select(*FILE_KEY, "outcome.*").drop("attempt")
 

@@ -12,12 +12,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwise.errors import InputError
 from stallwise.functions import ColumnOrName
 from stallwise.functions.dates import iso_day
 from stallwise.operators.columns import quoted
 from stallwise.operators.dedup import first_per_key
+from stallwise.operators.small import local_frame
 from stallwise.sinks.commits import finished_commits, next_commit, require_target
 from stallwise.workspace import matching_paths
 
@@ -82,15 +84,19 @@ class PeriodTable:
             if not folders:
                 raise InputError(f"no table has been written at {self.path}")
             like = self.spark.read.parquet(folders[-1][1])
-        rows = self.spark.read.schema(like.schema).parquet(*chosen)
-        # A frame that is visibly empty lets the optimiser drop the joins and unions with it.
-        return rows if chosen else rows.where("false")
+        return self._scan(chosen, like.schema)
 
     def notes(self, name: str, schema: str) -> DataFrame:
         """The rows that finished writes have filed under ``name``."""
         filed = set(matching_paths(self.spark, f"{self.path}/commit=*/_notes/{name}"))
         wanted = [f"{commit}/_notes/{name}" for commit in finished_commits(self.spark, self.path)]
-        return self.spark.read.schema(schema).parquet(*[path for path in wanted if path in filed])
+        return self._scan([path for path in wanted if path in filed], schema)
+
+    def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+        """Without folders the frame is visibly empty, so Spark drops joins and unions with it."""
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, notes: Mapping[str, DataFrame] | None) -> None:
         """Write the notes, then the rows. Both become visible together, with the last marker."""
@@ -101,8 +107,7 @@ class PeriodTable:
         placed.write.mode("append").partitionBy(PERIOD).parquet(commit)
         if not self.exists():
             # A partitioned write of no rows leaves no file that records the columns.
-            no_rows = self.spark.read.schema(rows.schema).parquet()
-            no_rows.write.parquet(f"{commit}/{PERIOD}={UNDATED}")
+            self._scan([], rows.schema).write.parquet(f"{commit}/{PERIOD}={UNDATED}")
 
     def _period(self) -> Column:
         if self._day is None:

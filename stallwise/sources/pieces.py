@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stallwise.operators.columns import with_parsed
+from stallwise.operators.columns import with_computed
 from stallwise.sources import delimited
 from stallwise.workspace import checkpoint
 
@@ -49,7 +49,7 @@ def cut_into_pieces(
         .when(F.expr("starts_inside = 1"), F.length(delimited.first_record(_reopened(), mark)) - 1)
         .otherwise(0)
     )
-    fragments = with_parsed(placed.where("problem IS NULL OR chunk_no = 1"), cut=cut).selectExpr(
+    fragments = with_computed(placed.where("problem IS NULL OR chunk_no = 1"), cut=cut).selectExpr(
         *file,
         "problem",
         "chunk_no",
@@ -74,7 +74,7 @@ def _summaries(chunks: DataFrame, mark: Column) -> DataFrame:
         return F.when(is_outside, 0).when(is_inside, 1)
 
     opening = rf"substring_index(text, '\n', start_row + {HEADER_LINE_BREAKS})"
-    return with_parsed(
+    return with_computed(
         chunks,
         from_outside=ending(F.col("text")),
         from_inside=ending(_reopened()),

@@ -89,6 +89,11 @@ def test_speed_can_be_pooled_or_kept_per_seller_code(table):
         speed.summarise_sales(lines, ["2025-09-31"])
 
 
+def test_fractional_units_add_up_to_whole_ones(table):
+    lines = table("order_lines", *[line("1", qty="0.1")] * 10).coalesce(1)
+    assert speed.peak_sales(lines, NEW_DAY).first().max_daily_sales == 1
+
+
 def test_cover_is_cut_before_it_is_added(spark):
     schema = "daily_sales int, shelf_qty int, inbound_qty int, fast_qty int, local_qty double"
     cover = levels.with_cover_days(

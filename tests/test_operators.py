@@ -170,7 +170,7 @@ def test_side_by_side_join_keeps_both_keys(spark):
 def test_lookback_against_plain_loops(spark, targets):
     chance = random.Random(3)
     rows = [
-        (chance.choice(["a", "b", None]), chance.choice(AUGUST), chance.randint(-3, 9))
+        (chance.choice(["a", "b", None]), chance.choice(AUGUST), chance.randint(-30, 90) / 10)
         for _ in range(40)
     ]
     expected = []
@@ -182,11 +182,11 @@ def test_lookback_against_plain_loops(spark, targets):
             ]
             ahead, past = by_age[:2], by_age[2:]
             if any(past[:4]):
-                sums = [sum(map(sum, part)) for part in (past[:1], past[:4], ahead)]
+                sums = [sum(map(sum, part), 0.0) for part in (past[:1], past[:4], ahead)]
                 expected.append(
                     (key, target, *sums[:2], max(sum(day) for day in past if day), sums[2])
                 )
-    frame = local_frame(spark, rows, "key string, day date, value bigint")
+    frame = local_frame(spark, rows, "key string, day date, value double")
     assert_same_rows(
         Lookback([1, 4], peak_days=6, days_ahead=2).measure(frame, ["key"], targets), expected
     )
