@@ -16,10 +16,17 @@ from stallwise.functions.text import empty_to_null
 from stallwise.operators.columns import named
 from stallwise.operators.days import ALL_DAYS, DaySelection, dealt_day
 from stallwise.operators.dedup import last_per_key
-from stallwise.operators.joins import lookup
+from stallwise.operators.joins import Salting, lookup
 from stallwise.operators.merge import FieldMerge, effect_totals
 from stallwise.sinks.tables import SnapshotTable
-from stallwise.sources.responses import ENTRY_ORDER, FAILURES, entries, of_kind, unreadable
+from stallwise.sources.responses import (
+    ENTRY_ORDER,
+    FAILURES,
+    entries,
+    of_kind,
+    to_unpack,
+    unreadable,
+)
 from stallwise.workspace import checkpoint
 
 ACTIVE_STATES = ("RUNNING", "PAUSED")
@@ -86,7 +93,7 @@ def select_campaigns(
     return campaigns.where(F.col("campaign_state").isin(*states)) if states else campaigns
 
 
-def report_rows(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def report_rows(responses: DataFrame) -> DataFrame:
     """The rows of all campaign reports as ``entry``, each with a ``stat_date``.
 
     Reports come under the campaign's id or at the top. They list their rows by day, but do not
@@ -94,8 +101,8 @@ def report_rows(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     own = json_list(F.try_element_at(json_object("doc"), "subject"), "report.rows")
     items = F.when(F.array_size(own) > 0, own).otherwise(json_list("doc", "report.rows"))
-    reports = of_kind(responses, "campaign_report")
-    rows = entries(reports, items, ["subject", "date_from", "date_to", *keep])
+    reports = to_unpack(responses, "campaign_report")
+    rows = entries(reports, items, ["subject", "date_from", "date_to"])
     given = empty_to_null(json_text("entry", "date"))
     dealt = iso_day(dealt_day(*map(F.col, ["row_no", "row_count", "date_from", "date_to"])))
     return rows.withColumns(
@@ -108,17 +115,17 @@ def report_rows(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def report_patches(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The report rows of the given campaigns, in the columns of the campaign report table."""
-    reports = of_kind(responses, "campaign_report").withColumn("campaign_id", F.col("subject"))
-    described = lookup(reports, campaigns, "campaign_id", ["response_id"], "inner")
-    values = {
-        "sku": json_text("entry", "sku"),
-        "title_item": json_text("entry", "title", "search_query"),
-        **{name: F.get("numbers", place) for place, name in enumerate(REPORT_NUMBERS)},
-    }
-    values["dedup_md5"] = run_on_hash([values.get(key, key) for key in KEYS])
-    rows = report_rows(described, ["campaign_id", *DETAILS])
-    read = rows.withColumn("numbers", json_numbers("entry", REPORT_NUMBERS.values()))
-    return LAYOUT.patches(read, ENTRY_ORDER, values)
+    cells = named(
+        campaign_id=F.col("subject"),
+        sku=json_text("entry", "sku"),
+        title_item=json_text("entry", "title", "search_query"),
+        numbers=json_numbers("entry", REPORT_NUMBERS.values()),
+    )
+    rows = report_rows(responses).select(*ENTRY_ORDER, "stat_date", *cells)
+    salting = Salting.measure(of_kind(responses, "campaign_report"), "subject")
+    described = lookup(rows, campaigns, "campaign_id", ENTRY_ORDER, "inner", salting)
+    values = {name: F.get("numbers", place) for place, name in enumerate(REPORT_NUMBERS)}
+    return LAYOUT.patches(described, ENTRY_ORDER, values | {"dedup_md5": run_on_hash(KEYS)})
 
 
 def campaign_report_table(spark: SparkSession, path: str) -> SnapshotTable:

@@ -24,7 +24,14 @@ from stallwise.operators.dedup import last_per_key
 from stallwise.operators.merge import SET_BY, FieldMerge, effect_totals
 from stallwise.operators.small import local_frame
 from stallwise.sinks.tables import SnapshotTable
-from stallwise.sources.responses import ENTRY_ORDER, FAILURES, entries, of_kind, unreadable
+from stallwise.sources.responses import (
+    ENTRY_ORDER,
+    FAILURES,
+    entries,
+    of_kind,
+    to_unpack,
+    unreadable,
+)
 from stallwise.workspace import checkpoint
 
 # Columns and the JSON keys that fill them. Texts come under either of two spellings.
@@ -90,7 +97,7 @@ def reports_of(responses: DataFrame, days: Sequence[date] | None = None) -> Data
 def report_rows(responses: DataFrame) -> DataFrame:
     """The rows of all product reports as ``entry``, from ``rows`` or else ``report.rows``."""
     items = F.coalesce(json_list("doc", "rows"), json_list("doc", "report.rows"))
-    return entries(of_kind(responses, "product_report"), items, ["date_from"])
+    return entries(to_unpack(responses, "product_report"), items, ["date_from"])
 
 
 def report_patches(reports: DataFrame, layout: FieldMerge = LAYOUT) -> DataFrame:

@@ -37,7 +37,7 @@ class Imported:
     table: AppendTable
     counts: InsertCounts
     rejected: DataFrame
-    rows_read: DataFrame
+    rows: DataFrame
 
 
 def export_table(spark: SparkSession, path: str, layout: ExportLayout) -> AppendTable:

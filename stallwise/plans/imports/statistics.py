@@ -55,7 +55,7 @@ def reload_totals(imported: Imported, layout: ExportLayout) -> DataFrame:
     ``name_chars`` adds up the item names' lengths, where quotes and line breaks would get lost.
     """
     day = day_of(layout.day_column).alias("day")
-    read = imported.rows_read.where("row_no IS NOT NULL").select(
+    read = imported.rows.where("row_no IS NOT NULL").select(
         day, "item_name", F.lit(True).alias("is_read")
     )
     stored = imported_rows(imported.table).select(day, F.lit(None), F.lit(False))

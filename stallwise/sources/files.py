@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import extracted, matches, replaced
+from stallwise.operators.partitions import spread
 from stallwise.operators.small import local_frame
 from stallwise.sources.pieces import LINES_PER_PIECE, cut_into_pieces
+from stallwise.workspace import listed_files
 
 FILE_KEY = ("file_id", "file_name")
 REJECTED = "rejected"
@@ -52,14 +54,16 @@ def read_folder(
     )
     cores = spark.sparkContext.defaultParallelism
     sizes = scan.selectExpr("length", f"{is_large} AS is_large").coalesce(cores)
-    scanned, large, whole_bytes = sizes.selectExpr(
-        "count(*)", "count_if(is_large)", "coalesce(sum(IF(is_large, 0, length)), 0)"
+    scanned, large, longest = sizes.selectExpr(
+        "count(*)", "count_if(is_large)", "coalesce(max(IF(is_large, 0, length)), 0)"
     ).first()
 
     files = _contents(scan.where(f"NOT ({is_large})"))
-    if scanned < len(listed := scan.inputFiles()):
+    if scanned < len(listed := listed_files(scan)):
         files = files.unionByName(_empty_files(scan, listed), allowMissingColumns=True)
-    files = _described(files.coalesce(max(cores, whole_bytes // bytes_per_task)), sheet, start_row)
+    # Spark gives a task at most 32 files, however tiny. Pack more where even the longest allow it.
+    tasks = max(cores, scanned * longest // bytes_per_task)
+    files = _described(files.coalesce(tasks), sheet, start_row)
     if not large:
         return files
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
@@ -83,8 +87,8 @@ def watch_folder(
 
 
 def files_of_kind(export_files: DataFrame, *kinds: str) -> DataFrame:
-    """The files of the given kinds in the ``export_files`` table."""
-    return export_files.where(F.col("kind").isin(*kinds))
+    """The files of the given kinds in the ``export_files`` table, spread over the cores."""
+    return spread(export_files.where(F.col("kind").isin(*kinds)), "file_id")
 
 
 def has_ending(*endings: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.operators.columns import require_columns, unnest
+from stallwise.operators.partitions import spread
 
 # Later answers, and later entries within one, sort last.
 ENTRY_ORDER = ("response_id", "row_no")
@@ -25,6 +26,11 @@ def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
     return responses.where(F.col("kind").isin(*kinds))
 
 
+def to_unpack(responses: DataFrame, kind: str) -> DataFrame:
+    """The responses of a kind that holds many rows each, spread over the cores."""
+    return spread(of_kind(responses, kind), "response_id")
+
+
 def unreadable(responses: DataFrame) -> DataFrame:
     """The responses whose body cannot be read, with the reason."""
     reason = "IF(body IS NULL, 'no body', 'not valid JSON') AS reason"

@@ -40,6 +40,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The same as ``scan.inputFiles()``, in one call to the JVM instead of one per file."""
+    names = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return [uri for uri in names.mkString(" ").split(" ") if uri]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

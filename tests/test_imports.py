@@ -110,7 +110,7 @@ def test_a_rebuilt_table_holds_the_same_cells_and_serves_the_reports(spark, roug
     history = loading.write_export(lines, f"{tmp_path}/history", ORDERS)
     imported = loading.import_orders(spark, history, f"{tmp_path}/order_lines")
     cells = [[cell or None for cell in row] for row in rows_of(lines.select(*ORDERS.aliases))]
-    assert_same_rows(imported.rows_read.select(*ORDERS.aliases), cells)
+    assert_same_rows(imported.rows.select(*ORDERS.aliases), cells)
     assert imported.counts.inserted == lines.select(ORDERS.row_hash()).distinct().count()
     assert sales_windows(spark, str(tmp_path)).count() > 100
 
