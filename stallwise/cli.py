@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
@@ -24,6 +25,7 @@ from stallwise.plans.ads import campaigns, product_reports, totals
 from stallwise.plans.finance import close
 from stallwise.plans.finance.economics import CostRules
 from stallwise.plans.imports import loading
+from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
 from stallwise.plans.logistics import costs
 from stallwise.plans.logistics.tariff import MODES, Tariff
 from stallwise.plans.sheets.records import load_sheets
@@ -36,9 +38,21 @@ from stallwise.sinks.tables import PeriodTable
 from stallwise.sources.files import REJECTED, REJECTED_SCHEMA
 from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA
 from stallwise.sources.tables import SellerData
+from stallwise.streaming import ingest
+from stallwise.streaming.matching import match_accruals
+from stallwise.streaming.runs import StreamRun
+from stallwise.streaming.sales import track_daily_sales
 
 Job = Callable[[SellerData, argparse.Namespace], None]
 
+STREAMS = {
+    "order-files": partial(ingest.ingest_export_files, layout=ORDERS),
+    "accrual-files": partial(ingest.ingest_export_files, layout=ACCRUALS),
+    "order-lines": ingest.ingest_order_lines,
+    "product-reports": ingest.upsert_product_reports,
+    "daily-sales": track_daily_sales,
+}
+
 OPTIONS = {
     "--data": {"required": True, "help": "folder with the seller's tables"},
     "--source": {"required": True, "help": "folder with the received files"},
@@ -63,6 +77,10 @@ OPTIONS = {
     "--table": {"required": True, "help": "name of the table to read"},
     "--spec": {"required": True, "type": Path, "help": "JSON file with a saved pivot layout"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
+    "--accruals": {"required": True, "help": "folder in which accruals arrive"},
+    "--progress": {"required": True, "help": "folder in which the stream saves its progress"},
+    "--every": {"help": "keep running and look so often, such as '5 minutes'"},
+    "stream": {"choices": tuple(STREAMS)},
     "name": {"nargs": "?", "help": "the query (default: list them)"},
 }
 
@@ -179,6 +197,20 @@ def daily_close(data: SellerData, args: argparse.Namespace) -> None:
         )
 
 
+@job("stream", "--source", "--target", "--progress", "--every")
+def watch(data: SellerData, args: argparse.Namespace) -> None:
+    """Load what arrives in a folder, resuming from the saved progress."""
+    run = StreamRun(args.progress, args.every)
+    STREAMS[args.stream](data.spark, args.source, args.target, run).awaitTermination()
+
+
+@job("--source", "--accruals", "--target", "--progress", "--every")
+def watch_deliveries(data: SellerData, args: argparse.Namespace) -> None:
+    """Match arriving order lines with their arriving delivery accruals."""
+    run = StreamRun(args.progress, args.every)
+    match_accruals(data.spark, args.source, args.accruals, args.target, run).awaitTermination()
+
+
 @job("name", "--data", "--output")
 def query(data: SellerData, args: argparse.Namespace) -> None:
     """Run a ready-made query with its standard settings."""

@@ -25,7 +25,7 @@ def learned_window_weights(
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, last_day: Day = "2025-09-07") -> DataFrame:
-    """Each product's forecast for the week after ``last_day``, beside what really sold."""
+    """Each product's forecast for the week after the last day, beside what really sold."""
     lines, path = read_table(spark, data_dir, "order_lines"), new_folder(spark, "demand-model")
     save_weights(spark, demand.train_forecast(lines, last_day), path)
     return demand.forecast_week(lines, last_day, load_weights(spark, path))

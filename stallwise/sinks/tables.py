@@ -87,10 +87,10 @@ class PeriodTable:
         return self._scan(chosen, like.schema)
 
     def notes(self, name: str, schema: str) -> DataFrame:
-        """The rows that finished writes have filed under ``name``."""
+        """The distinct rows that finished writes have filed under ``name``."""
         filed = set(matching_paths(self.spark, f"{self.path}/commit=*/_notes/{name}"))
         wanted = [f"{commit}/_notes/{name}" for commit in finished_commits(self.spark, self.path)]
-        return self._scan([path for path in wanted if path in filed], schema)
+        return self._scan([path for path in wanted if path in filed], schema).distinct()
 
     def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
         """Without folders the frame is visibly empty, so Spark drops joins and unions with it."""

@@ -11,10 +11,13 @@ in milliseconds. The two subfolders are optional and percent-encoded, as Spark's
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import extracted, matches, replaced
+from stallwise.operators.columns import sql_text
 from stallwise.operators.partitions import spread
 from stallwise.operators.small import local_frame
 from stallwise.sources.pieces import LINES_PER_PIECE, cut_into_pieces
@@ -38,35 +41,37 @@ def read_folder(
     sheet: str | int | None = None,
     start_row: int = 1,
     cut_on: str | None = None,
+    only: Sequence[str] | None = None,
     bytes_per_task: int = BYTES_PER_TASK,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
-    """All files under a folder. ``sheet`` and ``start_row`` apply where a path names none.
+    """The files under a folder. ``sheet`` and ``start_row`` apply where a path names none.
 
     If the text files are known to be UTF-8 with the separator ``cut_on``, the large ones come in
     several rows, told apart by ``piece``; see :mod:`stallwise.sources.pieces`. Otherwise a file
-    is one row, which limits it to 2 GB.
+    is one row, which limits it to 2 GB. Of the files that have any bytes, ``only`` picks some by
+    the URIs that :func:`watch_folder` gives.
     """
-    scan = spark.read.load(folder, **_SCAN_OPTIONS)
+    uris = ", ".join(map(sql_text, only or [""]))
+    is_wanted = "true" if only is None else f"_metadata.file_path IN ({uris})"
     is_large = (
         f"{cut_on is not None} AND _metadata.file_size > {bytes_per_task}"
         " AND NOT _metadata.file_name ILIKE '%.xlsx'"
     )
-    cores = spark.sparkContext.defaultParallelism
-    sizes = scan.selectExpr("length", f"{is_large} AS is_large").coalesce(cores)
-    scanned, large, longest = sizes.selectExpr(
-        "count(*)", "count_if(is_large)", "coalesce(max(IF(is_large, 0, length)), 0)"
-    ).first()
+    to_cut, to_take_whole = f"{is_wanted} AND {is_large}", f"{is_wanted} AND NOT ({is_large})"
+    scan, cores = spark.read.load(folder, **_SCAN_OPTIONS), spark.sparkContext.defaultParallelism
+    sizes = scan.selectExpr(f"{to_cut} AS cut", f"IF({to_take_whole}, length, NULL) AS whole")
+    totals = ["count(*)", "count_if(cut)", "coalesce(count(whole) * max(whole), 0)"]
+    scanned, cut_files, most_bytes = sizes.coalesce(cores).selectExpr(*totals).first()
 
-    files = _contents(scan.where(f"NOT ({is_large})"))
+    files = _contents(scan.where(to_take_whole))
     if scanned < len(listed := listed_files(scan)):
         files = files.unionByName(_empty_files(scan, listed), allowMissingColumns=True)
     # Spark gives a task at most 32 files, however tiny. Pack more where even the longest allow it.
-    tasks = max(cores, scanned * longest // bytes_per_task)
-    files = _described(files.coalesce(tasks), sheet, start_row)
-    if not large:
+    files = _described(files.coalesce(max(cores, most_bytes // bytes_per_task)), sheet, start_row)
+    if not cut_files:
         return files
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(to_cut)
     lines = text.selectExpr(*_ORIGIN, "_metadata.file_block_start AS offset", "value AS line")
     pieces = cut_into_pieces(
         lines, ["uri", "modified"], _start_row(start_row), cut_on, lines_per_piece
@@ -74,16 +79,10 @@ def read_folder(
     return files.unionByName(_described(pieces, sheet, start_row), allowMissingColumns=True)
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    sheet: str | int | None = None,
-    start_row: int = 1,
-    **options: str | int,
-) -> DataFrame:
-    """The files that arrive under a folder, as a stream. Spark skips files of no bytes."""
-    scan = spark.readStream.load(folder, **_SCAN_OPTIONS, **options)
-    return _described(_contents(scan), sheet, start_row)
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``uri`` of each file that arrives under a folder. No file is opened."""
+    scan = spark.readStream.load(folder, maxFilesPerTrigger=files_per_batch, **_SCAN_OPTIONS)
+    return scan.selectExpr(*_ORIGIN).select("uri")
 
 
 def files_of_kind(export_files: DataFrame, *kinds: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.plans.ads.product_reports import load_product_reports
 from stallwise.plans.imports import loading
-from stallwise.plans.imports.layouts import ORDERS, ExportLayout
+from stallwise.plans.imports.layouts import ORDERS, SEPARATOR, ExportLayout
 from stallwise.plans.imports.parsing import ROW_HASH
-from stallwise.sources.files import watch_folder
+from stallwise.sources.files import read_folder, watch_folder
 from stallwise.streaming.runs import StreamRun
 
 
@@ -40,9 +40,18 @@ def ingest_export_files(
     days: DaySelection = ALL_DAYS,
     sheet: str | int | None = None,
 ) -> StreamingQuery:
-    """Import export files as they arrive. Rejected ones go to the table's ``rejected`` notes."""
-    files = watch_folder(spark, source, sheet, **run.source_options)
-    return run.each_batch(files, lambda batch: loading.import_files(batch, target, layout, days))
+    """Import export files as they arrive. Rejected ones go to the table's ``rejected`` notes.
+
+    The stream only announces the new files, at most ``files_per_batch`` at a time. They are then
+    read like any folder, so a large one is cut into pieces too.
+    """
+
+    def load(batch: DataFrame) -> None:
+        arrived = [row.uri for row in batch.collect()]
+        files = read_folder(batch.sparkSession, source, sheet, cut_on=SEPARATOR, only=arrived)
+        loading.import_files(files, target, layout, days)
+
+    return run.each_batch(watch_folder(spark, source, run.files_per_batch), load)
 
 
 def upsert_product_reports(

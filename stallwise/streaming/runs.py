@@ -25,18 +25,13 @@ class StreamRun:
 
     progress: str
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     state_partitions: int | None = None
 
-    @property
-    def source_options(self) -> dict[str, int]:
-        """The options for a file source."""
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-
     def watch_table(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
         """The Parquet files that arrive in a folder, with the declared schema of ``table``."""
         reader = spark.readStream.schema(SCHEMAS[table])
-        return reader.options(**self.source_options).parquet(folder)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(folder)
 
     def each_batch(
         self, stream: DataFrame, load: Callable[[DataFrame], object], mode: str = "append"

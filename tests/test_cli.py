@@ -51,6 +51,14 @@ def test_jobs_on_folders(run, small_dir, tmp_path, kind):
     assert list(tmp_path.glob("out/*/stored_period=*/*.parquet"))
 
 
+def test_a_watch_without_an_interval_works_off_the_folder(run, small_dir, tmp_path):
+    write_files(tmp_path / "in", stored_rows(small_dir, "export_files", kind="orders"))
+    for _ in range(2):
+        status, _ = run("watch order-files --source TMP/in --target TMP/out --progress TMP/saved")
+        assert status == 0
+    assert len(list(tmp_path.glob("out/*/_SUCCESS"))) == 1
+
+
 def test_queries_are_listed_and_run(spark, run, tmp_path):
     assert "sales_windows" in run("query --data DATA")[1]
     assert run("query top_peak_product --data DATA --output TMP/out")[0] == 0

@@ -67,14 +67,16 @@ def test_a_running_file_stream_outlives_rejected_files(spark, places, tmp_path):
     (inbox / "1_a.csv").write_bytes(delimited_file([header, first]))
     # The damaged workbook is made up.
     (inbox / "2_b.xlsx").write_bytes(b"not a workbook")
-    (inbox / "3_c.xlsx").write_bytes(workbook(Tab=[header, first, second]))
+    (inbox / "3_it's c%.xlsx").write_bytes(workbook(Tab=[header, first, second]))
+    (inbox / "4_d.csv").touch()
     stream = ingest.ingest_export_files(spark, str(inbox), target, run, ACCRUALS)
     stream.processAllAvailable()
     assert stream.isActive
     stream.stop()
     stored = export_table(spark, target, ACCRUALS)
     assert_same_rows(stored.read().select("shipment_or_service"), [("s1",), ("s2",)])
-    assert rows_of(stored.notes(REJECTED, REJECTED_SCHEMA).drop("problem")) == [(2, "b.xlsx")]
+    rejected = stored.notes(REJECTED, REJECTED_SCHEMA).drop("problem")
+    assert_same_rows(rejected, [(2, "b.xlsx"), (4, "d.csv")])
 
 
 def test_an_older_report_in_a_later_batch_only_fills_gaps(spark, table, places):
