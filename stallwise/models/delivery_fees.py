@@ -19,7 +19,7 @@ from stallwise.functions.text import is_filled
 from stallwise.models.linear import Weights, least_squares, weighted_sum
 from stallwise.operators.days import Day, parse_day
 from stallwise.operators.dedup import first_per_key
-from stallwise.operators.joins import Salting, lookup
+from stallwise.operators.joins import Salting, lookup, short_lookup
 from stallwise.plans.catalog.products import DEFAULT_LITRES, product_details
 from stallwise.plans.logistics.accruals import accrued_by_shipment
 from stallwise.plans.logistics.hours import hand_kept_hours
@@ -42,9 +42,8 @@ def _curve(prefix: str, column: str, knots: tuple[int, ...], times: str = "1") -
     return {prefix: times, **bends}
 
 
-_BASE = _curve("base", "litres", LITRE_KNOTS) | _curve(
-    "change", "litres", LITRE_KNOTS, "int(is_new)"
-)
+_CHANGE = _curve("change", "litres", LITRE_KNOTS, "int(is_new)")
+_BASE = _curve("base", "litres", LITRE_KNOTS) | _CHANGE
 _FACTOR = _curve("factor", "day_hours", HOUR_KNOTS)
 _SHARE = _curve("share", "day_hours", HOUR_KNOTS, "amount / 1000")
 
@@ -63,9 +62,9 @@ def single_line_shipments(data: SellerData, new_from: Day = Tariff.new_from) ->
     sizes = product_details(data["products"], ["litres"])
     hours = hand_kept_hours(data["delivery_hours"]).withColumnRenamed("hours_day", "order_day")
     salting = Salting.measure(data["order_lines"], "product_id")
+    sized = lookup(labelled, sizes, "product_id", ["line_id"], salting=salting)
     return (
-        lookup(labelled, sizes, "product_id", ["line_id"], salting=salting)
-        .join(hours, "order_day", "left")
+        short_lookup(sized, hours, "order_day", ["line_id"])
         .fillna({"litres": DEFAULT_LITRES, "day_hours": USUAL_HOURS})
         .withColumn("amount", unsigned_number("shipped_amount"))
         .selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,8 +26,8 @@ SKETCHED_KEYS = 6_000
 MOST_BROADCAST_ROWS = 10_000
 
 # Words in a column name that mark it as a day or as a product id.
-DAY_WORDS = ("date", "day", "日期")
-ID_WORDS = ("sku", "id")
+DAY_WORDS = {"date", "day", "日期"}
+ID_WORDS = {"sku", "id"}
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,21 @@ def lookup(
     return scattered.join(salting.replicate(dimension, key), [key, SALT], how).drop(SALT)
 
 
+def short_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    most: int = MOST_BROADCAST_ROWS,
+) -> DataFrame:
+    """A left :func:`lookup` in a list that is usually short, and is broadcast if it is."""
+    rows = rows_if_few(dimension, most)
+    if rows is None:
+        return lookup(facts, dimension, key, spread_by)
+    known = local_frame(facts.sparkSession, rows, dimension.schema)
+    return facts.join(F.broadcast(known), key, "left")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -148,7 +164,7 @@ def with_clean_keys(
         fields = [frame.schema[name] for name in candidates if name in frame.columns]
         if not fields:
             raise MissingColumns(f"the source of {key}", candidates)
-        names = [key, *candidates]
+        names = [*candidates, key]
         override = next((overrides[name] for name in names if name in overrides), None)
         value = F.lit(None)
         for field in reversed(fields):
@@ -176,8 +192,8 @@ def join_on_clean_keys(
 
 
 def _clean_by_name(cell: Column, kind: T.DataType, names: Sequence[str]) -> Column:
-    hints = " ".join(names).lower()
-    if any(word in hints for word in DAY_WORDS):
+    words = set(re.split(r"[\W_]+", " ".join(names).lower()))
+    if words & DAY_WORDS:
         return epoch_day(cell) if isinstance(kind, T.NumericType) else any_day(cell.cast("string"))
-    clean = clean_id if any(word in hints for word in ID_WORDS) else clean_text
+    clean = clean_id if words & ID_WORDS else clean_text
     return clean(cell.cast("string"))

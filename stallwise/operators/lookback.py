@@ -99,4 +99,5 @@ class Lookback:
 
 def _total(value: str) -> str:
     """A sum to nine decimals: ten times 0.1 must not end just below 1 and then be cut to 0."""
-    return f"rint(sum({value}) * 1e9) / 1e9"
+    total = f"sum({value})"
+    return f"rint({total}) + rint(({total} - rint({total})) * 1e9) / 1e9"

@@ -95,6 +95,5 @@ def reconcile_shipments(order_lines: DataFrame, accruals: DataFrame) -> DataFram
         CASE WHEN line_count = 0 THEN 'unknown_shipment'
              WHEN live_lines > 0 THEN IF(accrual_count > 0, 'matched', 'not_accrued')
              ELSE IF(accrual_count > 0, 'cancelled_but_accrued', 'cancelled') END"""
-    return ordered.join(booked, "shipment_no", "full").fillna(0).withColumn(
-        "outcome", F.expr(outcome)
-    )
+    shipments = ordered.join(booked, "shipment_no", "full").fillna(0)
+    return shipments.withColumn("outcome", F.expr(outcome))

@@ -69,4 +69,4 @@ def sheet_records_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     values = records.typed_values(read_table(spark, data_dir, "api_responses"))
     restored = checkpoint(records.restored_values(values))
     records.export_restored(restored, new_folder(spark, "sheet-records"))
-    return restored
+    return restored.where("value_json IS NOT NULL")

@@ -105,8 +105,10 @@ class PeriodTable:
             note.write.parquet(f"{commit}/_notes/{name}")
         placed = rows.withColumn(PERIOD, self._period())
         placed.write.mode("append").partitionBy(PERIOD).parquet(commit)
-        if not self.exists():
-            # A partitioned write of no rows leaves no file that records the columns.
+        # A partitioned write of no rows leaves no file. One is needed to record the columns of a
+        # new table, and to replace the rows of a table without days.
+        wrote_rows = matching_paths(self.spark, f"{commit}/{PERIOD}=*")
+        if not wrote_rows and (self._day is None or not self.exists()):
             self._scan([], rows.schema).write.parquet(f"{commit}/{PERIOD}={UNDATED}")
 
     def _period(self) -> Column:

@@ -237,3 +237,14 @@ def test_a_restarted_close_reports_the_cover_that_the_plan_published(one_product
         (name, NEW_DAY, 1, total) for name, total in zip(second, (60, 1392, 70), strict=True)
     ]
     assert_same_rows(close.control_totals(second), expected)
+    assert len(list(tmp_path.glob("*/table/commit=*"))) == 3
+
+
+def test_a_finished_close_can_be_run_again_for_new_products(one_product, table, tmp_path):
+    arguments = {"days": NEW_DAY, "target": tmp_path, "costs": CostRules(TARIFF, [30])}
+    close.run_daily_close(one_product, **arguments)
+    one_product.register(
+        "products", table("products", product("1", seller_code="code"), product("2"))
+    )
+    again = close.run_daily_close(one_product, stop_after=close.REGIONS, **arguments)
+    assert (again[close.REGIONS].counts.inserted, again[close.REGIONS].counts.duplicates) == (1, 1)

@@ -183,3 +183,5 @@ def test_restored_records_flatten_to_the_same_values(table, tmp_path):
     (line,) = lines_in(records.export_restored(records.restored_values(typed), tmp_path))
     assert json.loads(line)["fields"]["tags"] == ["x", "y"]
     assert_same_rows(values(json.loads(line)), rows_of(typed))
+    blank = records.export_restored(records.restored_values(values({"record_id": "b"})), tmp_path)
+    assert lines_in(blank) == ['{"sheet":"s","record_id":"b","fields":{}}']

@@ -143,6 +143,13 @@ def test_an_axis_of_any_length_repeats_every_row(spark, most):
     assert joins.for_each(spark.range(2), axis.limit(0), most).isEmpty()
 
 
+@pytest.mark.parametrize("most", [10, 1])
+def test_a_short_list_that_turns_out_long_is_still_joined_whole(spark, most):
+    names = local_frame(spark, [(0, "zero"), (2, "two")], "id bigint, name string")
+    joined = joins.short_lookup(spark.range(3), names, "id", ["id"], most)
+    assert_same_rows(joined, [(0, "zero"), (1, None), (2, "two")])
+
+
 def test_join_on_keys_in_different_spellings(spark):
     left = local_frame(
         spark,

@@ -86,6 +86,13 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     assert table.read().columns == ["day", "key", "value"] and table.read().isEmpty()
 
 
+def test_an_undated_table_can_be_replaced_by_no_rows(spark, tmp_path):
+    table = SnapshotTable(spark, tmp_path)
+    for size in (3, 0):
+        table.replace_periods(spark.range(size))
+        assert table.read().count() == size
+
+
 def test_snapshots_need_a_target_and_their_keys(spark, tmp_path):
     with pytest.raises(MissingColumns, match="region"):
         insert_snapshot(dated(spark), tmp_path, ["day", "region"])
