@@ -66,8 +66,12 @@ def day_array(days: Iterable[date]) -> Column:
 
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """Whether a date column holds one of the days."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})" if literals else "false")
+    wanted = sorted(set(days))
+    if not wanted:
+        return F.lit(False)
+    if (wanted[-1] - wanted[0]).days < len(wanted):
+        return F.expr(f"{column} BETWEEN DATE '{wanted[0]}' AND DATE '{wanted[-1]}'")
+    return F.expr("{} IN ({})".format(column, ", ".join(f"DATE '{day}'" for day in wanted)))
 
 
 def for_each_day(frame: DataFrame, days: Days, column: str) -> DataFrame:

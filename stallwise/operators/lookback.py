@@ -49,10 +49,10 @@ class Lookback:
         """The number of days, ending on a target day, that can affect it."""
         return max(*self.windows, self.peak_days)
 
-    def needed_days(self, targets: Days) -> tuple[date, date]:
-        """The first and last day of input that the targets need."""
-        days = parse_days(targets)
-        return days[0] - timedelta(self.reach - 1), days[-1] + timedelta(self.days_ahead)
+    def needed_days(self, targets: Days) -> list[date]:
+        """The days of input that can affect the targets."""
+        ages = range(-self.days_ahead, self.reach)
+        return sorted({day - timedelta(age) for day in parse_days(targets) for age in ages})
 
     def measure(self, rows: DataFrame, keys: Sequence[str], targets: Days) -> DataFrame:
         """One row per key and ``target_day`` that has input in the longest window.

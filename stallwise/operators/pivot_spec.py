@@ -67,9 +67,15 @@ class PivotSpec:
     hidden: Sequence[str] = ()
 
     @classmethod
-    def from_json(cls, saved: Mapping[str, Any] | str | None) -> PivotSpec:
-        """Read a saved layout. Refuses one of another shape or with an invalid formula."""
+    def from_json(
+        cls, saved: Mapping[str, Any] | str | None, always_fall_back: bool = False
+    ) -> PivotSpec:
+        """Read a saved layout. Refuses one of another shape or with an invalid formula.
+
+        A layout can switch its fallback off, unless ``always_fall_back`` is set.
+        """
         spec = json_settings(saved, "the layout")
+        falls_back = always_fall_back or spec.get("iferrorAllEnabled", True)
         try:
             layout, formats = spec["layout"], spec.get("formats") or {}
             metrics = [_saved_metric(entry, formats) for entry in layout.get("vals") or ()]
@@ -80,7 +86,7 @@ class PivotSpec:
                 subtotals=bool(spec.get("subtotalEnabled")),
                 filters=spec.get("filters") or {},
                 formulas=tuple(Formula(f["name"], f["expr"]) for f in spec.get("formulas") or ()),
-                fallback=float(spec.get("iferrorFallback") or 0),
+                fallback=float(spec.get("iferrorFallback") or 0) if falls_back else None,
                 raw=spec.get("viewMode") == "raw",
                 hidden=_names(spec.get("hiddenFields")),
             )

@@ -20,7 +20,7 @@ from stallwise.operators.dedup import first_per_key
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS, SEPARATOR, ExportLayout
 from stallwise.plans.imports.parsing import ROW_HASH, export_rows
 from stallwise.sinks.exports import export_csv
-from stallwise.sinks.tables import AppendTable, InsertCounts
+from stallwise.sinks.tables import PERIOD, AppendTable, InsertCounts
 from stallwise.sources.files import FILE_KEY, REJECTED, read_folder
 from stallwise.workspace import checkpoint
 
@@ -132,7 +132,7 @@ def compact_orders(order_lines: DataFrame, target: str) -> DataFrame:
     """
     table = export_table(order_lines.sparkSession, target, ORDERS)
     kept = first_per_key(
-        order_lines.withColumn(ROW_HASH, ORDERS.row_hash()),
+        order_lines.drop(PERIOD).withColumn(ROW_HASH, ORDERS.row_hash()),
         [ROW_HASH],
         ["line_id"],
         copies=F.count("*"),

@@ -115,7 +115,7 @@ def run_profiles(profiles: DataFrame, ad_stats: DataFrame, target: str) -> Profi
 
 def _result_rows(profile: Row, ad_stats: DataFrame) -> DataFrame:
     """A profile's pivot with joined labels and one row per metric, so that all have one shape."""
-    spec = PivotSpec.from_json(profile.spec)
+    spec = PivotSpec.from_json(profile.spec, always_fall_back=True)
     if not spec.metrics:
         raise InputError("the layout has no values")
     values = [

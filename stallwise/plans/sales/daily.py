@@ -19,7 +19,8 @@ from stallwise.plans.sales.lines import dated_lines, is_live, units
 
 def daily_summary(order_lines: DataFrame, days: Days | None = None) -> DataFrame:
     """Lines, quantity and the sum and mean of unit prices. Unreadable cells count as 0."""
-    lines = dated_lines(order_lines, ["product_id", "qty", "price"], days and parse_days(days))
+    wanted = None if days is None else parse_days(days)
+    lines = dated_lines(order_lines, ["product_id", "qty", "price"], wanted)
     totals = named(
         line_count=F.count("*"),
         qty_sum=or_zero(F.sum(grouped_integer("qty"))),

@@ -44,11 +44,8 @@ def demand(
     order_lines: DataFrame, keys: Sequence[str], days: Days, lookback: Lookback
 ) -> DataFrame:
     """The keys, ``day`` and units (``value``) of the lines that the lookback needs."""
-    first, last = lookback.needed_days(days)
-    lines = dated_lines(order_lines, [*keys, "qty"])
-    return lines.where(f"order_day BETWEEN DATE '{first}' AND DATE '{last}'").select(
-        *map(quoted, keys), F.expr("order_day AS day"), units().alias("value")
-    )
+    lines = dated_lines(order_lines, [*keys, "qty"], lookback.needed_days(days))
+    return lines.select(*map(quoted, keys), F.expr("order_day AS day"), units().alias("value"))
 
 
 def measure_sales(

@@ -19,10 +19,12 @@ from stallwise.sources.files import FILE_KEY, REJECTED, has_ending, read_folder
 from stallwise.workspace import checkpoint
 
 # What people write for "no value".
-NULL_WORDS = ("", "NULL", "null", "N/A", "n/a", "NA", "na")
+NULL_WORDS = ("NULL", "null", "N/A", "n/a", "NA", "na")
 
 
-def upload_tables(files: DataFrame, retry_separators: bool = False) -> DataFrame:
+def upload_tables(
+    files: DataFrame, retry_separators: bool = False, null_words: Sequence[str] = NULL_WORDS
+) -> DataFrame:
     """Per file: its ``problem``, or its ``column_names`` and cleaned ``rows``.
 
     Rows are padded or cut to the header's width, and those without any value are dropped.
@@ -41,7 +43,7 @@ def upload_tables(files: DataFrame, retry_separators: bool = False) -> DataFrame
         F.when(is_workbook, empty_to_null(header)).otherwise(header)
     )
     headed = with_computed(split, column_names=F.transform(header_cells, _column_name))
-    rows = F.transform(delimited.body_records(), _clean_row)
+    rows = F.transform(delimited.body_records(), lambda record: _clean_row(record, null_words))
     tables = with_computed(headed, rows=F.filter(rows, lambda row: F.exists(row, F.isnotnull)))
     problem = """
         CASE WHEN length(file_bytes) = 0 THEN 'empty file'
@@ -163,8 +165,8 @@ def _column_name(cell: Column, place: Column) -> Column:
     return F.coalesce(empty_to_null(trimmed(cell)), F.concat(F.lit("Column_"), place))
 
 
-def _clean_row(record: Column) -> Column:
+def _clean_row(record: Column, null_words: Sequence[str]) -> Column:
     width = F.array_size("column_names")
     padded = F.concat(formats.record_cells(record), F.array_repeat(F.lit(""), width))
     texts = F.transform(F.slice(padded, 1, width), lambda cell: F.ltrim(cell))
-    return F.transform(texts, lambda text: F.when(~text.isin(*NULL_WORDS), text))
+    return F.transform(texts, lambda text: F.when(~text.isin("", *null_words), text))

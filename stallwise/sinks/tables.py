@@ -129,6 +129,13 @@ class PeriodTable:
 class AppendTable(PeriodTable):
     """A table whose rows never change once they are written."""
 
+    def read_with_periods(self) -> DataFrame:
+        """All rows with their ``stored_period``, a filter on which skips whole folders."""
+        folders = [path for _, path in self._period_folders()]
+        schema = self.spark.read.parquet(folders[-1]).schema.add(PERIOD, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("commit")
+
     def append(self, rows: DataFrame, notes: Mapping[str, DataFrame] | None = None) -> None:
         """Add the rows as they are, all or none."""
         self._write(rows, notes)

@@ -54,7 +54,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>`` if imports have built that table, else ``<name>.parquet``."""
     imported = AppendTable(spark, f"{folder}/{name}")
-    return imported.read() if imported.exists() else spark.read.parquet(f"{folder}/{name}.parquet")
+    if imported.exists():
+        return imported.read_with_periods()
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 class SellerData:

@@ -165,10 +165,11 @@ def test_sheet_load_lists_unreadable_pages_and_sheets_without_schema(table, tmp_
 
 
 def test_a_sheet_as_a_typed_table(table):
-    responses = table("api_responses", *sheet_answers({"record_id": "r", "fields": RECORD}))
-    frame = records.sheet_frame(responses, "s", joiner="+")
-    assert frame.columns == ["record_id", *FIELDS]
-    assert rows_of(frame) == [("r", 'ё"+b', 2.5, "x+y", "17", True)]
+    item = {"record_id": "r", "created": 5, "fields": RECORD}
+    responses = table("api_responses", *sheet_answers(item))
+    frame = records.sheet_frame(responses, "s", joiner="+", extra_keys=["created"])
+    assert frame.columns == ["record_id", "created", *FIELDS]
+    assert rows_of(frame) == [("r", "5", 'ё"+b', 2.5, "x+y", "17", True)]
     with pytest.raises(InputError, match="no field schema"):
         records.sheet_frame(responses, "unknown")
 

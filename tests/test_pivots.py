@@ -120,6 +120,17 @@ def test_a_formula_metric_is_a_ratio_of_sums(sales):
     assert rows_of(pivot(sales, replace(spec, ranges={"rate": (1.25, None)}))) == [(0, 6.5)]
 
 
+@pytest.mark.parametrize(("enabled", "value"), [(True, 5.0), (False, None)])
+def test_a_saved_layout_can_switch_its_fallback_off(sales, enabled, value):
+    saved = {
+        "layout": {"vals": [{"field": "rate"}]},
+        "formulas": [{"name": "rate", "expr": "id / item"}],
+        "iferrorAllEnabled": enabled,
+        "iferrorFallback": 5,
+    }
+    assert rows_of(pivot(sales, PivotSpec.from_json(saved))) == [(0, value)]
+
+
 def test_default_metric_raw_view_and_no_rows(sales):
     spec = PivotSpec(contains={"shop": "A"}, hidden=["shop", "item", "way", "sum.paid"])
     assert pivot(sales, spec).first().asDict() == {"depth": 0, "id count": 2}

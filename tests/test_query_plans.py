@@ -8,15 +8,17 @@ import pytest
 
 from stallwise.plans.finance.operations import build_report
 from stallwise.plans.imports.layouts import ORDERS
+from stallwise.plans.imports.loading import adopt_rows
 from stallwise.plans.imports.parsing import export_rows
 from stallwise.plans.logistics.costs import line_fees
 from stallwise.plans.periods import REPORT_DAYS
 from stallwise.plans.pivots.queries import ad_document_query, order_pivot_subtotals
-from stallwise.plans.sales.queries import sales_summary, sales_windows
+from stallwise.plans.sales.queries import peak_daily_sales, sales_summary, sales_windows
 from stallwise.plans.sheets.records import typed_values
 from stallwise.plans.stock.purchases import purchase_plan
 from stallwise.plans.stock.regions import replenishment_plan
 from stallwise.sources.tables import SellerData, read_table
+from tests.comparing import assert_same_rows, rows_of
 
 JOBS = {
     "report": lambda data: build_report(data, REPORT_DAYS),
@@ -51,6 +53,15 @@ def test_window_sums_read_three_columns_parse_once_and_shuffle_once(spark, small
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+def test_reports_skip_the_other_months_of_an_imported_table(spark, small_dir, plan_of, tmp_path):
+    adopt_rows(read_table(spark, small_dir, "order_lines"), f"{tmp_path}/order_lines", ORDERS)
+    peaks = peak_daily_sales(spark, str(tmp_path))
+    assert re.search(
+        r"PartitionFilters: \[stored_period#\d+ IN \(2025-07,2025-08\)", plan_of(peaks)
+    )
+    assert_same_rows(peaks, rows_of(peak_daily_sales(spark, small_dir)))
+
+
 def test_both_levels_of_the_summary_share_one_scan(spark, small_dir, plan_of):
     summary = sales_summary(spark, small_dir)
     summary.collect()

@@ -75,6 +75,11 @@ def test_a_misleading_ending_can_be_overruled(table):
     assert cells.upload_tables(misnamed, retry_separators=True).first().rows == [["1", "2"]]
 
 
+def test_the_caller_can_say_what_means_no_value(table):
+    listed = table("export_files", upload("a.csv", b"a,b,c\nNA,#N/A,\n"))
+    assert cells.upload_tables(listed, null_words=["#N/A"]).first().rows == [["NA", None, None]]
+
+
 @pytest.fixture
 def price_list(table):
     data = "kind;qty;note;Kind\n园艺;2;5;x\n园艺;3.5;late;y\n".encode("gbk")
