@@ -23,6 +23,7 @@ Normaliser = Callable[[Column], Column]
 SALT = "_salt"
 MOST_HOT_KEYS = 1_000
 SKETCHED_KEYS = 6_000
+LEAST_ROWS_PER_SALT = 16
 MOST_BROADCAST_ROWS = 10_000
 
 # Words in a column name that mark it as a day or as a product id.
@@ -51,7 +52,8 @@ class Salting:
             .selectExpr("count(*)", f"approx_top_k(key, {MOST_HOT_KEYS}, {SKETCHED_KEYS})")
             .first()
         )
-        ways = {value: math.ceil(4 * tasks * count / total) for value, count in frequent}
+        rows_per_salt = max(total / tasks / 4, LEAST_ROWS_PER_SALT)
+        ways = {value: math.ceil(count / rows_per_salt) for value, count in frequent}
         return cls({value: salts for value, salts in ways.items() if salts > 1})
 
     def scatter(self, frame: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:

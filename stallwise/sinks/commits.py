@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from stallwise.errors import InputError
 from stallwise.workspace import matching_paths
 
+# Some clusters switch the marker off for all jobs; this write option switches it on again.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def require_target(path: str | None) -> str:
     """Return the path, or refuse to run without one."""

@@ -15,13 +15,14 @@ from pyspark.sql import types as T
 from stallwise.functions.dates import day_of, midnight_ms
 from stallwise.functions.formatting import shortest_number
 from stallwise.operators.columns import quoted
-from stallwise.sinks.commits import next_commit
+from stallwise.sinks.commits import MARK_SUCCESS, next_commit
 
 SHEET_ZONE = "+08:00"
 RECORD = "record_json"
 
 # Standard CSV quoting, with cells written as they are.
 CSV_OPTIONS = {
+    **MARK_SUCCESS,
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -32,21 +33,21 @@ CSV_OPTIONS = {
 def export_csv(frame: DataFrame, target: str, separator: str = ",", rows_per_file: int = 0) -> str:
     """Write UTF-8 CSV, each file with a header. A frame without rows still gets one."""
     folder = next_commit(frame.sparkSession, target)
-    frame.write.option("maxRecordsPerFile", rows_per_file).csv(folder, sep=separator, **CSV_OPTIONS)
+    frame.write.options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder, sep=separator)
     return folder
 
 
 def export_json(frame: DataFrame, target: str) -> str:
     """Write one flat JSON object per row, nulls included."""
     folder = next_commit(frame.sparkSession, target)
-    frame.write.json(folder, ignoreNullFields=False)
+    frame.write.options(**MARK_SUCCESS).json(folder, ignoreNullFields=False)
     return folder
 
 
 def export_lines(frame: DataFrame, line: Column | str, target: str) -> str:
     """Write one ready-made line of UTF-8 text per row."""
     folder = next_commit(frame.sparkSession, target)
-    frame.select(line).write.text(folder)
+    frame.select(line).write.options(**MARK_SUCCESS).text(folder)
     return folder
 
 

@@ -20,7 +20,7 @@ from stallwise.functions.dates import iso_day
 from stallwise.operators.columns import quoted
 from stallwise.operators.dedup import first_per_key
 from stallwise.operators.small import local_frame
-from stallwise.sinks.commits import finished_commits, next_commit, require_target
+from stallwise.sinks.commits import MARK_SUCCESS, finished_commits, next_commit, require_target
 from stallwise.workspace import matching_paths
 
 PERIOD = "stored_period"
@@ -104,7 +104,7 @@ class PeriodTable:
         for name, note in (notes or {}).items():
             note.write.parquet(f"{commit}/_notes/{name}")
         placed = rows.withColumn(PERIOD, self._period())
-        placed.write.mode("append").partitionBy(PERIOD).parquet(commit)
+        placed.write.options(**MARK_SUCCESS).mode("append").partitionBy(PERIOD).parquet(commit)
         # A partitioned write of no rows leaves no file. One is needed to record the columns of a
         # new table, and to replace the rows of a table without days.
         wrote_rows = matching_paths(self.spark, f"{commit}/{PERIOD}=*")

@@ -28,6 +28,7 @@ ENCODINGS = ("utf-8", "gbk", "latin-1")
 # The separator of a text file is judged on so many of its first bytes.
 HEAD_BYTES = 4096
 
+_SHEET_ROWS = 2**20
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -116,6 +117,8 @@ def _rows(book: zipfile.ZipFile, part: str) -> Iterator[list[str]]:
     row_no = 0
     for row in _elements(book, part, "row"):
         previous, row_no = row_no, int(row.get("r", row_no + 1))
+        if row_no > _SHEET_ROWS:
+            raise ValueError(f"no such row: {row_no}")
         yield from ([] for _ in range(previous + 1, row_no))
         texts, col_no = {}, 0
         for cell in row.iterfind("{*}c"):

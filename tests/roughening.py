@@ -45,7 +45,7 @@ AWKWARD = {
         "seller_code": ["", " Vorvorvor-Grey-0 "],
         "shipment_no": ["", "\xa0"],
         "delivery_cluster": ["", "unmatched"],
-        "item_name": ['a;"b"\r\nc', " padded ", "\\", '"', "\U0001f600"],
+        "item_name": ['a;"b"\r\nc', " padded ", "a\rb", "\\", '"', "\U0001f600"],
         "qty": NUMBERS,
         "price": NUMBERS,
         "shipped_amount": NUMBERS,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stallwise.errors import InputError, MissingColumns
 from stallwise.operators.small import local_frame
 from stallwise.sinks import exports
-from stallwise.sinks.commits import finished_commits
+from stallwise.sinks.commits import MARK_SUCCESS, finished_commits
 from stallwise.sinks.reports import insert_snapshot, publish
 from stallwise.sinks.tables import AppendTable, InsertCounts, SnapshotTable
 from stallwise.workspace import shared_folder
@@ -55,6 +55,16 @@ def test_a_write_without_its_marker_is_invisible_and_done_again(spark, tmp_path)
     assert_same_rows(table.read(), [(JULY, "a", 1), (AUGUST, "b", 2)])
 
 
+def test_writes_are_marked_even_where_the_cluster_switches_markers_off(spark, tmp_path):
+    (setting,) = MARK_SUCCESS
+    spark.conf.set(setting, "false")
+    try:
+        AppendTable(spark, tmp_path).append(spark.range(2))
+    finally:
+        spark.conf.unset(setting)
+    assert AppendTable(spark, tmp_path).read().count() == 2
+
+
 def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path, day="day")
     table.replace_periods(dated(spark, (JULY, "a", 1), (AUGUST, "b", 2)))
