@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,13 +35,17 @@ def match_accruals(
     run: StreamRun,
     within_hours: int = 336,
     out_of_order: str = "1 day",
+    hot_shipments: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
     """Append every live line and delivery accrual of one shipment, loaded close enough in time.
 
     Each folder must fill in load order, give or take ``out_of_order``. Watermarks then release
     a row once no partner can come any more, so the state holds about ``within_hours`` of rows.
+
+    Salts are part of the state, so the first start fixes them: those of the shipments that are
+    hot by then, and of the ``hot_shipments`` expected later, each with its number of salts.
     """
-    salting = _lasting_salting(spark, lines_source, run)
+    salting = _lasting_salting(spark, lines_source, run, hot_shipments or {})
     live = run.watch_table(spark, lines_source, "order_lines").where(is_live())
     scattered = salting.scatter(live.where(is_filled("shipment_no")), "shipment_no", ["line_id"])
     booked = booked_fees(run.watch_table(spark, accruals_source, "accruals"))
@@ -79,12 +85,14 @@ def _timed(rows: DataFrame, columns: list[str], out_of_order: str) -> DataFrame:
     return kept.withWatermark("instant", out_of_order)
 
 
-def _lasting_salting(spark: SparkSession, lines_source: str, run: StreamRun) -> Salting:
-    """The hot shipments as of the first start. Salts are part of the state, so they are saved."""
+def _lasting_salting(
+    spark: SparkSession, lines_source: str, run: StreamRun, expected: Mapping[str, int]
+) -> Salting:
+    """The salting that was saved with the run's progress; on the first start, a new one."""
     saved = SnapshotTable(spark, f"{require_target(run.progress)}/salting")
     if saved.exists():
         return Salting(dict(saved.read().collect()))
     arrived = spark.read.schema(SCHEMAS["order_lines"]).parquet(lines_source)
-    salting = Salting.measure(arrived, "shipment_no")
+    salting = Salting({**Salting.measure(arrived, "shipment_no").ways, **expected})
     saved.replace_periods(local_frame(spark, salting.ways.items(), "shipment_no string, ways int"))
     return salting

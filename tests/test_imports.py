@@ -15,6 +15,7 @@ from stallwise.plans.periods import IMPORT_DAYS
 from stallwise.plans.sales.queries import sales_windows
 from stallwise.sinks.tables import InsertCounts
 from stallwise.sources.files import REJECTED, REJECTED_SCHEMA, read_folder
+from stallwise.sources.pieces import HEADER_LINE_BREAKS
 from stallwise.sources.tables import read_table
 from tests.building import delimited_file, workbook, write_files
 from tests.by_hand import files
@@ -151,3 +152,22 @@ def test_large_files_are_cut_between_records_only(spark, inbox, lines_per_piece)
         (4, "not UTF-8 text"),
         (5, None),
     ]
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 2])
+def test_random_files_read_the_same_cut_or_whole(spark, inbox, lines_per_piece):
+    chance = random.Random(lines_per_piece)
+    top = delimited_file([HEADER]) + b"\n" * HEADER_LINE_BREAKS
+    parts = ['"', ';"', '";', '"\n', '""', ";", "\n", "\n", "\r", "a"]
+    for number in range(400):
+        body = "".join(chance.choices(parts, k=chance.randint(1, 14)))
+        (inbox / f"{number}_random.csv").write_bytes(top + body.encode())
+
+    def rows(**settings):
+        parsed = export_rows(read_folder(spark, str(inbox), **settings), ORDERS)
+        telling = parsed.where("row_no IS NOT NULL OR problem IS NOT NULL")
+        return rows_of(telling.orderBy("file_id", "row_no").drop("row_no"))
+
+    whole = rows()
+    assert 50 < sum(row[2] is not None for row in whole) < 350
+    assert rows(cut_on=";", bytes_per_task=1, lines_per_piece=lines_per_piece) == whole

@@ -127,7 +127,8 @@ def test_pairs_are_matched_across_batches_up_to_the_hour(spark, table, places, t
     for lines, fees in deliveries:
         table("order_lines", *lines).write.parquet(f"{inbox}/lines", mode="append")
         table("accruals", *fees).write.parquet(f"{inbox}/fees", mode="append")
-        stream = matching.match_accruals(spark, f"{inbox}/lines", f"{inbox}/fees", target, run)
+        sources = f"{inbox}/lines", f"{inbox}/fees"
+        stream = matching.match_accruals(spark, *sources, target, run, hot_shipments={"early": 3})
         stream.awaitTermination()
         stop_before_the_last_commit(tmp_path)
     expected = [(4, 2, "early", 5.5, -14), *[(n, 4, "hot", 5.5, 14) for n in range(100, 140)]]
