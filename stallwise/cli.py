@@ -227,8 +227,12 @@ def query(data: SellerData, args: argparse.Namespace) -> None:
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    names = [module.name for module in pkgutil.walk_packages(stallwise.__path__, "stallwise.")]
+    """The public functions of the ``queries`` modules over the seller's tables, by name."""
+    names = [
+        module.name
+        for package in map(import_module, ("stallwise.plans", "stallwise.models"))
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in names
