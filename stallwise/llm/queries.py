@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
 from stallwise.llm.decontamination import contamination, find_passages
+from stallwise.llm.jaccard_join import JaccardJoin
 from stallwise.llm.language_model import score_texts
 from stallwise.llm.line_dedup import drop_repeated_lines
 from stallwise.llm.mixing import mix_sources
 from stallwise.llm.personal_data import KINDS, find_personal_data
 from stallwise.llm.phrase_index import build_index
 from stallwise.llm.token_files import read_tokens, write_tokens
+from stallwise.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from stallwise.operators.partitions import spread
 from stallwise.workspace import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Which fold, of how many, is not learned from.
+HELD_OUT_TEXTS = (2, 7)
+HELD_OUT_LABELS = (1, 3)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table of that name in the folder."""
@@ -36,6 +42,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels, without the third that is held out to measure the toxicity scores."""
+    return table(spark, folder, "labels").where(~in_fold(*HELD_OUT_LABELS))
+
+
 def standard_tokenizer() -> str:
     """The path of the standard tokenizer, in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -67,7 +78,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a trigram model learned from six sevenths of them."""
-    return score_texts(documents(spark, folder), ~in_fold(2, 7)).selectExpr(
+    return score_texts(documents(spark, folder), ~in_fold(*HELD_OUT_TEXTS)).selectExpr(
         "doc_id",
         "NOT in_training AS held_out",
         "n_tokens",
@@ -105,3 +116,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that five-word shingles link at a Jaccard similarity of 0.8 or more."""
+    return JaccardJoin(documents(spark, folder)).components().drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by its nearest labelled examples, and show the evidence."""
+    docs = documents(spark, folder)
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder))).select(
+        "doc_id",
+        in_fold(*HELD_OUT_LABELS).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "words",
+        "neighbours",
+    )

@@ -36,7 +36,9 @@ _BRACKETED_MARK = re.compile(
 )
 _BARE_AT = re.compile(r" (?:at|AT) |@ ?")
 _DOMAIN = re.compile(r"(?:[A-Za-z0-9-]{1,63}(?:\.| \. | (?:dot|DOT) )){1,8}[A-Za-z]{2,24}\b")
-_DOMAIN_DOT = re.compile(r" (?:\.|dot|DOT) ")
+_DOTTED_MAILBOX = re.compile(r"(?: (?:dot|DOT) [A-Za-z0-9_%+-]+)+\Z")
+_LONGEST_MAILBOX = 100
+_SPELLED_DOT = re.compile(r" (?:\.|dot|DOT) ")
 _DOT_BETWEEN_DIGITS = re.compile(r" (?:\.|dot|DOT) (?=[0-9])")
 
 
@@ -108,11 +110,13 @@ def bare_at(text: str) -> Iterator[Replacement]:
         domain = _DOMAIN.match(text, match.end())
         if match.start() < done or not domain:
             continue
-        dots = list(_DOMAIN_DOT.finditer(text, *domain.span()))
         is_spaced = text[max(match.start() - 1, done) : match.end()] == " @ "
-        if dots or is_spaced:
-            yield match.start() - is_spaced, match.end(), "@"
-            yield from ((*dot.span(), ".") for dot in dots)
+        if " " in domain[0] or is_spaced:
+            start = match.start() - is_spaced
+            if mailbox := _DOTTED_MAILBOX.search(text, max(start - _LONGEST_MAILBOX, done), start):
+                yield from _dots_within(mailbox)
+            yield start, match.end(), "@"
+            yield from _dots_within(domain)
             done = domain.end()
 
 
@@ -126,6 +130,10 @@ def dots_between_digits(text: str) -> Iterator[Replacement]:
 DISGUISES = (homoglyphs, bracketed_marks, spelled_digits, bare_at, dots_between_digits)
 
 
+def _dots_within(match: re.Match[str]) -> Iterator[Replacement]:
+    return ((*dot.span(), ".") for dot in _SPELLED_DOT.finditer(match.string, *match.span()))
+
+
 def _written_out(text: str, run: list[re.Match[str]]) -> Iterator[Replacement]:
     if sum(match[2] is not None for match in run) < 2:
         return

@@ -46,9 +46,13 @@ class Words:
         sizes = self.sizes[chosen]
         return binary_cells(self.content[ranges(self.starts[chosen], sizes)], sizes)
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first bytes, read eight bytes at a time."""
-        sizes = self.sizes if first_bytes is None else np.minimum(self.sizes, first_bytes)
+    def stem_hashes(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        """A 64-bit hash of the first bytes, eight at most, of the chosen words."""
+        return self._mixed_bytes(self.starts[chosen], np.minimum(self.sizes[chosen], size))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, which is read eight bytes at a time."""
+        sizes = self.sizes
         hashed = self._mixed_bytes(self.starts, sizes)
         long = np.flatnonzero(sizes > 8)
         further = (sizes[long] - 1) // 8
