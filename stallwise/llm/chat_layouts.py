@@ -138,7 +138,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
             for rows in text_slices(batch["record"], _RECORD_BYTES):
                 if len(chosen) > _MOST_REMEMBERED_FINGERPRINTS:
                     chosen.clear()
-                read = [_read(text, by_demand, chosen) for text in batch["record"][rows].to_pylist()]
+                read = [
+                    _read(text, by_demand, chosen) for text in batch["record"][rows].to_pylist()
+                ]
                 keys = {name: batch[name][rows] for name in ("conv_id", "part")}
                 yield keys | dict(zip(("fingerprint", "layout", "turns"), map(list, zip(*read))))
 

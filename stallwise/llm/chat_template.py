@@ -1,8 +1,8 @@
 r"""Rendering turns as training text with a loss mask, and reading such text back.
 
-A turn is ``<|im_start|>``, its role, a line break, its text, ``<|im_end|>`` and a line break. Inside
-roles and texts, ``<`` and ``|`` with only backslashes between them get one backslash more. So no
-control string can occur in them, taking one backslash away restores them, and all other
+A turn is ``<|im_start|>``, its role, a line break, its text, ``<|im_end|>`` and a line break.
+Inside roles and texts, ``<`` and ``|`` with only backslashes between them get one backslash more.
+So no control string can occur in them, taking one backslash away restores them, and all other
 backslashes stay as they are. A role also has its line breaks written as ``\n``.
 """
 

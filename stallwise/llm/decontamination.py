@@ -43,10 +43,11 @@ def find_passages(
 ) -> DataFrame:
     """Where the indexed documents hold ``window`` consecutive words of a benchmark item.
 
-    An item with fewer words is sought whole, and one without words matches nothing. A ``slop`` above
-    0 also finds windows with up to that many other words inserted. Each row is a stretch of touching
-    matches of one item in one document: words ``start`` to ``end`` (from 0, exclusive), with
-    ``exact`` and proximity matches kept apart. Item ids are given as text, a null one as empty.
+    An item with fewer words is sought whole, and one without words matches nothing. A ``slop``
+    above 0 also finds windows with up to that many other words inserted. Each row is a stretch of
+    touching matches of one item in one document: words ``start`` to ``end`` (from 0, exclusive),
+    with ``exact`` and proximity matches kept apart. Item ids are given as text, a null one as
+    empty.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, one pass over the index for each.
     """
@@ -63,8 +64,8 @@ def find_passages(
 def contamination(index: DataFrame, passages: DataFrame) -> DataFrame:
     """For each indexed row: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` and ``item_ids``.
 
-    ``n_hit`` counts the words inside any passage, and ``item_ids`` lists the distinct items, sorted.
-    A null or empty text has no words. A repeated row is answered each time.
+    ``n_hit`` counts the words inside any passage, and ``item_ids`` lists the distinct items,
+    sorted. A null or empty text has no words. A repeated row is answered each time.
     """
     per_document = passages.groupBy("segment", "ordinal").agg(
         F.expr("sort_array(collect_set(item_id)) AS item_ids"),

@@ -33,8 +33,8 @@ def fingerprint_texts(
     """The ``keys`` and ``text_hash`` of each document, and its ``signature`` of 32-bit samples.
 
     Words lie between ASCII white space and are lower-cased. Every word of a long text takes part.
-    Null, empty and blank texts all count as the one empty word. Rows that agree in keys and text give
-    one row, and null is a key like any other.
+    Null, empty and blank texts all count as the one empty word. Rows that agree in keys and text
+    give one row, and null is a key like any other.
 
     No word is shuffled. Texts are dealt out by their keys first, unless they already are.
     """
@@ -53,7 +53,8 @@ def fingerprint_texts(
     # hopeless for a sample, the draws after it have moved up and are searched for.
     draws = F.expr(f"sort_array(collect_list(sample * {2**32} + drawn + {2**31})) AS draws")
     own = f"IF(size(draws) = {samples}, draws[n], get(filter(draws, d -> d DIV {2**32} = n), 0))"
-    signature = f"transform(sequence(0, {samples - 1}), n -> int(nvl({own}, 0) % {2**32} - {2**31}))"
+    lower_half = f"int(nvl({own}, 0) % {2**32} - {2**31})"
+    signature = f"transform(sequence(0, {samples - 1}), n -> {lower_half})"
     signatures = drawn.groupBy(*document).agg(draws).selectExpr(*document, signature)
     return signatures.toDF(*keys, "text_hash", "signature")
 

@@ -102,7 +102,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """Checkpoint the rows and free the shuffles behind them, so that steps do not add up on disk."""
+    """Checkpoint the rows and free the shuffles behind them, which would add up on disk."""
     with freeing_shuffles(frame.sparkSession):
         return checkpoint(frame.select("*"))
 

@@ -53,7 +53,7 @@ from stallwise.llm.linking import smallest_reachable
 from stallwise.llm.set_cells import Cell
 from stallwise.llm.set_signatures import STEPS_PER_SIGNATURE, Scheme, cheapest_boundary
 from stallwise.llm.words import shingle_hashes
-from stallwise.operators.joins import join_null_safe, lookup
+from stallwise.operators.joins import lookup
 
 CELL_SHINGLES = 1 << 18
 
@@ -85,14 +85,15 @@ class JaccardJoin:
     ):
         """``boundary`` overrides the choice by cost. Like the two sizes, it changes no result."""
         if not 0 < percent <= 100 or shingle_words < 1:
-            raise InputError("the threshold must be 1 to 100 percent, and a shingle at least a word")
+            raise InputError(
+                "the threshold must be 1 to 100 percent, and a shingle at least a word"
+            )
         corpus = BlockedCorpus(texts_of(docs), block_bytes)
         counted = corpus.count(partial(_document_counts, width=shingle_words))
         describe = partial(_described, width=shingle_words, scheme=Scheme(percent))
         described = corpus.with_counts([counted], describe, _DOCUMENTS)
-        self._documents = settled(
-            described.withColumns({"row": F.monotonically_increasing_id(), "digest": F.hex("digest")})
-        )
+        keys = {"row": F.monotonically_increasing_id(), "digest": F.hex("digest")}
+        self._documents = settled(described.withColumns(keys))
         placed = self._placed(cell_shingles)
         self.scheme = Scheme(percent, _boundary_by_cost(placed) if boundary is None else boundary)
         elements = self._documents.where("prefix > 0").selectExpr("row AS set_id", "shared")
@@ -141,7 +142,7 @@ class JaccardJoin:
         return self._documents.where(condition).select(*DOCUMENT_KEY, "row", "size", "digest")
 
     def _placed(self, cell_shingles: int) -> DataFrame:
-        """The distinct sets that may have a partner, sorted by their least hash and cut into cells."""
+        """The distinct sets that may have a partner, sorted by least hash and cut into cells."""
         alike = ["size", "anchor", "prefix", "list_steps", "subset_steps"]
         distinct = (
             self._documents.where("prefix > 0")
@@ -220,8 +221,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     # One key without nulls lets the join and the choice among repeated rows share a shuffle.
     wanted = settled(firsts.select(F.concat_ws(":", *DOCUMENT_KEY).alias("key")))
     key = F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
-    kept = docs.select(F.struct("*").alias("document"), key.alias("key")).join(wanted, "key", "semi")
-    return kept.dropDuplicates(["key"]).select("document.*")
+    keyed = docs.select(F.struct("*").alias("document"), key.alias("key"))
+    return keyed.join(wanted, "key", "semi").dropDuplicates(["key"]).select("document.*")
 
 
 def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -83,7 +83,7 @@ def score_texts(
 
 
 class _Stream:
-    """A block's tokens in one row. The end token, which also leads the row, starts the next text."""
+    """A block's tokens in one row. Each text starts after an end token, the first one too."""
 
     def __init__(self, block: Block):
         self.end = len(block.vocabulary)

@@ -15,10 +15,11 @@ _LINKS_AT_ONCE = 1 << 20
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For links in ``node`` and ``other``: each ``node`` with the smallest one it reaches, ``root``.
+    """For links in ``node`` and ``other``: each ``node`` and the smallest it reaches, ``root``.
 
     A node that is the smallest of its component has no row. Each task first turns its own links
-    into stars. Most groups lie within one task, so this saves the distributed search several passes.
+    into stars. Most groups lie within one task, so this saves the distributed search several
+    passes.
     """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -52,7 +52,7 @@ class Mixture:
 
 @dataclass(frozen=True)
 class Temperature:
-    """The solved mixture: a source of ``n`` tokens has the weight ``n ** exponent / normaliser``."""
+    """The solved mixture: a source of ``n`` tokens weighs ``n ** exponent / normaliser``."""
 
     exponent: float
     normaliser: float

@@ -33,7 +33,7 @@ class Scheme:
         return -(-sizes * self.percent // 100)
 
     def prefix_lengths(self, sizes: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
-        """The prefix without the elements that no other set has; 0 if the set can have no partner."""
+        """The prefix without the elements that no other set has; 0 if no partner is possible."""
         return np.maximum(n_shared - np.maximum(self.least_overlap(sizes), 1) + 1, 0)
 
     def is_similar(self, overlaps: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
@@ -50,8 +50,8 @@ class Scheme:
         """
         starts, prefixes = offsets_of(n_shared)[:-1], self.prefix_lengths(sizes, n_shared)
         # A light set is posted too if a heavy one may want it, or if one common element can do.
-        is_posted = (sizes >= self.least_overlap(self.boundary + 1)) | (self.least_overlap(sizes) < 2)
-        posted = prefixes * is_posted
+        is_wanted = sizes >= self.least_overlap(self.boundary + 1)
+        posted = prefixes * (is_wanted | (self.least_overlap(sizes) < 2))
         list_set, place = owners(posted), ranges(0, posted)
 
         seconds = np.minimum(prefixes, n_shared - 1) * (sizes <= self.boundary)

@@ -3,9 +3,9 @@
 A token folder holds two Parquet tables, so that it can lie on any file system and a task that is
 run twice leaves one file.
 
-- ``shards``: one file for each range of documents, one row for each document, in id order. ``words``
-  holds its little-endian 64-bit words, in blocks of ``BLOCK_IDS`` ids, and ``block_offsets`` the
-  word at which each block starts. ``shard_offset`` counts the ids before it in its shard.
+- ``shards``: one file for each range of documents, one row for each document, in id order.
+  ``words`` holds its little-endian 64-bit words, in blocks of ``BLOCK_IDS`` ids. ``block_offsets``
+  gives each block's first word, and ``shard_offset`` counts the ids before it in its shard.
 - ``manifest``: for each shard, the ids in all shards before it. It is written last.
 """
 

@@ -58,7 +58,7 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of ``score``, ``vote``, ``words`` and ``neighbours`` for a text that is not null."""
+        """A struct of ``score``, ``vote``, ``words`` and ``neighbours`` for a non-null text."""
         shared = spark.sparkContext.broadcast(cloudpickle.dumps(self))
         target = arrow_schema(_VERDICT)
 
@@ -121,9 +121,10 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     At most ``max_examples`` labelled ids are used, drawn by hash, and near copies among them count
-    once. Document frequencies come from all of ``docs``. Labels with a null id or value are ignored,
-    and an id that is labelled both ways is toxic. Without examples of both kinds every text gets the
-    same score: the smoothed share of toxic examples, which is one half if there are none.
+    once. Document frequencies come from all of ``docs``. Labels with a null id or value are
+    ignored, and an id that is labelled both ways is toxic. Without examples of both kinds every
+    text gets the same score: the smoothed share of toxic examples, which is one half if there are
+    none.
     """
     if min(max_examples, max_terms, neighbours) < 1:
         raise InputError("max_examples, max_terms and neighbours must be positive")
@@ -149,9 +150,10 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id``, ``text_hash``, ``score`` (0 to 1), ``vote``, and the evidence.
 
-    ``words`` are the text's words in the vocabulary, and ``neighbours`` its nearest examples. Only the
-    whole text counts, so equal texts score alike, and so do all without such words, null and empty
-    ones included. Among equally near examples the model's fixed order decides. Nothing is shuffled.
+    ``words`` are the text's words in the vocabulary, and ``neighbours`` its nearest examples. Only
+    the whole text counts, so equal texts score alike, and so do all without such words, null and
+    empty ones included. Among equally near examples the model's fixed order decides. Nothing is
+    shuffled.
     """
     verdict = model.verdict(docs.sparkSession, F.col("text"))
     return texts_of(docs).withColumn("verdict", verdict).select("doc_id", "text_hash", "verdict.*")

@@ -25,7 +25,9 @@ RECORDS = {
     },
     "from_value": {
         "id": 7,
-        "conversations": [{"from": r, "value": t} for r, t in zip(("system", "human", "gpt"), "sqa")],
+        "conversations": [
+            {"from": r, "value": t} for r, t in zip(("system", "human", "gpt"), "sqa")
+        ],
     },
     "contents": {
         "contents": [
@@ -96,7 +98,9 @@ def test_any_turns_come_back_and_cannot_forge_a_marker():
 def test_odd_rows_are_formatted_or_left_out(spark):
     long = "x" * 300_000
     reply = json.dumps({"role": "assistant", "text": long})
-    rows = [(1, 0, reply), (1, 0, reply), (None, None, '{"role": null, "text": null}'), (2, 0, None)]
+    rows = [
+        (1, 0, reply), (1, 0, reply), (None, None, '{"role": null, "text": null}'), (2, 0, None)
+    ]
     found = format_turns(canonical_turns(records(spark, rows)), loss_on_end=True)
     rendered = (1, 0, f"<|im_start|>assistant\n{long}<|im_end|>\n", [22], [300_032])
     assert_same_rows(

@@ -56,7 +56,9 @@ def test_matches_equal_a_scan(spark, slop, block_bytes):
 
 def test_passages_are_located_and_never_span_two_documents(spark):
     rows = [(1, "x a b"), (2, "c x"), (3, "x a b c d"), (4, "a b c"), (5, "a x b c"), (6, "c b a")]
-    passages = find_passages(build_index(corpus(spark, rows)), benchmark(spark, [(7, "a b c d")]), 3, 1)
+    passages = find_passages(
+        build_index(corpus(spark, rows)), benchmark(spark, [(7, "a b c d")]), 3, 1
+    )
     found = passages.select("doc_id", "item_id", "start", "end", "exact")
     assert_same_rows(found, [(3, "7", 1, 5, True), (4, "7", 0, 3, True), (5, "7", 0, 4, False)])
 

@@ -16,7 +16,9 @@ from tests.llm.corpora import corpus, odd_rows, prose, spaced_words
 
 def shingles(text, width):
     words = spaced_words(text)
-    return frozenset(tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words)
+    return frozenset(
+        tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words
+    )
 
 
 def is_similar(one, other, percent):
@@ -31,7 +33,8 @@ def drifting_copies(seed):
         for _ in range(chance.choice([0, 3, 30])):
             words = list(chance.choice(members))
             place = chance.choice([0, len(words), chance.randrange(len(words) + 1)])
-            words[place : place + chance.randint(0, 1)] = prose(chance.random(), chance.randint(0, 2)).split()
+            inserted = prose(chance.random(), chance.randint(0, 2)).split()
+            words[place : place + chance.randint(0, 1)] = inserted
             members.append(words)
         texts += map(" ".join, members)
     chance.shuffle(texts)
@@ -46,12 +49,15 @@ def test_similar_sets_share_a_signature_within_reach(percent, boundary):
     sizes = np.array([len(one) for one in sets])
     elements = np.array([element for one in sets for element in sorted(one)], np.uint64)
     reaches = [{} for _ in sets]
-    for owner, signature, reach in zip(*Scheme(percent, boundary).signatures(elements, sizes, sizes)):
+    entries = Scheme(percent, boundary).signatures(elements, sizes, sizes)
+    for owner, signature, reach in zip(*entries):
         reaches[owner][signature] = reach
     for a, b in combinations(range(len(sets)), 2):
         if is_similar(sets[a], sets[b], percent):
             common = reaches[a].keys() & reaches[b].keys()
-            assert any(sizes[a] <= reaches[b][key] and sizes[b] <= reaches[a][key] for key in common)
+            assert any(
+                sizes[a] <= reaches[b][key] and sizes[b] <= reaches[a][key] for key in common
+            )
 
 
 def test_the_boundary_minimises_the_total_cost():
@@ -93,4 +99,6 @@ def test_pairs_list_every_link_between_different_sets_once(spark):
         if is_similar(one, other, 80)
     ]
     assert any(jaccard == 0.8 for *_, jaccard in expected)
-    assert_same_rows(JaccardJoin(corpus(spark, rows), boundary=20, cell_shingles=700).pairs(), expected)
+    assert_same_rows(
+        JaccardJoin(corpus(spark, rows), boundary=20, cell_shingles=700).pairs(), expected
+    )

@@ -86,7 +86,9 @@ def test_a_look_alike_widens_a_plain_span_without_replacing_it():
     assert mask(f"{text}!", spans_in(text)) == "<EMAIL>!"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", " at ", "one ", "@a", "[ ", " ", "a dot "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a@", "+1 ", " at ", "one ", "@a", "[ ", " ", "a dot "]
+)
 def test_long_repetitions_take_linear_time(unit):
     started = time.process_time()
     spans_in(unit * 100_000)
@@ -95,7 +97,9 @@ def test_long_repetitions_take_linear_time(unit):
 
 def test_every_row_is_answered(spark):
     rows = [*odd_rows(), (1, f"pay {CARD} or ann(at)example.org")]
-    found = find_personal_data(corpus(spark, rows)).selectExpr("doc_id", "spans.kind", "masked_text")
+    found = find_personal_data(corpus(spark, rows)).selectExpr(
+        "doc_id", "spans.kind", "masked_text"
+    )
     expected = [(doc_id, [], text or "") for doc_id, text in odd_rows()]
     assert_same_rows(found, [*expected, (1, ["email", "card"], "pay <CARD> or <EMAIL>")])
     assert find_personal_data(corpus(spark, [])).isEmpty()

@@ -10,7 +10,8 @@ from tests.comparing import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    "query", [queries.repeated_line_removal, queries.benchmark_overlap, queries.near_duplicate_groups]
+    "query",
+    [queries.repeated_line_removal, queries.benchmark_overlap, queries.near_duplicate_groups],
 )
 def test_query_equals_its_statement(spark, samples, query):
     folder = str(samples / "sf0.01")

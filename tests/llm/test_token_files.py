@@ -78,7 +78,9 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path):
     library = Tokenizer.from_file(standard_tokenizer())
     expected = [(doc_id, [*library.encode(text or "").ids, 50256]) for doc_id, text in rows]
     assert sorted(((row.doc_id, row.ids) for row in found), key=str) == sorted(expected, key=str)
-    assert [row.doc_id for row in found] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    assert [row.doc_id for row in found] == [
+        *sorted(n for n, _ in rows if n is not None), None, None
+    ]
     assert [row.start for row in found] == offsets_of([len(row.ids) for row in found])[:-1].tolist()
     assert all(row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4")) for row in found)
     assert len(list(tmp_path.glob("shards/part-*"))) > 1

@@ -47,7 +47,9 @@ def test_insults_are_learned_with_their_stems_and_shown_as_evidence(spark):
     marks = [*((n, int(n % 5 == 0)) for n in range(300)), (0, 0), (1, None), (None, 1), (9001, 0)]
     model = fit_toxicity(corpus(spark, rows + odd_rows()), labels(spark, marks), max_examples=250)
 
-    unseen = [(500, f"{prose(500, 20_000, 300)} GROBNAK!"), (501, "zugzugling"), (502, "zugzugling")]
+    unseen = [
+        (500, f"{prose(500, 20_000, 300)} GROBNAK!"), (501, "zugzugling"), (502, "zugzugling")
+    ]
     docs = corpus(spark, unseen + odd_rows())
     scored = {row.doc_id: row for row in score_toxicity(docs, model).collect()}
     assert scored[500].words == ["grobnak"] and scored[501].score == scored[502].score > 0.9
