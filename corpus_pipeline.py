@@ -1,8 +1,9 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder, which
-also holds ``labels`` and ``benchmark``. All but the last return their input's columns, whatever they
-are. Every stage reads a null text as an empty one, reads long texts whole, and gives no rows for none.
+Each stage takes the session, the documents that the stage before it kept, and the data folder,
+which also holds ``labels`` and ``benchmark``. All but the last return their input's columns,
+whatever they are. Every stage reads a null text as an empty one, reads long texts whole, and gives
+no rows for none.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeated or not, to token files, and report it from them with their folder."""
+    """Write every row, repeated or not, to token files, and report it and their folder."""
     folder = new_folder(spark, "tokens")
     write_tokens(docs, folder, standard_tokenizer())
     return read_tokens(spark, folder, with_ids=False).withColumn("folder", F.lit(folder))
