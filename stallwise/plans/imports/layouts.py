@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ class ExportLayout:
 
     ``aliases`` lists the headers of each column, best first. Rows that agree in the
     ``hash_columns`` are the same row. ``day_column`` dates a row and ``id_column`` numbers the
-    stored ones. With ``loose_headers``, a header may be padded or merely contain an alias.
+    stored ones. With ``loose_headers``, a header may be padded or merely contain an alias. With
+    ``date_cells``, a workbook's date-typed cells read as ``yyyy-MM-dd`` instead of as their number.
+    ``typed_days`` are stored as dates beside the cells they come from, for scans to filter on.
     Use :func:`dataclasses.replace` for a variant, say with other hash columns.
     """
 
@@ -34,6 +36,8 @@ class ExportLayout:
     id_column: str
     loose_headers: bool = False
     workbooks: bool = False
+    date_cells: bool = False
+    typed_days: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if unknown := [c for c in (*self.hash_columns, self.day_column) if c not in self.aliases]:
@@ -49,18 +53,22 @@ class ExportLayout:
             header, lambda name: F.lower(trimmed(name) if self.loose_headers else name)
         )
 
-    def position(self, column: str, headers: str, exact: bool = False) -> Column:
+    def position(self, column: str, headers: Column, exact: bool = False) -> Column:
         """Where a column is among the comparable ``headers``, from 1; null if it is missing.
 
         The best alias that equals a header wins, and among equal headers the leftmost. Failing
         that, and unless ``exact``, a loose layout takes the best alias that a header contains.
         """
-        aliases = ", ".join(sql_text(alias.lower()) for alias in self.aliases[column])
-        searches = [f"array_position({headers}, alias)"]
+
+        def containing(alias: Column) -> Column:
+            return F.array_position(F.transform(headers, lambda name: name.contains(alias)), True)
+
+        listed = ", ".join(sql_text(alias.lower()) for alias in self.aliases[column])
+        searches = [lambda alias: F.array_position(headers, alias)]
         if self.loose_headers and not exact:
-            searches.append(f"array_position(transform({headers}, h -> contains(h, alias)), true)")
-        found = ", ".join(f"transform(array({aliases}), alias -> {search})" for search in searches)
-        return F.expr(f"int(get(array_remove(concat({found}), 0L), 0))")
+            searches.append(containing)
+        found = F.concat(*[F.transform(F.expr(f"array({listed})"), search) for search in searches])
+        return F.get(F.array_remove(found, 0), 0).cast("int")
 
 
 # The headers that order exports have used, best first.
@@ -122,4 +130,5 @@ ACCRUALS = ExportLayout(
     id_column="accrual_id",
     loose_headers=True,
     workbooks=True,
+    typed_days={"accepted_day": "accepted_on"},
 )

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of
@@ -18,10 +18,10 @@ from stallwise.operators.columns import require_columns
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.operators.dedup import first_per_key
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS, SEPARATOR, ExportLayout
-from stallwise.plans.imports.parsing import ROW_HASH, export_rows
+from stallwise.plans.imports.parsing import AS_FILED, ROW_HASH, export_rows, inbox_rows
 from stallwise.sinks.exports import export_csv
-from stallwise.sinks.tables import PERIOD, AppendTable, InsertCounts
-from stallwise.sources.files import FILE_KEY, REJECTED, read_folder
+from stallwise.sinks.tables import BY_DAY, PERIOD, AppendTable, InsertCounts
+from stallwise.sources.files import FILE_KEY, REJECTED, Inbox
 from stallwise.workspace import checkpoint
 
 # Each file is parsed by one task when it is read again.
@@ -41,16 +41,18 @@ class Imported:
 
 
 def export_table(spark: SparkSession, path: str, layout: ExportLayout) -> AppendTable:
-    """The stored table of one kind of export, by month of the rows' own day."""
-    return AppendTable(spark, path, day=day_of(layout.day_column))
+    """The stored table of one kind of export, by the rows' own day."""
+    return AppendTable(spark, path, day=day_of(layout.day_column), grain=BY_DAY)
 
 
 def as_stored(rows: DataFrame, layout: ExportLayout) -> DataFrame:
     """Rows that already have an id and a load time, in the stored table's columns."""
     columns = [layout.id_column, "loaded_at", *layout.aliases]
     require_columns(rows, columns, f"the stored {layout.kind}")
-    origin = F.expr("bigint(NULL) AS file_id")
-    return rows.select(*columns[:2], origin, *layout.aliases, layout.row_hash().alias(ROW_HASH))
+    no_file = {"file_id": "bigint", **dict.fromkeys(AS_FILED, "array<string>")}
+    added = {name: F.lit(None).cast(kind) for name, kind in no_file.items()} | _typed_days(layout)
+    completed = rows.withColumns({**added, ROW_HASH: layout.row_hash()})
+    return completed.select(layout.id_column, *_stored_columns(layout))
 
 
 def adopt_rows(rows: DataFrame, target: str, layout: ExportLayout) -> AppendTable:
@@ -65,7 +67,7 @@ def import_orders(
     spark: SparkSession, source: str, target: str, days: DaySelection = ALL_DAYS
 ) -> Imported:
     """Import the order exports under the ``source`` folder into the table at ``target``."""
-    return import_files(read_folder(spark, source, cut_on=SEPARATOR), target, ORDERS, days)
+    return import_inbox(Inbox(spark, source), target, ORDERS, days)
 
 
 def import_accruals(
@@ -74,28 +76,53 @@ def import_accruals(
     target: str,
     days: DaySelection = ALL_DAYS,
     sheet: str | int | None = None,
+    date_cells: bool = False,
 ) -> Imported:
-    """Import the accrual reports and workbooks under ``source`` into the table at ``target``."""
-    return import_files(read_folder(spark, source, sheet, cut_on=SEPARATOR), target, ACCRUALS, days)
+    """Import the accrual reports and workbooks under ``source`` into the table at ``target``.
 
+    With ``date_cells``, date-typed cells read as days before rows are filtered and hashed.
+    """
+    layout = replace(ACCRUALS, date_cells=date_cells)
+    return import_inbox(Inbox(spark, source, sheet), target, layout, days)
 
-def import_files(
-    files: DataFrame, target: str, layout: ExportLayout, days: DaySelection = ALL_DAYS
+
+def import_inbox(
+    inbox: Inbox,
+    target: str,
+    layout: ExportLayout,
+    days: DaySelection = ALL_DAYS,
+    list_passed_over: bool = True,
 ) -> Imported:
     """Add the rows of the selected days that the table lacks; the earliest copy of a row wins.
 
-    A file that cannot be read or lacks a hash column is rejected whole, and filed with its
-    problem in the table's ``rejected`` notes.
+    A file that cannot be read or lacks a hash column is rejected whole, and filed with its problem
+    in the table's ``rejected`` notes. So are the empty and hidden files of the whole folder, unless
+    ``list_passed_over`` is off.
     """
-    table = export_table(files.sparkSession, target, layout)
-    rows = checkpoint(export_rows(files, layout, days))
-    rejected = rows.where("problem IS NOT NULL").select(*FILE_KEY, "problem").distinct()
-    offered = rows.where("row_no IS NOT NULL").withColumn("loaded_at", F.localtimestamp())
+    rows = inbox_rows(inbox, layout, days)
+    if list_passed_over:
+        whole_folder = inbox if inbox.only is None else replace(inbox, only=None)
+        rows = rows.unionByName(whole_folder.passed_over(), allowMissingColumns=True)
+    return _insert(rows, target, layout, days)
+
+
+def import_files(
+    files: DataFrame, target: str, layout: ExportLayout, days: DaySelection = ALL_DAYS
+) -> Imported:
+    """The same as :func:`import_inbox` for rows of the ``export_files`` table."""
+    return _insert(export_rows(files, layout, days), target, layout, days)
+
+
+def _insert(parsed: DataFrame, target: str, layout: ExportLayout, days: DaySelection) -> Imported:
+    table, rows = export_table(parsed.sparkSession, target, layout), checkpoint(parsed)
+    rejected = rows.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
+    added = {"loaded_at": F.localtimestamp(), **_typed_days(layout)}
+    offered = rows.where("row_no IS NOT NULL").withColumns(added)
     counts = table.insert_if_absent(
         offered,
         ROW_HASH,
         order=[*FILE_KEY, "row_no"],
-        columns=["loaded_at", "file_id", *layout.aliases, ROW_HASH],
+        columns=_stored_columns(layout),
         serial=layout.id_column,
         periods=periods_to_check(table, offered, layout, days),
         notes={REJECTED: rejected},
@@ -109,6 +136,11 @@ def imported_rows(table: AppendTable) -> DataFrame:
     return table.read().where("file_id IS NOT NULL")
 
 
+def rows_as_filed(table: AppendTable) -> DataFrame:
+    """Each imported row as its file had it: all ``headers`` in file order, and its ``cells``."""
+    return imported_rows(table).select(ROW_HASH, "file_id", *AS_FILED)
+
+
 def periods_to_check(
     table: AppendTable, rows: DataFrame, layout: ExportLayout, days: DaySelection = ALL_DAYS
 ) -> Collection[str] | None:
@@ -141,3 +173,11 @@ def compact_orders(order_lines: DataFrame, target: str) -> DataFrame:
     if not table.exists():
         table.append(kept)
     return table.read(like=kept)
+
+
+def _typed_days(layout: ExportLayout) -> dict[str, Column]:
+    return {name: day_of(cell) for name, cell in layout.typed_days.items()}
+
+
+def _stored_columns(layout: ExportLayout) -> list[str]:
+    return ["loaded_at", "file_id", *layout.typed_days, *AS_FILED, *layout.aliases, ROW_HASH]

@@ -1,57 +1,80 @@
 """Export files as rows of text cells under the stored tables' column names.
 
-Headers are resolved once per file and the rows are split after that, without any shuffle.
+Delimited files in a folder are read with Spark's CSV reader, whatever their size. Workbooks, and
+files that are held as cells of a table, are out of its reach and are split by expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of
-from stallwise.functions.text import empty_to_null
+from stallwise.functions.text import empty_to_null, or_empty
 from stallwise.operators.columns import named, with_computed
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.plans.imports.layouts import SEPARATOR, ExportLayout
-from stallwise.sources import delimited
+from stallwise.sources import csv_files, delimited
 from stallwise.sources.decoding import workbook_text
-from stallwise.sources.files import FILE_KEY, has_ending
+from stallwise.sources.files import EMPTY, FILE_KEY, Inbox, has_ending
+from stallwise.workspace import checkpoint
 
 ROW_HASH = "row_md5"
 
+# All headers of a row's file, known or not, and the row's cell under each; empty ones are null.
+AS_FILED = ("headers", "cells")
+
+_IS_WORKBOOK = "_metadata.file_name ILIKE '%.xlsx'"
+
 
 def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL_DAYS) -> DataFrame:
-    """The file, its ``problem``, ``row_no``, the layout's cells and ``row_md5``, per data row.
+    """Per data row: the file, ``row_no``, AS_FILED, the layout's cells and ``row_md5``.
 
-    ``row_no`` rises through a file, with gaps between its pieces. Empty cells and missing columns
-    are null. A row outside ``days`` is reduced to its number, so that it can still be counted. A
-    file that is rejected or has no data gives rows with a null ``row_no``.
+    ``row_no`` rises through a file. Empty cells and missing columns are null. A row outside
+    ``days`` is reduced to its number, so that it can still be counted. A file that has a
+    ``problem`` or no data gives a row with a null ``row_no``. Nothing is shuffled.
     """
-    places = {f"{column}_at": layout.position(column, "headers") for column in layout.aliases}
-    lacking = [F.expr(f"IF({name}_at IS NULL, '{name}', NULL)") for name in layout.hash_columns]
-    complaint = F.concat(F.lit("missing columns: "), empty_to_null(F.concat_ws(", ", *lacking)))
-    checked = with_computed(_opened(files, layout), **places).withColumn(
-        "problem", F.coalesce("problem", complaint)
-    )
-    body = F.when(F.isnull("problem"), F.array_remove(delimited.body_records(), ""))
-    lines = checked.select(
-        *FILE_KEY, "problem", "piece", *places, F.posexplode_outer(body).alias("place", "record")
-    )
-    values = [f"nullif(get(cells, {name}_at - 1), '') AS {name}" for name in layout.aliases]
-    rows = lines.withColumn("cells", delimited.cells("record", F.lit(SEPARATOR))).selectExpr(
-        *FILE_KEY, "problem", "shiftleft(bigint(piece), 32) + place AS row_no", *values
+    opened = _opened(files, layout)
+    headed = with_computed(opened, file=_file_facts(F.col("header"), F.col("problem"), layout))
+    body = F.when(F.isnull("file.problem"), F.array_remove(delimited.body_records(), ""))
+    lines = headed.select(*FILE_KEY, "file", F.posexplode_outer(body).alias("row_no", "record"))
+    cells = F.transform(delimited.cells("record", F.lit(SEPARATOR)), empty_to_null)
+    return _under_layout(with_computed(lines, cells=cells), layout, days)
+
+
+def inbox_rows(inbox: Inbox, layout: ExportLayout, days: DaySelection = ALL_DAYS) -> DataFrame:
+    """The same as :func:`export_rows` for the files of a folder."""
+    is_text = f"NOT {_IS_WORKBOOK}" if layout.workbooks else "true"
+    judged = checkpoint(csv_files.judge_files(inbox, SEPARATOR, is_text))
+    sound = judged.where("problem IS NULL").withColumns(inbox.details())
+    width = sound.agg(F.max("width")).first()[0] or 1
+    read = csv_files.read_cells(inbox, SEPARATOR, width, is_text)
+
+    in_order = Window.partitionBy("uri").orderBy("place")
+    numbered = read.join(sound.select("uri", *FILE_KEY, "start_row", "width"), "uri").withColumn(
+        "row_no", F.row_number().over(in_order) - F.greatest("start_row", F.lit(1))
     )
-    kept = F.isnotnull("row_no") & days.keeps("day")
-    content = F.when(kept, F.struct(*layout.aliases, layout.row_hash().alias(ROW_HASH)))
-    dated = rows.withColumn("day", day_of(layout.day_column))
-    return with_computed(dated, content=content).select(*FILE_KEY, "problem", "row_no", "content.*")
+    header = F.transform(F.slice("cells", 1, "width"), or_empty)
+    facts = F.when(F.col("row_no") == 0, _file_facts(header, F.lit(None), layout))
+    headed = numbered.where("row_no >= 0").withColumn("file", F.first(facts).over(in_order))
+    kept = headed.where("row_no = 0 OR file.problem IS NULL")
+    rows = _under_layout(kept.withColumn("row_no", F.expr("nullif(row_no, 0)")), layout, days)
+
+    unread = [inbox.described(judged.where("problem IS NOT NULL")).select(*FILE_KEY, "problem")]
+    if layout.workbooks:
+        rows = rows.union(export_rows(inbox.contents(_IS_WORKBOOK), layout, days))
+        unread.append(inbox.too_large(_IS_WORKBOOK))
+    for rejected in unread:
+        rows = rows.unionByName(rejected, allowMissingColumns=True)
+    return rows
 
 
 def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """For each file and hash column: which header serves it, and how it was matched."""
+    headers = F.col("headers")
 
     def finding(column: str) -> Column:
-        exact, col_no = (layout.position(column, "headers", strict) for strict in (True, False))
+        exact, col_no = (layout.position(column, headers, strict) for strict in (True, False))
         return F.struct(*named(key_column=F.lit(column), exact=exact, col_no=col_no))
 
     findings = F.inline(F.array(*map(finding, layout.hash_columns)))
@@ -71,25 +94,55 @@ def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
 
 def _opened(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """Per file: why it is unreadable, or its ``records``, ``header`` and comparable ``headers``."""
-    if "piece" not in files.columns:
-        files = files.selectExpr("*", "0 AS piece", "string(NULL) AS problem")
-    text, problems, separator = delimited.utf8_text("file_bytes"), ["problem"], F.lit(SEPARATOR)
+    text, problems, separator = delimited.utf8_text("file_bytes"), [], F.lit(SEPARATOR)
     if layout.workbooks:
         is_workbook = has_ending("xlsx")
         book_bytes = F.when(is_workbook, F.col("file_bytes"))
-        files = files.withColumn("book", workbook_text(book_bytes, F.col("sheet"), SEPARATOR))
+        book = workbook_text(book_bytes, F.col("sheet"), SEPARATOR, layout.date_cells)
+        files = files.withColumn("book", book)
         text = F.when(is_workbook, F.col("book.text")).otherwise(text)
         problems.append("book.problem")
     flaw = (
-        F.when(F.expr("length(file_bytes) = 0 OR array_size(records) = 0"), "empty file")
+        F.when(F.expr("length(file_bytes) = 0 OR array_size(records) = 0"), EMPTY)
         .when(F.isnull("records"), delimited.NOT_TEXT)
         .when(~delimited.all_well_quoted("records", separator), delimited.BROKEN_QUOTES)
     )
     header = F.when(F.isnull("problem"), delimited.cells(delimited.header_record(), separator))
     return (
-        files.fillna({"piece": 0})
-        .withColumn("records", delimited.records(text, separator))
+        files.withColumn("records", delimited.records(text, separator))
         .withColumn("problem", F.coalesce(*problems, flaw))
         .withColumn("header", header)
         .withColumn("headers", layout.comparable(F.col("header")))
     )
+
+
+def _file_facts(header: Column, problem: Column, layout: ExportLayout) -> Column:
+    """A struct of a file's ``headers``, each column's place among them, and its ``problem``."""
+
+    def with_problem(places: Column) -> Column:
+        lacking = [F.when(F.isnull(places[name]), name) for name in layout.hash_columns]
+        complaint = F.concat(F.lit("missing columns: "), empty_to_null(F.concat_ws(", ", *lacking)))
+        headers = F.transform(header, empty_to_null)
+        return F.struct(*named(headers=headers, at=places, problem=F.coalesce(problem, complaint)))
+
+    def places(comparable: Column) -> Column:
+        return F.struct(*[layout.position(name, comparable).alias(name) for name in layout.aliases])
+
+    return F.transform(F.transform(F.array(layout.comparable(header)), places), with_problem)[0]
+
+
+def _under_layout(rows: DataFrame, layout: ExportLayout, days: DaySelection) -> DataFrame:
+    """Pick the layout's columns out of the ``cells``, by the facts of the row's ``file``."""
+    padded = "concat(cells, array_repeat(string(NULL), size(file.headers) - size(cells)))"
+    picked = rows.selectExpr(
+        *FILE_KEY,
+        "file.problem",
+        "bigint(row_no) AS row_no",
+        "file.headers",
+        f"slice({padded}, 1, size(file.headers)) AS cells",
+        *[f"get(cells, file.at.{name} - 1) AS {name}" for name in layout.aliases],
+    )
+    kept = F.isnotnull("row_no") & days.keeps("day")
+    content = F.when(kept, F.struct(*AS_FILED, *layout.aliases, layout.row_hash().alias(ROW_HASH)))
+    dated = picked.withColumn("day", day_of(layout.day_column))
+    return with_computed(dated, content=content).select(*FILE_KEY, "problem", "row_no", "content.*")

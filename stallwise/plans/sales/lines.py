@@ -13,7 +13,7 @@ from stallwise.functions.numbers import or_zero, plain_number
 from stallwise.functions.text import equals_trimmed
 from stallwise.operators.columns import require_columns, with_computed
 from stallwise.operators.days import is_one_of
-from stallwise.sinks.tables import BY_MONTH, PERIOD
+from stallwise.sinks.tables import in_periods_of
 
 # The status that the marketplace exports for a cancelled line.
 CANCELLED = "已取消"
@@ -29,17 +29,10 @@ def is_live() -> Column:
     return ~equals_trimmed("status", CANCELLED)
 
 
-def months_of(order_lines: DataFrame, days: Collection[date] | None) -> DataFrame:
-    """Of an imported order table, only the months that hold the days; any other table whole."""
-    if days is None or PERIOD not in order_lines.columns:
-        return order_lines
-    return order_lines.where(F.col(PERIOD).isin(sorted({str(day)[:BY_MONTH] for day in days})))
-
-
 def dated_lines(
     order_lines: DataFrame, needed: Sequence[str], days: Collection[date] | None = None
 ) -> DataFrame:
     """The lines that have an ``order_day``, or one of ``days``. ``needed`` columns are checked."""
     require_columns(order_lines, ["processed_at", *needed], "order_lines")
-    lines = with_computed(months_of(order_lines, days), order_day=day_of("processed_at"))
+    lines = with_computed(in_periods_of(order_lines, days), order_day=day_of("processed_at"))
     return lines.where(F.isnotnull("order_day") if days is None else is_one_of("order_day", days))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stallwise.plans.uploads import formats
 from stallwise.sinks.tables import SnapshotTable
 from stallwise.sources import delimited
 from stallwise.sources.decoding import workbook_text
-from stallwise.sources.files import FILE_KEY, REJECTED, has_ending, read_folder
+from stallwise.sources.files import FILE_KEY, REJECTED, Inbox, has_ending
 from stallwise.workspace import checkpoint
 
 # What people write for "no value".
@@ -81,9 +83,9 @@ def ingest_uploads(
     A file's cells are written together, so a filter on ``file_id`` skips most of the table.
     Files that give nothing are filed with their problem in its ``rejected`` notes.
     """
-    files = read_folder(spark, source, sheet, start_row)
-    tables = checkpoint(upload_tables(files, retry_separators))
-    return _store(cells_of(tables.orderBy("file_id")), tables, target)
+    inbox = Inbox(spark, source, sheet, start_row)
+    tables = checkpoint(upload_tables(inbox.contents(), retry_separators))
+    return _store(cells_of(tables), tables, inbox, target)
 
 
 def column_types(cells: DataFrame) -> DataFrame:
@@ -146,12 +148,14 @@ def ingest_workbooks(
     spark: SparkSession, source: str, target: str, sheet: str | int | None = None
 ) -> SnapshotTable:
     """Store the cells of every workbook under a folder; unreadable ones go to ``rejected``."""
-    books = checkpoint(open_workbooks(read_folder(spark, source, sheet)))
-    return _store(sheet_cells(books), books, target)
+    inbox = Inbox(spark, source, sheet)
+    books = checkpoint(open_workbooks(inbox.contents()))
+    return _store(sheet_cells(books), books, inbox, target)
 
 
-def _store(cells: DataFrame, files: DataFrame, target: str) -> SnapshotTable:
-    rejected = files.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
+def _store(cells: DataFrame, files: DataFrame, inbox: Inbox, target: str) -> SnapshotTable:
+    flawed = files.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
+    rejected = flawed.union(inbox.too_large()).union(inbox.passed_over())
     table = SnapshotTable(cells.sparkSession, target)
     table.replace_periods(cells, {REJECTED: rejected})
     return table

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark lists many small folders or files with one task each unless told otherwise.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # One daily close generates several hundred classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

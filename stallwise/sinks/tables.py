@@ -21,7 +21,7 @@ from stallwise.operators.columns import quoted
 from stallwise.operators.dedup import first_per_key
 from stallwise.operators.small import local_frame
 from stallwise.sinks.commits import MARK_SUCCESS, finished_commits, next_commit, require_target
-from stallwise.workspace import matching_paths
+from stallwise.workspace import leave_marker, matching_paths
 
 PERIOD = "stored_period"
 UNDATED = "undated"
@@ -30,6 +30,8 @@ UNDATED = "undated"
 BY_MONTH = 7
 BY_DAY = 10
 
+_SNAPSHOT_MARKER = "_snapshots"
+
 
 @dataclass(frozen=True)
 class InsertCounts:
@@ -86,6 +88,13 @@ class PeriodTable:
             like = self.spark.read.parquet(folders[-1][1])
         return self._scan(chosen, like.schema)
 
+    def read_with_periods(self) -> DataFrame:
+        """The current rows with their ``stored_period``, a filter on which skips whole folders."""
+        folders = [path for _, path in self._current(self._period_folders())]
+        schema = self.spark.read.parquet(folders[-1]).schema.add(PERIOD, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("commit")
+
     def notes(self, name: str, schema: str) -> DataFrame:
         """The distinct rows that finished writes have filed under ``name``."""
         filed = set(matching_paths(self.spark, f"{self.path}/commit=*/_notes/{name}"))
@@ -98,18 +107,23 @@ class PeriodTable:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, notes: Mapping[str, DataFrame] | None) -> None:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the period and gather its rows, or every task would write a file for each period."""
+        placed = rows.withColumn(PERIOD, self._period())
+        return placed if self._day is None else placed.hint("rebalance", PERIOD)
+
+    def _write(self, placed: DataFrame, notes: Mapping[str, DataFrame] | None) -> None:
         """Write the notes, then the rows. Both become visible together, with the last marker."""
         commit = next_commit(self.spark, self.path)
         for name, note in (notes or {}).items():
             note.write.parquet(f"{commit}/_notes/{name}")
-        placed = rows.withColumn(PERIOD, self._period())
         placed.write.options(**MARK_SUCCESS).mode("append").partitionBy(PERIOD).parquet(commit)
         # A partitioned write of no rows leaves no file. One is needed to record the columns of a
         # new table, and to replace the rows of a table without days.
         wrote_rows = matching_paths(self.spark, f"{commit}/{PERIOD}=*")
         if not wrote_rows and (self._day is None or not self.exists()):
-            self._scan([], rows.schema).write.parquet(f"{commit}/{PERIOD}={UNDATED}")
+            no_rows = self._scan([], placed.drop(PERIOD).schema)
+            no_rows.write.parquet(f"{commit}/{PERIOD}={UNDATED}")
 
     def _period(self) -> Column:
         if self._day is None:
@@ -129,16 +143,9 @@ class PeriodTable:
 class AppendTable(PeriodTable):
     """A table whose rows never change once they are written."""
 
-    def read_with_periods(self) -> DataFrame:
-        """All rows with their ``stored_period``, a filter on which skips whole folders."""
-        folders = [path for _, path in self._period_folders()]
-        schema = self.spark.read.parquet(folders[-1]).schema.add(PERIOD, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("commit")
-
     def append(self, rows: DataFrame, notes: Mapping[str, DataFrame] | None = None) -> None:
         """Add the rows as they are, all or none."""
-        self._write(rows, notes)
+        self._write(self._placed(rows), notes)
 
     def insert_if_absent(
         self,
@@ -168,7 +175,7 @@ class AppendTable(PeriodTable):
         judged = offered.join(stored.withColumn("_stored", F.lit(True)), hash_column, "left")
         is_new = f"{digest} IS NOT NULL AND _stored IS NULL"
         counts = Observation()
-        observed = judged.observe(
+        observed = self._placed(judged).observe(
             counts,
             F.expr("sum(_copies) AS rows_read"),
             F.expr(f"sum(IF({digest} IS NULL, 0, _copies)) AS rows_after_filter"),
@@ -178,9 +185,8 @@ class AppendTable(PeriodTable):
             F.expr(f"sum(IF({is_new}, 1, 0)) AS inserted"),
         )
         ids = [self._new_ids(serial)] if serial else []
-        self._write(
-            observed.where(is_new).select(*ids, *map(quoted, columns or rows.columns)), notes
-        )
+        kept = [*ids, *map(quoted, columns or rows.columns), PERIOD]
+        self._write(observed.where(is_new).select(*kept), notes)
         return InsertCounts(**{name: value or 0 for name, value in counts.get.items()})
 
     def _new_ids(self, serial: str) -> Column:
@@ -208,7 +214,8 @@ class SnapshotTable(PeriodTable):
         self, rows: DataFrame, notes: Mapping[str, DataFrame] | None = None
     ) -> None:
         """Make the rows the whole content of the periods that they belong to, all or none."""
-        self._write(rows, notes)
+        leave_marker(self.spark, f"{self.path}/{_SNAPSHOT_MARKER}")
+        self._write(self._placed(rows), notes)
 
     def superseded(self) -> list[str]:
         """Folders that no new reader uses any more, for a retention job to remove."""
@@ -217,3 +224,17 @@ class SnapshotTable(PeriodTable):
 
     def _current(self, folders: list[tuple[str, str]]) -> list[tuple[str, str]]:
         return sorted(dict(folders).items(), key=lambda folder: folder[1])
+
+
+def open_table(spark: SparkSession, path: str) -> PeriodTable:
+    """The table at a path, for reading, as the kind that it was written as."""
+    is_snapshot = matching_paths(spark, f"{require_target(path)}/{_SNAPSHOT_MARKER}")
+    return (SnapshotTable if is_snapshot else AppendTable)(spark, path)
+
+
+def in_periods_of(rows: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """Of rows that carry their ``stored_period``, those near the days; of any others, all."""
+    if days is None or PERIOD not in rows.columns:
+        return rows
+    periods = sorted({f"'{str(day)[:grain]}'" for day in days for grain in (BY_MONTH, BY_DAY)})
+    return rows.where(f"{PERIOD} IN ({', '.join(periods or ['NULL'])})")

@@ -9,10 +9,12 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from datetime import date, timedelta
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -29,6 +31,13 @@ ENCODINGS = ("utf-8", "gbk", "latin-1")
 HEAD_BYTES = 4096
 
 _SHEET_ROWS = 2**20
+
+# The ids of the built-in number formats that show a day, East Asian ones included.
+_DAY_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
+_LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+# How a workbook spells the control characters that XML cannot hold, and a literal underscore.
+_CODED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
+
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -46,23 +55,26 @@ def decoded_text(file_bytes: Column) -> Column:
 
     def decode(batch: pa.Array) -> pa.Array:
         kind = pa.struct(dict.fromkeys(["encoding", "text", "head"], pa.string()))
-        return pa.array([_decode(data) if data else None for data in batch.to_pylist()], kind)
+        files = (cell.as_py() for cell in batch)
+        return pa.array((_decode(data) if data else None for data in files), kind, size=len(batch))
 
     return F.arrow_udf(decode, "encoding string, text string, head string")(file_bytes)
 
 
-def workbook_text(file_bytes: Column, sheet: Column, separator: str) -> Column:
+def workbook_text(
+    file_bytes: Column, sheet: Column, separator: str, date_cells: bool = False
+) -> Column:
     """A struct of one tab as delimited ``text``, or the ``problem`` that prevents it.
 
-    ``sheet`` is null for the first tab, digits for an index from 0, or else the tab's name.
+    ``sheet`` is null for the first tab, digits for an index from 0, or else the tab's name. With
+    ``date_cells``, a number that is formatted as a date reads as ``yyyy-MM-dd``.
     """
 
     def convert(batch: pa.Array, sheets: pa.Array) -> pa.Array:
-        books = zip(batch.to_pylist(), sheets.to_pylist(), strict=True)
+        books = ((data.as_py(), tab.as_py()) for data, tab in zip(batch, sheets, strict=True))
+        tabs = (_convert(data, tab, separator, date_cells) if data else None for data, tab in books)
         kind = pa.struct(dict.fromkeys(["text", "problem"], pa.string()))
-        return pa.array(
-            [_convert(data, tab, separator) if data else None for data, tab in books], kind
-        )
+        return pa.array(tabs, kind, size=len(batch))
 
     return F.arrow_udf(convert, "text string, problem string")(file_bytes, sheet)
 
@@ -82,14 +94,15 @@ def _decode(data: bytes) -> dict[str, str] | None:
     return None
 
 
-def _convert(data: bytes, sheet: str | None, separator: str) -> dict[str, str]:
+def _convert(data: bytes, sheet: str | None, separator: str, date_cells: bool) -> dict[str, str]:
     text = io.StringIO()
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as book:
             part = _tab_part(book, sheet or "0")
             if part is None:
                 return {"problem": f"the workbook has no tab {sheet}"}
-            csv.writer(text, delimiter=separator).writerows(_rows(book, part))
+            rows = _rows(book, part, _date_styles(book) if date_cells else {})
+            csv.writer(text, delimiter=separator).writerows(rows)
     except _DAMAGE as error:
         return {"problem": f"damaged workbook: {error}"}
     return {"text": text.getvalue()}
@@ -110,7 +123,36 @@ def _tab_part(book: zipfile.ZipFile, sheet: str) -> str | None:
     return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
 
 
-def _rows(book: zipfile.ZipFile, part: str) -> Iterator[list[str]]:
+def _date_styles(book: zipfile.ZipFile) -> dict[str, date]:
+    """The cell styles that show a number as a day, each with the day from which numbers count."""
+    if "xl/styles.xml" not in book.namelist():
+        return {}
+    settings = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("{*}workbookPr")
+    is_1904 = any(entry.get("date1904") in ("1", "true") for entry in settings)
+    styles = ElementTree.fromstring(book.read("xl/styles.xml"))
+    shows_day = dict.fromkeys(map(str, _DAY_FORMATS), True)
+    for own in styles.iterfind("{*}numFmts/{*}numFmt"):
+        code = _LITERAL_IN_FORMAT.sub("", own.get("formatCode", "")).lower()
+        shows_day[own.get("numFmtId")] = "d" in code or "y" in code
+    return {
+        str(number): date(1904, 1, 1) if is_1904 else date(1899, 12, 31)
+        for number, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+        if shows_day.get(style.get("numFmtId"))
+    }
+
+
+def _day_text(number: str, origin: date) -> str:
+    """The day that a number stands for, or the number if there is none."""
+    try:
+        days = int(float(number))
+        # The 1900 system counts a 29 February 1900 that never was.
+        day = origin + timedelta(days - (origin.year < 1900 and days >= 60))
+    except (ValueError, OverflowError):
+        return number
+    return day.isoformat() if day.year >= 1900 else number
+
+
+def _rows(book: zipfile.ZipFile, part: str, origins: Mapping[str, date]) -> Iterator[list[str]]:
     """The tab's rows up to their last filled cell. Empty rows and cells keep their places."""
     has_shared = "xl/sharedStrings.xml" in book.namelist()
     shared = list(map(_string, _elements(book, "xl/sharedStrings.xml", "si"))) if has_shared else []
@@ -124,7 +166,8 @@ def _rows(book: zipfile.ZipFile, part: str) -> Iterator[list[str]]:
         for cell in row.iterfind("{*}c"):
             col_no = _column_number(cell.get("r", "")) or col_no + 1
             if text := _cell_text(cell, shared):
-                texts[col_no] = text
+                origin = cell.get("t", "n") == "n" and origins.get(cell.get("s", "0"))
+                texts[col_no] = _day_text(text, origin) if origin else text
         yield [texts.get(place, "") for place in range(1, max(texts, default=0) + 1)]
 
 
@@ -147,7 +190,8 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
 def _string(item: ElementTree.Element) -> str:
     """A plain string, or the runs of a formatted one."""
     pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return "".join(piece.text or "" for piece in pieces)
+    text = "".join(piece.text or "" for piece in pieces)
+    return _CODED_CHARACTER.sub(lambda coded: chr(int(coded[1], 16)), text)
 
 
 def _column_number(address: str) -> int:

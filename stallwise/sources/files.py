@@ -11,78 +11,131 @@ in milliseconds. The two subfolders are optional and percent-encoded, as Spark's
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import extracted, matches, replaced
-from stallwise.operators.columns import sql_text
 from stallwise.operators.partitions import spread
 from stallwise.operators.small import local_frame
-from stallwise.sources.pieces import LINES_PER_PIECE, cut_into_pieces
-from stallwise.workspace import listed_files
+from stallwise.workspace import listed_files, matching_paths
 
 FILE_KEY = ("file_id", "file_name")
 REJECTED = "rejected"
 REJECTED_SCHEMA = "file_id bigint, file_name string, problem string"
 
-# About what one task parses: smaller files are packed up to it, larger ones can be cut.
-BYTES_PER_TASK = 32 * 2**20
+EMPTY = "empty file"
+HIDDEN = "skipped: the name starts with _ or a dot"
+TOO_LARGE = "too large to be read as a whole"
 
+# The most that one Spark value can hold.
+MOST_FILE_BYTES = 2**31 - 2**10
+
+ORIGIN = ("_metadata.file_path AS uri", "_metadata.file_modification_time AS modified")
+
+_BYTES_PER_TASK = 32 * 2**20
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"format": "binaryFile", "schema": _SCAN_SCHEMA, "recursiveFileLookup": True}
-_ORIGIN = ("_metadata.file_path AS uri", "_metadata.file_modification_time AS modified")
-
-
-def read_folder(
-    spark: SparkSession,
-    folder: str,
-    sheet: str | int | None = None,
-    start_row: int = 1,
-    cut_on: str | None = None,
-    only: Sequence[str] | None = None,
-    bytes_per_task: int = BYTES_PER_TASK,
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> DataFrame:
+_WRITERS_MARKS = re.compile(r"/(_SUCCESS|_temporary|\.[^/]*\.crc)\Z")
+
+
+@dataclass(frozen=True)
+class Inbox:
     """The files under a folder. ``sheet`` and ``start_row`` apply where a path names none.
 
-    If the text files are known to be UTF-8 with the separator ``cut_on``, the large ones come in
-    several rows, told apart by ``piece``; see :mod:`stallwise.sources.pieces`. Otherwise a file
-    is one row, which limits it to 2 GB. Of the files that have any bytes, ``only`` picks some by
-    the URIs that :func:`watch_folder` gives.
+    With ``only``, just the files of these URIs are read, as :func:`watch_folder` gives them.
     """
-    uris = ", ".join(map(sql_text, only or [""]))
-    is_wanted = "true" if only is None else f"_metadata.file_path IN ({uris})"
-    is_large = (
-        f"{cut_on is not None} AND _metadata.file_size > {bytes_per_task}"
-        " AND NOT _metadata.file_name ILIKE '%.xlsx'"
-    )
-    to_cut, to_take_whole = f"{is_wanted} AND {is_large}", f"{is_wanted} AND NOT ({is_large})"
-    scan, cores = spark.read.load(folder, **_SCAN_OPTIONS), spark.sparkContext.defaultParallelism
-    sizes = scan.selectExpr(f"{to_cut} AS cut", f"IF({to_take_whole}, length, NULL) AS whole")
-    totals = ["count(*)", "count_if(cut)", "coalesce(count(whole) * max(whole), 0)"]
-    scanned, cut_files, most_bytes = sizes.coalesce(cores).selectExpr(*totals).first()
-
-    files = _contents(scan.where(to_take_whole))
-    if scanned < len(listed := listed_files(scan)):
-        files = files.unionByName(_empty_files(scan, listed), allowMissingColumns=True)
-    # Spark gives a task at most 32 files, however tiny. Pack more where even the longest allow it.
-    files = _described(files.coalesce(max(cores, most_bytes // bytes_per_task)), sheet, start_row)
-    if not cut_files:
-        return files
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(to_cut)
-    lines = text.selectExpr(*_ORIGIN, "_metadata.file_block_start AS offset", "value AS line")
-    pieces = cut_into_pieces(
-        lines, ["uri", "modified"], _start_row(start_row), cut_on, lines_per_piece
-    )
-    return files.unionByName(_described(pieces, sheet, start_row), allowMissingColumns=True)
+
+    spark: SparkSession
+    folder: str
+    sheet: str | int | None = None
+    start_row: int = 1
+    only: Sequence[str] | None = None
+
+    @property
+    def paths(self) -> list[str]:
+        """What to hand to one of Spark's readers, which take every path as a pattern."""
+        if self.only is None:
+            return [str(self.folder)]
+        return [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in self.only]
+
+    def contents(self, condition: str = "true") -> DataFrame:
+        """The files whose ``_metadata`` meets the condition, each whole in one row."""
+        wanted = self._scan.where(condition).where(F.col("length") <= MOST_FILE_BYTES)
+        return self.described(self.packed(wanted.selectExpr(*ORIGIN, "content AS file_bytes")))
+
+    def too_large(self, condition: str = "true") -> DataFrame:
+        """The files that :meth:`contents` leaves out for their size. None is opened."""
+        large = self._scan.where(condition).where(F.col("length") > MOST_FILE_BYTES)
+        return self._rejected(large.selectExpr(*ORIGIN), TOO_LARGE)
+
+    def passed_over(self) -> DataFrame:
+        """The files that Spark's readers skip in silence: empty ones, and those of hidden names."""
+        path = F.regexp_replace("uri", "^[^/]*/+", "").alias("path")
+        scanned = self.packed(self._scan.selectExpr(*ORIGIN)).select(path)
+        empty = listed_files(self._scan).select("uri", path).join(scanned, "path", "anti")
+        levels = range(self._listing[1]) if self.only is None else ()
+        hidden = [
+            (quote(found, safe="/:="),)
+            for level in levels
+            for found in matching_paths(self.spark, f"{self.folder}{'/*' * level}/[_.]*")
+            if not _WRITERS_MARKS.search(found)
+        ]
+        hidden_files = local_frame(self.spark, hidden, "uri string")
+        return self._rejected(empty, EMPTY).union(self._rejected(hidden_files, HIDDEN))
+
+    def packed(self, scan: DataFrame) -> DataFrame:
+        """Spark gives a task at most 32 files, however tiny. Pack more where all are small."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return scan.coalesce(max(cores, self._listing[0] // _BYTES_PER_TASK))
+
+    def described(self, files: DataFrame) -> DataFrame:
+        """Replace ``uri`` and ``modified`` by what they say about each file."""
+        return files.withColumns(self.details()).drop("uri", "modified")
+
+    def details(self) -> dict[str, Column]:
+        """A file's id, name, sheet and start row, from its ``uri`` and ``modified``."""
+
+        def decoded(text: Column) -> Column:
+            return F.coalesce(F.try_url_decode(replaced(text, "+", "%2B")), text)
+
+        number = extracted("uri", r"/([0-9]{1,18})_[^/]*\z").cast("bigint")
+        own_sheet = decoded(decoded(extracted("uri", r"/sheet=([^/]*)/")))
+        own_start = extracted("uri", r"/start_row=([0-9]{1,9})/").cast("int")
+        return {
+            "file_id": F.coalesce(number, F.unix_millis("modified")),
+            "file_name": decoded(extracted("uri", r"/(?:[0-9]{1,18}_)?([^/]*)\z")),
+            "sheet": F.coalesce(own_sheet, F.lit(self.sheet).cast("string")),
+            "start_row": F.coalesce(own_start, F.lit(self.start_row)),
+        }
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        return self.spark.read.load(self.paths, **_SCAN_OPTIONS)
+
+    @cached_property
+    def _listing(self) -> tuple[int, int]:
+        """The bytes of all files if each were the longest, and the levels of folders to search."""
+        depth = "size(split(path, '/'))"
+        levels = f"nvl(max({depth}) - min({depth}), 0) + 3"
+        sizes = self._scan.coalesce(self.spark.sparkContext.defaultParallelism)
+        return tuple(sizes.selectExpr("nvl(count(*) * max(length), 0)", levels).first())
+
+    def _rejected(self, files: DataFrame, problem: str) -> DataFrame:
+        if "modified" not in files.columns:
+            files = files.withColumn("modified", F.expr("timestamp(NULL)"))
+        return self.described(files).select(*FILE_KEY, F.lit(problem).alias("problem"))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the ``uri`` of each file that arrives under a folder. No file is opened."""
     scan = spark.readStream.load(folder, maxFilesPerTrigger=files_per_batch, **_SCAN_OPTIONS)
-    return scan.selectExpr(*_ORIGIN).select("uri")
+    return scan.selectExpr(*ORIGIN).select("uri")
 
 
 def files_of_kind(export_files: DataFrame, *kinds: str) -> DataFrame:
@@ -93,36 +146,3 @@ def files_of_kind(export_files: DataFrame, *kinds: str) -> DataFrame:
 def has_ending(*endings: str) -> Column:
     """Whether a file's name ends in one of the endings, in any case."""
     return matches("file_name", rf"(?i)\.(?:{'|'.join(endings)})\z")
-
-
-def _contents(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(*_ORIGIN, "content AS file_bytes")
-
-
-def _empty_files(scan: DataFrame, listed: list[str]) -> DataFrame:
-    """The files that Spark has listed but does not scan, because they have no bytes."""
-    path = F.regexp_replace("uri", "^[^/]*/+", "").alias("path")
-    names = local_frame(scan.sparkSession, [(uri,) for uri in listed], "uri string")
-    skipped = names.select("uri", path).join(_contents(scan).select(path), "path", "left_anti")
-    return skipped.selectExpr("uri", "X'' AS file_bytes")
-
-
-def _described(files: DataFrame, sheet: str | int | None, start_row: int) -> DataFrame:
-    """Replace ``uri`` and ``modified`` by what they say about each file."""
-
-    def decoded(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(replaced(text, "+", "%2B")), text)
-
-    number = extracted("uri", r"/([0-9]{1,18})_[^/]*\z").cast("bigint")
-    own_sheet = decoded(decoded(extracted("uri", r"/sheet=([^/]*)/")))
-    details = {
-        "file_id": F.coalesce(number, F.unix_millis("modified")),
-        "file_name": decoded(extracted("uri", r"/(?:[0-9]{1,18}_)?([^/]*)\z")),
-        "sheet": F.coalesce(own_sheet, F.lit(sheet).cast("string")),
-        "start_row": _start_row(start_row),
-    }
-    return files.withColumns(details).drop("uri", "modified")
-
-
-def _start_row(default: int) -> Column:
-    return F.coalesce(extracted("uri", r"/start_row=([0-9]{1,9})/").cast("int"), F.lit(default))

@@ -1,16 +1,18 @@
 """Fetched JSON answers, as stored in ``api_responses``.
 
-A body that is null or cut off is unreadable and yields nothing, not even its first rows.
+A body is readable if all of it is one JSON value; of a repeated key, the last value counts. Any
+other yields nothing, not even its first rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.columns import require_columns, unnest
+from stallwise.operators.columns import require_columns, unnest, with_computed
 from stallwise.operators.partitions import spread
 
 # Later answers, and later entries within one, sort last.
@@ -19,23 +21,49 @@ ENTRY_ORDER = ("response_id", "row_no")
 FAILURES = "failures"
 FAILURES_SCHEMA = "response_id bigint, kind string, subject string, date_from date, reason string"
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_END_MARK = uuid.uuid4().hex
+# No shorter text reaches the 128 MB that Spark allows a parsed value.
+_LARGE_BYTES = 16 * 2**20
+
 
 def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
-    """The responses of the given kinds."""
-    require_columns(responses, ["response_id", "kind", "body"], "api_responses")
+    """The responses of the given kinds, as fetched or already :func:`parsed`."""
+    content = "doc" if "doc" in responses.columns else "body"
+    require_columns(responses, ["response_id", "kind", content], "api_responses")
     return responses.where(F.col("kind").isin(*kinds))
 
 
 def to_unpack(responses: DataFrame, kind: str) -> DataFrame:
     """The responses of a kind that holds many rows each, spread over the cores."""
-    return spread(of_kind(responses, kind), "response_id")
+    chosen = of_kind(responses, kind)
+    return chosen if "doc" in responses.columns else spread(chosen, "response_id")
+
+
+def parsed(responses: DataFrame) -> DataFrame:
+    """Replace each ``body`` by the variant ``doc`` or, if it is unreadable, by the ``reason``.
+
+    Spark's parser stops after the first value. So the body is parsed as the first element of a
+    list, and is whole only if a mark that no answer can know follows as the second.
+    """
+    if "doc" in responses.columns:
+        return responses
+    responses.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    listed = f"""try_cast(try_parse_json('[' || body || ',"{_END_MARK}"]') AS array<variant>)"""
+    is_whole = f"try_cast(get(both, 1) AS string) = '{_END_MARK}'"
+    doc = F.expr(f"transform(array({listed}), both -> IF({is_whole}, both[0], NULL))[0]")
+    reason = f"""
+        CASE WHEN body IS NULL THEN 'no body'
+             WHEN doc IS NOT NULL THEN NULL
+             WHEN octet_length(body) > {_LARGE_BYTES} AND json_array_length('[' || body || ']') = 1
+             THEN 'too large to be parsed' ELSE 'not valid JSON' END AS reason"""
+    return with_computed(responses, doc=doc).selectExpr("* EXCEPT (body)", reason)
 
 
 def unreadable(responses: DataFrame) -> DataFrame:
     """The responses whose body cannot be read, with the reason."""
-    reason = "IF(body IS NULL, 'no body', 'not valid JSON') AS reason"
-    failed = responses.where("try_parse_json(body) IS NULL")
-    return failed.selectExpr("response_id", "kind", "subject", "date_from", reason)
+    failed = parsed(responses).where("doc IS NULL")
+    return failed.selectExpr("response_id", "kind", "subject", "date_from", "reason")
 
 
 def entries(responses: DataFrame, items: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +72,6 @@ def entries(responses: DataFrame, items: Column, keep: Sequence[str] = ()) -> Da
     ``items`` finds the list in the variant column ``doc``. The result has ``response_id``, the
     ``keep`` columns, the list's ``row_count``, ``row_no`` from 1 and the variant ``entry``.
     """
-    parsed = responses.select("response_id", *keep, F.try_parse_json("body").alias("doc"))
-    lists = parsed.select("response_id", *keep, items.alias("items"))
+    lists = parsed(responses).select("response_id", *keep, items.alias("items"))
     counted = lists.withColumn("row_count", F.array_size("items"))
     return unnest(counted, "items", "row_no", "entry").drop("items")

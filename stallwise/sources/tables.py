@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.errors import InputError
-from stallwise.sinks.tables import AppendTable
+from stallwise.sinks.tables import open_table
 
 SCHEMAS = {
     "order_lines": """
@@ -52,10 +52,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>`` if imports have built that table, else ``<name>.parquet``."""
-    imported = AppendTable(spark, f"{folder}/{name}")
-    if imported.exists():
-        return imported.read_with_periods()
+    """Read ``<folder>/<name>`` if loads have built that table, else ``<name>.parquet``."""
+    loaded = open_table(spark, f"{folder}/{name}")
+    if loaded.exists():
+        return loaded.read_with_periods()
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -85,3 +85,7 @@ class SellerData:
     def register(self, name: str, frame: DataFrame) -> None:
         """Offer a further frame, such as an upload, under a name."""
         self._frames[name] = frame
+
+    def replacing(self, **frames: DataFrame) -> SellerData:
+        """The same sources, but for the given frames."""
+        return SellerData(self.spark, self._folder, **(self._frames | frames))

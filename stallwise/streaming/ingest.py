@@ -6,15 +6,17 @@ outlive, so a repeat is caught after any delay and no row is dropped for being l
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.plans.ads.product_reports import load_product_reports
 from stallwise.plans.imports import loading
-from stallwise.plans.imports.layouts import ORDERS, SEPARATOR, ExportLayout
+from stallwise.plans.imports.layouts import ORDERS, ExportLayout
 from stallwise.plans.imports.parsing import ROW_HASH
-from stallwise.sources.files import read_folder, watch_folder
+from stallwise.sources.files import Inbox, watch_folder
 from stallwise.streaming.runs import StreamRun
 
 
@@ -42,14 +44,15 @@ def ingest_export_files(
 ) -> StreamingQuery:
     """Import export files as they arrive. Rejected ones go to the table's ``rejected`` notes.
 
-    The stream only announces the new files, at most ``files_per_batch`` at a time. They are then
-    read like any folder, so a large one is cut into pieces too.
+    The stream only announces the new files, at most ``files_per_batch`` at a time. A batch reads
+    just those. The folder's empty and hidden files are listed with the first batch of each start.
     """
+    batches = count()
 
     def load(batch: DataFrame) -> None:
-        arrived = [row.uri for row in batch.collect()]
-        files = read_folder(batch.sparkSession, source, sheet, cut_on=SEPARATOR, only=arrived)
-        loading.import_files(files, target, layout, days)
+        if arrived := [row.uri for row in batch.collect()]:
+            inbox = Inbox(batch.sparkSession, source, sheet, only=arrived)
+            loading.import_inbox(inbox, target, layout, days, list_passed_over=next(batches) == 0)
 
     return run.each_batch(watch_folder(spark, source, run.files_per_batch), load)
 

@@ -40,14 +40,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The same as ``scan.inputFiles()``, in one call to the JVM instead of one per file."""
-    names = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-    return [uri for uri in names.mkString(" ").split(" ") if uri]
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a column ``uri``. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark).toDF("uri")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    if not found:
+        return []
+    paths = spark._jvm.scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(found))
+    return sorted(paths.mkString("\0").split("\0"))
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path)
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)

@@ -13,8 +13,10 @@ from typing import Any
 from urllib.parse import quote
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stallwise.operators.small import local_frame
@@ -34,13 +36,15 @@ _LINK_XML = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/rela
 
 
 def seller_table(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
-    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
+def arrow_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     as_id = str if name == "stage_stock" else int
     filled = [completed(row, schema.names[0], as_id(n)) for n, row in enumerate(rows, 1)]
     assert all(set(row) <= {*schema.names, *DEFAULTS} for row in filled)
-    return local_frame(
-        spark, [[row.get(column) for column in schema.names] for row in filled], schema
-    )
+    return pa.Table.from_pylist(filled, schema)
 
 
 def completed(row: Mapping[str, Any], id_column: str, row_id: Any) -> dict[str, Any]:
@@ -78,12 +82,19 @@ def delimited_file(
 
 
 def workbook(**tabs: Sequence[Sequence]) -> bytes:
-    """A workbook with its parts in reverse order, shared strings in odd rows, else inline ones."""
+    """A workbook with its parts in reverse order, shared strings in odd rows, else inline ones.
+
+    A pair is a number and its format: the id of a built-in one, or a format code.
+    """
     shared: list[str] = []
+    formats: list[int | str] = [0]
 
     def cell(value: Any, row_no: int, col_no: int) -> str:
         letters = (chr(64 + col_no // 26) if col_no >= 26 else "") + chr(65 + col_no % 26)
         start = f'<c r="{letters}{row_no}"'
+        if isinstance(value, tuple):
+            formats.append(value[1])
+            return f'{start} s="{len(formats) - 1}"><v>{value[0]}</v></c>'
         if not isinstance(value, str):
             return "" if value is None else f"{start}><v>{value}</v></c>"
         if row_no % 2 == 0:
@@ -108,6 +119,11 @@ def workbook(**tabs: Sequence[Sequence]) -> bytes:
     parts["workbook.xml"] = f"<workbook {_SHEET_XML} {_LINK_XML}>{tab_list}</workbook>"
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["sharedStrings.xml"] = f"<sst {_SHEET_XML}>{''.join(shared)}</sst>"
+    codes = {code: 200 + n for n, code in enumerate(formats) if isinstance(code, str)}
+    own = "".join(f"<numFmt numFmtId='{n}' formatCode='{code}'/>" for code, n in codes.items())
+    styles = "".join(f'<xf numFmtId="{codes.get(one, one)}"/>' for one in formats)
+    listed = f"<numFmts>{own}</numFmts><cellXfs>{styles}</cellXfs>"
+    parts["styles.xml"] = f"<styleSheet {_SHEET_XML}>{listed}</styleSheet>"
     data = io.BytesIO()
     with zipfile.ZipFile(data, "w") as book:
         for name, content in parts.items():

@@ -93,8 +93,13 @@ def find_header(header: list[str], layout: ExportLayout, column: str) -> tuple[s
     return matches[0] if matches else ("missing", None)
 
 
-def import_exports(data_dir: str, layout: ExportLayout, table: str) -> tuple[list, list]:
-    """Load the files one by one. Returns the inserted rows and the statistics of each file."""
+def import_exports(
+    data_dir: str, layout: ExportLayout, table: str, as_filed: bool = False
+) -> tuple[list, list]:
+    """Load the files one by one. Returns the inserted rows and the statistics of each file.
+
+    A row has the layout's cells or, ``as_filed``, its file's headers and its cells under them.
+    """
 
     def digest(row: dict) -> str:
         return md5([row[name] for name in layout.hash_columns], layout.hash_separator)
@@ -107,6 +112,7 @@ def import_exports(data_dir: str, layout: ExportLayout, table: str) -> tuple[lis
         accepted = all(places[name] is not None for name in layout.hash_columns)
         rows = [
             {name: dict(enumerate(line)).get(place) or None for name, place in places.items()}
+            | {"line": (line + [""] * len(header))[: len(header)]}
             for line in (lines if accepted else [])
         ]
         dated = [(day(row[layout.day_column]) or date.min, row) for row in rows]
@@ -118,7 +124,8 @@ def import_exports(data_dir: str, layout: ExportLayout, table: str) -> tuple[lis
         for row_hash, row in zip(hashes, kept, strict=True):
             if row_hash not in known:
                 known.add(row_hash)
-                inserted.append((row_hash, file["file_id"], *row.values()))
+                filed = [[cell or None for cell in cells] for cells in (header, row.pop("line"))]
+                inserted.append((row_hash, file["file_id"], *(filed if as_filed else row.values())))
     return inserted, statistics
 
 

@@ -10,12 +10,11 @@ import pytest
 from stallwise.operators.days import DaySelection
 from stallwise.plans.imports import loading
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
-from stallwise.plans.imports.parsing import ROW_HASH, export_rows
+from stallwise.plans.imports.parsing import ROW_HASH, inbox_rows
 from stallwise.plans.periods import IMPORT_DAYS
 from stallwise.plans.sales.queries import sales_windows
 from stallwise.sinks.tables import InsertCounts
-from stallwise.sources.files import REJECTED, REJECTED_SCHEMA, read_folder
-from stallwise.sources.pieces import HEADER_LINE_BREAKS
+from stallwise.sources.files import HIDDEN, REJECTED, REJECTED_SCHEMA, TOO_LARGE, Inbox
 from stallwise.sources.tables import read_table
 from tests.building import delimited_file, workbook, write_files
 from tests.by_hand import files
@@ -73,6 +72,8 @@ def test_rejected_files_are_listed_with_their_reason(spark, inbox, tmp_path):
         "narrow.csv": delimited_file([HEADER[1:3], ["s", "2025-09-02"]]),
         "legacy.csv": delimited_file([HEADER], encoding="gbk"),
         "cut.csv": delimited_file([HEADER, line(3), line(4, "a;b")])[:-4],
+        "_b.csv": delimited_file([HEADER, line(5)]),
+        "_SUCCESS": b"",
     }
     for name, data in contents.items():
         (inbox / name).write_bytes(data)
@@ -83,6 +84,7 @@ def test_rejected_files_are_listed_with_their_reason(spark, inbox, tmp_path):
         "narrow.csv": "missing columns: order_no, seller_code",
         "legacy.csv": "not UTF-8 text",
         "cut.csv": "broken quotes",
+        "_b.csv": HIDDEN,
     }
 
 
@@ -124,50 +126,77 @@ def small_blocks(spark):
 
 
 @pytest.mark.usefixtures("small_blocks")
-@pytest.mark.parametrize("lines_per_piece", [1, 7])
-def test_large_files_are_cut_between_records_only(spark, inbox, lines_per_piece):
+def test_files_of_many_blocks_are_read_or_rejected_whole(spark, inbox):
     chance = random.Random(6)
     names = [
-        "".join(chance.choices(['"', '"', ";", "\n", "\n", "\r\n", "ё"], k=n % 9))
+        "".join(chance.choices(['"', '"', ";", "\n", "\n", "\r\n", "ё", " "], k=n % 9))
         for n in range(300)
     ]
     body = delimited_file([line(n, name) for n, name in enumerate(names)])
-    top = b"\xef\xbb\xbftitle row\n" + delimited_file([HEADER])
+    top = b"\xef\xbb\xbftitle row\n" + delimited_file([[*HEADER, "x\n" * 120]])
     stray = b'o300;5" disk;2025-09-02;code;a"b"c"\n'
     (inbox / "1_large.csv").write_bytes(top + body + stray + body[:-2])
     (inbox / "2_open.csv").write_bytes(top + body + b'o;s;d;c;"never\nclosed\n')
     (inbox / "3_after.csv").write_bytes(top + body + b'o;s;d;c;"a"b\n' + body)
     (inbox / "4_legacy.csv").write_bytes(top + body + b"\xff\n" + body)
-    (inbox / "5_small.csv").write_bytes(top + stray)
 
-    settings = {"cut_on": ";", "bytes_per_task": 1000, "lines_per_piece": lines_per_piece}
-    pieces = read_folder(spark, str(inbox), start_row=2, **settings)
-    rows = export_rows(pieces, ORDERS).orderBy("file_id", "row_no").collect()
+    parsed = inbox_rows(Inbox(spark, str(inbox), start_row=2), ORDERS)
+    rows = parsed.orderBy("file_id", "row_no").collect()
     large = [row for row in rows if row.file_id == 1 and row.row_no is not None]
     assert [row.item_name or "" for row in large] == [*names, 'a"b"c"', *names]
-    assert len({row.row_no >> 32 for row in large}) > 100
     assert [(row.file_id, row.problem) for row in rows if row.file_id > 1] == [
         (2, "broken quotes"),
         (3, "broken quotes"),
         (4, "not UTF-8 text"),
-        (5, None),
     ]
 
 
-@pytest.mark.parametrize("lines_per_piece", [1, 2])
-def test_random_files_read_the_same_cut_or_whole(spark, inbox, lines_per_piece):
-    chance = random.Random(lines_per_piece)
-    top = delimited_file([HEADER]) + b"\n" * HEADER_LINE_BREAKS
-    parts = ['"', ';"', '";', '"\n', '""', ";", "\n", "\n", "\r", "a"]
-    for number in range(400):
-        body = "".join(chance.choices(parts, k=chance.randint(1, 14)))
-        (inbox / f"{number}_random.csv").write_bytes(top + body.encode())
+def test_random_files_read_as_with_a_strict_reader(spark, inbox):
+    chance, expected = random.Random(1), []
+    parts = ['"', ';"', '";', '"\n', '""', ";", "\n", "\n", "\r\n", "a", " ", "\\"]
+    for number in range(150):
+        body = "".join(chance.choices(parts, k=chance.randint(1, 12)))
+        (inbox / f"{number}_random.csv").write_bytes(delimited_file([HEADER]) + body.encode())
+        rows, is_broken = files.split(body, ";")
+        padded = [[cell or None for cell in row + [""] * 5][:5] for row in rows]
+        expected += [(number, None)] if is_broken else [(number, row) for row in padded if any(row)]
+
+    parsed = inbox_rows(Inbox(spark, str(inbox)), ORDERS).orderBy("file_id", "row_no")
+    telling = parsed.where("size(array_compact(cells)) > 0 OR problem IS NOT NULL")
+    assert 20 < sum(cells is None for _, cells in expected) < 130
+    assert rows_of(telling.select("file_id", "cells")) == expected
+
+
+def test_unknown_repeated_and_blank_columns_are_stored_in_file_order(spark, inbox, tmp_path):
+    header = ["Note", *HEADER[::-1], "", "Note", "order", ""]
+    rows = [header, ["a", *line(1)[::-1], "b", "", "c", "", "beyond"], ["", *line(2, "n")[::-1]]]
+    (inbox / "1_wide.csv").write_bytes(b"\xef\xbb\xbf" + delimited_file(rows))
+    (inbox / "2_narrow.csv").write_bytes(delimited_file([HEADER[:4], line(3, "beyond")]))
+    table = loading.import_orders(spark, str(inbox), f"{tmp_path}/table").table
+    wide = [name or None for name in header]
+    assert_same_rows(
+        loading.rows_as_filed(table).drop(ROW_HASH),
+        [
+            (1, wide, ["a", None, *line(1)[3::-1], "b", None, "c", None]),
+            (1, wide, [None, *line(2, "n")[::-1], None, None, None, None]),
+            (2, HEADER[:4], line(3)[:4]),
+        ],
+    )
 
-    def rows(**settings):
-        parsed = export_rows(read_folder(spark, str(inbox), **settings), ORDERS)
-        telling = parsed.where("row_no IS NOT NULL OR problem IS NOT NULL")
-        return rows_of(telling.orderBy("file_id", "row_no").drop("row_no"))
 
-    whole = rows()
-    assert 50 < sum(row[2] is not None for row in whole) < 350
-    assert rows(cut_on=";", bytes_per_task=1, lines_per_piece=lines_per_piece) == whole
+def test_date_cells_pass_the_day_filter_only_on_request(spark, inbox, tmp_path, monkeypatch):
+    header = [*(ACCRUALS.aliases[name][0] for name in ACCRUALS.hash_columns), "Seen", "Time"]
+    row = [(45902.75, 14), *"abc", 45902, (45902, '0" days"'), (61, "[Red]dd.mm.yy"), (0.5, "h:mm")]
+    book = workbook(Data=[header, row])
+    (inbox / "1_dated.xlsx").write_bytes(book)
+    (inbox / "2_huge.xlsx").write_bytes(book + b" ")
+    monkeypatch.setattr("stallwise.sources.files.MOST_FILE_BYTES", len(book))
+    for date_cells in (False, True):
+        imported = loading.import_accruals(
+            spark, str(inbox), f"{tmp_path}/table", DaySelection("2025-09-02"), None, date_cells
+        )
+        assert imported.counts.inserted == date_cells
+    assert imported.table.read().first().cells == [
+        *("2025-09-02", *"abc", "45902", "45902", "1900-03-01", "0.5")
+    ]
+    assert rows_of(imported.rejected) == [(2, "huge.xlsx", TOO_LARGE)]
