@@ -1,31 +1,31 @@
-"""Order lines matched with their delivery accruals as both arrive."""
+"""Order lines matched with their delivery accruals as both arrive.
+
+Files reach a stream in no reliable order, and a watermark would drop the rows that it has passed.
+So arrivals are kept in a table by load day instead of in stream state, and each batch is joined
+with the days around its own. No delay and no batch size can lose a pair.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallwise.functions.text import is_filled
-from stallwise.operators.joins import SALT, Salting
+from stallwise.operators.joins import lookup
 from stallwise.operators.small import local_frame
 from stallwise.plans.logistics.accruals import booked_fees
 from stallwise.plans.sales.lines import is_live
 from stallwise.sinks.commits import require_target
-from stallwise.sinks.tables import SnapshotTable
-from stallwise.sources.tables import SCHEMAS
+from stallwise.sinks.tables import BY_DAY, AppendTable
 from stallwise.streaming.runs import StreamRun
+from stallwise.workspace import checkpoint
 
 PAIRS_SCHEMA = """
     line_id bigint, accrual_id bigint, shipment_no string, accrued double, wait_days int"""
 
-# Load times have no zone. Read as UTC, they are equally far apart in any session.
-_LOAD_INSTANT = """
-    make_timestamp(year(loaded_at), month(loaded_at), day(loaded_at),
-                   hour(loaded_at), minute(loaded_at), extract(SECOND FROM loaded_at), 'UTC')"""
-
 
 def match_accruals(
     spark: SparkSession,
@@ -34,65 +34,64 @@ def match_accruals(
     target: str,
     run: StreamRun,
     within_hours: int = 336,
-    out_of_order: str = "1 day",
-    hot_shipments: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
     """Append every live line and delivery accrual of one shipment, loaded close enough in time.
 
-    Each folder must fill in load order, give or take ``out_of_order``. Watermarks then release
-    a row once no partner can come any more, so the state holds about ``within_hours`` of rows.
-
-    Salts are part of the state, so the first start fixes them: those of the shipments that are
-    hot by then, and of the ``hot_shipments`` expected later, each with its number of salts.
+    Each pair is stored once, even if a batch is delivered again. Hot shipments are measured and
+    salted anew in every batch.
     """
-    salting = _lasting_salting(spark, lines_source, run, hot_shipments or {})
+
+    def load(batch: DataFrame) -> None:
+        session, new = batch.sparkSession, checkpoint(batch)
+        arrivals = AppendTable(session, f"{run.progress}/arrivals", "loaded_at", BY_DAY)
+        days = arrivals.periods_in(new)
+        reach = range(-(within_hours // 24) - 1, within_hours // 24 + 2)
+        near = {str(date.fromisoformat(day) + timedelta(n)) for day in days for n in reach}
+        earlier = arrivals.read(near, like=new)
+        pairs = _new_pairs(new, earlier, within_hours)
+        _pair_table(session, target).insert_if_absent(pairs, "pair", ["line_id"], near)
+        arrivals.insert_if_absent(new, "arrival", ["loaded_at"], days)
+
+    require_target(target)
+    shared = ["shipment_no", "loaded_at"]
     live = run.watch_table(spark, lines_source, "order_lines").where(is_live())
-    scattered = salting.scatter(live.where(is_filled("shipment_no")), "shipment_no", ["line_id"])
+    lines = live.selectExpr("'line ' || line_id AS arrival", "line_id", *shared)
     booked = booked_fees(run.watch_table(spark, accruals_source, "accruals"))
-    lines = _timed(scattered, ["line_id"], out_of_order)
-    fees = _timed(salting.replicate(booked, "shipment_no"), ["accrual_id", "accrued"], out_of_order)
-    # Spark adds intervals in the session's zone, where a day can have 23 hours. So the range
-    # that expires state has a day to spare, and the last condition draws the exact line.
-    belongs = f"""
-        line.shipment_no = fee.shipment_no AND line.{SALT} = fee.{SALT}
-        AND fee.instant >= line.instant - INTERVAL {within_hours + 24} HOURS
-        AND fee.instant <= line.instant + INTERVAL {within_hours + 24} HOURS
-        AND abs(fee.loaded_at - line.loaded_at) <= INTERVAL {within_hours} HOURS"""
-    pairs = (
-        lines.alias("line")
-        .join(fees.alias("fee"), F.expr(belongs))
-        .selectExpr(
-            "line_id",
-            "accrual_id",
-            "line.shipment_no",
-            "accrued",
-            "datediff(date(fee.loaded_at), date(line.loaded_at)) AS wait_days",
-        )
-    )
-    return run.to_parquet(pairs, target)
+    fees = booked.selectExpr("'fee ' || accrual_id AS arrival", "accrual_id", "accrued", *shared)
+    both = lines.where(is_filled("shipment_no")).unionByName(fees, allowMissingColumns=True)
+    return run.each_batch(both.where("loaded_at IS NOT NULL"), load)
 
 
 def matched_pairs(spark: SparkSession, target: str) -> DataFrame:
     """The pairs that :func:`match_accruals` has written."""
-    return spark.read.schema(PAIRS_SCHEMA).parquet(target)
+    return _pair_table(spark, target).read(like=local_frame(spark, [], PAIRS_SCHEMA))
 
 
-def _timed(rows: DataFrame, columns: list[str], out_of_order: str) -> DataFrame:
-    """Only what the join has to remember, with a watermark on the load time."""
-    kept = rows.selectExpr(
-        *columns, "shipment_no", SALT, "loaded_at", f"{_LOAD_INSTANT} AS instant"
+def _pair_table(spark: SparkSession, target: str) -> AppendTable:
+    return AppendTable(spark, target, "line_loaded_at", BY_DAY)
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame, within_hours: int) -> DataFrame:
+    """The pairs of which at least one side is among the new rows."""
+    concerned = earlier.join(new.select("shipment_no").distinct(), "shipment_no", "semi")
+    rows = checkpoint(
+        new.withColumn("is_new", F.lit(True)).unionByName(concerned, allowMissingColumns=True)
+    )
+    lines = rows.where("line_id IS NOT NULL").selectExpr(
+        "line_id", "shipment_no", "loaded_at AS line_loaded_at", "is_new AS line_is_new"
+    )
+    fees = rows.where("accrual_id IS NOT NULL").drop("line_id")
+    is_close = f"abs(loaded_at - line_loaded_at) <= INTERVAL {within_hours} HOURS"
+    return (
+        lookup(lines, fees, "shipment_no", ["line_id"], "inner")
+        .where(f"(is_new OR line_is_new) AND {is_close}")
+        .selectExpr(
+            "line_id",
+            "accrual_id",
+            "shipment_no",
+            "accrued",
+            "datediff(date(loaded_at), date(line_loaded_at)) AS wait_days",
+            "line_loaded_at",
+            "concat_ws(' ', line_id, accrual_id) AS pair",
+        )
     )
-    return kept.withWatermark("instant", out_of_order)
-
-
-def _lasting_salting(
-    spark: SparkSession, lines_source: str, run: StreamRun, expected: Mapping[str, int]
-) -> Salting:
-    """The salting that was saved with the run's progress; on the first start, a new one."""
-    saved = SnapshotTable(spark, f"{require_target(run.progress)}/salting")
-    if saved.exists():
-        return Salting(dict(saved.read().collect()))
-    arrived = spark.read.schema(SCHEMAS["order_lines"]).parquet(lines_source)
-    salting = Salting({**Salting.measure(arrived, "shipment_no").ways, **expected})
-    saved.replace_periods(local_frame(spark, salting.ways.items(), "shipment_no string, ways int"))
-    return salting

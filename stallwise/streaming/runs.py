@@ -12,6 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stallwise.sinks.commits import require_target
 from stallwise.sources.tables import SCHEMAS
 
+# State grows with the days and products, so it must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -40,16 +48,11 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: load(rows))
         return self._start(stream.sparkSession, writer)
 
-    def to_parquet(self, stream: DataFrame, target: str) -> StreamingQuery:
-        """Start the stream into Spark's file sink, which writes each row exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", require_target(target))
-        return self._start(stream.sparkSession, writer)
-
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         saved = f"{require_target(self.progress)}/stream"
         # No job here emits rows merely because time passes, so batches without data are idle work.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **_STATE_ON_DISK}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with _while_starting(spark, settings):
@@ -59,11 +62,14 @@ class StreamRun:
 @contextmanager
 def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so these apply to it alone."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallwise.operators.dedup import last_per_key
 from stallwise.plans.sales.daily import daily_arrivals
-from stallwise.sinks.tables import SnapshotTable
+from stallwise.sinks.tables import BY_DAY, SnapshotTable
 from stallwise.streaming.runs import StreamRun
 from stallwise.workspace import checkpoint
 
 
 def daily_sales_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table with one row per order day and product."""
-    return SnapshotTable(spark, path, day="order_day")
+    return SnapshotTable(spark, path, day="order_day", grain=BY_DAY)
 
 
 def track_daily_sales(

@@ -52,6 +52,7 @@ def test_daily_sales_count_late_lines_and_no_batch_twice(spark, small_dir, place
         sales.track_daily_sales(spark, *places).awaitTermination()
     stop_before_the_last_commit(tmp_path)
     sales.track_daily_sales(spark, *places).awaitTermination()
+    assert list(tmp_path.glob("progress/stream/state/**/*.changelog"))
     assert_same_rows(
         sales.daily_sales_table(spark, places[1]).read(), rows_of(daily_arrivals(lines))
     )
@@ -67,7 +68,7 @@ def test_a_running_file_stream_outlives_rejected_files(spark, places, tmp_path):
     (inbox / "1_a.csv").write_bytes(delimited_file([header, first]))
     # The damaged workbook is made up.
     (inbox / "2_b.xlsx").write_bytes(b"not a workbook")
-    (inbox / "3_it's c%.xlsx").write_bytes(workbook(Tab=[header, first, second]))
+    (inbox / "3_it's [c]%.xlsx").write_bytes(workbook(Tab=[header, first, second]))
     (inbox / "4_d.csv").touch()
     stream = ingest.ingest_export_files(spark, str(inbox), target, run, ACCRUALS)
     stream.processAllAvailable()
@@ -128,8 +129,26 @@ def test_pairs_are_matched_across_batches_up_to_the_hour(spark, table, places, t
         table("order_lines", *lines).write.parquet(f"{inbox}/lines", mode="append")
         table("accruals", *fees).write.parquet(f"{inbox}/fees", mode="append")
         sources = f"{inbox}/lines", f"{inbox}/fees"
-        stream = matching.match_accruals(spark, *sources, target, run, hot_shipments={"early": 3})
+        stream = matching.match_accruals(spark, *sources, target, run)
         stream.awaitTermination()
         stop_before_the_last_commit(tmp_path)
     expected = [(4, 2, "early", 5.5, -14), *[(n, 4, "hot", 5.5, 14) for n in range(100, 140)]]
     assert_same_rows(matching.matched_pairs(spark, target), expected)
+
+
+def test_no_pair_is_lost_when_files_come_newest_first_one_per_batch(spark, table, places):
+    inbox, target, run = places
+    for month in (9, 6, 3):
+        shared = {"loaded_at": datetime(2025, month, 1)}
+        line = table("order_lines", {"line_id": month, "shipment_no": "s", **shared})
+        line.write.parquet(f"{inbox}/lines", mode="append")
+        booked = {"accrual_id": 12 - month, "accrual_type": DELIVERY, "shipment_or_service": "s"}
+        fee = table("accruals", {**booked, "loaded_at": datetime(2025, 12 - month, 2)})
+        fee.write.parquet(f"{inbox}/fees", mode="append")
+    one_by_one = StreamRun(run.progress, files_per_batch=1)
+    stream = matching.match_accruals(spark, f"{inbox}/lines", f"{inbox}/fees", target, one_by_one)
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 3
+    assert_same_rows(
+        matching.matched_pairs(spark, target), [(n, n, "s", 0.0, 1) for n in (3, 6, 9)]
+    )
