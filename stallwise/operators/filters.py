@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallwise.errors import InputError, MissingColumns
+from stallwise.functions.numbers import leading_number
 from stallwise.functions.text import matches
 from stallwise.operators.columns import numeric_value, quoted, text_value
 
@@ -39,8 +41,9 @@ def document_filter(spec: Mapping[str, Any] | str, schema: T.StructType) -> Colu
 
     All keys of an object must hold. ``$and`` and ``$or`` take lists of filters. A field takes a
     value, or any of ``$eq $ne $in $nin $gt $gte $lt $lte $exists $regex`` (with ``$options``).
-    A number is compared with the cell's leading number and text with its text; a list cell
-    equals any of its elements. An unknown operator matches nothing. An unknown field is refused.
+    Order is that of leading numbers, even if the bound is quoted. A number equals the cell's
+    leading number and text its text; a list cell equals any of its elements. An unknown operator
+    matches nothing. An unknown field or an invalid pattern is refused.
     """
 
     def clause(key: str, operand: Any) -> Column:
@@ -64,16 +67,25 @@ def _test(field: T.StructField, name: str, tests: Mapping[str, Any]) -> Column:
         found = _any_of(_equals(field, value) for value in values)
         return found if name in ("$eq", "$in") else ~found
     if name in COMPARISONS and isinstance(target, str | int | float):
-        cell = text_value(field) if isinstance(target, str) else numeric_value(field)
-        return _or_false(COMPARISONS[name](cell, target))
+        bound = leading_number(F.lit(str(target)))
+        return _or_false(COMPARISONS[name](numeric_value(field), bound))
     if name == "$exists":
         return F.isnotnull(quoted(field.name)) == bool(target)
     if name == "$regex":
-        flags = "".join(PATTERN_FLAGS.get(option, "") for option in tests.get("$options", ""))
-        return matches(text_value(field), f"{flags}{target}")
+        flags = "".join(PATTERN_FLAGS.get(option, "") for option in str(tests.get("$options", "")))
+        return matches(text_value(field), _valid_pattern(f"{flags}{target}"))
     return F.lit(False)
 
 
+def _valid_pattern(pattern: str) -> str:
+    """Spark would only notice a bad pattern once a job runs, and fail all that share the job."""
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException as error:
+        raise InputError(f"invalid pattern {pattern!r}") from error
+    return pattern
+
+
 def _equals(field: T.StructField, value: Any) -> Column:
     cell = F.col(quoted(field.name))
     if value is None:
@@ -82,7 +94,7 @@ def _equals(field: T.StructField, value: Any) -> Column:
     if isinstance(field.dataType, T.ArrayType):
         return _or_false(F.array_contains(cell.cast("array<string>"), text))
     if isinstance(value, int | float) and not isinstance(value, bool):
-        return F.isnotnull(cell) & (numeric_value(field) == value)
+        return F.isnotnull(cell) & (numeric_value(field) == leading_number(F.lit(text)))
     return F.equal_null(text_value(field), F.lit(text))
 
 

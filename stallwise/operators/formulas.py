@@ -5,7 +5,10 @@ any function. Only numbers, fields, ``+ - * / % **``, brackets and these are all
 
 - ``DIV(a, b[, fallback])``: a / b, or the fallback (0) where that is not finite;
 - ``IFERROR(x[, fallback])``: x, or the fallback (0) where it is not finite;
-- ``NUM(x)``: x; fields are read as numbers anyway.
+- ``NUM(x)``: x; fields are read as numbers anyway;
+- ``< <= > >= == !=`` (or ``<>``), ``and``, ``or`` and ``not``, which give 1 or 0;
+- ``IF(condition, a, b)``: a where the condition is neither 0 nor NaN, else b;
+- ``MIN(a, ...)``, ``MAX(a, ...)``, ``ABS(x)`` and ``ROUND(x)``, which rounds halves upwards.
 
 A name with spaces or marks goes in quotes or backticks. Dividing by zero gives an infinity or
 NaN, which a fallback can then replace.
@@ -16,8 +19,10 @@ from __future__ import annotations
 import ast
 import math
 import operator
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +36,37 @@ def _divide(dividend: Column, divisor: Column) -> Column:
     return F.coalesce(F.try_divide(dividend, divisor), dividend * math.inf)
 
 
-_UNARY = {ast.UAdd: F.positive, ast.USub: F.negative}
+def _holds(value: Column) -> Column:
+    return or_zero(F.nanvl(value, F.lit(0.0))) != 0
+
+
+def _as_number(condition: Column) -> Column:
+    return F.when(condition, 1.0).otherwise(0.0)
+
+
+def _comparing(compare: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
+    """Spark ranks NaN above all numbers. Here it is neither above, below nor equal to anything."""
+    return lambda a, b: _as_number(compare(F.nanvl(a, F.lit(None)), F.nanvl(b, F.lit(None))))
+
+
+def _largest(*values: Column) -> Column:
+    return F.array_max(F.array(*values))
+
+
+def _round_half_up(value: Column) -> Column:
+    return F.rint(value) + _as_number(value - F.rint(value) == 0.5)
+
+
+_UNARY = {ast.UAdd: F.positive, ast.USub: F.negative, ast.Not: lambda x: _as_number(~_holds(x))}
+_CONNECTIVES = {ast.And: operator.and_, ast.Or: operator.or_}
+_COMPARISONS = {
+    ast.Lt: _comparing(operator.lt),
+    ast.LtE: _comparing(operator.le),
+    ast.Gt: _comparing(operator.gt),
+    ast.GtE: _comparing(operator.ge),
+    ast.Eq: _comparing(operator.eq),
+    ast.NotEq: lambda a, b: 1 - _comparing(operator.eq)(a, b),
+}
 _BINARY = {
     ast.Add: operator.add,
     ast.Sub: operator.sub,
@@ -45,8 +80,18 @@ _FUNCTIONS = {
     "DIV": ((2, 3), lambda a, b, fallback=0.0: finite_or(F.try_divide(a, b), fallback)),
     "IFERROR": ((1, 2), lambda value, fallback=0.0: finite_or(value, fallback)),
     "NUM": ((1,), F.positive),
+    "IF": ((3,), lambda condition, a, b: F.when(_holds(condition), a).otherwise(b)),
+    "MIN": (range(1, 256), lambda *values: -_largest(*map(F.negative, values))),
+    "MAX": (range(1, 256), _largest),
+    "ABS": ((1,), F.abs),
+    "ROUND": ((1,), _round_half_up),
 }
 
+# Other spellings that users know from spreadsheets and scripts. Quoted names are passed over.
+_SPELLINGS = {"===": "==", "<>": "!=", "!==": "!=", "&&": " and ", "||": " or "}
+_SPELLINGS |= {"AND": "and", "OR": "or", "NOT": "not", "if": "IF"}
+_TOKEN = re.compile(r"""\"[^"]*"|'[^']*'|[<>=!]+|&&|\|\||\w+""")
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -57,9 +102,11 @@ class Formula:
     fields: tuple[str, ...] = field(init=False)
 
     def __post_init__(self) -> None:
+        if not all(isinstance(part, str) for part in (self.name, self.text)) or not self.name:
+            raise InputError(f"invalid formula {self.name!r}: it needs a name and a text")
         try:
             fields = _fields_of(self._tree())
-        except (SyntaxError, ValueError, RecursionError) as error:
+        except (SyntaxError, ValueError, OverflowError, RecursionError) as error:
             raise InputError(f"invalid formula {self.name!r}: {error}") from error
         object.__setattr__(self, "fields", tuple(dict.fromkeys(fields)))
 
@@ -68,15 +115,21 @@ class Formula:
         return finite_or(_column_of(self._tree(), values), fallback)
 
     def _tree(self) -> ast.expr:
-        return ast.parse(self.text.strip().replace("`", '"'), mode="eval").body
+        text = self.text.replace("`", '"').replace("\n", " ").strip()
+        plain = _TOKEN.sub(lambda token: _SPELLINGS.get(token[0], token[0]), text)
+        return ast.parse(plain, mode="eval").body
 
 
 def _fields_of(node: ast.expr) -> list[str]:
     match node:
         case ast.Name(id=name) | ast.Constant(value=str(name)):
             return [name]
-        case ast.Constant(value=int() | float()):
+        case ast.Constant(value=int() | float() as number) if not math.isnan(number):
             return []
+        case ast.Compare(left=left, ops=[sign], comparators=[right]) if type(sign) in _COMPARISONS:
+            return _fields_of(left) + _fields_of(right)
+        case ast.BoolOp(values=conditions):
+            return [used for condition in conditions for used in _fields_of(condition)]
         case ast.UnaryOp(op=sign, operand=operand) if type(sign) in _UNARY:
             return _fields_of(operand)
         case ast.BinOp(left=left, op=sign, right=right) if type(sign) in _BINARY:
@@ -95,6 +148,11 @@ def _column_of(node: ast.expr, values: Mapping[str, Column]) -> Column:
             return _UNARY[type(sign)](_column_of(operand, values))
         case ast.BinOp(left=left, op=sign, right=right):
             return _BINARY[type(sign)](_column_of(left, values), _column_of(right, values))
+        case ast.Compare(left=left, ops=[sign], comparators=[right]):
+            return _COMPARISONS[type(sign)](_column_of(left, values), _column_of(right, values))
+        case ast.BoolOp(op=word, values=conditions):
+            holding = [_holds(_column_of(condition, values)) for condition in conditions]
+            return _as_number(reduce(_CONNECTIVES[type(word)], holding))
         case ast.Call(func=ast.Name(id=name), args=args):
             return _FUNCTIONS[name.upper()][1](*[_column_of(arg, values) for arg in args])
     return F.lit(float(node.value))
@@ -109,6 +167,52 @@ def source_fields(formulas: Sequence[Formula]) -> list[str]:
     return list(dict.fromkeys(fields))
 
 
+class Calculation:
+    """A source that gains numbers and calculated fields as ``rows``, under names of its own.
+
+    So no user's name can clash with a column, and a field is parsed once however many formulas and
+    layouts read it.
+    """
+
+    def __init__(self, source: DataFrame):
+        self.source, self.rows = source, source
+        self._numbers: dict[str, Column] = {}
+        self._added = 0
+
+    def numbers(self, fields: Sequence[str]) -> dict[str, Column]:
+        """The source's fields as leading numbers, so that null is 0."""
+        require_columns(self.source, fields, "the source of the formulas")
+        new = {
+            name: self._new_name() for name in dict.fromkeys(fields) if name not in self._numbers
+        }
+        parsed = {alias: numeric_value(self.source.schema[name]) for name, alias in new.items()}
+        self.rows = with_computed(self.rows, **parsed)
+        self._numbers |= {name: F.col(alias) for name, alias in new.items()}
+        return {name: self._numbers[name] for name in fields}
+
+    def results(self, formulas: Sequence[Formula], fallback: float | None) -> dict[str, Column]:
+        """Each formula's value, or ``fallback`` if not finite. Later ones see earlier ones."""
+        values, results = self.numbers(source_fields(formulas)), {}
+        for formula in formulas:
+            alias = self._new_name()
+            self.rows = self.rows.withColumn(alias, formula.column(values, fallback))
+            results[formula.name], values[formula.name] = F.col(alias), or_zero(alias)
+        return results
+
+    def _new_name(self) -> str:
+        self._added += 1
+        return f"_calculated_{self._added}"
+
+
+def with_results(calculation: Calculation, results: Mapping[str, Column]) -> DataFrame:
+    """The source's columns and the results under their names, which must differ beyond case."""
+    columns = {name: F.col(quoted(name)) for name in calculation.source.columns} | dict(results)
+    folded = [name.lower() for name in columns]
+    if clashing := [name for name in results if folded.count(name.lower()) > 1]:
+        raise InputError(f"the formula {clashing[0]!r} differs from another field only in case")
+    return calculation.rows.select(*[column.alias(name) for name, column in columns.items()])
+
+
 def with_formulas(
     frame: DataFrame, formulas: Sequence[Formula], fallback: float | None = 0.0
 ) -> DataFrame:
@@ -117,12 +221,5 @@ def with_formulas(
     Fields are read as leading numbers, so null is 0. A result that is not finite becomes
     ``fallback``.
     """
-    inputs = {name: f"_number_{n}" for n, name in enumerate(source_fields(formulas))}
-    require_columns(frame, inputs, "the source of the formulas")
-    numbers = {alias: numeric_value(frame.schema[name]) for name, alias in inputs.items()}
-    result = with_computed(frame, **numbers)
-    values = {name: F.col(alias) for name, alias in inputs.items()}
-    for formula in formulas:
-        result = result.withColumn(formula.name, formula.column(values, fallback))
-        values[formula.name] = or_zero(quoted(formula.name))
-    return result.drop(*inputs.values())
+    calculation = Calculation(frame)
+    return with_results(calculation, calculation.results(formulas, fallback))

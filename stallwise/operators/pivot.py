@@ -6,6 +6,7 @@ leaves' counts, sums and extremes, so a mean is never a mean of means.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,14 @@ from stallwise.functions.text import or_empty
 from stallwise.operators.columns import (
     flatten_values,
     named,
-    numeric_value,
+    quoted,
     require_columns,
     text_value,
     visible_columns,
     with_computed,
 )
 from stallwise.operators.filters import document_filter
-from stallwise.operators.formulas import with_formulas
+from stallwise.operators.formulas import Calculation, with_results
 from stallwise.operators.joins import for_each
 from stallwise.operators.pivot_spec import Metric, PivotSpec
 from stallwise.workspace import checkpoint
@@ -34,16 +35,10 @@ _PARTIALS = {"sum": money_sum, "min": F.min, "max": F.max}
 
 def selected_rows(source: DataFrame, spec: PivotSpec) -> DataFrame:
     """The rows that the spec's filters keep, with its calculated fields."""
-    require_columns(source, spec.source_fields(), "the pivot's source")
-    kept = source.where(document_filter(spec.filters, source.schema))
-    rows = with_formulas(kept, spec.formulas, spec.fallback)
-    for name, text in spec.contains.items():
-        rows = rows.where(F.lower(or_empty(text_value(rows.schema[name]))).contains(text.lower()))
-    for name, (low, high) in spec.ranges.items():
-        bounds = (float("-inf") if low is None else low, float("inf") if high is None else high)
-        measured = with_computed(rows, _ranged=numeric_value(rows.schema[name]))
-        rows = measured.where(F.col("_ranged").between(*bounds)).drop("_ranged")
-    return rows
+    calculation = Calculation(source)
+    fields = _Fields(calculation, spec)
+    calculation.rows = fields.kept_rows()
+    return with_results(calculation, fields.results)
 
 
 def raw_view(source: DataFrame, spec: PivotSpec, search: str = "") -> DataFrame:
@@ -56,41 +51,77 @@ def with_default_metric(spec: PivotSpec, source: DataFrame) -> PivotSpec:
     return spec if spec.metrics else replace(spec, metrics=[Metric(source.columns[0], "count")])
 
 
-def pivot_cells(source: DataFrame, spec: PivotSpec) -> DataFrame:
-    """``depth`` and the spec's row, col and metric columns.
+def pivot_cells(source: DataFrame, spec: PivotSpec, dense: bool = True) -> DataFrame:
+    """``depth`` and the spec's row, col and metric columns. Null and rolled-up labels are empty.
 
-    Null and rolled-up labels are empty. There is a cell for every pivot row and every column
-    key, with zeros where no source row fell.
+    A ``dense`` pivot has a cell for every pivot row and every column key, with the values of
+    :func:`empty_cell` where no source row fell.
     """
-    rows = selected_rows(source, spec)
-    partials = _partial_columns(spec)
-    places = zip([*spec.row_columns, *spec.col_columns], [*spec.rows, *spec.cols], strict=True)
-    labels = {column: or_empty(text_value(rows.schema[name])) for column, name in places}
-    inputs = {name: f"value_{n}" for n, name in enumerate({name: 0 for name, _ in partials})}
-    numbers = {column: numeric_value(rows.schema[name]) for name, column in inputs.items()}
-
-    leaves = (
-        with_computed(rows, **labels, **numbers)
-        .groupBy(*labels)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *[_PARTIALS[agg](inputs[name]).alias(out) for (name, agg), out in partials.items()],
-        )
-        .where("row_count > 0")
-    )
-    shown = [f"IF(depth > {n}, {label}, '') AS {label}" for n, label in enumerate(spec.row_columns)]
-    levels = leaves.withColumn("depth", F.explode(F.lit(spec.depths)))
-    if spec.total_if_empty and not spec.cols:
-        levels = with_empty_total(levels)
-    cells = levels.groupBy("depth", *map(F.expr, shown), *spec.col_columns).agg(
-        F.expr("sum(row_count) AS row_count"),
-        *[_PARTIALS[agg](column).alias(column) for (_, agg), column in partials.items()],
-    )
-    if spec.cols:
+    fields = _Fields(Calculation(source), spec)
+    inputs = fields.labels() | fields.values()
+    rows = with_computed(fields.kept_rows(), **inputs)
+    partials = [
+        _PARTIALS[agg](_value_columns(spec)[name]).alias(column)
+        for (name, agg), column in _partial_columns(spec).items()
+    ]
+    leaves = rows.groupBy(*fields.labels()).agg(F.expr("count(*) AS row_count"), *partials)
+    cells = _rolled_up(leaves.where("row_count > 0"), spec)
+    if spec.cols and dense:
         cells = _with_empty_cells(checkpoint(cells), spec)
-    values = [_metric_value(metric, spec, partials) for metric in spec.metrics]
-    metrics = dict(zip(spec.metric_columns, values, strict=True))
-    return cells.select("depth", *labels, *named(**metrics))
+    return _with_metrics(cells, spec)
+
+
+class PivotBatch:
+    """Any number of pivots of one source, from one scan and one aggregation of it."""
+
+    def __init__(self, source: DataFrame):
+        self._calculation = Calculation(source)
+        self._specs: list[PivotSpec] = []
+        self._entries: list[Column] = []
+
+    def add(self, spec: PivotSpec) -> None:
+        """Take up a spec, or refuse it and stay as before."""
+        fields = _Fields(self._calculation, spec)
+        entry = named(
+            pivot=F.lit(len(self._specs)),
+            labels=F.array(*fields.labels().values()).cast("array<string>"),
+            values=F.array(*fields.values().values()).cast("array<double>"),
+        )
+        self._entries.append(F.when(fields.is_kept(), F.struct(*entry)))
+        self._specs.append(spec)
+
+    def cells(self) -> list[DataFrame]:
+        """What :func:`pivot_cells` gives for each spec, in the order of adding."""
+        if not self._specs:
+            return []
+        places = range(max(len(_value_columns(spec)) for spec in self._specs))
+        partials = [
+            aggregate(F.get("values", place)).alias(f"{agg}_value_{place}")
+            for place in places
+            for agg, aggregate in _PARTIALS.items()
+        ]
+        entries = self._calculation.rows.select(F.inline(F.array(*self._entries)))
+        groups = entries.where("pivot IS NOT NULL").groupBy("pivot", "labels")
+        leaves = checkpoint(groups.agg(F.expr("count(*) AS row_count"), *partials))
+        return [self._cells_of(leaves.where(f"pivot = {n}"), s) for n, s in enumerate(self._specs)]
+
+    @staticmethod
+    def _cells_of(leaves: DataFrame, spec: PivotSpec) -> DataFrame:
+        labels = enumerate([*spec.row_columns, *spec.col_columns])
+        partials = [
+            f"{agg}_{_value_columns(spec)[name]} AS {column}"
+            for (name, agg), column in _partial_columns(spec).items()
+        ]
+        own = leaves.selectExpr(*[f"labels[{n}] AS {c}" for n, c in labels], "row_count", *partials)
+        cells = _rolled_up(own, spec)
+        return _with_metrics(_with_empty_cells(cells, spec) if spec.cols else cells, spec)
+
+
+def empty_cell(spec: PivotSpec) -> list[Column]:
+    """Each metric where no source row fell: 0, or its formula over sums of 0."""
+    zero = F.lit(0.0)
+    sums = dict.fromkeys(_partial_columns(spec), zero)
+    return [_metric_value(metric, spec, sums, F.lit(0)) for metric in spec.metrics]
 
 
 def with_empty_total(levels: DataFrame) -> DataFrame:
@@ -99,6 +130,13 @@ def with_empty_total(levels: DataFrame) -> DataFrame:
     return levels.unionByName(total, allowMissingColumns=True)
 
 
+def column_labels(source: DataFrame, spec: PivotSpec) -> DataFrame:
+    """The source rows that the spec keeps, with the list of their column ``_labels``."""
+    fields = _Fields(Calculation(source), replace(spec, metrics=()))
+    labels = F.array(*[fields.labels()[column] for column in spec.col_columns])
+    return fields.kept_rows().select(labels.alias("_labels"), *map(quoted, source.columns))
+
+
 def with_field_names(cells: DataFrame, spec: PivotSpec) -> DataFrame:
     """Rename the columns of a pivot's cells after its fields and metrics."""
     places = [*spec.row_columns, *spec.col_columns, *spec.metric_columns]
@@ -115,6 +153,68 @@ def pivot(source: DataFrame, spec: PivotSpec) -> DataFrame:
     return with_field_names(pivot_cells(source, spec), spec)
 
 
+class _Fields:
+    """One spec's view of a calculation, in which its formulas hide source fields of their name."""
+
+    def __init__(self, calculation: Calculation, spec: PivotSpec):
+        require_columns(calculation.source, spec.source_fields(), "the pivot's source")
+        self._calculation, self._spec = calculation, spec
+        self._matches = document_filter(spec.filters, calculation.source.schema)
+        self.results = calculation.results(spec.formulas, spec.fallback)
+        read = [name for name in (*spec.ranges, *_value_columns(spec)) if name not in self.results]
+        calculated = {name: or_zero(result) for name, result in self.results.items()}
+        self._numbers = calculation.numbers(read) | calculated
+
+    def is_kept(self) -> Column:
+        kept = self._matches
+        for name, text in self._spec.contains.items():
+            kept &= F.lower(self._text(name)).contains(text.lower())
+        for name, (low, high) in self._spec.ranges.items():
+            bounds = (float("-inf") if low is None else low, float("inf") if high is None else high)
+            kept &= self._numbers[name].between(*bounds)
+        return kept
+
+    def kept_rows(self) -> DataFrame:
+        return self._calculation.rows.where(self.is_kept())
+
+    def labels(self) -> dict[str, Column]:
+        spec = self._spec
+        places = zip([*spec.row_columns, *spec.col_columns], [*spec.rows, *spec.cols], strict=True)
+        return {column: self._text(name) for column, name in places}
+
+    def values(self) -> dict[str, Column]:
+        return {column: self._numbers[name] for name, column in _value_columns(self._spec).items()}
+
+    def _text(self, name: str) -> Column:
+        if name in self.results:
+            return or_empty(self.results[name].cast("string"))
+        return or_empty(text_value(self._calculation.source.schema[name]))
+
+
+def _rolled_up(leaves: DataFrame, spec: PivotSpec) -> DataFrame:
+    shown = [f"IF(depth > {n}, {label}, '') AS {label}" for n, label in enumerate(spec.row_columns)]
+    levels = leaves.withColumn("depth", F.explode(F.lit(spec.depths)))
+    if spec.total_if_empty and not spec.cols:
+        levels = with_empty_total(levels)
+    return levels.groupBy("depth", *map(F.expr, shown), *spec.col_columns).agg(
+        F.expr("sum(row_count) AS row_count"),
+        *[_PARTIALS[agg](out).alias(out) for (_, agg), out in _partial_columns(spec).items()],
+    )
+
+
+def _with_metrics(cells: DataFrame, spec: PivotSpec) -> DataFrame:
+    partials = {need: F.col(column) for need, column in _partial_columns(spec).items()}
+    values = [_metric_value(metric, spec, partials, F.col("row_count")) for metric in spec.metrics]
+    metrics = dict(zip(spec.metric_columns, values, strict=True))
+    return cells.select("depth", *spec.row_columns, *spec.col_columns, *named(**metrics))
+
+
+def _value_columns(spec: PivotSpec) -> dict[str, str]:
+    """A column for each field whose numbers the metrics need."""
+    fields = dict.fromkeys(name for name, _ in _partial_columns(spec))
+    return {name: f"value_{n}" for n, name in enumerate(fields)}
+
+
 def _partial_columns(spec: PivotSpec) -> dict[tuple[str, str], str]:
     """A column for each field and mergeable aggregate that the metrics need."""
     formulas = {formula.name: formula for formula in spec.formulas}
@@ -127,15 +227,17 @@ def _partial_columns(spec: PivotSpec) -> dict[tuple[str, str], str]:
     return {need: f"partial_{n}" for n, need in enumerate(dict.fromkeys(needed))}
 
 
-def _metric_value(metric: Metric, spec: PivotSpec, partials: dict[tuple[str, str], str]) -> Column:
+def _metric_value(
+    metric: Metric, spec: PivotSpec, partials: Mapping[tuple[str, str], Column], row_count: Column
+) -> Column:
     formula = {formula.name: formula for formula in spec.formulas}.get(metric.field)
     if formula:
         sums = {name: or_zero(partials[name, "sum"]) for name in formula.fields}
         return formula.column(sums, spec.fallback)
     if metric.agg == "count":
-        return or_zero("row_count")
+        return or_zero(row_count)
     if metric.agg == "avg":
-        return ratio_or_zero(partials[metric.field, "sum"], "row_count")
+        return ratio_or_zero(partials[metric.field, "sum"], row_count)
     return or_zero(partials[metric.field, metric.agg])
 
 

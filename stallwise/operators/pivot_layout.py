@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
 from stallwise.functions.numbers import money_sum, round_half_away
-from stallwise.functions.text import or_empty, replaced
-from stallwise.operators.columns import quoted, text_value
+from stallwise.functions.text import replaced
+from stallwise.operators.columns import quoted
 from stallwise.operators.joins import lookup
 from stallwise.operators.ordering import number_rows
-from stallwise.operators.pivot import pivot_cells, selected_rows, with_default_metric
+from stallwise.operators.pivot import column_labels, empty_cell, pivot_cells, with_default_metric
 from stallwise.operators.pivot_spec import PivotSpec
 from stallwise.operators.small import local_frame, settings_rows
 from stallwise.workspace import checkpoint
@@ -143,7 +143,7 @@ def wide_pivot(
     """
     spec = with_default_metric(spec, source)
     keys = _column_keys(source, spec, first_seen_by) if spec.cols else [()]
-    wide = WidePivot(_side_by_side(pivot_cells(source, spec), spec, keys), spec, keys)
+    wide = WidePivot(_side_by_side(pivot_cells(source, spec, dense=False), spec, keys), spec, keys)
     if rank_by is None:
         return WidePivot(number_rows(wide.rows, label_order(spec, collation), POSITION), spec, keys)
     if tuple(rank_by) not in wide.headings:
@@ -153,9 +153,8 @@ def wide_pivot(
 
 
 def _column_keys(source: DataFrame, spec: PivotSpec, seen_by: str | None) -> list[tuple[str, ...]]:
-    rows = selected_rows(source, spec)
-    labels = [or_empty(text_value(rows.schema[name])) for name in spec.cols]
-    seen = rows.groupBy(F.array(*labels)).agg(F.min(quoted(seen_by) if seen_by else F.lit(0)))
+    first = F.min(quoted(seen_by) if seen_by else F.lit(0))
+    seen = column_labels(source, spec).groupBy("_labels").agg(first)
     found = settings_rows(seen, MOST_COLUMNS // len(spec.metrics), "column keys for a wide pivot")
     ordered = sorted(found, key=lambda row: (row[1] is None, row[1], row[0]))
     return [tuple(key) for key, _ in ordered]
@@ -163,12 +162,17 @@ def _column_keys(source: DataFrame, spec: PivotSpec, seen_by: str | None) -> lis
 
 def _side_by_side(cells: DataFrame, spec: PivotSpec, keys: list[tuple[str, ...]]) -> DataFrame:
     place = ["depth", *spec.row_columns]
-    if spec.cols:
-        # A pivot row has one cell per column key, and their number has been checked.
-        entry = F.struct(*spec.col_columns, *spec.metric_columns)
-        cells = cells.groupBy(*place).agg(F.sort_array(F.collect_list(entry)).alias("line"))
-        slots = {key: f"line[{slot}]." for slot, key in enumerate(sorted(keys))}
+    if not spec.cols:
+        values = [F.col(metric) for metric in spec.metric_columns]
     else:
-        slots = {(): ""}
-    values = [slots[key] + metric for key in keys for metric in spec.metric_columns]
-    return cells.selectExpr(*place, *[f"{value} AS cell_{n}" for n, value in enumerate(values)])
+        # A pivot row has at most one cell per column key, and their number has been checked.
+        entry = F.struct(F.array(*spec.col_columns), F.struct(*spec.metric_columns))
+        cells = cells.groupBy(*place).agg(F.map_from_entries(F.collect_list(entry)).alias("line"))
+        empty = dict(zip(spec.metric_columns, empty_cell(spec), strict=True))
+        filled = [F.try_element_at("line", F.lit(list(key))) for key in keys]
+        values = [
+            F.when(F.isnull(cell), empty[metric]).otherwise(cell[metric])
+            for cell in filled
+            for metric in spec.metric_columns
+        ]
+    return cells.select(*place, *[value.alias(f"cell_{n}") for n, value in enumerate(values)])

@@ -67,15 +67,13 @@ class PivotSpec:
     hidden: Sequence[str] = ()
 
     @classmethod
-    def from_json(
-        cls, saved: Mapping[str, Any] | str | None, always_fall_back: bool = False
-    ) -> PivotSpec:
+    def from_json(cls, saved: Mapping[str, Any] | str | None) -> PivotSpec:
         """Read a saved layout. Refuses one of another shape or with an invalid formula.
 
-        A layout can switch its fallback off, unless ``always_fall_back`` is set.
+        Its fallback applies only if the layout switches it on.
         """
         spec = json_settings(saved, "the layout")
-        falls_back = always_fall_back or spec.get("iferrorAllEnabled", True)
+        falls_back = spec.get("iferrorAllEnabled")
         try:
             layout, formats = spec["layout"], spec.get("formats") or {}
             metrics = [_saved_metric(entry, formats) for entry in layout.get("vals") or ()]
@@ -92,7 +90,7 @@ class PivotSpec:
             )
         except InputError:
             raise
-        except (KeyError, TypeError, AttributeError, ValueError) as error:
+        except (KeyError, TypeError, AttributeError, ValueError, OverflowError) as error:
             raise InputError(f"the layout is malformed: {error!r}") from error
 
     @property

@@ -11,15 +11,19 @@ from pyspark.sql import types as T
 
 from stallwise.operators.columns import (
     flatten_values,
+    named,
     numeric_value,
     quoted,
     require_columns,
+    text_value,
     with_computed,
 )
 from stallwise.operators.filters import document_filter
+from stallwise.operators.formulas import Formula, with_formulas
 from stallwise.operators.ordering import page
 from stallwise.operators.pivot import pivot
-from stallwise.operators.pivot_spec import PivotSpec
+from stallwise.operators.pivot_spec import Metric, PivotSpec
+from stallwise.operators.small import local_frame
 from stallwise.sources.tables import SellerData
 
 PAGE_ROWS = 5000
@@ -62,6 +66,43 @@ def field_types(data: SellerData, source: str) -> dict[str, str]:
     return {field.name: type_name(field.dataType) for field in data[source].schema}
 
 
+def describe_source(data: SellerData, source: str, examples: int = 3) -> DataFrame:
+    """For each field: its type, its filled and estimated distinct cells, and a few examples.
+
+    The counts cover all rows. The examples come from :func:`peek`.
+    """
+    types = field_types(data, source)
+
+    def cells(rows: DataFrame) -> DataFrame:
+        texts = rows.select(*[text_value(field).alias(field.name) for field in rows.schema])
+        return texts.unpivot([], list(map(quoted, types)), "field_name", "cell")
+
+    counted = named(filled_cells=F.count("cell"), distinct_cells=F.approx_count_distinct("cell"))
+    first = F.slice(F.sort_array(F.collect_set("cell")), 1, examples).alias("examples")
+    return (
+        local_frame(data.spark, types.items(), "field_name string, field_type string")
+        .join(cells(data[source]).groupBy("field_name").agg(*counted), "field_name", "left")
+        .join(cells(peek(data, source)).groupBy("field_name").agg(first), "field_name", "left")
+        .fillna(0)
+    )
+
+
+def review(
+    rows: DataFrame,
+    by: Sequence[str],
+    per_row: Mapping[str, str],
+    on_sums: Mapping[str, str],
+) -> DataFrame:
+    """Evaluate formulas on each row, sum their results by every level of ``by``, and evaluate more.
+
+    The formulas ``on_sums`` see the sums of the source's fields and of those ``per_row``.
+    """
+    first, second = ([Formula(*entry) for entry in texts.items()] for texts in (per_row, on_sums))
+    metrics = [Metric(name, name=name) for name in {**per_row, **on_sums}]
+    spec = PivotSpec(rows=by, metrics=metrics, subtotals=True, formulas=second)
+    return pivot(with_formulas(rows, first), spec)
+
+
 def run_pivot(
     data: SellerData, source: str, spec: PivotSpec | Mapping[str, Any] | str
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import count, groupby, islice
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stallwise.functions.keys import UNIT_SEPARATOR, row_hash
 from stallwise.operators.columns import named, require_columns
 from stallwise.operators.dedup import last_per_key, stacked
 from stallwise.operators.ordering import number_rows
-from stallwise.operators.pivot import pivot_cells
+from stallwise.operators.pivot import PivotBatch, raw_view
 from stallwise.operators.pivot_spec import PivotSpec
 from stallwise.operators.small import local_frame
 from stallwise.sinks.commits import next_commit
@@ -24,7 +26,7 @@ from stallwise.sinks.tables import SnapshotTable
 PROFILE_KEY = ("ad_kind", "profile_name")
 PATH_SEPARATOR = "\x01"
 
-# So many pivots share one Spark job; more would only make its plan slow to optimise.
+# So many pivots are written by one Spark job; more would only make its plan slow to optimise.
 PROFILES_PER_JOB = 25
 
 RESULT_SCHEMA = """
@@ -81,6 +83,13 @@ class ProfileRun:
 
     stored: DataFrame
     problems: DataFrame
+    folder: str
+
+    def documents_of(self, ad_kind: str, profile_name: str) -> DataFrame:
+        """The documents that a raw profile has written."""
+        return self.stored.sparkSession.read.parquet(
+            _raw_folder(self.folder, ad_kind, profile_name)
+        )
 
     def results(self) -> DataFrame:
         """The cells of all profiles."""
@@ -93,37 +102,56 @@ class ProfileRun:
 
 
 def run_profiles(profiles: DataFrame, ad_stats: DataFrame, target: str) -> ProfileRun:
-    """Pivot the documents of each profile's kind by its spec, and write the results by profile."""
+    """Pivot the documents of each profile's kind by its spec, and write the results by profile.
+
+    All pivots of a kind share one scan of its documents. A raw profile writes the documents
+    instead.
+    """
     spark, problems = ad_stats.sparkSession, []
+    folder = next_commit(spark, target)
+
+    def of_one_kind(ad_kind: str, saved: Iterable[Row]) -> Iterator[DataFrame]:
+        documents = ad_stats.where(F.col("ad_kind") == ad_kind)
+        batch, pivots = PivotBatch(documents), []
+        for profile in saved:
+            try:
+                spec = PivotSpec.from_json(profile.spec)
+                if spec.raw:
+                    own_folder = _raw_folder(folder, ad_kind, profile.profile_name)
+                    raw_view(documents, spec).write.parquet(own_folder)
+                elif spec.metrics:
+                    batch.add(spec)
+                    pivots.append((profile, spec))
+                else:
+                    raise InputError("the layout has no values")
+            except (InputError, AnalysisException) as error:
+                log.warning("profile %r of %r: %s", profile.profile_name, ad_kind, error)
+                problems.append((ad_kind, profile.profile_name, str(error)))
+        for pivot, cells in zip(pivots, batch.cells(), strict=True):
+            yield _result_rows(*pivot, cells)
 
     def runnable() -> Iterator[DataFrame]:
         yield local_frame(spark, [], RESULT_SCHEMA)
-        for profile in profiles.toLocalIterator():
-            try:
-                yield _result_rows(profile, ad_stats)
-            except InputError as error:
-                log.warning("profile %r of %r: %s", profile.profile_name, profile.ad_kind, error)
-                problems.append((profile.ad_kind, profile.profile_name, str(error)))
+        in_order = profiles.orderBy("ad_kind").toLocalIterator()
+        for group in groupby(in_order, lambda profile: profile.ad_kind):
+            yield from of_one_kind(*group)
 
-    folder, results, jobs = next_commit(spark, target), runnable(), count(1)
-    while batch := list(islice(results, PROFILES_PER_JOB)):
-        filed = stacked(batch).withColumn("profile", _folder_name(*PROFILE_KEY))
-        filed.write.partitionBy("profile").parquet(f"{folder}/job={next(jobs)}")
-    stored = spark.read.schema(f"{RESULT_SCHEMA}, profile string").parquet(folder).drop("job")
-    return ProfileRun(stored, local_frame(spark, problems, PROBLEM_SCHEMA))
+    results, jobs = runnable(), count(1)
+    while some := list(islice(results, PROFILES_PER_JOB)):
+        filed = stacked(some).withColumn("profile", _folder_name(*PROFILE_KEY))
+        filed.write.partitionBy("profile").parquet(f"{folder}/cells/job={next(jobs)}")
+    stored = spark.read.schema(f"{RESULT_SCHEMA}, profile string").parquet(f"{folder}/cells")
+    return ProfileRun(stored.drop("job"), local_frame(spark, problems, PROBLEM_SCHEMA), folder)
 
 
-def _result_rows(profile: Row, ad_stats: DataFrame) -> DataFrame:
+def _result_rows(profile: Row, spec: PivotSpec, cells: DataFrame) -> DataFrame:
     """A profile's pivot with joined labels and one row per metric, so that all have one shape."""
-    spec = PivotSpec.from_json(profile.spec, always_fall_back=True)
-    if not spec.metrics:
-        raise InputError("the layout has no values")
     values = [
         F.struct(*named(metric=F.lit(metric.label), metric_value=F.expr(f"double({column})")))
         for metric, column in zip(spec.metrics, spec.metric_columns, strict=True)
     ]
     labels = F.slice(F.array(*spec.row_columns).cast("array<string>"), 1, "depth")
-    return pivot_cells(ad_stats.where(F.col("ad_kind") == profile.ad_kind), spec).select(
+    return cells.select(
         *named(ad_kind=F.lit(profile.ad_kind), profile_name=F.lit(profile.profile_name)),
         "depth",
         F.array_join(labels, PATH_SEPARATOR).alias("row_path"),
@@ -137,5 +165,10 @@ def _folder_name(ad_kind: Column | str, profile_name: Column | str) -> Column:
     return row_hash([ad_kind, profile_name], UNIT_SEPARATOR)
 
 
+def _raw_folder(folder: str, ad_kind: str, profile_name: str) -> str:
+    name = hashlib.md5(f"{ad_kind}{UNIT_SEPARATOR}{profile_name}".encode(), usedforsecurity=False)
+    return f"{folder}/documents/{name.hexdigest()}"
+
+
 def _is(ad_kind: str, profile_name: str) -> Column:
     return (F.col("ad_kind") == ad_kind) & (F.col("profile_name") == profile_name)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.formatting import NumberFormat
 from stallwise.operators import pivot_layout
+from stallwise.operators.columns import cast_leniently
 from stallwise.operators.formulas import Formula, with_formulas
 from stallwise.operators.pivot import pivot_cells, with_field_names
 from stallwise.operators.pivot_spec import Metric, PivotSpec
@@ -25,6 +26,22 @@ AD_FORMULAS = {
     "net_per_order": "(revenue - spend) / order_count",
 }
 
+# Spend that brought no orders, on each document and then on the sums.
+WASTE_PER_DOCUMENT = {
+    "spend": "money_spent",
+    "revenue": "orders_money + models_money",
+    "idle_docs": "money_spent > 0 and order_count + model_count <= 0",
+    "wasted": "IF(idle_docs, money_spent, 0)",
+    "recovered": "MIN(money_spent, revenue)",
+    "gap": "ABS(revenue - money_spent)",
+}
+WASTE_ON_SUMS = {
+    "loss": "MAX(spend - revenue, 0)",
+    "clicks_per_mille": "IF(view_count > 0, ROUND(1000 * click_count / view_count), 0)",
+    "needs_review": "idle_docs > order_count or view_count <= 0",
+}
+WHOLE_NUMBERS = {"idle_docs": "bigint", "clicks_per_mille": "bigint", "needs_review": "int"}
+
 # Campaign documents that were seen but cost little, from stopped or showcase campaigns.
 QUIET_CAMPAIGNS = """{
     "ad_kind": "template",
@@ -123,6 +140,23 @@ def ad_document_query(
     return found.withColumnRenamed("placement", "placement_text")
 
 
+def campaign_spend_review(
+    spark: SparkSession,
+    data_dir: str,
+    per_document: Mapping[str, str] = WASTE_PER_DOCUMENT,
+    on_sums: Mapping[str, str] = WASTE_ON_SUMS,
+) -> DataFrame:
+    """Wasted advertising spend by campaign and product, from formulas on documents and on sums."""
+    campaigns = read_table(spark, data_dir, "ad_stats").where("ad_kind = 'template'")
+    reviewed = browse.review(campaigns, ["campaign_id", "sku"], per_document, on_sums)
+    return cast_leniently(reviewed, WHOLE_NUMBERS)
+
+
+def ad_field_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each field of the advertising documents holds, for someone about to lay out a pivot."""
+    return browse.describe_source(SellerData(spark, data_dir), "ad_stats")
+
+
 def ad_raw_view(spark: SparkSession, data_dir: str, spec: PivotSpec = COSTLY_BOOSTS) -> DataFrame:
     """The documents behind a pivot: calculated, filtered on the results, and flattened."""
     return browse.run_pivot(SellerData(spark, data_dir), "ad_stats", spec)

@@ -34,7 +34,7 @@ def saved_results(data_dir: str, unusable: set[str]) -> Iterator[tuple]:
             spec = request["spec"] if request["request"] == "save" else None
             store[request["ad_kind"], request["profile_name"]] = spec
     for (kind, name), spec in store.items():
-        if spec and name not in unusable:
+        if spec and name not in unusable and json.loads(spec).get("viewMode") != "raw":
             documents = stored_rows(data_dir, "ad_stats", ad_kind=kind)
             yield from ((kind, name, *cell) for cell in _cells(documents, json.loads(spec)))
 
@@ -49,19 +49,19 @@ def _cells(documents: list[dict], spec: dict) -> Iterator[tuple]:
     for path in paths:
         for column in columns:
             for metric in layout["vals"]:
-                value = float(_value(groups[path, column], metric, spec))
+                value = _value(groups[path, column], metric, spec)
                 heading = f"{metric['field']} {metric['agg']}"
                 yield len(path), "\x01".join(path), "\x01".join(column), heading, value
 
 
-def _value(documents: list[dict], metric: dict, spec: dict) -> float:
+def _value(documents: list[dict], metric: dict, spec: dict) -> float | None:
     def numbers(field: str) -> list[float]:
         return [leading(document[field]) for document in documents]
 
     formula = {entry["name"]: entry["expr"] for entry in spec["formulas"]}.get(metric["field"])
     if formula is None:
-        return AGGREGATES[metric["agg"]](numbers(metric["field"])) if documents else 0
+        return float(AGGREGATES[metric["agg"]](numbers(metric["field"])) if documents else 0)
     try:
-        return FORMULAS[formula](lambda field: sum(numbers(field)))
+        return float(FORMULAS[formula](lambda field: sum(numbers(field))))
     except ZeroDivisionError:
-        return spec["iferrorFallback"]
+        return float(spec["iferrorFallback"]) if spec["iferrorAllEnabled"] else None

@@ -188,6 +188,7 @@ SPECS = {
                 "vals": [{"field": "rate", "agg": "max"}, {"field": "view_count", "agg": "avg"}],
             },
             "formulas": [{"name": "rate", "expr": "1 + click_count / view_count"}],
+            "iferrorAllEnabled": True,
             "iferrorFallback": -7,
         }
     ),

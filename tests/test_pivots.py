@@ -11,7 +11,7 @@ import pytest
 from stallwise.errors import InputError, MissingColumns
 from stallwise.operators.filters import Exclusion, document_filter
 from stallwise.operators.formulas import Formula, with_formulas
-from stallwise.operators.pivot import pivot
+from stallwise.operators.pivot import PivotBatch, pivot, pivot_cells
 from stallwise.operators.pivot_layout import CODE_POINT_ORDER, wide_pivot
 from stallwise.operators.pivot_spec import Metric, PivotSpec
 from stallwise.operators.small import local_frame
@@ -45,7 +45,7 @@ def sales(spark):
         ({"item": None}, [3]),
         ({"item": {"$ne": "x"}}, [2, 3]),
         ({"item": {"$nin": ["x", None]}, "id": {"$in": [1, 2]}}, [2]),
-        ({"item": {"$gte": "y"}}, [2]),
+        ({"sum.paid": {"$gte": "4"}}, [3]),
         ({"tags": "blue"}, [4]),
         ({"tags": {"$exists": False}}, [3]),
         ({"shop": {"$regex": "^б", "$options": "i"}}, [3]),
@@ -77,6 +77,12 @@ def test_exclusions(sales):
         ("IFERROR(0 / 0, id)", 2.0),
         ("1 / (1 / 0)", 0.0),
         ("id / item", -9.0),
+        ("(id < 2) + 2 * (id <= 2) + 4 * (id > 2) + 8 * (id >= 2)", 10.0),
+        ("2 * (id == 2) + (id <> 2)", 2.0),
+        ("(id > 1 AND item) + 2 * (item || id != 3) + 4 * (not item)", 6.0),
+        ("if(item > 0, id / item, 5) + (0 / 0 > 1) + IF(0 / 0, 1, 0)", 5.0),
+        ("MIN(id, 1, 3) + MAX(id, -1) + ABS(-id)", 5.0),
+        ("ROUND(`sum.paid`) + 10 * ROUND(-2.5) + ROUND(0.49999999999999994)", -17.0),
     ],
 )
 def test_formulas(sales, text, value):
@@ -89,7 +95,8 @@ def test_formulas(sales, text, value):
     "text", [
         "",
         "id +",
-        "id > 1",
+        "1 < id < 3",
+        "id in id",
         "reflect('a', 'b')",
         "DIV(id)",
         "id.real",
@@ -98,7 +105,7 @@ def test_formulas(sales, text, value):
         "DIV(a=1, b=2)",
     ]
 )
-def test_anything_but_arithmetic_is_refused(text):
+def test_anything_else_is_refused(text):
     with pytest.raises(InputError, match="invalid formula"):
         Formula("wrong", text)
 
@@ -228,3 +235,48 @@ def test_a_batch_lists_what_cannot_run_and_files_the_rest_by_profile(table, tmp_
     assert rows_of(run.problems) == [
         ("order", "broken", "the pivot's source lacks the columns: nothing")
     ]
+
+
+def test_bad_profiles_stop_nothing_and_raw_ones_write_their_documents(table, tmp_path):
+    def saved(name, **settings):
+        spec = {"layout": {"vals": [{"field": "money_spent"}]}, **settings}
+        return request(name, spec["layout"]) | {"spec": json.dumps(spec)}
+
+    doubled = {"name": "Money_Spent", "expr": "2 * money_spent"}
+    requests = table(
+        "pivot_profiles",
+        saved("other case", formulas=[doubled]),
+        saved("raw, other case", formulas=[doubled], viewMode="raw"),
+        saved("no name", formulas=[{"name": None, "expr": "1"}]),
+        saved("open bracket", filters={"sku": {"$regex": "("}}),
+        saved("raw", formulas=[doubled | {"name": "twice"}], viewMode="raw"),
+    )
+    documents = table("ad_stats", {"ad_kind": "order", "money_spent": "5"}, {"ad_kind": "template"})
+    run = profiles.run_profiles(profiles.saved_profiles(requests), documents, tmp_path)
+    assert rows_of(run.results().select("profile_name", "metric_value")) == [("other case", 5.0)]
+    listed = {row.profile_name for row in run.problems.collect()}
+    assert listed == {"raw, other case", "no name", "open bracket"}
+    assert rows_of(run.documents_of("order", "raw").select("doc_id", "twice")) == [(1, 10.0)]
+
+
+def test_a_batch_reads_its_source_once_for_any_number_of_pivots(spark, sales):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rate = Formula("rate", "`sum.paid` / id")
+    specs = [
+        GRID,
+        replace(GRID, cols=[], metrics=[Metric("id", "max")], filters={"way": "q"}),
+        PivotSpec(metrics=[Metric("rate")], formulas=[rate], ranges={"rate": (1.25, None)}),
+    ]
+    plain = sales.withColumnRenamed("sum.paid", "paid")
+    batch = PivotBatch(plain.mapInArrow(counted, plain.schema).toDF(*sales.columns))
+    for spec in specs:
+        batch.add(spec)
+    for spec, cells in zip(specs, batch.cells(), strict=True):
+        assert_same_rows(cells, rows_of(pivot_cells(sales, spec)))
+    assert rows_read.value == sales.count()
