@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 from importlib import import_module
 from pathlib import Path
@@ -22,18 +23,19 @@ from stallwise.operators.pivot import raw_view
 from stallwise.operators.pivot_layout import wide_pivot
 from stallwise.operators.pivot_spec import PivotSpec
 from stallwise.plans.ads import campaigns, product_reports, totals
-from stallwise.plans.finance import close
+from stallwise.plans.finance import close, feeds
 from stallwise.plans.finance.economics import CostRules
 from stallwise.plans.imports import loading
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
-from stallwise.plans.logistics import costs
+from stallwise.plans.logistics import costs, restatement
 from stallwise.plans.logistics.tariff import MODES, Tariff
+from stallwise.plans.sheets.planning import plan_from_sheets
 from stallwise.plans.sheets.records import load_sheets
-from stallwise.plans.stock.feeds import load_stock_pages
+from stallwise.plans.stock.feeds import load_product_sizes, load_stock_pages
 from stallwise.plans.stock.purchases import PurchaseRules
 from stallwise.plans.uploads.cells import ingest_uploads
 from stallwise.session import build_session
-from stallwise.sinks.exports import export_csv, export_lines
+from stallwise.sinks.exports import export_csv, export_json, export_lines
 from stallwise.sinks.tables import PeriodTable
 from stallwise.sources.files import REJECTED, REJECTED_SCHEMA
 from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA
@@ -60,6 +62,13 @@ OPTIONS = {
     "--days": {"help": "days separated by commas, or a range FIRST..LAST"},
     "--days-back": {"type": int, "help": "so many days, ending yesterday"},
     "--sheet": {"help": "workbook tab: a name, or an index from 0"},
+    "--date-cells": {"action": "store_true", "help": "read date-typed workbook cells as days"},
+    "--current-to": {
+        "required": True,
+        "type": datetime.fromisoformat,
+        "help": "the load time up to which the stored costs are complete",
+    },
+    "--json": {"action": "store_true", "help": "write --output as JSON lines"},
     "--start-row": {"type": int, "default": 1, "help": "the header's row, from 1"},
     "--retry-separators": {"action": "store_true", "help": "try others if a file splits badly"},
     "--campaigns": {"nargs": "*", "default": (), "help": "campaign ids (default: all)"},
@@ -103,11 +112,11 @@ def import_orders(data: SellerData, args: argparse.Namespace) -> None:
     _report_import(loading.import_orders(data.spark, args.source, args.target, _selection(args)))
 
 
-@job("--source", "--target", "--days", "--days-back", "--sheet")
+@job("--source", "--target", "--days", "--days-back", "--sheet", "--date-cells")
 def import_accruals(data: SellerData, args: argparse.Namespace) -> None:
     """Add the new rows of accrual reports and workbooks to the accrual table."""
-    days = _selection(args)
-    _report_import(loading.import_accruals(data.spark, args.source, args.target, days, args.sheet))
+    settings = (_selection(args), args.sheet, args.date_cells)
+    _report_import(loading.import_accruals(data.spark, args.source, args.target, *settings))
 
 
 @job("--source", "--target", "--sheet", "--start-row", "--retry-separators")
@@ -150,6 +159,39 @@ def load_stock(data: SellerData, args: argparse.Namespace) -> None:
     _report_failures(load_stock_pages(data["api_responses"], args.target))
 
 
+@job("--data", "--target")
+def load_sizes(data: SellerData, args: argparse.Namespace) -> None:
+    """Store the fetched sizes and volumes of the products."""
+    _report_failures(load_product_sizes(data["api_responses"], args.target))
+
+
+@job("--data", "--source", "--accruals", "--target", "--days")
+def load_and_report(data: SellerData, args: argparse.Namespace) -> None:
+    """Run all loads, then publish the operations report from the tables that they wrote."""
+    run = feeds.load_and_report(data, args.source, args.accruals, _days(args) or (), args.target)
+    print(run.report.counts)
+    run.rejected_files.show(truncate=False)
+    run.unreadable_responses.show(truncate=False)
+
+
+@job("--data", "--target", "--days")
+def plan_purchases_from_sheets(data: SellerData, args: argparse.Namespace) -> None:
+    """Publish the purchase plan with the stock in transit and the costs in the shared sheets."""
+    run = plan_from_sheets(data, _days(args) or (), args.target)
+    print(run.plan.counts)
+    run.failures.show(truncate=False)
+    run.unmatched_records.show(truncate=False)
+
+
+@job("--data", "--target", "--current-to", "--tariff", "--new-tariff-from")
+def restate_logistics(data: SellerData, args: argparse.Namespace) -> None:
+    """Bring the stored logistics costs up to date, starting the table if there is none."""
+    settings = (data, args.target, args.current_to, _tariff(data, args))
+    if not restatement.cost_table(data.spark, args.target).exists():
+        restatement.publish_costs(*settings)
+    restatement.restate_costs(*settings)
+
+
 @job("--data", "--target")
 def load_shared_sheets(data: SellerData, args: argparse.Namespace) -> None:
     """Store exported pages of shared sheets as typed values."""
@@ -189,8 +231,8 @@ def daily_close(data: SellerData, args: argparse.Namespace) -> None:
     """Publish both stock plans and the operations report."""
     purchases = PurchaseRules(args.safety_days, roubles_per_yuan=args.roubles_per_yuan)
     charges = CostRules(_tariff(data, args), args.hours, args.refuse_missing_hours)
-    days = _days(args) or ()
-    tables = close.run_daily_close(data, days, args.target, purchases, charges, args.stop_after)
+    days, loaded = _days(args) or (), feeds.with_loaded_tables(data, args.data)
+    tables = close.run_daily_close(loaded, days, args.target, purchases, charges, args.stop_after)
     for name, published in tables.items():
         print(
             f"{name}: {published.counts.inserted} inserted, {published.counts.duplicates} skipped"
@@ -220,6 +262,8 @@ def query(data: SellerData, args: argparse.Namespace) -> None:
             print(f"{name:30}{_summary(function)}")
     elif args.name not in queries:
         raise InputError(f"there is no query {args.name!r}")
+    elif args.output and args.json:
+        print(export_json(queries[args.name](data.spark, args.data), args.output))
     elif args.output:
         queries[args.name](data.spark, args.data).write.parquet(args.output)
     else:

@@ -71,11 +71,6 @@ def slash_day(day: ColumnOrName) -> Column:
     return F.concat(F.year(day), slash, F.month(day), slash, F.day(day))
 
 
-def day_key(cell: ColumnOrName) -> Column:
-    """A cell as a key for matching: its day as ``yyyy/M/d``, or its trimmed text if it has none."""
-    return F.coalesce(slash_day(any_day(cell)), trimmed(cell))
-
-
 def dotted_to_iso(cell: ColumnOrName) -> Column:
     """Turn ``20.08.2025`` into ``2025-08-20`` as text. Any other shape stays as written."""
     return F.regexp_replace(cell, r"^([^.\-]*)\.([^.\-]*)\.([^.\-]*)\z", "$3-$2-$1")

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallwise.functions import ColumnOrName
+from stallwise.functions.formatting import shortest_text
 from stallwise.functions.numbers import strict_number
 from stallwise.functions.text import empty_to_null
 
@@ -86,6 +87,18 @@ def json_string(text: ColumnOrName) -> Column:
     return empty_to_null(quoted)
 
 
+def compact_json(value: Column) -> Column:
+    """A value as JSON with sorted keys and numbers written out; null if absent or ``null``."""
+
+    def written_out(token: Column) -> Column:
+        is_floating = token.rlike(r"\A-?[0-9]+\.(?:0|[0-9]+E-?[0-9]+)\z")
+        return F.when(is_floating, shortest_text(token.cast("double"))).otherwise(token)
+
+    text = F.nullif(F.to_json(value), F.lit("null"))
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|.'), 0)
+    return F.array_join(F.transform(tokens, written_out), "")
+
+
 def rich_texts(value: Column) -> Column:
     """All texts of a shared-sheet value, in order; empty if it has none.
 

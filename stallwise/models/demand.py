@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwise.functions.keys import clean_id
 from stallwise.models.linear import (
@@ -19,14 +20,14 @@ from stallwise.models.linear import (
 from stallwise.operators.columns import with_computed
 from stallwise.operators.days import Day, Days, parse_day
 from stallwise.operators.lookback import Lookback, sum_column
+from stallwise.plans.sales.lines import dated_lines
 from stallwise.plans.sales.speed import BY_PRODUCT, WINDOWS, measure_sales
 from stallwise.workspace import checkpoint
 
 WEEK = 7
 
-# The forecast blends these windows, each scaled to a week, and learns from so many past weeks.
+# The forecast blends these windows, each scaled to a week.
 FORECAST_WINDOWS = (7, 14, 28, 56)
-TRAINING_WEEKS = 6
 BASELINE_DAYS = 90
 
 # With little history the forecast stays close to the mean of the last two and four weeks.
@@ -54,13 +55,26 @@ def saved_window_weights(spark: SparkSession, path: str) -> dict[int, float]:
     return {int(window): weight for window, weight in load_weights(spark, path).items()}
 
 
+def training_days(order_lines: DataFrame, last_day: date) -> list[date]:
+    """The eve of every week with sales, counted back from ``last_day``, whose windows are complete.
+
+    A history shorter than the longest window is learned from as it is.
+    """
+    dated = dated_lines(order_lines, ()).where(F.col("order_day") <= last_day)
+    ages = dated.select(F.datediff(F.lit(last_day), "order_day").alias("age"))
+    oldest = dict(ages.groupBy(F.expr(f"age DIV {WEEK} + 1")).max("age").collect()) or {1: 0}
+    history = max(oldest.values()) + 1
+    complete = [week for week in oldest if week * WEEK + max(FORECAST_WINDOWS) <= history]
+    return sorted(last_day - timedelta(WEEK * week) for week in complete or oldest)
+
+
 def train_forecast(order_lines: DataFrame, last_day: Day) -> Weights:
-    """Fit the weekly forecast on the weeks up to ``last_day``; later lines are not read.
+    """Fit the weekly forecast on all complete weeks up to ``last_day``; later lines are not read.
 
     The inputs are past units and past numbers of lines, which one bulk order cannot distort. The
     fit minimises the absolute error, so such an order in the outcome does not decide it either.
     """
-    targets = [parse_day(last_day) - timedelta(WEEK * n) for n in range(1, TRAINING_WEEKS + 1)]
+    targets = training_days(order_lines, parse_day(last_day))
     examples = checkpoint(_weeks(order_lines, targets, FORECAST_WINDOWS))
     return least_absolute_error(examples, _forecast_inputs(), "sum_ahead", PRIOR_STRENGTH, PRIOR)
 

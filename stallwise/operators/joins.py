@@ -177,22 +177,6 @@ def with_clean_keys(
     return with_computed(frame, **cleaned)
 
 
-def join_on_clean_keys(
-    left: DataFrame,
-    right: DataFrame,
-    left_keys: Mapping[str, str | Sequence[str]],
-    right_keys: Mapping[str, str | Sequence[str]],
-    normalisers: Mapping[str, Normaliser] | None = None,
-    how: str = "left",
-) -> DataFrame:
-    """Join on the keys of :func:`with_clean_keys`. Clashing right columns end in ``_right``."""
-    if set(left_keys) != set(right_keys):
-        raise InputError(f"the keys differ: {sorted(left_keys)} and {sorted(right_keys)}")
-    clashes = {n: f"{n}_right" for n in right.columns if n in left.columns and n not in left_keys}
-    others = with_clean_keys(right, right_keys, normalisers).withColumnsRenamed(clashes)
-    return with_clean_keys(left, left_keys, normalisers).join(others, list(left_keys), how)
-
-
 def _clean_by_name(cell: Column, kind: T.DataType, names: Sequence[str]) -> Column:
     words = set(re.split(r"[\W_]+", " ".join(names).lower()))
     if words & DAY_WORDS:

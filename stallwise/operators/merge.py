@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stallwise.operators.columns import named, with_computed
 
 SET_BY = "set_by"
+ENTRY_STAMPS = "array<struct<source: bigint, position: int>>"
 
 # How many consecutive sources one task replays for one key.
 SOURCES_PER_STRETCH = 1024
@@ -26,10 +27,14 @@ class FieldMerge:
 
     Stored rows and patches have the same columns: keys, fields and ``set_by``, which holds a
     stamp per group, null where the group is not set. Every patch sets the first group.
+
+    A map in the first group may be named as ``by_entry``. It is then merged key by key, and the
+    field ``<name>_set_by`` beside it holds a stamp for each entry (null in a patch).
     """
 
     keys: Sequence[str]
     groups: Mapping[str, Sequence[str]]
+    by_entry: str | None = None
 
     @property
     def fields(self) -> list[str]:
@@ -58,7 +63,8 @@ class FieldMerge:
 
     def merge(self, stored: DataFrame, patches: DataFrame) -> DataFrame:
         """One row per key, with the latest value of every group."""
-        latest = self._latest(self._cells(stored.unionByName(patches)), self.keys)
+        cells = self._cells(stored.unionByName(patches))
+        latest = self._latest_entries(cells) if self.by_entry else self._latest(cells, self.keys)
         values = [f"_{group}.{name}" for group, names in self.groups.items() for name in names]
         stamps = ", ".join(f"_{group}.stamp AS {group}" for group in self.groups)
         return latest.selectExpr(*self.keys, *values, f"struct({stamps}) AS {SET_BY}")
@@ -113,8 +119,24 @@ class FieldMerge:
         ]
         return rows.selectExpr(*self.keys, *cells)
 
-    def _latest(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return cells.groupBy(*keys).agg(*[F.expr(f"{_newest(g)} AS _{g}") for g in self.groups])
+    def _latest(self, cells: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+        newest = [F.expr(f"{_newest(group)} AS _{group}") for group in self.groups]
+        return cells.groupBy(*keys).agg(*newest, *more)
+
+    def _latest_entries(self, cells: DataFrame) -> DataFrame:
+        """Only the newest patch of each set of map keys can matter, so few maps are collected."""
+        lead = f"_{next(iter(self.groups))}"
+        values, stamps = f"{lead}.{self.by_entry}", f"{lead}.{self.by_entry}_{SET_BY}"
+        shaped = cells.withColumn("_shape", F.expr(f"xxhash64(map_keys({values}), {stamps})"))
+        own = f"""transform(map_entries({values}), (entry, n) -> struct(
+            entry.key, nvl({stamps}[n], {lead}.stamp) AS stamp, entry.value))"""
+        collected = F.expr(f"sort_array(flatten(collect_list({own}))) AS _entries")
+        latest = self._latest(self._latest(shaped, [*self.keys, "_shape"]), self.keys, collected)
+        is_last = "NOT entry.key <=> get(_entries, n + 1).key"
+        kept = with_computed(latest, _kept=F.expr(f"filter(_entries, (entry, n) -> {is_last})"))
+        merged = F.col(lead).withField(self.by_entry, F.map_from_arrays("_kept.key", "_kept.value"))
+        stamped = merged.withField(f"{self.by_entry}_{SET_BY}", F.col("_kept.stamp"))
+        return kept.withColumn(lead, stamped)
 
     def _state_before(self, partition: Sequence[str], order: str, prefix: str) -> list[str]:
         window = (

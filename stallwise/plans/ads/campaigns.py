@@ -18,12 +18,14 @@ from stallwise.operators.days import ALL_DAYS, DaySelection, dealt_day
 from stallwise.operators.dedup import last_per_key
 from stallwise.operators.joins import Salting, lookup
 from stallwise.operators.merge import FieldMerge, effect_totals
-from stallwise.sinks.tables import SnapshotTable
+from stallwise.operators.partitions import spread
+from stallwise.sinks.tables import BY_DAY, SnapshotTable
 from stallwise.sources.responses import (
     ENTRY_ORDER,
     FAILURES,
     entries,
     of_kind,
+    parsed,
     to_unpack,
     unreadable,
 )
@@ -130,7 +132,7 @@ def report_patches(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def campaign_report_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table with one row per campaign, day and sku."""
-    return SnapshotTable(spark, path, day=day_of("stat_date"))
+    return SnapshotTable(spark, path, day=day_of("stat_date"), grain=BY_DAY)
 
 
 @dataclass(frozen=True)
@@ -157,13 +159,14 @@ def load_campaign_reports(
     Unreadable answers do not stop the load. They are filed as the table's ``failures`` notes.
     """
     table = campaign_report_table(responses.sparkSession, target)
-    campaigns = checkpoint(select_campaigns(current_campaigns(responses), campaign_ids, states))
-    dated = report_patches(responses, campaigns).withColumn("day", day_of("stat_date"))
+    fetched = spread(of_kind(responses, "campaign_list", "campaign_report"), "response_id")
+    answers = checkpoint(parsed(fetched))
+    campaigns = checkpoint(select_campaigns(current_campaigns(answers), campaign_ids, states))
+    dated = report_patches(answers, campaigns).withColumn("day", day_of("stat_date"))
     patches = checkpoint(dated.where(days.keeps("day")).drop("day"))
     stored = table.read_touched(patches)
     effects = LAYOUT.effects(stored, patches).agg(*effect_totals()).first().asDict()
-    failures = unreadable(of_kind(responses, "campaign_list", "campaign_report"))
-    table.replace_periods(LAYOUT.merge(stored, patches), {FAILURES: failures})
+    table.replace_periods(LAYOUT.merge(stored, patches), {FAILURES: unreadable(answers)})
     load = CampaignLoad(table, campaigns.count(), **effects)
     log.info("%s: %d campaigns selected, %s", target, load.selected, effects)
     return load

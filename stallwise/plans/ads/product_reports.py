@@ -21,9 +21,9 @@ from stallwise.functions.numbers import strict_number
 from stallwise.operators.columns import require_columns, with_computed
 from stallwise.operators.days import Days, is_one_of, parse_days
 from stallwise.operators.dedup import last_per_key
-from stallwise.operators.merge import SET_BY, FieldMerge, effect_totals
+from stallwise.operators.merge import ENTRY_STAMPS, SET_BY, FieldMerge, effect_totals
 from stallwise.operators.small import local_frame
-from stallwise.sinks.tables import SnapshotTable
+from stallwise.sinks.tables import BY_DAY, SnapshotTable
 from stallwise.sources.responses import (
     ENTRY_ORDER,
     FAILURES,
@@ -61,7 +61,9 @@ OPTIONAL_KEYS = {**NUMBERS, "promotion_status": "PromotionStatus"}
 
 LAYOUT = FieldMerge(
     ["stat_day", "sku", "dedup_md5"],
-    {"report": ["offer_id", "title", "category", "original"], **{n: [n] for n in OPTIONAL_KEYS}},
+    {"report": ["offer_id", "title", "category", "original", "original_set_by"]}
+    | {name: [name] for name in OPTIONAL_KEYS},
+    by_entry="original",
 )
 
 # The fields that reports show. A row counts as modified when one of them changes.
@@ -112,6 +114,7 @@ def report_patches(reports: DataFrame, layout: FieldMerge = LAYOUT) -> DataFrame
         "dedup_md5": run_on_hash(["date_from", "sku"]),
         "promotion_status": json_text("entry", OPTIONAL_KEYS["promotion_status"]),
         "original": json_at("entry", as_type="map<string,string>"),
+        "original_set_by": F.lit(None).cast(ENTRY_STAMPS),
         **{name: F.get("numbers", place) for place, name in enumerate(numbers)},
     }
     present = {name: has_key("entry", key) for name, key in OPTIONAL_KEYS.items()}
@@ -120,7 +123,7 @@ def report_patches(reports: DataFrame, layout: FieldMerge = LAYOUT) -> DataFrame
 
 def product_report_table(spark: SparkSession, path: str) -> SnapshotTable:
     """A table with one row per day and sku."""
-    return SnapshotTable(spark, path, day="stat_day")
+    return SnapshotTable(spark, path, day="stat_day", grain=BY_DAY)
 
 
 def main_columns(rows: DataFrame) -> DataFrame:

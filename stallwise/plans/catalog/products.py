@@ -11,10 +11,13 @@ from stallwise.functions.numbers import or_zero, plain_number, round_half_away
 from stallwise.functions.text import is_filled, or_empty
 from stallwise.operators.columns import require_columns
 from stallwise.operators.dedup import first_per_key
+from stallwise.sources.tables import SellerData
+from stallwise.workspace import checkpoint
 
 LABELS = ("category", "product_name", "seller_code")
 AMOUNTS = ("list_price", "cost_rub", "cost_rmb", "fee_rate", "fixed_fee")
 SIZES = ("depth_mm", "width_mm", "height_mm")
+DETAILS = (*LABELS, *AMOUNTS, "litres", "light_small")
 
 # The volume assumed for a product whose size is not known.
 DEFAULT_LITRES = 1.0
@@ -30,7 +33,10 @@ def catalog(products: DataFrame, details: Sequence[str] = ()) -> DataFrame:
 
     Returns ``product_id``, ``record_no``, the number of ``listings`` and the requested
     ``details``: any of LABELS and AMOUNTS, ``litres`` and ``light_small``. None is ever null.
+    A catalog with all DETAILS can stand in for the product list.
     """
+    if _is_catalog(products):
+        return products.select("product_id", "record_no", *details, "listings")
     cells = [cell for name in details for cell in (SIZES if name == "litres" else [name])]
     require_columns(products, ["record_no", "product_id", *cells], "products")
     listings = products.where(is_filled("product_id")).select(
@@ -44,6 +50,24 @@ def product_details(products: DataFrame, details: Sequence[str] = ()) -> DataFra
     return catalog(products, details).select("product_id", *details)
 
 
+def with_stored_catalog(data: SellerData) -> SellerData:
+    """The same data with the catalog worked out once, for a job that needs it several times."""
+    if _is_catalog(data["products"]):
+        return data
+    return data.replacing(products=checkpoint(catalog(data["products"], DETAILS)))
+
+
+def with_measured_litres(products: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The catalog with the ``litres`` of fetched sizes instead of its own."""
+    measured = sizes.where("litres > 0").selectExpr("string(sku) AS product_id", "litres")
+    unsized = catalog(products, DETAILS).drop("litres")
+    return unsized.join(measured, "product_id", "left").fillna({"litres": DEFAULT_LITRES})
+
+
+def _is_catalog(products: DataFrame) -> bool:
+    return "listings" in products.columns
+
+
 def _detail(name: str) -> Column:
     if name in AMOUNTS:
         return or_zero(plain_number(name))

@@ -36,15 +36,19 @@ def booked_fees(accruals: DataFrame) -> DataFrame:
 
 
 def accrued_by_shipment(accruals: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
-    """Booked fees per shipment; with ``days``, only those accepted on one of them."""
+    """Booked fees per shipment; with ``days``, only those accepted on one of them.
+
+    An imported table stores the accepted day, so there the filter reaches the scan.
+    """
     booked = booked_fees(accruals)
+    if "accepted_day" not in booked.columns:
+        booked = with_computed(booked, accepted_day=day_of("accepted_on"))
     if days is not None:
-        dated = with_computed(booked, accepted_day=day_of("accepted_on"))
-        booked = dated.where(is_one_of("accepted_day", days))
+        booked = booked.where(is_one_of("accepted_day", days))
     totals = named(
         accrual_count=F.count("*"),
         accrued=money_sum("accrued"),
-        first_accepted_day=F.min(day_of("accepted_on")),
+        first_accepted_day=F.min("accepted_day"),
     )
     return booked.groupBy("shipment_no").agg(*totals)
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.operators.days import Days
-from stallwise.plans.logistics import accruals, costs, hours
+from stallwise.operators.joins import join_null_safe
+from stallwise.plans.logistics import accruals, costs, hours, restatement
+from stallwise.plans.periods import FIRST_PUBLICATION
 from stallwise.sources.tables import SellerData, read_table
+from stallwise.workspace import new_folder
 
 
 def delivery_hours_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +70,15 @@ def logistics_cost_auto_hours(
 ) -> DataFrame:
     """Logistics cost per day and product, with delivery hours derived from the accruals."""
     return costs.daily_costs(SellerData(spark, data_dir), days, hours=costs.FROM_ACCRUALS)
+
+
+def logistics_late_restatement(
+    spark: SparkSession, data_dir: str, current_to: datetime = FIRST_PUBLICATION
+) -> DataFrame:
+    """Publish logistics costs, apply the rows that came later, and show what they changed."""
+    data, target, keys = SellerData(spark, data_dir), new_folder(spark, "costs"), restatement.KEYS
+    published = restatement.publish_costs(data, target, current_to).read()
+    first = published.selectExpr(*keys, "qty AS first_qty", "fee AS first_fee")
+    final = restatement.restate_costs(data, target, current_to).read()
+    compared = join_null_safe(final, first, keys)
+    return compared.select(*first.columns, "qty", "amount", "fee", *restatement.CHANGES)

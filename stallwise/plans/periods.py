@@ -1,6 +1,6 @@
 """The days that the ready-made queries cover unless they are given others."""
 
-from datetime import date
+from datetime import date, datetime
 
 from stallwise.operators.days import DaySelection, day_range
 
@@ -10,3 +10,6 @@ HISTORY_DAYS = tuple(day_range("2025-05-19", "2025-09-14"))
 BACKTEST_DAYS = tuple(day_range("2025-08-16", "2025-09-07"))
 BACKFILL_DAYS = tuple(day_range("2025-09-08", "2025-09-21"))
 IMPORT_DAYS = DaySelection(start="2025-09-01", end="2025-09-20")
+SHEET_PLAN_DAYS = tuple(day_range("2025-09-08", "2025-09-14"))
+FEED_REPORT_DAYS = tuple(day_range("2025-09-14", "2025-09-20"))
+FIRST_PUBLICATION = datetime(2025, 9, 8)

@@ -19,6 +19,7 @@ from stallwise.operators.days import Day, Days
 from stallwise.operators.joins import join_null_safe
 from stallwise.operators.lookback import Lookback, daily_totals, sum_column
 from stallwise.plans.sales.lines import dated_lines, units
+from stallwise.workspace import checkpoint
 
 WINDOWS = (7, 14, 28, 60, 90)
 PEAK_DAYS = 28
@@ -43,11 +44,24 @@ STANDARD_SPEED = SpeedRules()
 def demand(
     order_lines: DataFrame, keys: Sequence[str], days: Days, lookback: Lookback
 ) -> DataFrame:
-    """The keys, ``day`` and units (``value``) of the lines that the lookback needs."""
+    """The keys, ``day`` and units (``value``) of the lines that the lookback needs.
+
+    The result of :func:`shared_demand` can stand in for the lines.
+    """
+    if {"day", "value", "rows"} <= set(order_lines.columns):
+        return order_lines.select(*map(quoted, keys), "day", "value", "rows")
     lines = dated_lines(order_lines, [*keys, "qty"], lookback.needed_days(days))
     return lines.select(*map(quoted, keys), F.expr("order_day AS day"), units().alias("value"))
 
 
+def shared_demand(
+    order_lines: DataFrame, keys: Sequence[str], days: Days, rules: SpeedRules = STANDARD_SPEED
+) -> DataFrame:
+    """Stored daily totals, from which speeds by any of the keys follow without another scan."""
+    lookback = Lookback(rules.windows, rules.peak_days)
+    return checkpoint(daily_totals(demand(order_lines, keys, days, lookback), keys))
+
+
 def measure_sales(
     order_lines: DataFrame, keys: Sequence[str], days: Days, lookback: Lookback
 ) -> DataFrame:
@@ -102,12 +116,6 @@ def weighted_estimate(
     return F.expr(" + ".join(terms))
 
 
-def pooled(sums: DataFrame, keys: Sequence[str], windows: Sequence[int] = WINDOWS) -> DataFrame:
-    """Window sums added up to fewer keys, so that an estimate can be made at that level."""
-    totals = {sum_column(window): F.sum(sum_column(window)) for window in windows}
-    return sums.groupBy(*map(quoted, keys), "target_day").agg(*named(**totals))
-
-
 def with_dynamic_estimate(sums: DataFrame, rules: SpeedRules = STANDARD_SPEED) -> DataFrame:
     """Add ``top_windows`` and ``daily_sales``, the estimate that the stock plans use.
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import midnight_ms
 from stallwise.functions.numbers import plain_number
 from stallwise.operators.days import Days
-from stallwise.plans.sheets import records
+from stallwise.plans.periods import SHEET_PLAN_DAYS
+from stallwise.plans.sheets import planning, records
 from stallwise.plans.stock.levels import CHANNELS
-from stallwise.sources.tables import read_table
+from stallwise.sources.tables import SellerData, read_table
 from stallwise.workspace import checkpoint, new_folder
 
 DUE_DAYS = ("2025-08-30", "2025-08-31", "2025-09-02")
@@ -70,3 +71,23 @@ def sheet_records_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = checkpoint(records.restored_values(values))
     records.export_restored(restored, new_folder(spark, "sheet-records"))
     return restored.where("value_json IS NOT NULL")
+
+
+def sheet_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that the sheet load drops, because it keeps a record's first appearance."""
+    return records.record_conflicts(read_table(spark, data_dir, "api_responses"))
+
+
+def sheets_to_purchase_plan(
+    spark: SparkSession, data_dir: str, days: Days = SHEET_PLAN_DAYS
+) -> DataFrame:
+    """Publish the purchase plan with the stock in transit and the costs that the sheets give."""
+    target = new_folder(spark, "sheet-plan")
+    run = planning.plan_from_sheets(SellerData(spark, data_dir), days, target)
+    counts = run.products.select("product_id", "sheet_records")
+    return run.plan.rows.join(counts, "product_id").select(
+        *("plan_day", "product_id", "seller_code", "sheet_records"),
+        *("express_qty", "fast_qty", "slow_qty", "cost_rmb", "daily_sales", "max_daily_sales"),
+        *("cover_days", "promotable_qty", "overseas_need", "shelf_need", "transit_need"),
+        *("purchase_qty", "cover_after", "total_value"),
+    )

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.json_values import json_at, json_list
+from stallwise.functions.keys import warehouse_key
 from stallwise.functions.numbers import or_zero
-from stallwise.operators.columns import with_computed
+from stallwise.functions.text import or_empty
+from stallwise.operators.columns import with_computed, zero_filled
 from stallwise.operators.dedup import last_per_key
+from stallwise.operators.joins import join_side_by_side
 from stallwise.plans.catalog.products import SIZES, box_litres
 from stallwise.plans.stock.levels import marketplace_totals
 from stallwise.sinks.tables import SnapshotTable
@@ -36,6 +39,30 @@ def load_stock_pages(responses: DataFrame, target: str) -> SnapshotTable:
     return table
 
 
+def stock_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two stock counts side by side per sku and warehouse, with the ``outcome`` of each."""
+
+    def totals(rows: DataFrame, side: str) -> DataFrame:
+        warehouse = or_empty(warehouse_key("warehouse_name"))
+        summed = rows.groupBy("sku", warehouse).agg(*marketplace_totals())
+        return summed.toDF("sku", "warehouse", f"{side}_shelf", f"{side}_inbound")
+
+    amounts = ["old_shelf", "new_shelf", "old_inbound", "new_inbound"]
+    both = join_side_by_side(totals(old, "old"), totals(new, "new"), ["sku", "warehouse"], "_new")
+    outcome = """
+        CASE WHEN sku IS NULL THEN 'added' WHEN sku_new IS NULL THEN 'removed'
+             WHEN old_shelf = new_shelf AND old_inbound = new_inbound THEN 'same'
+             ELSE 'changed' END AS outcome"""
+    return zero_filled(both, dict.fromkeys(amounts, "bigint")).selectExpr(
+        "sku AS old_sku",
+        "warehouse AS old_warehouse",
+        "sku_new AS new_sku",
+        "warehouse_new AS new_warehouse",
+        *amounts,
+        outcome,
+    )
+
+
 def stock_totals(rows: DataFrame) -> DataFrame:
     """Stock rows added up per ``sku``."""
     return rows.groupBy("sku").agg(
@@ -58,6 +85,14 @@ def product_sizes(responses: DataFrame) -> DataFrame:
     )
 
 
+def load_product_sizes(responses: DataFrame, target: str) -> SnapshotTable:
+    """Store the latest sizes as a table, and file the unreadable pages with it."""
+    table = SnapshotTable(responses.sparkSession, target)
+    failures = unreadable(of_kind(responses, "attribute_page"))
+    table.replace_periods(product_sizes(responses), {FAILURES: failures})
+    return table
+
+
 def _typed_entries(responses: DataFrame, kind: str, path: str, row_type: str) -> DataFrame:
     rows = entries(of_kind(responses, kind), json_list("doc", path))
     typed = with_computed(rows, entry=json_at("entry", as_type=row_type))

@@ -9,6 +9,7 @@ from stallwise.plans.catalog.products import SIZES
 from stallwise.plans.periods import REPORT_DAYS, TARGET_DAY
 from stallwise.plans.stock import feeds, levels, purchases, regions
 from stallwise.sinks.exports import export_csv
+from stallwise.sinks.tables import SnapshotTable
 from stallwise.sources.tables import SellerData, read_table
 from stallwise.workspace import checkpoint, new_folder
 
@@ -97,3 +98,16 @@ def product_volumes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = checkpoint(feeds.product_sizes(read_table(spark, data_dir, "api_responses")))
     export_csv(sizes, new_folder(spark, "product-sizes"))
     return sizes.select("sku", "offer_id", *SIZES, "litres")
+
+
+def stock_snapshot_refresh(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Replace the stored stock by the fetched count, and show what changed in each warehouse.
+
+    Every load replaces the whole count, so their number changes nothing.
+    """
+    data, folder = SellerData(spark, data_dir), new_folder(spark, "stock-tables")
+    SnapshotTable(spark, f"{folder}/warehouse_stock").replace_periods(data["warehouse_stock"])
+    old = read_table(spark, folder, "warehouse_stock")
+    for _ in range(loads):
+        feeds.load_stock_pages(data["api_responses"], f"{folder}/warehouse_stock")
+    return feeds.stock_changes(old, read_table(spark, folder, "warehouse_stock"))

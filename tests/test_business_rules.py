@@ -83,8 +83,6 @@ def test_speed_can_be_pooled_or_kept_per_seller_code(table):
     for pooled_over, expected in ((["seller_code"], [(3, 21)] * 2), ([], [(2, 14), (1, 7)])):
         summary = speed.summarise_sales(lines, NEW_DAY, pooled_over=pooled_over, rules=rules)
         assert_same_rows(summary.select("daily_sales", "max_daily_sales"), expected)
-    by_code = speed.window_sales(lines, NEW_DAY, ["seller_code", "product_id"], [7])
-    assert rows_of(speed.pooled(by_code, ["product_id"], [7])) == [("1", NEW_DAY, 21.0)]
     with pytest.raises(InputError, match="not a day"):
         speed.summarise_sales(lines, ["2025-09-31"])
 
@@ -217,7 +215,7 @@ def test_a_report_names_or_refuses_days_without_hours(one_product, caplog):
     with caplog.at_level(logging.WARNING):
         report = operations.build_report(one_product, NEW_DAY, CostRules(TARIFF))
     assert "no delivery hours for: 2025-09-01" in caplog.text
-    assert rows_of(report.select("total_qty", "total_sales")) == [(70, 0.0)]
+    assert report.isEmpty()
     with pytest.raises(MissingDays):
         operations.build_report(one_product, NEW_DAY, CostRules(TARIFF, refuse_missing_hours=True))
 

@@ -121,7 +121,6 @@ def test_days_and_instants_follow_the_named_zone(spark):
     check(spark, start_of_day, {day: midnight, None: None}, "date")
     instants = {midnight: day, midnight - 1: date(2025, 3, 8), 2**62: None, None: None}
     check(spark, lambda ms: dates.local_day(ms, "Asia/Taipei"), instants, "bigint")
-    check(spark, dates.day_key, {"2025-03-09 10:00": "2025/3/9", " soon ": "soon", None: None})
     check(spark, dates.slash_day, {day: "2025/3/9", None: None}, "date")
     check(
         spark, dates.dotted_to_iso, {"20.08.2025": "2025-08-20", "1.2": "1.2", "1.2.-3": "1.2.-3"}

@@ -14,6 +14,7 @@ from stallwise.plans.ads import campaigns, product_reports, totals
 from stallwise.plans.sheets import records
 from stallwise.plans.stock.feeds import load_stock_pages
 from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA
+from stallwise.sources.tables import read_table
 from tests.comparing import assert_same_rows, lines_in, rows_of
 
 DAYS = day_range("2025-09-01", "2025-09-04")
@@ -66,10 +67,37 @@ def test_product_reports_keep_absent_numbers_and_original_fields(table, tmp_path
     for _ in range(2):
         stored = product_reports.load_product_reports(responses, tmp_path, DAYS[0])
         found = stored.read().select("view_count", "bid", "click_count", "original")
-        assert rows_of(found) == [(5.0, 2.0, None, {"sku": "1", "Clicks": None, "New": "x"})]
+        original = {"SKU": "1", "Views": "5", "Bid": "2", "sku": "1", "Clicks": None, "New": "x"}
+        assert rows_of(found) == [(5.0, 2.0, None, original)]
     assert failures(stored) == {3: "no body"}
 
 
+def test_a_late_report_rewrites_one_day_and_only_the_fields_it_is_newest_for(table, tmp_path):
+    def report(response_id, day=DAYS[0], **fields):
+        body = {"rows": [{"SKU": "1", **fields}]}
+        return answer("product_report", body, day) | {"response_id": response_id}
+
+    early = [report(1, a="old", b="old"), report(5, a="newest"), report(6, DAYS[1])]
+    for delivery in (early, [report(3, a="late", b="late")]):
+        stored = product_reports.load_product_reports(table("api_responses", *delivery), tmp_path)
+    assert stored.read([str(DAYS[0])]).first().original == {"SKU": "1", "a": "newest", "b": "late"}
+    (rewritten,) = tmp_path.glob("commit=0000000002/stored_period=*/*.parquet")
+    assert rewritten.parent.name == f"stored_period={DAYS[0]}"
+
+
+def test_a_repeated_key_is_valid_and_text_after_the_value_is_not(table, tmp_path):
+    whole = '{"rows":[{"SKU":"lost"}]}'
+    bodies = [
+        '{"rows":[{"SKU":"1","Views":1,"Views":2}]}', f'{whole}{{"ro', f"{whole},1", f"{whole}]"
+    ]
+    responses = table(
+        "api_responses", *[answer("product_report", b) for b in (*bodies, "null", "")]
+    )
+    stored = product_reports.load_product_reports(responses, tmp_path)
+    assert rows_of(stored.read().select("sku", "view_count")) == [("1", 2.0)]
+    assert failures(stored) == dict.fromkeys([2, 3, 4, 6], "not valid JSON")
+
+
 def test_a_backfill_stops_at_a_failure_and_resumes_without_counting_twice(table, tmp_path):
     report = {"rows": [{"SKU": "1", "Views": 1}, {"SKU": "1", "Views": 2}]}
     fetched = [answer("product_report", report, day) for day in DAYS[:3]]
@@ -127,11 +155,13 @@ def test_ad_totals_are_exported_sorted_and_never_without_a_header(table, tmp_pat
     assert lines_in(folders["order"]) == [",".join(["ad_day", "sku", *list(totals.FIGURES)[:6]])]
 
 
-def test_unreadable_stock_pages_are_listed(table, tmp_path):
+def test_stock_loaded_twice_counts_once_and_unreadable_pages_are_listed(table, tmp_path):
     page = {"result": {"rows": [{"sku": "5", "promised_amount": "2"}, {"promised_amount": 1}]}}
     responses = table("api_responses", answer("stock_page", page), answer("stock_page", CUT_OFF))
-    stored = load_stock_pages(responses, tmp_path)
-    assert rows_of(stored.read().select("sku", "promised_amount")) == [(5, 2)]
+    for _ in range(2):
+        stored = load_stock_pages(responses, f"{tmp_path}/warehouse_stock")
+    as_source = read_table(responses.sparkSession, str(tmp_path), "warehouse_stock")
+    assert rows_of(as_source.select("sku", "promised_amount")) == [(5, 2)]
     assert failures(stored) == {2: "not valid JSON"}
 
 
@@ -186,3 +216,17 @@ def test_restored_records_flatten_to_the_same_values(table, tmp_path):
     assert_same_rows(values(json.loads(line)), rows_of(typed))
     blank = records.export_restored(records.restored_values(values({"record_id": "b"})), tmp_path)
     assert lines_in(blank) == ['{"sheet":"s","record_id":"b","fields":{}}']
+
+
+def test_conflicts_compare_typed_values_whole_choices_and_the_later_key(table):
+    first = '{"qty":10,"tags":["x",{"b":1.50,"a":1e21}],"ok":"yes","id_name":"n","name":"ё"}'
+    last = '{"qty":"10","tags":["x","1.0E3"],"ok":true,"name":"ё","id_name":"n","due":null}'
+    items = ",".join(f'{{"record_id":"r","fields":{fields}}}' for fields in (first, "{}", last))
+    page = answer("record_page", f'{{"items":[{items},{{}},{{"fields":{last}}}]}}', subject="s")
+    assert_same_rows(
+        records.record_conflicts(table("api_responses", sheet_answers()[0], page)),
+        [
+            ("s", "r", "name", 3, '"ё"', '"n"'),
+            ("s", "r", "tags", 3, f'["x",{{"a":{10**21},"b":1.5}}]', '["x","1.0E3"]'),
+        ],
+    )

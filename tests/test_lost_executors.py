@@ -48,3 +48,22 @@ def losing_shuffle_output(spark):
 def test_result_is_unchanged(spark, rough_dir, query):
     with losing_shuffle_output(spark):
         assert_matches_sql(query(spark, rough_dir), statement(query.__name__), rough_dir)
+
+
+def test_lost_output_is_computed_again(spark, rough_dir):
+    context, frame = spark.sparkContext, logistics_allocation(spark, rough_dir)
+    environment, tracker = context._jsc.sc().env(), context.statusTracker()
+
+    def stages_run(name):
+        context.setLocalProperty("spark.jobGroup.id", name)
+        assert_matches_sql(frame, statement("logistics_allocation"), rough_dir)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        return sum(stage.numCompletedTasks > 0 for stage in stages if stage)
+
+    stages_run("first")
+    assert stages_run("from shuffle output") == 1
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert stages_run("after the loss") > 1

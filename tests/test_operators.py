@@ -160,12 +160,16 @@ def test_join_on_keys_in_different_spellings(spark):
     right = local_frame(spark, rows, "day_text string, day_ms bigint, item_id int, note string")
     left_keys = {"day": "date", "product": "sku"}
     right_keys = {"day": ["absent", "day_text", "day_ms"], "product": "item_id"}
-    joined = joins.join_on_clean_keys(left, right, left_keys, right_keys)
-    assert_same_rows(
-        joined.select("day", "product", "note_right"), [(AUGUST[0], "123", "A"), (None,) * 3]
-    )
-    by_note = joins.join_on_clean_keys(left, right, {"k": "note"}, {"k": "note"}, {"note": F.upper})
-    assert_same_rows(by_note.select("note", "note_right"), [("a", "A"), ("b", "B")])
+
+    def notes(left_keys, right_keys, normalisers=None):
+        one = joins.with_clean_keys(left, left_keys, normalisers)
+        other = joins.with_clean_keys(right, right_keys, normalisers)
+        return one.join(other, list(left_keys), "left").select(*left_keys, one.note, other.note)
+
+    expected = [(AUGUST[0], "123", "a", "A"), (None, None, "b", None)]
+    assert_same_rows(notes(left_keys, right_keys), expected)
+    by_note = notes({"k": "note"}, {"k": "note"}, {"note": F.upper})
+    assert_same_rows(by_note, [("A", "a", "A"), ("B", "b", "B")])
 
 
 def test_side_by_side_join_keeps_both_keys(spark):

@@ -6,8 +6,9 @@ import re
 
 import pytest
 
+from stallwise.plans.finance import close, feeds
 from stallwise.plans.finance.operations import build_report
-from stallwise.plans.imports.layouts import ORDERS
+from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
 from stallwise.plans.imports.loading import adopt_rows
 from stallwise.plans.imports.parsing import export_rows
 from stallwise.plans.logistics.costs import line_fees
@@ -53,15 +54,39 @@ def test_window_sums_read_three_columns_parse_once_and_shuffle_once(spark, small
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
-def test_reports_skip_the_other_months_of_an_imported_table(spark, small_dir, plan_of, tmp_path):
+def test_reports_skip_the_other_days_of_an_imported_table(spark, small_dir, plan_of, tmp_path):
     adopt_rows(read_table(spark, small_dir, "order_lines"), f"{tmp_path}/order_lines", ORDERS)
     peaks = peak_daily_sales(spark, str(tmp_path))
-    assert re.search(
-        r"PartitionFilters: \[stored_period#\d+ IN \(2025-07,2025-08\)", plan_of(peaks)
-    )
+    (periods,) = re.findall(r"PartitionFilters: \[stored_period.*", plan_of(peaks))
+    assert "2025-07-30" in periods and "2025-07-29" not in periods
     assert_same_rows(peaks, rows_of(peak_daily_sales(spark, small_dir)))
 
 
+def test_day_filters_reach_the_scans_of_accruals_and_ads(spark, small_dir, plan_of, tmp_path):
+    data = SellerData(spark, small_dir)
+    adopt_rows(data["accruals"], f"{tmp_path}/accruals", ACCRUALS)
+    for name in ("campaign_reports", "product_reports"):
+        feeds.ANSWERS[name](data["api_responses"], f"{tmp_path}/{name}")
+    plan = plan_of(build_report(feeds.with_loaded_tables(data, str(tmp_path)), REPORT_DAYS[:2]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(accepted_day,2025-08-28\)", plan)
+    assert len(re.findall(r"PartitionFilters: \[stored_period.*2025-08-29", plan)) == 2
+    assert "products.parquet" not in plan and "ad_stats.parquet" not in plan
+
+
+def test_both_stock_plans_of_the_close_read_the_order_lines_once(spark, small_dir, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    lines = read_table(spark, small_dir, "order_lines")
+    data = SellerData(spark, small_dir, order_lines=lines.mapInArrow(counted, lines.schema))
+    close.run_daily_close(data, REPORT_DAYS, str(tmp_path), stop_after=close.PURCHASES)
+    assert rows_read.value == lines.count()
+
+
 def test_both_levels_of_the_summary_share_one_scan(spark, small_dir, plan_of):
     summary = sales_summary(spark, small_dir)
     summary.collect()
