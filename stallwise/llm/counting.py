@@ -26,7 +26,15 @@ from stallwise.llm.arrays import (
     varint_cells,
     varints_in,
 )
-from stallwise.llm.frames import Columns, arrow_schema, map_batches, pieces, settled, single_rows
+from stallwise.llm.frames import (
+    Columns,
+    arrow_schema,
+    discard,
+    map_batches,
+    pieces,
+    settled,
+    single_rows,
+)
 from stallwise.llm.words import WHITE_SPACE, Words
 from stallwise.operators.dedup import stacked
 
@@ -123,6 +131,10 @@ class BlockedCorpus:
         by_block = self._blocks.groupBy("block").cogroup(stacked(numbered).groupBy("block"))
         return by_block.applyInArrow(run, schema)
 
+    def discard(self) -> None:
+        """Free the blocks' storage, once all that was made from them is stored itself."""
+        discard(self._blocks)
+
 
 def grand_totals(counted: DataFrame) -> tuple[int, int]:
     """The sum of all counts, and the number of distinct keys with a count above zero."""

@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +25,7 @@ Columns = Mapping[str, Any]
 # Ids may be null or repeated, so a result names its document by id and text together.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+_STORED_BYTES_PER_TASK = 8 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -101,10 +103,30 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def settled(frame: DataFrame) -> DataFrame:
-    """Checkpoint the rows and free the shuffles behind them, which would add up on disk."""
-    with freeing_shuffles(frame.sparkSession):
-        return checkpoint(frame.select("*"))
+def settled(frame: DataFrame, least_tasks: int | None = None) -> DataFrame:
+    """Checkpoint the rows and free the shuffles behind them, which would add up on disk.
+
+    A small result is read back by few tasks: one for each core, unless ``least_tasks`` is given.
+    """
+    spark = frame.sparkSession
+    with freeing_shuffles(spark):
+        stored = checkpoint(frame.select("*"))
+    files, folder = _checkpoint_folder(stored)
+    by_size = files.getContentSummary(folder).getLength() // _STORED_BYTES_PER_TASK
+    return stored.coalesce(max(by_size, least_tasks or spark.sparkContext.defaultParallelism))
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files that :func:`settled` wrote for a frame that nothing will read again."""
+    files, folder = _checkpoint_folder(stored)
+    files.delete(folder, True)
+
+
+def _checkpoint_folder(stored: DataFrame) -> tuple[JavaObject, JavaObject]:
+    spark = stored.sparkSession
+    rows = stored._jdf.queryExecution().analyzed().collectLeaves().head().rdd()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(rows.getCheckpointFile().get())
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
 
 def partition_starts(frame: DataFrame, partition: str, amount: str, name: str) -> DataFrame:
@@ -129,7 +151,7 @@ def with_amount_before(frame: DataFrame, order: Sequence[str], amount: str, name
             so_far = sums[-1]
             yield dict(zip(batch.column_names, batch.columns)) | {name: sums[:-1]}
 
-    summed = checkpoint(map_batches(ranged, add_up, f"{ranged.schema.toDDL()}, {name} long"))
+    summed = settled(map_batches(ranged, add_up, f"{ranged.schema.toDDL()}, {name} long"))
     starts = F.broadcast(partition_starts(summed, "_range", amount, "_range_start"))
     placed = summed.join(starts, "_range").withColumn(name, F.col(name) + F.col("_range_start"))
     return placed.drop("_range", "_range_start")

@@ -94,6 +94,7 @@ class JaccardJoin:
         described = corpus.with_counts([counted], describe, _DOCUMENTS)
         keys = {"row": F.monotonically_increasing_id(), "digest": F.hex("digest")}
         self._documents = settled(described.withColumns(keys))
+        corpus.discard()
         placed = self._placed(cell_shingles)
         self.scheme = Scheme(percent, _boundary_by_cost(placed) if boundary is None else boundary)
         elements = self._documents.where("prefix > 0").selectExpr("row AS set_id", "shared")
@@ -109,7 +110,7 @@ class JaccardJoin:
         that of the smallest id, with the text's hash breaking ties.
         """
         rooted = _labelled(self._classes, self._roots())
-        members = lookup(self._slim("prefix > 0"), rooted, "digest", ["row"], "inner")
+        members = settled(lookup(self._slim("prefix > 0"), rooted, "digest", ["row"], "inner"))
         groups = members.groupBy("label").agg(
             F.expr("min(doc_id) AS component_id"),
             F.expr("count(*) AS component_size"),

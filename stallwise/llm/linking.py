@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stallwise.llm.frames import Columns, map_batches
+from stallwise.llm.frames import Columns, map_batches, settled
 from stallwise.operators.components import smallest_connected
 
 _LINKS_AT_ONCE = 1 << 20
@@ -32,7 +32,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         if held:
             yield _stars(np.hstack(held))
 
-    return smallest_connected(map_batches(links, to_stars, "node long, other long"))
+    packed = settled(links, least_tasks=1)
+    return settled(smallest_connected(map_batches(packed, to_stars, "node long, other long")))
 
 
 def _stars(ends: np.ndarray) -> Columns:
