@@ -129,7 +129,10 @@ class JaccardJoin:
         Unlike :meth:`components`, this grows with the square of a group of near copies.
         """
         sets = self._sets.withColumn("label", F.col("set_id"))
-        links = self._meet(sets, _outsider_visits(self._entries(sets)), inner=True, merging=False)
+        met = self._meet(sets, _outsider_visits(self._entries(sets)), inner=True, merging=False)
+        # Through two signatures, each of two sets may visit the other's cell.
+        ends = ["least(set_id, other_id) AS set_id", "greatest(set_id, other_id) AS other_id"]
+        links = met.selectExpr(*ends, "n_common", "n_either").distinct()
         for end in ("set_id", "other_id"):
             ids = self._classes.selectExpr(f"set_id AS {end}", f"class_id AS {end}_class")
             links = links.join(ids, end)

@@ -1,4 +1,4 @@
-"""The ready-made queries give the rows of their plain SQL statements."""
+"""The ready-made queries give the rows of their plain SQL statements, even if output is lost."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 
 from stallwise.llm import plain_sql, queries
 from tests.comparing import assert_same_rows
+from tests.test_lost_executors import losing_shuffle_output
 
 
 @pytest.mark.parametrize(
@@ -19,6 +20,7 @@ def test_query_equals_its_statement(spark, samples, query):
         for name in ("documents", "benchmark"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(getattr(plain_sql, query.__name__.upper()))
-        found = query(spark, folder)
+        with losing_shuffle_output(spark):
+            found = query(spark, folder)
+            assert_same_rows(found, expected.fetchall())
         assert found.columns == expected.columns
-        assert_same_rows(found, expected.fetchall())
