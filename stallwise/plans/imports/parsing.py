@@ -43,7 +43,7 @@ def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL
 
 
 def inbox_rows(inbox: Inbox, layout: ExportLayout, days: DaySelection = ALL_DAYS) -> DataFrame:
-    """The same as :func:`export_rows` for the files of a folder."""
+    """The same as :func:`export_rows` for a folder. A sound file without data gives no row."""
     is_text = f"NOT {_IS_WORKBOOK}" if layout.workbooks else "true"
     judged = checkpoint(csv_files.judge_files(inbox, SEPARATOR, is_text))
     sound = judged.where("problem IS NULL").withColumns(inbox.details())
@@ -57,7 +57,7 @@ def inbox_rows(inbox: Inbox, layout: ExportLayout, days: DaySelection = ALL_DAYS
     header = F.transform(F.slice("cells", 1, "width"), or_empty)
     facts = F.when(F.col("row_no") == 0, _file_facts(header, F.lit(None), layout))
     headed = numbered.where("row_no >= 0").withColumn("file", F.first(facts).over(in_order))
-    kept = headed.where("row_no = 0 OR file.problem IS NULL")
+    kept = headed.where("IF(file.problem IS NULL, row_no > 0, row_no = 0)")
     rows = _under_layout(kept.withColumn("row_no", F.expr("nullif(row_no, 0)")), layout, days)
 
     unread = [inbox.described(judged.where("problem IS NOT NULL")).select(*FILE_KEY, "problem")]
