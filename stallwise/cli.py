@@ -253,7 +253,7 @@ def watch_deliveries(data: SellerData, args: argparse.Namespace) -> None:
     match_accruals(data.spark, args.source, args.accruals, args.target, run).awaitTermination()
 
 
-@job("name", "--data", "--output")
+@job("name", "--data", "--output", "--json")
 def query(data: SellerData, args: argparse.Namespace) -> None:
     """Run a ready-made query with its standard settings."""
     queries = ready_made_queries()

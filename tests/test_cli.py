@@ -33,7 +33,10 @@ def run(spark, small_dir, tmp_path, capsys):
         ("load-product-reports", "reason"),
         ("backfill-product-reports --days 2025-09-08..2025-09-09", "2025-09-09"),
         ("load-stock", "reason"),
+        ("load-sizes", "reason"),
         ("load-shared-sheets", "reason"),
+        ("plan-purchases-from-sheets --days 2025-09-14", "unit_cost"),
+        ("restate-logistics --current-to 2025-09-14T06:00", ""),
     ],
 )
 def test_jobs_on_tables(run, tmp_path, line, printed):
@@ -51,6 +54,15 @@ def test_jobs_on_folders(run, small_dir, tmp_path, kind):
     assert list(tmp_path.glob("out/*/stored_period=*/*.parquet"))
 
 
+def test_all_loads_run_twice_add_no_report_row(run, small_dir, tmp_path):
+    write_files(tmp_path / "orders", stored_rows(small_dir, "export_files", kind="orders"))
+    (tmp_path / "no-accruals").mkdir()
+    folders = "--data DATA --source TMP/orders --accruals TMP/no-accruals --target TMP/out"
+    first, second = (run(f"load-and-report {folders} --days 2025-09-14")[1] for _ in range(2))
+    assert "existing_in_db=0" in first and "inserted=0" not in first
+    assert "inserted=0" in second
+
+
 def test_a_watch_without_an_interval_works_off_the_folder(run, small_dir, tmp_path):
     write_files(tmp_path / "in", stored_rows(small_dir, "export_files", kind="orders"))
     for _ in range(2):
@@ -63,6 +75,7 @@ def test_queries_are_listed_and_run(spark, run, tmp_path):
     assert "sales_windows" in run("query --data DATA")[1]
     assert run("query top_peak_product --data DATA --output TMP/out")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+    assert "commit=" in run("query top_peak_product --data DATA --output TMP/json --json")[1]
 
 
 def test_refused_input_is_a_message_not_a_traceback(run):
