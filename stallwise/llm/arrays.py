@@ -65,6 +65,25 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in ascending order, and each one's number among them.
+
+    A plain sort is much faster than an indirect one. So each hash carries its place in its lowest
+    bits, and a second sort, which has almost nothing to do, mends what those bits would have
+    decided.
+    """
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    is_first, numbers = is_new(ordered), np.empty(len(hashes), np.int64)
+    numbers[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], numbers
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the wanted values are in a sorted array, and which of them are there at all."""
     if not len(ordered):

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
-from stallwise.llm.arrays import GOLDEN, find, mix, offsets_of, ranges, run_sums, tally
+from stallwise.llm.arrays import GOLDEN, mix, number_hashes, offsets_of, ranges, run_sums, tally
 from stallwise.llm.counting import BLOCK_BYTES, Block, BlockedCorpus, grand_totals
 from stallwise.llm.frames import Columns, texts_of
 
@@ -103,7 +104,7 @@ class _Stream:
     def numbered(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Number the n-grams in key order: the number at each place, and a place of each number."""
         places, keys = self.ngrams(size)
-        distinct, numbers = np.unique(keys, return_inverse=True)
+        distinct, numbers = number_hashes(keys)
         number_at, place_of = np.zeros_like(self.labels), np.zeros(len(distinct), np.int32)
         number_at[places], place_of[numbers] = numbers, places
         return number_at, place_of
@@ -111,13 +112,13 @@ class _Stream:
 
 @dataclass(frozen=True)
 class Automaton:
-    """Arcs sorted by ``state * n_labels + label``, and one failure arc for each state.
+    """Arcs indexed by ``state * n_labels + label``, and one failure arc for each state.
 
-    The root has an arc for every label, so its arcs come first and a search always ends.
+    The root has an arc for every label, so a search always ends.
     """
 
     n_labels: int
-    arcs: np.ndarray
+    arcs: pd.Index
     arc_weights: np.ndarray
     arc_targets: np.ndarray
     failure_weights: np.ndarray
@@ -128,7 +129,8 @@ class Automaton:
         weights, failures = np.zeros(len(states)), np.zeros(len(states), np.uint8)
         waiting = np.arange(len(states))
         while len(waiting):
-            arcs, found = find(self.arcs, states[waiting] * self.n_labels + labels[waiting])
+            arcs = self.arcs.get_indexer(states[waiting] * self.n_labels + labels[waiting])
+            found = arcs >= 0
             arrived, arcs, waiting = waiting[found], arcs[found], waiting[~found]
             weights[arrived] += self.arc_weights[arcs]
             states[arrived] = self.arc_targets[arcs]
@@ -186,13 +188,8 @@ def _build(stream: _Stream, counts: list[np.ndarray], smoothing: Smoothing, mass
         weights.append(np.log10(probability[is_arc]))
         targets.append(target[is_arc].astype(np.int32))
         shorter_at, shorter_state, first_state = number_at, first_state, first_state + len(count)
-    order = np.argsort(np.concatenate(arcs))
-    return Automaton(
-        n_labels,
-        *(np.concatenate(parts)[order] for parts in (arcs, weights, targets)),
-        np.concatenate(failure_weights),
-        np.concatenate(failure_targets),
-    )
+    columns = map(np.concatenate, (weights, targets, failure_weights, failure_targets))
+    return Automaton(n_labels, pd.Index(np.concatenate(arcs)), *columns)
 
 
 def _count(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,16 +212,17 @@ def _score(
     train_words: int,
 ) -> Columns:
     stream = _Stream(block)
-    automaton = _build(stream, counts, smoothing, train_tokens + train_words + 1)
+    mass = train_tokens + train_words + 1
+    automaton = _build(stream, counts, smoothing, mass)
     weights, failures = automaton.traverse(stream.labels, smoothing.order - 1)
     tokens = stream.labels[1:]
-    word_counts = counts[0][np.argsort(np.argsort(np.append(block.vocabulary, _END_HASH)))]
+    word_counts = counts[0][number_hashes(np.append(block.vocabulary, _END_HASH))[1]]
     return {
         **{name: block.documents.field(name) for name in ("doc_id", "text_hash", "in_training")},
         "n_tokens": stream.per_text,
         "n_known": run_sums(word_counts[tokens] > 0, stream.per_text),
         "train_tokens": np.full(len(stream.per_text), train_tokens),
-        "unigram_score": run_sums(automaton.arc_weights[tokens], stream.per_text),
+        "unigram_score": run_sums(np.log10((word_counts + 1) / mass)[tokens], stream.per_text),
         "score": run_sums(weights[1:], stream.per_text),
         "n_backoffs": run_sums(failures[1:], stream.per_text),
     }

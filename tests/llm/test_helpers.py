@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallwise.llm.arrays import chunks, varint_cells, varints_in
+from stallwise.llm.arrays import chunks, number_hashes, varint_cells, varints_in
 from stallwise.llm.frames import with_amount_before
 from stallwise.llm.linking import smallest_reachable
 from stallwise.llm.words import WHITE_SPACE, Words
@@ -39,6 +39,14 @@ def test_words_are_split_like_a_pattern_and_hash_alike_only_if_equal(texts):
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 
 
+@examples
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_numbered_in_order_even_if_only_their_lowest_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    for found, expected in zip(number_hashes(hashes), np.unique(hashes, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
 def test_a_dear_element_gets_a_chunk_of_its_own():
     found = [(part.start, part.stop) for part in chunks(np.array([2, 2, 9, 0, 4, 1]), 4)]
     assert found == [(0, 2), (2, 3), (3, 5), (5, 6)]
