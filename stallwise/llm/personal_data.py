@@ -1,8 +1,8 @@
 """Finding and masking e-mail addresses, IP addresses, card and phone numbers, disguised or not.
 
 Identifiers are sought twice: in the text as it is, and in the text after the transducers have
-undone look-alike characters, spelled digits and at/dot disguises. Spans of the second search are
-mapped back to the source characters. They only ever add to those of the first.
+undone escapes, look-alike characters, spelled digits and at/dot disguises. Spans of the second
+search are mapped back to the source characters. They only ever add to those of the first.
 """
 
 from __future__ import annotations

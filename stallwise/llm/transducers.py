@@ -5,6 +5,7 @@ A transducer is a function from a text to its replacements, in order and without
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -13,6 +14,11 @@ from collections.abc import Callable, Iterable, Iterator
 Replacement = tuple[int, int, str]
 Transducer = Callable[[str], Iterable[Replacement]]
 
+# HTML references, and printable ASCII characters as URLs and string literals escape them.
+_ESCAPE = re.compile(
+    r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});|(?:%|\\x|\\u00)([2-7][0-9A-Fa-f])"
+)
+
 # Cyrillic and Greek letters and typographic marks, above the ASCII characters they resemble.
 _LOOKALIKES = str.maketrans(
     "аеорсухіјѕԁһԛԝАВЕКМНОРСТХУІЈЅοναιρυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ‐‑‒–—−。·•",
@@ -21,18 +27,39 @@ _LOOKALIKES = str.maketrans(
 # Everything outside ASCII but the accented Latin letters, which are ordinary text.
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-ž]")
 
-_DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_DIGITS = {name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)} | {"oh": "0"}
+# The digits 0 to 9 in English, German, French and Spanish.
+_DIGIT_NAMES = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+_DIGITS = {"oh": "0", "zwo": "2"} | {
+    name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())
+}
 _REPEATS = {"double": 2, "triple": 3}
-_MARKS = {"dot": ".", "point": ".", "period": ".", "dash": "-", "plus": "+", "at": "@"}
+# The names of marks in the same languages.
+_DOTS = dict.fromkeys(("dot", "point", "period", "punkt", "punto"), ".")
+_ATS = dict.fromkeys(("at", "arobase", "arroba"), "@")
+_SIGNS = {"dash": "-", "strich": "-", "tiret": "-", "guion": "-", "plus": "+", "más": "+"}
+_MARKS = _DOTS | _ATS | _SIGNS
 _NUMBER_WORD = re.compile(
-    rf"(?<![a-z])(?:(?:(double|triple) )?({'|'.join(_DIGITS)})|(dot|point|dash|plus))(?![a-z])",
+    r"(?<![a-z\xc0-ž])"
+    rf"(?:(?:({'|'.join(_REPEATS)}) )?({'|'.join(_DIGITS)})|({'|'.join(_DOTS | _SIGNS)}))"
+    r"(?![a-z\xc0-ž])",
     re.ASCII | re.IGNORECASE,
 )
 _WITHIN_NUMBER = re.compile(r"[0-9 ,.()\[\]-]{0,24}")
+_SENTENCE_END = re.compile(r"\. +[A-Z]")
+
+# Letters that pass for digits, in groups that each hold a real digit too.
+_DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
+_GROUP = r"[OoIl]*+[0-9][0-9OoIl]*+(?![A-Za-z])"
+_GROUPS = re.compile(rf"(?<![A-Za-z0-9]){_GROUP}(?:[ ().-]{{1,2}}{_GROUP})*+")
+_SHORTEST_NUMBER = len("0.0.0.0")
 
 _BRACKETED_MARK = re.compile(
-    r"[\[({<_] ?(at|dot|period|@|\.) ?[\])}>_] {0,3}", re.ASCII | re.IGNORECASE
+    rf"[\[({{<_] ?({'|'.join(_ATS | _DOTS)}|@|\.) ?[\])}}>_] {{0,3}}", re.ASCII | re.IGNORECASE
 )
 _BARE_AT = re.compile(r" (?:at|AT) |@ ?")
 _DOMAIN = re.compile(r"(?:[A-Za-z0-9-]{1,63}(?:\.| \. | (?:dot|DOT) )){1,8}[A-Za-z]{2,24}\b")
@@ -69,6 +96,14 @@ class Rewrite:
         return (start, end) if place < written else (copied, copied + 1)
 
 
+def escapes(text: str) -> Iterator[Replacement]:
+    r"""``&#64;``, ``&commat;``, ``%40`` and ``\u0040`` become the character they stand for."""
+    for match in _ESCAPE.finditer(text) if any(lead in text for lead in "&%\\") else ():
+        plain = chr(int(match[1], 16)) if match[1] else html.unescape(match[0])
+        if len(plain) == 1:
+            yield *match.span(), plain
+
+
 def homoglyphs(text: str) -> Iterator[Replacement]:
     """Look-alike, full-width and styled characters become ASCII; invisible ones go."""
     for match in () if text.isascii() else _UNUSUAL.finditer(text):
@@ -127,7 +162,25 @@ def dots_between_digits(text: str) -> Iterator[Replacement]:
             yield *match.span(), "."
 
 
-DISGUISES = (homoglyphs, bracketed_marks, spelled_digits, bare_at, dots_between_digits)
+def letters_as_digits(text: str) -> Iterator[Replacement]:
+    """``2O2 555 Ol42`` becomes ``202 555 0142``. A short one, such as ``10l``, stays."""
+    for match in _GROUPS.finditer(text):
+        plain = match[0].translate(_DIGIT_LOOKALIKES)
+        if len(plain) >= _SHORTEST_NUMBER and plain != match[0]:
+            for place, digit in enumerate(plain, match.start()):
+                if digit != text[place]:
+                    yield place, place + 1, digit
+
+
+DISGUISES = (
+    escapes,
+    homoglyphs,
+    bracketed_marks,
+    spelled_digits,
+    bare_at,
+    dots_between_digits,
+    letters_as_digits,
+)
 
 
 def _dots_within(match: re.Match[str]) -> Iterator[Replacement]:
@@ -140,7 +193,10 @@ def _written_out(text: str, run: list[re.Match[str]]) -> Iterator[Replacement]:
     for match, following in zip(run, [*run[1:], None]):
         repeat, digit, mark = (group.lower() for group in match.groups(""))
         yield *match.span(), _MARKS[mark] if mark else _DIGITS[digit] * _REPEATS.get(repeat, 1)
-        if following and not text[match.end() : following.start()].strip(" ,-"):
+        if _SENTENCE_END.match(text, match.end()):
+            # A phone number may hold full stops, so this one needs a mark that ends it.
+            yield match.end(), match.end() + 1, ";"
+        elif following and not text[match.end() : following.start()].strip(" ,-"):
             yield match.end(), following.start(), ""
         elif mark and text.startswith(" ", match.end()):
             yield match.end(), match.end() + 1, ""

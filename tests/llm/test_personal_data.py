@@ -42,6 +42,7 @@ def by_patterns(text):
 def test_plain_spans_equal_those_of_the_patterns_and_all_spans_lie_in_the_text():
     chance = random.Random(1)
     parts = [*"@@..+- (a😀о", "b.c", "1", "25", "256", "007", "1.2.", CARD, " at ", "[dot]", "one "]
+    parts += ["&#64;", "%2e", "&", "l"]
     kinds = set()
     for _ in range(6000):
         text = "".join(chance.choices(parts, k=chance.randint(0, 22)))
@@ -68,6 +69,17 @@ def test_plain_spans_equal_those_of_the_patterns_and_all_spans_lie_in_the_text()
         ("𝟒𝟏𝟏𝟏 １１１１ ١١١١ 1111", "card", CARD),
         ("Four triple one 1111 1111 one-one-one-one", "card", CARD),
         ("plus one two oh two five five five zero one four two", "phone", "+12025550142"),
+        ("Plus eins zwo null zwei fünf fünf fünf null eins vier zwei", "phone", "+12025550142"),
+        ("un neuf deux point zéro point deux point un sept", "ip", "192.0.2.17"),
+        ("más uno dos cero dos cinco cinco cinco cero uno cuatro dos", "phone", "+12025550142"),
+        ("ann (arroba) example [punto] org", "email", "ann@example.org"),
+        ("&#97;nn&commat;example&#x2E;or&#103;", "email", "ann@example.org"),
+        ("ann&nbsp;[at]&nbsp;exam&shy;ple.org", "email", "ann@example.org"),
+        ("ann%40example%2eorg", "email", "ann@example.org"),
+        (r"ann\u0040example\x2eorg", "email", "ann@example.org"),
+        ("%2B1%20202%20555%200142", "phone", "+1 202 555 0142"),
+        ("+1 (2O2) 555-Ol42", "phone", "+1 (202) 555-0142"),
+        ("4lll 1I11 1111 111l", "card", CARD),
     ],
 )
 def test_a_disguise_is_traced_back_to_its_own_characters(disguise, kind, value):
@@ -76,8 +88,20 @@ def test_a_disguise_is_traced_back_to_its_own_characters(disguise, kind, value):
     assert span == (kind, len(before), len(before) + len(disguise), value, True)
 
 
-def test_prose_is_left_alone():
-    assert not spans_in("Look at example.org at one or two. A dot at the end (at last), oh no one.")
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Look at example.org at one or two. A dot at the end (at last), oh no one.",
+        "Un point de plus, un, deux, trois. Punkt acht, eins zwei drei. Uno más dos son tres.",
+        "R&D; &unknown; &#0; &#9999999; 100%40 of 10l, 20l or 5 l.",
+    ],
+)
+def test_prose_is_left_alone(text):
+    assert not spans_in(text)
+
+
+def test_a_word_beside_a_number_is_not_read_as_digits():
+    assert [span[1:3] for span in spans_in("+1 202 555 0142 I lol")] == [(0, 15)]
 
 
 def test_a_look_alike_widens_a_plain_span_without_replacing_it():
@@ -87,7 +111,8 @@ def test_a_look_alike_widens_a_plain_span_without_replacing_it():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "1", "1.", "a@", "+1 ", " at ", "one ", "@a", "[ ", " ", "a dot "]
+    "unit",
+    ["a", "1", "1.", "a@", "+1 ", " at ", "one ", "@a", "[ ", " ", "a dot ", "l", "1l ", "%40"],
 )
 def test_long_repetitions_take_linear_time(unit):
     started = time.process_time()
