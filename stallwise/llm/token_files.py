@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.errors import InputError
 from stallwise.llm import simple8b
 from stallwise.llm.arrays import (
     binary_cells,
@@ -102,26 +103,57 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for rows in text_slices(batch["words"], _WORD_BYTES):
-                raw, sizes = flat_bytes(batch["words"][rows])
-                ids, counts = simple8b.decode(raw.view("<u8"), sizes // 8)
-                each = np.split(ids.astype("<u4", copy=False), offsets_of(counts)[1:-1])
-                yield {
-                    "doc_id": batch["doc_id"][rows],
-                    "start": batch["start"][rows],
-                    "n_tokens": counts,
-                    "ids_crc32": [zlib.crc32(own) for own in each],
-                    "n_bytes": sizes,
-                    **({"ids": list_cells(ids.astype(np.int64), counts)} if with_ids else {}),
-                }
-
-    manifest = F.broadcast(spark.read.parquet(f"{folder}/manifest"))
-    placed = _shards(spark, folder).join(manifest, "shard")
-    coded = placed.selectExpr("doc_id", "shard_start + shard_offset AS start", "words")
+        for rows, ids, counts in _decoded(batches):
+            each = np.split(ids.astype("<u4", copy=False), offsets_of(counts)[1:-1])
+            yield {
+                "doc_id": rows["doc_id"],
+                "start": rows["start"],
+                "n_tokens": counts,
+                "ids_crc32": [zlib.crc32(own) for own in each],
+                "n_bytes": flat_bytes(rows["words"])[1],
+                **({"ids": list_cells(ids.astype(np.int64), counts)} if with_ids else {}),
+            }
+
+    coded = _placed(spark, folder).select("doc_id", "start", "words")
     return map_batches(coded, unpack, _DOCUMENTS + ", ids array<long>" * with_ids)
 
 
+def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """Ids ``start`` to ``stop`` (exclusive) of the whole folder, such as one training step saw.
+
+    Each document that has any of them gives ``doc_id``, those ``ids`` and the place of the first,
+    ``start``. Other shards are skipped at the scan, and only the blocks in the range are decoded.
+    Places beyond the last id give nothing.
+    """
+    if not 0 <= start <= stop:
+        raise InputError(f"{start} to {stop} is no range of ids")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows, ids, counts in _decoded(batches):
+            low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
+            kept = ids[ranges(offsets_of(counts)[:-1] + low % BLOCK_IDS, high - low)]
+            yield {
+                "doc_id": rows["doc_id"],
+                "start": rows["start"].to_numpy() + low,
+                "ids": list_cells(kept.astype(np.int64), high - low),
+            }
+
+    shard_of = "nvl(max(shard) FILTER (WHERE shard_start <= {}), 0)".format
+    first, last = _manifest(spark, folder).selectExpr(shard_of(start), shard_of(stop - 1)).first()
+    ends = {"low": f"greatest({start} - start, 0)", "high": f"least({stop} - start, n_tokens)"}
+    first_byte = f"8 * block_offsets[low DIV {BLOCK_IDS}]"
+    end_byte = f"nvl(8 * get(block_offsets, int((high - 1) DIV {BLOCK_IDS}) + 1), length(words))"
+    blocks = f"substr(words, {first_byte} + 1, {end_byte} - {first_byte}) AS words"
+    coded = (
+        _placed(spark, folder)
+        .where(F.col("shard").between(first, last))
+        .withColumns({name: F.expr(end) for name, end in ends.items()})
+        .where("low < high")
+        .selectExpr("doc_id", "start", *ends, blocks)
+    )
+    return map_batches(coded, unpack, "doc_id long, start long, ids array<long>")
+
+
 def ids_between(words: bytes, block_offsets: list[int], start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` (exclusive) of a stored document; decodes only their blocks."""
     coded = np.frombuffer(words, "<u8")
@@ -135,6 +167,26 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
 
 
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("shard int, shard_start long").parquet(f"{folder}/manifest")
+
+
+def _placed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents with their ``start``. The manifest has one row for each writing task."""
+    joined = _shards(spark, folder).join(F.broadcast(_manifest(spark, folder)), "shard")
+    return joined.withColumn("start", F.expr("shard_start + shard_offset"))
+
+
+def _decoded(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Small batches, each with the ids in all its ``words`` and the number of ids in each row."""
+    for batch in batches:
+        for rows in text_slices(batch["words"], _WORD_BYTES):
+            raw, sizes = flat_bytes(batch["words"][rows])
+            yield batch[rows], *simple8b.decode(raw.view("<u8"), sizes // 8)
+
+
 def _packed(ids: np.ndarray, counts: np.ndarray) -> Columns:
     blocks = -(-counts // BLOCK_IDS)
     block_lengths = np.minimum(np.repeat(counts, blocks) - ranges(0, blocks) * BLOCK_IDS, BLOCK_IDS)

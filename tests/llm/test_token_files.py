@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,15 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from stallwise.errors import InputError
 from stallwise.llm import simple8b, tokenizing
 from stallwise.llm.arrays import offsets_of
 from stallwise.llm.queries import standard_tokenizer
-from stallwise.llm.token_files import ids_between, read_tokens, write_tokens
+from stallwise.llm.token_files import ids_between, read_token_range, read_tokens, write_tokens
 from tests.llm.corpora import corpus, odd_rows, prose
 
+by_start = attrgetter("start")
+
 
 def greedy_words(ids):
     """The format, written one value at a time."""
@@ -89,3 +93,18 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path):
     for start, stop in [(0, 1), (255, 257), (1000, 5000), (512, 512), (70_000, 10**6)]:
         part = ids_between(stored.words, stored.block_offsets, start, stop)
         assert part.tolist() == dict(expected)[9008][start:stop]
+
+    stream = [(row.doc_id, token) for row in found for token in row.ids]
+    long = next(row.start for row in found if row.doc_id == 9008)
+    edges = [(0, 10**12), (700, long + 256), (long + 255, long + 513), (9, 9), (10**9, 10**10)]
+    for start, stop in edges:
+        parts = sorted(read_token_range(spark, str(tmp_path), start, stop).collect(), key=by_start)
+        assert [(row.doc_id, token) for row in parts for token in row.ids] == stream[start:stop]
+        assert all(stream[row.start] == (row.doc_id, row.ids[0]) for row in parts)
+
+
+def test_an_empty_folder_has_no_ids_and_a_reversed_range_is_refused(spark, tmp_path):
+    write_tokens(corpus(spark, []), str(tmp_path), standard_tokenizer())
+    assert read_token_range(spark, str(tmp_path), 0, 100).isEmpty()
+    with pytest.raises(InputError):
+        read_token_range(spark, str(tmp_path), 5, 4)
