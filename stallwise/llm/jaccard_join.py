@@ -128,11 +128,7 @@ class JaccardJoin:
 
         Unlike :meth:`components`, this grows with the square of a group of near copies.
         """
-        sets = self._sets.withColumn("label", F.col("set_id"))
-        met = self._meet(sets, _outsider_visits(self._entries(sets)), inner=True, merging=False)
-        # Through two signatures, each of two sets may visit the other's cell.
-        ends = ["least(set_id, other_id) AS set_id", "greatest(set_id, other_id) AS other_id"]
-        links = met.selectExpr(*ends, "n_common", "n_either").distinct()
+        links = self._links()
         for end in ("set_id", "other_id"):
             ids = self._classes.selectExpr(f"set_id AS {end}", f"class_id AS {end}_class")
             links = links.join(ids, end)
@@ -142,6 +138,31 @@ class JaccardJoin:
             "n_common / n_either AS jaccard",
         )
 
+    def link_counts(self) -> DataFrame:
+        """For each row: ``doc_id``, ``text_hash``, ``class_id`` and ``n_links``.
+
+        ``n_links`` counts the other rows that it is linked with directly, its copies included.
+        Copies are counted by their number, but different sets are compared as for :meth:`pairs`.
+        """
+        ends = "stack(2, set_id, other_id, other_id, set_id) AS (set_id, other_id)"
+        copies = self._classes.selectExpr("set_id AS other_id", "n_copies")
+        weighed = lookup(settled(self._links().selectExpr(ends)), copies, "other_id", ["set_id"])
+        partners = weighed.groupBy("set_id").agg(F.expr("sum(n_copies) AS n_partners"))
+        classes = self._classes.join(partners, "set_id", "left").selectExpr(
+            "digest", "class_id", "n_copies - 1 + nvl(n_partners, 0) AS n_links"
+        )
+        members = lookup(self._slim("prefix > 0"), classes, "digest", ["row"], "inner")
+        alone = self._slim("prefix = 0").selectExpr(*DOCUMENT_KEY, "doc_id", "0L")
+        return members.select(*DOCUMENT_KEY, "class_id", "n_links").union(alone)
+
+    def _links(self) -> DataFrame:
+        """Every link between two different sets, once."""
+        sets = self._sets.withColumn("label", F.col("set_id"))
+        met = self._meet(sets, _outsider_visits(self._entries(sets)), inner=True, merging=False)
+        # Through two signatures, each of two sets may visit the other's cell.
+        ends = ["least(set_id, other_id) AS set_id", "greatest(set_id, other_id) AS other_id"]
+        return met.selectExpr(*ends, "n_common", "n_either").distinct()
+
     def _slim(self, condition: str) -> DataFrame:
         return self._documents.where(condition).select(*DOCUMENT_KEY, "row", "size", "digest")
 

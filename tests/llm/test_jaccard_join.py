@@ -102,3 +102,16 @@ def test_pairs_list_every_link_between_different_sets_once(spark):
     assert_same_rows(
         JaccardJoin(corpus(spark, rows), boundary=20, cell_shingles=700).pairs(), expected
     )
+
+
+def test_link_counts_equal_those_of_all_pairs(spark):
+    words = prose(1, 160).split()
+    rows = [*((n, " ".join(words[n % 25 * 2 :][:100])) for n in range(60)), *odd_rows()]
+    sets = [shingles(text, 5) for _, text in rows]
+    expected = [
+        (doc_id, sum(is_similar(own, other, 80) for other in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    counted = JaccardJoin(corpus(spark, rows), cell_shingles=1000).link_counts()
+    assert_same_rows(counted.select("doc_id", "n_links"), expected)
+    assert JaccardJoin(corpus(spark, [])).link_counts().isEmpty()
