@@ -23,12 +23,16 @@ from stallwise.workspace import checkpoint
 # What people write for "no value".
 NULL_WORDS = ("NULL", "null", "N/A", "n/a", "NA", "na")
 
+# Padded rows can be far larger than their file, so only about this many cells are built at a time.
+CELLS_PER_PIECE = 20_000
+
 
 def upload_tables(
     files: DataFrame, retry_separators: bool = False, null_words: Sequence[str] = NULL_WORDS
 ) -> DataFrame:
-    """Per file: its ``problem``, or its ``column_names`` and cleaned ``rows``.
+    """Per file its ``problem``, or per piece of it the ``column_names`` and cleaned ``rows``.
 
+    ``rows_before`` counts the rows in the file's earlier pieces.
     Rows are padded or cut to the header's width, and those without any value are dropped.
     With ``retry_separators``, a file that its detected separator splits badly gets another.
     """
@@ -45,19 +49,24 @@ def upload_tables(
         F.when(is_workbook, empty_to_null(header)).otherwise(header)
     )
     headed = with_computed(split, column_names=F.transform(header_cells, _column_name))
-    rows = F.transform(delimited.body_records(), lambda record: _clean_row(record, null_words))
-    tables = with_computed(headed, rows=F.filter(rows, lambda row: F.exists(row, F.isnotnull)))
+    kept = F.filter(delimited.body_records(), lambda record: _has_value(record, null_words))
     problem = """
         CASE WHEN length(file_bytes) = 0 THEN 'empty file'
              WHEN text IS NULL THEN coalesce(book.problem, 'unsupported file type')
              WHEN column_names IS NULL THEN 'no header row'
-             WHEN size(rows) = 0 THEN 'no data rows' END AS problem"""
-    return tables.selectExpr(*FILE_KEY, problem, "column_names", "rows")
+             WHEN size(kept) = 0 THEN 'no data rows' END AS problem"""
+    length = f"int(ceil({CELLS_PER_PIECE} / greatest(array_size(column_names), 1)))"
+    cut = f"""inline_outer(transform(
+        sequence(0, greatest(array_size(kept) - 1, 0), {length}),
+        n -> struct(n AS rows_before, slice(kept, n + 1, {length}) AS piece)))"""
+    pieces = with_computed(headed, kept=kept).selectExpr("*", problem).selectExpr("*", cut)
+    rows = F.transform("piece", lambda record: _clean_row(record, null_words))
+    return pieces.select(*FILE_KEY, "problem", "column_names", "rows_before", rows.alias("rows"))
 
 
 def cells_of(tables: DataFrame) -> DataFrame:
     """One row per cell of :func:`upload_tables`, nulls included."""
-    cells = unnest(unnest(tables, "rows", "row_no", "row"), "row", "col_no", "cell_text")
+    cells = unnest(_numbered_rows(tables), "row", "col_no", "cell_text")
     name = "column_names[col_no - 1] AS column_name"
     return cells.selectExpr(*FILE_KEY, "row_no", "col_no", name, "cell_text")
 
@@ -67,7 +76,7 @@ def named_columns(tables: DataFrame, names: list[str]) -> DataFrame:
     places = F.transform(F.lit(names), lambda name: F.array_position("column_names", name))
     fitting = with_computed(tables, places=places).where("NOT array_contains(places, 0)")
     cells = [F.expr(f"row[int(places[{n}]) - 1]").alias(name) for n, name in enumerate(names)]
-    return unnest(fitting, "rows", "row_no", "row").select(*FILE_KEY, "row_no", *cells)
+    return _numbered_rows(fitting).select(*FILE_KEY, "row_no", *cells)
 
 
 def ingest_uploads(
@@ -169,6 +178,16 @@ def _column_name(cell: Column, place: Column) -> Column:
     return F.coalesce(empty_to_null(trimmed(cell)), F.concat(F.lit("Column_"), place))
 
 
+def _numbered_rows(tables: DataFrame) -> DataFrame:
+    rows = unnest(tables, "rows", "row_no", "row")
+    return rows.withColumn("row_no", F.expr("rows_before + row_no"))
+
+
+def _has_value(record: Column, null_words: Sequence[str]) -> Column:
+    under_header = F.slice(formats.record_cells(record), 1, F.array_size("column_names"))
+    return F.exists(under_header, lambda cell: ~F.ltrim(cell).isin("", *null_words))
+
+
 def _clean_row(record: Column, null_words: Sequence[str]) -> Column:
     width = F.array_size("column_names")
     padded = F.concat(formats.record_cells(record), F.array_repeat(F.lit(""), width))

@@ -99,3 +99,15 @@ def test_a_registered_upload_pivots_like_a_stored_table(spark, price_list):
     data = SellerData(spark)
     data.register("my list", cells.upload_frame(price_list, 1))
     assert rows_of(run_pivot(data, "my list", PivotSpec(metrics=[Metric("qty")]))) == [(0, 5.5)]
+
+
+@pytest.mark.parametrize(("cells_per_piece", "pieces"), [(1, 7), (6, 3), (14, 1)])
+def test_rows_are_numbered_through_a_file_however_it_is_cut(
+    table, monkeypatch, cells_per_piece, pieces
+):
+    monkeypatch.setattr(cells, "CELLS_PER_PIECE", cells_per_piece)
+    text = "a,b\n" + "".join(f"{n}\nNA, ,beyond the header\n" for n in range(1, 8))
+    tables = cells.upload_tables(table("export_files", upload("long.csv", text.encode())))
+    assert tables.count() == pieces
+    found = cells.named_columns(tables, ["a", "b"]).select("row_no", "a", "b")
+    assert_same_rows(found, [(n, str(n), None) for n in range(1, 8)])
