@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. None of them changes a result."""
+"""A Spark session with the settings that suit these jobs. They serve speed; no job needs them."""
 
 from __future__ import annotations
 
@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # One daily close generates several hundred classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # ICU's case tables take seconds to build in every JVM, while all its tasks wait. Java's own
+    # lack the newest Unicode letters and follow the JVM's language, so switch this back on where
+    # that is Turkish, Azeri or Lithuanian.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
