@@ -48,11 +48,6 @@ def lines(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?!\z)([^\r\n]*+){_LINE_END}"), 1)
 
 
-def first_record(text: ColumnOrName, separator: Column) -> Column:
-    """The first record with its line end; null if a quote in it is broken or stays open."""
-    return F.regexp_substr(text, _with_separator(rf"\A{_RECORD}{_LINE_END}", separator))
-
-
 def is_well_quoted(text: ColumnOrName, separator: Column) -> Column:
     """Whether every opening quote closes, with nothing after it in its cell."""
     return F.rlike(text, _with_separator(rf'\A(?:[^"]++|{_LEGAL_QUOTES})*+\z', separator))

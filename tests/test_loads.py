@@ -13,7 +13,7 @@ from stallwise.operators.filters import Exclusion
 from stallwise.plans.ads import campaigns, product_reports, totals
 from stallwise.plans.sheets import records
 from stallwise.plans.stock.feeds import load_stock_pages
-from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA
+from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA, parsed
 from stallwise.sources.tables import read_table
 from tests.comparing import assert_same_rows, lines_in, rows_of
 
@@ -98,6 +98,12 @@ def test_a_repeated_key_is_valid_and_text_after_the_value_is_not(table, tmp_path
     assert failures(stored) == dict.fromkeys([2, 3, 4, 6], "not valid JSON")
 
 
+def test_an_answer_beyond_the_size_of_a_variant_is_listed_as_too_large(spark):
+    entries = """repeat('"' || repeat('a', 1000) || '",', int(id))"""
+    huge = spark.range(135_000, 135_001, 1, 1).selectExpr(f"'[' || {entries} || '0]' AS body")
+    assert rows_of(parsed(huge).select("reason")) == [("too large to be parsed",)]
+
+
 def test_a_backfill_stops_at_a_failure_and_resumes_without_counting_twice(table, tmp_path):
     report = {"rows": [{"SKU": "1", "Views": 1}, {"SKU": "1", "Views": 2}]}
     fetched = [answer("product_report", report, day) for day in DAYS[:3]]
