@@ -75,7 +75,7 @@ def cluster_vectors(
     large that a squared distance could pass 63 bits are refused.
     """
     if not 0 < clusters <= MOST_CLUSTERS or not 0 < clusters * dimensions <= MOST_CENTROID_CELLS:
-        raise InputError(f"use 1 to {MOST_CLUSTERS} centroids of {MOST_CENTROID_CELLS} cells in all")
+        raise InputError(f"use 1 to {MOST_CLUSTERS} centroids, {MOST_CENTROID_CELLS} cells in all")
     spark = embeddings.sparkSession
     usable = _usable(embeddings, dimensions)
     centroids = _seeds(usable, clusters, dimensions, scale, seed)
@@ -160,7 +160,8 @@ def _totals(state: DataFrame, centroids: np.ndarray) -> _Totals:
     clusters, dimensions = centroids.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums, farthest = np.zeros((clusters, dimensions + 2), np.int64), np.zeros(clusters, np.int64)
+        sums = np.zeros((clusters, dimensions + 2), np.int64)
+        farthest = np.zeros(clusters, np.int64)
         for rows in batches:
             cluster, distance = rows["cluster"].to_numpy(), rows["distance"].to_numpy()
             terms = [_unpacked(rows["point"]), np.ones_like(distance), distance]

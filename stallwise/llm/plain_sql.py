@@ -1,4 +1,4 @@
-"""Three of the ready-made queries stated a second time, for DuckDB, to check results without Spark.
+"""Five of the ready-made queries stated a second time, for DuckDB, to check results without Spark.
 
 They expect each table as a view of its own name, and documents with distinct ids.
 """
@@ -75,3 +75,69 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, coalesce(lowest, doc_i
     component_size, doc_id = component_id AS is_first
 FROM sets JOIN components USING (doc_id) LEFT JOIN classes USING (doc_id)
 """
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')),
+            '[^\x20\x09]+') AS words
+    FROM documents),
+starts AS (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM pieces),
+counts AS (
+    SELECT lang, words[place:place + size - 1] AS words, count(*) AS f
+    FROM starts, range(1, 6) sizes(size) WHERE place + size - 1 <= len(starts.words) GROUP BY ALL),
+totals AS (SELECT lang, sum(len(words)) AS n FROM pieces GROUP BY lang),
+candidates AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1 AND f >= 100),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND longer.f >= c.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+weakest AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, rest.f AS r, n::BIGINT AS n,
+        (1000 * c.f::HUGEINT * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
+
+_ASSIGNED = """
+assigned_{0} AS (
+    SELECT vec_id, point, cluster, centroid,
+        list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(point, centroid)]) AS distance
+    FROM points, centroids_{0}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+_MOVED = """
+means_{0} AS (
+    SELECT cluster, place, floor(sum(point[place]) / count(*))::BIGINT AS mean
+    FROM assigned_{0}, range(1, 65) places(place) GROUP BY ALL),
+centroids_{1} AS (
+    SELECT cluster, coalesce(
+        (SELECT list(mean ORDER BY place) FROM means_{0} m WHERE m.cluster = c.cluster), centroid)
+        AS centroid
+    FROM centroids_{0} c)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster,
+        point AS centroid
+    FROM points QUALIFY cluster < 16),
+{"".join(f"{_ASSIGNED.format(n)}, {_MOVED.format(n, n + 1)}," for n in range(3))}
+{_ASSIGNED.format(3)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""

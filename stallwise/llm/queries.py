@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
+from stallwise.llm import quality
+from stallwise.llm.clustering import cluster_vectors
+from stallwise.llm.collocations import mine_collocations
 from stallwise.llm.decontamination import contamination, find_passages
 from stallwise.llm.jaccard_join import JaccardJoin
 from stallwise.llm.language_model import score_texts
@@ -25,6 +28,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Which fold, of how many, is not learned from.
 HELD_OUT_TEXTS = (2, 7)
 HELD_OUT_LABELS = (1, 3)
+HELD_OUT_QUALITY = (2, 4)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +138,37 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "words",
         "neighbours",
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times."""
+    return mine_collocations(documents(spark, folder)).selectExpr(
+        "lang", "rank", "phrase", "occurrences AS a", "`left` AS l", "`right` AS r", "n", "score"
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every embedding into one of 16 clusters, with each cluster's inertia and digest."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    centroids = found.centroids.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        f"{found.inertia}L AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    return found.members.join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", *centroids.drop("cluster").columns
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by its nearest examples among three quarters of the labelled ones."""
+    docs = documents(spark, folder)
+    labels = table(spark, folder, "labels").where(~in_fold(*HELD_OUT_QUALITY))
+    return quality.score_quality(docs, quality.fit_quality(docs, labels)).select(
+        "doc_id",
+        in_fold(*HELD_OUT_QUALITY).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+        "neighbours",
+    )

@@ -1,4 +1,4 @@
-"""Bounded centroid clustering against plain rounds that compare every vector with every centroid."""
+"""Bounded centroid clustering against plain rounds that scan every vector."""
 
 from __future__ import annotations
 
@@ -53,7 +53,8 @@ def test_no_centroid_comes_closer_to_a_sphere_than_its_bound(dimensions):
     bounds = approach_bounds(before, after, radii)
 
     ways = chance.normal(size=(30, 2000, 1, dimensions))
-    ways *= chance.choice([1, 1, 0.7, 0.2], (30, 2000, 1, 1)) / np.linalg.norm(ways, axis=3)[..., None]
+    ways /= np.linalg.norm(ways, axis=3, keepdims=True)
+    ways *= chance.choice([1, 1, 0.7, 0.2], (30, 2000, 1, 1))
     points = before[:, None, None] + ways * radii[:, None, None, None]
     gains = np.linalg.norm(points - before, axis=3) - np.linalg.norm(points - after, axis=3)
     others = ~np.eye(30, dtype=bool)

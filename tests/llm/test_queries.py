@@ -12,12 +12,18 @@ from tests.test_lost_executors import losing_shuffle_output
 
 @pytest.mark.parametrize(
     "query",
-    [queries.repeated_line_removal, queries.benchmark_overlap, queries.near_duplicate_groups],
+    [
+        queries.repeated_line_removal,
+        queries.benchmark_overlap,
+        queries.near_duplicate_groups,
+        queries.top_collocations,
+        queries.embedding_clusters,
+    ],
 )
 def test_query_equals_its_statement(spark, samples, query):
     folder = str(samples / "sf0.01")
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(getattr(plain_sql, query.__name__.upper()))
         with losing_shuffle_output(spark):
