@@ -6,9 +6,10 @@ the difference between an absent key (SQL null) and one that holds ``null``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions import ColumnOrName
@@ -20,6 +21,27 @@ from stallwise.functions.text import empty_to_null
 _JSON_TYPES = """map(
     'STRI', 'string', 'ARRA', 'array', 'OBJE', 'object', 'BOOL', 'boolean', 'VOID', 'null')"""
 
+# A text that no document can know.
+END_MARK = uuid.uuid4().hex
+
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def whole_json(text: ColumnOrName) -> Column:
+    """The text as a variant if all of it is one JSON value, else null.
+
+    Spark's parser stops after the first value. So the text is parsed as the first element of a
+    list, and is whole only if a mark follows as the second. Of a repeated key the last value
+    counts, which is a setting of the session and is switched on here.
+    """
+    SparkSession.active().conf.set(_REPEATED_KEYS, "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+    def first_if_marked(both: Column) -> Column:
+        return F.when(F.get(both, 1).try_cast("string") == END_MARK, both[0])
+
+    return F.transform(F.array(listed.try_cast("array<variant>")), first_if_marked)[0]
+
 
 def json_at(value: ColumnOrName, path: str = "", as_type: str = "variant") -> Column:
     """The value under a dotted path of keys; null if it is absent or of another type."""

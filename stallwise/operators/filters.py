@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import json
-import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallwise.errors import InputError, MissingColumns
+from stallwise.functions.json_values import whole_json
 from stallwise.functions.numbers import leading_number
 from stallwise.functions.text import matches
 from stallwise.operators.columns import numeric_value, quoted, text_value
-
-COMPARISONS = {"$gt": operator.gt, "$gte": operator.ge, "$lt": operator.lt, "$lte": operator.le}
-
-# Pattern options and the inline flags that they stand for; case is folded beyond ASCII.
-PATTERN_FLAGS = {"i": "(?iu)", "m": "(?m)", "s": "(?s)", "x": "(?x)"}
+from stallwise.operators.conditions import (
+    COMPARISONS,
+    all_of,
+    any_of,
+    combined,
+    or_false,
+    pattern_of,
+)
+from stallwise.operators.nested_filters import LIST_OPERATORS, path_condition
 
 
 def json_settings(settings: Mapping[str, Any] | str | None, what: str) -> Mapping[str, Any]:
@@ -39,51 +41,63 @@ def json_settings(settings: Mapping[str, Any] | str | None, what: str) -> Mappin
 def document_filter(spec: Mapping[str, Any] | str, schema: T.StructType) -> Column:
     """The condition that a filter such as ``{"views": {"$gte": 100}}`` describes. Never null.
 
-    All keys of an object must hold. ``$and`` and ``$or`` take lists of filters. A field takes a
-    value, or any of ``$eq $ne $in $nin $gt $gte $lt $lte $exists $regex`` (with ``$options``).
-    Order is that of leading numbers, even if the bound is quoted. A number equals the cell's
-    leading number and text its text; a list cell equals any of its elements. An unknown operator
-    matches nothing. An unknown field or an invalid pattern is refused.
+    All keys of an object must hold. ``$and``, ``$or`` and ``$nor`` take lists of filters. A field
+    takes a value, or any of ``$eq $ne $in $nin $gt $gte $lt $lte $exists $not $regex`` (with
+    ``$options``). Order is that of leading numbers, even if the bound is quoted. A number equals
+    the cell's leading number and text its text; a list cell equals any of its elements.
+
+    A dotted key such as ``extra.Bid`` reaches into a nested column, or into the JSON object in a
+    text cell. Such paths, and ``$all``, ``$size`` and ``$elemMatch``, follow the rules of
+    :mod:`~stallwise.operators.nested_filters`. An unknown operator matches nothing. An unknown
+    field or an invalid pattern is refused.
     """
 
-    def clause(key: str, operand: Any) -> Column:
-        if key in ("$and", "$or") and isinstance(operand, list):
-            combine = _all_of if key == "$and" else _any_of
-            return combine(document_filter(part, schema) for part in operand)
-        if key.startswith("$"):
-            return F.lit(False)
-        if key not in schema.names:
+    def on_field(key: str, operand: Any) -> Column:
+        if key in schema.names:
+            return _passes(
+                schema[key], operand if isinstance(operand, Mapping) else {"$eq": operand}
+            )
+        holders = [name for name in schema.names if key.startswith(f"{name}.")]
+        if not holders:
             raise MissingColumns("the filtered source", [key])
-        tests = operand if isinstance(operand, Mapping) else {"$eq": operand}
-        return _all_of(_test(schema[key], name, tests) for name in tests if name != "$options")
+        name = max(holders, key=len)
+        return path_condition(_as_document(schema[name]), key[len(name) + 1 :].split("."), operand)
+
+    return combined(json_settings(spec, "the filter"), on_field)
 
-    return _all_of(clause(*entry) for entry in json_settings(spec, "the filter").items())
+
+def _passes(field: T.StructField, tests: Mapping[str, Any]) -> Column:
+    return all_of(_test(field, name, tests) for name in tests if name != "$options")
 
 
 def _test(field: T.StructField, name: str, tests: Mapping[str, Any]) -> Column:
     target = tests[name]
     if name in ("$eq", "$ne") or (name in ("$in", "$nin") and isinstance(target, list)):
         values = [target] if name in ("$eq", "$ne") else target
-        found = _any_of(_equals(field, value) for value in values)
+        found = any_of(_equals(field, value) for value in values)
         return found if name in ("$eq", "$in") else ~found
     if name in COMPARISONS and isinstance(target, str | int | float):
         bound = leading_number(F.lit(str(target)))
-        return _or_false(COMPARISONS[name](numeric_value(field), bound))
+        return or_false(COMPARISONS[name](numeric_value(field), bound))
     if name == "$exists":
         return F.isnotnull(quoted(field.name)) == bool(target)
     if name == "$regex":
-        flags = "".join(PATTERN_FLAGS.get(option, "") for option in str(tests.get("$options", "")))
-        return matches(text_value(field), _valid_pattern(f"{flags}{target}"))
+        return matches(text_value(field), pattern_of(tests))
+    if name == "$not" and isinstance(target, Mapping):
+        return ~_passes(field, target)
+    if name in LIST_OPERATORS:
+        return path_condition(_as_document(field), [], {name: target})
     return F.lit(False)
 
 
-def _valid_pattern(pattern: str) -> str:
-    """Spark would only notice a bad pattern once a job runs, and fail all that share the job."""
-    try:
-        SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern)
-    except IllegalArgumentException as error:
-        raise InputError(f"invalid pattern {pattern!r}") from error
-    return pattern
+def _as_document(field: T.StructField) -> Column:
+    """A cell as a variant. Text that is not one JSON object holds nothing."""
+    cell = F.col(quoted(field.name))
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+        return F.to_variant_object(cell)
+    if isinstance(field.dataType, T.StringType):
+        return F.when(matches(cell, r"\A\s*\{"), whole_json(cell))
+    return cell.cast("variant")
 
 
 def _equals(field: T.StructField, value: Any) -> Column:
@@ -92,24 +106,12 @@ def _equals(field: T.StructField, value: Any) -> Column:
         return F.isnull(cell)
     text = value if isinstance(value, str) else json.dumps(value)
     if isinstance(field.dataType, T.ArrayType):
-        return _or_false(F.array_contains(cell.cast("array<string>"), text))
+        return or_false(F.array_contains(cell.cast("array<string>"), text))
     if isinstance(value, int | float) and not isinstance(value, bool):
         return F.isnotnull(cell) & (numeric_value(field) == leading_number(F.lit(text)))
     return F.equal_null(text_value(field), F.lit(text))
 
 
-def _or_false(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
-
-
-def _all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, list(conditions) or [F.lit(True)])
-
-
-def _any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
-
-
 @dataclass(frozen=True)
 class Exclusion:
     """Rows to leave out: those in which ``field``, or one of its aliases, holds a listed value.
@@ -127,7 +129,7 @@ class Exclusion:
         fields = [schema[name] for name in (self.field, *self.aliases) if name in schema.names]
         if not fields:
             raise MissingColumns("the source of the exclusion", [self.field])
-        return _or_false(_any_of(map(self._holds_value, fields)))
+        return or_false(any_of(map(self._holds_value, fields)))
 
     def _holds_value(self, field: T.StructField) -> Column:
         cell = F.col(quoted(field.name))
