@@ -92,6 +92,10 @@ _SPELLINGS = {"===": "==", "<>": "!=", "!==": "!=", "&&": " and ", "||": " or "}
 _SPELLINGS |= {"AND": "and", "OR": "or", "NOT": "not", "if": "IF"}
 _TOKEN = re.compile(r"""\"[^"]*"|'[^']*'|[<>=!]+|&&|\|\||\w+""")
 
+# Some operations name an operand more than once, so an expression multiplies with each level.
+# A deeper formula is worked off in steps of so many levels, each of which is computed once.
+_LEVELS_PER_STEP = 4
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -112,7 +116,21 @@ class Formula:
 
     def column(self, values: Mapping[str, Column], fallback: float | None = 0.0) -> Column:
         """The formula over the fields' ``values``, or ``fallback`` where that is not finite."""
-        return finite_or(_column_of(self._tree(), values), fallback)
+        steps = _steps(self._tree())
+        if len(steps) == 1:
+            return finite_or(_column_of(steps[0], values), fallback)
+
+        def with_next(done: Column, number: Column) -> Column:
+            known = {**values, **{n: done[n] for n in range(len(steps) - 1)}}
+            results = [F.when(number == n, _column_of(step, known)) for n, step in enumerate(steps)]
+            return F.array_append(done, F.coalesce(*results).cast("double"))
+
+        return F.aggregate(
+            F.sequence(F.lit(0), F.lit(len(steps) - 1)),
+            F.array().cast("array<double>"),
+            with_next,
+            lambda done: finite_or(done[len(steps) - 1], fallback),
+        )
 
     def _tree(self) -> ast.expr:
         text = self.text.replace("`", '"').replace("\n", " ").strip()
@@ -140,7 +158,27 @@ def _fields_of(node: ast.expr) -> list[str]:
     raise ValueError(f"{ast.unparse(node)} is not allowed")
 
 
-def _column_of(node: ast.expr, values: Mapping[str, Column]) -> Column:
+def _steps(tree: ast.expr) -> list[ast.expr]:
+    """Shallow trees in the order of evaluation, in which a step's number stands for its result."""
+    steps: list[ast.expr] = []
+
+    class Cutter(ast.NodeTransformer):
+        def visit(self, node: ast.AST) -> ast.AST:
+            if _levels(self.generic_visit(node)) < _LEVELS_PER_STEP and node is not tree:
+                return node
+            steps.append(node)
+            return ast.Name(id=len(steps) - 1)
+
+    Cutter().visit(tree)
+    return steps
+
+
+def _levels(node: ast.AST) -> int:
+    operands = [child for child in ast.iter_child_nodes(node) if isinstance(child, ast.expr)]
+    return max((_levels(operand) + 1 for operand in operands), default=0)
+
+
+def _column_of(node: ast.expr, values: Mapping[str | int, Column]) -> Column:
     match node:
         case ast.Name(id=name) | ast.Constant(value=str(name)):
             return values[name]
