@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,16 @@ def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> Data
     return frame
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A column for each name: itself or, if that is taken in any case, ``name_2`` and so on."""
+    used, columns = {name.lower() for name in taken}, {}
+    for name in dict.fromkeys(names):
+        numbered = (name if n == 1 else f"{name}_{n}" for n in count(1))
+        columns[name] = next(one for one in numbered if one.lower() not in used)
+        used.add(columns[name].lower())
+    return columns
+
+
 def named(**columns: Column) -> list[Column]:
     """The columns, each under its keyword."""
     return [column.alias(name) for name, column in columns.items()]

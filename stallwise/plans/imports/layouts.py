@@ -70,6 +70,15 @@ class ExportLayout:
         found = F.concat(*[F.transform(F.expr(f"array({listed})"), search) for search in searches])
         return F.get(F.array_remove(found, 0), 0).cast("int")
 
+    def unused(self, header: Column) -> Column:
+        """Those of a file's headers that serve none of the layout's columns, each once."""
+
+        def others(comparable: Column) -> Column:
+            places = [self.position(name, comparable) for name in self.aliases]
+            return F.array_except(header, F.array(*[F.get(header, at - 1) for at in places]))
+
+        return F.transform(F.array(self.comparable(header)), others)[0]
+
 
 # The headers that order exports have used, best first.
 ORDERS = ExportLayout(

@@ -2,21 +2,26 @@
 
 Exports overlap each other and what is stored. A row is added only if the table lacks its hash,
 so an import can be repeated, or started again after a stop, at any time.
+
+A header that serves none of the layout's columns becomes a text column of the table, under its own
+name. It is null in the rows of files that lack it, whether they came earlier or come later.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.functions import ColumnOrName
 from stallwise.functions.dates import day_of
 from stallwise.operators.columns import require_columns
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.operators.dedup import first_per_key
+from stallwise.operators.evolution import evolved_columns, names_in, without_added
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS, SEPARATOR, ExportLayout
 from stallwise.plans.imports.parsing import AS_FILED, ROW_HASH, export_rows, inbox_rows
 from stallwise.sinks.exports import export_csv
@@ -24,7 +29,7 @@ from stallwise.sinks.tables import BY_DAY, PERIOD, AppendTable, InsertCounts
 from stallwise.sources.files import FILE_KEY, REJECTED, Inbox
 from stallwise.workspace import checkpoint
 
-# Each file is parsed by one task when it is read again.
+# A file with line breaks in its cells is parsed by one task when it is read again.
 ROWS_PER_EXPORT_FILE = 25_000
 
 log = logging.getLogger(__name__)
@@ -51,7 +56,7 @@ def as_stored(rows: DataFrame, layout: ExportLayout) -> DataFrame:
     require_columns(rows, columns, f"the stored {layout.kind}")
     no_file = {"file_id": "bigint", **dict.fromkeys(AS_FILED, "array<string>")}
     added = {name: F.lit(None).cast(kind) for name, kind in no_file.items()} | _typed_days(layout)
-    completed = rows.withColumns({**added, ROW_HASH: layout.row_hash()})
+    completed = without_added(rows).withColumns({**added, ROW_HASH: layout.row_hash()})
     return completed.select(layout.id_column, *_stored_columns(layout))
 
 
@@ -63,6 +68,26 @@ def adopt_rows(rows: DataFrame, target: str, layout: ExportLayout) -> AppendTabl
     return table
 
 
+def insert_stored(
+    table: AppendTable,
+    rows: DataFrame,
+    layout: ExportLayout,
+    periods: Collection[str] | None = None,
+) -> InsertCounts:
+    """Add those rows of :func:`as_stored` whose hash the table lacks; the lowest id wins.
+
+    The rows are read several times. Pass their ``periods`` if they are known already.
+    """
+    return table.insert_if_absent(
+        rows,
+        ROW_HASH,
+        order=[layout.id_column],
+        columns=_with_added(table, rows.columns),
+        periods=periods_to_check(table, rows, layout) if periods is None else periods,
+        screen=True,
+    )
+
+
 def import_orders(
     spark: SparkSession, source: str, target: str, days: DaySelection = ALL_DAYS
 ) -> Imported:
@@ -118,14 +143,16 @@ def _insert(parsed: DataFrame, target: str, layout: ExportLayout, days: DaySelec
     rejected = rows.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
     added = {"loaded_at": F.localtimestamp(), **_typed_days(layout)}
     offered = rows.where("row_no IS NOT NULL").withColumns(added)
+    unused = names_in(offered.select("headers").distinct(), layout.unused(F.col("headers")))
     counts = table.insert_if_absent(
         offered,
         ROW_HASH,
         order=[*FILE_KEY, "row_no"],
-        columns=_stored_columns(layout),
+        columns=_with_added(table, _stored_columns(layout), unused, [layout.id_column]),
         serial=layout.id_column,
         periods=periods_to_check(table, offered, layout, days),
         notes={REJECTED: rejected},
+        screen=True,
     )
     log.info("%s: %s", target, counts)
     return Imported(table, counts, rejected, rows)
@@ -175,6 +202,18 @@ def compact_orders(order_lines: DataFrame, target: str) -> DataFrame:
     return table.read(like=kept)
 
 
+def _with_added(
+    table: AppendTable, fixed: Sequence[str], headers: Sequence[str] = (), taken: Sequence[str] = ()
+) -> list[ColumnOrName]:
+    """The columns to store: the fixed ones, those of earlier and new headers, and the hash last."""
+
+    def cell(header: str) -> Column:
+        return F.get("cells", F.array_position("headers", header).cast("int") - 1)
+
+    added = evolved_columns(table.schema(), headers, [*fixed, *taken], cell)
+    return [*(name for name in fixed if name != ROW_HASH), *added, ROW_HASH]
+
+
 def _typed_days(layout: ExportLayout) -> dict[str, Column]:
     return {name: day_of(cell) for name, cell in layout.typed_days.items()}
 

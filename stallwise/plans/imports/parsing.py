@@ -1,22 +1,23 @@
 """Export files as rows of text cells under the stored tables' column names.
 
-Delimited files in a folder are read with Spark's CSV reader, whatever their size. Workbooks, and
-files that are held as cells of a table, are out of its reach and are split by expressions.
+Large delimited files in a folder are read with Spark's CSV reader. Small ones, workbooks and files
+that are held as cells of a table are split by expressions, any number of headers in one scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of
-from stallwise.functions.text import empty_to_null, or_empty
+from stallwise.functions.text import empty_to_null
 from stallwise.operators.columns import named, with_computed
 from stallwise.operators.days import ALL_DAYS, DaySelection
+from stallwise.operators.joins import short_lookup
 from stallwise.plans.imports.layouts import SEPARATOR, ExportLayout
 from stallwise.sources import csv_files, delimited
 from stallwise.sources.decoding import workbook_text
-from stallwise.sources.files import EMPTY, FILE_KEY, Inbox, has_ending
+from stallwise.sources.files import EMPTY, FILE_KEY, Inbox, has_ending, is_among, name_ends_in
 from stallwise.workspace import checkpoint
 
 ROW_HASH = "row_md5"
@@ -24,48 +25,44 @@ ROW_HASH = "row_md5"
 # All headers of a row's file, known or not, and the row's cell under each; empty ones are null.
 AS_FILED = ("headers", "cells")
 
-_IS_WORKBOOK = "_metadata.file_name ILIKE '%.xlsx'"
+_FILE = (*FILE_KEY, "received_at")
 
 
 def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL_DAYS) -> DataFrame:
     """Per data row: the file, ``row_no``, AS_FILED, the layout's cells and ``row_md5``.
 
-    ``row_no`` rises through a file. Empty cells and missing columns are null. A row outside
-    ``days`` is reduced to its number, so that it can still be counted. A file that has a
-    ``problem`` or no data gives a row with a null ``row_no``. Nothing is shuffled.
+    The header is the first row from ``start_row`` on that is not blank, and ``row_no`` rises
+    through a file. Empty cells and missing columns are null. A row outside ``days`` is reduced to
+    its number, so that it can still be counted. A file that has a ``problem`` or no data gives a
+    row with a null ``row_no``. Nothing is shuffled.
     """
     opened = _opened(files, layout)
     headed = with_computed(opened, file=_file_facts(F.col("header"), F.col("problem"), layout))
-    body = F.when(F.isnull("file.problem"), F.array_remove(delimited.body_records(), ""))
-    lines = headed.select(*FILE_KEY, "file", F.posexplode_outer(body).alias("row_no", "record"))
+    body = F.expr("IF(file.problem IS NULL, slice(records, 2, array_size(records)), NULL)")
+    lines = headed.select(*_FILE, "file", F.posexplode_outer(body).alias("row_no", "record"))
     cells = F.transform(delimited.cells("record", F.lit(SEPARATOR)), empty_to_null)
     return _under_layout(with_computed(lines, cells=cells), layout, days)
 
 
 def inbox_rows(inbox: Inbox, layout: ExportLayout, days: DaySelection = ALL_DAYS) -> DataFrame:
-    """The same as :func:`export_rows` for a folder. A sound file without data gives no row."""
-    is_text = f"NOT {_IS_WORKBOOK}" if layout.workbooks else "true"
-    judged = checkpoint(csv_files.judge_files(inbox, SEPARATOR, is_text))
-    sound = judged.where("problem IS NULL").withColumns(inbox.details())
-    width = sound.agg(F.max("width")).first()[0] or 1
-    read = csv_files.read_cells(inbox, SEPARATOR, width, is_text)
-
-    in_order = Window.partitionBy("uri").orderBy("place")
-    numbered = read.join(sound.select("uri", *FILE_KEY, "start_row", "width"), "uri").withColumn(
-        "row_no", F.row_number().over(in_order) - F.greatest("start_row", F.lit(1))
-    )
-    header = F.transform(F.slice("cells", 1, "width"), or_empty)
-    facts = F.when(F.col("row_no") == 0, _file_facts(header, F.lit(None), layout))
-    headed = numbered.where("row_no >= 0").withColumn("file", F.first(facts).over(in_order))
-    kept = headed.where("IF(file.problem IS NULL, row_no > 0, row_no = 0)")
-    rows = _under_layout(kept.withColumn("row_no", F.expr("nullif(row_no, 0)")), layout, days)
+    """The same as :func:`export_rows` for a folder, whose delimited files may be of any size.
 
-    unread = [inbox.described(judged.where("problem IS NOT NULL")).select(*FILE_KEY, "problem")]
-    if layout.workbooks:
-        rows = rows.union(export_rows(inbox.contents(_IS_WORKBOOK), layout, days))
-        unread.append(inbox.too_large(_IS_WORKBOOK))
-    for rejected in unread:
-        rows = rows.unionByName(rejected, allowMissingColumns=True)
+    They may be packed with gzip or bzip2. A sound file without data gives no row.
+    """
+    others, is_whole = [], "true"
+    if inbox.has_large_files():
+        is_text = f"NOT {name_ends_in('xlsx')}" if layout.workbooks else "true"
+        is_large = f"{inbox.is_large} AND {is_text}"
+        files = _surveyed(inbox, layout, is_large)
+        sound = files.where("file.problem IS NULL")
+        unusual = sound.where("line_end IS NULL").select("uri").toLocalIterator()
+        is_whole = f"NOT ({is_large}) OR {is_among(file.uri for file in unusual)}"
+        rejected = files.where("file.problem IS NOT NULL").select(*FILE_KEY, "file.problem")
+        others = [_scanned_rows(sound.where("line_end IS NOT NULL"), layout, days), rejected]
+    whole = export_rows(inbox.contents(is_whole), layout, days)
+    rows = whole.where("row_no IS NOT NULL OR problem IS NOT NULL")
+    for other in (*others, inbox.too_large(is_whole)):
+        rows = rows.unionByName(other, allowMissingColumns=True)
     return rows
 
 
@@ -92,6 +89,41 @@ def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
     )
 
 
+def _surveyed(inbox: Inbox, layout: ExportLayout, condition: str) -> DataFrame:
+    """Per large file: its ``uri``, its dialect and the facts of the ``file``."""
+    damaged = checkpoint(inbox.damaged_archives())
+    is_damaged = is_among(file.uri for file in damaged.select("uri").toLocalIterator())
+    texts = with_computed(
+        inbox.pieces(f"{condition} AND NOT {is_damaged}").withColumns(inbox.details()),
+        text=F.try_validate_utf8(F.col("file_bytes").cast("string")),
+    )
+    top = F.expr("""slice(records, 1, int(nullif(array_position(
+        transform(records, (row, n) -> n + 1 >= start_row AND row <> ''), true), 0)))""")
+    found = csv_files.survey(texts.withColumn("separator", F.lit(SEPARATOR)), [*_FILE], top)
+    flaw = F.when(~F.col("is_text"), delimited.NOT_TEXT).when(
+        ~F.col("quoting"), delimited.BROKEN_QUOTES
+    )
+    unread = damaged.withColumns(inbox.details()).select("uri", *_FILE, "problem")
+    files = found.withColumn("problem", flaw).unionByName(unread, allowMissingColumns=True)
+
+    header = delimited.cells(F.try_element_at("top", F.lit(-1)), F.lit(SEPARATOR))
+    is_read = F.expr("problem IS NULL AND line_end IS NOT NULL")
+    headed = with_computed(files, header=F.when(is_read, header))
+    facts = with_computed(headed, file=_file_facts(F.col("header"), F.col("problem"), layout))
+    judged = {
+        "file": F.col("file").withField("problem", F.expr("nvl2(header, file.problem, problem)")),
+        "encoding_name": F.lit("utf-8"),
+        "width": F.array_size("header"),
+    }
+    return checkpoint(facts.withColumns(judged).drop("top", "header", "problem"))
+
+
+def _scanned_rows(files: DataFrame, layout: ExportLayout, days: DaySelection) -> DataFrame:
+    cells = csv_files.read_cells(files).withColumnRenamed("place", "row_no")
+    headed = short_lookup(cells, files.select("uri", *_FILE, "file"), "uri", ["row_no"])
+    return _under_layout(headed, layout, days)
+
+
 def _opened(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """Per file: why it is unreadable, or its ``records``, ``header`` and comparable ``headers``."""
     text, problems, separator = delimited.utf8_text("file_bytes"), [], F.lit(SEPARATOR)
@@ -107,10 +139,12 @@ def _opened(files: DataFrame, layout: ExportLayout) -> DataFrame:
         .when(F.isnull("records"), delimited.NOT_TEXT)
         .when(~delimited.all_well_quoted("records", separator), delimited.BROKEN_QUOTES)
     )
-    header = F.when(F.isnull("problem"), delimited.cells(delimited.header_record(), separator))
+    from_header = "array_remove(slice(records, greatest(start_row, 1), array_size(records)), '')"
+    header = F.when(F.isnull("problem"), delimited.cells(F.get("records", 0), separator))
     return (
         files.withColumn("records", delimited.records(text, separator))
         .withColumn("problem", F.coalesce(*problems, flaw))
+        .withColumn("records", F.expr(from_header))
         .withColumn("header", header)
         .withColumn("headers", layout.comparable(F.col("header")))
     )
@@ -135,7 +169,7 @@ def _under_layout(rows: DataFrame, layout: ExportLayout, days: DaySelection) ->
     """Pick the layout's columns out of the ``cells``, by the facts of the row's ``file``."""
     padded = "concat(cells, array_repeat(string(NULL), size(file.headers) - size(cells)))"
     picked = rows.selectExpr(
-        *FILE_KEY,
+        *_FILE,
         "file.problem",
         "bigint(row_no) AS row_no",
         "file.headers",
@@ -145,4 +179,4 @@ def _under_layout(rows: DataFrame, layout: ExportLayout, days: DaySelection) ->
     kept = F.isnotnull("row_no") & days.keeps("day")
     content = F.when(kept, F.struct(*AS_FILED, *layout.aliases, layout.row_hash().alias(ROW_HASH)))
     dated = picked.withColumn("day", day_of(layout.day_column))
-    return with_computed(dated, content=content).select(*FILE_KEY, "problem", "row_no", "content.*")
+    return with_computed(dated, content=content).select(*_FILE, "problem", "row_no", "content.*")

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of
 from stallwise.functions.text import is_filled
+from stallwise.operators.columns import quoted
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.operators.dedup import first_per_key
+from stallwise.operators.pivot import pivot
+from stallwise.operators.pivot_spec import Metric, PivotSpec
 from stallwise.plans.imports.layouts import ORDERS, ExportLayout
 from stallwise.plans.imports.loading import Imported, imported_rows
 from stallwise.plans.imports.parsing import ROW_HASH, export_rows
+from stallwise.plans.sales.lines import units
 from stallwise.sources.files import FILE_KEY
 from stallwise.workspace import checkpoint
 
@@ -99,3 +103,23 @@ def distinct_estimates(order_lines: DataFrame) -> DataFrame:
         "hll_sketch_estimate(lines) AS distinct_lines",
         "hll_sketch_estimate(shipments) AS distinct_shipments",
     )
+
+
+def totals_by_columns(order_lines: DataFrame, labels: Mapping[str, str], price: str) -> DataFrame:
+    """Lines, units and a ``price`` column's cells and sum, by any stored columns, added ones too.
+
+    ``labels`` gives the stored column for each label of the result. Null is a label like any other.
+    """
+    filled = F.isnotnull(quoted(price)).cast("int")
+    lines = order_lines.withColumns({"_units": units(), "_is_priced": filled})
+    metrics = [
+        Metric("_units", "count", "line_count"),
+        Metric("_units", "sum", "units_sum"),
+        Metric("_is_priced", "sum", "priced_lines"),
+        Metric(price, "sum", "price_sum"),
+    ]
+    cells = pivot(lines, PivotSpec(rows=list(labels.values()), metrics=metrics))
+    return cells.where(F.col("depth") == len(labels)).selectExpr(
+        *[f"nullif({quoted(column)}, '') AS {quoted(label)}" for label, column in labels.items()],
+        *("line_count", "units_sum", "bigint(priced_lines) AS priced_lines", "price_sum"),
+    )

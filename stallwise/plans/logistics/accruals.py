@@ -13,6 +13,7 @@ from stallwise.functions.numbers import money_sum, unsigned_number
 from stallwise.functions.text import equals_trimmed, is_filled
 from stallwise.operators.columns import named, require_columns, with_computed
 from stallwise.operators.days import is_one_of
+from stallwise.operators.evolution import without_added
 from stallwise.operators.joins import Salting, lookup
 from stallwise.plans.sales.lines import is_live
 
@@ -23,7 +24,7 @@ DELIVERY = "Доставка покупателю"
 def deliveries(accruals: DataFrame, needed: Sequence[str]) -> DataFrame:
     """The delivery accruals. ``needed`` columns are checked."""
     require_columns(accruals, ["accrual_type", *needed], "accruals")
-    return accruals.where(equals_trimmed("accrual_type", DELIVERY))
+    return without_added(accruals).where(equals_trimmed("accrual_type", DELIVERY))
 
 
 def booked_fees(accruals: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def reconcile_shipments(order_lines: DataFrame, accruals: DataFrame) -> DataFram
     """Every shipment that was ordered or charged for, and whether the two sides agree."""
     require_columns(order_lines, ["shipment_no", "status", "shipped_amount"], "order_lines")
     lines = with_computed(
-        order_lines.where(is_filled("shipment_no")),
+        without_added(order_lines).where(is_filled("shipment_no")),
         live=is_live(),
         amount=unsigned_number("shipped_amount"),
     )

@@ -13,6 +13,7 @@ from stallwise.functions.numbers import or_zero, plain_number
 from stallwise.functions.text import equals_trimmed
 from stallwise.operators.columns import require_columns, with_computed
 from stallwise.operators.days import is_one_of
+from stallwise.operators.evolution import without_added
 from stallwise.sinks.tables import in_periods_of
 
 # The status that the marketplace exports for a cancelled line.
@@ -34,5 +35,6 @@ def dated_lines(
 ) -> DataFrame:
     """The lines that have an ``order_day``, or one of ``days``. ``needed`` columns are checked."""
     require_columns(order_lines, ["processed_at", *needed], "order_lines")
-    lines = with_computed(in_periods_of(order_lines, days), order_day=day_of("processed_at"))
+    nearby = in_periods_of(without_added(order_lines), days)
+    lines = with_computed(nearby, order_day=day_of("processed_at"))
     return lines.where(F.isnotnull("order_day") if days is None else is_one_of("order_day", days))

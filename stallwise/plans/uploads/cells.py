@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from stallwise.errors import InputError
 from stallwise.functions.numbers import money_sum, plain_number
 from stallwise.functions.text import empty_to_null, trimmed
-from stallwise.operators.columns import unnest, with_computed
+from stallwise.models.encodings import EncodingModel, with_encoding
+from stallwise.operators.columns import distinct_names, unnest, with_computed
+from stallwise.operators.joins import short_lookup
 from stallwise.operators.pivot_layout import MOST_COLUMNS
 from stallwise.operators.small import settings_rows
 from stallwise.plans.uploads import formats
 from stallwise.sinks.tables import SnapshotTable
-from stallwise.sources import delimited
+from stallwise.sources import csv_files, delimited
 from stallwise.sources.decoding import workbook_text
-from stallwise.sources.files import FILE_KEY, REJECTED, Inbox, has_ending
+from stallwise.sources.files import FILE_KEY, REJECTED, Inbox, has_ending, is_among, name_ends_in
 from stallwise.workspace import checkpoint
 
 # What people write for "no value".
@@ -39,9 +41,7 @@ def upload_tables(
     is_workbook = has_ending("xlsx")
     texts = formats.with_format(files.withColumn("book", _workbook(is_workbook)))
     if retry_separators:
-        better = formats.working_separators(files).selectExpr(*FILE_KEY, "separator_name AS better")
-        texts = texts.join(better, list(FILE_KEY), "left")
-        texts = texts.withColumn("separator_name", F.coalesce("better", "separator_name"))
+        texts = formats.with_working_separator(texts, files)
     split = formats.with_records(texts.withColumn("text", F.coalesce("text", "book.text")))
 
     header = delimited.header_record()
@@ -64,6 +64,27 @@ def upload_tables(
     return pieces.select(*FILE_KEY, "problem", "column_names", "rows_before", rows.alias("rows"))
 
 
+def inbox_tables(
+    inbox: Inbox, retry_separators: bool = False, model: EncodingModel | None = None
+) -> DataFrame:
+    """The same as :func:`upload_tables` for a folder, whose text files may be of any size.
+
+    With a ``model``, each file is read in the encoding that the model chooses for it.
+    """
+    others, is_whole = [], "true"
+    if inbox.has_large_files():
+        is_large = f"{inbox.is_large} AND {name_ends_in(*formats.TEXT_ENDINGS)}"
+        files = formats.large_dialects(inbox, is_large, retry_separators, model)
+        unusual = files.where("line_end IS NULL").select("uri").toLocalIterator()
+        is_whole = f"NOT ({is_large}) OR {is_among(file.uri for file in unusual)}"
+        others = _scanned_tables(files.where("line_end IS NOT NULL"))
+    whole = inbox.contents(is_whole)
+    tables = upload_tables(with_encoding(whole, model) if model else whole, retry_separators)
+    for other in (*others, inbox.too_large(is_whole)):
+        tables = tables.unionByName(other, allowMissingColumns=True)
+    return tables
+
+
 def cells_of(tables: DataFrame) -> DataFrame:
     """One row per cell of :func:`upload_tables`, nulls included."""
     cells = unnest(_numbered_rows(tables), "row", "col_no", "cell_text")
@@ -86,6 +107,7 @@ def ingest_uploads(
     sheet: str | int | None = None,
     start_row: int = 1,
     retry_separators: bool = False,
+    model: EncodingModel | None = None,
 ) -> SnapshotTable:
     """Make the cells of the files under ``source`` the content of the table at ``target``.
 
@@ -93,7 +115,7 @@ def ingest_uploads(
     Files that give nothing are filed with their problem in its ``rejected`` notes.
     """
     inbox = Inbox(spark, source, sheet, start_row)
-    tables = checkpoint(upload_tables(inbox.contents(), retry_separators))
+    tables = checkpoint(inbox_tables(inbox, retry_separators, model))
     return _store(cells_of(tables), tables, inbox, target)
 
 
@@ -137,6 +159,29 @@ def upload_frame(cells: DataFrame, file_id: int, lossy: bool = False) -> DataFra
     return own.groupBy("row_no").agg(row).select(*values.values())
 
 
+def uploads_frame(cells: DataFrame, file_ids: Collection[int]) -> DataFrame:
+    """Several uploads as one table: ``file_id``, ``row_no`` and a text column for each header.
+
+    A column is null in the rows of a file that lacks it. Of equal names, the leftmost counts.
+    """
+    own = cells.where(F.col("file_id").isin(list(file_ids)))
+    headers = own.where("row_no = 1")
+    found = {row.file_id for row in headers.select("file_id").distinct().collect()}
+    if unknown := sorted(set(file_ids) - found):
+        raise InputError(f"there is no upload with the id {unknown[0]}")
+    places = headers.groupBy("column_name").agg(F.min("col_no")).orderBy(
+        F.expr("`min(col_no)`"), "column_name"
+    )
+    names = [
+        row.column_name for row in settings_rows(places, MOST_COLUMNS, "columns in the uploads")
+    ]
+    columns = [
+        F.min_by("cell_text", F.when(F.col("column_name") == name, F.col("col_no"))).alias(column)
+        for name, column in distinct_names(names, [*FILE_KEY, "row_no"]).items()
+    ]
+    return own.groupBy(*FILE_KEY, "row_no").agg(*columns).drop("file_name")
+
+
 def open_workbooks(files: DataFrame) -> DataFrame:
     """Per workbook among the files: its ``problem``, or its chosen tab as ``text``."""
     books = files.where(has_ending("xlsx"))
@@ -159,17 +204,34 @@ def ingest_workbooks(
     """Store the cells of every workbook under a folder; unreadable ones go to ``rejected``."""
     inbox = Inbox(spark, source, sheet)
     books = checkpoint(open_workbooks(inbox.contents()))
-    return _store(sheet_cells(books), books, inbox, target)
+    files = books.select(*FILE_KEY, "problem").union(inbox.too_large())
+    return _store(sheet_cells(books), files, inbox, target)
 
 
 def _store(cells: DataFrame, files: DataFrame, inbox: Inbox, target: str) -> SnapshotTable:
     flawed = files.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
-    rejected = flawed.union(inbox.too_large()).union(inbox.passed_over())
+    rejected = flawed.union(inbox.passed_over())
     table = SnapshotTable(cells.sparkSession, target)
     table.replace_periods(cells, {REJECTED: rejected})
     return table
 
 
+def _scanned_tables(files: DataFrame) -> list[DataFrame]:
+    """The rows of the surveyed files, each as a piece of its own, and the files that have none."""
+    header = formats.record_cells(F.element_at("top", -1))
+    headed = with_computed(files, column_names=F.transform(header, _column_name))
+    read = csv_files.read_cells(headed.withColumn("width", F.array_size("column_names")))
+    cleaned = with_computed(read, cells=_cleaned(F.col("cells"), NULL_WORDS))
+    kept = csv_files.numbered(cleaned.where("exists(cells, cell -> cell IS NOT NULL)"))
+    rows = short_lookup(kept, headed.select("uri", *FILE_KEY, "column_names"), "uri", ["place"])
+    piece = ["column_names", "int(row_no - 1) AS rows_before", "array(cells) AS rows"]
+    without_rows = files.join(kept.where("row_no = 1").select("uri"), "uri", "anti")
+    return [
+        rows.selectExpr(*FILE_KEY, *piece),
+        without_rows.selectExpr(*FILE_KEY, "'no data rows' AS problem"),
+    ]
+
+
 def _workbook(is_workbook: Column) -> Column:
     return workbook_text(F.when(is_workbook, F.col("file_bytes")), F.col("sheet"), ",")
 
@@ -191,5 +253,9 @@ def _has_value(record: Column, null_words: Sequence[str]) -> Column:
 def _clean_row(record: Column, null_words: Sequence[str]) -> Column:
     width = F.array_size("column_names")
     padded = F.concat(formats.record_cells(record), F.array_repeat(F.lit(""), width))
-    texts = F.transform(F.slice(padded, 1, width), lambda cell: F.ltrim(cell))
+    return _cleaned(F.slice(padded, 1, width), null_words)
+
+
+def _cleaned(row: Column, null_words: Sequence[str]) -> Column:
+    texts = F.transform(row, lambda cell: F.ltrim(cell))
     return F.transform(texts, lambda text: F.when(~text.isin("", *null_words), text))

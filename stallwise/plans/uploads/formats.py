@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import trimmed
+from stallwise.models.encodings import EncodingModel, choose_encodings
 from stallwise.operators.columns import unnest, with_computed
-from stallwise.sources import delimited
+from stallwise.operators.joins import short_lookup
+from stallwise.sources import csv_files, delimited
 from stallwise.sources.decoding import decoded_text
-from stallwise.sources.files import FILE_KEY, has_ending
+from stallwise.sources.files import FILE_KEY, IS_FIRST_PIECE, Inbox, has_ending
+from stallwise.workspace import checkpoint
 
 TEXT_ENDINGS = ("csv", "tsv", "txt")
 
@@ -38,10 +41,12 @@ def with_format(files: DataFrame) -> DataFrame:
     """Add ``encoding_name``, the whole ``text``, ``separator_name`` and its ``best_score``.
 
     A good separator occurs often, and equally often, in each of the first lines. The file's
-    ending has the last word on tabs. Files of other types get no text.
+    ending has the last word on tabs. Files of other types get no text. Where the files have a
+    ``chosen_encoding``, that is tried first.
     """
     text_bytes = F.when(has_ending(*TEXT_ENDINGS), F.col("file_bytes"))
-    decoded = with_computed(files, decoded=decoded_text(text_bytes))
+    chosen = F.expr("chosen_encoding" if "chosen_encoding" in files.columns else "string(NULL)")
+    decoded = with_computed(files, decoded=decoded_text(text_bytes, chosen))
     first_lines = F.transform(F.slice(F.split("decoded.head", "\n"), 1, SCORED_LINES), trimmed)
     lined = with_computed(decoded, lines=F.array_remove(first_lines, ""))
     scores = F.transform(F.lit(list(SEPARATORS.values())), _score)
@@ -62,6 +67,41 @@ def with_format(files: DataFrame) -> DataFrame:
     )
 
 
+def with_working_separator(detected: DataFrame, files: DataFrame) -> DataFrame:
+    """Give those of the ``detected`` files another separator that theirs splits badly."""
+    better = working_separators(files).selectExpr(*FILE_KEY, "separator_name AS better")
+    compared = detected.join(better, list(FILE_KEY), "left")
+    return compared.withColumn("separator_name", F.coalesce("better", "separator_name"))
+
+
+def large_dialects(
+    inbox: Inbox, condition: str, retry_separators: bool, model: EncodingModel | None
+) -> DataFrame:
+    """:func:`~stallwise.sources.csv_files.survey` of the large text files, with ``encoding_name``.
+
+    The separator comes from a file's first piece, by the same rule as for a small file. Whether an
+    encoding fits and whether quotes close is judged on all its pieces.
+    """
+    pieces = inbox.pieces(condition)
+    head = F.first(F.when(F.expr(IS_FIRST_PIECE), F.col("file_bytes")), ignorenulls=True)
+    chosen = choose_encodings(pieces, ["uri", "modified"], model, file_bytes=head)
+    heads = checkpoint(chosen.withColumns(inbox.details()))
+    detected = with_format(heads)
+    if retry_separators:
+        detected = with_working_separator(detected, heads)
+    keep = [*FILE_KEY, "encoding_name"]
+    known = detected.select(
+        "uri", *keep, "start_row", separator_of("separator_name").alias("separator")
+    )
+    texts = with_computed(
+        short_lookup(pieces, known, "uri", ["part"]),
+        text=decoded_text(F.col("file_bytes"), F.col("encoding_name"))["text"],
+    )
+    return checkpoint(
+        csv_files.survey(texts, keep, F.expr("slice(records, 1, greatest(start_row, 1))"))
+    )
+
+
 def with_records(texts: DataFrame) -> DataFrame:
     """From ``text`` and ``separator_name``, add ``separator``, ``quoting`` and ``records``.
 

@@ -19,6 +19,7 @@ from stallwise.functions import ColumnOrName
 from stallwise.functions.dates import iso_day
 from stallwise.operators.columns import quoted
 from stallwise.operators.dedup import first_per_key
+from stallwise.operators.membership import possibly_in
 from stallwise.operators.small import local_frame
 from stallwise.sinks.commits import MARK_SUCCESS, finished_commits, next_commit, require_target
 from stallwise.workspace import leave_marker, matching_paths
@@ -65,6 +66,11 @@ class PeriodTable:
         """Whether any write has finished."""
         return bool(self._period_folders())
 
+    def schema(self) -> StructType:
+        """The columns of the newest write, which are those of the table; none before the first."""
+        folders = self._period_folders()
+        return self.spark.read.parquet(folders[-1][1]).schema if folders else StructType()
+
     def periods_of(self, days: Iterable[date] | None) -> set[str] | None:
         """The periods that hold the days. ``None`` stands for all, here and in the result."""
         return None if days is None else {day.isoformat()[: self._grain] for day in days}
@@ -91,7 +97,7 @@ class PeriodTable:
     def read_with_periods(self) -> DataFrame:
         """The current rows with their ``stored_period``, a filter on which skips whole folders."""
         folders = [path for _, path in self._current(self._period_folders())]
-        schema = self.spark.read.parquet(folders[-1]).schema.add(PERIOD, "string")
+        schema = self.schema().add(PERIOD, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).drop("commit")
 
@@ -153,9 +159,10 @@ class AppendTable(PeriodTable):
         hash_column: str,
         order: Sequence[ColumnOrName] | None,
         periods: Collection[str] | None = None,
-        columns: Sequence[str] | None = None,
+        columns: Sequence[ColumnOrName] | None = None,
         serial: str | None = None,
         notes: Mapping[str, DataFrame] | None = None,
+        screen: bool = False,
     ) -> InsertCounts:
         """Add the first row, by ``order``, of each hash that the table lacks.
 
@@ -163,11 +170,14 @@ class AppendTable(PeriodTable):
         promises that no hash repeats among the rows, which saves a shuffle. If the hash covers the
         row's day, pass the ``periods`` of the rows: stored hashes are then looked up only there.
         ``columns`` are those to store (default: all). ``serial`` names a leading column of new
-        ids, higher than all before. The counts are taken in the writing stage, so they cost no
-        pass of their own.
+        ids, higher than all before. With ``screen``, for rows that are cheap to read twice, stored
+        hashes that cannot be among them are dropped at the scan, so the shuffle is as large as the
+        batch, not as the table. The counts are taken in the writing stage, so they cost no pass of
+        their own.
         """
         digest = quoted(hash_column)
-        stored = self.read(periods, like=rows.select(digest)).distinct()
+        known = self.read(periods, like=rows.select(digest))
+        stored = (possibly_in(known, rows, hash_column) if screen else known).distinct()
         if order is None:
             offered = rows.withColumn("_copies", F.lit(1))
         else:
@@ -185,7 +195,8 @@ class AppendTable(PeriodTable):
             F.expr(f"sum(IF({is_new}, 1, 0)) AS inserted"),
         )
         ids = [self._new_ids(serial)] if serial else []
-        kept = [*ids, *map(quoted, columns or rows.columns), PERIOD]
+        values = [quoted(one) if isinstance(one, str) else one for one in columns or rows.columns]
+        kept = [*ids, *values, PERIOD]
         self._write(observed.where(is_new).select(*kept), notes)
         return InsertCounts(**{name: value or 0 for name, value in counts.get.items()})
 

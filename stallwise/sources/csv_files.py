@@ -1,94 +1,202 @@
-"""UTF-8 files of one separator and any size, read with Spark's CSV reader.
+"""Large delimited files, grouped by dialect and read with one scan of Spark's CSV reader each.
 
 That reader forgives everything: it replaces bad bytes and runs on over a quote that never closes.
-So a second, plain scan of the lines judges each file, and a flawed one can be rejected whole.
-Headers are read as rows, because every file has its own.
+It must also be told beforehand whether cells hold line breaks, and splits a file among tasks only
+if they do not. So the files are first surveyed in pieces, and the few numbers that describe each
+piece are combined per file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwise.operators.columns import named, with_computed
+from stallwise.functions.text import replaced
+from stallwise.operators.columns import with_computed
+from stallwise.operators.dedup import stacked
+from stallwise.operators.joins import short_lookup
+from stallwise.operators.small import local_frame
 from stallwise.sources import delimited
-from stallwise.sources.files import EMPTY, ORIGIN, Inbox
+from stallwise.sources.files import IS_FIRST_PIECE, ORIGIN, as_patterns
+from stallwise.workspace import checkpoint
 
-# With a fixed line end the reader leaves the line breaks inside quotes as they are written.
-_OPTIONS = {"multiLine": True, "lineSep": "\n", "escape": '"', "recursiveFileLookup": True}
+# A row of more cells is not left to the CSV reader, which would fail the whole scan on it.
+MOST_CELLS = 16_384
 
+# What a stretch of text shows: the ways in which its rows end, a row that is not simply a line
+# with something on it, a row of too many cells, and a quote that is still open at its end.
+_LF, _CRLF, _CR, _NOT_LINES, _TOO_WIDE, _OPEN = (1 << bit for bit in range(6))
+_LF_OR_CRLF = "either"
 
-def judge_files(inbox: Inbox, separator: str, condition: str = "true") -> DataFrame:
-    """Per file: ``uri``, ``modified``, its ``problem`` if any, and the ``width`` of its header."""
-    scan = inbox.spark.read.text(inbox.paths, recursiveFileLookup=True).where(condition)
-    lines = inbox.packed(scan.selectExpr(*ORIGIN, "_metadata.file_block_start AS block", "value"))
-    mark, line = F.lit(separator), F.col("value")
+# monotonically_increasing_id() counts the rows of a task in so many bits.
+_ROW_BITS = 33
+_JAVA_CHARSETS = "spark.sql.legacy.javaCharsets"
+
+
+class Dialect(NamedTuple):
+    """All that the files of one scan must have in common.
+
+    ``line_end`` is empty if every line is a row, so that many tasks can share a file. ``top_rows``
+    counts the title rows and the header.
+    """
+
+    encoding_name: str
+    separator: str
+    quoting: bool
+    line_end: str
+    top_rows: int
+    width: int
 
-    def ending(text: Column, without_quotes: int) -> Column:
-        """0 if the text ends outside quotes, 1 if inside, null if its quotes are broken."""
-        return (
-            F.when(~line.contains('"'), without_quotes)
-            .when(delimited.is_well_quoted(text, mark), 0)
-            .when(delimited.is_well_quoted(F.concat(text, F.lit('"')), mark), 1)
-        )
 
-    summaries = with_computed(
-        lines.withColumn("place", F.monotonically_increasing_id()),
-        from_outside=ending(line, 0),
-        from_inside=ending(F.concat(F.lit('"'), line), 1),
-        is_text=F.is_valid_utf8(line),
-        is_filled=line != "",
+def survey(pieces: DataFrame, keep: list[str], top: Column) -> DataFrame:
+    """One row per file, from the ``text`` and ``separator`` of its pieces.
+
+    ``top`` picks the title rows and the header out of the ``records`` of a file's first piece. The
+    result has the ``keep`` columns, ``top``, ``is_text``, and the :class:`Dialect`'s ``quoting``,
+    ``top_rows`` and ``line_end``. The last is null for the rare file that the reader would get
+    wrong: one with an over-wide row, with a header beyond the first piece, or with line breaks in
+    cells and carriage returns that cannot be told from row ends.
+    """
+    text, separator = F.col("text"), F.col("separator")
+    first_records = F.when(F.expr(IS_FIRST_PIECE), delimited.records(text, separator))
+    described = with_computed(
+        with_computed(pieces, records=first_records),
+        from_outside=_quoted_traits(text, separator),
+        from_inside=_quoted_traits(F.concat(F.lit('"'), text), separator),
+        top=top,
     )
-    is_header = F.col("rows_before") + 1 == F.greatest(inbox.details()["start_row"], F.lit(1))
-    header_line = F.when(is_header & F.col("is_filled"), F.struct("block", "place", "value"))
-    files = _with_states(summaries).groupBy("uri", "modified")
-    judged = files.agg(
-        F.expr("bool_and(is_text) AS is_text"),
-        F.expr("bool_or(ends_inside IS NULL) OR sum(ends_inside - starts_inside) > 0 AS is_broken"),
-        F.array_join(F.sort_array(F.collect_list(header_line))["value"], "\n").alias("header"),
+    in_order = f"""aggregate(
+        sort_array(collect_list(struct(part, from_outside, from_inside))), 0,
+        (seen, piece) -> (seen & ~{_OPEN})
+                         | IF(seen & {_OPEN} = 0, piece.from_outside, piece.from_inside))"""
+    files = described.groupBy("uri", *keep, "separator").agg(
+        F.expr("bool_and(text IS NOT NULL) AS is_text"),
+        F.expr(f"{in_order} AS quoted_traits"),
+        F.bit_or(_traits(text, separator)).alias("plain_traits"),
+        F.bool_or(text.contains('\r"')).alias("quotes_returns"),
+        F.expr("get(collect_list(IF(array_size(records) > array_size(top), top, NULL)), 0) AS top"),
     )
-    problem = (
-        F.when(~F.col("is_text"), delimited.NOT_TEXT)
-        .when(F.col("is_broken"), delimited.BROKEN_QUOTES)
-        .when(F.col("header") == "", EMPTY)
+    row_ends = f"traits & {_LF | _CRLF | _CR}"
+    line_end = rf"""
+        CASE WHEN top IS NULL OR traits & {_TOO_WIDE} > 0 THEN NULL
+             WHEN traits & {_NOT_LINES} = 0 THEN ''
+             WHEN {row_ends} = {_LF | _CRLF} AND NOT quotes_returns THEN '{_LF_OR_CRLF}'
+             ELSE map({_LF}, '\n', {_CRLF}, '\r\n')[{row_ends}] END AS line_end"""
+    is_seen = r"IF(line_end = '', row RLIKE '[^\\x00-\\x20]', row <> '')"
+    return (
+        files.withColumn("quoting", F.expr(f"nvl(quoted_traits & {_OPEN} = 0, false)"))
+        .withColumn("traits", F.expr("IF(quoting, quoted_traits, plain_traits)"))
+        .selectExpr("uri", *keep, "separator", "top", "is_text", "quoting", line_end)
+        .withColumn("top_rows", F.expr(f"array_size(filter(top, row -> {is_seen}))"))
     )
-    width = F.size(delimited.cells("header", mark))
-    return judged.select("uri", "modified", *named(problem=problem, width=width))
 
 
-def read_cells(inbox: Inbox, separator: str, width: int, condition: str = "true") -> DataFrame:
-    """The ``uri`` and first ``width`` ``cells`` of each row that is not blank; empty ones are null.
+def read_cells(files: DataFrame) -> DataFrame:
+    """The ``uri`` and ``cells`` of the data rows of files that have a :class:`Dialect`'s columns.
+
+    Blank rows are skipped, rows are padded or cut to the ``width``, and empty cells are null.
+    ``place`` rises through a file. Only the files' names pass through the driver, which holds them
+    for any scan.
+    """
+    spark, groups = files.sparkSession, defaultdict(list)
+    for uri, *dialect in files.select("uri", *Dialect._fields).toLocalIterator():
+        groups[Dialect(*dialect)].append(uri)
+    scans = [_scan(spark, uris, dialect) for dialect, uris in groups.items()]
+    no_rows = "uri string, place bigint, cells array<string>"
+    return stacked(scans) if scans else local_frame(spark, [], no_rows)
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add ``row_no``, from 1 in each file, to rows that are still where their scan put them.
 
-    ``place`` rises through a file. Lines end in LF or CRLF.
+    Each task counts its own rows, and only the counts are brought together.
     """
-    names = [f"cell_{n}" for n in range(width)]
-    reader = inbox.spark.read.schema(", ".join(f"{name} string" for name in names))
-    scan = reader.options(**_OPTIONS).csv(inbox.paths, sep=separator).where(condition)
+    stretch = F.expr(f"uri || '@' || shiftright(place, {_ROW_BITS})")
+    own = checkpoint(rows.withColumns({"stretch": stretch, "n": F.monotonically_increasing_id()}))
+    so_far = F.sum("rows").over(Window.partitionBy("uri").orderBy("start"))
+    shifts = (
+        own.groupBy("uri", "stretch")
+        .agg(*map(F.expr, ["count(*) AS rows", "max(n) AS last", "min(place) AS start"]))
+        .select("stretch", (so_far - F.col("last")).alias("shift"))
+    )
+    shifted = short_lookup(own, shifts, "stretch", ["place"])
+    return shifted.selectExpr(*rows.columns, "n + shift AS row_no")
+
+
+def _scan(spark: SparkSession, uris: list[str], dialect: Dialect) -> DataFrame:
+    if dialect.encoding_name not in ("utf-8", "latin-1"):
+        spark.conf.set(_JAVA_CHARSETS, "true")
+    names = [f"cell_{n}" for n in range(dialect.width)]
+    scan = spark.read.csv(
+        as_patterns(uris),
+        schema=", ".join(f"{name} string" for name in names),
+        encoding=dialect.encoding_name.replace("latin-1", "iso-8859-1"),
+        sep=dialect.separator,
+        quote='"' if dialect.quoting else "",
+        escape='"' if dialect.quoting else "",
+        header=dialect.top_rows > 0,
+        multiLine=bool(dialect.line_end),
+        lineSep=dialect.line_end.replace(_LF_OR_CRLF, "\n") or None,
+        # A row can lie in several pieces, and so be wider than any of them showed.
+        maxColumns=16 * MOST_CELLS,
+    )
 
-    def without_line_end(place: int) -> str:
-        cell, following = names[place], (*names, "NULL")[place + 1]
+    def without_return(cell: str, following: str) -> str:
         cut = f"nullif(left({cell}, length({cell}) - 1), '')"
         return rf"IF({following} IS NULL AND endswith({cell}, '\r'), {cut}, {cell})"
 
-    cells = f"array({', '.join(map(without_line_end, range(width)))}) AS cells"
-    rows = inbox.packed(scan.selectExpr(ORIGIN[0], cells, r"cell_0 <=> '\r' AS is_blank"))
-    return rows.withColumn("place", F.monotonically_increasing_id()).where("NOT is_blank")
+    cells = names
+    if dialect.line_end == _LF_OR_CRLF:
+        scan = scan.where(r"NOT cell_0 <=> '\r'")
+        cells = map(without_return, names, [*names[1:], "NULL"])
+    kilobyte = "_metadata.file_block_start DIV 1024"
+    rows = scan.selectExpr(ORIGIN[0], f"{kilobyte} AS start", f"array({', '.join(cells)}) AS cells")
+    place = f"shiftleft(start, {_ROW_BITS}) + pmod(monotonically_increasing_id(), {2**_ROW_BITS})"
+    placed = rows.selectExpr("uri", f"{place} AS place", "cells")
+    if dialect.top_rows <= 1:
+        return placed
+    below_header = numbered(placed).where(F.col("row_no") >= dialect.top_rows)
+    return below_header.drop("row_no")
 
 
-def _with_states(summaries: DataFrame) -> DataFrame:
-    """Add whether a line ``starts_inside`` and ``ends_inside`` quotes, and the ``rows_before`` it.
+def _quoted_traits(text: Column, separator: Column) -> Column:
+    """What a text that starts outside quotes shows; null if its quotes are broken."""
 
-    A line keeps the state, flips it, or settles it whichever way it can be read. So a line starts
-    in the state that was last settled, flipped once for every flip since.
-    """
-    in_order = Window.partitionBy("uri").orderBy("block", "place")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(F.expr("from_outside = 1 AND from_inside = 0")).over(before)
-    settles = F.expr("IF(from_outside <> from_inside, NULL, coalesce(from_outside, from_inside))")
-    return (
-        summaries.withColumn("flips", flips)
-        .withColumn("settled", F.last(settles - F.col("flips"), ignorenulls=True).over(before))
-        .selectExpr("*", "pmod(coalesce(settled, 0) + flips, 2) AS starts_inside")
-        .selectExpr("*", "IF(starts_inside = 0, from_outside, from_inside) AS ends_inside")
-        .withColumn("rows_before", F.count_if(F.expr("ends_inside = 0 AND is_filled")).over(before))
+    def breaks(part: Column) -> Column:
+        return F.octet_length(part) - F.octet_length(replaced(replaced(part, "\n"), "\r"))
+
+    def shown(closed: Column) -> Column:
+        def of_rows(rows: Column) -> Column:
+            in_cells = F.when(breaks(rows) < breaks(closed), _NOT_LINES).otherwise(0)
+            return _traits(rows, separator).bitwiseOR(in_cells)
+
+        return F.transform(F.array(delimited.outside_quotes(closed, separator)), of_rows)[0]
+
+    closed = F.concat(text, F.lit('"'))
+    return F.when(delimited.is_well_quoted(text, separator), shown(text)).when(
+        delimited.is_well_quoted(closed, separator), shown(closed) + _OPEN
     )
+
+
+def _traits(rows: Column, separator: Column) -> Column:
+    """What a text shows in which every line is a row."""
+
+    def has_row(pattern: str) -> Column:
+        return F.rlike(
+            F.concat(F.lit("\n"), rows), delimited.with_separator(rf"[\r\n]{pattern}", separator)
+        )
+
+    lone_ends = replaced(rows, "\r\n")
+    shown = {
+        _LF: lone_ends.contains("\n"),
+        _CRLF: rows.contains("\r\n"),
+        _CR: lone_ends.contains("\r"),
+        # Read line by line, a row of nothing but white space would be taken for a blank one.
+        _NOT_LINES: has_row(r"[SEP&&[\t]]*+[\x00-\x20&&[^\r\n]]++[\r\n]"),
+        _TOO_WIDE: has_row(rf"(?:[^SEP\r\n]*+SEP){{{MOST_CELLS}}}+"),
+    }
+    found = [F.when(condition, trait).otherwise(0) for trait, condition in shown.items()]
+    return sum(found[1:], found[0])

@@ -1,12 +1,14 @@
-"""The two per-file steps that Spark has no expression for: legacy encodings and workbooks.
+"""The per-file steps that Spark has no expression for: encodings, archives and workbooks.
 
-Both only turn bytes into text; rows and cells are then split by Spark like those of any other
+They only turn bytes into text; rows and cells are then split by Spark like those of any other
 delimited file. This module travels with the tasks, so executors need not have the package.
 """
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import io
 import posixpath
 import re
@@ -15,11 +17,15 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
 from datetime import date, timedelta
+from itertools import groupby
+from operator import itemgetter
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,8 +36,15 @@ ENCODINGS = ("utf-8", "gbk", "latin-1")
 # The separator of a text file is judged on so many of its first bytes.
 HEAD_BYTES = 4096
 
+# For telling encodings apart, a byte is one of so many symbols: 0 for ASCII that is no letter,
+# 1 for an ASCII letter, and one for each byte from 128. A pair of them is numbered in this base.
+SYMBOLS = 130
+_SYMBOL_OF = np.array([*(chr(byte).isalpha() for byte in range(128)), *range(2, SYMBOLS)], np.int16)
+
 _SHEET_ROWS = 2**20
 
+_UNPACKERS = {"gz": gzip.open, "gzip": gzip.open, "bz2": bz2.open}
+
 # The ids of the built-in number formats that show a day, East Asian ones included.
 _DAY_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
 _LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
@@ -50,15 +63,113 @@ _DAMAGE = (
 )
 
 
-def decoded_text(file_bytes: Column) -> Column:
-    """A struct of the first ``encoding`` that fits, the whole ``text`` and its ``head``."""
+def decoded_text(file_bytes: Column, chosen: Column) -> Column:
+    """A struct of the first ``encoding`` that fits, the whole ``text`` and its ``head``.
+
+    The ``chosen`` encoding, where it is not null, is tried before the usual ones.
+    """
 
-    def decode(batch: pa.Array) -> pa.Array:
+    def decode(batch: pa.Array, choices: pa.Array) -> pa.Array:
         kind = pa.struct(dict.fromkeys(["encoding", "text", "head"], pa.string()))
-        files = (cell.as_py() for cell in batch)
-        return pa.array((_decode(data) if data else None for data in files), kind, size=len(batch))
+        files = ((data.as_py(), name.as_py()) for data, name in zip(batch, choices, strict=True))
+        texts = (_decode(data, name) if data else None for data, name in files)
+        return pa.array(texts, kind, size=len(batch))
+
+    return F.arrow_udf(decode, "encoding string, text string, head string")(file_bytes, chosen)
+
+
+def byte_pairs(word: Column, encoding: Column) -> Column:
+    """The numbered pairs of a word's bytes; null if the encoding cannot spell the word."""
+
+    def spell(text: str, name: str) -> np.ndarray | None:
+        try:
+            return _pairs(text.encode(name))
+        except UnicodeEncodeError:
+            return None
+
+    def spell_all(words: pa.Array, names: pa.Array) -> pa.Array:
+        return pa.array(
+            list(map(spell, words.to_pylist(), names.to_pylist())), pa.list_(pa.int16())
+        )
+
+    return F.arrow_udf(spell_all, "array<short>")(word, encoding)
+
+
+def byte_pair_scores(file_bytes: Column, weights: Mapping[str, np.ndarray]) -> Column:
+    """For each encoding, its weights summed over the byte pairs; -inf if it cannot decode them."""
+
+    def score(data: bytes) -> list[float]:
+        counts = np.bincount(_pairs(data), minlength=SYMBOLS**2)
+        seen = np.flatnonzero(counts)
+        return [
+            float(weight[seen] @ counts[seen]) if _decodes(data, name) else -np.inf
+            for name, weight in weights.items()
+        ]
+
+    def score_all(batch: pa.Array) -> pa.Array:
+        return pa.array([score(data.as_py() or b"") for data in batch], pa.list_(pa.float64()))
+
+    return F.arrow_udf(score_all, "array<double>")(file_bytes)
 
-    return F.arrow_udf(decode, "encoding string, text string, head string")(file_bytes)
+
+def archive_problem(file_bytes: Column | str, file_name: Column) -> Column:
+    """Why a packed file cannot be unpacked to its end; null if it can. Nothing of it is kept."""
+
+    def check(data: bytes, name: str) -> str | None:
+        unpack = _UNPACKERS.get(name.rpartition(".")[2].lower())
+        if unpack is None:
+            return "unsupported compression: use gzip or bzip2"
+        try:
+            with unpack(io.BytesIO(data)) as stream:
+                while stream.read(2**20):
+                    pass
+        except _DAMAGE as error:
+            return f"damaged archive: {error}"
+        return None
+
+    def check_all(batch: pa.Array, names: pa.Array) -> pa.Array:
+        files = zip(batch, names, strict=True)
+        return pa.array([check(data.as_py(), name.as_py()) for data, name in files], pa.string())
+
+    return F.arrow_udf(check_all, "string").asNondeterministic()(file_bytes, file_name)
+
+
+def joined_lines(lines: DataFrame, least_bytes: int) -> DataFrame:
+    """Join each ``line`` of a scan to its neighbours of the same ``uri`` and ``block``, in place.
+
+    Gives the ``file_bytes`` and the ``piece``, from 0 in each block. Only a block's last piece has
+    fewer than ``least_bytes``, and none is more than one Arrow batch beyond that.
+    """
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+        for batch in batches:
+            keys = (
+                pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("uri", "block")
+            )
+            bounds = sorted({0}.union(*keys))
+            grouped = pa.ListArray.from_arrays(bounds, batch["line"])
+            texts = pc.binary_join(grouped, pa.scalar(b"\n", batch["line"].type))
+            for start, text in zip(bounds, texts, strict=False):
+                yield batch.drop_columns("line").slice(start, 1), text.as_py() + b"\n"
+
+    def filled(texts: Iterator[bytes]) -> Iterator[bytes]:
+        piece = b""
+        for text in texts:
+            piece += text
+            if len(piece) >= least_bytes:
+                yield piece
+                piece = b""
+        if piece:
+            yield piece
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin, found in groupby(stretches(batches), key=itemgetter(0)):
+            for number, piece in enumerate(filled(map(itemgetter(1), found))):
+                counted = origin.append_column("piece", pa.array([number], pa.int32()))
+                yield counted.append_column("file_bytes", pa.array([piece]))
+
+    origin = "uri string, modified timestamp, block bigint"
+    return lines.mapInArrow(join, f"{origin}, piece int, file_bytes binary")
 
 
 def workbook_text(
@@ -79,8 +190,23 @@ def workbook_text(
     return F.arrow_udf(convert, "text string, problem string")(file_bytes, sheet)
 
 
-def _decode(data: bytes) -> dict[str, str] | None:
-    for encoding in ENCODINGS:
+def _pairs(data: bytes) -> np.ndarray:
+    """The pairs of neighbouring symbols, but for those of two ASCII bytes, which tell nothing."""
+    symbols = _SYMBOL_OF[np.frombuffer(b" " + data + b" ", np.uint8)]
+    first, then = symbols[:-1], symbols[1:]
+    return (first * SYMBOLS + then)[(first | then) > 1]
+
+
+def _decodes(data: bytes, encoding: str) -> bool:
+    try:
+        data.decode(encoding)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _decode(data: bytes, chosen: str | None) -> dict[str, str] | None:
+    for encoding in (chosen, *ENCODINGS) if chosen else ENCODINGS:
         try:
             text = data.decode(encoding)
         except UnicodeDecodeError:

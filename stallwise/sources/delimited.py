@@ -1,6 +1,6 @@
 """Splitting delimited text into rows and cells with Spark expressions.
 
-Spark's CSV reader takes one separator, one quoting mode and one header per read. Received
+Spark's CSV reader takes one separator, one quoting mode and one header per read. Small
 files differ in all three, so they are split here instead, any mix of them in one scan.
 
 A quote opens only at the start of a cell, and may enclose separators, doubled quotes and line
@@ -40,7 +40,7 @@ def records(text: ColumnOrName, separator: Column) -> Column:
     From a row with a broken quote on, all that is left comes as one last record.
     """
     pattern = rf"(?s)(?!\z)({_RECORD}(?={_LINE_END})|.+){_LINE_END}"
-    return F.regexp_extract_all(text, _with_separator(pattern, separator), 1)
+    return F.regexp_extract_all(text, with_separator(pattern, separator), 1)
 
 
 def lines(text: ColumnOrName) -> Column:
@@ -50,7 +50,12 @@ def lines(text: ColumnOrName) -> Column:
 
 def is_well_quoted(text: ColumnOrName, separator: Column) -> Column:
     """Whether every opening quote closes, with nothing after it in its cell."""
-    return F.rlike(text, _with_separator(rf'\A(?:[^"]++|{_LEGAL_QUOTES})*+\z', separator))
+    return F.rlike(text, with_separator(rf'\A(?:[^"]++|{_LEGAL_QUOTES})*+\z', separator))
+
+
+def outside_quotes(text: ColumnOrName, separator: Column) -> Column:
+    """A well-quoted text with a letter in place of each quoted cell."""
+    return F.regexp_replace(text, with_separator(_LEGAL_QUOTES, separator), F.lit("q"))
 
 
 def all_well_quoted(all_records: ColumnOrName, separator: Column) -> Column:
@@ -65,8 +70,8 @@ def cells(record: ColumnOrName, separator: Column, quoting: Column | bool = True
         inner = F.regexp_extract(cell, r'(?s)"(.*)"', 1)
         return F.when(F.startswith(cell, F.lit('"')), replaced(inner, '""', '"')).otherwise(cell)
 
-    found = F.regexp_extract_all(F.concat(record, separator), _with_separator(_CELL, separator), 1)
-    plain = F.split(record, _with_separator("SEP", separator))
+    found = F.regexp_extract_all(F.concat(record, separator), with_separator(_CELL, separator), 1)
+    plain = F.split(record, with_separator("SEP", separator))
     has_quotes = F.contains(record, F.lit('"')) & quoting
     return F.when(has_quotes, F.transform(found, unquoted)).otherwise(plain)
 
@@ -81,5 +86,6 @@ def body_records() -> Column:
     return F.expr("slice(records, greatest(start_row, 1) + 1, array_size(records))")
 
 
-def _with_separator(pattern: str, separator: Column) -> Column:
+def with_separator(pattern: str, separator: Column) -> Column:
+    """A pattern in which SEP stands for the separator, for a row's own separator."""
     return F.replace(F.lit(pattern), F.lit("SEP"), F.concat(F.lit("\\"), separator))

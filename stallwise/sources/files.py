@@ -1,28 +1,31 @@
 """Received files, from a folder or from the ``export_files`` table, in one shape.
 
-A frame of files has ``file_id`` (lower counts as earlier), ``file_name``, ``sheet``,
-``start_row`` and ``file_bytes``. In a folder these come from the path::
+A frame of files has ``file_id`` (lower counts as earlier), ``file_name``, ``received_at``,
+``sheet``, ``start_row`` and ``file_bytes``. In a folder these come from the path::
 
-    inbox/sheet=Data/start_row=3/41_stock.xlsx
+    inbox/received_at=2025-09-01T06%3A00/sheet=Data/start_row=3/41_stock.xlsx
 
 A number and an underscore before the name give the id; without them it is the modification time
-in milliseconds. The two subfolders are optional and percent-encoded, as Spark's partitions are.
+in milliseconds. The subfolders are optional and percent-encoded, as Spark's partitions are.
+Without ``received_at``, a file counts as received when it was last modified, in UTC.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.text import extracted, matches, replaced
+from stallwise.functions.text import empty_to_null, extracted, matches, replaced
+from stallwise.operators.columns import sql_text
 from stallwise.operators.partitions import spread
 from stallwise.operators.small import local_frame
+from stallwise.sources.decoding import archive_problem, joined_lines
 from stallwise.workspace import listed_files, matching_paths
 
 FILE_KEY = ("file_id", "file_name")
@@ -36,8 +39,16 @@ TOO_LARGE = "too large to be read as a whole"
 # The most that one Spark value can hold.
 MOST_FILE_BYTES = 2**31 - 2**10
 
+# So many new files are picked out by name. With more, all are read and the known ones dropped.
+MOST_NAMED_FILES = 20_000
+
 ORIGIN = ("_metadata.file_path AS uri", "_metadata.file_modification_time AS modified")
 
+# Spark's text and CSV readers unpack the files that have one of these endings.
+IS_ARCHIVE = "_metadata.file_name RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
+
+IS_FIRST_PIECE = "part.block = 0 AND part.piece = 0"
+
 _BYTES_PER_TASK = 32 * 2**20
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"format": "binaryFile", "schema": _SCAN_SCHEMA, "recursiveFileLookup": True}
@@ -49,6 +60,9 @@ class Inbox:
     """The files under a folder. ``sheet`` and ``start_row`` apply where a path names none.
 
     With ``only``, just the files of these URIs are read, as :func:`watch_folder` gives them.
+    ``labels`` are further ``name=value`` subfolders that become text columns of each file. A text
+    file of more than ``piece_bytes`` is large: it is scanned by many tasks instead of being held in
+    one row. A ``condition`` is SQL over ``_metadata``, and other files are never opened.
     """
 
     spark: SparkSession
@@ -56,62 +70,110 @@ class Inbox:
     sheet: str | int | None = None
     start_row: int = 1
     only: Sequence[str] | None = None
+    labels: Sequence[str] = ()
+    piece_bytes: int = 2**20
 
     @property
     def paths(self) -> list[str]:
-        """What to hand to one of Spark's readers, which take every path as a pattern."""
-        if self.only is None:
-            return [str(self.folder)]
-        return [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in self.only]
+        """What to hand to one of Spark's readers."""
+        return [str(self.folder)] if self.only is None else as_patterns(self.only)
+
+    @property
+    def is_large(self) -> str:
+        """The condition that a file is large, or is packed and so may be."""
+        return f"(_metadata.file_size > {self.piece_bytes} OR {IS_ARCHIVE})"
+
+    def has_large_files(self) -> bool:
+        """Whether any file meets :attr:`is_large`."""
+        return self._overview.has_large
+
+    def listing(self, condition: str = "true") -> DataFrame:
+        """The ``uri`` and the details of the files that have any bytes. None is opened."""
+        files = self._scan.where(condition).selectExpr(*ORIGIN)
+        return self.packed(files).withColumns(self.details())
 
     def contents(self, condition: str = "true") -> DataFrame:
-        """The files whose ``_metadata`` meets the condition, each whole in one row."""
-        wanted = self._scan.where(condition).where(F.col("length") <= MOST_FILE_BYTES)
-        return self.described(self.packed(wanted.selectExpr(*ORIGIN, "content AS file_bytes")))
+        """The files that meet the condition, each whole in one row."""
+        return self.described(self._whole(condition))
+
+    def pieces(self, condition: str = "true") -> DataFrame:
+        """Text files of any size, as ``file_bytes`` of whole lines and about ``piece_bytes`` each.
+
+        Beside them are the file's ``uri`` and ``modified``, and the ``part``, which sorts a file's
+        pieces. A small file is one piece. The pieces of a large one lack a UTF-8 byte-order mark,
+        and the last of them always ends in a line feed.
+        """
+        first = "named_struct('block', 0L, 'piece', 0) AS part"
+        small = self._whole(f"({condition}) AND NOT {self.is_large}").selectExpr("*", first)
+        if not self.has_large_files():
+            return small
+        scan = self.spark.read.text(self.paths, lineSep="\n", recursiveFileLookup=True)
+        lines = scan.where(f"({condition}) AND {self.is_large}").selectExpr(
+            *ORIGIN, "_metadata.file_block_start AS block", "binary(value) AS line"
+        )
+        joined = joined_lines(lines, self.piece_bytes)
+        return small.union(joined.selectExpr(*small.columns[:-1], "struct(block, piece) AS part"))
+
+    def damaged_archives(self) -> DataFrame:
+        """The ``uri``, ``modified`` and ``problem`` of the packed files that cannot be unpacked.
+
+        Spark would fail the whole scan on them or, if told to ignore damage, keep half a file.
+        """
+        name = self.details()["file_name"]
+        checked = self._whole(IS_ARCHIVE).withColumn("problem", archive_problem("file_bytes", name))
+        damaged = checked.where("problem IS NOT NULL").drop("file_bytes")
+        return damaged.union(self._beyond_limit(IS_ARCHIVE))
 
     def too_large(self, condition: str = "true") -> DataFrame:
         """The files that :meth:`contents` leaves out for their size. None is opened."""
-        large = self._scan.where(condition).where(F.col("length") > MOST_FILE_BYTES)
-        return self._rejected(large.selectExpr(*ORIGIN), TOO_LARGE)
+        return self.rejected(self._beyond_limit(condition))
 
     def passed_over(self) -> DataFrame:
         """The files that Spark's readers skip in silence: empty ones, and those of hidden names."""
-        path = F.regexp_replace("uri", "^[^/]*/+", "").alias("path")
-        scanned = self.packed(self._scan.selectExpr(*ORIGIN)).select(path)
-        empty = listed_files(self._scan).select("uri", path).join(scanned, "path", "anti")
-        levels = range(self._listing[1]) if self.only is None else ()
+        levels = range(self._overview.levels) if self.only is None else ()
         hidden = [
-            (quote(found, safe="/:="),)
+            (quote(found, safe="/:="), HIDDEN)
             for level in levels
             for found in matching_paths(self.spark, f"{self.folder}{'/*' * level}/[_.]*")
             if not _WRITERS_MARKS.search(found)
         ]
-        hidden_files = local_frame(self.spark, hidden, "uri string")
-        return self._rejected(empty, EMPTY).union(self._rejected(hidden_files, HIDDEN))
+        path = F.regexp_replace("uri", "^[^/]*/+", "").alias("path")
+        scanned = self.packed(self._scan.selectExpr(*ORIGIN)).select(path)
+        empty = listed_files(self._scan).select("uri", path).join(scanned, "path", "anti")
+        both = local_frame(self.spark, hidden, "uri string, problem string").union(
+            empty.select("uri", F.lit(EMPTY))
+        )
+        return self.rejected(both.withColumn("modified", F.expr("timestamp(NULL)")))
+
+    def rejected(self, files: DataFrame) -> DataFrame:
+        """Files with ``uri``, ``modified`` and ``problem``, as they are listed."""
+        return self.described(files).select(*FILE_KEY, *self.labels, "problem")
 
     def packed(self, scan: DataFrame) -> DataFrame:
         """Spark gives a task at most 32 files, however tiny. Pack more where all are small."""
         cores = self.spark.sparkContext.defaultParallelism
-        return scan.coalesce(max(cores, self._listing[0] // _BYTES_PER_TASK))
+        return scan.coalesce(max(cores, min(self._overview.most_bytes // _BYTES_PER_TASK, 2**30)))
 
     def described(self, files: DataFrame) -> DataFrame:
         """Replace ``uri`` and ``modified`` by what they say about each file."""
         return files.withColumns(self.details()).drop("uri", "modified")
 
     def details(self) -> dict[str, Column]:
-        """A file's id, name, sheet and start row, from its ``uri`` and ``modified``."""
-
-        def decoded(text: Column) -> Column:
-            return F.coalesce(F.try_url_decode(replaced(text, "+", "%2B")), text)
+        """What a file's ``uri`` and ``modified`` say about it."""
+        return dict(self._details)
 
+    @cached_property
+    def _details(self) -> dict[str, Column]:
         number = extracted("uri", r"/([0-9]{1,18})_[^/]*\z").cast("bigint")
-        own_sheet = decoded(decoded(extracted("uri", r"/sheet=([^/]*)/")))
         own_start = extracted("uri", r"/start_row=([0-9]{1,9})/").cast("int")
+        in_utc = "timestampadd(MICROSECOND, unix_micros(modified), TIMESTAMP_NTZ '1970-01-01')"
         return {
             "file_id": F.coalesce(number, F.unix_millis("modified")),
-            "file_name": decoded(extracted("uri", r"/(?:[0-9]{1,18}_)?([^/]*)\z")),
-            "sheet": F.coalesce(own_sheet, F.lit(self.sheet).cast("string")),
+            "file_name": _unescaped(extracted("uri", r"/(?:[0-9]{1,18}_)?([^/]*)\z")),
+            "received_at": F.nvl(_label("received_at").try_cast("timestamp_ntz"), F.expr(in_utc)),
+            "sheet": F.coalesce(empty_to_null(_label("sheet")), F.lit(self.sheet).cast("string")),
             "start_row": F.coalesce(own_start, F.lit(self.start_row)),
+            **{name: _label(name) for name in self.labels},
         }
 
     @cached_property
@@ -119,17 +181,38 @@ class Inbox:
         return self.spark.read.load(self.paths, **_SCAN_OPTIONS)
 
     @cached_property
-    def _listing(self) -> tuple[int, int]:
-        """The bytes of all files if each were the longest, and the levels of folders to search."""
-        depth = "size(split(path, '/'))"
-        levels = f"nvl(max({depth}) - min({depth}), 0) + 3"
-        sizes = self._scan.coalesce(self.spark.sparkContext.defaultParallelism)
-        return tuple(sizes.selectExpr("nvl(count(*) * max(length), 0)", levels).first())
+    def _overview(self) -> Row:
+        """The bytes of all files if each were the longest, the levels of folders, and more."""
+        files = self._scan.selectExpr(
+            "length", "size(split(path, '/')) AS depth", f"{self.is_large} AS is_large"
+        )
+        totals = (
+            "nvl(count(*) * max(length), 0) AS most_bytes",
+            "nvl(max(depth) - min(depth), 0) + 3 AS levels",
+            "nvl(bool_or(is_large), false) AS has_large",
+        )
+        return (
+            files.coalesce(self.spark.sparkContext.defaultParallelism).selectExpr(*totals).first()
+        )
+
+    def _whole(self, condition: str) -> DataFrame:
+        wanted = self._scan.where(condition).where(F.col("length") <= MOST_FILE_BYTES)
+        return self.packed(wanted.selectExpr(*ORIGIN, "content AS file_bytes"))
+
+    def _beyond_limit(self, condition: str) -> DataFrame:
+        large = self._scan.where(f"({condition}) AND _metadata.file_size > {MOST_FILE_BYTES}")
+        return large.selectExpr(*ORIGIN, f"'{TOO_LARGE}' AS problem")
+
+
+def as_patterns(uris: Iterable[str]) -> list[str]:
+    """The URIs as paths for Spark's readers, which take every path as a pattern."""
+    return [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in uris]
 
-    def _rejected(self, files: DataFrame, problem: str) -> DataFrame:
-        if "modified" not in files.columns:
-            files = files.withColumn("modified", F.expr("timestamp(NULL)"))
-        return self.described(files).select(*FILE_KEY, F.lit(problem).alias("problem"))
+
+def is_among(uris: Iterable[str]) -> str:
+    """The condition that a file has one of the URIs."""
+    listed = ", ".join(map(sql_text, uris))
+    return f"_metadata.file_path IN ({listed})" if listed else "false"
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -146,3 +229,18 @@ def files_of_kind(export_files: DataFrame, *kinds: str) -> DataFrame:
 def has_ending(*endings: str) -> Column:
     """Whether a file's name ends in one of the endings, in any case."""
     return matches("file_name", rf"(?i)\.(?:{'|'.join(endings)})\z")
+
+
+def name_ends_in(*endings: str) -> str:
+    """The same as :func:`has_ending`, as a condition for an :class:`Inbox`."""
+    return f"_metadata.file_name RLIKE '(?i)[.]({'|'.join(endings)})$'"
+
+
+def _label(name: str) -> Column:
+    """The value of a ``name=value`` subfolder, escaped in the path and again in its URI."""
+    found = F.regexp_extract_all("uri", F.lit(f"/{name}=([^/]*)(?=/)"), 1)
+    return _unescaped(_unescaped(F.try_element_at(found, F.lit(-1))))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(replaced(text, "+", "%2B")), text)

@@ -73,6 +73,20 @@ def write_files(folder: Path, files: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
+def write_answers(folder: Path, responses: Iterable[Mapping[str, Any]]) -> str:
+    """Put rows of ``api_responses`` into a folder, with their description in their paths."""
+    for response in responses:
+        given = [
+            n for n in ("kind", "subject", "date_from", "date_to") if response.get(n) is not None
+        ]
+        parent = folder.joinpath(*(f"{n}={quote(str(response[n]), safe='')}" for n in given))
+        parent.mkdir(parents=True, exist_ok=True)
+        (parent / f"{response['response_id']}_a.json").write_bytes(
+            (response["body"] or "").encode()
+        )
+    return str(folder)
+
+
 def delimited_file(
     rows: Iterable[Sequence], separator: str = ";", encoding: str = "utf-8"
 ) -> bytes:

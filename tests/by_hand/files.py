@@ -168,9 +168,10 @@ def working_separator(file: dict) -> tuple:
     return (None,) * 5
 
 
-def uploads(data_dir: str) -> Iterator[tuple[int, list[str], list[list]]]:
-    """The id, column names and cleaned rows of each upload."""
-    for file in stored_rows(data_dir, "export_files", kind="upload"):
+def uploads(source: str | list[dict]) -> Iterator[tuple[int, list[str], list[list]]]:
+    """The id, column names and cleaned rows of each upload in a data folder, or of given files."""
+    is_folder = isinstance(source, str)
+    for file in stored_rows(source, "export_files", kind="upload") if is_folder else source:
         rows = sheet_rows(file) if ending(file) == "xlsx" else []
         if ending(file) in ("csv", "tsv", "txt"):
             _, separator, _, text = detect(file)
@@ -182,10 +183,10 @@ def uploads(data_dir: str) -> Iterator[tuple[int, list[str], list[list]]]:
         yield file["file_id"], names, [row for row in cleaned if any(row)]
 
 
-def upload_cells(data_dir: str) -> list[tuple]:
+def upload_cells(source: str | list[dict]) -> list[tuple]:
     return [
         (file_id, row_no, col_no, names[col_no - 1], cell)
-        for file_id, names, rows in uploads(data_dir)
+        for file_id, names, rows in uploads(source)
         for row_no, row in enumerate(rows, 1)
         for col_no, cell in enumerate(row, 1)
     ]
@@ -198,3 +199,18 @@ def workbook_cells(data_dir: str) -> list[tuple]:
         for file in books
         for place, value in (sheet_cells(file) or {}).items()
     ]
+
+
+def in_legacy(data_dir: str) -> list[dict]:
+    """Text files with their ``encoding`` and ``text``; most with Cyrillic letters are rewritten."""
+    rewritten = []
+    for file in stored_rows(data_dir, "export_files"):
+        is_text = file["file_bytes"] and ending(file) in ("csv", "tsv", "txt")
+        if is_text and file["kind"] in ("accruals", "upload"):
+            encoding, _, _, text = detect(file)
+            if file["file_id"] % 3 and any("\u0400" <= letter <= "\u04ff" for letter in text):
+                encoding = ("windows-1251", "koi8-r")[file["file_id"] % 3 - 1]
+                file["file_bytes"] = text.encode(encoding, "replace")
+                text = file["file_bytes"].decode(encoding)
+            rewritten.append(file | {"encoding": encoding, "text": text})
+    return rewritten

@@ -54,3 +54,31 @@ def rough_dir(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds one of the seller's tables from a few dicts; ids count up, other cells are null."""
     return lambda name, *rows: building.seller_table(spark, name, rows)
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Path:
+    """An empty folder for received files."""
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+@pytest.fixture
+def small_blocks(spark: SparkSession) -> Iterator[None]:
+    """Spark splits files of a few kilobytes as it would split large ones."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def plan_of(spark: SparkSession, capsys: pytest.CaptureFixture) -> Iterator[Callable]:
+    """Gives a frame's plan as it would be with tables too large to broadcast."""
+
+    def explain(frame: DataFrame, mode: str = "formatted") -> str:
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield explain
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

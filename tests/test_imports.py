@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 
 from stallwise.operators.days import DaySelection
+from stallwise.operators.evolution import added_columns
 from stallwise.plans.imports import loading
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
 from stallwise.plans.imports.parsing import ROW_HASH, inbox_rows
@@ -28,12 +29,6 @@ def line(number, name="", day="2025-09-02"):
     return [f"o{number}", f"s{number}", day, "code", name]
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
-
-
 @pytest.mark.parametrize(
     ("layout", "stored", "run"),
     [
@@ -61,7 +56,8 @@ def test_import_equals_loading_file_by_file(spark, rough_dir, inbox, tmp_path, l
     after = imported.table.read()
     assert_same_rows(after.where("file_id IS NULL").select(before.columns), rows_of(before))
     assert after.select(layout.id_column).distinct().count() == before.count() + len(inserted)
-    assert after.columns[-len(layout.aliases) - 1 :] == [*layout.aliases, ROW_HASH]
+    last_columns = [*layout.aliases, *added_columns(after.schema).values(), ROW_HASH]
+    assert after.columns[-len(last_columns) :] == last_columns
 
 
 def test_rejected_files_are_listed_with_their_reason(spark, inbox, tmp_path):
@@ -118,13 +114,6 @@ def test_a_rebuilt_table_holds_the_same_cells_and_serves_the_reports(spark, roug
     assert sales_windows(spark, str(tmp_path)).count() > 100
 
 
-@pytest.fixture
-def small_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 @pytest.mark.usefixtures("small_blocks")
 def test_files_of_many_blocks_are_read_or_rejected_whole(spark, inbox):
     chance = random.Random(6)
@@ -140,7 +129,7 @@ def test_files_of_many_blocks_are_read_or_rejected_whole(spark, inbox):
     (inbox / "3_after.csv").write_bytes(top + body + b'o;s;d;c;"a"b\n' + body)
     (inbox / "4_legacy.csv").write_bytes(top + body + b"\xff\n" + body)
 
-    parsed = inbox_rows(Inbox(spark, str(inbox), start_row=2), ORDERS)
+    parsed = inbox_rows(Inbox(spark, str(inbox), start_row=2, piece_bytes=1000), ORDERS)
     rows = parsed.orderBy("file_id", "row_no").collect()
     large = [row for row in rows if row.file_id == 1 and row.row_no is not None]
     assert [row.item_name or "" for row in large] == [*names, 'a"b"c"', *names]

@@ -30,17 +30,6 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_no_python_no_all_pairs_and_no_single_task(spark, small_dir, plan_of, job):
     plan = plan_of(JOBS[job](SellerData(spark, small_dir)))
