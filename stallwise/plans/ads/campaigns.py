@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of, dotted_to_iso, iso_day
-from stallwise.functions.json_values import json_at, json_list, json_numbers, json_object, json_text
+from stallwise.functions.json_values import json_at, json_numbers, json_text
 from stallwise.functions.keys import run_on_hash
 from stallwise.functions.text import empty_to_null
 from stallwise.operators.columns import named
@@ -71,7 +71,6 @@ log = logging.getLogger(__name__)
 
 def current_campaigns(responses: DataFrame) -> DataFrame:
     """The latest entry of each campaign in the list answers, wrapped in ``list`` or bare."""
-    items = F.coalesce(json_list("doc", "list"), json_list("doc"))
     lone_placement = json_text("entry", "placement")
     columns = named(
         campaign_id=empty_to_null(json_text("entry", "id", "campaignId")),
@@ -81,7 +80,7 @@ def current_campaigns(responses: DataFrame) -> DataFrame:
             F.when(F.isnotnull(lone_placement), F.array(lone_placement)),
         ),
     )
-    listed = entries(of_kind(responses, "campaign_list"), items).select(*columns, *ENTRY_ORDER)
+    listed = entries(of_kind(responses, "campaign_list")).select(*columns, *ENTRY_ORDER)
     known = listed.where("campaign_id IS NOT NULL")
     return last_per_key(known, ["campaign_id"], ENTRY_ORDER).drop(*ENTRY_ORDER)
 
@@ -101,10 +100,7 @@ def report_rows(responses: DataFrame) -> DataFrame:
     Reports come under the campaign's id or at the top. They list their rows by day, but do not
     always say which; such a row gets the day that its place implies, and ``was_filled``.
     """
-    own = json_list(F.try_element_at(json_object("doc"), "subject"), "report.rows")
-    items = F.when(F.array_size(own) > 0, own).otherwise(json_list("doc", "report.rows"))
-    reports = to_unpack(responses, "campaign_report")
-    rows = entries(reports, items, ["subject", "date_from", "date_to"])
+    rows = entries(to_unpack(responses, "campaign_report"), ["subject", "date_from", "date_to"])
     given = empty_to_null(json_text("entry", "date"))
     dealt = iso_day(dealt_day(*map(F.col, ["row_no", "row_count", "date_from", "date_to"])))
     return rows.withColumns(

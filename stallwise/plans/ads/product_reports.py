@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import day_of
-from stallwise.functions.json_values import has_key, json_at, json_list, json_numbers, json_text
+from stallwise.functions.json_values import has_key, json_at, json_numbers, json_text
 from stallwise.functions.keys import run_on_hash
 from stallwise.functions.numbers import strict_number
 from stallwise.operators.columns import require_columns, with_computed
@@ -29,6 +29,7 @@ from stallwise.sources.responses import (
     FAILURES,
     entries,
     of_kind,
+    parsed,
     to_unpack,
     unreadable,
 )
@@ -98,8 +99,7 @@ def reports_of(responses: DataFrame, days: Sequence[date] | None = None) -> Data
 
 def report_rows(responses: DataFrame) -> DataFrame:
     """The rows of all product reports as ``entry``, from ``rows`` or else ``report.rows``."""
-    items = F.coalesce(json_list("doc", "rows"), json_list("doc", "report.rows"))
-    return entries(to_unpack(responses, "product_report"), items, ["date_from"])
+    return entries(to_unpack(responses, "product_report"), ["date_from"])
 
 
 def report_patches(reports: DataFrame, layout: FieldMerge = LAYOUT) -> DataFrame:
@@ -136,7 +136,8 @@ def load_product_reports(
 ) -> SnapshotTable:
     """Upsert the reports of one day, several or all. Unreadable ones are filed as ``failures``."""
     table = product_report_table(responses.sparkSession, target)
-    reports = reports_of(responses, None if days is None else parse_days(days))
+    fetched = reports_of(responses, None if days is None else parse_days(days))
+    reports = checkpoint(parsed(to_unpack(fetched, "product_report")))
     patches = report_patches(reports)
     stored = table.read_touched(patches, reports.withColumnRenamed("date_from", "stat_day"))
     table.replace_periods(LAYOUT.merge(stored, patches), {FAILURES: unreadable(reports)})

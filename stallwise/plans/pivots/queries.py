@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from stallwise.operators.formulas import Formula, with_formulas
 from stallwise.operators.pivot import pivot_cells, with_field_names
 from stallwise.operators.pivot_spec import Metric, PivotSpec
 from stallwise.plans.ads.totals import MEASURES
-from stallwise.plans.pivots import browse, profiles
-from stallwise.sinks.exports import export_lines
+from stallwise.plans.pivots import browse, profiles, search
+from stallwise.sinks.exports import export_csv, export_lines
 from stallwise.sources.tables import SellerData, read_table
 from stallwise.workspace import new_folder
 
@@ -120,6 +121,20 @@ COSTLY_BOOSTS = PivotSpec(
     hidden=["category", "cpc_order_count", "cpc_orders_money", "cpc_money_spent", "extra"],
 )
 
+# Searches in the items of shared sheets, and in the further keys of advertising documents.
+RECORD_SEARCHES = """{
+    "tagged": {"fields.tags": {"$all": ["加急", "易碎"], "$size": 2}},
+    "resent": {"fields.item.text": "补发"},
+    "textless": {"fields.item": {"$elemMatch": {"text": {"$exists": false}}}},
+    "not_large": {"fields.qty": {"$not": {"$gte": 100}}},
+    "no_cost": {"fields.unit_cost": null},
+    "cleared": {"fields.unit_cost": {"$exists": true, "$eq": null}},
+    "pending": {"$nor": [{"fields.checked": true}, {"fields.tags": "样品"}]}
+}"""
+AD_SEARCHES = """{"high_bid": {"extra.Bid": {"$gte": 20}}}"""
+
+log = logging.getLogger(__name__)
+
 
 def ad_calculated_fields(
     spark: SparkSession, data_dir: str, formulas: Mapping[str, str] = AD_FORMULAS
@@ -140,6 +155,24 @@ def ad_document_query(
     return found.withColumnRenamed("placement", "placement_text")
 
 
+def nested_document_search(
+    spark: SparkSession,
+    data_dir: str,
+    in_records: search.NamedFilters = RECORD_SEARCHES,
+    in_ads: search.NamedFilters = AD_SEARCHES,
+) -> DataFrame:
+    """The shared-sheet items and advertising documents that match filters on their nested keys."""
+    data = SellerData(spark, data_dir)
+    found = search.search_records(data["api_responses"], in_records)
+    listed = export_csv(found.unreadable_pages, new_folder(spark, "unreadable-pages"))
+    log.info("the pages that could not be searched are listed in %s", listed)
+    items = found.matches.selectExpr(
+        "filter_name", "response_id AS source_id", "item_no", "record_id"
+    )
+    ads = search.search_rows(data["ad_stats"], in_ads)
+    return items.union(ads.selectExpr("filter_name", "doc_id", "0", "NULL"))
+
+
 def campaign_spend_review(
     spark: SparkSession,
     data_dir: str,

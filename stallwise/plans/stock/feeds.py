@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.json_values import json_at, json_list
+from stallwise.functions.json_values import json_at
 from stallwise.functions.keys import warehouse_key
 from stallwise.functions.numbers import or_zero
 from stallwise.functions.text import or_empty
@@ -28,7 +28,7 @@ SIZE_ROW = """struct<
 
 def stock_rows(responses: DataFrame) -> DataFrame:
     """The rows of all stock pages, in the shape of ``warehouse_stock``. Repeats stay."""
-    return _typed_entries(responses, "stock_page", "result.rows", STOCK_ROW)
+    return _typed_entries(responses, "stock_page", STOCK_ROW)
 
 
 def load_stock_pages(responses: DataFrame, target: str) -> SnapshotTable:
@@ -75,7 +75,7 @@ def stock_totals(rows: DataFrame) -> DataFrame:
 
 def product_sizes(responses: DataFrame) -> DataFrame:
     """The latest size and weight of each ``sku``, with its shipping volume in ``litres``."""
-    sizes = _typed_entries(responses, "attribute_page", "result", SIZE_ROW)
+    sizes = _typed_entries(responses, "attribute_page", SIZE_ROW)
     return (
         last_per_key(sizes, ["sku"], ENTRY_ORDER)
         .drop(*ENTRY_ORDER)
@@ -93,7 +93,7 @@ def load_product_sizes(responses: DataFrame, target: str) -> SnapshotTable:
     return table
 
 
-def _typed_entries(responses: DataFrame, kind: str, path: str, row_type: str) -> DataFrame:
-    rows = entries(of_kind(responses, kind), json_list("doc", path))
+def _typed_entries(responses: DataFrame, kind: str, row_type: str) -> DataFrame:
+    rows = entries(of_kind(responses, kind))
     typed = with_computed(rows, entry=json_at("entry", as_type=row_type))
     return typed.select("entry.*", *ENTRY_ORDER).where("sku IS NOT NULL")

@@ -1,77 +1,157 @@
-"""Fetched JSON answers, as stored in ``api_responses``.
+"""Fetched JSON answers, as stored in ``api_responses`` or saved as files in a folder.
 
 A body is readable if all of it is one JSON value; of a repeated key, the last value counts. Any
-other yields nothing, not even its first rows.
+other yields nothing, not even its first rows. A saved answer is described by its path::
+
+    answers/kind=campaign_report/subject=50000001/date_from=2025-09-01/date_to=2025-09-07/41_a.json
+
+The number before the name is its ``response_id``. Subfolders that do not apply are left out.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.functions.json_values import END_MARK, whole_json
 from stallwise.operators.columns import require_columns, unnest, with_computed
 from stallwise.operators.partitions import spread
+from stallwise.sources import delimited
+from stallwise.sources.files import EMPTY, Inbox
+
+# Where each kind of answer keeps its entries; the first of the paths that holds a list counts.
+# A campaign report may also lie under the id of its campaign.
+ENTRY_PATHS = {
+    "campaign_list": ("list", ""),
+    "campaign_report": ("report.rows",),
+    "product_report": ("rows", "report.rows"),
+    "stock_page": ("result.rows",),
+    "attribute_page": ("result",),
+    "field_schema": ("items",),
+    "record_page": ("items",),
+}
 
 # Later answers, and later entries within one, sort last.
 ENTRY_ORDER = ("response_id", "row_no")
 
+DESCRIPTION = ("kind", "subject", "date_from", "date_to")
+
 FAILURES = "failures"
 FAILURES_SCHEMA = "response_id bigint, kind string, subject string, date_from date, reason string"
 
-_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
-_END_MARK = uuid.uuid4().hex
-# No shorter text reaches the 128 MB that Spark allows a parsed value.
-_LARGE_BYTES = 16 * 2**20
+# No shorter text reaches the 128 MB that Spark allows one schemaless value.
+LARGE_BYTES = 16 * 2**20
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def answer_folder(spark: SparkSession, folder: str) -> Inbox:
+    """The files of a folder of saved answers."""
+    return Inbox(spark, folder, labels=DESCRIPTION)
+
+
+def saved_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of saved answers in the shape of ``api_responses``, for any job that takes that."""
+    return answers_in(answer_folder(spark, folder))
+
+
+def answers_in(inbox: Inbox, condition: str = "true") -> DataFrame:
+    """One row per file, with its ``file_name`` and, where it has no text, its ``problem``.
+
+    A filter on an answer's id or description is applied to the paths, so other files stay closed.
+    """
+    texts = with_computed(inbox.contents(condition), body=delimited.utf8_text("file_bytes"))
+    read = texts.withColumn("problem", F.when(F.isnull("body"), delimited.NOT_TEXT))
+    unread = inbox.too_large(condition).union(inbox.passed_over())
+    return read.unionByName(unread, allowMissingColumns=True).selectExpr(
+        "file_id AS response_id",
+        "received_at AS fetched_at",
+        "kind",
+        "subject",
+        "try_cast(date_from AS date) AS date_from",
+        "try_cast(date_to AS date) AS date_to",
+        "body",
+        "file_name",
+        f"nullif(problem, '{EMPTY}') AS problem",
+    )
 
 
 def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
     """The responses of the given kinds, as fetched or already :func:`parsed`."""
-    content = "doc" if "doc" in responses.columns else "body"
-    require_columns(responses, ["response_id", "kind", content], "api_responses")
+    content = "items" if "items" in responses.columns else "body"
+    require_columns(responses, ["response_id", "kind", "subject", content], "api_responses")
     return responses.where(F.col("kind").isin(*kinds))
 
 
 def to_unpack(responses: DataFrame, kind: str) -> DataFrame:
     """The responses of a kind that holds many rows each, spread over the cores."""
     chosen = of_kind(responses, kind)
-    return chosen if "doc" in responses.columns else spread(chosen, "response_id")
+    return chosen if "items" in responses.columns else spread(chosen, "response_id")
 
 
 def parsed(responses: DataFrame) -> DataFrame:
-    """Replace each ``body`` by the variant ``doc`` or, if it is unreadable, by the ``reason``.
+    """Replace each ``body`` by its entries as variant ``items``, or by the ``reason`` why not.
 
-    Spark's parser stops after the first value. So the body is parsed as the first element of a
-    list, and is whole only if a mark that no answer can know follows as the second.
+    A large body is parsed by the declared schema of its kind, in which only the single entries are
+    schemaless. So the size of an entry is limited, but not their number.
     """
-    if "doc" in responses.columns:
+    if "items" in responses.columns:
         return responses
-    responses.sparkSession.conf.set(_REPEATED_KEYS, "true")
-    listed = f"""try_cast(try_parse_json('[' || body || ',"{_END_MARK}"]') AS array<variant>)"""
-    is_whole = f"try_cast(get(both, 1) AS string) = '{_END_MARK}'"
-    doc = F.expr(f"transform(array({listed}), both -> IF({is_whole}, both[0], NULL))[0]")
-    reason = f"""
-        CASE WHEN body IS NULL THEN 'no body'
-             WHEN doc IS NOT NULL THEN NULL
-             WHEN octet_length(body) > {_LARGE_BYTES} AND json_array_length('[' || body || ']') = 1
-             THEN 'too large to be parsed' ELSE 'not valid JSON' END AS reason"""
-    return with_computed(responses, doc=doc).selectExpr("* EXCEPT (body)", reason)
+    is_large = f"octet_length(body) > {LARGE_BYTES}"
+    docs = with_computed(responses, doc=whole_json(F.expr(f"IF({is_large}, NULL, body)")))
+
+    # The parser stops after the first value, so it must be seen to reach a mark after the body.
+    marked = f"""'{{"answer":' || body || ',"mark":"{END_MARK}"}}'"""
+    is_whole = f"""from_json({marked}, 'mark string', {_STRICT}).mark = '{END_MARK}'
+                   AND json_array_length('[' || body || ']') = 1"""
+    by_doc = _items("doc", "try_cast(doc AS map<string, variant>)[subject]", _list_in_variant)
+    by_schema = _items("body", "from_json(body, 'map<string, string>')[subject]", _list_in_text)
+    content = f"""
+        CASE WHEN doc IS NOT NULL THEN struct({by_doc} AS items)
+             WHEN {is_large} AND {is_whole} THEN struct({by_schema} AS items) END"""
+    no_body = "nvl(problem, 'no body')" if "problem" in responses.columns else "'no body'"
+    reason = f"IF(body IS NULL, {no_body}, IF(content IS NULL, 'not valid JSON', NULL)) AS reason"
+    # Inside a lambda, Spark neither generates code for all the branches nor evaluates any early.
+    lazily = F.expr(f"transform(array(0), unused -> {content})[0]")
+    return with_computed(docs, content=lazily).selectExpr(
+        "* EXCEPT (body, doc, content)", "content.items", reason
+    )
 
 
 def unreadable(responses: DataFrame) -> DataFrame:
     """The responses whose body cannot be read, with the reason."""
-    failed = parsed(responses).where("doc IS NULL")
+    failed = parsed(responses).where("reason IS NOT NULL")
     return failed.selectExpr("response_id", "kind", "subject", "date_from", "reason")
 
 
-def entries(responses: DataFrame, items: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per element of a list in each body.
+def entries(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per entry of each answer.
 
-    ``items`` finds the list in the variant column ``doc``. The result has ``response_id``, the
-    ``keep`` columns, the list's ``row_count``, ``row_no`` from 1 and the variant ``entry``.
+    The result has ``response_id``, the ``keep`` columns, the answer's ``row_count``, ``row_no``
+    from 1 and the variant ``entry``.
     """
-    lists = parsed(responses).select("response_id", *keep, items.alias("items"))
+    lists = parsed(responses).select("response_id", *keep, "items")
     counted = lists.withColumn("row_count", F.array_size("items"))
     return unnest(counted, "items", "row_no", "entry").drop("items")
+
+
+def _items(answer: str, under_subject: str, list_in: Callable[[str, str], str]) -> str:
+    own = list_in(under_subject, *ENTRY_PATHS["campaign_report"])
+    cases = [f"WHEN kind = 'campaign_report' AND array_size({own}) > 0 THEN {own}"]
+    for kind, paths in ENTRY_PATHS.items():
+        found = ", ".join(list_in(answer, path) for path in paths)
+        cases.append(f"WHEN kind = '{kind}' THEN coalesce({found})")
+    return f"CASE {' '.join(cases)} END"
+
+
+def _list_in_variant(value: str, path: str) -> str:
+    return f"try_variant_get({value}, '{f'$.{path}'.rstrip('.')}', 'array<variant>')"
+
+
+def _list_in_text(text: str, path: str) -> str:
+    schema, keys = "array<variant>", path.split(".") if path else []
+    for key in reversed(keys):
+        schema = f"struct<{key}: {schema}>"
+    return ".".join([f"from_json({text}, '{schema}')", *keys])

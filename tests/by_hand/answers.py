@@ -167,3 +167,39 @@ def restored(kind: int, words: str | None, amount: float | None, flag: bool | No
     except ValueError:
         return compact(words)
     return compact(words) if kind == 5 else words
+
+
+def entries(response: dict, body: Any) -> list:
+    """The entries of a parsed answer, by its kind."""
+    places = {
+        "campaign_list": [at(body, "list"), body],
+        "campaign_report": [
+            at(body, response["subject"], "report", "rows") or None,
+            at(body, "report", "rows"),
+        ],
+        "product_report": [at(body, "rows"), at(body, "report", "rows")],
+        "stock_page": [at(body, "result", "rows")],
+        "attribute_page": [at(body, "result")],
+        "field_schema": [at(body, "items")],
+        "record_page": [at(body, "items")],
+    }
+    return next((one for one in places.get(response["kind"], ()) if isinstance(one, list)), [])
+
+
+def folder_account(responses: list[dict]) -> list[tuple]:
+    """A row for each entry of the answers, and one for each answer without any."""
+    rows = []
+    for response in responses:
+        number, kind = response["response_id"], response["kind"]
+        try:
+            found = entries(response, json.loads(response["body"] or ""))
+        except ValueError:
+            rows.append((number, 0, kind, "unreadable", None, None))
+            continue
+        for entry_no, entry in enumerate(found, 1):
+            key = text(entry, "record_id", "field_id", "id", "campaignId", "SKU", "sku") or None
+            values = entry.values() if isinstance(entry, dict) else ()
+            rows.append((number, entry_no, kind, "loaded", key, sum(v is not None for v in values)))
+        if not found:
+            rows.append((number, 0, kind, "no_entries", None, None))
+    return rows
