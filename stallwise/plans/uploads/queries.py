@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwise.operators.days import Day, parse_day
 from stallwise.operators.pivot import pivot
 from stallwise.operators.pivot_spec import Metric, PivotSpec
+from stallwise.plans.sales.lines import CANCELLED
 from stallwise.plans.uploads import cells, formats
 from stallwise.sources.files import files_of_kind
-from stallwise.sources.tables import read_table
+from stallwise.sources.tables import SellerData, read_table
+from stallwise.sources.views import run_sql
 
 # With the file as the first level, one pivot serves all uploads; its subtotals are their totals.
 BY_CATEGORY = PivotSpec(
@@ -24,6 +27,36 @@ BY_CATEGORY = PivotSpec(
     filters={"units": {"$gte": 2}},
 )
 
+# A user's statement. Both sides are added up before they meet, so neither multiplies the other.
+LISTED_AGAINST_PAID = f"""
+WITH listed AS (
+    SELECT file_id, coalesce(category, '') AS category, count(*) AS listed_rows,
+           sum(leading_number(units)) AS listed_units, sum(loose_number(amount)) AS listed_amount
+    FROM weekly_lists
+    GROUP BY ALL
+), catalog AS (
+    SELECT product_id, min_by(category, record_no) AS category
+    FROM products
+    WHERE is_filled(product_id)
+    GROUP BY product_id
+), sold_products AS (
+    SELECT product_id, sum(plain_number(qty)) AS units, sum(unsigned_number(shipped_amount)) AS paid
+    FROM order_lines
+    WHERE day_of(processed_at) BETWEEN :first_day AND :last_day
+      AND trimmed(status) IS DISTINCT FROM '{CANCELLED}'
+    GROUP BY product_id
+), sold AS (
+    SELECT category, sum(units) AS units, sum(paid) AS paid
+    FROM sold_products JOIN catalog USING (product_id)
+    WHERE category <> ''
+    GROUP BY category
+)
+SELECT file_id, category, listed_rows, listed_units, listed_amount,
+       coalesce(units, 0) AS sold_units, coalesce(paid, 0) AS sold_amount,
+       DIV(DIV(listed_amount, listed_units), DIV(paid, units)) AS price_ratio
+FROM listed LEFT JOIN sold USING (category)
+"""
+
 
 def upload_format_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding and separator of each uploaded text file."""
@@ -54,5 +87,15 @@ def upload_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upload_sql_report(
+    spark: SparkSession, data_dir: str, first_day: Day = "2025-09-01", last_day: Day = "2025-09-14"
+) -> DataFrame:
+    """Listed prices against prices really paid, per upload and category, by one SQL statement."""
+    data, tables = SellerData(spark, data_dir), cells.upload_tables(_uploads(spark, data_dir))
+    data.register("weekly_lists", cells.named_columns(tables, ["category", "units", "amount"]))
+    days = {"first_day": parse_day(first_day), "last_day": parse_day(last_day)}
+    return run_sql(data, LISTED_AGAINST_PAID, days)
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_of_kind(read_table(spark, data_dir, "export_files"), "upload")

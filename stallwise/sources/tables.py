@@ -83,7 +83,7 @@ class SellerData:
         return sorted({*self._frames, *(SCHEMAS if self._folder else ())})
 
     def register(self, name: str, frame: DataFrame) -> None:
-        """Offer a further frame, such as an upload, under a name."""
+        """Offer a further frame, such as an upload, under a label: to filters, pivots and SQL."""
         self._frames[name] = frame
 
     def replacing(self, **frames: DataFrame) -> SellerData:
