@@ -1,11 +1,12 @@
 """Continuous loads into the same tables, by the same rules, as the batch imports.
 
-Repeats are recognised in the stored table rather than in stream state. There is no watermark to
-outlive, so a repeat is caught after any delay and no row is dropped for being late.
+The stored table has the last word on repeats, so one is caught after any delay, and no row is
+dropped for being late.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +18,25 @@ from stallwise.plans.imports import loading
 from stallwise.plans.imports.layouts import ORDERS, ExportLayout
 from stallwise.plans.imports.parsing import ROW_HASH
 from stallwise.sources.files import Inbox, watch_folder
+from stallwise.streaming.repeats import USUAL_MEMORY, RecentKeys
 from stallwise.streaming.runs import StreamRun
 
 
 def ingest_order_lines(
-    spark: SparkSession, source: str, target: str, run: StreamRun
+    spark: SparkSession, source: str, target: str, run: StreamRun, memory: timedelta = USUAL_MEMORY
 ) -> StreamingQuery:
-    """Store each arriving order line whose hash the order table at ``target`` lacks."""
+    """Store each arriving order line whose hash the order table at ``target`` lacks.
+
+    A repeat that is loaded within ``memory`` is dropped without a look into the table.
+    """
+    recent = RecentKeys([ROW_HASH], "loaded_at", run.progress, memory)
 
     def load(batch: DataFrame) -> None:
         table = loading.export_table(batch.sparkSession, target, ORDERS)
-        periods = loading.periods_to_check(table, batch, ORDERS)
-        table.insert_if_absent(loading.as_stored(batch, ORDERS), ROW_HASH, ["line_id"], periods)
+        loading.insert_stored(table, recent.sort_out(batch).in_doubt, ORDERS)
 
-    return run.each_batch(run.watch_table(spark, source, "order_lines"), load)
+    lines = loading.as_stored(run.watch_table(spark, source, "order_lines"), ORDERS)
+    return run.each_batch(recent.watch(lines), load)
 
 
 def ingest_export_files(

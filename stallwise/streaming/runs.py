@@ -45,7 +45,13 @@ class StreamRun:
         self, stream: DataFrame, load: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Start the stream, handing every batch to an idempotent ``load``."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: load(rows))
+        return self.each_numbered_batch(stream, lambda rows, _: load(rows), mode)
+
+    def each_numbered_batch(
+        self, stream: DataFrame, load: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """The same, with each batch's number. One that comes again after a stop keeps its own."""
+        writer = stream.writeStream.outputMode(mode).foreachBatch(load)
         return self._start(stream.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
