@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.operators.days import Day, Days
-from stallwise.plans.finance import close, economics, operations, statement
+from stallwise.plans.finance import close, corrections, economics, operations, statement
 from stallwise.plans.periods import REPORT_DAYS, TARGET_DAY
 from stallwise.sources.tables import SellerData, read_table
 from stallwise.workspace import new_folder
@@ -28,6 +28,18 @@ def operations_report(spark: SparkSession, data_dir: str, days: Days = REPORT_DA
     return published.rows.select(*operations.REPORT_COLUMNS)
 
 
+def profit_fee_correction(
+    spark: SparkSession, data_dir: str, days: Days = REPORT_DAYS
+) -> DataFrame:
+    """Publish the profit report, then its restatement with each booked fee counted once."""
+    data, target = SellerData(spark, data_dir), new_folder(spark, "profit-corrections")
+    operations.publish_report(data, days, f"{target}/report")
+    places = (f"{target}/report/table", days, f"{target}/corrections")
+    return corrections.publish_corrections(data, *places).rows.select(
+        *corrections.CORRECTION_COLUMNS
+    )
+
+
 def category_profit_rollup(
     spark: SparkSession, data_dir: str, days: Days = REPORT_DAYS
 ) -> DataFrame:
