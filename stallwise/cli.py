@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 import sys
@@ -17,30 +18,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 import stallwise
 from stallwise.errors import InputError
+from stallwise.models.encodings import EncodingModel
 from stallwise.operators.days import DaySelection, day_range, parse_days
 from stallwise.operators.filters import Exclusion
 from stallwise.operators.pivot import raw_view
 from stallwise.operators.pivot_layout import wide_pivot
 from stallwise.operators.pivot_spec import PivotSpec
 from stallwise.plans.ads import campaigns, product_reports, totals
-from stallwise.plans.finance import close, feeds
+from stallwise.plans.answers.loading import load_answers
+from stallwise.plans.finance import close, corrections, feeds
 from stallwise.plans.finance.economics import CostRules
 from stallwise.plans.imports import loading
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
+from stallwise.plans.imports.status_history import StatusHistory
 from stallwise.plans.logistics import costs, restatement
 from stallwise.plans.logistics.tariff import MODES, Tariff
+from stallwise.plans.pivots.search import search_records, search_rows
 from stallwise.plans.sheets.planning import plan_from_sheets
 from stallwise.plans.sheets.records import load_sheets
 from stallwise.plans.stock.feeds import load_product_sizes, load_stock_pages
 from stallwise.plans.stock.purchases import PurchaseRules
-from stallwise.plans.uploads.cells import ingest_uploads
+from stallwise.plans.uploads import recovery
+from stallwise.plans.uploads.cells import ingest_uploads, uploads_frame
 from stallwise.session import build_session
 from stallwise.sinks.exports import export_csv, export_json, export_lines
-from stallwise.sinks.tables import PeriodTable
-from stallwise.sources.files import REJECTED, REJECTED_SCHEMA
-from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA
+from stallwise.sinks.tables import PeriodTable, open_table
+from stallwise.sources.files import REJECTED, REJECTED_SCHEMA, Inbox
+from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA, saved_answers
 from stallwise.sources.tables import SellerData
+from stallwise.sources.views import run_sql
 from stallwise.streaming import ingest
+from stallwise.streaming.ledger import book_accruals
 from stallwise.streaming.matching import match_accruals
 from stallwise.streaming.runs import StreamRun
 from stallwise.streaming.sales import track_daily_sales
@@ -53,6 +61,7 @@ STREAMS = {
     "order-lines": ingest.ingest_order_lines,
     "product-reports": ingest.upsert_product_reports,
     "daily-sales": track_daily_sales,
+    "accrual-ledger": book_accruals,
 }
 
 OPTIONS = {
@@ -89,6 +98,14 @@ OPTIONS = {
     "--accruals": {"required": True, "help": "folder in which accruals arrive"},
     "--progress": {"required": True, "help": "folder in which the stream saves its progress"},
     "--every": {"help": "keep running and look so often, such as '5 minutes'"},
+    "--answers": {"action": "store_true", "help": "--data is a folder of saved JSON answers"},
+    "--encodings": {"help": "folder of a model from learn-encodings, to choose encodings with"},
+    "--report": {"required": True, "help": "folder of the published report table"},
+    "--filters": {"required": True, "type": Path, "help": "JSON file with filters by name"},
+    "--uploads": {"help": "folder of the table that import-uploads has written"},
+    "--label": {"nargs": "*", "default": (), "help": "uploads as a source: LABEL=ID[,ID...]"},
+    "--set": {"nargs": "*", "default": (), "help": "parameters: NAME=VALUE, as JSON or text"},
+    "statement": {"help": "one SQL query, with :NAME for each parameter"},
     "stream": {"choices": tuple(STREAMS)},
     "name": {"nargs": "?", "help": "the query (default: list them)"},
 }
@@ -119,50 +136,80 @@ def import_accruals(data: SellerData, args: argparse.Namespace) -> None:
     _report_import(loading.import_accruals(data.spark, args.source, args.target, *settings))
 
 
-@job("--source", "--target", "--sheet", "--start-row", "--retry-separators")
+@job("--source", "--target", "--sheet", "--start-row", "--retry-separators", "--encodings")
 def import_uploads(data: SellerData, args: argparse.Namespace) -> None:
     """Store users' own lists as a table of cells."""
-    settings = (args.sheet, args.start_row, args.retry_separators)
+    model = EncodingModel.load(data.spark, args.encodings) if args.encodings else None
+    settings = (args.sheet, args.start_row, args.retry_separators, model)
     table = ingest_uploads(data.spark, args.source, args.target, *settings)
     table.notes(REJECTED, REJECTED_SCHEMA).show(truncate=False)
 
 
-@job("--data", "--target", "--days", "--days-back", "--campaigns", "--states")
+@job("--data", "--target")
+def learn_encodings(data: SellerData, args: argparse.Namespace) -> None:
+    """Learn from the stored names and titles how to tell a file's encoding."""
+    EncodingModel.learn_from(data).save(data.spark, args.target)
+
+
+@job("--source", "--target", "--encodings")
+def detect_encodings(data: SellerData, args: argparse.Namespace) -> None:
+    """Store each text file's encoding with a confidence, and show the doubtful ones."""
+    model = EncodingModel.load(data.spark, args.encodings) if args.encodings else EncodingModel()
+    chosen = recovery.record_encodings(Inbox(data.spark, args.source), model, args.target)
+    recovery.doubtful(chosen).show(truncate=False)
+
+
+@job("--data", "--source", "--target")
+def track_statuses(data: SellerData, args: argparse.Namespace) -> None:
+    """Keep each order line's status history from the stored lines and repeated exports."""
+    history = StatusHistory(data.spark, args.target)
+    history.start(data["order_lines"])
+    history.update(Inbox(data.spark, args.source))
+    history.rejected().show(truncate=False)
+
+
+@job("--source", "--target")
+def import_answers(data: SellerData, args: argparse.Namespace) -> None:
+    """Add a folder of saved JSON answers to one flat table per kind."""
+    load_answers(data.spark, args.source, args.target).unreadable_files().show(truncate=False)
+
+
+@job("--data", "--answers", "--target", "--days", "--days-back", "--campaigns", "--states")
 def load_campaign_reports(data: SellerData, args: argparse.Namespace) -> None:
     """Upsert fetched campaign reports."""
     choice = (_selection(args), args.campaigns, args.states)
     _report_failures(
-        campaigns.load_campaign_reports(data["api_responses"], args.target, *choice).table
+        campaigns.load_campaign_reports(_responses(data, args), args.target, *choice).table
     )
 
 
-@job("--data", "--target", "--days")
+@job("--data", "--answers", "--target", "--days")
 def load_product_reports(data: SellerData, args: argparse.Namespace) -> None:
     """Upsert fetched pay-per-order reports."""
-    responses = data["api_responses"]
+    responses = _responses(data, args)
     _report_failures(product_reports.load_product_reports(responses, args.target, _days(args)))
 
 
-@job("--data", "--target", "--days", "--stop-on-failure")
+@job("--data", "--answers", "--target", "--days", "--stop-on-failure")
 def backfill_product_reports(data: SellerData, args: argparse.Namespace) -> None:
     """Load the pay-per-order reports of the days that are not done yet, with totals per day."""
     backfill = product_reports.backfill_product_reports(
-        data["api_responses"], args.target, _days(args) or (), args.stop_on_failure
+        _responses(data, args), args.target, _days(args) or (), args.stop_on_failure
     )
     backfill.day_totals.orderBy("stat_day").show(len(_days(args)))
     _report_failures(backfill.table)
 
 
-@job("--data", "--target")
+@job("--data", "--answers", "--target")
 def load_stock(data: SellerData, args: argparse.Namespace) -> None:
     """Store fetched warehouse stock pages as the current count."""
-    _report_failures(load_stock_pages(data["api_responses"], args.target))
+    _report_failures(load_stock_pages(_responses(data, args), args.target))
 
 
-@job("--data", "--target")
+@job("--data", "--answers", "--target")
 def load_sizes(data: SellerData, args: argparse.Namespace) -> None:
     """Store the fetched sizes and volumes of the products."""
-    _report_failures(load_product_sizes(data["api_responses"], args.target))
+    _report_failures(load_product_sizes(_responses(data, args), args.target))
 
 
 @job("--data", "--source", "--accruals", "--target", "--days")
@@ -192,10 +239,22 @@ def restate_logistics(data: SellerData, args: argparse.Namespace) -> None:
     restatement.restate_costs(*settings)
 
 
-@job("--data", "--target")
+@job("--data", "--report", "--target", "--days", "--tariff", "--new-tariff-from", "--hours")
+def correct_profit(data: SellerData, args: argparse.Namespace) -> None:
+    """Restate the published profit with each booked delivery fee counted once."""
+    settings = (
+        args.report,
+        _days(args) or (),
+        args.target,
+        CostRules(_tariff(data, args), args.hours),
+    )
+    corrections.publish_corrections(data, *settings).rows.where("false_loss").show()
+
+
+@job("--data", "--answers", "--target")
 def load_shared_sheets(data: SellerData, args: argparse.Namespace) -> None:
     """Store exported pages of shared sheets as typed values."""
-    _report_failures(load_sheets(data["api_responses"], args.target))
+    _report_failures(load_sheets(_responses(data, args), args.target))
 
 
 @job("--data", "--target", "--days", "--exclude-field", "--exclude")
@@ -253,6 +312,28 @@ def watch_deliveries(data: SellerData, args: argparse.Namespace) -> None:
     match_accruals(data.spark, args.source, args.accruals, args.target, run).awaitTermination()
 
 
+@job("--data", "--table", "--filters", "--output", "--json")
+def search(data: SellerData, args: argparse.Namespace) -> None:
+    """Search a table, or the shared-sheet items in api_responses, with nested filters."""
+    rows, filters = data[args.table], args.filters.read_text(encoding="utf-8")
+    in_pages = args.table == "api_responses"
+    _hand_over(
+        search_records(rows, filters).matches if in_pages else search_rows(rows, filters), args
+    )
+
+
+@job("statement", "--data", "--uploads", "--label", "--set", "--output", "--json")
+def sql(data: SellerData, args: argparse.Namespace) -> None:
+    """Answer a SQL query over the stored tables and labelled uploads."""
+    for label, ids in _assignments(args.label).items():
+        if not all(map(str.isdecimal, ids.split(","))):
+            raise InputError(f"the label {label!r} needs file ids, not {ids!r}")
+        cells = open_table(data.spark, args.uploads).read()
+        data.register(label, uploads_frame(cells, list(map(int, ids.split(",")))))
+    values = {name: _json_or_text(value) for name, value in _assignments(args.set).items()}
+    _hand_over(run_sql(data, args.statement, values), args)
+
+
 @job("name", "--data", "--output", "--json")
 def query(data: SellerData, args: argparse.Namespace) -> None:
     """Run a ready-made query with its standard settings."""
@@ -262,12 +343,8 @@ def query(data: SellerData, args: argparse.Namespace) -> None:
             print(f"{name:30}{_summary(function)}")
     elif args.name not in queries:
         raise InputError(f"there is no query {args.name!r}")
-    elif args.output and args.json:
-        print(export_json(queries[args.name](data.spark, args.data), args.output))
-    elif args.output:
-        queries[args.name](data.spark, args.data).write.parquet(args.output)
     else:
-        queries[args.name](data.spark, args.data).show()
+        _hand_over(queries[args.name](data.spark, args.data), args)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -311,6 +388,30 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output and args.json:
+        print(export_json(result, args.output))
+    elif args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _responses(data: SellerData, args: argparse.Namespace) -> DataFrame:
+    return saved_answers(data.spark, args.data) if args.answers else data["api_responses"]
+
+
+def _assignments(arguments: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (one.partition("=") for one in arguments)}
+
+
+def _json_or_text(value: str) -> object:
+    try:
+        return json.loads(value)
+    except ValueError:
+        return value
+
+
 def _days(args: argparse.Namespace) -> list | None:
     if args.days is None:
         return None
