@@ -2,21 +2,26 @@
 
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). The vectors
 are cut into blocks, and each term's list knows its largest weight in every block. Those maxima
-bound what a query can score in a block. A query opens its blocks best first, and stops once no
-bound can beat its k-th result.
+bound what a query can score in a block. A query opens its most promising block first, and any other
+only if the bound there can beat its k-th result so far.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from stallwise.llm.arrays import chunks, offsets_of, owners, ranges
+from stallwise.llm.arrays import chunks, offsets_of, owners, ranges, run_sums
 
-BLOCK_VECTORS = 64
+BLOCK_VECTORS = 512
 
-_CELLS_AT_ONCE = 1 << 21
+# A list that holds one in so many of its block's vectors is kept as a full row of weights, which a
+# matrix product reads far faster than single postings.
+_FULL_FROM_ONE_IN = 16
+_QUERY_TERMS_AT_ONCE = 1 << 16
+_LEAST_QUERY_COST = 16
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 _DECIMALS = 9
 
@@ -36,25 +41,64 @@ class Vectors:
 
 
 @dataclass(frozen=True)
-class BlockMaxIndex:
-    """Postings sorted by term and vector. ``starts`` and ``maxima`` go by term, then block."""
+class _Block:
+    """The lists of one block, longest first: ``full_rows``, then ``postings`` of (slot, weight)."""
 
-    starts: np.ndarray
+    terms: np.ndarray
     maxima: np.ndarray
-    slots: np.ndarray
-    weights: np.ndarray
+    full_rows: np.ndarray
+    postings: Vectors
+
+    @classmethod
+    def of(cls, vectors: Vectors, size: int) -> _Block:
+        terms, lists, lengths = np.unique(vectors.terms, return_inverse=True, return_counts=True)
+        by_length = np.argsort(-lengths, kind="stable")
+        lists, lengths, slots = np.argsort(by_length)[lists], lengths[by_length], owners(
+            vectors.lengths
+        )
+        maxima = np.zeros(len(terms))
+        np.maximum.at(maxima, lists, vectors.weights)
+
+        full_rows = np.zeros((np.count_nonzero(lengths * _FULL_FROM_ONE_IN >= size), size))
+        is_full = lists < len(full_rows)
+        full_rows[lists[is_full], slots[is_full]] = vectors.weights[is_full]
+        lengths[: len(full_rows)] = 0
+        rest = np.argsort(lists)[np.count_nonzero(is_full) :]
+        postings = Vectors(
+            slots[rest].astype(np.int16), vectors.weights[rest], lengths.astype(np.int16)
+        )
+        return cls(terms[by_length], maxima, full_rows, postings)
+
+    def scores(self, queries: Vectors) -> np.ndarray:
+        """The product of each query, whose terms are places in ``terms``, with every vector."""
+        (n_full, size), query = self.full_rows.shape, owners(queries.lengths)
+        is_full = queries.terms < n_full
+        on_full = np.zeros((len(queries.lengths), n_full))
+        on_full[query[is_full], queries.terms[is_full]] = queries.weights[is_full]
+        lists = self.postings.take(queries.terms[~is_full])
+        products = lists.weights * np.repeat(queries.weights[~is_full], lists.lengths)
+        cells = np.repeat(query[~is_full] * size, lists.lengths) + lists.terms
+        sums = np.bincount(cells, products, len(on_full) * size)
+        return on_full @ self.full_rows + sums.reshape(-1, size)
+
+
+@dataclass(frozen=True)
+class BlockMaxIndex:
+    """Vectors over ``n_terms`` terms, in blocks of ``block_vectors``."""
+
+    blocks: Sequence[_Block]
+    n_terms: int
+    block_vectors: int
 
     @classmethod
-    def of(cls, vectors: Vectors, n_terms: int) -> BlockMaxIndex:
+    def of(
+        cls, vectors: Vectors, n_terms: int, block_vectors: int = BLOCK_VECTORS
+    ) -> BlockMaxIndex:
         """Index the vectors. Bounds are tightest if alike ones lie side by side."""
-        n_blocks = len(vectors.lengths) // BLOCK_VECTORS + 1
-        blocks, slots = np.divmod(owners(vectors.lengths), BLOCK_VECTORS)
-        cells = vectors.terms * n_blocks + blocks
-        maxima, order = np.zeros(n_terms * n_blocks), np.argsort(cells, kind="stable")
-        np.maximum.at(maxima, cells, vectors.weights)
-        starts = offsets_of(np.bincount(cells, minlength=len(maxima))).astype(np.int32)
-        slots = slots[order].astype(np.uint8)
-        return cls(starts, maxima.reshape(n_terms, n_blocks), slots, vectors.weights[order])
+        numbers = np.arange(len(vectors.lengths))
+        parts = np.split(numbers, numbers[block_vectors::block_vectors])
+        blocks = [_Block.of(vectors.take(part), block_vectors) for part in parts]
+        return cls(blocks, n_terms, block_vectors)
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` vectors with the largest dot product, and the products.
@@ -63,42 +107,50 @@ class BlockMaxIndex:
         hold the number -1 and the score 0.
         """
         found = np.full((len(queries.lengths), k), -1)
-        scores = np.zeros(found.shape)
-        asking = np.flatnonzero(queries.lengths)
-        costs = queries.lengths[asking] * max(self.maxima.shape[1], BLOCK_VECTORS)
-        for some in chunks(costs, _CELLS_AT_ONCE):
-            chosen = asking[some]
-            found[chosen], scores[chosen] = self._search(queries.take(chosen), k)
-        return found, scores
-
-    def _search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """All queries open their next block side by side."""
-        promised = self.maxima[queries.terms] * queries.weights[:, None]
-        bounds = np.add.reduceat(promised, offsets_of(queries.lengths)[:-1]).round(_DECIMALS)
-        by_promise = np.argsort(-bounds, axis=1, kind="stable")
-        found, scores = np.full((len(bounds), k), -1), np.zeros((len(bounds), k))
-        active = np.arange(len(bounds))
-        for blocks in by_promise.T:
-            bound, kth = bounds[active, blocks[active]], scores[active, -1]
-            may_tie = (bound == kth) & (blocks[active] * BLOCK_VECTORS < found[active, -1])
-            active = active[(bound > kth) | may_tie]
-            if not len(active):
-                break
-            opened = blocks[active, None] * BLOCK_VECTORS + np.arange(BLOCK_VECTORS)
-            numbers = np.hstack([found[active], opened])
-            values = np.hstack([scores[active], self._score(queries.take(active), blocks[active])])
-            best = np.lexsort((numbers, -values))[:, :k]
-            found[active] = np.take_along_axis(numbers, best, 1)
-            scores[active] = np.take_along_axis(values, best, 1)
+        scores, numbers = np.zeros(found.shape), np.arange(len(found))
+        for some in chunks(queries.lengths + _LEAST_QUERY_COST, _QUERY_TERMS_AT_ONCE):
+            self._search(queries.take(numbers[some]), found[some], scores[some])
         return found, scores
 
-    def _score(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query's product with every vector of its block."""
-        query = owners(queries.lengths)
-        cells = queries.terms * self.maxima.shape[1] + blocks[query]
-        counts = self.starts[cells + 1] - self.starts[cells]
-        postings = ranges(self.starts[cells], counts)
-        products = self.weights[postings] * np.repeat(queries.weights, counts)
-        targets = np.repeat(query * BLOCK_VECTORS, counts) + self.slots[postings]
-        sums = np.bincount(targets, products, len(blocks) * BLOCK_VECTORS)
-        return sums.reshape(-1, BLOCK_VECTORS).round(_DECIMALS)
+    def _search(self, queries: Vectors, found: np.ndarray, scores: np.ndarray) -> None:
+        """All queries that open a block do so together."""
+        places = np.full(self.n_terms, -1, np.int32)
+        asked = [_within(block, queries, places) for block in self.blocks]
+        bounds = np.array(
+            [
+                run_sums(own.weights * block.maxima[own.terms], own.lengths)
+                for block, own in zip(self.blocks, asked)
+            ]
+        ).round(_DECIMALS)
+        is_best = bounds.argmax(axis=0) == np.arange(len(bounds))[:, None]
+        for is_due in (is_best, ~is_best):
+            for number, (block, bound) in enumerate(zip(self.blocks, bounds)):
+                opening = np.flatnonzero(is_due[number] & (bound >= scores[:, -1]) & (bound > 0))
+                if len(opening):
+                    products = block.scores(asked[number].take(opening)).round(_DECIMALS)
+                    known = (found[opening], scores[opening], number * self.block_vectors)
+                    found[opening], scores[opening] = _merged(products, *known)
+
+
+def _within(block: _Block, queries: Vectors, places: np.ndarray) -> Vectors:
+    """The queries with only the terms that the block has. ``places`` is all -1 before and after."""
+    places[block.terms] = np.arange(len(block.terms))
+    own = places[queries.terms]
+    places[block.terms] = -1
+    kept = np.flatnonzero(own >= 0)
+    lengths = np.diff(np.searchsorted(kept, offsets_of(queries.lengths)))
+    return Vectors(own[kept], queries.weights[kept], lengths)
+
+
+def _merged(
+    products: np.ndarray, found: np.ndarray, scores: np.ndarray, first: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best among its results so far and a block numbered from ``first``."""
+    bars, k = scores[:, -1].copy(), min(found.shape[1], products.shape[1])
+    bars[bars == 0] = np.partition(products[bars == 0], -k, axis=1)[:, -k]
+    query, slot = np.nonzero(products >= np.maximum(bars, 10.0**-_DECIMALS / 2)[:, None])
+    numbers, values = np.append(found, first + slot), np.append(scores, products[query, slot])
+    query = np.append(np.repeat(np.arange(len(found)), found.shape[1]), query)
+    ranks = offsets_of(np.bincount(query))[:-1, None] + np.arange(found.shape[1])
+    best = np.lexsort((numbers, -values, query))[ranks]
+    return numbers[best], values[best]

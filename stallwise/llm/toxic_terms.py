@@ -1,15 +1,17 @@
-"""The vocabulary in which texts are compared for toxicity.
+"""The terms in which texts are compared for toxicity, and which of them go with the label.
 
-A few words make a long text toxic. Over all words, its nearest neighbours are just texts of the
-same language and topic. So only terms that go with the label in the examples are kept (feature
-selection as in Yang and Pedersen, 1997). A term is a word, or its first bytes as a crude stem that
-works in any language. All other words count as one last, catch-all term, which sets a text with a
-single stray term apart from one that is full of them.
+Every word is a term. But a few words make a long text toxic, and at equal weights its nearest
+neighbours are just texts of the same language and topic. So the *telling* terms, those that go with
+the label in the examples, get more weight by their log-odds (after Debole and Sebastiani,
+"Supervised Term Weighting for Automated Text Categorization", 2003). The first bytes of a word, a
+crude stem that works in any language, are a further term if they are telling.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.arrays import find, owners, tally
+from stallwise.llm.arrays import find, number_hashes, owners, tally
 from stallwise.llm.block_max import Vectors
 from stallwise.llm.frames import Columns, map_batches, pieces, settled
 from stallwise.llm.words import NON_ALPHANUMERIC, Words
@@ -25,8 +27,10 @@ from stallwise.llm.words import NON_ALPHANUMERIC, Words
 TEXT_BYTES = 2 << 20
 STEM_BYTES = (4, 5, 6)
 
+# The examples are dealt into so many folds, to try settings on each with the others' labels.
+FOLDS = 4
+
 _LEAST_TOXIC_EXAMPLES = 2
-_LEAST_TOXIC_SHARE = 0.5
 _FALSE_DISCOVERY_RATE = 0.25
 _SIEVE_BITS = 20
 
@@ -36,73 +40,133 @@ def words_of(texts: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(texts), NON_ALPHANUMERIC)
 
 
-def term_counts(words: Words, vocabulary: np.ndarray) -> tuple[Vectors, np.ndarray]:
-    """How often each text holds each term of the sorted vocabulary, and the words that hold one.
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted hashes of all ``words`` of the examples, and of some ``stems``, numbered so."""
+
+    words: np.ndarray
+    stems: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.words) + len(self.stems)
+
+    def terms_in(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of a term, the word that it is in and its number.
+
+        Words outside the vocabulary are numbered on from its end, anew in each call.
+        """
+        distinct, which = number_hashes(words.hashes())
+        numbers, is_known = find(self.words, distinct)
+        terms = [np.where(is_known, numbers, len(self) + np.arange(len(distinct)))[which]]
+        holders = [np.arange(len(which))]
+        for word, hashes in _stems(words) if len(self.stems) else ():
+            likely = np.flatnonzero(self._sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
+            numbers, is_known = find(self.stems, hashes[likely])
+            holders.append(word[likely[is_known]])
+            terms.append(numbers[is_known] + len(self.words))
+        return np.concatenate(holders), np.concatenate(terms)
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[self.stems >> 64 - _SIEVE_BITS] = True
+        return sieve
+
+
+def term_counts(words: Words, holders: np.ndarray, terms: np.ndarray) -> Vectors:
+    """How often each text holds each term, from :meth:`Vocabulary.terms_in`."""
+    pairs, counts = tally(owners(words.per_text)[holders] << 32 | terms)
+    lengths = np.bincount(pairs >> 32, minlength=len(words.per_text))
+    return Vectors(pairs.astype(np.int32), counts.astype(np.int32), lengths)
+
 
-    The catch-all term also counts the end of a text, so no vector is empty.
+def count_by_label(examples: DataFrame) -> DataFrame:
+    """Per ``term``: whether it ``is_word``, and how many ``toxic`` and ``clean`` examples hold it.
+
+    Both are lists with a count for each fold.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in pieces(batches, TEXT_BYTES):
+            words = words_of(rows["text"])
+            groups = rows["fold"].to_numpy() + FOLDS * rows["toxic"].to_numpy(zero_copy_only=False)
+            whole = np.arange(len(words.sizes)), words.hashes()
+            for kind, (word, hashes) in enumerate([whole, *_stems(words)]):
+                terms, numbers = number_hashes(hashes)
+                held = term_counts(words, word, numbers)
+                cells = held.terms * np.int64(2 * FOLDS) + np.repeat(groups, held.lengths)
+                cells, counts = tally(cells)
+                yield {
+                    "term": terms[cells // (2 * FOLDS)].view(np.int64),
+                    "is_word": np.full(len(cells), kind == 0),
+                    "group": cells % (2 * FOLDS),
+                    "count": counts,
+                }
+
+    def per_fold(first: int) -> str:
+        return (
+            f"array({', '.join(f'sum(IF(group = {first + n}, count, 0))' for n in range(FOLDS))})"
+        )
+
+    counted = map_batches(examples, count, "term long, is_word boolean, group long, count long")
+    sums = map(
+        F.expr, [f"{per_fold(0)} AS clean", f"{per_fold(FOLDS)} AS toxic", "sum(count) AS all"]
+    )
+    return settled(counted.groupBy("term", "is_word").agg(*sums))
+
+
+def telling_terms(
+    counts: DataFrame, n_toxic: np.ndarray, n_clean: np.ndarray, clean_weight: float
+) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary, and how telling each term is: a row without each fold, and a last with all.
+
+    ``n_toxic`` and ``n_clean`` count the examples of each fold, and a clean one stands for
+    ``clean_weight`` times as many labelled texts as a toxic one.
     """
-    sieve = np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[vocabulary >> 64 - _SIEVE_BITS] = True
-    holders, terms = [], []
-    for word, hashes in _terms(words):
-        likely = np.flatnonzero(sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
-        numbers, is_known = find(vocabulary, hashes[likely])
-        holders.append(word[likely[is_known]])
-        terms.append(numbers[is_known])
-    holders, text_of = np.concatenate(holders), owners(words.per_text)
-    pairs, counts = tally(text_of[holders] << 32 | np.concatenate(terms))
-    texts, numbers = np.divmod(pairs, 1 << 32)
-    lengths, telling = np.bincount(texts, minlength=len(words.per_text)), tally(holders)[0]
-    others = words.per_text - np.bincount(text_of[telling], minlength=len(lengths)) + 1
-    ends = np.cumsum(lengths)
-    with_others = np.insert(numbers, ends, len(vocabulary)), np.insert(counts, ends, others)
-    return Vectors(*with_others, lengths + 1), telling
-
-
-def select_terms(examples: DataFrame, n_toxic: int, n_examples: int, most: int) -> np.ndarray:
-    """The sorted hashes of the terms that mark the ``toxic`` ones among the examples' texts.
-
-    Most examples with such a term are toxic, and a likelihood-ratio test says that this is no
-    chance. The bar rises with the number of terms tested (Benjamini and Hochberg, 1995).
+    often = F.aggregate("toxic", F.lit(0).cast("long"), F.try_add) >= _LEAST_TOXIC_EXAMPLES
+    tested = counts.where(often).toArrow().combine_chunks()
+    toxic, clean = (
+        pc.list_flatten(tested[n]).to_numpy().reshape(-1, FOLDS) for n in ("toxic", "clean")
+    )
+    hashes, is_word = tested["term"].to_numpy().view(np.uint64), tested["is_word"].to_numpy()
+    log_odds = np.array(
+        [
+            _log_odds(toxic @ used, clean @ used, n_toxic @ used, n_clean @ used, clean_weight)
+            for used in 1 - np.eye(FOLDS + 1, FOLDS, dtype=np.int64)
+        ]
+    )
+    words = counts.where("is_word").select("term").toArrow()["term"].to_numpy().view(np.uint64)
+    vocabulary = Vocabulary(np.sort(words), np.sort(hashes[log_odds.any(axis=0) & ~is_word]))
+    order, telling = np.argsort(hashes), np.zeros((FOLDS + 1, len(vocabulary)), np.float32)
+    places, is_tested = find(hashes[order], np.append(vocabulary.words, vocabulary.stems))
+    telling[:, is_tested] = log_odds[:, order[places[is_tested]]]
+    return vocabulary, telling
+
+
+def _log_odds(
+    toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, clean_weight: float
+) -> np.ndarray:
+    """The log-odds that a text with a term is toxic, where they are positive beyond chance; else 0.
+
+    The bar of the likelihood-ratio test rises with the number of terms tested (Benjamini and
+    Hochberg, 1995).
     """
-    if not 0 < n_toxic < n_examples:
-        return np.zeros(0, np.uint64)
-    counted = map_batches(examples, _count_by_label, "term long, toxic long, all long")
-    sums = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-    tested = settled(sums.where(F.col("toxic") >= _LEAST_TOXIC_EXAMPLES))
-
-    def fit(toxic: str, among: str) -> str:
-        """The log-likelihood of so many toxic examples among so many, at their own rate."""
-        parts = (toxic, f"{among} - ({toxic})")
-        return " + ".join(f"nvl(({n}) * ln(try_divide({n}, {among})), 0)" for n in parts)
-
-    without = fit(f"{n_toxic} - toxic", f"{n_examples} - all")
-    gain = f"{fit('toxic', 'all')} + {without} - ({fit(str(n_toxic), str(n_examples))})"
-    share = max(_LEAST_TOXIC_SHARE, n_toxic / n_examples)
-    ranked = tested.where(f"toxic > {share} * all").selectExpr("term", f"{gain} AS gain")
-    best = ranked.orderBy(F.desc("gain"), "term").limit(most).toArrow()
-    allowed = _FALSE_DISCOVERY_RATE * np.arange(1, best.num_rows + 1) / max(tested.count(), 1)
-    passing = np.flatnonzero(np.exp(-best["gain"].to_numpy()) <= allowed)
-    return np.sort(best["term"].to_numpy()[: passing.max(initial=-1) + 1].view(np.uint64))
-
-
-def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Whole words, then each length of stem: the numbers of the words and the terms' hashes."""
-    yield np.arange(len(words.sizes)), words.hashes()
+
+    def fit(*parts: np.ndarray) -> np.ndarray:
+        """The log-likelihood of so many examples of each label, at their own rate."""
+        return sum(n * np.log(np.maximum(n, 1) / np.maximum(sum(parts), 1)) for n in parts)
+
+    gains = fit(toxic, clean) + fit(n_toxic - toxic, n_clean - clean) - fit(n_toxic, n_clean)
+    is_tested = toxic >= _LEAST_TOXIC_EXAMPLES
+    leans_toxic = is_tested & (toxic > clean_weight * clean) & (toxic * n_clean > clean * n_toxic)
+    best = np.sort(gains[leans_toxic])[::-1]
+    allowed = _FALSE_DISCOVERY_RATE * np.arange(1, len(best) + 1) / max(is_tested.sum(), 1)
+    is_telling = leans_toxic & (gains >= best[np.exp(-best) <= allowed].min(initial=np.inf))
+    return np.where(is_telling, np.log((toxic + 0.5) / (clean_weight * clean + 0.5)), 0)
+
+
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of stem: the numbers of the longer words, and their stems' hashes."""
     for size in STEM_BYTES:
         longer = np.flatnonzero(words.sizes > size)
         yield longer, ~words.stem_hashes(longer, size)
-
-
-def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for rows in pieces(batches, TEXT_BYTES):
-        words = words_of(rows["text"])
-        word, hashes = map(np.concatenate, zip(*_terms(words)))
-        terms, numbers = np.unique(hashes, return_inverse=True)
-        texts, numbers = np.divmod(tally(owners(words.per_text)[word] << 32 | numbers)[0], 1 << 32)
-        is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[texts]
-        yield {
-            "term": terms.view(np.int64),
-            "toxic": np.bincount(numbers[is_toxic], minlength=len(terms)),
-            "all": np.bincount(numbers),
-        }

@@ -1,15 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over a selected vocabulary (see ``toxic_terms``). A text's nearest examples
-by exact cosine vote, each the more the nearer it is, and a logistic curve fitted on leave-one-out
-votes turns the vote into a probability. The neighbours and the words that led to them are the
-evidence.
+Texts are TF-IDF vectors over all their words, in which the terms that go with the label are boosted
+(see ``toxic_terms``). A text's nearest examples by exact cosine vote, each the more the nearer it
+is. The neighbours and the telling words are the evidence.
+
+The boost is chosen by cross-validation among the examples: each fold is voted on by the others,
+with the terms that those alone find telling. The same votes fit the logistic curve that turns a
+vote into a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
-from stallwise.llm.arrays import list_cells, offsets_of, owners, run_sums
+from stallwise.llm.arrays import list_cells, offsets_of, owners, run_sums, tally
 from stallwise.llm.block_max import BlockMaxIndex, Vectors
 from stallwise.llm.frames import (
     Columns,
     arrow_schema,
+    discard,
+    freeing_shuffles,
     map_batches,
     pieces,
     settled,
@@ -30,11 +36,20 @@ from stallwise.llm.frames import (
     texts_of,
     whole_text,
 )
-from stallwise.llm.toxic_terms import TEXT_BYTES, select_terms, term_counts, words_of
+from stallwise.llm.toxic_terms import (
+    FOLDS,
+    TEXT_BYTES,
+    Vocabulary,
+    count_by_label,
+    telling_terms,
+    term_counts,
+    words_of,
+)
 from stallwise.llm.words import shingle_hashes
-from stallwise.operators.dedup import first_per_key
+from stallwise.operators.dedup import first_per_key, stacked
 
 THRESHOLD = 0.7
+BOOSTS = (0.75, 1.5, 3.0, 6.0)
 MOST_POSTINGS = 10_000_000
 
 _FAMILY_WORDS = 5
@@ -46,20 +61,26 @@ _VERDICT = """
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples. Its size is bounded by the arguments of :func:`fit_toxicity`."""
+    """The examples' term ``counts`` and labels. Its size is bounded by ``max_examples``.
+
+    ``idf`` has one entry more than the vocabulary, for any word outside it. No example has such a
+    word, so it cannot change a text's neighbours or its score, only the length of its vector.
+    """
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     idf: np.ndarray
-    index: BlockMaxIndex
+    log_odds: np.ndarray
+    counts: Vectors
     example_ids: np.ndarray
     is_toxic: np.ndarray
     neighbours: int
+    boost: float = 1.0
     slope: float = 0.0
     intercept: float = 0.0
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
         """A struct of ``score``, ``vote``, ``words`` and ``neighbours`` for a non-null text."""
-        shared = spark.sparkContext.broadcast(cloudpickle.dumps(self))
+        shared = spark.sparkContext.broadcast(cloudpickle.dumps(replace(self)))
         target = arrow_schema(_VERDICT)
 
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,30 +92,52 @@ class ToxicityModel:
 
         return F.arrow_udf(judge, _VERDICT)(text)
 
-    def nearest(self, vectors: Vectors) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's neighbours. All that hold just the catch-all term share one search."""
-        is_plain = vectors.lengths == 1
-        stand_ins = np.where(is_plain, np.argmax(is_plain), np.arange(len(is_plain)))
-        searched, which = np.unique(stand_ins, return_inverse=True)
-        found, similarities = self.index.search(vectors.take(searched), self.neighbours)
-        return found[which], similarities[which]
+    def vectors(self, counts: Vectors) -> Vectors:
+        """Vectors of length 1, from which the words that no example has are then left out.
+
+        A word weighs ``(1 + ln count) * idf * (1 + boost * log_odds)``; a stem lacks the last 1.
+        """
+        per_term = self._term_weights[np.minimum(counts.terms, len(self.vocabulary))]
+        weights = (1 + np.log(counts.weights)) * per_term
+        weights /= np.repeat(np.sqrt(run_sums(weights**2, counts.lengths)), counts.lengths)
+        kept = (counts.terms < len(self.vocabulary)) & (per_term > 0)
+        return Vectors(counts.terms[kept], weights[kept], run_sums(kept, counts.lengths))
+
+    def nearest(self, counts: Vectors) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each text's nearest examples, or -1, and their cosines."""
+        return self._index.search(self.vectors(counts), self.neighbours)
 
     def votes(self, found: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-        """The toxic share of the neighbours, each weighted by its squared cosine; 0 without any."""
-        weights = similarities**2
-        toxic, everyone = (weights * np.append(self.is_toxic, False)[found]).sum(1), weights.sum(1)
+        """The toxic share of the neighbours, each weighted by its cosine; 0 without any."""
+        toxic = (similarities * np.append(self.is_toxic, False)[found]).sum(axis=1)
+        everyone = similarities.sum(axis=1)
         return np.divide(toxic, everyone, out=np.zeros(len(found)), where=everyone > 0)
 
+    def with_examples(self, chosen: np.ndarray) -> ToxicityModel:
+        """The model with only the chosen examples, in that order."""
+        kept = {"example_ids": self.example_ids[chosen], "is_toxic": self.is_toxic[chosen]}
+        return replace(self, counts=self.counts.take(chosen), **kept)
+
+    @cached_property
+    def _term_weights(self) -> np.ndarray:
+        is_word = np.arange(len(self.vocabulary)) < len(self.vocabulary.words)
+        return self.idf * np.append(is_word + self.boost * self.log_odds.astype(float), 1)
+
+    @cached_property
+    def _index(self) -> BlockMaxIndex:
+        return BlockMaxIndex.of(self.vectors(self.counts), len(self.vocabulary))
+
     def _judge(self, texts: pa.Array) -> Columns:
         words = words_of(texts)
-        counts, telling = term_counts(words, self.vocabulary)
-        found, similarities = self.nearest(tf_idf(counts, self.idf))
+        holders, terms = self.vocabulary.terms_in(words)
+        found, similarities = self.nearest(term_counts(words, holders, terms))
         votes, is_filled = self.votes(found, similarities), found >= 0
         examples = found[is_filled]
         nearest = pa.StructArray.from_arrays(
             [self.example_ids[examples], self.is_toxic[examples], similarities[is_filled]],
             ["doc_id", "toxic", "similarity"],
         )
+        telling, _ = tally(holders[np.append(self.log_odds > 0, False).take(terms, mode="clip")])
         per_text = np.diff(np.searchsorted(telling, offsets_of(words.per_text)))
         return {
             "score": _logistic(self.slope * votes + self.intercept),
@@ -104,56 +147,55 @@ class ToxicityModel:
         }
 
 
-def tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:
-    """Vectors of length 1, from ``(1 + ln count) * idf``."""
-    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
-    norms = np.sqrt(run_sums(weights**2, counts.lengths))
-    return replace(counts, weights=weights / np.repeat(norms, counts.lengths))
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 50_000,
-    max_terms: int = 4_096,
+    max_examples: int = 8_000,
     neighbours: int = 15,
+    boosts: Sequence[float] = BOOSTS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    At most ``max_examples`` labelled ids are used, drawn by hash, and near copies among them count
-    once. Document frequencies come from all of ``docs``. Labels with a null id or value are
-    ignored, and an id that is labelled both ways is toxic. Without examples of both kinds every
-    text gets the same score: the smoothed share of toxic examples, which is one half if there are
-    none.
+    At most ``max_examples`` labelled ids are used, drawn by hash and as evenly from both labels as
+    they allow; the scores are calibrated to the share among all labels. Near copies count once.
+    Document frequencies come from all of ``docs``. Labels with a null id or value are ignored, and
+    an id that is labelled both ways is toxic. Without examples of both kinds every text gets the
+    same score: the smoothed share of toxic examples, which is one half if there are none.
     """
-    if min(max_examples, max_terms, neighbours) < 1:
-        raise InputError("max_examples, max_terms and neighbours must be positive")
+    if min(max_examples, neighbours, len(boosts)) < 1 or min(boosts) < 0:
+        raise InputError("give a positive max_examples and neighbours, and boosts of 0 or more")
     texts = texts_of(docs)
-    examples = _examples(texts, labels, max_examples)
-    n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
-    vocabulary = select_terms(examples, n_toxic, n_examples, max_terms)
+    drawn, clean_weight = _drawn_labels(labels, max_examples)
+    examples = _examples(texts, drawn)
+    by_label = count_by_label(examples)
+    if (by_label.where("is_word").agg(F.sum("all")).first()[0] or 0) > MOST_POSTINGS:
+        raise InputError(f"the index would exceed {MOST_POSTINGS} postings; use fewer examples")
+    sizes = np.zeros((2, FOLDS), np.int64)
+    for toxic, fold, size in examples.groupBy("toxic", "fold").count().collect():
+        sizes[int(toxic), fold] = size
+    vocabulary, telling = telling_terms(by_label, sizes[1], sizes[0], clean_weight)
+
+    rows, counts = _example_counts(examples, vocabulary)
+    discard(by_label)
+    discard(examples)
+    ids, is_toxic, folds = (rows[name].to_numpy() for name in ("doc_id", "toxic", "fold"))
     idf = _inverse_document_frequencies(texts, vocabulary)
-
-    rows = _example_counts(examples, vocabulary, neighbours + 1)
-    terms, counts = (rows[name].combine_chunks() for name in ("terms", "counts"))
-    lengths = terms.value_lengths().to_numpy()
-    vectors = tf_idf(Vectors(terms.flatten().to_numpy(), counts.flatten().to_numpy(), lengths), idf)
-    heaviest = np.lexsort((-vectors.weights, owners(lengths)))[offsets_of(lengths)[:-1]]
-    order = np.argsort(vectors.terms[heaviest], kind="stable")
-    ids, is_toxic = (rows[name].to_numpy()[order] for name in ("doc_id", "toxic"))
-    vectors = vectors.take(order)
-    index = BlockMaxIndex.of(vectors, len(idf))
-    model = ToxicityModel(vocabulary, idf, index, ids, is_toxic.astype(bool), neighbours)
-    return _calibrated(model, vectors, n_toxic, n_examples)
+    model = ToxicityModel(
+        vocabulary, idf, telling[-1], counts, ids, is_toxic.astype(bool), neighbours
+    )
+    order = _alike_side_by_side(model)
+    model = model.with_examples(order)
+    votes = _trial_votes(docs.sparkSession, model, folds[order], telling, boosts)
+    return _calibrated(model, dict(zip(boosts, votes)), clean_weight)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id``, ``text_hash``, ``score`` (0 to 1), ``vote``, and the evidence.
 
-    ``words`` are the text's words in the vocabulary, and ``neighbours`` its nearest examples. Only
-    the whole text counts, so equal texts score alike, and so do all without such words, null and
-    empty ones included. Among equally near examples the model's fixed order decides. Nothing is
-    shuffled.
+    ``words`` are the text's telling words, and ``neighbours`` its nearest examples. Only the text
+    counts, all of it however long, so equal texts score alike. One that shares no word with any
+    example, as a null or empty one, has no neighbours and a vote of 0. Among equally near examples
+    the model's fixed order decides. Nothing is shuffled.
     """
     verdict = model.verdict(docs.sparkSession, F.col("text"))
     return texts_of(docs).withColumn("verdict", verdict).select("doc_id", "text_hash", "verdict.*")
@@ -164,7 +206,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.verdict(docs.sparkSession, whole_text())["score"] < threshold)
 
 
-def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+def _drawn_labels(labels: DataFrame, most: int) -> tuple[DataFrame, float]:
+    """At most so many labelled ids, and how many more a clean one stands for than a toxic one."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    per_id = known.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
+    all_toxic, all_clean = per_id.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    n_toxic = min(all_toxic, max(most // 2, most - all_clean))
+    n_clean = min(all_clean, most - n_toxic)
+    parts = [
+        per_id.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+        for kind, count in (("toxic", n_toxic), ("NOT toxic", n_clean))
+    ]
+    return stacked(parts), all_clean * n_toxic / (n_clean * all_toxic) if n_toxic * n_clean else 1.0
+
+
+def _examples(texts: DataFrame, drawn: DataFrame) -> DataFrame:
     """One text for each label and *family*: texts whose least shingle hash is the same."""
 
     def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -175,76 +231,114 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
             np.minimum.at(families, owners(per_text), shingles.view(np.int64))
             yield dict(zip(rows.column_names, rows.columns)) | {"family": families}
 
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    per_id = known.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
-    drawn = F.broadcast(per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     schema = "doc_id long, text_hash long, text string, toxic boolean, family long"
-    labelled = map_batches(texts.join(drawn, "doc_id"), with_family, schema)
-    return settled(first_per_key(labelled, ["family", "toxic"], ["text_hash", "doc_id"]))
+    labelled = map_batches(texts.join(F.broadcast(drawn), "doc_id"), with_family, schema)
+    distinct = first_per_key(labelled, ["family", "toxic"], ["text_hash", "doc_id"])
+    return settled(distinct.withColumn("fold", F.pmod("family", F.lit(FOLDS))))
+
 
+def _counts_in(texts: pa.Array, vocabulary: Vocabulary) -> Vectors:
+    words = words_of(texts)
+    return term_counts(words, *vocabulary.terms_in(words))
 
-def _inverse_document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Each task sends one count for each term. That of the catch-all is the number of texts."""
+
+def _inverse_document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Each task sends one count for each term that it met, and after them the number of its texts.
+
+    A word outside the vocabulary counts as one that only a single text has.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.words, vocabulary.stems))
+    n_terms = len(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders = np.zeros(len(vocabulary) + 1, np.int64)
+        known, holders = Vocabulary(*shared.value), np.zeros(n_terms + 1, np.int64)
         for rows in pieces(batches, TEXT_BYTES):
-            counts, _ = term_counts(words_of(rows["text"]), vocabulary)
-            holders += np.bincount(counts.terms, minlength=len(holders))
-        yield {"term": np.arange(len(holders)), "holders": holders}
+            terms = _counts_in(rows["text"], known).terms
+            holders += np.append(np.bincount(terms, minlength=n_terms)[:n_terms], rows.num_rows)
+        yield {"term": np.flatnonzero(holders), "holders": holders[holders > 0]}
 
-    if not len(vocabulary):
-        return np.ones(1)
-    counted = map_batches(texts.select("text"), count, "term long, holders long")
-    holders = counted.groupBy("term").sum("holders").toArrow().sort_by("term")[1].to_numpy()
-    return np.log((1 + holders[-1]) / (1 + holders)) + 1
+    counted = map_batches(texts.select("text"), count, "term int, holders long")
+    with freeing_shuffles(texts.sparkSession):
+        terms, sums = counted.groupBy("term").sum("holders").toArrow().columns
+    holders = np.bincount(terms.to_numpy(), sums.to_numpy(), n_terms + 1)
+    return np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 1))) + 1
 
 
-def _example_counts(examples: DataFrame, vocabulary: np.ndarray, most_plain: int) -> pa.Table:
-    """The examples' term counts, in an order that only their texts decide.
-
-    Those with just the catch-all term are all one vector, so only the first few can ever be found.
-    """
+def _example_counts(examples: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Table, Vectors]:
+    """The examples and their term counts, in an order that only their texts decide."""
+    shared = examples.sparkSession.sparkContext.broadcast((vocabulary.words, vocabulary.stems))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        known = Vocabulary(*shared.value)
         for rows in pieces(batches, TEXT_BYTES):
-            counts, _ = term_counts(words_of(rows["text"]), vocabulary)
+            counts = _counts_in(rows["text"], known)
             yield dict(zip(rows.column_names, rows.columns)) | {
                 "terms": list_cells(counts.terms, counts.lengths),
                 "counts": list_cells(counts.weights, counts.lengths),
             }
 
-    schema = "doc_id long, text_hash long, toxic boolean, terms array<long>, counts array<long>"
-    counted = settled(map_batches(examples, count, schema))
-    if (counted.agg(F.sum(F.size("terms"))).first()[0] or 0) > MOST_POSTINGS:
-        raise InputError(f"the index would exceed {MOST_POSTINGS} postings; use fewer examples")
-    plain = counted.where("size(terms) = 1").orderBy("text_hash", "toxic").limit(most_plain)
-    rows = counted.where("size(terms) > 1").union(plain).toArrow()
-    return rows.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    labelled = "doc_id long, text_hash long, toxic boolean, fold long"
+    counted = map_batches(examples, count, f"{labelled}, terms array<int>, counts array<int>")
+    rows = counted.toArrow().sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    terms, counts = (rows[name].combine_chunks() for name in ("terms", "counts"))
+    flat = (terms.flatten(), counts.flatten(), terms.value_lengths())
+    return rows, Vectors(*(column.to_numpy() for column in flat))
+
+
+def _alike_side_by_side(model: ToxicityModel) -> np.ndarray:
+    """Order the examples by a telling term, then by their most repeated word: by their language."""
+    terms, example = model.counts.terms, owners(model.counts.lengths)
+    keys = np.full((2, len(model.example_ids)), -1)
+    np.maximum.at(keys[0], example, model.counts.weights.astype(np.int64) << 32 | terms)
+    np.maximum.at(keys[1], example, np.where(model.log_odds[terms], terms, -1).astype(np.int64))
+    return np.lexsort(keys & (1 << 32) - 1)
+
+
+def _trial_votes(
+    spark: SparkSession,
+    model: ToxicityModel,
+    folds: np.ndarray,
+    telling: np.ndarray,
+    boosts: Sequence[float],
+) -> np.ndarray:
+    """For each boost, the vote that each example gets from the other folds."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps((model, folds, telling)))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        whole, fold_of, telling_without = cloudpickle.loads(shared.value)
+        for trial in (number for batch in batches for number in batch["id"].to_pylist()):
+            boost, fold = divmod(trial, FOLDS)
+            asking = np.flatnonzero(fold_of == fold)
+            others = whole.with_examples(np.flatnonzero(fold_of != fold))
+            voters = replace(others, log_odds=telling_without[fold], boost=boosts[boost])
+            votes = voters.votes(*voters.nearest(whole.counts.take(asking)))
+            yield {"cell": boost * len(fold_of) + asking, "vote": votes}
+
+    trials = spark.range(len(boosts) * FOLDS, numPartitions=len(boosts) * FOLDS)
+    votes = map_batches(trials, vote, "cell long, vote double").toArrow().sort_by("cell")["vote"]
+    shared.destroy()
+    return votes.to_numpy().reshape(len(boosts), len(folds))
 
 
 def _calibrated(
-    model: ToxicityModel, examples: Vectors, n_toxic: int, n_examples: int
+    model: ToxicityModel, trials: dict[float, np.ndarray], clean_weight: float
 ) -> ToxicityModel:
-    """Platt scaling on the votes that the examples get from the others."""
-    found, similarities = model.index.search(examples, model.neighbours + 1)
-    is_itself = found == np.arange(len(found))[:, None]
-    is_itself[:, -1] |= ~is_itself.any(axis=1)
-    plain = Vectors(np.array([len(model.vocabulary)]), np.ones(1), np.ones(1, np.int64))
-    votes = np.repeat(model.votes(*model.nearest(plain)), n_examples)
-    votes[: len(found)] = model.votes(found, np.where(is_itself, 0, similarities))
-
-    unindexed_toxic = np.arange(n_examples - len(found)) < n_toxic - model.is_toxic.sum()
-    is_toxic = np.append(model.is_toxic, unindexed_toxic)
-    targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_examples - n_toxic + 2))
-    features, line = np.stack([votes, np.ones(n_examples)], axis=1), np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        scores = _logistic(features @ line)
-        curvature = features.T @ (features * (scores * (1 - scores))[:, None])
-        line -= np.linalg.solve(curvature + 0.01 * np.eye(2), features.T @ (scores - targets))
-    if line[0] < 0:
-        return replace(model, intercept=np.log((n_toxic + 1) / (n_examples - n_toxic + 1)))
-    return replace(model, slope=line[0], intercept=line[1])
+    """Platt scaling of the votes under each boost. The boost with the least log loss wins."""
+    weights = np.where(model.is_toxic, 1, clean_weight)
+    n_toxic, n_clean = model.is_toxic.sum(), weights[~model.is_toxic].sum()
+    targets = np.where(model.is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
+    best, least_loss = replace(model, intercept=np.log((n_toxic + 1) / (n_clean + 1))), np.inf
+    for boost, votes in trials.items() if n_toxic * n_clean else ():
+        features, line = np.stack([votes, np.ones(len(votes))], axis=1), np.zeros(2)
+        for _ in range(_NEWTON_STEPS):
+            scores = _logistic(features @ line)
+            curvature = features.T @ (features * (weights * scores * (1 - scores))[:, None])
+            gradient = features.T @ (weights * (scores - targets))
+            line -= np.linalg.solve(curvature + 0.01 * np.eye(2), gradient)
+        loss = weights @ (np.logaddexp(0, features @ line) - targets * (features @ line))
+        if line[0] > 0 and loss < least_loss:
+            best, least_loss = replace(model, boost=boost, slope=line[0], intercept=line[1]), loss
+    return best
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

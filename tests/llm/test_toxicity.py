@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stallwise.llm import queries
+from stallwise.llm import block_max, queries
 from stallwise.llm.block_max import BlockMaxIndex, Vectors
+from stallwise.llm.toxic_terms import STEM_BYTES, words_of
 from stallwise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from stallwise.operators.small import local_frame
 from tests.comparing import assert_same_rows, rows_of
@@ -27,18 +33,69 @@ def test_block_max_search_equals_a_full_scan_and_skips_blocks(monkeypatch):
     dense = chance.integers(1, 3, (2300, 40)) * (chance.random((2300, 40)) < 0.05)
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
     examples, asked = dense[:2000][np.argsort(dense[:2000].argmax(axis=1))], dense[2000:]
-    opened, score = [], BlockMaxIndex._score
-    monkeypatch.setattr(
-        BlockMaxIndex, "_score", lambda *given: opened.append(len(given[2])) or score(*given)
-    )
-    index = BlockMaxIndex.of(sparse(examples), 40)
+    opened, score = [], block_max._Block.scores
+
+    def counted(block, opening):
+        opened.append(len(opening.lengths))
+        return score(block, opening)
+
+    monkeypatch.setattr(block_max._Block, "scores", counted)
+    index = BlockMaxIndex.of(sparse(examples), 40, block_vectors=64)
     found, scores = index.search(sparse(asked), 7)
 
     products = (asked @ examples.T).round(9)
     best = np.argsort(-products, axis=1, kind="stable")[:, :7]
     assert np.array_equal(scores, np.take_along_axis(products, best, 1))
     assert np.array_equal(found, np.where(scores > 0, best, -1))
-    assert sum(opened) < len(asked) * index.maxima.shape[1] / 2
+    assert sum(opened) < len(asked) * len(index.blocks) / 2
+
+
+def terms_by_hand(text):
+    words = [
+        word.encode() for word in re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+    ]
+    stems = [("stem", word[:size]) for word in words for size in STEM_BYTES if len(word) > size]
+    return Counter([*(("word", word) for word in words), *stems])
+
+
+def test_neighbours_and_votes_equal_a_search_over_all_words_by_hand(spark):
+    insults = ["grobnak", "grobnakish snarfle", "snarfle snarfle"]
+    rows = [(n, f"{prose(n, 20 + n % 70, 900)} {insults[n % 3] * (n % 7 < 2)}") for n in range(900)]
+    marks = {n: int(n % 7 < 2) ^ (n % 50 == 0) for n in range(700)}
+    docs = corpus(spark, rows := rows + odd_rows())
+    model = fit_toxicity(docs, labels(spark, marks.items()), neighbours=5)
+
+    counts = [terms_by_hand(text) for _, text in rows]
+    holders = Counter(term for own in counts for term in own)
+    clean, toxic = (
+        Counter(term for n in model.example_ids if marks[n] == mark for term in counts[n])
+        for mark in (0, 1)
+    )
+    telling = set(np.append(model.vocabulary.words, model.vocabulary.stems)[model.log_odds > 0])
+
+    def weight(kind, spelling):
+        term, word = (kind, spelling), words_of(pa.array([spelling.decode(errors="ignore")]))
+        digest = word.hashes() if kind == "word" else ~word.stem_hashes(np.arange(1), 8)
+        log_odds = math.log((toxic[term] + 0.5) / (clean[term] + 0.5)) * (digest[0] in telling)
+        n_holders = holders[term] if toxic[term] + clean[term] else 1
+        idf = math.log((1 + len(rows)) / (1 + n_holders)) + 1
+        return idf * ((kind == "word") + model.boost * log_odds)
+
+    weights = {term: weight(*term) for term in holders}
+    dense = np.array(
+        [[own[t] and (1 + math.log(own[t])) * weights[t] for t in weights] for own in counts]
+    )
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-30)
+    scored = score_toxicity(docs, model).collect()
+    for row, cosines in zip(scored, dense @ dense.T, strict=True):
+        best = [one for one in sorted(cosines[model.example_ids])[::-1][:5] if one > 0]
+        voters = [near.doc_id for near in row.neighbours]
+        assert cosines[voters] == pytest.approx(best, abs=1e-6)
+        assert [near.similarity for near in row.neighbours] == pytest.approx(best, abs=1e-6)
+        in_favour = sum(cosines[n] * marks[n] for n in voters)
+        assert row.vote == pytest.approx(in_favour / sum(best) if best else 0, abs=1e-5)
+    assert len(model.example_ids) > 650 and len({str(row.neighbours) for row in scored}) > 900
+    assert score_toxicity(corpus(spark, []), model).isEmpty()
 
 
 def test_insults_are_learned_with_their_stems_and_shown_as_evidence(spark):
