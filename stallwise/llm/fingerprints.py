@@ -11,6 +11,7 @@ Uniform(0, 1). Then ``level = floor(ln(weight) / r + beta)``, and the word with
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
 from stallwise.llm.frames import whole_text
+from stallwise.operators.columns import with_computed
 
 SAMPLES = 64
 
 _HEX_DIGITS = 8
-# The smallest ``a`` is exponentially distributed with the total weight as its rate. It exceeds
-# this number over the total weight less than once in a million samples.
-_HOPELESS = 14
+# So many of a text's heaviest words are drawn first. The others must be able to beat them.
+_FAVOURITES = 3
 
 
 def fingerprint_texts(
@@ -47,16 +48,12 @@ def fingerprint_texts(
     drawn = (
         _contenders(_weighted_words(distinct, document), samples)
         .groupBy(*document, "sample")
-        .agg(F.expr("min_by(hash(word, level), ln(c) - r * (level - beta + 1)) AS drawn"))
+        .agg(F.expr("min_by(shiftright(xxhash64(word, level), 32), ln_a) AS drawn"))
     )
-    # The sample's number in the upper half puts the draws in order. Should every word have been
-    # hopeless for a sample, the draws after it have moved up and are searched for.
-    draws = F.expr(f"sort_array(collect_list(sample * {2**32} + drawn + {2**31})) AS draws")
-    own = f"IF(size(draws) = {samples}, draws[n], get(filter(draws, d -> d DIV {2**32} = n), 0))"
-    lower_half = f"int(nvl({own}, 0) % {2**32} - {2**31})"
-    signature = f"transform(sequence(0, {samples - 1}), n -> {lower_half})"
-    signatures = drawn.groupBy(*document).agg(draws).selectExpr(*document, signature)
-    return signatures.toDF(*keys, "text_hash", "signature")
+    # The sample's number in the upper half puts the draws in order.
+    draws = f"sort_array(collect_list(sample * {2**32} + drawn + {2**31}))"
+    signature = F.expr(f"transform({draws}, draw -> int(draw % {2**32} - {2**31}))")
+    return drawn.groupBy(*document).agg(signature).toDF(*keys, "text_hash", "signature")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -72,7 +69,7 @@ def as_hex(signature: Column) -> Column:
 
 
 def _weighted_words(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each distinct word: its hash, its ``weight`` and the text's ``total`` weight."""
+    """Each text's distinct words as ``counted``: their hashes and weights, the heaviest first."""
     split = texts.selectExpr(
         *keys,
         r"""sort_array(transform(
@@ -82,40 +79,51 @@ def _weighted_words(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "cuts",
         F.expr("filter(sequence(0, size(words)), n -> NOT get(words, n) <=> get(words, n - 1))"),
     )
-    counted = runs.selectExpr(
-        *keys,
-        "double(size(words)) AS total",
-        """transform(
-            sequence(1, size(cuts) - 1),
-            n -> struct(words[cuts[n - 1]] AS word, double(cuts[n] - cuts[n - 1]) AS weight)
-        ) AS counted""",
-    )
-    # An outer generator keeps Catalyst from computing the array a second time, for a filter.
-    return counted.selectExpr(*keys, "total", "inline_outer(counted)")
+    # Plain numbers sort far faster than structs, so a run of equal words is first packed into one.
+    length_and_start = f"bigint(cuts[n] - cuts[n - 1]) * {2**32} + cuts[n - 1]"
+    counted = f"""transform(
+        sort_array(transform(sequence(1, size(cuts) - 1), n -> {length_and_start}), false),
+        run -> struct(words[int(run % {2**32})] AS word, double(run DIV {2**32}) AS weight))"""
+    return runs.selectExpr(*keys, f"{counted} AS counted")
 
 
-def _contenders(words: DataFrame, samples: int) -> DataFrame:
-    """The random numbers of each word and sample, where the word can be the one that is drawn.
+def _contenders(texts: DataFrame, samples: int) -> DataFrame:
+    """A row for each sample and each ``word`` that may be drawn for it, with its draw.
 
     With ``r = -ln(u)`` and ``c = -ln(v)``, ``a`` is at least ``c * u / weight``, and for a weight
     of 1 it is ``c * u ** (1 - beta)``. Lower bounds of both need no logarithm, which is the dearest
-    step, and spare it for all but some twenty words of a text.
+    step. A word whose bound is above the ``a`` of a favourite cannot win, which in prose spares all
+    but some twenty. No draw is changed by this.
     """
-    hashes = ", ".join(f"xxhash64(word ^ {sample}L)" for sample in range(samples))
-    rolled = (
-        words.selectExpr("*", f"{_HOPELESS} * weight / total AS bar", "ln(weight) AS ln_weight")
-        .selectExpr("*", f"posexplode(array({hashes})) AS (sample, bits)")
-        .withColumn("u", _uniform("bits", 0, 20) * _uniform("bits", 20, 20))
-        .withColumn("v", _uniform("bits", 40, 12) * _uniform("bits", 52, 12))
-        .withColumn("beta", _uniform("xxhash64(bits)", 0, 30))
+    per_sample = texts.withColumn("sample", F.expr(f"explode(sequence(0L, {samples - 1}L))"))
+    barred = per_sample.withColumn("ln_bar", F.lit(math.inf))
+    for rank in range(_FAVOURITES):
+        favourite = F.expr(f"counted[least({rank}, size(counted) - 1)]")
+        drawn = _with_draw(
+            barred.withColumns({name: favourite[name] for name in ("word", "weight")})
+        )
+        barred = drawn.selectExpr(*per_sample.columns, "least(ln_bar, ln_a) AS ln_bar")
+    # An outer generator keeps Catalyst from computing the array a second time, for a filter.
+    words = with_computed(barred, bar=F.expr("exp(ln_bar + 1e-9)")).select(
+        "*", F.inline_outer("counted")
     )
     least_c = "2 * (1 - v) / (1 + v)"
     least_power = """CASE WHEN weight > 1 OR beta < 0.25D THEN u
         WHEN beta < 0.5D THEN sqrt(u * sqrt(u)) ELSE sqrt(u) END"""
+    may_win = f"(1 - v) * u < bar * weight AND {least_c} * {least_power} < bar * weight"
+    return _with_draw(words).where(may_win)
+
+
+def _with_draw(words: DataFrame) -> DataFrame:
+    """Add the random numbers of a row's ``word`` in its ``sample``, its ``level`` and ``ln_a``."""
     return (
-        rolled.where(f"(1 - v) * u < bar AND {least_c} * {least_power} < bar")
+        words.withColumn("bits", F.expr("xxhash64(word ^ sample)"))
+        .withColumn("u", _uniform("bits", 0, 20) * _uniform("bits", 20, 20))
+        .withColumn("v", _uniform("bits", 40, 12) * _uniform("bits", 52, 12))
+        .withColumn("beta", _uniform("xxhash64(bits)", 0, 30))
         .withColumns({"r": -F.log("u"), "c": -F.log("v")})
-        .withColumn("level", F.expr("floor(ln_weight / r + beta)"))
+        .withColumn("level", F.expr("floor(ln(weight) / r + beta)"))
+        .withColumn("ln_a", F.expr("ln(c) - r * (level - beta + 1)"))
     )
 
 

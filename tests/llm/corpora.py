@@ -7,6 +7,7 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +62,12 @@ def lowered(text: str | None) -> str:
 def spaced_words(text: str | None) -> list[str]:
     """The lowered words between ASCII white space."""
     return re.findall(r"[^ \t-\r]+", lowered(text))
+
+
+def hashed(*values: bytes | int) -> int:
+    """Spark's ``xxhash64`` of bytes and 64-bit numbers, without a sign."""
+    state = 42
+    for value in values:
+        data = value if isinstance(value, bytes) else (value % 2**64).to_bytes(8, "little")
+        state = xxhash.xxh64_intdigest(data, state)
+    return state

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallwise.llm import fingerprints
 from stallwise.llm.fingerprints import as_hex, fingerprint_texts, likeness
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import corpus, odd_rows, prose
+from tests.llm.corpora import corpus, hashed, odd_rows, prose, spaced_words
 
 
 def generalised_jaccard(one, other):
@@ -41,19 +41,35 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
         assert abs(rates[shape] - exact) <= 4 * deviation
 
 
-def test_skipping_hopeless_words_changes_no_sample(spark, monkeypatch):
-    docs = corpus(spark, [(n, prose(n, 40 * n)) for n in range(40)])
-    pruned = rows_of(fingerprint_texts(docs))
-    monkeypatch.setattr(fingerprints, "_HOPELESS", 10**9)
-    assert_same_rows(fingerprint_texts(docs), pruned)
+def plain_sample(text, sample):
+    """Every word is drawn, and the least wins."""
 
+    def uniform(bits, lowest, count):
+        return ((bits >> lowest) % 2**count + 0.5) / 2**count
 
-def test_a_sample_without_any_contender_keeps_its_place(spark, monkeypatch):
-    docs = corpus(spark, [(1, "only")])
-    whole = fingerprint_texts(docs).first().signature
-    monkeypatch.setattr(fingerprints, "_HOPELESS", 0.5)
-    gappy = fingerprint_texts(docs).first().signature
-    assert set(gappy) == {whole[0], -(2**31)} and len(gappy) == len(whole)
+    def draw(word, weight):
+        bits = hashed(word ^ sample)
+        r = -math.log(uniform(bits, 0, 20) * uniform(bits, 20, 20))
+        c = -math.log(uniform(bits, 40, 12) * uniform(bits, 52, 12))
+        beta = uniform(hashed(bits), 0, 30)
+        level = math.floor(math.log(weight) / r + beta)
+        return c / math.exp(r * (level - beta + 1)), hashed(word, level) >> 32
+
+    weights = Counter(hashed(word.encode()) for word in spaced_words((text or "").lower()) or [""])
+    return min(draw(*counted) for counted in weights.items())[1]
+
+
+def test_signatures_equal_those_of_a_sampler_that_skips_no_word(spark):
+    unrepeated = " ".join(f"u{n}" for n in range(500))
+    rows = [*((n, prose(n, n * n)) for n in range(30)), (30, unrepeated), *odd_rows()]
+    expected = {
+        (
+            doc_id,
+            "".join(f"{plain_sample(text, n):08x}" for n in range(80)),
+        ) for doc_id, text in rows
+    }
+    signed = fingerprint_texts(corpus(spark, rows), samples=80)
+    assert_same_rows(signed.select("doc_id", as_hex(F.col("signature"))), expected)
 
 
 def test_odd_rows_get_whole_fingerprints_from_sql_alone(spark, capsys):
