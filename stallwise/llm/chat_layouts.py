@@ -2,12 +2,14 @@
 
 A record's *fingerprint* is a hash of the set of paths to its values, such as ``messages[].role``.
 It does not depend on values, key order or list lengths. Each fingerprint selects one declarative
-:class:`Layout`, once; all further records with that fingerprint reuse the choice.
+:class:`Layout`, once; all further records with that fingerprint reuse the choice. The paths that
+the layout does not read are reported, so that no content is lost in silence.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -20,9 +22,24 @@ from stallwise.llm.frames import Columns, map_batches, text_slices
 
 TURNS = "array<struct<role: string, text: string>>"
 
+# Keys that describe a record or a turn. Nothing that was said is lost with them.
+DESCRIPTIVE_KEYS = frozenset(
+    ("id", "name", "type", "source", "category", "lang", "language", "meta", "metadata", "tags")
+)
+
+# Other names for the two sides of a conversation.
+SPEAKERS = {"human": "user", "gpt": "assistant", "model": "assistant", "bot": "assistant"}
+
 _EACH = "[]"
 _RECORD_BYTES = 4 << 20
 _MOST_REMEMBERED_FINGERPRINTS = 100_000
+_READ = {
+    "fingerprint": "string",
+    "layout": "string",
+    "turns": TURNS,
+    "unread": "array<string>",
+    "problem": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -45,6 +62,10 @@ class Turns:
         needed = () if self.optional else filter(None, (self.role_at, self.text_at[0]))
         return {f"{self.each}.{path}".lstrip(".") for path in needed}
 
+    def paths(self) -> set[str]:
+        """All paths that are read."""
+        return {f"{self.each}.{path}".lstrip(".") for path in (self.role_at, *self.text_at) if path}
+
     def read(self, record: Any) -> Iterator[tuple[str, str]]:
         """The role and text of each turn. A null or missing one is empty."""
         for item in _values_at(record, self.each):
@@ -60,12 +81,16 @@ class Layout:
 
     name: str
     turns: Sequence[Turns]
-    roles: Mapping[str, str] = field(default_factory=dict)
+    roles: Mapping[str, str] = field(default_factory=lambda: SPEAKERS)
 
     def required_paths(self) -> set[str]:
         """The paths that a record of this layout has."""
         return set().union(*(turns.required_paths() for turns in self.turns))
 
+    def unread(self, paths: set[str]) -> list[str]:
+        """Those of a record's paths that the layout does not read, sorted."""
+        return sorted(paths.difference(*(turns.paths() for turns in self.turns)))
+
     def read(self, record: Any) -> list[tuple[str, str]]:
         """The record's canonical turns."""
         found = (turn for turns in self.turns for turn in turns.read(record))
@@ -73,35 +98,32 @@ class Layout:
 
 
 _SYSTEM = Turns(["system"], "system", optional=True)
+
+
+def _exchange(question: str, answer: str) -> list[Turns]:
+    return [_SYSTEM, Turns([question, "input", "context"], "user"), Turns([answer], "assistant")]
+
+
 LAYOUTS = (
     Layout(
         "message_parts",
         [_SYSTEM, Turns(["content[].text", "content"], role_at="role", each="messages[]")],
     ),
     Layout("messages", [_SYSTEM, Turns(["content"], role_at="role", each="messages[]")]),
-    Layout(
-        "from_value",
-        [_SYSTEM, Turns(["value"], role_at="from", each="conversations[]")],
-        {"human": "user", "gpt": "assistant"},
-    ),
-    Layout(
-        "contents",
-        [Turns(["parts[].text"], role_at="role", each="contents[]")],
-        {"model": "assistant"},
-    ),
-    Layout(
-        "instruction",
-        [_SYSTEM, Turns(["instruction", "input"], "user"), Turns(["output"], "assistant")],
-    ),
-    Layout("completion", [_SYSTEM, Turns(["prompt"], "user"), Turns(["completion"], "assistant")]),
-    Layout("response", [_SYSTEM, Turns(["prompt"], "user"), Turns(["response"], "assistant")]),
-    Layout("question", [_SYSTEM, Turns(["question"], "user"), Turns(["answer"], "assistant")]),
+    Layout("from_value", [_SYSTEM, Turns(["value"], role_at="from", each="conversations[]")]),
+    Layout("contents", [Turns(["parts[].text"], role_at="role", each="contents[]")]),
+    Layout("instruction", _exchange("instruction", "output")),
+    Layout("instruction_response", _exchange("instruction", "response")),
+    Layout("completion", _exchange("prompt", "completion")),
+    Layout("response", _exchange("prompt", "response")),
+    Layout("question", _exchange("question", "answer")),
     Layout("single_turn", [Turns(["text"], role_at="role")]),
+    Layout("canonical", [Turns(["text"], role_at="role", each="turns[]")], roles={}),
 )
 
 
-def field_paths(record: Any) -> set[str]:
-    """The paths to all plain values of a parsed record, nulls included."""
+def field_paths(record: Any, filled_only: bool = False) -> set[str]:
+    """The paths to all plain values of a parsed record, or to those not null or empty."""
     paths, waiting = set(), [("", record)]
     while waiting:
         path, value = waiting.pop()
@@ -109,7 +131,7 @@ def field_paths(record: Any) -> set[str]:
             waiting += ((f"{path}.{key}", inner) for key, inner in value.items())
         elif isinstance(value, list):
             waiting += ((path + _EACH, inner) for inner in value)
-        else:
+        elif not filled_only or value not in (None, ""):
             paths.add(path.removeprefix("."))
     return paths
 
@@ -126,9 +148,11 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     keys, its ``fingerprint``, the name of its ``layout`` and its ``turns``. Of the layouts whose
     paths a record has, the one that requires most wins, and then the one listed first.
 
-    A record that fits no layout has null for layout and turns, so unknown layouts can be counted by
-    fingerprint. One that is null or not JSON has no fingerprint either. A repeated row is converted
-    each time, null keys are passed on, and other columns are ignored.
+    ``unread`` lists the paths to values that the layout left out. Unless they all lie under
+    DESCRIPTIVE_KEYS, the record has a ``problem``, as with tool calls or images. So has a record
+    that fits no layout; it has null for layout and turns, and can be counted by fingerprint. One
+    that is null or not JSON has no fingerprint either. A long record is read whole, a repeated row
+    is converted each time, null keys are passed on, and other columns are ignored.
     """
     by_demand = sorted(layouts, key=lambda layout: -len(layout.required_paths()))
 
@@ -142,12 +166,12 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
                     _read(text, by_demand, chosen) for text in batch["record"][rows].to_pylist()
                 ]
                 keys = {name: batch[name][rows] for name in ("conv_id", "part")}
-                yield keys | dict(zip(("fingerprint", "layout", "turns"), map(list, zip(*read))))
+                yield keys | dict(zip(_READ, map(list, zip(*read))))
 
     given = records.selectExpr(
         "bigint(conv_id) AS conv_id", "bigint(part) AS part", "nvl(record, '') AS record"
     )
-    schema = f"conv_id long, part long, fingerprint string, layout string, turns {TURNS}"
+    schema = ", ".join(["conv_id long", "part long", *map(" ".join, _READ.items())])
     return map_batches(given, convert, schema)
 
 
@@ -155,13 +179,26 @@ def _read(text: str, layouts: Sequence[Layout], chosen: dict[str, Layout | None]
     try:
         record = json.loads(text, parse_int=str, parse_float=str, parse_constant=str)
     except (ValueError, RecursionError):
-        return None, None, None
+        return None, None, None, [], "not JSON"
     paths = field_paths(record)
     key = fingerprint(paths)
     if key not in chosen:
         chosen[key] = next((layout for layout in layouts if layout.required_paths() <= paths), None)
     layout = chosen[key]
-    return (key, layout.name, layout.read(record)) if layout else (key, None, None)
+    if layout is None:
+        return key, None, None, list(map(_as_text, sorted(paths))), "unknown layout"
+    unread = layout.unread(paths) and list(map(_as_text, layout.unread(field_paths(record, True))))
+    lost = [path for path in unread if DESCRIPTIVE_KEYS.isdisjoint(_outer_keys(path, layout))]
+    problem = f"unread content: {', '.join(lost)}" if lost else None
+    return key, layout.name, layout.read(record), unread, problem
+
+
+def _outer_keys(path: str, layout: Layout) -> Iterator[str]:
+    """The keys under which a path leaves the record, or an object that the layout reads from."""
+    for read in (path for turns in layout.turns for path in turns.paths()):
+        for end in (0, *(dot.end() for dot in re.finditer(r"\.", read))):
+            if path.startswith(read[:end]):
+                yield re.split(r"[.\[]", path[end:])[0]
 
 
 def _values_at(record: Any, path: str) -> list[Any]:

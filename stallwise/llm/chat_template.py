@@ -11,10 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stallwise.errors import InputError
+from stallwise.llm.arrays import chunks, run_sums
 from stallwise.llm.frames import Columns, map_batches
 
 TURN_START = "<|im_start|>"
@@ -23,7 +26,8 @@ TURN_END = "<|im_end|>"
 _CONTROL = re.compile(r"<(\\*+)\|")
 _ESCAPED_CONTROL = re.compile(r"<\\(\\*+)\|")
 _ESCAPED_IN_ROLE = re.compile(r"\\([\\n])")
-_ROWS_AT_ONCE = 512
+_BYTES_AT_ONCE = 2 << 20
+_BYTES_PER_TURN = 64
 
 
 def escape(text: str) -> str:
@@ -73,14 +77,15 @@ def format_turns(
     """Render rows of ``conv_id``, ``part`` and ``turns`` as ``formatted`` and ``loss_mask``.
 
     The texts of a conversation's parts, one after the other, are the text of the whole, so no
-    conversation is ever gathered. A null role or text is empty. Rows whose ``turns`` are null are
-    left out. A repeated row is rendered each time, and other columns are ignored.
+    conversation is ever gathered. A null role or text is empty, and a long text stays whole. Rows
+    whose ``turns`` are null are left out; ``conversations.format_records`` rejects the rest of such
+    a conversation too. A repeated row is rendered each time, and other columns are ignored.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                rows = batch.slice(first, _ROWS_AT_ONCE)
+            for some in chunks(_sizes(batch["turns"]), _BYTES_AT_ONCE):
+                rows = batch[some]
                 plain = (
                     [(turn["role"] or "", turn["text"] or "") for turn in turns if turn]
                     for turns in rows["turns"].to_pylist()
@@ -98,3 +103,8 @@ def format_turns(
     )
     mask = "array<struct<start: long, end: long>>"
     return map_batches(given, write, f"conv_id long, part long, formatted string, loss_mask {mask}")
+
+
+def _sizes(turns: pa.ListArray) -> np.ndarray:
+    texts = pc.binary_length(turns.flatten().field("text")).fill_null(0).to_numpy()
+    return run_sums(texts + _BYTES_PER_TURN, turns.value_lengths().to_numpy())

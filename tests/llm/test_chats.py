@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import random
+from hashlib import sha256
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from stallwise.llm import chat_template
 from stallwise.llm.chat_layouts import LAYOUTS, Layout, Turns, canonical_turns
 from stallwise.llm.chat_template import format_turns, parse, render, unescape
+from stallwise.llm.conversations import audit, conversation_parts, format_records, format_rows
 from stallwise.operators.small import local_frame
 from tests.comparing import assert_same_rows
 
@@ -35,6 +38,7 @@ RECORDS = {
         ]
     },
     "instruction": {"output": "a", "input": "", "instruction": "q", "system": "s"},
+    "instruction_response": {"system": "s", "instruction": "", "context": "q", "response": "a"},
     "completion": {"system": "s", "prompt": "q", "completion": "a"},
     "response": {"system": "s", "prompt": "q", "response": "a", "meta": {"tags": ["x"]}},
     "question": {"system": "s", "question": "q", "answer": "a"},
@@ -54,7 +58,7 @@ def converted(spark, texts, layouts=LAYOUTS):
 def test_every_layout_gives_the_same_turns(spark):
     found = converted(spark, map(json.dumps, RECORDS.values()))
     assert [row.layout for row in found] == list(RECORDS)
-    assert all(row.turns == EXCHANGE for row in found)
+    assert all(row.turns == EXCHANGE and row.problem is None for row in found)
     assert len({row.fingerprint for row in found}) == len(RECORDS)
 
 
@@ -108,3 +112,55 @@ def test_odd_rows_are_formatted_or_left_out(spark):
         [rendered, rendered, (None, None, "<|im_start|>\n<|im_end|>\n", [], [])],
     )
     assert format_turns(canonical_turns(records(spark, []))).isEmpty()
+
+
+def test_a_conversation_that_would_lose_content_is_rejected_whole(spark):
+    def chat(*turns, **more):
+        return json.dumps({"messages": [{"role": "human", "content": "q"}, *turns], **more})
+
+    rows = [
+        (
+            1,
+            0,
+            chat({"role": "gpt", "content": "a", "name": "x", "tool_calls": None}, meta={"k": 1}),
+        ),
+        (2, 0, chat()),
+        (2, 1, chat({"role": "gpt", "tool_calls": [{"function": {"name": "f"}}]})),
+        (3, 0, chat({"role": "gpt", "content": {"answer": "a"}})),
+        (None, 0, chat()),
+        (None, 1, '{"body": "a"}'),
+    ]
+    found = format_records(records(spark, rows))
+    text, mask = render([("user", "q"), ("assistant", "a")])
+    assert [tuple(row) for row in found.parts.collect()] == [(1, 0, text, mask)]
+    assert_same_rows(
+        found.rejected.select("conv_id", "part", "problem"),
+        [
+            (2, 1, "unread content: messages[].tool_calls[].function.name"),
+            (3, 0, "unread content: messages[].content.answer"),
+            (None, 1, "unknown layout"),
+        ],
+    )
+    assert converted(spark, [rows[0][2]])[0].unread == ["messages[].name", "meta.k"]
+
+
+def test_a_table_of_turns_is_formatted_in_order_and_in_small_parts(spark):
+    rows = [(n % 5 or None, 40 - n, ("user", "assistant")[n % 2], f"<|{n}") for n in range(90)]
+    rows += [(7, turn, "assistant", "same") for turn in [None, 3] * 50]
+    rows += [(7, None, None, None), (7, 9, "gpt", "x" * 2_000_000)]
+    table = local_frame(spark, rows, "conv_id long, turn long, role string, text string")
+    table = table.withColumns(dict.fromkeys(["part", "turns"], F.lit("extra")))
+    assert conversation_parts(table).agg(F.max(F.size("turns"))).first()[0] <= 16
+
+    expected = []
+    rows.sort(key=lambda row: (row[0] or 0, row[1] is None, row[1] or 0, row[2] or ""))
+    for conv_id, own in groupby(rows, lambda row: row[0]):
+        turns = [(role or "", text or "") for *_, role, text in own]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (said, learned))
+        expected.append(
+            (conv_id, len(turns), of_turns, len(learned), of_loss, len(render(turns)[0]))
+        )
+    assert_same_rows(audit(format_rows(table)), expected)
+    assert audit(format_rows(table.limit(0))).isEmpty()
