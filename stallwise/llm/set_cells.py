@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from stallwise.llm.arrays import find, flat_bytes, offsets_of, ranges, run_sums, tally
+from stallwise.llm.arrays import find, flat_bytes, offsets_of, owners, ranges, run_sums, tally
 from stallwise.llm.frames import Columns
 from stallwise.llm.set_signatures import Scheme
 
 _FIRST_CANDIDATES = 8
 
+# An element that one in so many residents holds is a column of the cell's bitmap, which therefore
+# has at most so many bits for each element of a resident.
+_COMMON_FROM_ONE_IN = 16
+_BITS_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class _Sets:
@@ -37,6 +43,9 @@ class Cell:
 
     Sets of one label are known to be connected and are not compared. With ``merging``, each link
     that is found joins two labels, so a group of near copies costs about one comparison a member.
+
+    Pages from one template share nearly all signatures without being similar. A set whose lists
+    are longer than the cell is large is therefore first held against a bitmap of all residents.
     """
 
     def __init__(self, residents: pa.Table, scheme: Scheme, merging: bool):
@@ -62,13 +71,18 @@ class Cell:
         )
         lows = np.searchsorted(self._signatures, signatures)
         lengths = np.searchsorted(self._signatures, signatures, "right") - lows
-        cuts = offsets_of(np.bincount(owner, minlength=len(probes.ids)))[1:-1]
+        by_probe, cuts = np.argsort(owner), offsets_of(
+            np.bincount(owner, minlength=len(probes.ids))
+        )
         numbers, is_here = find(self._elements, probes.shared)
+        steps = np.bincount(owner, lengths, len(probes.ids))
         starts, links = offsets_of(probes.n_shared), []
-        for probe, own in enumerate(np.split(np.argsort(owner), cuts)):
+        for probe, is_possible in self._promising(probes, np.where(is_here, numbers, -1), steps):
+            own = by_probe[cuts[probe] : cuts[probe + 1]]
             listed = ranges(lows[own], lengths[own])
             others = self._owner[listed]
-            fits = self._sets.sizes[others] <= np.repeat(reach[own], lengths[own])
+            fits = is_possible[others]
+            fits &= self._sets.sizes[others] <= np.repeat(reach[own], lengths[own])
             fits &= probes.sizes[probe] <= self._reach[listed]
             fits &= self._sets.labels[others] != probes.labels[probe]
             if probes is self._sets:
@@ -80,6 +94,47 @@ class Cell:
         names = ("set_id", "other_id", "n_common", "n_either")
         return dict(zip(names, np.array(links, np.int64).reshape(-1, len(names)).T))
 
+    def _promising(
+        self, probes: _Sets, numbers: np.ndarray, steps: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The probes that may have a partner here, each with flags for the possible residents.
+
+        The bitmaps count the common elements of every pair in one matrix product. Of the other
+        elements, a pair shares at most as many as the one that has fewer.
+        """
+        sets, everyone = self._sets, np.ones(len(self._sets.ids), bool)
+        yield from (
+            (probe, everyone) for probe in np.flatnonzero((0 < steps) & (steps <= len(everyone)))
+        )
+        crowded = np.flatnonzero(steps > len(everyone))
+        if not len(crowded):
+            return
+        theirs, their_rest = self._resident_bitmaps
+        at_once = max(_BITS_AT_ONCE // max(theirs.shape), 1)
+        for some in np.split(crowded, range(at_once, len(crowded), at_once)):
+            held = numbers[ranges(offsets_of(probes.n_shared)[some], probes.n_shared[some])]
+            own, own_rest = self._bitmaps(held, probes.n_shared[some])
+            most = (own @ theirs.T).astype(np.int64) + np.minimum.outer(own_rest, their_rest)
+            possible = self._scheme.is_similar(most, np.add.outer(probes.sizes[some], sets.sizes))
+            yield from ((some[row], possible[row]) for row in np.flatnonzero(possible.any(axis=1)))
+
+    @cached_property
+    def _columns(self) -> np.ndarray:
+        """Each element's column in a bitmap, or -1. A last -1 serves elements that are not here."""
+        is_common = np.bincount(self._numbers) * _COMMON_FROM_ONE_IN >= len(self._sets.ids)
+        return np.append(np.where(is_common, np.cumsum(is_common) - 1, -1), -1)
+
+    @cached_property
+    def _resident_bitmaps(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._bitmaps(self._numbers, self._sets.n_shared)
+
+    def _bitmaps(self, numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For runs of element numbers: their common elements, and how many others the cell has."""
+        columns, width = self._columns[numbers], self._columns.max() + 1
+        bits = np.zeros((len(lengths), width), np.float32 if width < 2**24 else np.float64)
+        bits[owners(lengths)[columns >= 0], columns[columns >= 0]] = 1
+        return bits, run_sums((columns < 0) & (numbers >= 0), lengths)
+
     def _verified(
         self, probes: _Sets, probe: int, held: np.ndarray, waiting: np.ndarray
     ) -> Iterator[tuple[int, int, int, int]]:

@@ -6,9 +6,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stallwise.llm.jaccard_join import JaccardJoin
+from stallwise.llm.set_cells import Cell
 from stallwise.llm.set_signatures import Scheme, cheapest_boundary
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows, prose, spaced_words
@@ -115,3 +117,47 @@ def test_link_counts_equal_those_of_all_pairs(spark):
     counted = JaccardJoin(corpus(spark, rows), cell_shingles=1000).link_counts()
     assert_same_rows(counted.select("doc_id", "n_links"), expected)
     assert JaccardJoin(corpus(spark, [])).link_counts().isEmpty()
+
+
+def templated_pages(count, values):
+    """Pages of 200 words, of which every tenth is a slot with one of a few values."""
+    chance = random.Random(count)
+    return [
+        " ".join(f"w{n}v{chance.randrange(values) if n % 10 == 5 else 0}" for n in range(200))
+        for _ in range(count)
+    ]
+
+
+def test_templated_pages_keep_every_link(spark):
+    pages = templated_pages(500, 2)
+    sets = [shingles(page, 5) for page in pages]
+    lowest = list(range(len(pages)))
+    for a, b in combinations(range(len(pages)), 2):
+        if is_similar(sets[a], sets[b], 80):
+            kept, gone = sorted([lowest[a], lowest[b]])
+            lowest = [kept if one == gone else one for one in lowest]
+    assert 10 < len(set(lowest)) < 250
+    found = JaccardJoin(corpus(spark, enumerate(pages)), cell_shingles=30_000).components()
+    assert_same_rows(found.select("doc_id", "component_id"), enumerate(lowest))
+
+
+def test_templated_pages_are_not_verified_pair_by_pair(monkeypatch):
+    numbers, verified, verify = {}, [], Cell._verified
+    sets = [shingles(page, 5) for page in templated_pages(400, 3)]
+    elements = [
+        sorted((numbers.setdefault(one, len(numbers)) for one in own), reverse=True) for own in sets
+    ]
+    columns = dict.fromkeys(["set_id", "label"], np.arange(len(sets)))
+    columns |= {
+        "size": list(map(len, sets)),
+        "shared": [np.uint64(own).tobytes() for own in elements],
+    }
+
+    def counted(*given):
+        verified.extend(given[-1])
+        return verify(*given)
+
+    monkeypatch.setattr(Cell, "_verified", counted)
+    links = Cell(pa.table(columns), Scheme(80), merging=False).inner_links()
+    n_similar = sum(is_similar(*pair, 80) for pair in combinations(sets, 2))
+    assert len(verified) == len(links["set_id"]) == n_similar
