@@ -4,7 +4,8 @@ The counts of a corpus fit no single machine, and a row for each word would make
 times larger than the text. So documents are stored in *blocks*. A block sends its distinct keys,
 with its own counts, to the shards that own them, and each shard answers with the sums (after
 Brants et al., "Large Language Models in Machine Translation", 2007). However frequent a key is,
-it is sent once for each block.
+it is sent once for each block. Where even that is too much for one task, the requests to its shard
+are first merged in groups, which ask on behalf of their blocks and pass the answer on.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,14 @@ from stallwise.llm.frames import (
 )
 from stallwise.llm.words import WHITE_SPACE, Words
 from stallwise.operators.dedup import stacked
+from stallwise.operators.joins import short_lookup
 
 BLOCK_BYTES = 6 << 20
 WORDS_PER_SHARD = 1 << 20
 
+# No Python call sums many more requests than this.
+REQUESTS_PER_GROUP = 1 << 20
+
 _REQUESTS = "block long, shard long, keys binary, counts binary"
 _ANSWERS = "block long, shard long, counts binary, shard_total long, shard_keys long"
 
@@ -81,7 +87,9 @@ class BlockedCorpus:
         )
         packed = map_batches(texts, lambda rows: map(_pack, pieces(rows, block_bytes)), schema)
         self._blocks = settled(packed.withColumn("block", F.monotonically_increasing_id()))
-        n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 0
+        self._n_blocks, n_words = (
+            self._blocks.selectExpr("count(*)", "nvl(sum(n_words), 0)").first()
+        )
         cores = texts.sparkSession.sparkContext.defaultParallelism
         self._shards = max(math.ceil(n_words / WORDS_PER_SHARD), cores)
 
@@ -90,7 +98,7 @@ class BlockedCorpus:
 
         The result is for :meth:`with_counts` and :func:`grand_totals`.
         """
-        shards, answer_schema = self._shards, arrow_schema(_ANSWERS)
+        shards = self._shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in map(Block.from_row, single_rows(batches)):
@@ -103,11 +111,7 @@ class BlockedCorpus:
                     "counts": varint_cells(counts, lengths),
                 }
 
-        def answer(requests: pa.Table) -> pa.Table:
-            return pa.table(_sums(requests), answer_schema)
-
-        requests = map_batches(self._blocks, ask, _REQUESTS)
-        return settled(requests.groupBy("shard").applyInArrow(answer, _ANSWERS))
+        return settled(_answered(map_batches(self._blocks, ask, _REQUESTS), self._n_blocks))
 
     def with_counts(
         self,
@@ -158,15 +162,55 @@ def _pack(rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _sums(requests: pa.Table) -> Columns:
-    raw, sizes = flat_bytes(requests["keys"])
-    keys, which = np.unique(raw.view(np.uint64), return_inverse=True)
+def _answered(requests: DataFrame, n_senders: int) -> DataFrame:
+    """An answer to every request; no shard has more than one from each of the senders."""
+    request_schema, answer_schema = arrow_schema(_REQUESTS), arrow_schema(_ANSWERS)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        _, which, sums = _summed(asked)
+        return pa.table(
+            _answers(asked, sums[which], sums.sum(), np.count_nonzero(sums)), answer_schema
+        )
+
+    def merge(asked: pa.Table) -> pa.Table:
+        keys, _, sums = _summed(asked)
+        joint = [asked["group"][:1], asked["shard"][:1], [keys.tobytes()], varint_cells(sums)]
+        return pa.table(joint, schema=request_schema)
+
+    def pass_on(asked: pa.Table, joint: pa.Table) -> pa.Table:
+        totals = (joint[name][0].as_py() for name in ("shard_total", "shard_keys"))
+        sums = varints_in(joint["counts"])[_summed(asked)[1]]
+        return pa.table(_answers(asked, sums, *totals), answer_schema)
+
+    if n_senders <= REQUESTS_PER_GROUP:
+        return requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    requests = settled(requests)
+    n_groups = F.ceil(F.count("*") / REQUESTS_PER_GROUP).alias("n_groups")
+    crowded = requests.groupBy("shard").agg(n_groups).where("n_groups > 1")
+    grouped = short_lookup(requests, crowded, "shard", ["block"]).withColumn(
+        "group", F.pmod(F.xxhash64("block", F.lit(n_senders)), "n_groups")
+    )
+    groups = grouped.where("group IS NOT NULL").groupBy("group", "shard")
+    joint = _answered(groups.applyInArrow(merge, _REQUESTS), -(-n_senders // REQUESTS_PER_GROUP))
+    passed_on = groups.cogroup(settled(joint).groupBy("block", "shard")).applyInArrow(
+        pass_on, _ANSWERS
+    )
+    return passed_on.union(_answered(grouped.where("group IS NULL"), REQUESTS_PER_GROUP))
+
+
+def _summed(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of the requests, each asked key's place among them, and their sums."""
+    keys, which = np.unique(flat_bytes(requests["keys"])[0].view(np.uint64), return_inverse=True)
     sums = np.zeros(len(keys), np.int64)
     np.add.at(sums, which, varints_in(requests["counts"]))
+    return keys, which, sums
+
+
+def _answers(requests: pa.Table, sums: np.ndarray, shard_total: int, shard_keys: int) -> Columns:
     return {
         "block": requests["block"],
         "shard": requests["shard"],
-        "counts": varint_cells(sums[which], sizes // 8),
-        "shard_total": np.full(requests.num_rows, sums.sum()),
-        "shard_keys": np.full(requests.num_rows, np.count_nonzero(sums)),
+        "counts": varint_cells(sums, pc.binary_length(requests["keys"]).to_numpy() // 8),
+        "shard_total": np.full(requests.num_rows, shard_total),
+        "shard_keys": np.full(requests.num_rows, shard_keys),
     }
