@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from stallwise.workspace import checkpoint
 
 WINDOW_WORDS = 10
 QUERY_BLOCK_BYTES = 4 << 20
+BLOCKS_PER_PASS = 16
 
 _ITEM_OVERHEAD_BYTES = 32
 _WINDOWS_AT_ONCE = 1 << 16
@@ -49,15 +52,17 @@ def find_passages(
     with ``exact`` and proximity matches kept apart. Item ids are given as text, a null one as
     empty.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, one pass over the index for each.
+    The benchmark is broadcast in blocks of about ``block_bytes``, BLOCKS_PER_PASS at a time. A pass
+    decodes a posting list once, and only if a segment has all the other words of a window with it.
     """
     if window < 1 or slop < 0:
         raise InputError("the window must be positive and the slop not negative")
-    found = []
-    for items in _query_blocks(benchmark, block_bytes):
-        shared = index.sparkSession.sparkContext.broadcast(items.toArrow())
+    found, waiting = [], _query_blocks(benchmark, block_bytes)
+    while blocks := list(islice(waiting, BLOCKS_PER_PASS)):
+        shared = [index.sparkSession.sparkContext.broadcast(items.toArrow()) for items in blocks]
         found.append(checkpoint(_search(index, shared, window, slop)))
-        shared.unpersist()
+        for block in shared:
+            block.unpersist()
     return stacked(found)
 
 
@@ -106,42 +111,74 @@ def _query_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]
         yield placed.where(F.col("before").between(start, start + block_bytes - 1))
 
 
-def _search(index: DataFrame, shared: Broadcast, window: int, slop: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Items:
+    """A block of benchmark items, whose ``words`` are numbers among its distinct ``terms``."""
+
+    ids: pa.ChunkedArray
+    terms: pa.Array
+    words: np.ndarray
+    per_item: np.ndarray
+
+    def windows(self, is_missing: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+        """The item, first word and width of each window that has none of the missing terms."""
+        widths = np.minimum(self.per_item, window)
+        n_windows = np.where(self.per_item > 0, self.per_item - widths + 1, 0)
+        item, firsts = owners(n_windows), ranges(offsets_of(self.per_item)[:-1], n_windows)
+        missing = offsets_of(is_missing[self.words])
+        possible = missing[firsts + widths[item]] == missing[firsts]
+        return item[possible], firsts[possible], widths[item[possible]]
+
+
+def _search(index: DataFrame, shared: Sequence[Broadcast], window: int, slop: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        items = shared.value
-        terms, numbers, per_item = terms_of(items["text"])
+        blocks = [_Items(one.value["item_id"], *terms_of(one.value["text"])) for one in shared]
         for row in single_rows(batches):
-            segment, documents = Segment.from_row(row), row["documents"][0].values
-            words = segment.numbers_of(terms)[numbers]
-            kind, start, end = _item_matches(segment, words, per_item, window, slop)
-            ordinal = segment.document_at(start)
-            yield {
-                "segment": pa.repeat(row["segment"][0], len(start)),
-                "ordinal": ordinal.astype(np.int32),
-                "doc_id": documents.field("doc_id").take(ordinal),
-                "text_hash": documents.field("text_hash").take(ordinal),
-                "item_id": items["item_id"].take(kind // 2),
-                "start": start - segment.document_starts[ordinal],
-                "end": end - segment.document_starts[ordinal],
-                "exact": kind % 2 == 1,
-            }
+            yield from _segment_matches(row, blocks, window, slop)
 
     return map_batches(index, search, _MATCHES)
 
 
+def _segment_matches(
+    row: pa.RecordBatch, blocks: Sequence[_Items], window: int, slop: int
+) -> Iterator[Columns]:
+    segment, documents = Segment.from_row(row), row["documents"][0].values
+    own_numbers = [segment.numbers_of(items.terms) for items in blocks]
+    is_asked = np.zeros(len(segment.terms), bool)
+    for items, numbers in zip(blocks, own_numbers):
+        _, firsts, widths = items.windows(numbers < 0, window)
+        for place in range(widths.max(initial=0)):
+            is_asked[numbers[items.words[firsts[widths > place] + place]]] = True
+
+    segment = segment.opened(np.flatnonzero(is_asked))
+    for items, numbers in zip(blocks, own_numbers):
+        windows = items.windows(numbers < 0, window)
+        kind, start, end = _item_matches(segment, numbers[items.words], *windows, slop)
+        ordinal = segment.document_at(start)
+        yield {
+            "segment": pa.repeat(row["segment"][0], len(start)),
+            "ordinal": ordinal.astype(np.int32),
+            "doc_id": documents.field("doc_id").take(ordinal),
+            "text_hash": documents.field("text_hash").take(ordinal),
+            "item_id": items.ids.take(kind // 2),
+            "start": start - segment.document_starts[ordinal],
+            "end": end - segment.document_starts[ordinal],
+            "exact": kind % 2 == 1,
+        }
+
+
 def _item_matches(
-    segment: Segment, words: np.ndarray, per_item: np.ndarray, window: int, slop: int
+    segment: Segment,
+    words: np.ndarray,
+    item: np.ndarray,
+    firsts: np.ndarray,
+    widths: np.ndarray,
+    slop: int,
 ) -> np.ndarray:
     """Three rows: kind (twice the item, plus one if exact), start and end of each stretch."""
-    widths = np.minimum(per_item, window)
-    n_windows = np.where(per_item > 0, per_item - widths + 1, 0)
-    item, firsts = owners(n_windows), ranges(offsets_of(per_item)[:-1], n_windows)
-    missing = offsets_of(words < 0)
-    possible = np.flatnonzero(missing[firsts + widths[item]] == missing[firsts])
-
     stretches = np.zeros((3, 0), np.int64)
-    for width in np.unique(widths[item[possible]]):
-        alike = possible[widths[item[possible]] == width]
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
         for some in np.split(alike, range(_WINDOWS_AT_ONCE, len(alike), _WINDOWS_AT_ONCE)):
             phrases = words[firsts[some, None] + np.arange(width)]
             for phrase, start, end in segment.search(phrases, slop):

@@ -8,7 +8,7 @@ segment, however frequent its term is, and a search moves the phrases, not the p
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ SEGMENT_BYTES = 4 << 20
 _CANDIDATES_AT_ONCE = 1 << 20
 _SEGMENTS = """
     documents array<struct<doc_id: long, text_hash: long, n_words: long>>,
-    terms binary, term_sizes binary, frequencies binary, gaps binary"""
+    terms binary, term_sizes binary, frequencies binary, list_sizes binary, gaps binary"""
 
 
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
@@ -60,22 +60,30 @@ def terms_of(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, n
 class Segment:
     """A segment in memory. Positions count words through all of its documents.
 
-    ``postings`` holds ``term * span + position`` in ascending order, and a last entry above all.
+    ``lists`` has each term's coded gaps. For the terms that are :meth:`opened`, ``postings`` holds
+    ``term * span + position`` in ascending order, and a last entry above all.
     """
 
     terms: pa.Array
     frequencies: np.ndarray
-    postings: np.ndarray
+    lists: pa.Array
     document_starts: np.ndarray
+    postings: np.ndarray | None = None
 
     @classmethod
     def from_row(cls, row: pa.RecordBatch) -> Segment:
-        """Unpack one row of the index."""
+        """Unpack one row of the index, but none of its lists."""
         starts = offsets_of(row["documents"][0].values.field("n_words").to_numpy())
-        frequencies, span = varints_in(row["frequencies"]), starts[-1] + 1
-        postings = owners(frequencies) * span + np.cumsum(varints_in(row["gaps"])) % span
         terms = binary_cells(flat_bytes(row["terms"])[0], varints_in(row["term_sizes"]))
-        return cls(terms, frequencies, np.append(postings, np.iinfo(np.int64).max), starts)
+        lists = binary_cells(flat_bytes(row["gaps"])[0], varints_in(row["list_sizes"]))
+        return cls(terms, varints_in(row["frequencies"]), lists, starts)
+
+    def opened(self, terms: np.ndarray) -> Segment:
+        """The segment ready to be searched for phrases of these terms, given in ascending order."""
+        gaps, lengths = varints_in(self.lists.take(terms)), self.frequencies[terms]
+        floors = terms * self._span - offsets_of(gaps)[offsets_of(lengths)[:-1]]
+        postings = np.repeat(floors, lengths) + np.cumsum(gaps)
+        return replace(self, postings=np.append(postings, np.iinfo(np.int64).max))
 
     def numbers_of(self, terms: pa.Array) -> np.ndarray:
         """The segment's number for each term, or -1 if it lacks the term."""
@@ -94,7 +102,8 @@ class Segment:
         """
         by_rarity = np.argsort(self.frequencies[phrases], axis=1)
         rarest = phrases[np.arange(len(phrases)), by_rarity[:, 0]]
-        list_starts, lengths = offsets_of(self.frequencies)[rarest], self.frequencies[rarest]
+        list_starts = np.searchsorted(self.postings, rarest * self._span)
+        lengths = self.frequencies[rarest]
         for some in chunks(lengths * (slop + 1), _CANDIDATES_AT_ONCE):
             phrase = owners(lengths[some]) + some.start
             anchors = self.postings[ranges(list_starts[some], lengths[some])] % self._span
@@ -138,10 +147,15 @@ def _invert(rows: pa.RecordBatch) -> Columns:
     positions = np.sort(numbers * span + np.arange(len(numbers))) % span
     documents = rows.drop_columns("text").append_column("n_words", pa.array(per_text))
     letters, sizes = flat_bytes(terms)
+    frequencies, gaps = np.bincount(numbers), np.diff(positions, prepend=0)
+    firsts = offsets_of(frequencies)[:-1]
+    gaps[firsts] = positions[firsts]
+    coded, list_sizes = flat_bytes(varint_cells(gaps, frequencies))
     return {
         "documents": list_cells(documents.to_struct_array(), [rows.num_rows]),
         "terms": [letters.tobytes()],
         "term_sizes": varint_cells(sizes),
-        "frequencies": varint_cells(np.bincount(numbers)),
-        "gaps": varint_cells(np.diff(positions, prepend=0) % span),
+        "frequencies": varint_cells(frequencies),
+        "list_sizes": varint_cells(list_sizes),
+        "gaps": [coded.tobytes()],
     }

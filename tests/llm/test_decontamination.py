@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 
+from stallwise.llm import decontamination
 from stallwise.llm.decontamination import contamination, drop_contaminated, find_passages
-from stallwise.llm.phrase_index import build_index
+from stallwise.llm.phrase_index import Segment, build_index, terms_of
 from stallwise.operators.small import local_frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import corpus, lowered, odd_rows, prose
@@ -42,8 +44,9 @@ def scanned(text, items, window, slop):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize(("slop", "block_bytes"), [(0, 10**6), (2, 400)])
-def test_matches_equal_a_scan(spark, slop, block_bytes):
+@pytest.mark.parametrize(("slop", "block_bytes"), [(0, 10**6), (2, 280)])
+def test_matches_equal_a_scan(spark, monkeypatch, slop, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 2)
     rows = [*((n, prose(n, n * 3, 9).replace("w1 ", "W1, ")) for n in range(70)), *odd_rows()]
     items = [(n, prose(1000 + n, n, 9)) for n in range(3, 13)]
     items += [items[4], (None, "数据 😀 "), (20, None), (21, "?!"), (22, "école"), (3, "nul byte")]
@@ -69,3 +72,21 @@ def test_only_the_contaminated_row_of_an_id_goes(spark):
     assert kept.columns == docs.columns
     assert_same_rows(kept, rows_of(docs.where("NOT text <=> 'a b'")))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 5
+    empty = build_index(corpus(spark, []))
+    assert contamination(empty, find_passages(empty, benchmark(spark, [(1, "a b")]))).isEmpty()
+
+
+def test_many_blocks_decode_each_list_once_and_only_those_that_can_match(spark, monkeypatch):
+    (row,) = build_index(corpus(spark, [(1, f"{prose(1, 500)} a b c")])).toArrow().to_batches()
+    texts = ["a b c"] * 9 + ["w1 w2 absent"]
+    blocks = [decontamination._Items(pa.array(["x"]), *terms_of(pa.array([one]))) for one in texts]
+    decoded, open_lists = [], Segment.opened
+
+    def counted(segment, terms):
+        decoded.extend(segment.terms.take(terms).to_pylist())
+        return open_lists(segment, terms)
+
+    monkeypatch.setattr(Segment, "opened", counted)
+    found = decontamination._segment_matches(row, blocks, 3, 0)
+    assert [len(matches["start"]) for matches in found] == [1] * 9 + [0]
+    assert decoded == [b"a", b"b", b"c"]
