@@ -51,6 +51,10 @@ _NUMBER_WORD = re.compile(
 )
 _WITHIN_NUMBER = re.compile(r"[0-9 ,.()\[\]-]{0,24}")
 _SENTENCE_END = re.compile(r"\. +[A-Z]")
+# The written digits on either side of a lone number word.
+_DIGITS_BEFORE = re.compile(r"\+?[0-9][0-9 .()-]*\Z")
+_DIGITS_AFTER = re.compile(r"[0-9 .()-]{0,24}")
+_LEAST_DIGITS_BESIDE = 5
 
 # Letters that pass for digits, in groups that each hold a real digit too.
 _DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
@@ -61,12 +65,17 @@ _SHORTEST_NUMBER = len("0.0.0.0")
 _BRACKETED_MARK = re.compile(
     rf"[\[({{<_] ?({'|'.join(_ATS | _DOTS)}|@|\.) ?[\])}}>_] {{0,3}}", re.ASCII | re.IGNORECASE
 )
-_BARE_AT = re.compile(r" (?:at|AT) |@ ?")
-_DOMAIN = re.compile(r"(?:[A-Za-z0-9-]{1,63}(?:\.| \. | (?:dot|DOT) )){1,8}[A-Za-z]{2,24}\b")
-_DOTTED_MAILBOX = re.compile(r"(?: (?:dot|DOT) [A-Za-z0-9_%+-]+)+\Z")
+_SPACED_DOT = r" {1,3}(?:\.|dot) {1,3}"
+_BARE_AT = re.compile(r" [Aa][Tt] {1,3}|@ {0,3}")
+_DOMAIN = re.compile(
+    rf"(?ai)(?:[a-z0-9-]{{1,63}}(?:\.|{_SPACED_DOT})){{1,8}}([a-z]{{2,24}})(?u:\b)"
+)
+_DOTTED_MAILBOX = re.compile(r"(?ai)(?: {1,3}dot {1,3}[a-z0-9_%+-]+)+\Z")
 _LONGEST_MAILBOX = 100
-_SPELLED_DOT = re.compile(r" (?:\.|dot|DOT) ")
-_DOT_BETWEEN_DIGITS = re.compile(r" (?:\.|dot|DOT) (?=[0-9])")
+_SPELLED_DOT = re.compile(_SPACED_DOT, re.IGNORECASE)
+_DOT_BETWEEN_DIGITS = re.compile(r" (?:\.|dot|Dot|DOT) (?=[0-9])")
+# Common endings of domains that start no sentence.
+_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "uk", "fr", "ru", "cn")
 
 
 class Rewrite:
@@ -128,7 +137,7 @@ def bracketed_marks(text: str) -> Iterator[Replacement]:
 
 
 def spelled_digits(text: str) -> Iterator[Replacement]:
-    """``plus four double five`` becomes ``+455``. A lone number word is prose, and stays."""
+    """``plus four double five`` becomes ``+455``. A lone number word needs digits beside it."""
     run: list[re.Match[str]] = []
     for match in _NUMBER_WORD.finditer(text):
         if run and not _WITHIN_NUMBER.fullmatch(text, run[-1].end(), match.start()):
@@ -139,15 +148,22 @@ def spelled_digits(text: str) -> Iterator[Replacement]:
 
 
 def bare_at(text: str) -> Iterator[Replacement]:
-    """``ann at host dot org`` becomes an address. ``look at host.org`` is prose, and stays."""
+    """``ann at host dot org`` becomes an address.
+
+    ``look at host.org`` is prose and stays, and so does ``met at noon . Then``.
+    """
     done = 0
     for match in _BARE_AT.finditer(text):
         domain = _DOMAIN.match(text, match.end())
         if match.start() < done or not domain:
             continue
-        is_spaced = text[max(match.start() - 1, done) : match.end()] == " @ "
-        if " " in domain[0] or is_spaced:
-            start = match.start() - is_spaced
+        lead = max(match.start() - 3, done)
+        start = lead + len(text[lead : match.start()].rstrip(" "))
+        if match[0].startswith("@"):
+            is_address = " " in domain[0] or start < match.start() < match.end() - 1
+        else:
+            is_address = " dot " in domain[0].lower() or " " in domain[0] and domain[1] in _ENDINGS
+        if is_address:
             if mailbox := _DOTTED_MAILBOX.search(text, max(start - _LONGEST_MAILBOX, done), start):
                 yield from _dots_within(mailbox)
             yield start, match.end(), "@"
@@ -187,8 +203,17 @@ def _dots_within(match: re.Match[str]) -> Iterator[Replacement]:
     return ((*dot.span(), ".") for dot in _SPELLED_DOT.finditer(match.string, *match.span()))
 
 
+def _is_within_number(text: str, word: re.Match[str]) -> bool:
+    """A phone number is valid at many lengths, so a word that only follows one is left out."""
+    before = _DIGITS_BEFORE.search(text, max(word.start() - 24, 0), word.start())
+    leading, following = before[0] if before else "", _DIGITS_AFTER.match(text, word.end())[0]
+    follows_phone = leading.startswith("+") and following.isspace()
+    return sum(map(str.isdigit, leading + following)) >= _LEAST_DIGITS_BESIDE and not follows_phone
+
+
 def _written_out(text: str, run: list[re.Match[str]]) -> Iterator[Replacement]:
-    if sum(match[2] is not None for match in run) < 2:
+    digits = [match for match in run if match[2] is not None]
+    if len(digits) < 2 and not any(_is_within_number(text, word) for word in digits):
         return
     for match, following in zip(run, [*run[1:], None]):
         repeat, digit, mark = (group.lower() for group in match.groups(""))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 import time
+from hashlib import sha256
 
 import pytest
 
+from stallwise.llm import queries
 from stallwise.llm.personal_data import find_personal_data, mask, spans_in
+from tests.by_hand.cells import stored_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows
 
@@ -59,6 +62,11 @@ def test_plain_spans_equal_those_of_the_patterns_and_all_spans_lie_in_the_text()
         ("ann [at] mail (dot) example {DOT} org", "email", "ann@mail.example.org"),
         ("ann at example dot org", "email", "ann@example.org"),
         ("ann dot lee at example dot org", "email", "ann.lee@example.org"),
+        ("john At example Dot com", "email", "john@example.com"),
+        ("ann  at  example  dot   org", "email", "ann@example.org"),
+        ("ann at example . org", "email", "ann@example.org"),
+        ("4111 1111 1111 111 one", "card", "4111 1111 1111 111 1"),
+        ("+1 202 five 55 0142", "phone", "+1 202 5 55 0142"),
         ("ann @ example . org", "email", "ann@example.org"),
         ("ann＠ехаmple．org", "email", "ann@example.org"),
         ("ann​@​example.org", "email", "ann@example.org"),
@@ -93,6 +101,7 @@ def test_a_disguise_is_traced_back_to_its_own_characters(disguise, kind, value):
     [
         "Look at example.org at one or two. A dot at the end (at last), oh no one.",
         "Un point de plus, un, deux, trois. Punkt acht, eins zwei drei. Uno más dos son tres.",
+        "we met at noon . Then left at one . then came back",
         "R&D; &unknown; &#0; &#9999999; 100%40 of 10l, 20l or 5 l.",
     ],
 )
@@ -102,6 +111,7 @@ def test_prose_is_left_alone(text):
 
 def test_a_word_beside_a_number_is_not_read_as_digits():
     assert [span[1:3] for span in spans_in("+1 202 555 0142 I lol")] == [(0, 15)]
+    assert [span[1:3] for span in spans_in("+1 202 555 0142 one day")] == [(0, 15)]
 
 
 def test_a_look_alike_widens_a_plain_span_without_replacing_it():
@@ -128,3 +138,16 @@ def test_every_row_is_answered(spark):
     expected = [(doc_id, [], text or "") for doc_id, text in odd_rows()]
     assert_same_rows(found, [*expected, (1, ["email", "card"], "pay <CARD> or <EMAIL>")])
     assert find_personal_data(corpus(spark, [])).isEmpty()
+
+
+def test_the_ready_made_query_counts_and_digests_the_spans_of_the_patterns(spark, small_dir):
+    expected = []
+    for row in stored_rows(small_dir, "documents"):
+        spans = by_patterns(row["text"] or "")
+        counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        expected.append((row["doc_id"], *counts, sha256(listed.encode()).hexdigest()))
+    assert any(row[1] for row in expected)
+    assert_same_rows(
+        [row[:6] for row in queries.personal_data_spans(spark, small_dir).collect()], expected
+    )
