@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.frames import settled
+from stallwise.llm.frames import settled, with_amount_before
 from stallwise.llm.phrase_counts import PhraseCounts, Sizes, count_phrases
 from stallwise.operators.joins import Salting, lookup, short_lookup
 
 SCORE_SCALE = 1000
 
 _PARTS = {"left": "slice(words, 1, cut)", "right": "slice(words, cut + 1, n_words)"}
-_RANKING_LOTS = 256
 
 
 def mine_collocations(
@@ -30,14 +29,12 @@ def mine_collocations(
     """
     scored = score_phrases(count_phrases(docs, min_count, max_words, sizes), covered_percent)
 
-    def first_of_each(rows: DataFrame, *group: str) -> DataFrame:
-        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("occurrences"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-
-    # One language may hold most phrases, so only the winners of its lots meet in one task.
-    lots = scored.withColumn("lot", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_LOTS)))
-    ranked = first_of_each(first_of_each(lots, "lang", "lot"), "lang")
-    return ranked.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)
+    # One language may hold most phrases, so they are numbered across tasks rather than in a window.
+    order = ["lang", F.desc("score"), F.desc("occurrences"), "phrase"]
+    placed = with_amount_before(scored.withColumn("one", F.lit(1)), order, "one", "place")
+    starts = placed.groupBy("lang").agg(F.min("place").alias("start"))
+    ranked = short_lookup(placed, starts, "lang", ["phrase"]).where(f"place - start < {int(top)}")
+    return ranked.select("lang", F.expr("place - start + 1 AS rank"), *scored.drop("lang").columns)
 
 
 def score_phrases(counts: PhraseCounts, covered_percent: int = 100) -> DataFrame:

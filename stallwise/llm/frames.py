@@ -137,7 +137,9 @@ def partition_starts(frame: DataFrame, partition: str, amount: str, name: str) -
     return local_frame(frame.sparkSession, rows, f"{partition} int, {name} long")
 
 
-def with_amount_before(frame: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+def with_amount_before(
+    frame: DataFrame, order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows, without gathering the rows in one task.
 
     Each range of the sorted rows is summed where it lies; only the ranges' totals are collected.
