@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
 from stallwise.llm.arrays import varint_cells, varints_in
-from stallwise.llm.drift_bounds import approach_bounds, reassign, scan
+from stallwise.llm.drift_bounds import approach_bounds, nearest_gaps, reassign, scan
 from stallwise.llm.frames import Columns, discard, map_batches, settled
 from stallwise.operators.columns import require_columns
-from stallwise.operators.small import local_frame
+from stallwise.operators.small import local_frame, settings_rows
 
 # The centroids are broadcast, and every pair of them is bounded in the driver.
 MOST_CLUSTERS = 4096
@@ -97,6 +97,21 @@ def cluster_vectors(
     return Clustering(members, local_frame(spark, rows, _CENTROIDS), sum(inertias))
 
 
+def assign_vectors(embeddings: DataFrame, centroids: DataFrame, scale: int = 64) -> DataFrame:
+    """``vec_id``, ``cluster`` and ``distance`` of further vectors, for stored ``centroids``.
+
+    No centroid moves and nothing is shuffled. Vectors are read as by :func:`cluster_vectors`.
+    """
+    rows = sorted(
+        settings_rows(centroids.select("cluster", "centroid"), MOST_CLUSTERS, "centroids")
+    )
+    if not rows or [row.cluster for row in rows] != list(range(len(rows))):
+        raise InputError("the centroids must be numbered from 0, without gaps")
+    points = np.array([row.centroid for row in rows], np.int64)
+    assigned = _first_assignment(_usable(embeddings, points.shape[1]), points, scale)
+    return assigned.select("vec_id", "cluster", "distance")
+
+
 def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
     """Spark ranks NaN above infinity, so the extremes show every component that is not finite."""
     require_columns(embeddings, ["vec_id", "embedding"], "the embeddings")
@@ -141,11 +156,12 @@ def _first_assignment(usable: DataFrame, centroids: np.ndarray, scale: int) -> D
 
 def _reassigned(state: DataFrame, centroids: np.ndarray, loosening: np.ndarray) -> DataFrame:
     shared = state.sparkSession.sparkContext.broadcast(centroids)
+    bounds = loosening, nearest_gaps(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in _portions(batches, shared.value):
             known = rows["cluster"].to_numpy(), rows["lower"].to_numpy()
-            found, scanned = reassign(_unpacked(rows["point"]), *known, shared.value, loosening)
+            found, scanned = reassign(_unpacked(rows["point"]), *known, shared.value, *bounds)
             yield vars(found) | {
                 "vec_id": rows["vec_id"],
                 "point": rows["point"],

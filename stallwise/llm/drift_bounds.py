@@ -4,7 +4,8 @@ After Ryšavý and Hamerly, "Geometric Methods to Accelerate k-means Algorithms"
 keeps a lower bound on its distance to all centroids but its own. When a centroid moves, the
 triangle inequality takes its whole drift off that bound. But a centroid comes that much closer only
 to points straight ahead of it. The points of a cluster lie in a sphere, and the plane through the
-sphere's centre and the centroid's two positions shows how far off that line they all are.
+sphere's centre and the centroid's two positions shows how far off that line they all are. A bound
+that has worn down over many moves is renewed from the gap between the centroids.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 # Bounds are floating-point numbers. This share of them is given away, so that rounding can only
 # cause a needless scan.
 _SLACK = 1e-6
+_CENTROIDS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,18 @@ def approach_bounds(before: np.ndarray, after: np.ndarray, radii: np.ndarray) ->
     return bounds
 
 
+def nearest_gaps(centroids: np.ndarray) -> np.ndarray:
+    """A lower bound on each centroid's distance to the nearest other one."""
+    parts = np.array_split(centroids, len(centroids) // _CENTROIDS_AT_ONCE + 1)
+    return np.concatenate([scan(part, centroids).lower for part in parts])
+
+
 def scan(points: np.ndarray, centroids: np.ndarray) -> Assignment:
     """Compare whole-numbered points with every centroid, exactly. Ties go to the lower number."""
     squares = _squared_lengths(points)[:, None] + _squared_lengths(centroids)
-    squares -= 2 * (points @ centroids.T)
+    # Floating-point products are many times faster, and exact as long as no sum passes 53 bits.
+    kind = float if squares.max(initial=0) < 2**53 else np.int64
+    squares -= 2 * (points.astype(kind) @ centroids.T.astype(kind)).astype(np.int64)
     rows, nearest = np.arange(len(points)), squares.argmin(axis=1)
     others = np.sqrt(squares) * (1 - _SLACK)
     others[rows, nearest] = np.inf
@@ -72,13 +82,16 @@ def reassign(
     lower: np.ndarray,
     centroids: np.ndarray,
     loosening: np.ndarray,
+    gaps: np.ndarray,
 ) -> tuple[Assignment, np.ndarray]:
     """The assignment to the moved centroids, and which points had to be scanned for it.
 
-    ``loosening`` is what the lower bounds of each cluster lose by the move.
+    ``loosening`` is what the lower bounds of each cluster lose by the move, and ``gaps`` are the
+    :func:`nearest_gaps` after it.
     """
     distance = _squared_lengths(points - centroids[cluster])
-    kept = Assignment(cluster.copy(), distance, lower - loosening[cluster])
+    lower = np.maximum(lower - loosening[cluster], gaps[cluster] - np.sqrt(distance))
+    kept = Assignment(cluster.copy(), distance, lower)
     is_ambiguous = np.sqrt(distance) >= kept.lower
     scanned = scan(points[is_ambiguous], centroids)
     for name, values in vars(scanned).items():

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise.errors import InputError
-from stallwise.llm.clustering import cluster_vectors
-from stallwise.llm.drift_bounds import approach_bounds, reassign, scan
+from stallwise.llm.clustering import assign_vectors, cluster_vectors
+from stallwise.llm.drift_bounds import approach_bounds, nearest_gaps, reassign, scan
 from stallwise.operators.small import local_frame
 from tests.comparing import assert_same_rows
 
@@ -68,7 +68,7 @@ def test_a_centroid_that_moves_sideways_causes_no_scans_where_its_drift_would():
     first = scan(points, before)
     tight = approach_bounds(before, after, np.array([10.0, 0.0])).max(axis=1)
     scans = [
-        reassign(points, first.cluster, first.lower, after, loosening)[1].sum()
+        reassign(points, first.cluster, first.lower, after, loosening, np.zeros(2))[1].sum()
         for loosening in (tight, np.array([95.0, 0.0]))
     ]
     assert scans[0] == 0 and scans[1] > 50
@@ -89,6 +89,24 @@ def test_clusters_equal_plain_rounds(spark, clusters, rounds, scale):
     assert_same_rows(found.centroids, expected)
     assert found.inertia == sum(map(sum, distances))
     assert found.members.agg(F.avg("scans")).first()[0] < 1 + 0.8 * rounds
+    assert_same_rows(assign_vectors(embeddings(spark, rows + odd), found.centroids, scale), members)
+
+
+@pytest.mark.parametrize("extent", [4, 10**9], ids=["many ties", "beyond doubles"])
+def test_bounds_keep_every_assignment_exact_over_many_moves(extent):
+    chance = np.random.default_rng(extent)
+    points, centroids = (chance.integers(-extent, extent, (count, 2)) for count in (2000, 6))
+    known, n_scans = scan(points, centroids), 0
+    for _ in range(25):
+        moved = centroids + chance.integers(-1, 2, centroids.shape) * (extent // 100 + 1)
+        radii = np.sqrt([known.distance[known.cluster == n].max(initial=0) for n in range(6)])
+        bounds = approach_bounds(centroids, moved, radii).max(axis=1), nearest_gaps(moved)
+        known, scanned = reassign(points, known.cluster, known.lower, moved, *bounds)
+        squares = ((points[:, None] - moved) ** 2).sum(axis=2)
+        assert np.array_equal(known.cluster, squares.argmin(axis=1))
+        assert np.array_equal(known.distance, squares.min(axis=1))
+        centroids, n_scans = moved, n_scans + scanned.sum()
+    assert n_scans < 25 * len(points) * (0.2 if extent > 4 else 1)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [0.5, 0.5]), (2, [0.5, 0.5]), (None, [2.0, -1.0])]])
