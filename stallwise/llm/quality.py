@@ -25,6 +25,7 @@ from stallwise.llm.frames import (
     freeing_shuffles,
     map_batches,
     pieces,
+    rows_named,
     settled,
     texts_of,
 )
@@ -155,6 +156,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return map_batches(texts_of(docs), score, _SCORES)
 
 
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows, with all their columns, that score at least the threshold."""
+    return rows_named(docs, score_quality(docs, model).where(F.col("score") < threshold), "anti")
+
+
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     """Each task sends one count for each term, and after them the number of its texts."""
 

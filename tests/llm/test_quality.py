@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise.llm import queries
-from stallwise.llm.quality import fit_quality, score_quality, tf_idf
+from stallwise.llm.quality import drop_low_quality, fit_quality, score_quality, tf_idf
 from stallwise.llm.style_terms import term_counts
 from stallwise.operators.small import local_frame
 from tests.llm.corpora import corpus, odd_rows, prose
@@ -49,6 +49,9 @@ def test_scores_equal_a_search_by_hand_in_the_leading_singular_space(spark):
         in_favour = sum(cosines[n] for n in voters if n % 2 == 0)
         assert row.score == pytest.approx(in_favour / best.sum() if voters else 0, abs=1e-6)
     assert [round(row.score) for row in scored[180:240]] == [1, 0] * 30
+    kept = drop_low_quality(docs.where("doc_id BETWEEN 180 AND 239"), model)
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(180, 240, 2))
 
 
 def test_copies_have_one_vote_and_examples_are_bounded(spark):
