@@ -118,8 +118,8 @@ class LineIndex:
         """For each row: ``doc_id``, ``text`` without frequent lines, ``n_lines`` and ``n_dropped``.
 
         Lines end at ``\\n``, and blank ones always stay. A null or empty text is one empty line.
-        Filters are broadcast up to ``broadcast_bytes``; the lines of any further shards all go to
-        the exact counts, which is slower and gives the same result.
+        Long texts and lines are read whole. Filters are broadcast up to ``broadcast_bytes``; the
+        lines of any further shards all go to the exact counts, which gives the same result.
         """
         texts = texts_of(docs)
         flagged = settled(self._flagged(texts, broadcast_bytes)).withColumn("key", F.hex("key"))

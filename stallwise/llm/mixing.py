@@ -122,8 +122,9 @@ def mix_sources(
 
     A source misses its quota by half a document at most, and draws of its documents differ by one
     at most. Null is a source like any other. A null or empty text has one token, and a long one is
-    drawn whole or not at all. Repeated rows are drawn like different documents. The draws depend on
-    ids, texts and the seed, never on the partitioning.
+    drawn whole or not at all. Repeated rows are drawn like different documents; of rows with one id
+    and text, a hash of their other columns says which comes first. The draws depend on the rows and
+    the seed, never on the partitioning.
     """
     n_tokens = F.greatest(word_count() if tokens is None else tokens, F.lit(1))
     sized = docs.select(
@@ -136,7 +137,9 @@ def mix_sources(
     quotas = source_quotas(slim, mixture)
     schedule = _schedule(_in_blocks(slim, quotas), quotas, mixture.seed)
 
-    earlier = Window.partitionBy(*_BLOCK).orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    others = [F.col("document")[name].alias(name) for name in docs.columns if name != "text"]
+    in_block = Window.partitionBy(*_BLOCK).orderBy("lot", F.xxhash64(F.to_json(F.struct(*others))))
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, 0)
     offset = F.sum("n_tokens").over(earlier) - F.col("n_tokens")
     drawn = _in_blocks(sized, quotas).withColumn("offset", offset).join(schedule, _BLOCK)
     return drawn.where("offset + n_tokens / 2 <= allowance").select(

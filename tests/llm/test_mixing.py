@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from stallwise.errors import InputError
+from stallwise.llm import queries
 from stallwise.llm.mixing import Mixture, mix_sources, solve_temperature
+from stallwise.operators.small import local_frame
+from tests.by_hand.cells import stored_rows
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import corpus, odd_rows, prose, spaced_words
+from tests.llm.corpora import corpus, hashed, odd_rows, prose, spaced_words
 
 SIZES, SOURCES = np.array([100.0, 900.0, 9000.0]), np.array([2.0, 1.0, 1.0])
 
@@ -70,3 +74,45 @@ def test_two_whole_epochs_give_every_odd_row_twice_with_all_its_columns(spark):
     drawn = mix_sources(docs, Mixture(budget_tokens=2 * total)).select("document.*")
     assert drawn.columns == docs.columns
     assert_same_rows(drawn, rows_of(docs) * 2)
+
+
+def test_the_ready_made_mix_equals_reading_each_source_block_by_block(spark, samples):
+    def signed(*values):
+        return (hashed(bytes(4), *values) + 2**63) % 2**64 - 2**63
+
+    def entropy(exponent):
+        shares = sizes**exponent / (sizes**exponent).sum()
+        return -shares @ np.log2(shares)
+
+    folder, sources = str(samples / "sf0.01"), defaultdict(list)
+    for row in stored_rows(folder, "documents"):
+        lot = signed(row["doc_id"], (row["text"] or "").encode())
+        sources[row["source"]].append((lot, row["doc_id"], len(spaced_words(row["text"])) + 1))
+    found = queries.source_mix(spark, folder).collect()
+    sizes, exponent = (
+        np.array([sum(doc[2] for doc in own) for own in sources.values()]), found[0].exponent
+    )
+    assert entropy(exponent) <= entropy(1) + 0.75 * (entropy(0) - entropy(1)) + 1e-9
+
+    expected, quotas = [], np.rint(sizes.sum() * sizes**exponent / (sizes**exponent).sum())
+    for (source, own), size, quota in zip(sources.items(), sizes, quotas):
+        key, n_blocks, read = hashed(source.encode()), math.ceil(size / Mixture.block_tokens), 0
+        for epoch in range(math.ceil(quota / size)):
+            for _, doc_id, n_tokens in sorted(
+                own, key=lambda d: (signed(key, epoch, d[0] % n_blocks), d)
+            ):
+                expected += [(doc_id, source, n_tokens, epoch)] * bool(read + n_tokens / 2 <= quota)
+                read += n_tokens
+    assert_same_rows([row[:4] for row in found], expected)
+
+
+def test_other_columns_decide_among_rows_of_one_id_and_text(spark):
+    rows = [(1, "same", "web", n) for n in range(20)]
+    drawn = [
+        mix_sources(
+            local_frame(spark, given, "doc_id long, text string, source string, n int"),
+            Mixture(budget_tokens=10),
+        )
+        for given in (rows, rows[::-1])
+    ]
+    assert_same_rows(drawn[0], rows_of(drawn[1]))

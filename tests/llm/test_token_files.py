@@ -15,8 +15,10 @@ from tokenizers import Tokenizer
 from stallwise.errors import InputError
 from stallwise.llm import simple8b, tokenizing
 from stallwise.llm.arrays import offsets_of
-from stallwise.llm.queries import standard_tokenizer
+from stallwise.llm.queries import standard_tokenizer, token_file_round_trip
 from stallwise.llm.token_files import ids_between, read_token_range, read_tokens, write_tokens
+from tests.by_hand.cells import stored_rows
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows, prose
 
 by_start = attrgetter("start")
@@ -108,3 +110,15 @@ def test_an_empty_folder_has_no_ids_and_a_reversed_range_is_refused(spark, tmp_p
     assert read_token_range(spark, str(tmp_path), 0, 100).isEmpty()
     with pytest.raises(InputError):
         read_token_range(spark, str(tmp_path), 5, 4)
+
+
+def test_the_ready_made_query_reads_back_the_tokenizers_ids(spark, small_dir):
+    tokenizer, expected, start = Tokenizer.from_file(standard_tokenizer()), [], 0
+    for row in stored_rows(small_dir, "documents"):
+        ids = [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0]
+        expected.append(
+            (row["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        )
+        start += len(ids)
+    found = token_file_round_trip(spark, small_dir)
+    assert_same_rows(found.select("doc_id", "start", "n_tokens", "ids_crc32"), expected)
