@@ -15,7 +15,7 @@ from stallwise.llm.decontamination import drop_contaminated
 from stallwise.llm.frames import freeing_shuffles
 from stallwise.llm.jaccard_join import drop_near_duplicates
 from stallwise.llm.mixing import mix_sources
-from stallwise.llm.queries import documents, standard_tokenizer, table, training_labels
+from stallwise.llm.queries import documents, standard_tokenizer, table
 from stallwise.llm.token_files import read_tokens, write_tokens
 from stallwise.llm.toxicity import drop_toxic, fit_toxicity
 from stallwise.sinks.commits import MARK_SUCCESS, finished_commits, next_commit
@@ -24,7 +24,7 @@ from stallwise.workspace import new_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that scores 0.7 or more for toxicity. Without labels, all rows stay."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    return drop_toxic(docs, fit_toxicity(docs, table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
