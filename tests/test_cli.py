@@ -7,7 +7,7 @@ import json
 import pytest
 
 from stallwise import cli
-from tests.building import write_files
+from tests.building import write_answers, write_files
 from tests.by_hand.cells import stored_rows
 
 
@@ -54,6 +54,30 @@ def test_jobs_on_folders(run, small_dir, tmp_path, kind):
     assert list(tmp_path.glob("out/*/stored_period=*/*.parquet"))
 
 
+def test_jobs_on_saved_answers(run, small_dir, tmp_path):
+    write_answers(tmp_path / "in", stored_rows(small_dir, "api_responses", kind="stock_page"))
+    assert "reason" in run("import-answers --source TMP/in --target TMP/flat")[1]
+    assert "reason" in run("load-stock --answers --data TMP/in --target TMP/stock")[1]
+    assert list(tmp_path.glob("flat/stock_page/*/_SUCCESS")) and list(
+        tmp_path.glob("stock/*/_SUCCESS")
+    )
+
+
+def test_a_learned_model_serves_the_jobs_on_uploads(spark, run, inbox, tmp_path):
+    (inbox / "1_list.csv").write_bytes("Товар;n\nКоврик;1\n".encode("koi8-r"))
+    assert run("learn-encodings --data DATA --target TMP/model")[0] == 0
+    for job in ("detect-encodings", "import-uploads"):
+        assert run(f"{job} --source TMP/inbox --target TMP/{job} --encodings TMP/model")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/detect-encodings").first().encoding_name == "koi8-r"
+    assert spark.read.parquet(f"{tmp_path}/import-uploads").first().cell_text == "Коврик"
+
+
+@pytest.mark.parametrize("table", ["api_responses", "ad_stats"])
+def test_a_search_takes_its_filters_from_a_file(run, tmp_path, table):
+    (tmp_path / "filters.json").write_text('{"plain": {"extra.Bid": null}}')
+    assert "plain" in run(f"search --data DATA --table {table} --filters TMP/filters.json")[1]
+
+
 def test_all_loads_run_twice_add_no_report_row(run, small_dir, tmp_path):
     write_files(tmp_path / "orders", stored_rows(small_dir, "export_files", kind="orders"))
     (tmp_path / "no-accruals").mkdir()

@@ -110,6 +110,21 @@ def test_anything_else_is_refused(text):
         Formula("wrong", text)
 
 
+@pytest.mark.parametrize(
+    ("nest", "value"), [("{} / id", 2.0**-39), ("ROUND({} * 1.2)", 2.0), ("IFERROR(1 + {})", 42.0)]
+)
+def test_a_plan_grows_in_proportion_to_its_formula(sales, plan_of, nest, value):
+    sizes, text = [], "id"
+    for _ in range(2):
+        for _ in range(20):
+            text = nest.format(text)
+        spec = PivotSpec(metrics=[Metric("deep")], formulas=[Formula("deep", text)])
+        sizes.append(len(plan_of(total := pivot(sales.where("id = 2"), spec))))
+    assert sizes[1] < 2.5 * sizes[0]
+    assert rows_of(total) == [(0, value)]
+    assert with_formulas(sales.where("id = 2"), spec.formulas).first().deep == value
+
+
 def test_subtotals_and_empty_cells(sales):
     cells = pivot(sales.where("shop = 'a' OR item IS NULL"), GRID)
     assert cells.columns == ["depth", "shop", "item", "way", "sum.paid sum"]

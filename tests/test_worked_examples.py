@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallwise.plans.finance import queries as finance
+from stallwise.plans.finance.corrections import publish_corrections
+from stallwise.plans.finance.operations import publish_report
 from stallwise.plans.imports.queries import order_store_compaction
 from stallwise.plans.logistics import restatement
 from stallwise.plans.logistics.accruals import DELIVERY
 from stallwise.plans.logistics.queries import shipment_reconciliation
-from stallwise.plans.pivots.queries import ad_field_overview
+from stallwise.plans.pivots.queries import ad_field_overview, campaign_spend_review
 from stallwise.plans.quality.queries import product_key_audit
 from stallwise.plans.sales import queries as sales
 from stallwise.plans.sales.lines import CANCELLED
@@ -285,3 +287,79 @@ def test_a_late_fee_rewrites_only_the_day_of_its_shipment(spark, folder, tmp_pat
         found = stored.read().select("order_day", "fee", "repriced_lines")
         assert_same_rows(found, [(DAY, 35.0, 1), (date(2025, 9, 2), 10.0, 0)])
     assert {path[-10:] for path in stored.superseded()} == {str(DAY)}
+
+
+def test_late_lines_are_added_to_their_day_and_shown(spark, folder, tmp_path):
+    cutoff, target = datetime(2025, 9, 8), f"{tmp_path}/costs"
+    late = {"loaded_at": cutoff, "shipped_amount": "60"}
+    data = folder(
+        order_lines=[
+            line("1", shipment_no="a", shipped_amount="30"),
+            line("1", qty="2", shipment_no="a", **late),
+            line("1", status=CANCELLED, **late),
+            line("2", **late),
+        ],
+        accruals=[fee("a", "-35", accepted_on="2025-09-01")],
+        fee_rules=FLAT_TARIFF,
+        delivery_hours=HOURS,
+    )
+    restatement.publish_costs(SellerData(spark, data), target, cutoff)
+    stored = restatement.restate_costs(SellerData(spark, data), target, cutoff).read()
+    assert_same_rows(
+        stored.select("product_id", "qty", "amount", "fee", *restatement.CHANGES),
+        [("1", 3, 90.0, 70.0, 1, 35.0, 0), ("2", 1, 60.0, 10.0, 1, 10.0, 0)],
+    )
+
+
+def test_a_fee_charged_on_every_line_made_a_false_loss(spark, folder, tmp_path):
+    """The fee of 200 is shared 1:1:2 by a line, a light line and a line of a much later day."""
+    together = {"shipment_no": "a", "shipped_amount": "100"}
+    tables = folder(
+        order_lines=[
+            line("1", **together),
+            line("1", shipped_amount="100"),
+            line("1", status=CANCELLED, **together),
+            line("2", **together),
+            line("3", "2025-12-24", shipment_no="a", shipped_amount="200"),
+        ],
+        products=[{"product_id": "1", "cost_rub": "20"}, {"product_id": "2", "light_small": True}],
+        accruals=[fee("a", "-200", accepted_on=str(DAY))],
+        fee_rules=FLAT_TARIFF,
+        delivery_hours=HOURS,
+    )
+    data, places = SellerData(spark, tables), (
+        f"{tmp_path}/report/table",
+        DAY,
+        f"{tmp_path}/restated",
+    )
+    publish_report(data, DAY, f"{tmp_path}/report")
+    for inserted in (2, 0):
+        restated = publish_corrections(data, *places)
+        assert restated.counts.inserted == inserted
+    assert_same_rows(
+        restated.rows.drop("report_day", "dedup_md5"),
+        [("1", 210.0, 60.0, 0.0, -50.0, 100.0, True), ("2", 11.0, 11.0, 50.0, 89.0, 89.0, False)],
+    )
+    assert len(list(tmp_path.glob("report/table/commit=*"))) == 1
+
+
+def test_campaign_spend_review(spark, folder):
+    names = ("sku", "money_spent", "orders_money", "order_count", "view_count", "click_count")
+    cells = [
+        ("1", "30", "100", "1", "400", "1"),
+        ("1", "20,5", None, "0", None, None),
+        ("2", "90", "", "", "0", "4"),
+    ]
+    rows = [dict(zip(names, row), ad_kind="template", campaign_id="c") for row in cells]
+    whole = (140.5, 100.0, 2, 110.5, 30.0, 180.5, 40.5, 13, 1)
+    assert_same_rows(
+        campaign_spend_review(
+            spark, folder(ad_stats=[*rows, {"ad_kind": "order", "money_spent": "7"}])
+        ),
+        [
+            (2, "c", "1", 50.5, 100.0, 1, 20.5, 30.0, 90.5, 0.0, 3, 0),
+            (2, "c", "2", 90.0, 0.0, 1, 90.0, 0.0, 90.0, 90.0, 0, 1),
+            (1, "c", "", *whole),
+            (0, "", "", *whole),
+        ],
+    )
