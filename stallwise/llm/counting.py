@@ -87,9 +87,8 @@ class BlockedCorpus:
         )
         packed = map_batches(texts, lambda rows: map(_pack, pieces(rows, block_bytes)), schema)
         self._blocks = settled(packed.withColumn("block", F.monotonically_increasing_id()))
-        self._n_blocks, n_words = (
-            self._blocks.selectExpr("count(*)", "nvl(sum(n_words), 0)").first()
-        )
+        sizes = self._blocks.selectExpr("count(*)", "nvl(sum(n_words), 0)")
+        self._n_blocks, n_words = sizes.first()
         cores = texts.sparkSession.sparkContext.defaultParallelism
         self._shards = max(math.ceil(n_words / WORDS_PER_SHARD), cores)
 
@@ -168,9 +167,8 @@ def _answered(requests: DataFrame, n_senders: int) -> DataFrame:
 
     def answer(asked: pa.Table) -> pa.Table:
         _, which, sums = _summed(asked)
-        return pa.table(
-            _answers(asked, sums[which], sums.sum(), np.count_nonzero(sums)), answer_schema
-        )
+        totals = sums.sum(), np.count_nonzero(sums)
+        return pa.table(_answers(asked, sums[which], *totals), answer_schema)
 
     def merge(asked: pa.Table) -> pa.Table:
         keys, _, sums = _summed(asked)
@@ -187,15 +185,13 @@ def _answered(requests: DataFrame, n_senders: int) -> DataFrame:
     requests = settled(requests)
     n_groups = F.ceil(F.count("*") / REQUESTS_PER_GROUP).alias("n_groups")
     crowded = requests.groupBy("shard").agg(n_groups).where("n_groups > 1")
-    grouped = short_lookup(requests, crowded, "shard", ["block"]).withColumn(
-        "group", F.pmod(F.xxhash64("block", F.lit(n_senders)), "n_groups")
-    )
+    group = F.pmod(F.xxhash64("block", F.lit(n_senders)), "n_groups")
+    grouped = short_lookup(requests, crowded, "shard", ["block"]).withColumn("group", group)
     groups = grouped.where("group IS NOT NULL").groupBy("group", "shard")
     joint = _answered(groups.applyInArrow(merge, _REQUESTS), -(-n_senders // REQUESTS_PER_GROUP))
-    passed_on = groups.cogroup(settled(joint).groupBy("block", "shard")).applyInArrow(
-        pass_on, _ANSWERS
-    )
-    return passed_on.union(_answered(grouped.where("group IS NULL"), REQUESTS_PER_GROUP))
+    with_joint = groups.cogroup(settled(joint).groupBy("block", "shard"))
+    direct = _answered(grouped.where("group IS NULL"), REQUESTS_PER_GROUP)
+    return with_joint.applyInArrow(pass_on, _ANSWERS).union(direct)
 
 
 def _summed(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

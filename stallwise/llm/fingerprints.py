@@ -99,14 +99,12 @@ def _contenders(texts: DataFrame, samples: int) -> DataFrame:
     barred = per_sample.withColumn("ln_bar", F.lit(math.inf))
     for rank in range(_FAVOURITES):
         favourite = F.expr(f"counted[least({rank}, size(counted) - 1)]")
-        drawn = _with_draw(
-            barred.withColumns({name: favourite[name] for name in ("word", "weight")})
-        )
+        own = {name: favourite[name] for name in ("word", "weight")}
+        drawn = _with_draw(barred.withColumns(own))
         barred = drawn.selectExpr(*per_sample.columns, "least(ln_bar, ln_a) AS ln_bar")
+    barred = with_computed(barred, bar=F.expr("exp(ln_bar + 1e-9)"))
     # An outer generator keeps Catalyst from computing the array a second time, for a filter.
-    words = with_computed(barred, bar=F.expr("exp(ln_bar + 1e-9)")).select(
-        "*", F.inline_outer("counted")
-    )
+    words = barred.select("*", F.inline_outer("counted"))
     least_c = "2 * (1 - v) / (1 + v)"
     least_power = """CASE WHEN weight > 1 OR beta < 0.25D THEN u
         WHEN beta < 0.5D THEN sqrt(u * sqrt(u)) ELSE sqrt(u) END"""

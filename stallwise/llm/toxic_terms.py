@@ -104,9 +104,8 @@ def count_by_label(examples: DataFrame) -> DataFrame:
                 }
 
     def per_fold(first: int) -> str:
-        return (
-            f"array({', '.join(f'sum(IF(group = {first + n}, count, 0))' for n in range(FOLDS))})"
-        )
+        sums = (f"sum(IF(group = {first + n}, count, 0))" for n in range(FOLDS))
+        return f"array({', '.join(sums)})"
 
     counted = map_batches(examples, count, "term long, is_word boolean, group long, count long")
     sums = map(
