@@ -7,17 +7,17 @@ name. If it comes again after a stop, it finds its earlier rows by that mark and
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallwise.functions.dates import day_of
 from stallwise.functions.numbers import leading_number, money_sum, or_zero
 from stallwise.functions.text import or_empty, trimmed
+from stallwise.operators.columns import named
 from stallwise.operators.small import local_frame
 from stallwise.plans.imports import loading
 from stallwise.plans.imports.layouts import ACCRUALS
@@ -62,7 +62,7 @@ def book_accruals(
     arrivals = loading.as_stored(run.watch_table(spark, source, "accruals"), ACCRUALS)
     judged = arrivals.withColumn("is_late", or_zero(waited) > LATE_AFTER_DAYS)
     recent = RecentKeys([ROW_HASH, "is_late"], "loaded_at", run.progress, memory)
-    stream_name = hashlib.sha256(run.progress.encode()).hexdigest()[:12]
+    stream_name = run.identity(spark)
 
     def load(batch: DataFrame, number: int) -> None:
         _book(recent.sort_out(batch), f"{stream_name}-{number}", require_target(target))
@@ -81,21 +81,17 @@ def _book(batch: Batch, name: str, target: str) -> None:
     loading.insert_stored(accruals, marked.drop("is_late"), ACCRUALS, periods)
     on_time.insert_if_absent(punctual, ROW_HASH, [_BATCH], periods, screen=True)
 
-    def entries(rows: DataFrame, *amounts: str) -> DataFrame:
-        keyed = rows.withColumns(
-            {"accrual_day": day, "accrual_type": or_empty(trimmed("accrual_type"))}
-        )
-        return keyed.selectExpr("accrual_day", "accrual_type", *amounts)
+    def entries(rows: DataFrame, **amounts: Column) -> DataFrame:
+        kind = or_empty(trimmed("accrual_type"))
+        return rows.select(*named(accrual_day=day, accrual_type=kind, **amounts))
 
-    is_own = F.col(_BATCH) == name
+    # An accrual counts as late from its booking until its first row that is on time.
+    is_own, one = F.col(_BATCH) == name, F.lit(1)
     booked = accruals.read(periods, like=marked).where(is_own)
     changes = [
-        entries(batch.rows, "1L AS rows_read", "bigint(is_late) AS late_rows"),
-        entries(
-            booked.withColumn("booked_total", leading_number("total")),
-            *("1L AS booked", "booked_total", "1L AS late_booked"),
-        ),
-        entries(on_time.read(periods, like=punctual).where(is_own), "-1L AS late_booked"),
+        entries(batch.rows, rows_read=one, late_rows=F.col("is_late").cast("int")),
+        entries(booked, booked=one, booked_total=leading_number("total"), late_booked=one),
+        entries(on_time.read(periods, like=punctual).where(is_own), late_booked=-one),
     ]
     _post(_ledger_table(spark, target), changes, {period[:BY_MONTH] for period in periods}, name)
 

@@ -48,14 +48,14 @@ class RecentKeys:
         timed = stream.withColumn(_TIME, F.expr(f"timestamp_micros(nvl({since_1970}, 0))"))
         watermarked = timed.withWatermark(_TIME, f"{int(self.memory.total_seconds())} seconds")
         firsts = watermarked.dropDuplicatesWithinWatermark(list(self.keys))
-        return firsts.withColumn(_IS_FIRST, F.lit(True)).union(
-            timed.withColumn(_IS_FIRST, F.lit(False))
-        )
+        everything = timed.withColumn(_IS_FIRST, F.lit(False))
+        return firsts.withColumn(_IS_FIRST, F.lit(True)).union(everything)
 
     def sort_out(self, batch: DataFrame) -> Batch:
         """Compute a batch once, and tell the rows in doubt from the known repeats."""
         both = checkpoint(batch)
         may_be_dropped = F.unix_seconds(_TIME) <= self._move_clock(both)
+        # Of the old rows all are in doubt, and of the others those that Spark let through.
         in_doubt = both.where(F.col(_IS_FIRST) != may_be_dropped)
         parts = (both.where(~F.col(_IS_FIRST)), in_doubt)
         return Batch(*(part.drop(_TIME, _IS_FIRST) for part in parts))

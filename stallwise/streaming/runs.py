@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallwise.sinks.commits import require_target
 from stallwise.sources.tables import SCHEMAS
+from stallwise.workspace import leave_marker, matching_paths
 
 # State grows with the days and products, so it must not live on the heap.
 _STATE_ON_DISK = {
@@ -41,6 +43,13 @@ class StreamRun:
         reader = spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(folder)
 
+    def identity(self, spark: SparkSession) -> str:
+        """A name that lasts as long as the saved progress, however its folder is spelled."""
+        folder = f"{require_target(self.progress)}/identity"
+        if not matching_paths(spark, f"{folder}/[0-9a-f]*"):
+            leave_marker(spark, f"{folder}/{uuid.uuid4().hex}")
+        return matching_paths(spark, f"{folder}/[0-9a-f]*")[0].rpartition("/")[2]
+
     def each_batch(
         self, stream: DataFrame, load: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:

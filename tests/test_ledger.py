@@ -55,7 +55,8 @@ def test_table_and_ledger_agree_after_a_stop_at_any_step(
     deliver(loaded(7, sku="late first"), loaded(90, accrual_date="soon", accrual_type=None))
     book_accruals(spark, *places).awaitTermination()
     stop_before_the_last_commit(tmp_path)
-    book_accruals(spark, *places).awaitTermination()
+    respelled = StreamRun(f"file://{tmp_path}/progress/")
+    book_accruals(spark, *places[:2], respelled).awaitTermination()
     expected = [(date(2025, 6, 1), "fee", 4, 2, -3.0, 3, 1), (None, "", 1, 1, -1.5, 0, 0)]
     assert_same_rows(read_ledger(spark, places[1]), expected)
     assert accrual_table(spark, places[1]).read().count() == 3

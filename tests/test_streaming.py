@@ -8,8 +8,9 @@ import pytest
 
 from stallwise.plans.ads.product_reports import product_report_table
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS
-from stallwise.plans.imports.loading import export_table
+from stallwise.plans.imports.loading import adopt_rows, export_table, imported_rows
 from stallwise.plans.logistics.accruals import DELIVERY
+from stallwise.plans.periods import IMPORT_DAYS
 from stallwise.plans.sales.daily import daily_arrivals
 from stallwise.plans.sales.lines import CANCELLED
 from stallwise.sources.files import REJECTED, REJECTED_SCHEMA
@@ -17,7 +18,9 @@ from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA
 from stallwise.sources.tables import read_table
 from stallwise.streaming import ingest, matching, sales
 from stallwise.streaming.runs import StreamRun
-from tests.building import delimited_file, workbook
+from tests.building import delimited_file, workbook, write_files
+from tests.by_hand import files
+from tests.by_hand.cells import stored_rows
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -58,6 +61,16 @@ def test_daily_sales_count_late_lines_and_no_batch_twice(spark, small_dir, place
     )
 
 
+def test_files_streamed_newest_first_give_the_rows_of_one_import(spark, small_dir, inbox, places):
+    exports = stored_rows(small_dir, "export_files", kind="accruals")
+    table = adopt_rows(read_table(spark, small_dir, "accruals"), places[1], ACCRUALS)
+    for delivery in (exports[len(exports) // 2 :], exports[: len(exports) // 2]):
+        write_files(inbox, delivery)
+        ingest.ingest_export_files(spark, *places, ACCRUALS, IMPORT_DAYS).awaitTermination()
+    expected, _ = files.import_exports(small_dir, ACCRUALS, "accruals")
+    assert_same_rows(imported_rows(table).select("row_md5"), [row[:1] for row in expected])
+
+
 def test_a_running_file_stream_outlives_rejected_files(spark, places, tmp_path):
     header = [ACCRUALS.aliases[name][0] for name in ACCRUALS.hash_columns]
     first, second = (["2025-09-02", "type", name, "sku", "item", "1"] for name in ("s1", "s2"))
