@@ -99,7 +99,7 @@ OPTIONS = {
     "--progress": {"required": True, "help": "folder in which the stream saves its progress"},
     "--every": {"help": "keep running and look so often, such as '5 minutes'"},
     "--answers": {"action": "store_true", "help": "--data is a folder of saved JSON answers"},
-    "--encodings": {"help": "folder of a model from learn-encodings, to choose encodings with"},
+    "--encodings": {"help": "a model from learn-encodings (default: go by word shapes alone)"},
     "--report": {"required": True, "help": "folder of the published report table"},
     "--filters": {"required": True, "type": Path, "help": "JSON file with filters by name"},
     "--uploads": {"help": "folder of the table that import-uploads has written"},
@@ -139,8 +139,7 @@ def import_accruals(data: SellerData, args: argparse.Namespace) -> None:
 @job("--source", "--target", "--sheet", "--start-row", "--retry-separators", "--encodings")
 def import_uploads(data: SellerData, args: argparse.Namespace) -> None:
     """Store users' own lists as a table of cells."""
-    model = EncodingModel.load(data.spark, args.encodings) if args.encodings else None
-    settings = (args.sheet, args.start_row, args.retry_separators, model)
+    settings = (args.sheet, args.start_row, args.retry_separators, _encodings(data, args))
     table = ingest_uploads(data.spark, args.source, args.target, *settings)
     table.notes(REJECTED, REJECTED_SCHEMA).show(truncate=False)
 
@@ -154,8 +153,8 @@ def learn_encodings(data: SellerData, args: argparse.Namespace) -> None:
 @job("--source", "--target", "--encodings")
 def detect_encodings(data: SellerData, args: argparse.Namespace) -> None:
     """Store each text file's encoding with a confidence, and show the doubtful ones."""
-    model = EncodingModel.load(data.spark, args.encodings) if args.encodings else EncodingModel()
-    chosen = recovery.record_encodings(Inbox(data.spark, args.source), model, args.target)
+    inbox = Inbox(data.spark, args.source)
+    chosen = recovery.record_encodings(inbox, _encodings(data, args), args.target)
     recovery.doubtful(chosen).show(truncate=False)
 
 
@@ -242,12 +241,8 @@ def restate_logistics(data: SellerData, args: argparse.Namespace) -> None:
 @job("--data", "--report", "--target", "--days", "--tariff", "--new-tariff-from", "--hours")
 def correct_profit(data: SellerData, args: argparse.Namespace) -> None:
     """Restate the published profit with each booked delivery fee counted once."""
-    settings = (
-        args.report,
-        _days(args) or (),
-        args.target,
-        CostRules(_tariff(data, args), args.hours),
-    )
+    rules = CostRules(_tariff(data, args), args.hours)
+    settings = (args.report, _days(args) or (), args.target, rules)
     corrections.publish_corrections(data, *settings).rows.where("false_loss").show()
 
 
@@ -401,6 +396,10 @@ def _responses(data: SellerData, args: argparse.Namespace) -> DataFrame:
     return saved_answers(data.spark, args.data) if args.answers else data["api_responses"]
 
 
+def _encodings(data: SellerData, args: argparse.Namespace) -> EncodingModel:
+    return EncodingModel.load(data.spark, args.encodings) if args.encodings else EncodingModel()
+
+
 def _assignments(arguments: Sequence[str]) -> dict[str, str]:
     return {name: value for name, _, value in (one.partition("=") for one in arguments)}
 

@@ -27,14 +27,14 @@ END_MARK = uuid.uuid4().hex
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def whole_json(text: ColumnOrName) -> Column:
+def whole_json(text: ColumnOrName, spark: SparkSession | None = None) -> Column:
     """The text as a variant if all of it is one JSON value, else null.
 
     Spark's parser stops after the first value. So the text is parsed as the first element of a
     list, and is whole only if a mark follows as the second. Of a repeated key the last value
-    counts, which is a setting of the session and is switched on here.
+    counts, which is switched on here for the given session, or else the active one.
     """
-    SparkSession.active().conf.set(_REPEATED_KEYS, "true")
+    (spark or SparkSession.active()).conf.set(_REPEATED_KEYS, "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
 
     def first_if_marked(both: Column) -> Column:

@@ -61,7 +61,10 @@ _COUNTS = "encoding string, pair int, count bigint"
 
 @dataclass(frozen=True)
 class EncodingModel:
-    """How often each pair of bytes occurs in each encoding: at most 84,500 rows, at any scale."""
+    """How often each pair of bytes occurs in each encoding: at most 84,500 rows, at any scale.
+
+    Without any counts, it goes by the shapes of words alone.
+    """
 
     counts: Sequence[tuple[str, int, int]] = ()
 
@@ -96,9 +99,8 @@ class EncodingModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the counts as a table."""
-        SnapshotTable(spark, path).replace_periods(
-            local_frame(spark, self.counts, _COUNTS).coalesce(1)
-        )
+        counts = local_frame(spark, self.counts, _COUNTS).coalesce(1)
+        SnapshotTable(spark, path).replace_periods(counts)
 
     def evidence(self, file_bytes: Column) -> Column:
         """Per candidate, how much likelier than noise it makes the bytes, as a natural logarithm.
@@ -129,9 +131,8 @@ def choose_encodings(
 
     The chosen encoding always decodes the whole file. Without a model no guess is followed.
     """
-    scored = with_computed(
-        pieces, evidence=(model or EncodingModel()).evidence(F.col("file_bytes"))
-    )
+    evidence = (model or EncodingModel()).evidence(F.col("file_bytes"))
+    scored = with_computed(pieces, evidence=evidence)
     total = F.array(*[F.sum(F.col("evidence")[n]) for n in range(len(CANDIDATES))])
     files = scored.groupBy(*keys).agg(*named(evidence=total, **aggregates))
     return _decided(files, LEAST_CONFIDENCE if model else math.inf)
@@ -153,9 +154,8 @@ def _decided(files: DataFrame, least_confidence: float) -> DataFrame:
     )
     fitting = [F.when(evidence[names.index(name)] > -math.inf, name) for name in ENCODINGS]
     sure = F.when(F.col("confidence") >= least_confidence, F.col("guess"))
-    return guessed.withColumn("chosen_encoding", F.coalesce(sure, *fitting)).drop(
-        "evidence", "odds"
-    )
+    chosen = guessed.withColumn("chosen_encoding", F.coalesce(sure, *fitting))
+    return chosen.drop("evidence", "odds")
 
 
 def _smoothed(seen: np.ndarray, encoding: str) -> np.ndarray:

@@ -19,7 +19,7 @@ from stallwise.functions.text import empty_to_null
 from stallwise.operators.columns import named, with_computed
 from stallwise.operators.dedup import stacked
 from stallwise.operators.evolution import evolved_columns, names_in
-from stallwise.operators.small import local_frame, rows_if_few
+from stallwise.operators.small import local_frame
 from stallwise.sinks.commits import require_target
 from stallwise.sinks.tables import AppendTable
 from stallwise.sources.files import MOST_NAMED_FILES, Inbox, is_among
@@ -128,10 +128,10 @@ def _new_answers(inbox: Inbox, store: AnswerStore) -> DataFrame:
         return hashed()
     done = store.readable_files().select(FILE_HASH)
     listed = inbox.listing().withColumn(FILE_HASH, _file_hash("file_id"))
-    waiting = rows_if_few(listed.join(done, FILE_HASH, "anti").select("uri"), MOST_NAMED_FILES)
-    if waiting is None:
+    waiting = checkpoint(listed.join(done, FILE_HASH, "anti").select("uri"))
+    if waiting.count() > MOST_NAMED_FILES:
         return hashed().join(done, FILE_HASH, "anti")
-    return hashed(is_among(file.uri for file in waiting))
+    return hashed(is_among(waiting))
 
 
 def _add_entries(answers: DataFrame, table: AppendTable, span: Row) -> None:

@@ -78,18 +78,15 @@ def corrected_profit(
         corrected_profit=round_half_away(F.expr("profit * total_qty")),
     )
     restated = economics.with_unit_profit(rows).select(*KEYS, *FEES, *profits)
-    return restated.withColumn(
-        "false_loss", F.expr("published_profit < 0 AND corrected_profit >= 0")
-    )
+    return restated.selectExpr("*", "published_profit < 0 AND corrected_profit >= 0 AS false_loss")
 
 
 def _fees(data: SellerData, day_hours: Mapping[date, float], rules: CostRules) -> DataFrame:
     """The FEES per day and product. A light, small line keeps its flat fee and leaves its share."""
     by_shipment = accrued_by_shipment(data["accruals"], day_hours).where("accrued > 0")
     accrued = checkpoint(by_shipment.select("shipment_no", "accrued"))
-    charged = priced_totals(
-        data, day_hours, accrued, rules.tariff, is_booked=F.isnotnull("accrued")
-    )
+    is_booked = F.isnotnull("accrued")
+    charged = priced_totals(data, day_hours, accrued, rules.tariff, is_booked=is_booked)
     shares = _shares(data["order_lines"], accrued, day_hours).withColumn("is_booked", F.lit(True))
     is_light = "nvl(light_small, false)"
     fees = named(

@@ -53,8 +53,8 @@ class ExportLayout:
             header, lambda name: F.lower(trimmed(name) if self.loose_headers else name)
         )
 
-    def position(self, column: str, headers: Column, exact: bool = False) -> Column:
-        """Where a column is among the comparable ``headers``, from 1; null if it is missing.
+    def places(self, headers: Column, exact: bool = False) -> Column:
+        """Where each column is among the comparable ``headers``, from 1; null if it is missing.
 
         The best alias that equals a header wins, and among equal headers the leftmost. Failing
         that, and unless ``exact``, a loose layout takes the best alias that a header contains.
@@ -63,21 +63,19 @@ class ExportLayout:
         def containing(alias: Column) -> Column:
             return F.array_position(F.transform(headers, lambda name: name.contains(alias)), True)
 
-        listed = ", ".join(sql_text(alias.lower()) for alias in self.aliases[column])
-        searches = [lambda alias: F.array_position(headers, alias)]
-        if self.loose_headers and not exact:
-            searches.append(containing)
-        found = F.concat(*[F.transform(F.expr(f"array({listed})"), search) for search in searches])
-        return F.get(F.array_remove(found, 0), 0).cast("int")
+        def place(aliases: Column) -> Column:
+            found = F.transform(aliases, lambda alias: F.array_position(headers, alias))
+            if self.loose_headers and not exact:
+                found = F.concat(found, F.transform(aliases, containing))
+            return F.get(F.array_remove(found, 0), 0).cast("int")
+
+        lists = (", ".join(sql_text(name.lower()) for name in own) for own in self.aliases.values())
+        return F.transform(F.expr(f"array({', '.join(f'array({one})' for one in lists)})"), place)
 
     def unused(self, header: Column) -> Column:
         """Those of a file's headers that serve none of the layout's columns, each once."""
-
-        def others(comparable: Column) -> Column:
-            places = [self.position(name, comparable) for name in self.aliases]
-            return F.array_except(header, F.array(*[F.get(header, at - 1) for at in places]))
-
-        return F.transform(F.array(self.comparable(header)), others)[0]
+        places = F.transform(F.array(self.comparable(header)), lambda own: self.places(own))[0]
+        return F.array_except(header, F.transform(places, lambda at: F.get(header, at - 1)))
 
 
 # The headers that order exports have used, best first.

@@ -53,12 +53,11 @@ def inbox_rows(inbox: Inbox, layout: ExportLayout, days: DaySelection = ALL_DAYS
     if inbox.has_large_files():
         is_text = f"NOT {name_ends_in('xlsx')}" if layout.workbooks else "true"
         is_large = f"{inbox.is_large} AND {is_text}"
-        files = _surveyed(inbox, layout, is_large)
-        sound = files.where("file.problem IS NULL")
-        unusual = sound.where("line_end IS NULL").select("uri").toLocalIterator()
-        is_whole = f"NOT ({is_large}) OR {is_among(file.uri for file in unusual)}"
-        rejected = files.where("file.problem IS NOT NULL").select(*FILE_KEY, "file.problem")
-        others = [_scanned_rows(sound.where("line_end IS NOT NULL"), layout, days), rejected]
+        files = _surveyed(inbox, is_large)
+        sound = files.where("problem IS NULL")
+        is_whole = f"NOT ({is_large}) OR {is_among(sound.where('line_end IS NULL'))}"
+        rejected = files.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
+        others = [*_scanned_rows(sound.where("line_end IS NOT NULL"), layout, days), rejected]
     whole = export_rows(inbox.contents(is_whole), layout, days)
     rows = whole.where("row_no IS NOT NULL OR problem IS NOT NULL")
     for other in (*others, inbox.too_large(is_whole)):
@@ -69,10 +68,11 @@ def inbox_rows(inbox: Inbox, layout: ExportLayout, days: DaySelection = ALL_DAYS
 def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """For each file and hash column: which header serves it, and how it was matched."""
     headers = F.col("headers")
+    places = {"exact": layout.places(headers, exact=True), "col_no": layout.places(headers)}
 
     def finding(column: str) -> Column:
-        exact, col_no = (layout.position(column, headers, strict) for strict in (True, False))
-        return F.struct(*named(key_column=F.lit(column), exact=exact, col_no=col_no))
+        own = {name: found[list(layout.aliases).index(column)] for name, found in places.items()}
+        return F.struct(*named(key_column=F.lit(column), **own))
 
     findings = F.inline(F.array(*map(finding, layout.hash_columns)))
     match_kind = "IF(exact > 0, 'exact', IF(col_no > 0, 'contains', 'missing'))"
@@ -89,39 +89,32 @@ def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
     )
 
 
-def _surveyed(inbox: Inbox, layout: ExportLayout, condition: str) -> DataFrame:
-    """Per large file: its ``uri``, its dialect and the facts of the ``file``."""
-    damaged = checkpoint(inbox.damaged_archives())
-    is_damaged = is_among(file.uri for file in damaged.select("uri").toLocalIterator())
-    texts = with_computed(
-        inbox.pieces(f"{condition} AND NOT {is_damaged}").withColumns(inbox.details()),
-        text=F.try_validate_utf8(F.col("file_bytes").cast("string")),
+def _surveyed(inbox: Inbox, condition: str) -> DataFrame:
+    """Per large file: its ``problem``, or what the survey finds."""
+    damaged = inbox.damaged_archives()
+    pieces = inbox.pieces(f"{condition} AND NOT {is_among(damaged)}").withColumns(inbox.details())
+    texts = with_computed(pieces, text=F.expr("try_validate_utf8(string(file_bytes))"))
+    may_be_header = "transform(records, (row, n) -> n + 1 >= start_row AND row <> '')"
+    top = F.expr(f"slice(records, 1, int(nullif(array_position({may_be_header}, true), 0)))")
+    found = csv_files.survey(texts.withColumn("separator", F.lit(SEPARATOR)), _FILE, top)
+    flaws = {"is_text": delimited.NOT_TEXT, "quoting": delimited.BROKEN_QUOTES}
+    problem = F.coalesce(*[F.when(~F.col(virtue), flaw) for virtue, flaw in flaws.items()])
+    unread = damaged.withColumns(inbox.details()).select(*FILE_KEY, "problem")
+    files = found.withColumn("problem", problem).unionByName(unread, allowMissingColumns=True)
+    return checkpoint(files)
+
+
+def _scanned_rows(files: DataFrame, layout: ExportLayout, days: DaySelection) -> list[DataFrame]:
+    """The rows of the surveyed files, and the files that lack a column."""
+    header = delimited.cells(F.element_at("top", -1), F.col("separator"))
+    headed = checkpoint(files.withColumn("file", _file_facts(header, F.lit(None), layout)))
+    usable = headed.where("file.problem IS NULL").selectExpr(
+        "*", "'utf-8' AS encoding_name", "size(file.headers) AS width"
     )
-    top = F.expr("""slice(records, 1, int(nullif(array_position(
-        transform(records, (row, n) -> n + 1 >= start_row AND row <> ''), true), 0)))""")
-    found = csv_files.survey(texts.withColumn("separator", F.lit(SEPARATOR)), [*_FILE], top)
-    flaw = F.when(~F.col("is_text"), delimited.NOT_TEXT).when(
-        ~F.col("quoting"), delimited.BROKEN_QUOTES
-    )
-    unread = damaged.withColumns(inbox.details()).select("uri", *_FILE, "problem")
-    files = found.withColumn("problem", flaw).unionByName(unread, allowMissingColumns=True)
-
-    header = delimited.cells(F.try_element_at("top", F.lit(-1)), F.lit(SEPARATOR))
-    is_read = F.expr("problem IS NULL AND line_end IS NOT NULL")
-    headed = with_computed(files, header=F.when(is_read, header))
-    facts = with_computed(headed, file=_file_facts(F.col("header"), F.col("problem"), layout))
-    judged = {
-        "file": F.col("file").withField("problem", F.expr("nvl2(header, file.problem, problem)")),
-        "encoding_name": F.lit("utf-8"),
-        "width": F.array_size("header"),
-    }
-    return checkpoint(facts.withColumns(judged).drop("top", "header", "problem"))
-
-
-def _scanned_rows(files: DataFrame, layout: ExportLayout, days: DaySelection) -> DataFrame:
-    cells = csv_files.read_cells(files).withColumnRenamed("place", "row_no")
-    headed = short_lookup(cells, files.select("uri", *_FILE, "file"), "uri", ["row_no"])
-    return _under_layout(headed, layout, days)
+    cells = csv_files.read_cells(usable).withColumnRenamed("place", "row_no")
+    rows = short_lookup(cells, usable.select("uri", *_FILE, "file"), "uri", ["row_no"])
+    lacking = headed.where("file.problem IS NOT NULL").select(*FILE_KEY, "file.problem")
+    return [_under_layout(rows, layout, days), lacking]
 
 
 def _opened(files: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -154,15 +147,14 @@ def _file_facts(header: Column, problem: Column, layout: ExportLayout) -> Column
     """A struct of a file's ``headers``, each column's place among them, and its ``problem``."""
 
     def with_problem(places: Column) -> Column:
-        lacking = [F.when(F.isnull(places[name]), name) for name in layout.hash_columns]
+        names = list(layout.aliases)
+        lacking = [F.when(places[names.index(name)].isNull(), name) for name in layout.hash_columns]
         complaint = F.concat(F.lit("missing columns: "), empty_to_null(F.concat_ws(", ", *lacking)))
         headers = F.transform(header, empty_to_null)
         return F.struct(*named(headers=headers, at=places, problem=F.coalesce(problem, complaint)))
 
-    def places(comparable: Column) -> Column:
-        return F.struct(*[layout.position(name, comparable).alias(name) for name in layout.aliases])
-
-    return F.transform(F.transform(F.array(layout.comparable(header)), places), with_problem)[0]
+    places = F.transform(F.array(layout.comparable(header)), lambda own: layout.places(own))
+    return F.transform(places, with_problem)[0]
 
 
 def _under_layout(rows: DataFrame, layout: ExportLayout, days: DaySelection) -> DataFrame:
@@ -174,7 +166,7 @@ def _under_layout(rows: DataFrame, layout: ExportLayout, days: DaySelection) ->
         "bigint(row_no) AS row_no",
         "file.headers",
         f"slice({padded}, 1, size(file.headers)) AS cells",
-        *[f"get(cells, file.at.{name} - 1) AS {name}" for name in layout.aliases],
+        *[f"get(cells, file.at[{n}] - 1) AS {name}" for n, name in enumerate(layout.aliases)],
     )
     kept = F.isnotnull("row_no") & days.keeps("day")
     content = F.when(kept, F.struct(*AS_FILED, *layout.aliases, layout.row_hash().alias(ROW_HASH)))

@@ -108,10 +108,13 @@ def distinct_estimates(order_lines: DataFrame) -> DataFrame:
 def totals_by_columns(order_lines: DataFrame, labels: Mapping[str, str], price: str) -> DataFrame:
     """Lines, units and a ``price`` column's cells and sum, by any stored columns, added ones too.
 
-    ``labels`` gives the stored column for each label of the result. Null is a label like any other.
+    ``labels`` gives the stored column for each label of the result. Null is a label like any other,
+    and a column that no file has brought yet is null.
     """
+    absent = {*labels.values(), price} - set(order_lines.columns)
+    completed = order_lines.withColumns(dict.fromkeys(absent, F.expr("string(NULL)")))
     filled = F.isnotnull(quoted(price)).cast("int")
-    lines = order_lines.withColumns({"_units": units(), "_is_priced": filled})
+    lines = completed.withColumns({"_units": units(), "_is_priced": filled})
     metrics = [
         Metric("_units", "count", "line_count"),
         Metric("_units", "sum", "units_sum"),

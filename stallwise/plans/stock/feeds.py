@@ -15,7 +15,8 @@ from stallwise.operators.joins import join_side_by_side
 from stallwise.plans.catalog.products import SIZES, box_litres
 from stallwise.plans.stock.levels import marketplace_totals
 from stallwise.sinks.tables import SnapshotTable
-from stallwise.sources.responses import ENTRY_ORDER, FAILURES, entries, of_kind, unreadable
+from stallwise.sources.responses import ENTRY_ORDER, FAILURES, entries, of_kind, parsed, unreadable
+from stallwise.workspace import checkpoint
 
 STOCK_ROW = """struct<
     sku: bigint, warehouse_name: string, item_code: string,
@@ -34,8 +35,8 @@ def stock_rows(responses: DataFrame) -> DataFrame:
 def load_stock_pages(responses: DataFrame, target: str) -> SnapshotTable:
     """Store the pages' rows as the current stock count, and file the unreadable pages with it."""
     table = SnapshotTable(responses.sparkSession, target)
-    failures = unreadable(of_kind(responses, "stock_page"))
-    table.replace_periods(stock_rows(responses), {FAILURES: failures})
+    pages = checkpoint(parsed(of_kind(responses, "stock_page")))
+    table.replace_periods(stock_rows(pages), {FAILURES: unreadable(pages)})
     return table
 
 
@@ -88,8 +89,8 @@ def product_sizes(responses: DataFrame) -> DataFrame:
 def load_product_sizes(responses: DataFrame, target: str) -> SnapshotTable:
     """Store the latest sizes as a table, and file the unreadable pages with it."""
     table = SnapshotTable(responses.sparkSession, target)
-    failures = unreadable(of_kind(responses, "attribute_page"))
-    table.replace_periods(product_sizes(responses), {FAILURES: failures})
+    pages = checkpoint(parsed(of_kind(responses, "attribute_page")))
+    table.replace_periods(product_sizes(pages), {FAILURES: unreadable(pages)})
     return table
 
 

@@ -176,6 +176,16 @@ FROM totals
 -- term old_key: the text under key $1 of a document's extra
 CASE WHEN json_valid(extra) THEN json_extract_string(extra, '$1') END
 
+-- term json_list: the elements of the list at path $2 of JSON value $1; null if there is no list
+CASE WHEN json_type($1, $2) = 'ARRAY' THEN json_extract(json_extract($1, $2), '$[*]') END
+
+-- term json_values: the elements of that list, or else the one value there, null if it is absent
+coalesce(<<json_list: $1 | $2>>, [json_extract($1, $2)])
+
+-- term json_numbers: those of these values that are JSON numbers
+[one::DOUBLE FOR one IN <<json_values: $1 | $2>>
+ IF json_type(one) IN ('BIGINT', 'UBIGINT', 'DOUBLE')]
+
 -- term documents: advertising documents with their day, and old keys filling in
 SELECT * REPLACE (coalesce(sku, <<old_key: SKU>>) AS sku,
                   coalesce(order_count, <<old_key: Orders>>) AS order_count,

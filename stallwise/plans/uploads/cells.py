@@ -75,8 +75,7 @@ def inbox_tables(
     if inbox.has_large_files():
         is_large = f"{inbox.is_large} AND {name_ends_in(*formats.TEXT_ENDINGS)}"
         files = formats.large_dialects(inbox, is_large, retry_separators, model)
-        unusual = files.where("line_end IS NULL").select("uri").toLocalIterator()
-        is_whole = f"NOT ({is_large}) OR {is_among(file.uri for file in unusual)}"
+        is_whole = f"NOT ({is_large}) OR {is_among(files.where('line_end IS NULL'))}"
         others = _scanned_tables(files.where("line_end IS NOT NULL"))
     whole = inbox.contents(is_whole)
     tables = upload_tables(with_encoding(whole, model) if model else whole, retry_separators)
@@ -169,12 +168,9 @@ def uploads_frame(cells: DataFrame, file_ids: Collection[int]) -> DataFrame:
     found = {row.file_id for row in headers.select("file_id").distinct().collect()}
     if unknown := sorted(set(file_ids) - found):
         raise InputError(f"there is no upload with the id {unknown[0]}")
-    places = headers.groupBy("column_name").agg(F.min("col_no")).orderBy(
-        F.expr("`min(col_no)`"), "column_name"
-    )
-    names = [
-        row.column_name for row in settings_rows(places, MOST_COLUMNS, "columns in the uploads")
-    ]
+    places = headers.groupBy("column_name").agg(F.min("col_no").alias("col_no"))
+    known = settings_rows(places.select("col_no", "column_name"), MOST_COLUMNS, "upload columns")
+    names = [name for _, name in sorted(known)]
     columns = [
         F.min_by("cell_text", F.when(F.col("column_name") == name, F.col("col_no"))).alias(column)
         for name, column in distinct_names(names, [*FILE_KEY, "row_no"]).items()

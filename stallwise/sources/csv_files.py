@@ -9,6 +9,7 @@ piece are combined per file.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,7 +52,7 @@ class Dialect(NamedTuple):
     width: int
 
 
-def survey(pieces: DataFrame, keep: list[str], top: Column) -> DataFrame:
+def survey(pieces: DataFrame, keep: Sequence[str], top: Column) -> DataFrame:
     """One row per file, from the ``text`` and ``separator`` of its pieces.
 
     ``top`` picks the title rows and the header out of the ``records`` of a file's first piece. The
@@ -102,7 +103,7 @@ def read_cells(files: DataFrame) -> DataFrame:
     for any scan.
     """
     spark, groups = files.sparkSession, defaultdict(list)
-    for uri, *dialect in files.select("uri", *Dialect._fields).toLocalIterator():
+    for uri, *dialect in files.select("uri", *Dialect._fields).collect():
         groups[Dialect(*dialect)].append(uri)
     scans = [_scan(spark, uris, dialect) for dialect, uris in groups.items()]
     no_rows = "uri string, place bigint, cells array<string>"

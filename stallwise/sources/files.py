@@ -26,7 +26,7 @@ from stallwise.operators.columns import sql_text
 from stallwise.operators.partitions import spread
 from stallwise.operators.small import local_frame
 from stallwise.sources.decoding import archive_problem, joined_lines
-from stallwise.workspace import listed_files, matching_paths
+from stallwise.workspace import checkpoint, listed_files, matching_paths
 
 FILE_KEY = ("file_id", "file_name")
 REJECTED = "rejected"
@@ -119,10 +119,12 @@ class Inbox:
 
         Spark would fail the whole scan on them or, if told to ignore damage, keep half a file.
         """
+        if not self._overview.has_archives:
+            return local_frame(self.spark, [], "uri string, modified timestamp, problem string")
         name = self.details()["file_name"]
         checked = self._whole(IS_ARCHIVE).withColumn("problem", archive_problem("file_bytes", name))
         damaged = checked.where("problem IS NOT NULL").drop("file_bytes")
-        return damaged.union(self._beyond_limit(IS_ARCHIVE))
+        return checkpoint(damaged.union(self._beyond_limit(IS_ARCHIVE)))
 
     def too_large(self, condition: str = "true") -> DataFrame:
         """The files that :meth:`contents` leaves out for their size. None is opened."""
@@ -182,18 +184,21 @@ class Inbox:
 
     @cached_property
     def _overview(self) -> Row:
-        """The bytes of all files if each were the longest, the levels of folders, and more."""
+        """A bound on the files' bytes, the levels of folders to search, and the kinds of file."""
         files = self._scan.selectExpr(
-            "length", "size(split(path, '/')) AS depth", f"{self.is_large} AS is_large"
+            "length",
+            "size(split(path, '/')) AS depth",
+            f"{self.is_large} AS is_large",
+            f"{IS_ARCHIVE} AS is_archive",
         )
         totals = (
             "nvl(count(*) * max(length), 0) AS most_bytes",
             "nvl(max(depth) - min(depth), 0) + 3 AS levels",
             "nvl(bool_or(is_large), false) AS has_large",
+            "nvl(bool_or(is_archive), false) AS has_archives",
         )
-        return (
-            files.coalesce(self.spark.sparkContext.defaultParallelism).selectExpr(*totals).first()
-        )
+        cores = self.spark.sparkContext.defaultParallelism
+        return files.coalesce(cores).selectExpr(*totals).first()
 
     def _whole(self, condition: str) -> DataFrame:
         wanted = self._scan.where(condition).where(F.col("length") <= MOST_FILE_BYTES)
@@ -209,9 +214,9 @@ def as_patterns(uris: Iterable[str]) -> list[str]:
     return [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in uris]
 
 
-def is_among(uris: Iterable[str]) -> str:
-    """The condition that a file has one of the URIs."""
-    listed = ", ".join(map(sql_text, uris))
+def is_among(files: DataFrame) -> str:
+    """The condition that a file has one of these ``uri``s, all of which the driver has listed."""
+    listed = ", ".join(sql_text(file.uri) for file in files.select("uri").collect())
     return f"_metadata.file_path IN ({listed})" if listed else "false"
 
 

@@ -100,7 +100,8 @@ def parsed(responses: DataFrame) -> DataFrame:
     if "items" in responses.columns:
         return responses
     is_large = f"octet_length(body) > {LARGE_BYTES}"
-    docs = with_computed(responses, doc=whole_json(F.expr(f"IF({is_large}, NULL, body)")))
+    small_body = F.expr(f"IF({is_large}, NULL, body)")
+    docs = with_computed(responses, doc=whole_json(small_body, responses.sparkSession))
 
     # The parser stops after the first value, so it must be seen to reach a mark after the body.
     marked = f"""'{{"answer":' || body || ',"mark":"{END_MARK}"}}'"""

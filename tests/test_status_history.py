@@ -81,7 +81,8 @@ def test_a_stopped_update_is_finished_by_the_next(spark, table, inbox, tmp_path,
         history.update(Inbox(spark, str(inbox)))
     assert stored() == [(1, "sent", 1, None, 1)]
 
-    history.start(table("order_lines", *lines))
+    next(inbox.glob("*/3_*")).unlink()
     history.update(Inbox(spark, str(inbox)))
+    history.start(table("order_lines", *lines))
     assert stored() == [(1, "sent", 1, 1, 2), (2, "lost", 1, 3, 1), (3, "sent", 3, None, 1)]
     assert [row.file_id for row in history.rejected().collect()] == [3]
