@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import IllegalArgumentException
@@ -26,12 +25,12 @@ def or_false(condition: Column) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether all conditions hold; true without any."""
-    return reduce(operator.and_, list(conditions) or [F.lit(True)])
+    return _joined(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any condition holds; false without any."""
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
+    return _joined(operator.or_, list(conditions) or [F.lit(False)])
 
 
 CONNECTIVES = {"$and": all_of, "$or": any_of, "$nor": lambda parts: ~any_of(parts)}
@@ -66,3 +65,11 @@ def pattern_of(tests: Mapping[str, Any]) -> str:
     except IllegalArgumentException as error:
         raise InputError(f"invalid pattern {pattern!r}") from error
     return pattern
+
+
+def _joined(join: Callable[[Column, Column], Column], conditions: Sequence[Column]) -> Column:
+    """By halves, since a chain of a thousand conditions is too deep for Spark to analyse."""
+    half = len(conditions) // 2
+    if not half:
+        return conditions[0]
+    return join(_joined(join, conditions[:half]), _joined(join, conditions[half:]))

@@ -27,6 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallwise.functions.json_values import json_at, json_list, json_object, json_type
+from stallwise.functions.text import extracted
 from stallwise.operators.conditions import (
     COMPARISONS,
     CONNECTIVES,
@@ -52,10 +53,8 @@ def nested_filter(spec: Mapping[str, Any], document: Column) -> Column:
 
 def path_condition(document: Column, path: Sequence[str], operand: Any) -> Column:
     """Whether the values under a path equal the operand or, if it holds operators, pass them."""
-    values = F.array(document)
-    for key in path:
-        values = _step(values, key)
-    return _passes(values, operand if _is_tests(operand) else {"$eq": operand})
+    tests = operand if _is_tests(operand) else {"$eq": operand}
+    return _passes(_reached(document, path), tests)
 
 
 def _is_tests(operand: Any) -> bool:
@@ -63,30 +62,38 @@ def _is_tests(operand: Any) -> bool:
     return any(key.startswith("$") and key not in CONNECTIVES for key in keys)
 
 
-def _step(values: Column, key: str) -> Column:
-    """The values one step further. A SQL null stands for each place where the path ends early."""
+def _reached(document: Column, path: Sequence[str]) -> Column:
+    """The values under a path. A SQL null stands for each place where it ends early."""
+    # Spark finds a plain key without unpacking its object, but its paths cannot spell every key.
+    is_plain = all(key.isidentifier() for key in path)
 
-    def member(value: Column) -> Column:
-        if key.isidentifier():
-            return json_at(value, key)
-        return F.try_element_at(json_object(value), F.lit(key))
+    def member(value: Column, key: Column) -> Column:
+        if is_plain:
+            return F.try_variant_get(value, F.concat(F.lit("$."), key), "variant")
+        return F.try_element_at(json_object(value), key)
 
-    def further(value: Column) -> Column:
-        elements = json_list(value)
-        if key.isascii() and key.isdigit() and len(key) < 10:
-            return F.array(F.coalesce(F.get(elements, int(key)), member(value)))
-        return F.transform(F.coalesce(elements, F.array(value)), member)
+    def further(value: Column, key: Column) -> Column:
+        holders = F.coalesce(json_list(value), F.array(value))
+        members = F.transform(holders, lambda holder: member(holder, key))
+        if is_plain:
+            return members
+        place = extracted(key, r"\A([0-9]{1,9})\z").cast("int")
+        element = F.coalesce(F.get(json_list(value), place), member(value, key))
+        return F.when(place.isNull(), members).otherwise(F.array(element))
 
-    return F.flatten(F.transform(values, further))
+    def step(values: Column, key: Column) -> Column:
+        return F.flatten(F.transform(values, lambda value: further(value, key)))
+
+    return F.aggregate(F.lit(list(path)), F.array(document), step) if path else F.array(document)
 
 
 def _passes(values: Column, tests: Mapping[str, Any]) -> Column:
     """The values are bound once, however many tests look at them."""
+    return F.exists(F.array(values), lambda bound: _all_tests(bound, tests))
 
-    def all_tests(bound: Column) -> Column:
-        return all_of(or_false(_test(bound, name, tests)) for name in tests if name != "$options")
 
-    return F.exists(F.array(values), all_tests)
+def _all_tests(values: Column, tests: Mapping[str, Any]) -> Column:
+    return all_of(or_false(_test(values, name, tests)) for name in tests if name != "$options")
 
 
 def _test(values: Column, name: str, tests: Mapping[str, Any]) -> Column:
@@ -94,21 +101,20 @@ def _test(values: Column, name: str, tests: Mapping[str, Any]) -> Column:
         return F.exists(values, lambda value: test(value) | F.exists(json_list(value), test))
 
     def on_lists(test: Test) -> Column:
-        lists = F.array_compact(F.transform(values, lambda value: json_list(value)))
-        return F.exists(lists, test)
+        return F.exists(values, lambda value: json_list(value).isNotNull() & test(json_list(value)))
 
     match name, tests[name]:
         case "$eq", target:
             return _test(values, "$in", {"$in": [target]})
         case "$in", list(targets):
-            found = on_any(lambda value: any_of(_equals(value, target) for target in targets))
+            found = on_any(lambda value: _is_one_of(value, targets))
             return found | (F.size(values) == 0) if None in targets else found
         case "$ne", target:
-            return ~_passes(values, {"$eq": target})
+            return ~_all_tests(values, {"$eq": target})
         case "$nin", list(targets):
-            return ~_passes(values, {"$in": targets})
+            return ~_all_tests(values, {"$in": targets})
         case "$not", negated if _is_tests(negated):
-            return ~_passes(values, negated)
+            return ~_all_tests(values, negated)
         case "$exists", wanted:
             return F.exists(values, lambda value: value.isNotNull()) == bool(wanted)
         case "$type", str(kind):
@@ -129,7 +135,7 @@ def _test(values: Column, name: str, tests: Mapping[str, Any]) -> Column:
 
 def _meets(element: Column, wanted: Mapping[str, Any]) -> Column:
     if _is_tests(wanted):
-        return _passes(F.array(element), wanted)
+        return _all_tests(F.array(element), wanted)
     return (json_type(element) == "object") & nested_filter(wanted, element)
 
 
@@ -137,6 +143,20 @@ def _holds(elements: Column, target: Any) -> Column:
     return F.exists(elements, lambda element: _equals(element, target))
 
 
+def _is_one_of(value: Column, targets: Sequence[Any]) -> Column:
+    """Texts and ordinary numbers are looked up in a set, however many there are."""
+    texts, numbers, others = [], [], []
+    for target in targets:
+        if isinstance(target, str):
+            texts.append(target)
+        elif type(target) in (int, float) and abs(target) < _LONG_NUMBERS.start:
+            numbers.append(float(target))
+        else:
+            others.append(_equals(value, target))
+    sets = (("string", "string", texts), ("number", "double", numbers))
+    return any_of([*(_typed(value, *kind).isin(own) for *kind, own in sets if own), *others])
+
+
 def _equals(value: Column, target: Any) -> Column:
     if target is None:
         return value.isNull() | F.is_variant_null(value)

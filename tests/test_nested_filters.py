@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import re
+from functools import reduce
 
 import pytest
 
@@ -108,6 +109,20 @@ def test_null_absent_types_and_lists_worked_by_hand(table):
     assert found_items(table, items, [spec for spec, _ in cases]) == [places for _, places in cases]
 
 
+def test_long_paths_deep_nesting_and_long_lists(table):
+    def nested(wrap, core, levels):
+        return reduce(lambda inner, _: wrap(inner), range(levels), core)
+
+    items = [nested(lambda inner: {"a": [inner]}, 7, levels) for levels in (1, 9, 60)]
+    cases = [
+        ({".".join("a" * 60): 7}, [2]),
+        (nested(lambda inner: {"a": {"$elemMatch": inner}}, {"a": 7}, 8), [1]),
+        (nested(lambda inner: {"$nor": [inner]}, {"a": 7}, 41), [1, 2]),
+        ({"a": {"$in": list(range(7, 1500))}}, [0]),
+    ]
+    assert found_items(table, items, [spec for spec, _ in cases]) == [places for _, places in cases]
+
+
 def test_paths_reach_into_json_text_and_nested_columns(spark):
     rows = [
         (1, '{"Bid": 20}', ["a", "b"], [{"name": "x"}]),
