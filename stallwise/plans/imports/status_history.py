@@ -57,6 +57,7 @@ class StatusHistory:
     def start(self, order_lines: DataFrame) -> None:
         """Take the stored lines as sightings, seen when they were loaded. Does so only once."""
         require_columns(order_lines, ["line_id", "loaded_at", "status"], "order_lines")
+        # Among the applied files, the stored lines go as one without id or name.
         stored_lines = local_frame(self.spark, [(None, "")], _APPLIED[1])
         if self._sightings().notes(*_APPLIED).intersect(stored_lines).isEmpty():
             hashed = without_added(order_lines).withColumn(ROW_HASH, ORDERS.row_hash())

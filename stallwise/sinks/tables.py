@@ -64,12 +64,12 @@ class PeriodTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._period_folders())
+        return self._newest_folder() is not None
 
     def schema(self) -> StructType:
         """The columns of the newest write, which are those of the table; none before the first."""
-        folders = self._period_folders()
-        return self.spark.read.parquet(folders[-1][1]).schema if folders else StructType()
+        newest = self._newest_folder()
+        return self.spark.read.parquet(newest).schema if newest else StructType()
 
     def periods_of(self, days: Iterable[date] | None) -> set[str] | None:
         """The periods that hold the days. ``None`` stands for all, here and in the result."""
@@ -86,13 +86,11 @@ class PeriodTable:
 
         ``like`` names the columns to read. With it, a table that was never written is empty.
         """
-        folders = self._current(self._period_folders())
-        chosen = [path for period, path in folders if periods is None or period in periods]
-        if like is None:
-            if not folders:
-                raise InputError(f"no table has been written at {self.path}")
-            like = self.spark.read.parquet(folders[-1][1])
-        return self._scan(chosen, like.schema)
+        schema = self.schema() if like is None else like.schema
+        if not schema:
+            raise InputError(f"no table has been written at {self.path}")
+        folders = self._current(self._period_folders(periods))
+        return self._scan([path for _, path in folders], schema)
 
     def read_with_periods(self) -> DataFrame:
         """The current rows with their ``stored_period``, a filter on which skips whole folders."""
@@ -136,10 +134,17 @@ class PeriodTable:
             return F.lit(UNDATED)
         return F.coalesce(F.substring(iso_day(self._day), 1, self._grain), F.lit(UNDATED))
 
-    def _period_folders(self) -> list[tuple[str, str]]:
-        """Period and path of every folder of a finished write, oldest write first."""
+    def _newest_folder(self) -> str | None:
+        for commit in reversed(finished_commits(self.spark, self.path)):
+            if folders := matching_paths(self.spark, f"{commit}/{PERIOD}=*"):
+                return folders[-1]
+        return None
+
+    def _period_folders(self, periods: Collection[str] | None = None) -> list[tuple[str, str]]:
+        """Period and path of the finished folders of the periods, or of all; oldest write first."""
         finished = set(finished_commits(self.spark, self.path))
-        paths = matching_paths(self.spark, f"{self.path}/commit=*/{PERIOD}=*")
+        wanted = "*" if periods is None else f"{{{','.join(periods)}}}"
+        paths = matching_paths(self.spark, f"{self.path}/commit=*/{PERIOD}={wanted}")
         return [(p.rpartition("=")[2], p) for p in paths if p.rpartition("/")[0] in finished]
 
     def _current(self, folders: list[tuple[str, str]]) -> list[tuple[str, str]]:

@@ -20,6 +20,7 @@ from stallwise.operators.columns import require_columns, unnest, with_computed
 from stallwise.operators.partitions import spread
 from stallwise.sources import delimited
 from stallwise.sources.files import EMPTY, Inbox
+from stallwise.workspace import checkpoint
 
 # Where each kind of answer keeps its entries; the first of the paths that holds a list counts.
 # A campaign report may also lie under the id of its campaign.
@@ -64,7 +65,7 @@ def answers_in(inbox: Inbox, condition: str = "true") -> DataFrame:
     """
     texts = with_computed(inbox.contents(condition), body=delimited.utf8_text("file_bytes"))
     read = texts.withColumn("problem", F.when(F.isnull("body"), delimited.NOT_TEXT))
-    unread = inbox.too_large(condition).union(inbox.passed_over())
+    unread = checkpoint(inbox.too_large(condition).union(inbox.passed_over())).coalesce(1)
     return read.unionByName(unread, allowMissingColumns=True).selectExpr(
         "file_id AS response_id",
         "received_at AS fetched_at",
