@@ -56,6 +56,9 @@ _UNUSUAL = 0.003
 # A seller's vocabulary is narrow, so its counts never get more weight than this.
 _MOST_TRUST = 0.5
 
+# Neighbouring pairs share a byte, so each is worth less than a piece of evidence of its own.
+_WORTH_OF_A_PAIR = 0.6
+
 _COUNTS = "encoding string, pair int, count bigint"
 
 
@@ -115,7 +118,8 @@ class EncodingModel:
         for encoding, pair, count in self.counts:
             seen[encoding][divmod(pair, SYMBOLS)] = count
         chances = np.array([_smoothed(seen[encoding], encoding) for encoding in CANDIDATES])
-        return np.log(chances * SYMBOLS).reshape(len(CANDIDATES), -1).astype(np.float32)
+        log_odds = _WORTH_OF_A_PAIR * np.log(chances * SYMBOLS)
+        return log_odds.reshape(len(CANDIDATES), -1).astype(np.float32)
 
 
 def with_encoding(files: DataFrame, model: EncodingModel) -> DataFrame:
