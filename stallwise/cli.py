@@ -311,10 +311,12 @@ def watch_deliveries(data: SellerData, args: argparse.Namespace) -> None:
 def search(data: SellerData, args: argparse.Namespace) -> None:
     """Search a table, or the shared-sheet items in api_responses, with nested filters."""
     rows, filters = data[args.table], args.filters.read_text(encoding="utf-8")
-    in_pages = args.table == "api_responses"
-    _hand_over(
-        search_records(rows, filters).matches if in_pages else search_rows(rows, filters), args
-    )
+    if args.table == "api_responses":
+        found = search_records(rows, filters)
+        _hand_over(found.matches, args)
+        found.unreadable_pages.show(truncate=False)
+    else:
+        _hand_over(search_rows(rows, filters), args)
 
 
 @job("statement", "--data", "--uploads", "--label", "--set", "--output", "--json")

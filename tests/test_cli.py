@@ -36,9 +36,11 @@ def run(spark, small_dir, tmp_path, capsys):
         ("load-sizes", "reason"),
         ("load-shared-sheets", "reason"),
         ("plan-purchases-from-sheets --days 2025-09-14", "unit_cost"),
+        ("track-statuses --source TMP/inbox", "problem"),
         ("restate-logistics --current-to 2025-09-14T06:00", ""),
     ],
 )
+@pytest.mark.usefixtures("inbox")
 def test_jobs_on_tables(run, tmp_path, line, printed):
     (tmp_path / "spec.json").write_text(json.dumps({"layout": {"rows": ["accrual_type"]}}))
     status, output = run(f"{line} --data DATA --target TMP/out")
