@@ -8,7 +8,7 @@ only if the bound there can beat its k-th result so far.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ BLOCK_VECTORS = 512
 
 # A list that holds one in so many of its block's vectors is kept as a full row of weights, which a
 # matrix product reads far faster than single postings.
-_FULL_FROM_ONE_IN = 16
+_FULL_FROM_ONE_IN = 12
 _QUERY_TERMS_AT_ONCE = 1 << 16
 _LEAST_QUERY_COST = 16
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
@@ -92,12 +92,19 @@ class BlockMaxIndex:
 
     @classmethod
     def of(
-        cls, vectors: Vectors, n_terms: int, block_vectors: int = BLOCK_VECTORS
+        cls,
+        vectors: Vectors,
+        n_terms: int,
+        block_vectors: int = BLOCK_VECTORS,
+        weigh: Callable[[Vectors], Vectors] = lambda block: block,
     ) -> BlockMaxIndex:
-        """Index the vectors. Bounds are tightest if alike ones lie side by side."""
+        """Index the vectors. Bounds are tightest if alike ones lie side by side.
+
+        ``weigh`` turns them into what is indexed, a block at a time, so that no whole copy is made.
+        """
         numbers = np.arange(len(vectors.lengths))
         parts = np.split(numbers, numbers[block_vectors::block_vectors])
-        blocks = [_Block.of(vectors.take(part), block_vectors) for part in parts]
+        blocks = [_Block.of(weigh(vectors.take(part)), block_vectors) for part in parts]
         return cls(blocks, n_terms, block_vectors)
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -31,6 +31,7 @@ from stallwise.llm.frames import (
     freeing_shuffles,
     map_batches,
     pieces,
+    release_memory,
     settled,
     text_slices,
     texts_of,
@@ -89,6 +90,8 @@ class ToxicityModel:
                 parts = [model._judge(texts[rows]) for rows in text_slices(texts, TEXT_BYTES)]
                 tables = [pa.table(part, target) for part in parts]
                 yield pa.concat_tables(tables).to_struct_array().combine_chunks()
+            del model
+            release_memory()
 
         return F.arrow_udf(judge, _VERDICT)(text)
 
@@ -125,7 +128,7 @@ class ToxicityModel:
 
     @cached_property
     def _index(self) -> BlockMaxIndex:
-        return BlockMaxIndex.of(self.vectors(self.counts), len(self.vocabulary))
+        return BlockMaxIndex.of(self.counts, len(self.vocabulary), weigh=self.vectors)
 
     def _judge(self, texts: pa.Array) -> Columns:
         words = words_of(texts)
@@ -313,6 +316,8 @@ def _trial_votes(
             voters = replace(others, log_odds=telling_without[fold], boost=boosts[boost])
             votes = voters.votes(*voters.nearest(whole.counts.take(asking)))
             yield {"cell": boost * len(fold_of) + asking, "vote": votes}
+            del others, voters
+            release_memory()
 
     trials = spark.range(len(boosts) * FOLDS, numPartitions=len(boosts) * FOLDS)
     votes = map_batches(trials, vote, "cell long, vote double").toArrow().sort_by("cell")["vote"]
