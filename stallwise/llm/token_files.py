@@ -36,6 +36,7 @@ from stallwise.llm.frames import (
     map_batches,
     partition_starts,
     pieces,
+    release_memory,
     text_slices,
     texts_of,
 )
@@ -75,6 +76,7 @@ def write_tokens(
         held, written = shared.value, 0
         if "encoder" not in held:
             held["encoder"] = Encoder(held["definition"], special_as_text)
+            release_memory()
         for rows in pieces(batches, _TEXT_BYTES):
             ids, counts = held["encoder"].encode(rows["text"])
             ids = np.insert(ids, offsets_of(counts)[1:], end_id)

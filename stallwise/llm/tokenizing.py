@@ -42,6 +42,8 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbers = self._remember(binary_cells(raw, np.diff(cuts)))
+        # Arrow would keep its large hash table for itself, beside the arrays that follow.
+        pa.default_memory_pool().release_unused()
         counts = self._id_counts[numbers]
         ids = self._ids[ranges(offsets_of(self._id_counts)[numbers], counts)]
         self._forget_latest()

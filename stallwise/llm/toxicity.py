@@ -87,6 +87,7 @@ class ToxicityModel:
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = cloudpickle.loads(shared.value)
             for texts in batches:
+                release_memory()
                 parts = [model._judge(texts[rows]) for rows in text_slices(texts, TEXT_BYTES)]
                 tables = [pa.table(part, target) for part in parts]
                 yield pa.concat_tables(tables).to_struct_array().combine_chunks()
