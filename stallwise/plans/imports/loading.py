@@ -27,7 +27,7 @@ from stallwise.plans.imports.parsing import AS_FILED, ROW_HASH, export_rows, inb
 from stallwise.sinks.exports import export_csv
 from stallwise.sinks.tables import BY_DAY, PERIOD, AppendTable, InsertCounts
 from stallwise.sources.files import FILE_KEY, REJECTED, Inbox
-from stallwise.workspace import checkpoint
+from stallwise.workspace import set_aside
 
 # A file with line breaks in its cells is parsed by one task when it is read again.
 ROWS_PER_EXPORT_FILE = 25_000
@@ -139,7 +139,7 @@ def import_files(
 
 
 def _insert(parsed: DataFrame, target: str, layout: ExportLayout, days: DaySelection) -> Imported:
-    table, rows = export_table(parsed.sparkSession, target, layout), checkpoint(parsed)
+    table, rows = export_table(parsed.sparkSession, target, layout), set_aside(parsed)
     rejected = rows.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
     added = {"loaded_at": F.localtimestamp(), **_typed_days(layout)}
     offered = rows.where("row_no IS NOT NULL").withColumns(added)

@@ -110,6 +110,21 @@ def test_a_large_export_is_read_by_many_tasks_and_never_shuffled(spark, inbox, p
     assert len({row[2] for row in rows}) > 5
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_a_large_export_with_line_breaks_in_cells_is_read_by_many_tasks(spark, inbox):
+    chance = random.Random(3)
+    names = ["x", "a\nb", "\n", '"\n"', ';\n;""\n', "\n\n;", 'ё"', "long\n" * 1500]
+    chosen = chance.choices(names, [30] * 7 + [1], k=1500)
+    rows = [[f"o{n}", "s", "d", chance.choice(names[:7]), name] for n, name in enumerate(chosen)]
+    # Each of these lines is sound whether it is taken to start inside quotes or outside.
+    rows += [["\n"] * 5] * 700
+    (inbox / "1_large.csv").write_bytes(delimited_file([HEADER, *rows]))
+    parsed = inbox_rows(Inbox(spark, str(inbox), piece_bytes=1000), ORDERS)
+    found = sorted(rows_of(parsed.select("row_no", "cells", F.spark_partition_id())))
+    assert [row[1] for row in found] == rows
+    assert len({row[2] for row in found}) > 5
+
+
 def listing(chance, words, separator=",", end="\r\n", title=()):
     rows = [
         [chance.choice(words) for _ in range(chance.choice([0, 2, 3, 3, 4]))] for _ in range(500)
