@@ -69,19 +69,21 @@ def inbox_tables(
 ) -> DataFrame:
     """The same as :func:`upload_tables` for a folder, whose text files may be of any size.
 
-    With a ``model``, each file is read in the encoding that the model chooses for it.
+    With a ``model``, each file is read in the encoding that the model chooses for it. The files
+    are read at once, and not again however often the result is.
     """
-    others, is_whole = [], "true"
+    scanned, others, is_whole = None, [], "true"
     if inbox.has_large_files():
         is_large = f"{inbox.is_large} AND {name_ends_in(*formats.TEXT_ENDINGS)}"
         files = formats.large_dialects(inbox, is_large, retry_separators, model)
         is_whole = f"NOT ({is_large}) OR {is_among(files.where('line_end IS NULL'))}"
-        others = _scanned_tables(files.where("line_end IS NOT NULL"))
+        scanned, *others = _scanned_tables(files.where("line_end IS NOT NULL"))
     whole = inbox.contents(is_whole)
     tables = upload_tables(with_encoding(whole, model) if model else whole, retry_separators)
     for other in (*others, inbox.too_large(is_whole)):
         tables = tables.unionByName(other, allowMissingColumns=True)
-    return tables
+    stored = checkpoint(tables)
+    return stored if scanned is None else stored.unionByName(scanned, allowMissingColumns=True)
 
 
 def cells_of(tables: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def ingest_uploads(
     Files that give nothing are filed with their problem in its ``rejected`` notes.
     """
     inbox = Inbox(spark, source, sheet, start_row)
-    tables = checkpoint(inbox_tables(inbox, retry_separators, model))
+    tables = inbox_tables(inbox, retry_separators, model)
     return _store(cells_of(tables), tables, inbox, target)
 
 

@@ -12,7 +12,7 @@ from stallwise.operators.joins import short_lookup
 from stallwise.sources import csv_files, delimited
 from stallwise.sources.decoding import decoded_text
 from stallwise.sources.files import FILE_KEY, IS_FIRST_PIECE, Inbox, has_ending
-from stallwise.workspace import checkpoint
+from stallwise.workspace import checkpoint, set_aside
 
 TEXT_ENDINGS = ("csv", "tsv", "txt")
 
@@ -82,9 +82,11 @@ def large_dialects(
     The separator comes from a file's first piece, by the same rule as for a small file. Whether an
     encoding fits and whether quotes close is judged on all its pieces.
     """
-    pieces = inbox.pieces(condition)
-    head = F.first(F.when(F.expr(IS_FIRST_PIECE), F.col("file_bytes")), ignorenulls=True)
-    chosen = choose_encodings(pieces, ["uri", "modified"], model, file_bytes=head)
+    pieces = set_aside(inbox.pieces(condition), csv_files.PIECES_PER_GROUP)
+    # Picked beforehand, or the aggregation would sort the bytes of all pieces.
+    marked = with_computed(pieces, head=F.when(F.expr(IS_FIRST_PIECE), F.col("file_bytes")))
+    head = F.first("head", ignorenulls=True)
+    chosen = choose_encodings(marked, ["uri", "modified"], model, file_bytes=head)
     heads = checkpoint(chosen.withColumns(inbox.details()))
     detected = with_format(heads)
     if retry_separators:

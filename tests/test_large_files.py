@@ -175,3 +175,13 @@ def test_a_large_upload_is_read_in_the_encoding_that_the_model_chooses(spark, in
     assert_same_rows(
         read, files.upload_cells([file | {"file_bytes": text.encode()} for file in given])
     )
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_the_rows_of_a_large_upload_are_numbered_and_kept_once_by_column(spark, inbox, plan_of):
+    text = listing(random.Random(6), ["a\nb", "12", "NA", '"'], "|", "\n", title=[["List"]])
+    given = as_files([("names.txt", text.encode())], start_row=2)
+    tables = cells.inbox_tables(Inbox(spark, write_files(inbox, given), piece_bytes=1000))
+    assert_same_rows(cells.cells_of(tables).drop("file_name"), files.upload_cells(given))
+    assert "Scan parquet" in plan_of(tables)
+    assert not re.findall("Scan (parquet|csv|text|bin)", plan_of(tables.dropna(subset="problem")))
