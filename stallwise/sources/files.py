@@ -25,6 +25,7 @@ from stallwise.functions.text import empty_to_null, extracted, matches, replaced
 from stallwise.operators.columns import sql_text
 from stallwise.operators.partitions import spread
 from stallwise.operators.small import local_frame
+from stallwise.session import set_unless_given
 from stallwise.sources.decoding import archive_problem, joined_lines
 from stallwise.workspace import checkpoint, listed_files, matching_paths
 
@@ -50,6 +51,7 @@ IS_ARCHIVE = "_metadata.file_name RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|
 IS_FIRST_PIECE = "part.block = 0 AND part.piece = 0"
 
 _BYTES_PER_TASK = 32 * 2**20
+_BYTES_PER_BATCH = 2**20
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"format": "binaryFile", "schema": _SCAN_SCHEMA, "recursiveFileLookup": True}
 _WRITERS_MARKS = re.compile(r"/(_SUCCESS|_temporary|\.[^/]*\.crc)\Z")
@@ -201,6 +203,7 @@ class Inbox:
         return files.coalesce(cores).selectExpr(*totals).first()
 
     def _whole(self, condition: str) -> DataFrame:
+        use_small_batches(self.spark)
         wanted = self._scan.where(condition).where(F.col("length") <= MOST_FILE_BYTES)
         return self.packed(wanted.selectExpr(*ORIGIN, "content AS file_bytes"))
 
@@ -209,6 +212,11 @@ class Inbox:
         return large.selectExpr(*ORIGIN, f"'{TOO_LARGE}' AS problem")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand files to Python a megabyte at a time, since a worker holds many copies of its batch."""
+    set_unless_given(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BYTES_PER_BATCH)
+
+
 def as_patterns(uris: Iterable[str]) -> list[str]:
     """The URIs as paths for Spark's readers, which take every path as a pattern."""
     return [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in uris]
@@ -228,6 +236,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 def files_of_kind(export_files: DataFrame, *kinds: str) -> DataFrame:
     """The files of the given kinds in the ``export_files`` table, spread over the cores."""
+    use_small_batches(export_files.sparkSession)
     return spread(export_files.where(F.col("kind").isin(*kinds)), "file_id")
 
 
