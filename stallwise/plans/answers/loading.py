@@ -99,7 +99,8 @@ class AnswerStore:
 def load_answers(spark: SparkSession, source: str, target: str) -> AnswerStore:
     """Add the entries of the answers under ``source`` that the tables under ``target`` lack."""
     store, inbox = AnswerStore(spark, target), answer_folder(spark, source)
-    answers = checkpoint(parsed(_new_answers(inbox, store)))
+    # The scan has a task for every few files, and each would write a file of every kind's table.
+    answers = checkpoint(parsed(_new_answers(inbox, store).hint("rebalance")))
     filled = answers.where("array_size(items) > 0")
     spans = filled.groupBy("kind").agg(*named(low=F.min("response_id"), high=F.max("response_id")))
     for span in spans.collect():

@@ -25,9 +25,9 @@ from stallwise.functions.text import empty_to_null, extracted, matches, replaced
 from stallwise.operators.columns import sql_text
 from stallwise.operators.partitions import spread
 from stallwise.operators.small import local_frame
-from stallwise.session import set_unless_given
+from stallwise.session import list_in_few_tasks, set_unless_given
 from stallwise.sources.decoding import archive_problem, joined_lines
-from stallwise.workspace import checkpoint, listed_files, matching_paths
+from stallwise.workspace import checkpoint, hidden_paths, listed_files
 
 FILE_KEY = ("file_id", "file_name")
 REJECTED = "rejected"
@@ -51,6 +51,7 @@ IS_ARCHIVE = "_metadata.file_name RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|
 IS_FIRST_PIECE = "part.block = 0 AND part.piece = 0"
 
 _BYTES_PER_TASK = 32 * 2**20
+_NAMES_PER_TASK = 10_000
 _BYTES_PER_BATCH = 2**20
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"format": "binaryFile", "schema": _SCAN_SCHEMA, "recursiveFileLookup": True}
@@ -91,8 +92,7 @@ class Inbox:
 
     def listing(self, condition: str = "true") -> DataFrame:
         """The ``uri`` and the details of the files that have any bytes. None is opened."""
-        files = self._scan.where(condition).selectExpr(*ORIGIN)
-        return self.packed(files).withColumns(self.details())
+        return self._names(condition).withColumns(self.details())
 
     def contents(self, condition: str = "true") -> DataFrame:
         """The files that meet the condition, each whole in one row."""
@@ -134,15 +134,14 @@ class Inbox:
 
     def passed_over(self) -> DataFrame:
         """The files that Spark's readers skip in silence: empty ones, and those of hidden names."""
-        levels = range(self._overview.levels) if self.only is None else ()
+        levels = self._overview.levels if self.only is None else 0
         hidden = [
             (quote(found, safe="/:="), HIDDEN)
-            for level in levels
-            for found in matching_paths(self.spark, f"{self.folder}{'/*' * level}/[_.]*")
+            for found in hidden_paths(self.spark, str(self.folder), levels)
             if not _WRITERS_MARKS.search(found)
         ]
         path = F.regexp_replace("uri", "^[^/]*/+", "").alias("path")
-        scanned = self.packed(self._scan.selectExpr(*ORIGIN)).select(path)
+        scanned = self._names().select(path)
         empty = listed_files(self._scan).select("uri", path).join(scanned, "path", "anti")
         both = local_frame(self.spark, hidden, "uri string, problem string").union(
             empty.select("uri", F.lit(EMPTY))
@@ -182,11 +181,12 @@ class Inbox:
 
     @cached_property
     def _scan(self) -> DataFrame:
+        list_in_few_tasks(self.spark)
         return self.spark.read.load(self.paths, **_SCAN_OPTIONS)
 
     @cached_property
     def _overview(self) -> Row:
-        """A bound on the files' bytes, the levels of folders to search, and the kinds of file."""
+        """The files' number and kinds, a bound on their bytes, and the levels to search."""
         files = self._scan.selectExpr(
             "length",
             "size(split(path, '/')) AS depth",
@@ -194,6 +194,7 @@ class Inbox:
             f"{IS_ARCHIVE} AS is_archive",
         )
         totals = (
+            "count(*) AS files",
             "nvl(count(*) * max(length), 0) AS most_bytes",
             "nvl(max(depth) - min(depth), 0) + 3 AS levels",
             "nvl(bool_or(is_large), false) AS has_large",
@@ -202,6 +203,11 @@ class Inbox:
         cores = self.spark.sparkContext.defaultParallelism
         return files.coalesce(cores).selectExpr(*totals).first()
 
+    def _names(self, condition: str = "true") -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        names = self._scan.where(condition).selectExpr(*ORIGIN)
+        return names.coalesce(max(cores, self._overview.files // _NAMES_PER_TASK))
+
     def _whole(self, condition: str) -> DataFrame:
         use_small_batches(self.spark)
         wanted = self._scan.where(condition).where(F.col("length") <= MOST_FILE_BYTES)
