@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 
 from stallwise.functions import ColumnOrName
 from stallwise.functions.dates import day_of
+from stallwise.functions.keys import row_hash
 from stallwise.operators.columns import require_columns
 from stallwise.operators.days import ALL_DAYS, DaySelection
 from stallwise.operators.dedup import first_per_key
 from stallwise.operators.evolution import evolved_columns, names_in, without_added
+from stallwise.operators.membership import PLACE
 from stallwise.plans.imports.layouts import ACCRUALS, ORDERS, SEPARATOR, ExportLayout
-from stallwise.plans.imports.parsing import AS_FILED, ROW_HASH, export_rows, inbox_rows
+from stallwise.plans.imports.parsing import (
+    AS_FILED,
+    POSITIONS,
+    ROW_HASH,
+    export_rows,
+    inbox_rows,
+    layout_cells,
+)
 from stallwise.sinks.exports import export_csv
 from stallwise.sinks.tables import BY_DAY, PERIOD, AppendTable, InsertCounts
 from stallwise.sources.files import FILE_KEY, REJECTED, Inbox
@@ -139,23 +148,31 @@ def import_files(
 
 
 def _insert(parsed: DataFrame, target: str, layout: ExportLayout, days: DaySelection) -> Imported:
-    table, rows = export_table(parsed.sparkSession, target, layout), set_aside(parsed)
+    table = export_table(parsed.sparkSession, target, layout)
+    # The layout's columns and the hash repeat the cells, so they are derived after the shuffle.
+    picked = layout_cells(layout)
+    digest = row_hash([picked[name] for name in layout.hash_columns], layout.hash_separator)
+    derived = {name: value.alias(name) for name, value in {**picked, ROW_HASH: digest}.items()}
+    slim = parsed.drop(*picked).withColumn(PLACE, F.monotonically_increasing_id())
+    rows = set_aside(slim).withColumns(picked)
     rejected = rows.where("problem IS NOT NULL").select(*FILE_KEY, "problem")
     added = {"loaded_at": F.localtimestamp(), **_typed_days(layout)}
     offered = rows.where("row_no IS NOT NULL").withColumns(added)
     unused = names_in(offered.select("headers").distinct(), layout.unused(F.col("headers")))
+    columns = _with_added(table, _stored_columns(layout), unused, [layout.id_column])
     counts = table.insert_if_absent(
         offered,
         ROW_HASH,
         order=[*FILE_KEY, "row_no"],
-        columns=_with_added(table, _stored_columns(layout), unused, [layout.id_column]),
+        columns=[derived.get(one, one) if isinstance(one, str) else one for one in columns],
         serial=layout.id_column,
         periods=periods_to_check(table, offered, layout, days),
         notes={REJECTED: rejected},
         screen=True,
+        place=PLACE,
     )
     log.info("%s: %s", target, counts)
-    return Imported(table, counts, rejected, rows)
+    return Imported(table, counts, rejected, rows.select(*parsed.drop(POSITIONS).columns))
 
 
 def imported_rows(table: AppendTable) -> DataFrame:

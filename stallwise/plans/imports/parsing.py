@@ -25,11 +25,14 @@ ROW_HASH = "row_md5"
 # All headers of a row's file, known or not, and the row's cell under each; empty ones are null.
 AS_FILED = ("headers", "cells")
 
+# Where each of the layout's columns is among a row's cells, from 1.
+POSITIONS = "positions"
+
 _FILE = (*FILE_KEY, "received_at")
 
 
 def export_rows(files: DataFrame, layout: ExportLayout, days: DaySelection = ALL_DAYS) -> DataFrame:
-    """Per data row: the file, ``row_no``, AS_FILED, the layout's cells and ``row_md5``.
+    """Per data row: the file, ``row_no``, AS_FILED, the layout's cells, ``row_md5``, POSITIONS.
 
     The header is the first row from ``start_row`` on that is not blank, and ``row_no`` rises
     through a file. Empty cells and missing columns are null. A row outside ``days`` is reduced to
@@ -89,6 +92,13 @@ def header_report(files: DataFrame, layout: ExportLayout) -> DataFrame:
     )
 
 
+def layout_cells(layout: ExportLayout) -> dict[str, Column]:
+    """The layout's columns, from a row's ``cells`` and POSITIONS."""
+    return {
+        name: F.expr(f"get(cells, {POSITIONS}[{n}] - 1)") for n, name in enumerate(layout.aliases)
+    }
+
+
 def _surveyed(inbox: Inbox, condition: str) -> DataFrame:
     """Per large file: its ``problem``, or what the survey finds."""
     damaged = inbox.damaged_archives()
@@ -166,9 +176,9 @@ def _under_layout(rows: DataFrame, layout: ExportLayout, days: DaySelection) ->
         "bigint(row_no) AS row_no",
         "file.headers",
         f"slice({padded}, 1, size(file.headers)) AS cells",
-        *[f"get(cells, file.at[{n}] - 1) AS {name}" for n, name in enumerate(layout.aliases)],
-    )
-    kept = F.isnotnull("row_no") & days.keeps("day")
-    content = F.when(kept, F.struct(*AS_FILED, *layout.aliases, layout.row_hash().alias(ROW_HASH)))
+        f"file.at AS {POSITIONS}",
+    ).withColumns(layout_cells(layout))
+    kept, digest = F.isnotnull("row_no") & days.keeps("day"), layout.row_hash().alias(ROW_HASH)
+    content = F.when(kept, F.struct(*AS_FILED, *layout.aliases, digest, POSITIONS))
     dated = picked.withColumn("day", day_of(layout.day_column))
     return with_computed(dated, content=content).select(*_FILE, "problem", "row_no", "content.*")
