@@ -236,6 +236,7 @@ def is_among(files: DataFrame) -> str:
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the ``uri`` of each file that arrives under a folder. No file is opened."""
+    list_in_few_tasks(spark)
     scan = spark.readStream.load(folder, maxFilesPerTrigger=files_per_batch, **_SCAN_OPTIONS)
     return scan.selectExpr(*ORIGIN).select("uri")
 

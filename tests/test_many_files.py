@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from stallwise.plans.answers.loading import load_answers
+from stallwise.plans.imports.layouts import ORDERS
+from stallwise.plans.imports.loading import export_table
 from stallwise.sources import files
+from stallwise.streaming.ingest import ingest_export_files
+from stallwise.streaming.runs import StreamRun
 from stallwise.workspace import hidden_paths, matching_paths
 
 LISTING = "spark.sql.sources.parallelPartitionDiscovery"
@@ -49,3 +53,13 @@ def test_one_walk_finds_the_hidden_names_that_patterns_find(spark, inbox):
         (inbox / name).write_text("x")
     expected = [p for n in range(3) for p in matching_paths(spark, f"{inbox}{'/*' * n}/[_.]*")]
     assert sorted(hidden_paths(spark, str(inbox), 3)) == sorted(expected) and len(expected) == 4
+
+
+def test_a_stream_starts_no_task_for_each_arriving_file(spark, inbox, tmp_path):
+    for n in range(300):
+        (inbox / f"{n}_a.csv").write_text(f"order;shipment;processing time;SKU\n{n};s;d;c\n")
+    places = (str(inbox), f"{tmp_path}/table", StreamRun(f"{tmp_path}/progress"))
+    stream = ingest_export_files(plain_session(spark), *places, ORDERS)
+    stream.awaitTermination()
+    assert most_tasks(spark, str(stream.runId)) < 300
+    assert export_table(spark, places[1], ORDERS).read().count() == 300
