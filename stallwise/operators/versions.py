@@ -11,6 +11,9 @@ from stallwise.operators.columns import named
 from stallwise.operators.joins import join_null_safe
 from stallwise.workspace import checkpoint
 
+# A task sorts its rows several times over, so the number of tasks follows that of the rows.
+ROWS_PER_SLICE = 250_000
+
 
 def versions(
     rows: DataFrame, keys: Sequence[str], value: str, time: str, ties: Sequence[str] = ()
@@ -21,21 +24,28 @@ def versions(
     version. ``valid_to`` is the next version's start, and null for the last.
 
     No task gets all rows of a key. They are cut into slices by their order, each slice finds its
-    own runs, and only the first and last value of each slice are compared across slices.
+    own runs, and only the first and last value of each slice are compared across slices. The rows
+    are counted and sampled first, so they should be cheap to read again.
     """
     order = [time, *ties]
-    sliced = rows.select(*keys, value, *order).repartitionByRange(*keys, *order)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_SLICE)
+    sliced = rows.select(*keys, value, *order).repartitionByRange(tasks, *keys, *order)
     in_slice = [*keys, "_slice"]
     in_order = Window.partitionBy(*in_slice).orderBy(*order)
     is_change = ~F.equal_null(F.struct(value), F.lag(F.struct(value)).over(in_order))
     runs = checkpoint(
         sliced.withColumn("_slice", F.spark_partition_id())
+        .repartition(tasks, *in_slice)
         .withColumn("_is_change", is_change)
         .withColumn("_run", F.count_if("_is_change").over(in_order))
         .groupBy(*in_slice, "_run", value)
         .agg(*named(valid_from=F.min(time), row_count=F.count("*")))
     )
 
+    # Only the first and the last key of a slice can have rows in another.
+    key = F.struct(*keys)
+    outermost = runs.groupBy("_slice").agg(F.array(F.min(key), F.max(key)).alias("_outer"))
+    cut = runs.join(F.broadcast(outermost), "_slice").where(F.array_contains("_outer", key))
     across = Window.partitionBy(*keys).orderBy("_slice")
     edges = named(
         _runs=F.max("_run"),
@@ -44,7 +54,7 @@ def versions(
     )
     carries_on = F.equal_null("_first", F.lag("_last").over(across)).cast("int")
     shifts = (
-        runs.groupBy(*in_slice)
+        cut.groupBy(*in_slice)
         .agg(*edges)
         .withColumn("_new_runs", F.col("_runs") - carries_on)
         .select(*in_slice, (F.sum("_new_runs").over(across) - F.col("_runs")).alias("_shift"))
@@ -53,12 +63,13 @@ def versions(
 
     # Each run also tells the version before it when that one ended.
     number = "int(_run + nvl(_shift, 0))"
-    told = join_null_safe(runs, shifts, in_slice).selectExpr(
+    told = join_null_safe(runs, F.broadcast(shifts), in_slice).selectExpr(
         *keys,
         f"""stack(2, {number}, {value}, valid_from, NULL, row_count,
                      {number} - 1, NULL, NULL, valid_from, 0L)
             AS (version_no, {value}, valid_from, valid_to, row_count)""",
     )
     merged = [F.min(name).alias(name) for name in (value, "valid_from", "valid_to")]
-    grouped = told.where("version_no > 0").groupBy(*keys, "version_no")
+    version = [*keys, "version_no"]
+    grouped = told.where("version_no > 0").repartition(tasks, *version).groupBy(*version)
     return grouped.agg(*merged, F.sum("row_count").alias("row_count"))

@@ -86,3 +86,16 @@ def test_a_stopped_update_is_finished_by_the_next(spark, table, inbox, tmp_path,
     history.start(table("order_lines", *lines))
     assert stored() == [(1, "sent", 1, 1, 2), (2, "lost", 1, 3, 1), (3, "sent", 3, None, 1)]
     assert [row.file_id for row in history.rejected().collect()] == [3]
+
+
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("stallwise.operators.versions.ROWS_PER_SLICE", 25)
+    rows = spark.range(1000).selectExpr("nullif(id % 2, 0) key", "id DIV 400 AS value", "id time")
+    found = versions(rows, ["key"], "value", "time")
+    assert found.rdd.getNumPartitions() >= 40
+    expected = [
+        (first or None, n + 1, n, 400 * n + first, 400 * (n + 1) + first if n < 2 else None, count)
+        for first in (0, 1)
+        for n, count in enumerate([200, 200, 100])
+    ]
+    assert_same_rows(found, expected)
