@@ -85,15 +85,17 @@ def insert_stored(
 ) -> InsertCounts:
     """Add those rows of :func:`as_stored` whose hash the table lacks; the lowest id wins.
 
-    The rows are read several times. Pass their ``periods`` if they are known already.
+    The rows are read several times. Pass their ``periods`` if they are known already. Rows that
+    were stored with a PLACE are shuffled whole only once.
     """
     return table.insert_if_absent(
         rows,
         ROW_HASH,
         order=[layout.id_column],
-        columns=_with_added(table, rows.columns),
+        columns=_with_added(table, rows.drop(PLACE).columns),
         periods=periods_to_check(table, rows, layout) if periods is None else periods,
         screen=True,
+        place=PLACE if PLACE in rows.columns else None,
     )
 
 

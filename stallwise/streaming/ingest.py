@@ -33,7 +33,7 @@ def ingest_order_lines(
 
     def load(batch: DataFrame) -> None:
         table = loading.export_table(batch.sparkSession, target, ORDERS)
-        loading.insert_stored(table, recent.sort_out(batch).in_doubt, ORDERS)
+        loading.insert_stored(table, recent.only_in_doubt(batch), ORDERS)
 
     lines = loading.as_stored(run.watch_table(spark, source, "order_lines"), ORDERS)
     return run.each_batch(recent.watch(lines), load)

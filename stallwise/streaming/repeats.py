@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.workspace import checkpoint, leave_marker, matching_paths
+from stallwise.operators.columns import quoted
+from stallwise.operators.membership import PLACE
+from stallwise.workspace import leave_marker, matching_paths, set_aside
 
 # Exports repeat a row for about this long. A later repeat costs a look into the stored table.
 USUAL_MEMORY = timedelta(days=21)
@@ -43,7 +45,7 @@ class RecentKeys:
     memory: timedelta = USUAL_MEMORY
 
     def watch(self, stream: DataFrame) -> DataFrame:
-        """The stream whose batches go to :meth:`sort_out`."""
+        """The stream whose batches go to :meth:`sort_out` or :meth:`only_in_doubt`."""
         since_1970 = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {self.time_column})"
         timed = stream.withColumn(_TIME, F.expr(f"timestamp_micros(nvl({since_1970}, 0))"))
         watermarked = timed.withWatermark(_TIME, f"{int(self.memory.total_seconds())} seconds")
@@ -53,23 +55,35 @@ class RecentKeys:
 
     def sort_out(self, batch: DataFrame) -> Batch:
         """Compute a batch once, and tell the rows in doubt from the known repeats."""
-        both = checkpoint(batch)
-        may_be_dropped = F.unix_seconds(_TIME) <= self._move_clock(both)
-        # Of the old rows all are in doubt, and of the others those that Spark let through.
-        in_doubt = both.where(F.col(_IS_FIRST) != may_be_dropped)
-        parts = (both.where(~F.col(_IS_FIRST)), in_doubt)
+        both, is_in_doubt = set_aside(batch), self._is_in_doubt(batch.sparkSession)
+        self._move_clock(both)
+        parts = (both.where(~F.col(_IS_FIRST)), both.where(is_in_doubt))
         return Batch(*(part.drop(_TIME, _IS_FIRST) for part in parts))
 
-    def _move_clock(self, batch: DataFrame) -> int:
-        """A second at or after the batch's watermark, which Spark does not tell a batch.
+    def only_in_doubt(self, batch: DataFrame) -> DataFrame:
+        """A batch's rows in doubt, each with its PLACE. Of the others only the time is stored."""
+        whole = F.struct(*map(quoted, batch.drop(_TIME, _IS_FIRST).columns))
+        row = F.when(self._is_in_doubt(batch.sparkSession), whole).alias("row")
+        slim = batch.select(_TIME, row, F.monotonically_increasing_id().alias(PLACE))
+        stored = set_aside(slim.withColumn("is_kept", F.isnotnull("row")))
+        self._move_clock(stored)
+        return stored.where("is_kept").select("row.*", PLACE)
+
+    def _is_in_doubt(self, spark: SparkSession) -> Column:
+        """Goes by a second at or after the batch's watermark, which Spark does not tell a batch."""
+        watermark = max(self._clock(spark) - int(self.memory.total_seconds()), 0)
+        # Of the old rows all are in doubt, and of the others those that Spark let through.
+        return F.col(_IS_FIRST) != (F.unix_seconds(_TIME) <= watermark)
+
+    def _clock(self, spark: SparkSession) -> int:
+        marks = matching_paths(spark, f"{self.progress}/clock/[0-9]*")
+        return max((int(mark.rpartition("/")[2]) for mark in marks), default=0)
+
+    def _move_clock(self, batch: DataFrame) -> None:
+        """Save the newest time before Spark saves the batch, so that it is never behind Spark's.
 
-        The newest time is saved before Spark saves the batch, so it is never behind Spark's. It is
-        ahead when a batch comes again, which only leaves more rows in doubt.
+        It is ahead when a batch comes again, which only leaves more rows in doubt.
         """
-        spark, clock = batch.sparkSession, f"{self.progress}/clock"
-        marks = matching_paths(spark, f"{clock}/[0-9]*")
-        before = max((int(mark.rpartition("/")[2]) for mark in marks), default=0)
         newest = batch.agg(F.max(F.unix_seconds(_TIME))).first()[0] or 0
-        if newest > before:
-            leave_marker(spark, f"{clock}/{newest}")
-        return max(before - int(self.memory.total_seconds()), 0)
+        if newest > self._clock(batch.sparkSession):
+            leave_marker(batch.sparkSession, f"{self.progress}/clock/{newest}")

@@ -84,3 +84,18 @@ def test_state_shrinks_as_time_passes_and_old_rows_stay_in_doubt(spark, table, p
     states = [progress.stateOperators[0] for progress in stream.recentProgress]
     assert [state.numRowsTotal for state in states] == [5, 6, 1, 2]
     assert states[-1].numRowsDroppedByWatermark == 2
+
+
+def test_a_known_repeat_is_not_kept_but_still_moves_the_clock(spark, table, places):
+    for day, skus in ((10, "aab"), (14, "a"), (8, "c")):
+        rows = [loaded(day, sku=sku) for sku in skus]
+        table("accruals", *rows).coalesce(1).write.parquet(places[0], mode="append")
+    run = StreamRun(places[2].progress, files_per_batch=1, state_partitions=2)
+    recent, seen = RecentKeys(["sku"], "loaded_at", run.progress, timedelta(5)), []
+
+    def load(rows):
+        seen.append(sorted(row.sku for row in recent.only_in_doubt(rows).collect()))
+
+    arrivals = recent.watch(run.watch_table(spark, places[0], "accruals"))
+    run.each_batch(arrivals, load).awaitTermination()
+    assert seen == [["a", "b"], [], ["c"]]
