@@ -7,6 +7,7 @@ again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,7 @@ from stallwise.sinks.tables import open_table
 from stallwise.sources.files import REJECTED, REJECTED_SCHEMA, Inbox
 from stallwise.sources.responses import FAILURES, FAILURES_SCHEMA
 from stallwise.sources.tables import SellerData
-from stallwise.workspace import checkpoint
+from stallwise.workspace import checkpoint, side_by_side
 
 EXPORTS = {"order_lines": ORDERS, "accruals": ACCRUALS}
 ANSWERS = {
@@ -74,14 +75,18 @@ def load_and_report(
     """Load both folders and ``api_responses`` into ``<target>/<table>``, and report from those.
 
     The order and accrual tables start from the rows that ``data`` holds. The report goes to
-    ``<target>/operations_report``.
+    ``<target>/operations_report``. Each load has a table of its own, so they run side by side.
     """
     spark, target = data.spark, require_target(target)
-    for (name, layout), source in zip(EXPORTS.items(), (order_files, accrual_files), strict=True):
-        loading.adopt_rows(data[name], f"{target}/{name}", layout)
-        loading.import_inbox(Inbox(spark, source), f"{target}/{name}", layout, import_days)
-    for name, load in ANSWERS.items():
-        load(data["api_responses"], f"{target}/{name}")
+
+    def load_exports(name: str, source: str) -> None:
+        loading.adopt_rows(data[name], f"{target}/{name}", EXPORTS[name])
+        loading.import_inbox(Inbox(spark, source), f"{target}/{name}", EXPORTS[name], import_days)
+
+    sources = zip(EXPORTS, (order_files, accrual_files), strict=True)
+    loads = [partial(load_exports, name, source) for name, source in sources]
+    loads += [partial(load, data["api_responses"], f"{target}/{n}") for n, load in ANSWERS.items()]
+    side_by_side(spark, loads)
 
     def filed(tables: dict, note: str, schema: str) -> DataFrame:
         return stacked([open_table(spark, f"{target}/{n}").notes(note, schema) for n in tables])
