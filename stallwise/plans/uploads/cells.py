@@ -39,7 +39,7 @@ def upload_tables(
     With ``retry_separators``, a file that its detected separator splits badly gets another.
     """
     is_workbook = has_ending("xlsx")
-    texts = formats.with_format(files.withColumn("book", _workbook(is_workbook)))
+    texts = formats.with_format(files, book=_workbook(is_workbook))
     if retry_separators:
         texts = formats.with_working_separator(texts, files)
     split = formats.with_records(texts.withColumn("text", F.coalesce("text", "book.text")))

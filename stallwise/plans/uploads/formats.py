@@ -37,16 +37,17 @@ def separator_of(name: str) -> Column:
     return F.try_element_at(F.create_map(*pairs), name)
 
 
-def with_format(files: DataFrame) -> DataFrame:
+def with_format(files: DataFrame, **alongside: Column) -> DataFrame:
     """Add ``encoding_name``, the whole ``text``, ``separator_name`` and its ``best_score``.
 
     A good separator occurs often, and equally often, in each of the first lines. The file's
     ending has the last word on tabs. Files of other types get no text. Where the files have a
-    ``chosen_encoding``, that is tried first.
+    ``chosen_encoding``, that is tried first. The columns ``alongside`` are added in the same step
+    as the text, so that a task needs only one Python worker for all of them.
     """
     text_bytes = F.when(has_ending(*TEXT_ENDINGS), F.col("file_bytes"))
     chosen = F.expr("chosen_encoding" if "chosen_encoding" in files.columns else "string(NULL)")
-    decoded = with_computed(files, decoded=decoded_text(text_bytes, chosen))
+    decoded = with_computed(files, decoded=decoded_text(text_bytes, chosen), **alongside)
     first_lines = F.transform(F.slice(F.split("decoded.head", "\n"), 1, SCORED_LINES), trimmed)
     lined = with_computed(decoded, lines=F.array_remove(first_lines, ""))
     scores = F.transform(F.lit(list(SEPARATORS.values())), _score)
@@ -60,6 +61,7 @@ def with_format(files: DataFrame) -> DataFrame:
     )
     return scored.select(
         *files.columns,
+        *alongside,
         F.expr("decoded.encoding AS encoding_name"),
         "decoded.text",
         separator.alias("separator_name"),

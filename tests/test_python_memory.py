@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stallwise.plans.uploads.cells import upload_tables
 from stallwise.sources.files import files_of_kind
 
 
@@ -18,3 +19,8 @@ def test_files_reach_python_in_small_batches(spark):
     )
     sizes = files_of_kind(files, "upload").select(F.arrow_udf(batch_bytes, "long")("file_bytes"))
     assert max(size for (size,) in sizes.collect()) < 2 * 2**20
+
+
+def test_texts_and_workbooks_share_one_python_worker(table, plan_of):
+    files = table("export_files", {"file_name": "a.csv", "start_row": 1, "file_bytes": b"a\n1"})
+    assert plan_of(upload_tables(files), "simple").count("ArrowEvalPython") == 1
