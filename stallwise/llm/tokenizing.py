@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+import re
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stallwise.llm.arrays import binary_cells, flat_bytes, offsets_of, ranges, run_sums
 from stallwise.llm.frames import text_slices
+from stallwise.llm.piece_table import PieceTable, written_at
 
 MOST_REMEMBERED_BYTES = 16 << 20
 _BYTES_PER_CALL = 4 << 10
+# Few enough for a step's arrays to stay in the processor's cache.
+_PIECES_PER_STEP = 1 << 16
+
+# Latin, Cyrillic and Han characters that are letters in every version of Unicode in use.
+_ONE_WORD = "^ ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0400-\u0481\u4e00-\u9fa5]+$"
+# A byte-level vocabulary spells printable bytes as themselves, and the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = np.array(
+    [0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)], "<u2"
+)
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    A plain byte-level tokenizer never merges over the end of a word. Its texts are cut there, and
-    the library sees only pieces that are not remembered yet. Any other gets whole texts.
+    A plain byte-level tokenizer never merges over the end of a word, nor two bytes that are
+    neighbours in none of its tokens. Its texts are cut there, and the library sees only pieces that
+    are not remembered yet. Any other gets whole texts.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False):
@@ -28,48 +42,89 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._cuts_words = _is_plain_byte_level(json.loads(definition))
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._id_counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        parsed = json.loads(definition)
+        self._cuts_words = _is_plain_byte_level(parsed)
+        self._unmerged = _unmerged_pairs(parsed) if self._cuts_words else None
+        added = _added_texts(parsed)
+        self._added_firsts = {text.encode()[0] for text in added if text}
+        self._has_added_words = any(re.match(_ONE_WORD, text) for text in added)
+        self._pieces, self._filled = PieceTable(), 0
+        self._older_half = self._pieces.mark(), 0
+        self._ids, self._id_offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of them null, and the number of ids in each."""
         raw, lengths = flat_bytes(texts)
         bounds = offsets_of(lengths)
+        cuts = self._cuts(raw, bounds)
+        ids, counts = [np.zeros(0, np.uint32)], np.empty(len(cuts) - 1, np.int64)
+        for first in range(0, len(counts), _PIECES_PER_STEP):
+            own = cuts[first : first + _PIECES_PER_STEP + 1]
+            numbers = self._remember(raw[own[0] : own[-1]], own - own[0])
+            starts, step = self._id_offsets.take(numbers), slice(first, first + len(numbers))
+            counts[step] = self._id_offsets[1:].take(numbers) - starts
+            ids.append(self._ids.take(ranges(starts, counts[step])))
+            self._forget_latest()
+        return np.concatenate(ids), run_sums(counts, np.diff(np.searchsorted(cuts, bounds)))
+
+    def _cuts(self, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where each piece starts, and where the last one ends."""
         is_cut = np.zeros(len(raw) + 1, bool)
         if self._cuts_words:
-            is_cut[1:-1] = _word_ends(raw)
+            is_cut[1:-1] = _word_ends(raw) | _token_ends(raw, self._unmerged)
+            # A run of white space stays whole at the end of a text and before an added token.
+            is_cut[bounds - 1] = False
+            for byte in self._added_firsts:
+                is_cut[:-2] &= raw[1:] != byte
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        numbers = self._remember(binary_cells(raw, np.diff(cuts)))
-        # Arrow would keep its large hash table for itself, beside the arrays that follow.
-        pa.default_memory_pool().release_unused()
-        counts = self._id_counts[numbers]
-        ids = self._ids[ranges(offsets_of(self._id_counts)[numbers], counts)]
-        self._forget_latest()
-        return ids, run_sums(counts, np.diff(np.searchsorted(cuts, bounds)))
-
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        return np.flatnonzero(is_cut)
+
+    def _remember(self, raw: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """The number of each piece among the remembered ones, after encoding those that are new."""
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces, new = coded.dictionary, coded.dictionary[known:].cast(pa.string())
-        ids, counts = [self._ids], [self._id_counts]
-        for rows in text_slices(new, _BYTES_PER_CALL):
-            words = new[rows].to_pylist()
-            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
-        self._ids, self._id_counts = np.concatenate(ids), np.concatenate(counts)
-        return coded.indices.to_numpy()[known:]
+        known, sizes = len(self._pieces), np.diff(cuts)
+        numbers, firsts = self._pieces.number(raw, cuts)
+        if len(firsts):
+            ids, counts = self._encoded(binary_cells(raw, sizes).take(firsts).cast(pa.string()))
+            stored = int(self._id_offsets[known])
+            self._ids = written_at(self._ids, stored, ids)
+            self._id_offsets = written_at(self._id_offsets, known, stored + offsets_of(counts))
+            self._filled += int(sizes[firsts].sum())
+        return numbers
+
+    def _encoded(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for all pieces, and the number of ids in each."""
+        is_word = np.zeros(len(pieces), bool)
+        if self._cuts_words and not self._has_added_words:
+            is_word = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False)
+        parts, others = [self._by_model(pieces.filter(is_word))], pieces.filter(~is_word)
+        parts += [self._by_tokenizer(others[rows]) for rows in text_slices(others, _BYTES_PER_CALL)]
+        ids, counts = map(np.concatenate, zip(*parts))
+        order = np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1
+        return ids[ranges(offsets_of(counts)[order], counts[order])], counts[order]
+
+    def _by_model(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A single word needs no splitting, which costs the library more than its merges do."""
+        raw, sizes = flat_bytes(words)
+        spelled = np.insert(_SYMBOLS[raw], offsets_of(sizes)[1:], ord(" "))
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in spelled.tobytes().decode("utf-16-le").split():
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.diff(offsets)
+
+    def _by_tokenizer(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(texts))
+        return np.array(found.ids, np.uint32), counts
 
     def _forget_latest(self) -> None:
         """When memory is full, keep its older half: frequent words are the ones met early."""
-        filled = offsets_of(flat_bytes(self._pieces)[1])
-        if filled[-1] > MOST_REMEMBERED_BYTES:
-            kept = int(np.searchsorted(filled, MOST_REMEMBERED_BYTES // 2, "right")) - 1
-            self._pieces, self._id_counts = self._pieces[:kept], self._id_counts[:kept]
-            self._ids = self._ids[: self._id_counts.sum()]
+        if self._filled <= MOST_REMEMBERED_BYTES // 2:
+            self._older_half = self._pieces.mark(), self._filled
+        elif self._filled > MOST_REMEMBERED_BYTES:
+            mark, self._filled = self._older_half
+            self._pieces.roll_back(mark)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -85,6 +140,10 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _added_texts(definition: dict) -> list[str]:
+    return [token["content"] for token in definition.get("added_tokens") or []]
+
+
 def _word_ends(raw: np.ndarray) -> np.ndarray:
     """Between which neighbouring bytes the byte-level split pattern is certain to cut."""
     before, after = raw[:-1], raw[1:]
@@ -93,6 +152,42 @@ def _word_ends(raw: np.ndarray) -> np.ndarray:
     starts_visible = is_visible | (raw > 0xC2) & (raw < 0xE1) | (raw > 0xE3)
     is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
     ends = is_letter & ((after == ord(",")) | (after == ord(".")))
-    ends |= is_visible[:-1] & (after == ord("\n"))
+    ends_line = is_visible[:-1] & (after == ord("\n"))
+    ends |= ends_line
+    ends[1:] |= ends_line[:-1] & starts_visible[2:]
     ends[:-1] |= (after[:-1] == ord(" ")) & starts_visible[2:]
     return ends
+
+
+def _unmerged_pairs(definition: dict) -> np.ndarray:
+    """For any two bytes, whether a text can be cut between them without changing its ids.
+
+    No token may hold the two in a row. The split pattern has to read both sides as before, which
+    rules out white space, apostrophes, contractions and the inside of a character.
+    """
+    model, unmerged = definition["model"], np.zeros((256, 256), bool)
+    byte_of = {chr(symbol): byte for byte, symbol in enumerate(_SYMBOLS)}
+    by_word = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "dropout")
+    if model.get("type") != "BPE" or any(map(model.get, by_word)):
+        return unmerged
+    if not byte_of.keys() <= model["vocab"].keys():
+        return unmerged
+    visible = [byte for byte in range(0x21, 0x7F) if byte != ord("'")]
+    lasts, firsts = [*range(0x80, 0xC0)], [*range(0xC3, 0xE1), *range(0xE4, 0x100)]
+    unmerged[np.ix_(visible + lasts, visible + firsts)] = True
+    for before, after in set(chain.from_iterable(map(pairwise, model["vocab"]))):
+        if before in byte_of and after in byte_of:
+            unmerged[byte_of[before], byte_of[after]] = False
+    for whole in ("'re", "'ve", "'ll", *_added_texts(definition)):
+        for pair in pairwise(whole.encode()):
+            unmerged[pair] = False
+    return unmerged
+
+
+def _token_ends(raw: np.ndarray, unmerged: np.ndarray) -> np.ndarray:
+    """Between which neighbouring bytes a token is certain to end, also inside a word."""
+    ends = unmerged.ravel()[raw[:-1].astype(np.uint16) << 8 | raw[1:]]
+    # The last byte of a character does not tell whether it may be white space; its first does.
+    ends[1:] &= raw[:-2] != 0xC2
+    ends[2:] &= raw[:-3] - np.uint8(0xE1) > 2
+    return ends
